@@ -1,0 +1,8 @@
+"""Unicode normalisation, for which Spark has no built-in function."""
+
+import pandas as pd
+
+
+def compatibility_form(texts: pd.Series) -> pd.Series:
+    """Each text in NFKC, which folds full-width letters, ligatures and the like."""
+    return texts.str.normalize("NFKC")
