@@ -36,7 +36,8 @@ CORRELATED = ("survived", "pclass", "age", "sib_sp", "parch", "fare", "family_si
 
 def _report_rows(passengers: DataFrame, filled: DataFrame) -> DataFrame:
     missing = null_profile(passengers).withColumn("factor", F.lit("missing"))
-    groups = rate_by(passengers, {"overall": F.lit("all"), "pclass": "pclass", "sex": "sex"}, "survived")
+    factors = {"overall": F.lit("all"), "pclass": "pclass", "sex": "sex"}
+    groups = rate_by(passengers, factors, "survived", labels={"overall": ["all"]})
     fates = {"age_died": F.col("survived") == 0, "age_survived": F.col("survived") == 1}
     ages = class_histogram(filled, "age", AGE_HISTOGRAM, fates)
     sections = (missing, groups.withColumn("pct", F.col("rate") * 100), ages.withColumn("pct", F.lit(None)))
