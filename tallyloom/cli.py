@@ -1,4 +1,4 @@
-"""The command line: list, show and run queries and jobs."""
+"""The command line: list, show and run queries and jobs, and read what they have stored."""
 
 import argparse
 import inspect
@@ -12,6 +12,18 @@ from tallyloom.session import STREAM_SETTINGS, build_session
 from tallyloom.sources.stored import StoredTable, publish
 from tallyloom.streaming.arrivals import CATCH_UP, Pace
 
+CELL_WIDTH = 60
+
+
+def _add_job_options(run: argparse.ArgumentParser) -> None:
+    options = run.add_argument_group("options of particular jobs", argument_default=argparse.SUPPRESS)
+    add = options.add_argument
+    add("--quota", type=int, help="the votes that each member has in a voting round")
+    add("--no-archive", dest="archive", action="store_false", help="clear votes without archiving them")
+    add("--as-files", action="store_true", help="write each digest to a file of its own")
+    add("--files-per-batch", type=int, help="the most files in one batch of a stream")
+    add("--every", metavar="INTERVAL", help="keep a stream running, such as every '30 seconds'")
+
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyloom", description="Analytics jobs on Spark.")
@@ -23,24 +35,19 @@ def _parser() -> argparse.ArgumentParser:
 
     for command in (show, run):
         command.add_argument("name", choices=QUERIES, metavar="NAME")
-        command.add_argument("--input", nargs="+", required=True, help="folders to search for each input table")
+        command.add_argument("--input", nargs="+", required=True, help="folders to search for input tables")
     read.add_argument("table", metavar="TABLE")
     for command in (run, read):
         command.add_argument("--output", required=True, help="folder of the stored tables")
     for command in (show, read):
         command.add_argument("--rows", type=int, default=20, help="how many rows to print")
-
-    options = run.add_argument_group("options of particular jobs", argument_default=argparse.SUPPRESS)
-    options.add_argument("--no-archive", dest="archive", action="store_false", help="clear votes without archiving")
-    options.add_argument("--as-files", action="store_true", help="write each digest to a file of its own")
-    options.add_argument("--files-per-batch", type=int, help="the most files in one batch of a stream")
-    options.add_argument("--every", metavar="INTERVAL", help="keep a stream running, such as every '30 seconds'")
+    _add_job_options(run)
     return parser
 
 
 def _job_options(args: argparse.Namespace) -> dict:
     given = vars(args)
-    options = {name: given[name] for name in ("archive", "as_files") if name in given}
+    options = {name: given[name] for name in ("quota", "archive", "as_files") if name in given}
     if (pace := Pace(given.get("files_per_batch"), given.get("every"))) != CATCH_UP:
         options["pace"] = pace
     return options
@@ -48,7 +55,7 @@ def _job_options(args: argparse.Namespace) -> dict:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.name not in JOBS:
-        publish(args.output, **{args.name: QUERIES[args.name](spark, args.input)})
+        publish(args.output, **{args.name: QUERIES[args.name](spark, args.input, **_job_options(args))})
     elif report := JOBS[args.name](spark, args.input, args.output, **_job_options(args)):
         print(json.dumps(report))
 
@@ -62,7 +69,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
             print(f"{'*' if name in JOBS else ' '} {name}: {inspect.getdoc(query).splitlines()[0]}")
         return
     if args.command == "run":
-        accepted = inspect.signature(JOBS[args.name]).parameters if args.name in JOBS else {}
+        accepted = inspect.signature(JOBS.get(args.name, QUERIES[args.name])).parameters
         if not _job_options(args).keys() <= accepted.keys():
             parser.error(f"{args.name} does not take that option")
 
@@ -70,6 +77,6 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     if args.command == "run":
         _run(spark, args)
     elif args.command == "show":
-        QUERIES[args.name](spark, args.input).show(args.rows, truncate=60)
+        QUERIES[args.name](spark, args.input).show(args.rows, truncate=CELL_WIDTH)
     else:
-        StoredTable(spark, args.output, args.table).read().show(args.rows, truncate=60)
+        StoredTable(spark, args.output, args.table).read().show(args.rows, truncate=CELL_WIDTH)

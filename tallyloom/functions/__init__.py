@@ -1,4 +1,8 @@
-"""Column expressions: text, numbers, times, bins, JSON values, markup and addresses."""
+"""Column expressions: text, numbers, times, bins, JSON values, markup and addresses. None runs in Python."""
+
+from collections.abc import Iterable
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,3 +13,13 @@ ColumnOrName = Column | str
 def as_column(column: ColumnOrName) -> Column:
     """The column itself, or the column of that name."""
     return F.col(column) if isinstance(column, str) else column
+
+
+def all_of(conditions: Iterable[Column]) -> Column:
+    """Whether every condition holds; true if there are none."""
+    return reduce(and_, conditions, F.lit(True))
+
+
+def none_null(columns: Iterable[ColumnOrName]) -> Column:
+    """Whether every one of the columns has a value."""
+    return all_of(map(F.isnotnull, columns))

@@ -1,70 +1,81 @@
-"""Strictly typed access to JSON held as Spark variants.
+"""Reading JSON by a declared schema, strictly.
 
-``from_json`` would read the number 7 as the string "7". Each accessor here gives null unless the
-value has the JSON type asked for. A path is dot-separated member names; the empty path is the value
-itself.
+``from_json`` reads the number 7 as the string "7" and ignores whatever follows the first value. Here
+text must be exactly one JSON value, and a member of the wrong type becomes null without harming its
+neighbours. A schema is made of ``struct``, ``array``, ``map`` and ``string``. Declare a number, or a
+member whose type varies, as ``variant`` and read it with one of the ``as_`` functions.
 """
 
-from pyspark.sql import Column
+import uuid
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructField, StructType
 
 from tallyloom.functions import ColumnOrName
 
-
-def _get(value: ColumnOrName, path: str, data_type: str) -> Column:
-    return F.try_variant_get(value, f"$.{path}" if path else "$", data_type)
-
-
-def _type_at(value: ColumnOrName, path: str) -> Column:
-    return F.schema_of_variant(value_at(value, path) if path else value)
+_END_MARK = uuid.uuid4().hex
 
 
-def value_at(value: ColumnOrName, path: str) -> Column:
-    """A member of any type. It is SQL null only if absent; JSON ``null`` is a value."""
-    return _get(value, path, "variant")
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Make the last of a repeated key count, as browsers do. Spark offers this only for a whole session."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def is_unset(value: ColumnOrName, path: str) -> Column:
-    """Whether a member is absent or JSON ``null``."""
-    member = value_at(value, path)
-    return member.isNull() | F.is_variant_null(member)
+def _strings_as_bytes(data_type: DataType) -> DataType:
+    match data_type:
+        case StringType():
+            return BinaryType()
+        case ArrayType(elementType=element):
+            return ArrayType(_strings_as_bytes(element))
+        case MapType(keyType=key, valueType=value):
+            return MapType(key, _strings_as_bytes(value))
+        case StructType(fields=fields):
+            return StructType([StructField(old.name, _strings_as_bytes(old.dataType)) for old in fields])
+    return data_type
 
 
-def string_at(value: ColumnOrName, path: str = "") -> Column:
-    """A JSON string."""
-    return F.when(_type_at(value, path) == "STRING", _get(value, path, "string"))
+def as_type(value: ColumnOrName, schema: str, path: str = "$") -> Column:
+    """A variant, or the part of it at ``path``, read by a schema."""
+    # Spark turns any JSON value into text, but only a JSON string into bytes.
+    as_bytes = _strings_as_bytes(DataType.fromDDL(schema)).simpleString()
+    return F.try_variant_get(value, path, as_bytes).cast(schema)
 
 
-def integer_at(value: ColumnOrName, path: str = "") -> Column:
-    """A JSON number within 64 bits that is written without fraction or exponent."""
-    return F.when(_type_at(value, path) == "BIGINT", _get(value, path, "bigint"))
+def try_parse(text: ColumnOrName, schema: str) -> Column:
+    """An array that holds the text read by a schema, or nothing unless the text is exactly one JSON value."""
+    # A mark that no document can know is second in this array only if the text is one value and no more.
+    marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    whole = F.filter(F.array(marked), lambda parsed: F.try_variant_get(parsed, "$[1]", "string") == _END_MARK)
+    return F.transform(whole, lambda parsed: as_type(parsed, schema, "$[0]"))
 
 
-def number_at(value: ColumnOrName, path: str = "") -> Column:
-    """Any JSON number, as a double."""
-    return F.when(_type_at(value, path).rlike("^(BIGINT|DECIMAL|DOUBLE)"), _get(value, path, "double"))
+def parse_json(text: ColumnOrName, schema: str) -> Column:
+    """The text read by a schema; null if it is not strict JSON or has another shape."""
+    return F.get(try_parse(text, schema), 0)
 
 
-def whole_number_at(value: ColumnOrName, path: str = "") -> Column:
-    """A JSON number with a whole value, however it is written: ``3``, ``3.0`` or ``3e0``."""
-    return F.when(number_at(value, path) % 1 == 0, _get(value, path, "bigint"))
+def is_unset(value: ColumnOrName) -> Column:
+    """Whether a member declared as a variant is absent or JSON ``null``."""
+    return F.isnull(value) | F.is_variant_null(value)
 
 
-def array_at(value: ColumnOrName, path: str = "") -> Column:
-    """A JSON array, as an array of variants."""
-    return _get(value, path, "array<variant>")
+def as_string(value: ColumnOrName) -> Column:
+    """A JSON string, else null."""
+    return as_type(value, "string")
 
 
-def object_at(value: ColumnOrName, path: str = "") -> Column:
-    """A JSON object, as a map from member name to variant."""
-    return _get(value, path, "map<string,variant>")
+def as_integer(value: ColumnOrName) -> Column:
+    """A JSON number within 64 bits that is written without fraction or exponent, else null."""
+    return F.when(F.schema_of_variant(value) == "BIGINT", F.try_variant_get(value, "$", "bigint"))
 
 
-def elements_at(value: ColumnOrName, path: str = "") -> Column:
-    """The elements of a JSON array; anything else has none."""
-    return F.coalesce(array_at(value, path), F.array())
+def as_number(value: ColumnOrName) -> Column:
+    """Any JSON number as a double, else null."""
+    is_number = F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)")
+    return F.when(is_number, F.try_variant_get(value, "$", "double"))
 
 
-def strings_of(elements: ColumnOrName, path: str = "") -> Column:
-    """The string at ``path`` in each element that has one, in order."""
-    return F.array_compact(F.transform(elements, lambda element: string_at(element, path)))
+def as_whole_number(value: ColumnOrName) -> Column:
+    """A JSON number with a whole value, however it is written (``3``, ``3.0`` or ``3e0``), else null."""
+    return F.when(as_number(value) % 1 == 0, F.try_variant_get(value, "$", "bigint"))

@@ -1,54 +1,49 @@
 """Expressions that reduce HTML to plain text."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyloom.functions import ColumnOrName, as_column
-from tallyloom.functions.text import tidy
+from tallyloom.functions import ColumnOrName
+from tallyloom.functions.categories import recode
+from tallyloom.functions.text import matches_wholly, tidy
 
-# The named entities that are decoded, other than the ampersand.
-NAMED_ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&apos;": "'", "&nbsp;": " "}
+# The named entities that are decoded, in any case.
+NAMED_ENTITIES = {"amp": "&", "lt": "<", "gt": ">", "quot": '"', "apos": "'", "nbsp": " "}
 
-_NUMERIC_ENTITY = r"&#(?:0*[0-9]{1,7}|x0*[0-9a-fA-F]{1,6});"
+# The text up to the next tag, and that tag. Each match starts where the last one ended, so a page
+# with many "<" that nothing closes is read once rather than once from each of them.
+_NEXT_TAG = r"\G((?:[^<]++|<>)*+)<[^>]++>"
 
 
-def _decode_leading_entity(piece: Column) -> Column:
-    """Decode the numeric entity that a piece of text starts with, if it names a Unicode scalar value."""
-    entity = F.regexp_extract(piece, rf"\A{_NUMERIC_ENTITY}", 0)
-    digits = F.btrim(entity, F.lit("&#x;"))
-    code = F.when(entity.contains("x"), F.conv(digits, 16, 10)).otherwise(digits).try_cast("int")
+def _numbered_character(name: Column) -> Column:
+    """The character that a name like ``#20013`` or ``#x4e2d`` stands for; null if it names none."""
+    decimal = F.when(matches_wholly(name, "#[0-9]+"), F.substr(name, F.lit(2)))
+    is_hex = matches_wholly(name, "#x0*[0-9a-fA-F]{1,6}")
+    code = decimal.when(is_hex, F.conv(F.substr(name, F.lit(3)), 16, 10)).try_cast("int")
+    is_scalar_value = (code < 0xD800) | code.between(0xE000, 0x10FFFF)
     # ``chr`` wraps at 256. The byte-order mark in front keeps U+FEFF itself from being read as one.
-    character = F.decode(F.unhex(F.concat(F.lit("0000FEFF"), F.lpad(F.hex(code), 8, "0"))), "UTF-32")
-    is_scalar = (code <= 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
-    return F.when(is_scalar, F.concat(character, F.substr(piece, F.length(entity) + 1))).otherwise(piece)
-
+    utf32 = F.unhex(F.concat(F.lit("0000FEFF"), F.lpad(F.hex(code), 8, "0")))
+    return F.when(is_scalar_value, F.decode(utf32, "UTF-32"))
 
-def decode_entities(html: ColumnOrName) -> Column:
-    """Decode named and numeric entities once, so that ``&amp;lt;`` becomes ``&lt;``. Others stay.
 
-    The named entities give characters that cannot be part of an entity, so they are replaced one
-    after another. The ampersand and numeric entities could, and are decoded side by side.
-    """
-    text = as_column(html)
-    for entity, replacement in {**NAMED_ENTITIES, "&amp;": "&#38;"}.items():
-        text = F.regexp_replace(text, f"&(?i){entity[1:]}", replacement)
-    pieces = F.transform(F.split(text, f"(?={_NUMERIC_ENTITY})"), _decode_leading_entity)
-    return F.when(as_column(html).contains("&"), F.array_join(pieces, "")).otherwise(as_column(html))
+def _decode_piece(parts: Column, index: Column) -> Column:
+    """Decode what follows one ampersand, given as the parts before and after its first semicolon."""
+    name, rest = F.get(parts, 0), F.get(parts, 1)
+    character = F.coalesce(recode(F.lower(name), NAMED_ENTITIES), _numbered_character(name))
+    as_it_was = F.array_join(parts, ";")
+    decoded = F.coalesce(F.concat(character, rest), F.concat(F.lit("&"), as_it_was))
+    return F.when(index == 0, as_it_was).otherwise(decoded)
 
 
-def replace_in_turn(text: ColumnOrName, replacements: Mapping[str, str]) -> Column:
-    """Apply literal replacements one after another, each to the result of the one before."""
-    text = as_column(text)
-    for old, new in replacements.items():
-        text = F.replace(text, F.lit(old), F.lit(new))
-    return text
+def decode_entities(html: ColumnOrName) -> Column:
+    """Decode named and numeric entities in one pass, so that ``&amp;lt;`` becomes ``&lt;``. Others stay."""
+    pieces = F.transform(F.split(html, "&"), lambda piece: F.split(piece, ";", 2))
+    return F.array_join(F.transform(pieces, _decode_piece), "")
 
 
 def replace_tags(html: ColumnOrName, replacement: str = "") -> Column:
     """Replace every tag. Text inside script and style elements stays."""
-    return F.regexp_replace(html, "<[^>]++>", replacement)
+    return F.regexp_replace(html, _NEXT_TAG, f"$1{replacement}")
 
 
 def plain_text(html: ColumnOrName) -> Column:

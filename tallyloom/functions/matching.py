@@ -2,34 +2,34 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from tallyloom.functions import ColumnOrName, as_column
 from tallyloom.functions.categories import derive_tier
-from tallyloom.tasks.unicode_forms import compatibility_form
 
 # What stands between the names of co-authors: punctuation, and the Chinese for "and" and "et al.".
-AUTHOR_SEPARATORS = "/,，、&和及等"
+AUTHOR_SEPARATORS = "[/,，、&和及等]"
 MIN_NAME_LENGTH = 2
 CONFIDENCE_RANKS = {"low": 1, "medium": 2, "high": 3}
 
-_nfkc = F.pandas_udf(compatibility_form, StringType())
 
+def compatibility_form(text: ColumnOrName) -> Column:
+    """Text in NFKC, which folds full-width letters, ligatures and the like.
 
-def _letters_and_numbers(text: ColumnOrName, also_keep: str = "") -> Column:
-    spelt_out = F.replace(F.lower(_nfkc(text)), F.lit("&"), F.lit("and"))
-    return F.regexp_replace(spelt_out, rf"[^\p{{L}}\p{{N}}{also_keep}]+", "")
+    Spark has no function for this, but it ships the ICU library, which does. ASCII is left as it is.
+    """
+    normalised = F.java_method(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), text, F.lit(True))
+    return F.when(F.octet_length(text) > F.length(text), normalised).otherwise(as_column(text))
 
 
 def match_key(text: ColumnOrName) -> Column:
     """Text in NFKC and lower case, with ``&`` spelt out and only letters and numbers kept."""
-    return _letters_and_numbers(text)
+    spelt_out = F.replace(F.lower(compatibility_form(text)), F.lit("&"), F.lit("and"))
+    return F.regexp_replace(spelt_out, r"[^\p{L}\p{N}]+", "")
 
 
 def author_keys(authors: ColumnOrName) -> Column:
     """The match key of each name in a list of co-authors, without those too short to tell anyone apart."""
-    one_per_line = F.translate(authors, "\n" + AUTHOR_SEPARATORS, " " + "\n" * len(AUTHOR_SEPARATORS))
-    keys = F.split(_letters_and_numbers(one_per_line, also_keep=r"\n"), "\n")
+    keys = F.transform(F.split(authors, AUTHOR_SEPARATORS), match_key)
     return F.filter(keys, lambda key: F.length(key) >= MIN_NAME_LENGTH)
 
 

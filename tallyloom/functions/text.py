@@ -1,5 +1,7 @@
 """Text expressions. White space always means the Unicode White_Space property."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,7 +27,10 @@ def or_empty(text: ColumnOrName) -> Column:
 
 def non_empty(text: ColumnOrName) -> Column:
     """Null in place of the empty string."""
-    return F.nullif(text, F.lit(""))
+    if isinstance(text, str):
+        return F.nullif(text, F.lit(""))
+    # Inside a branch or a lambda, ``nullif`` would evaluate a costly expression twice.
+    return F.get(F.array_remove(F.array(text), ""), 0)
 
 
 def fold(text: ColumnOrName) -> Column:
@@ -35,7 +40,8 @@ def fold(text: ColumnOrName) -> Column:
 
 def tidy(text: ColumnOrName) -> Column:
     """Collapse each run of white space to one space and strip the ends."""
-    return F.trim(F.regexp_replace(text, f"{SPACE}{{2,}}|[{SPACE}&&[^ ]]", " "))
+    anything_but_one_space = f"{SPACE}(?:{SPACE}++|(?<! ))"
+    return F.trim(F.regexp_replace(text, anything_but_one_space, " "))
 
 
 def shorten(text: ColumnOrName, max_length: int) -> Column:
@@ -43,6 +49,14 @@ def shorten(text: ColumnOrName, max_length: int) -> Column:
     return F.regexp_replace(text, rf"(?s)\A(.{{{max_length - 1}}}).{{2,}}+", "$1…")
 
 
+def replace_in_turn(text: ColumnOrName, replacements: Mapping[str, str]) -> Column:
+    """Apply literal replacements one after another, each to the result of the one before."""
+    text = as_column(text)
+    for old, new in replacements.items():
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text
+
+
 def regex_feature(text: ColumnOrName, pattern: str, group: int = 1) -> Column:
     """One group of the first match of ``pattern``; null if there is no match or the group is empty."""
     return non_empty(F.regexp_extract(text, pattern, group))

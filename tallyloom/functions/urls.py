@@ -4,8 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyloom.functions import ColumnOrName
-from tallyloom.functions.markup import replace_in_turn
-from tallyloom.functions.text import non_empty, strip
+from tallyloom.functions.text import non_empty, replace_in_turn, strip
 
 # Where Spark's form encoding differs from the encoding of a URI component.
 _FORM_TO_COMPONENT = {"+": "%20", "%21": "!", "%27": "'", "%28": "(", "%29": ")", "%7E": "~"}

@@ -1 +1 @@
-"""Reusable DataFrame-in, DataFrame-out operators, written so that any one key may hold most of the rows."""
+"""Reusable DataFrame-in, DataFrame-out operators. In each, one key may hold most of the rows."""

@@ -17,32 +17,40 @@ class Question(NamedTuple):
 
 
 def response_scores(
-    answers: DataFrame, person: str, question: str, option: str, order: Sequence[str], key: Mapping[str, Question]
+    answers: DataFrame, person: str, order: Sequence[str], key: Mapping[str, Question]
 ) -> DataFrame:
     """For each person: how many questions they ``answered``, and their points in each category.
 
-    Only a person's latest answer to a question counts, by the ``order`` columns.
+    Answers name a ``question`` of the key and the ``option`` chosen. Only a person's latest answer to a
+    question counts, by the ``order`` columns.
     """
-    latest = answers.where(F.col(question).isin(*key)).groupBy(person).agg(
-        *(
-            F.max_by(option, F.when(F.col(question) == name, F.struct(*order))).alias(f"_{index}")
-            for index, name in enumerate(key)
-        )
+    latest_choices, answered, points = [], F.lit(0), {}
+    for index, (question, (category, scoring_option)) in enumerate(key.items()):
+        if_asked = F.when(F.col("question") == question, F.struct(*order))
+        latest_choices.append(F.max_by("option", if_asked).alias(f"_choice_{index}"))
+        choice = F.col(f"_choice_{index}")
+        answered += choice.isNotNull().cast("int")
+        points[category] = choice.eqNullSafe(scoring_option).cast("int") + points.get(category, 0)
+    return (
+        answers.where(F.col("question").isin(*key))
+        .groupBy(person)
+        .agg(*latest_choices)
+        .select(person, answered.alias("answered"), *(score.alias(name) for name, score in points.items()))
     )
-    answered, points = F.lit(0), {}
-    for index, (category, scoring_option) in enumerate(key.values()):
-        chosen = F.col(f"_{index}")
-        answered += chosen.isNotNull().cast("int")
-        points[category] = chosen.eqNullSafe(scoring_option).cast("int") + points.get(category, 0)
-    return latest.select(person, answered.alias("answered"), *(score.alias(name) for name, score in points.items()))
 
 
 def completion_progress(events: DataFrame, person: str, item: str, time: str, course_size: int) -> DataFrame:
-    """Each person's distinct items ``done``, their ``progress``, and when they ``last_new_at`` did a new one."""
-    firsts = events.dropna(subset=[person, item]).groupBy(person, item).agg(F.min(time).alias(time))
-    done = F.count("*")
-    return firsts.groupBy(person).agg(
-        done.alias("done"), (done / course_size).alias("progress"), F.max(time).alias("last_new_at")
+    """Each person's distinct items ``done``, their ``progress``, and when the last new one was done."""
+    return (
+        events.dropna(subset=[person, item])
+        .groupBy(person, item)
+        .agg(F.min(time).alias("first_done_at"))
+        .groupBy(person)
+        .agg(
+            F.count("*").alias("done"),
+            (F.count("*") / course_size).alias("progress"),
+            F.max("first_done_at").alias("last_new_at"),
+        )
     )
 
 

@@ -12,6 +12,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.functions import all_of
 from tallyloom.functions.categories import derive_tier
 from tallyloom.operators.joins import lookup, matched, referential_check, unmatched
 from tallyloom.session import materialize
@@ -29,39 +30,46 @@ def _by_first_claimant(claims: DataFrame, order: str, values: Sequence[str]) ->
     return named
 
 
-def granted_claims(claims: DataFrame, order: str, values: Sequence[str], chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+def granted_claims(
+    claims: DataFrame, order: str, values: Sequence[str], chunk_rows: int = CHUNK_ROWS
+) -> DataFrame:
     """The ``order`` of each claim that is granted. It is a unique ``bigint``, and no value is null."""
+    settle = partial(settle_claims, chunk_rows=chunk_rows)
     schema = ", ".join([*(f"{name} bigint" for name in (order, *values)), "granted boolean"])
     undecided, granted = claims.select(order, *values), []
-    while not granted or not undecided.isEmpty():
+    while True:
         queue = _by_first_claimant(undecided, order, values).orderBy(order)
-        settled = materialize(queue.mapInArrow(partial(settle_claims, chunk_rows=chunk_rows), schema))
-        granted.append(settled.where("granted"))
-        undecided = settled.where("granted IS NULL").drop("granted")
-        if not undecided.isEmpty():
-            for value in values:
-                undecided = unmatched(undecided, granted[-1], [value])
-            undecided = materialize(undecided)
-    return reduce(DataFrame.unionByName, granted).select(order)
+        settled = materialize(queue.mapInArrow(settle, schema))
+        granted.append(settled.where(F.col("granted")))
+        undecided = settled.where(F.isnull("granted")).drop("granted")
+        if undecided.isEmpty():
+            return reduce(DataFrame.unionByName, granted).select(order)
+        for value in values:
+            undecided = unmatched(undecided, granted[-1], [value])
+        undecided = materialize(undecided)
 
 
 def insert_unique(
-    existing: DataFrame, incoming: DataFrame, order: str, clashes: Mapping[str, str], chunk_rows: int = CHUNK_ROWS
+    existing: DataFrame,
+    incoming: DataFrame,
+    order: str,
+    clashes: Mapping[str, str],
+    chunk_rows: int = CHUNK_ROWS,
 ) -> DataFrame:
     """Add ``clash`` to incoming rows: null for those that may be inserted, taken in ``order``.
 
     ``clashes`` maps each unique column to the code given when an existing row or an earlier inserted one
     has the same value. The first code that applies is given.
     """
-    columns = list(clashes)
     checked = incoming
-    for column in columns:
+    for column in clashes:
         checked = referential_check(checked, existing.select(column).distinct(), [column], f"_has_{column}")
     checked = materialize(checked)
 
-    free = checked.where(" AND ".join(f"NOT _has_{column}" for column in columns))
-    inserted = matched(free, granted_claims(free, order, columns, chunk_rows), [order])
-    for column in columns:
+    free = checked.where(all_of(~F.col(f"_has_{column}") for column in clashes))
+    inserted = matched(free, granted_claims(free, order, list(clashes), chunk_rows), [order])
+    is_taken = {}
+    for column, code in clashes.items():
         checked = lookup(checked, inserted.select(column, F.col(order).alias(f"_took_{column}")), [column])
-    taken = {code: F.expr(f"_has_{column} OR _took_{column} < {order}") for column, code in clashes.items()}
-    return checked.select(*incoming.columns, derive_tier(taken).alias("clash"))
+        is_taken[code] = F.col(f"_has_{column}") | (F.col(f"_took_{column}") < F.col(order))
+    return checked.select(*incoming.columns, derive_tier(is_taken).alias("clash"))

@@ -3,26 +3,31 @@
 Rows have a ``label`` (0, 1 or null) and a ``split``. Everything is learnt from the ``train`` rows alone.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyloom.functions.categories import band, derive_tier
+from tallyloom.functions.categories import band, derive_tier, recode
 from tallyloom.functions.numbers import finite
+from tallyloom.functions.text import or_empty
 from tallyloom.operators.joins import lookup
+from tallyloom.operators.ordering import first_n
 from tallyloom.operators.quantiles import column_quantiles
-from tallyloom.session import materialize
+from tallyloom.operators.skew import broadcast_if_small
+from tallyloom.session import constant_table, materialize
 
 HOLDOUT_EVERY = 5
 NUMBER_BANDS = 6
-HASH_BUCKETS = 2**14
-# The weight of the ridge penalty, in rows: it tames rare values and fades as the data grows.
-PRIOR_ROWS = 3.0
+# A feature's commonest values each get a weight. Rarer ones share the weight 0 with unseen ones.
+WEIGHTED_VALUES = 32
+# The ridge penalty weighs as much as this many rows: it tames rare values and fades as the data grows.
+PRIOR_ROWS = 10.0
+MIN_PENALTY = 1e-6
 # Probabilities are rounded, so that the order in which partial sums arrive cannot show in them.
 DECIMALS = 6
 
@@ -33,65 +38,103 @@ def with_split(df: DataFrame, row_id: str, label: Column) -> DataFrame:
     return df.withColumn("label", label).withColumn("split", derive_tier(splits, "train"))
 
 
-def train_rows(df: DataFrame) -> DataFrame:
-    """The rows that may be learnt from."""
-    return df.where(F.col("split") == "train")
+def _rows_of(df: DataFrame, split: str) -> DataFrame:
+    return df.where(F.col("split") == split)
+
+
+def _learn_features(train: DataFrame, categories: Sequence[str], numbers: Sequence[str]) -> dict[str, Column]:
+    """Each feature as text. A number takes its median where missing and becomes its quantile band."""
+    features = {name: F.col(name) for name in categories}
+    levels = [0.5, *(index / NUMBER_BANDS for index in range(1, NUMBER_BANDS))]
+    for name, (median, *edges) in sorted(column_quantiles(train, numbers, levels).items()):
+        features[name] = band(F.coalesce(finite(name), F.lit(median)), edges)
+    return {name: or_empty(value.cast("string")) for name, value in features.items()}
+
+
+def _commonest_values(cases: DataFrame, features: Sequence[str], rows: int) -> list[tuple[str, str]]:
+    """The features and values that get a weight. A value that all rows have tells nothing."""
+    counts = (
+        cases.unpivot("count", list(features), "feature", "value")
+        .groupBy("feature", "value")
+        .agg(F.sum("count").alias("rows"))
+        .where(F.col("rows") < rows)
+    )
+    commonest = first_n(counts, ["feature"], [F.desc("rows"), "value"], WEIGHTED_VALUES)
+    return sorted((row.feature, row.value) for row in commonest.collect())
 
 
 @dataclass(frozen=True)
 class Classifier:
-    """Logistic regression over hashed categories, so that its size does not depend on their number."""
+    """Logistic regression in which each value of each feature adds its weight to the log-odds."""
 
-    encodings: Mapping[str, Column]
-    regression: LogisticRegressionModel | None
-    base_rate: float
+    features: Mapping[str, Column]
+    weights: Mapping[str, Mapping[str, float]]
+    intercept: float
 
     @classmethod
     def fit(cls, df: DataFrame, categories: Sequence[str], numbers: Sequence[str]) -> "Classifier":
-        """Learn from the train rows. Numbers take their median where missing and are cut at quantiles."""
-        train = train_rows(df)
-        encodings = {f"_{name}": F.col(name).cast("string") for name in categories}
-        levels = [0.5, *(index / NUMBER_BANDS for index in range(1, NUMBER_BANDS))]
-        for name, (median, *edges) in sorted(column_quantiles(train, numbers, levels).items()):
-            encodings[f"_{name}"] = band(F.coalesce(finite(name), F.lit(median)), edges).cast("string")
-
-        # The optimiser makes many passes, so it is given each distinct case once, with a weight.
-        cases = materialize(train.withColumns(encodings).groupBy(*encodings, "label").count())
-        rows, positives = cases.agg(F.sum("count"), F.sum(F.col("count") * F.col("label"))).first()
-        if not rows or positives in (0, rows):
-            return cls(encodings, None, positives / rows if rows else 0.5)
-        learner = LogisticRegression(weightCol="count", regParam=PRIOR_ROWS / rows, standardization=False)
-        return cls(encodings, learner.fit(_hashed(cases, encodings)), positives / rows)
+        """Learn fill values, bands and weights from the train rows."""
+        train = _rows_of(df, "train")
+        features = _learn_features(train, categories, numbers)
+        # The solver makes several passes, so it is given each distinct case once, with its count.
+        cases = materialize(train.withColumns(features).groupBy(*features, "label").count())
+        totals = F.sum("count"), F.sum(F.col("count") * F.col("label"))
+        rows, positives = cases.agg(*map(F.zeroifnull, totals)).first()
+        values = _commonest_values(cases, features, rows)
+        if not values or positives in (0, rows):
+            rate = min(max(positives / rows, 10**-DECIMALS / 10), 1 - 10**-DECIMALS / 10) if rows else 0.5
+            return cls(features, {}, math.log(rate / (1 - rate)))
+
+        indicators = F.array(*((F.col(feature) == value).cast("double") for feature, value in values))
+        penalty = max(PRIOR_ROWS / rows, MIN_PENALTY)
+        regression = GeneralizedLinearRegression(family="binomial", weightCol="count", regParam=penalty)
+        model = regression.fit(cases.select("label", "count", array_to_vector(indicators).alias("features")))
+        weights = {}
+        for (feature, value), weight in zip(values, model.coefficients.toArray().tolist(), strict=True):
+            weights.setdefault(feature, {})[value] = weight
+        return cls(features, weights, model.intercept)
 
     def score(self, df: DataFrame) -> DataFrame:
-        """Add the ``probability`` of label 1, which is never null. Unseen and missing values add nothing."""
-        if self.regression is None:
-            return df.withColumn("probability", F.lit(self.base_rate))
-        scored = self.regression.transform(_hashed(df.withColumns(self.encodings), self.encodings))
-        return scored.select(*df.columns, F.round(vector_to_array("probability")[1], DECIMALS).alias("probability"))
+        """Add the ``probability`` of label 1, which is never null."""
+        terms = (recode(self.features[name], weights, 0.0) for name, weights in self.weights.items())
+        log_odds = sum(terms, F.lit(self.intercept))
+        return df.withColumn("probability", F.round(1 / (1 + F.exp(-log_odds)), DECIMALS))
+
+    def weight_table(self, spark: SparkSession) -> DataFrame:
+        """The ``weight`` of each ``feature`` and ``value``, for reading what the model has learnt."""
+        weights = [(name, *entry) for name, by_value in self.weights.items() for entry in by_value.items()]
+        rows = [("intercept", None, self.intercept), *weights]
+        return constant_table(spark, rows, "feature string, value string, weight double")
 
 
-def _hashed(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return FeatureHasher(inputCols=list(columns), outputCol="features", numFeatures=HASH_BUCKETS).transform(df)
+def _with_baseline(scored: DataFrame, factor: str) -> DataFrame:
+    """The holdout rows with a ``baseline``: the train rate of their factor value, or else the overall one."""
+    train = _rows_of(scored, "train")
+    rates = broadcast_if_small(train.groupBy(factor).agg(F.avg("label").alias("baseline")))
+    overall_rate = train.agg(F.avg("label")).scalar()
+    holdout = lookup(_rows_of(scored, "holdout"), rates, [factor], match_nulls=True)
+    return holdout.withColumn("baseline", F.round(F.coalesce("baseline", overall_rate), DECIMALS))
 
 
 def holdout_quality(scored: DataFrame, baseline_factor: str) -> DataFrame:
-    """The holdout ``rows``, ``auc`` and ``brier`` score of the ``model`` and of the ``baseline``.
+    """The holdout ``rows``, ``auc`` and ``brier`` score of the ``model`` and of a one-factor ``baseline``.
 
-    The baseline predicts the train rate of the row's value of one factor, or the overall train rate for
-    an unseen value. The area under the ROC curve counts ties as half; its window is over the distinct
-    rounded probabilities, of which there are at most a million.
+    The area under the ROC curve counts ties as half. Its window is over the distinct rounded
+    probabilities, of which there are at most a million.
     """
-    train = train_rows(scored)
-    rates = train.groupBy(baseline_factor).agg(F.avg("label").alias("_rate"))
-    holdout = lookup(scored.where("split = 'holdout'"), rates, [baseline_factor], match_nulls=True)
-    baseline = F.round(F.coalesce("_rate", train.agg(F.avg("label")).scalar()), DECIMALS)
-    guesses = holdout.select("label", F.col("probability").alias("model"), baseline.alias("baseline"))
-    levels = guesses.unpivot("label", ["model", "baseline"], "predictor", "p").groupBy("predictor", "p")
-    levels = levels.agg(F.sum("label").cast("double").alias("yes"), F.expr("double(sum(1 - label)) AS no"))
-    ranked = levels.withColumn("no_so_far", F.sum("no").over(Window.partitionBy("predictor").orderBy("p")))
-    return ranked.groupBy("predictor").agg(
-        F.expr("bigint(sum(yes + no)) AS rows"),
-        F.expr("try_divide(sum(yes * (no_so_far - no / 2)), sum(yes) * sum(no)) AS auc"),
-        F.expr("sum(yes * pow(1 - p, 2) + no * pow(p, 2)) / sum(yes + no) AS brier"),
+    p, yes, no = F.col("p"), F.col("yes"), F.col("no")
+    label = F.col("label").cast("double")
+    return (
+        _with_baseline(scored, baseline_factor)
+        .withColumnRenamed("probability", "model")
+        .unpivot("label", ["model", "baseline"], "predictor", "p")
+        .groupBy("predictor", "p")
+        .agg(F.sum(label).alias("yes"), F.sum(1 - label).alias("no"))
+        .withColumn("no_below", F.sum(no).over(Window.partitionBy("predictor").orderBy(p)) - no / 2)
+        .groupBy("predictor")
+        .agg(
+            F.sum(yes + no).cast("bigint").alias("rows"),
+            F.try_divide(F.sum(yes * F.col("no_below")), F.sum(yes) * F.sum(no)).alias("auc"),
+            (F.sum(yes * (1 - p) ** 2 + no * p**2) / F.sum(yes + no)).alias("brier"),
+        )
     )

@@ -9,6 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.functions import none_null
 from tallyloom.functions.categories import band, first_failure
 from tallyloom.functions.numbers import finite, parse_number
 from tallyloom.functions.text import non_empty, strip
@@ -58,7 +59,7 @@ def impute_mode(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def qcut(df: DataFrame, column: str, bands: int, name: str) -> tuple[DataFrame, list[float]]:
-    """Add ``name``, the quantile band of ``column`` from 1, and return the edges too, both extremes included.
+    """Add ``name``, the quantile band of ``column`` from 1. Also returns the edges, from least to greatest.
 
     Equal values share a band, so a band between edges that coincide stays empty.
     """
@@ -73,8 +74,5 @@ def validate_records(df: DataFrame, rules: Mapping[str, Column], name: str = "er
 
 def public_view(df: DataFrame, allow: Sequence[str], flags: Mapping[str, Sequence[str]]) -> DataFrame:
     """Only the allowed columns, and for each flag whether all of its text columns are set."""
-    is_set = [
-        F.forall(F.array(*columns), lambda text: F.isnotnull(text) & (text != "")).alias(flag)
-        for flag, columns in flags.items()
-    ]
+    is_set = [none_null(map(non_empty, columns)).alias(flag) for flag, columns in flags.items()]
     return df.select(*allow, *is_set)

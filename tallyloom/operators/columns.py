@@ -1,8 +1,24 @@
-"""Control over where an expensive column is computed."""
+"""Small helpers for turning columns into rows, and for computing a costly column only once."""
+
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.functions import ColumnOrName
+
+
+def stack(rows: Iterable[Mapping[str, Column]]) -> Column:
+    """A generator that makes one output row of each mapping. All of them name the same columns."""
+    structs = (F.struct(*(value.alias(name) for name, value in row.items())) for row in rows)
+    return F.inline(F.array(*structs))
+
+
+def explode_numbered(df: DataFrame, elements: ColumnOrName, number: str, element: str) -> DataFrame:
+    """One row per element of an array, adding the ``element`` and its ``number``, from 1."""
+    rows = df.select("*", F.posexplode(elements).alias(number, element))
+    return rows.withColumn(number, F.col(number) + 1)
+
 
 def compute_once(df: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that later filters read rather than compute again.

@@ -3,67 +3,85 @@
 A needle inside a haystack starts at some position, and its first characters, its anchor, are found there.
 So each position of a haystack is looked up among the anchors, which gives the lengths that a needle
 starting there could have; the substrings of just those lengths are then looked up among the needles.
-Both lookups have one row per key, so a common prefix never pairs every needle with every haystack, and
+Both lookups have one row per key, so a common opening never pairs every needle with every haystack, and
 no match is missed, however short.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.functions.categories import derive_tier
 from tallyloom.functions.matching import author_keys, authors_match, match_confidence, match_key
 from tallyloom.operators.joins import lookup, matched
+from tallyloom.operators.skew import salted_join
 from tallyloom.session import materialize
 
-# A needle's anchor has the greatest of these lengths that fits. Longer anchors are rarer.
-ANCHOR_LENGTHS = (1, 2, 4, 8)
+# A needle's anchor has the first of these lengths that fits. Longer anchors are rarer.
+ANCHOR_LENGTHS = (8, 4, 2, 1)
+
+
+def _anchors(needles: DataFrame) -> DataFrame:
+    """Each ``anchor`` with the distinct ``lengths`` of the needles that open with it."""
+    length = F.length("text")
+    anchor = F.left("text", derive_tier({width: length >= width for width in ANCHOR_LENGTHS}))
+    return needles.groupBy("on_left", anchor.alias("anchor")).agg(F.collect_set(length).alias("lengths"))
+
+
+def _positions(haystacks: DataFrame) -> DataFrame:
+    """Every ``start`` in every haystack, once for each ``anchor`` that could be found there."""
+    width, size = F.col("width"), F.col("size")
+    return (
+        haystacks.withColumn("size", F.length("haystack"))
+        .withColumn("width", F.explode(F.lit(list(ANCHOR_LENGTHS))))
+        .where(width <= size)
+        .withColumn("start", F.explode(F.sequence(F.lit(1), size - width + 1)))
+        .withColumn("anchor", F.substr("haystack", "start", width))
+    )
 
 
 def overlapping_texts(left: DataFrame, right: DataFrame) -> DataFrame:
     """Each pair ``left``, ``right`` of distinct non-empty texts of which one contains or equals the other.
 
-    Both inputs have one column. The two directions are searched together, told apart by ``_side``.
+    Both inputs have one column. The two directions are searched together; ``on_left`` says on which side
+    the needle is.
     """
-    sides = [df.toDF("text").withColumn("_side", F.lit(side)) for side, df in enumerate((left, right))]
-    texts = sides[0].unionByName(sides[1]).where("text != ''").distinct()
-
-    widths = F.lit(list(ANCHOR_LENGTHS))
-    anchor_length = F.array_max(F.filter(widths, lambda width: width <= F.length("text")))
-    anchors = texts.groupBy("_side", F.left("text", anchor_length).alias("anchor"))
-    anchors = anchors.agg(F.collect_set(F.length("text")).alias("lengths"))
-
-    haystacks = texts.selectExpr("1 - _side AS _side", "text AS haystack", "length(text) AS size")
-    starts = haystacks.withColumn("width", F.explode(widths)).where("width <= size")
-    starts = starts.withColumn("start", F.expr("explode(sequence(1, size - width + 1))"))
-    starts = starts.withColumn("anchor", F.expr("substr(haystack, start, width)"))
-    spans = lookup(starts, anchors, ["_side", "anchor"], "inner").withColumn("span", F.explode("lengths"))
-    candidates = spans.where("start + span - 1 <= size").selectExpr(
-        "_side", "haystack", "substr(haystack, start, span) AS text"
+    on_left, text, haystack = F.col("on_left"), F.col("text"), F.col("haystack")
+    left = left.toDF("text").withColumn("on_left", F.lit(True))
+    right = right.toDF("text").withColumn("on_left", F.lit(False))
+    texts = left.unionByName(right).where(text != "").distinct()
+    haystacks = texts.select((~on_left).alias("on_left"), text.alias("haystack"))
+
+    candidates = (
+        lookup(_positions(haystacks), _anchors(texts), ["on_left", "anchor"], "inner")
+        .withColumn("length", F.explode("lengths"))
+        .where(F.col("start") + F.col("length") - 1 <= F.col("size"))
+        .select(on_left, haystack, F.substr(haystack, "start", "length").alias("text"))
+    )
+    return (
+        matched(candidates, texts, ["on_left", "text"])
+        .select(
+            F.when(on_left, text).otherwise(haystack).alias("left"),
+            F.when(on_left, haystack).otherwise(text).alias("right"),
+        )
+        .distinct()
     )
-    found = matched(candidates, texts, ["_side", "text"])
-    return found.selectExpr("if(_side = 0, text, haystack) AS left", "if(_side = 0, haystack, text) AS right").distinct()
 
 
 def fuzzy_link(sought: DataFrame, sought_id: str, catalog: DataFrame, catalog_id: str) -> DataFrame:
     """Link records to all catalog rows whose ``title`` equals, contains or is contained in their own.
 
     Returns both ids, ``title_match`` (``exact`` or ``partial``), ``author_match`` and ``confidence``.
+    Each distinct title is matched once, however many rows have it.
     """
-    sought = materialize(
-        sought.select(
-            sought_id,
-            match_key("title").alias("left"),
-            match_key("author").alias("_author"),
-            author_keys("author").alias("_names"),
-        )
-    )
-    catalog = materialize(
-        catalog.select(catalog_id, match_key("title").alias("right"), match_key("author").alias("_found"))
-    )
-    titles = overlapping_texts(sought.select("left"), catalog.select("right"))
-    links = sought.join(titles, "left").join(catalog, "right")
-    links = links.withColumn("author_match", authors_match("_author", "_names", "_found"))
+    sought_keys = {"left": match_key("title"), "author": match_key("author"), "names": author_keys("author")}
+    sought = materialize(sought.withColumns(sought_keys).select(sought_id, *sought_keys))
+    catalog_keys = {"right": match_key("title"), "listed_author": match_key("author")}
+    catalog = materialize(catalog.withColumns(catalog_keys).select(catalog_id, *catalog_keys))
+
+    titles = materialize(overlapping_texts(sought.select("left"), catalog.select("right")))
+    links = salted_join(salted_join(sought, titles, "left"), catalog, "right")
     is_exact = F.col("left") == F.col("right")
-    return links.select(
+    return links.withColumn("author_match", authors_match("author", "names", "listed_author")).select(
         sought_id,
         catalog_id,
         F.when(is_exact, "exact").otherwise("partial").alias("title_match"),

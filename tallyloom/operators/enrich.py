@@ -14,37 +14,46 @@ from tallyloom.functions.matching import (
     match_confidence,
     match_key,
 )
-from tallyloom.operators.columns import compute_once
 from tallyloom.operators.ordering import first_n
 
+TENTHS_PER_RANK = 10
 TENTHS_PER_FIELD = 2
 
 
-def matching_candidates(candidates: DataFrame, sought_title: str, sought_author: str) -> DataFrame:
-    """The candidates whose ``title`` matches the one sought, with a ``confidence`` that weighs ``authors``."""
-    keys = {
-        "_title": match_key("title"),
-        "_authors": match_key("authors"),
-        "_sought_title": match_key(sought_title),
-        "_sought_author": match_key(sought_author),
-        "_sought_names": author_keys(sought_author),
-    }
-    confidence = match_confidence(
-        F.col("_title") == F.col("_sought_title"), authors_match("_sought_author", "_sought_names", "_authors")
+def with_sought_keys(searches: DataFrame, title: str, author: str) -> DataFrame:
+    """Add ``sought``, the match keys of what was searched for. Do this before a search becomes many rows."""
+    keys = F.struct(
+        match_key(title).alias("title"),
+        match_key(author).alias("author"),
+        author_keys(author).alias("names"),
     )
-    if_matching = F.when(keys_overlap("_title", "_sought_title"), confidence)
-    judged = compute_once(candidates.withColumns(keys), "confidence", if_matching)
-    return judged.where(F.isnotnull("confidence")).drop(*keys)
+    return searches.withColumn("sought", keys)
 
 
-def best_candidate(candidates: DataFrame, keys: Sequence[str], order: str, fields: Sequence[str]) -> DataFrame:
+def matching_candidates(candidates: DataFrame) -> DataFrame:
+    """The candidates whose ``title`` matches the one ``sought``. Their ``confidence`` weighs ``authors``."""
+    is_exact = F.col("_title") == F.col("sought.title")
+    return (
+        candidates.withColumn("_title", match_key("title"))
+        .where(keys_overlap("_title", "sought.title"))
+        .withColumn("_authors", match_key("authors"))
+        .withColumn("_same_author", authors_match("sought.author", "sought.names", "_authors"))
+        .withColumn("confidence", match_confidence(is_exact, F.col("_same_author")))
+        .drop("sought", "_title", "_authors", "_same_author")
+    )
+
+
+def best_candidate(
+    candidates: DataFrame, keys: Sequence[str], order: str, fields: Sequence[str]
+) -> DataFrame:
     """The best candidate of each key that has any of the fields, the earliest on a tie.
 
     Its ``score_tenths`` is 10, 20 or 30 by confidence, and 2 more for each field that is not null.
     """
     filled = sum(F.isnotnull(field).cast("int") for field in fields)
-    score = recode("confidence", CONFIDENCE_RANKS) * 10 + filled * TENTHS_PER_FIELD
-    return first_n(candidates.where(filled > 0).withColumn("score_tenths", score), keys, [F.desc("score_tenths"), order])
+    score = recode("confidence", CONFIDENCE_RANKS) * TENTHS_PER_RANK + filled * TENTHS_PER_FIELD
+    scored = candidates.where(filled > 0).withColumn("score_tenths", score)
+    return first_n(scored, keys, [F.desc("score_tenths"), order])
 
 
 def _first_offer_of(offers: str, field: str) -> Column:
@@ -60,12 +69,18 @@ def merge_sources(records: DataFrame, offers: str, fields: Sequence[str]) -> Dat
     It is cut to those consulted. Adds the fields, their ``sources`` and their highest ``confidence``.
     """
     places = {field: f"_place_of_{field}" for field in fields}
-    placed = records.withColumns({place: _first_offer_of(offers, field) for field, place in places.items()})
     last_needed = F.array_max(F.array(*(F.coalesce(place, F.size(offers)) for place in places.values())))
-    consulted = placed.withColumn(offers, F.slice(offers, 1, last_needed))
     best_first = sorted(CONFIDENCE_RANKS, key=CONFIDENCE_RANKS.get, reverse=True)
-    offered = {level: F.array_contains(f"{offers}.confidence", level) for level in best_first}
-    merged = {field: F.try_element_at(offers, place)[field] for field, place in places.items()}
-    merged["sources"] = F.when(F.size(offers) > 0, F.array_join(f"{offers}.source", "+"))
-    merged["confidence"] = derive_tier(offered, "none")
-    return consulted.withColumns(merged).drop(*places.values())
+    is_offered = {level: F.array_contains(f"{offers}.confidence", level) for level in best_first}
+    return (
+        records.withColumns({place: _first_offer_of(offers, field) for field, place in places.items()})
+        .withColumn(offers, F.slice(offers, 1, last_needed))
+        .withColumns(
+            {
+                **{field: F.try_element_at(offers, place)[field] for field, place in places.items()},
+                "sources": F.when(F.size(offers) > 0, F.array_join(f"{offers}.source", "+")),
+                "confidence": derive_tier(is_offered, "none"),
+            }
+        )
+        .drop(*places.values())
+    )

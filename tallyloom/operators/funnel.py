@@ -6,7 +6,6 @@ Step ``k`` leads from stage ``k`` to stage ``k + 1``. Once the totals are summed
 
 from collections.abc import Callable, Mapping, Sequence
 from fractions import Fraction
-from functools import reduce
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -14,11 +13,17 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions import ColumnOrName, as_column
 from tallyloom.functions.numbers import exact, percent, quotient
-from tallyloom.operators.joins import lookup
+from tallyloom.operators.columns import explode_numbered
 
-_STEPS = """
-    transform(slice(counts, 2, size(counts)),
-              (later, i) -> struct(i + 1 AS step_no, counts[i] AS earlier, later AS later))"""
+
+def _steps() -> Column:
+    """A funnel's steps, each with its ``step_no`` and the users at its ``earlier`` and ``later`` stage."""
+
+    def step(later: Column, index: Column) -> Column:
+        earlier = F.get("counts", index)
+        return F.struct((index + 1).alias("step_no"), earlier.alias("earlier"), later.alias("later"))
+
+    return F.transform(F.slice("counts", 2, F.size("counts")), step)
 
 
 def _keys(funnels: DataFrame) -> list[str]:
@@ -35,13 +40,12 @@ def funnel_totals(
 
 def stage_rows(funnels: DataFrame) -> DataFrame:
     """One row per funnel and stage, adding ``stage_idx``, from 1, and ``users``."""
-    stages = funnels.select("*", F.posexplode("counts").alias("stage_idx", "users"))
-    return stages.withColumn("stage_idx", F.col("stage_idx") + 1)
+    return explode_numbered(funnels, "counts", "stage_idx", "users")
 
 
 def funnel_metrics(funnels: DataFrame, stages: Sequence[str]) -> DataFrame:
     """Each stage's users, with its loss and conversion from the stage before and from the first."""
-    previous, first = F.expr("get(counts, stage_idx - 2)"), F.expr("counts[0]")
+    first, previous = F.get("counts", 0), F.get("counts", F.col("stage_idx") - 2)
     lost = previous - F.col("users")
     return stage_rows(funnels).select(
         *_keys(funnels),
@@ -58,7 +62,9 @@ def funnel_metrics(funnels: DataFrame, stages: Sequence[str]) -> DataFrame:
 
 def _earliest_best(steps: Column, beats: Callable[[Column, Column], Column]) -> Column:
     """The first of the steps that no other ``beats``; null if there are none."""
-    return F.aggregate(steps, F.get(steps, 0), lambda best, step: F.when(beats(step, best), step).otherwise(best))
+    return F.aggregate(
+        steps, F.get(steps, 0), lambda best, step: F.when(beats(step, best), step).otherwise(best)
+    )
 
 
 def _lost(step: Column) -> Column:
@@ -74,7 +80,7 @@ def funnel_bottleneck(funnels: DataFrame) -> DataFrame:
 
     Rates are compared as exact ratios, among steps that anyone entered. Ties go to the earliest step.
     """
-    steps = F.expr(_STEPS)
+    steps = _steps()
     entered = F.filter(steps, lambda step: step["earlier"] > 0)
     picked = funnels.withColumns(
         {
@@ -99,7 +105,7 @@ def funnel_benchmark(funnels: DataFrame, target: Fraction) -> DataFrame:
     conversion = percent("later", "earlier")
     excess = exact("later") * target.denominator - exact("earlier") * target.numerator
     side = F.signum(excess) * F.signum(F.nullifzero("earlier"))
-    return funnels.select(*_keys(funnels), F.inline(F.expr(_STEPS))).select(
+    return funnels.select(*_keys(funnels), F.inline(_steps())).select(
         *_keys(funnels),
         "step_no",
         conversion.alias("conversion_pct"),
@@ -108,7 +114,9 @@ def funnel_benchmark(funnels: DataFrame, target: Fraction) -> DataFrame:
     )
 
 
-def scenario_counts(steps: int, rates: Mapping[int, Fraction] | None = None, lift: Fraction = Fraction()) -> Column:
+def scenario_counts(
+    steps: int, rates: Mapping[int, Fraction] | None = None, lift: Fraction | int = 0
+) -> Column:
     """The users at each stage when the first ``steps`` steps of a funnel are replayed.
 
     A step takes its entry in ``rates``, or else its actual rate plus ``lift``. Each count is cut to a whole
@@ -120,28 +128,34 @@ def scenario_counts(steps: int, rates: Mapping[int, Fraction] | None = None, lif
         if rates and step_no in rates:
             numerator, denominator = map(F.lit, rates[step_no].as_integer_ratio())
         else:
-            numerator, denominator = later * lift.denominator + earlier * lift.numerator, earlier * lift.denominator
+            numerator = later * lift.denominator + earlier * lift.numerator
+            denominator = earlier * lift.denominator
         users.append(quotient(exact(users[-1]) * numerator, denominator))
     return F.array(*users)
 
 
 def funnel_what_if(funnels: DataFrame, scenario: Column) -> DataFrame:
     """Each stage's actual users beside those of a scenario from ``scenario_counts``, and the gain."""
-    stages = stage_rows(funnels.withColumn("_scenario", scenario))
-    stages = stages.withColumn("scenario_users", F.try_element_at("_scenario", "stage_idx"))
-    gain = F.col("scenario_users") - F.col("users")
-    gains = [gain.alias("gain"), percent(gain, "users").alias("gain_pct")]
-    return stages.select(*_keys(funnels), "stage_idx", "users", "scenario_users", *gains)
+    scenario_users = F.try_element_at("_scenario", "stage_idx")
+    gain = scenario_users - F.col("users")
+    return stage_rows(funnels.withColumn("_scenario", scenario)).select(
+        *_keys(funnels),
+        "stage_idx",
+        "users",
+        scenario_users.alias("scenario_users"),
+        gain.alias("gain"),
+        percent(gain, "users").alias("gain_pct"),
+    )
 
 
 def expected_users(steps: ColumnOrName, lifted_step: ColumnOrName, lift: float) -> Column:
-    """The unrounded users after ``steps`` steps if one step's rate, or with 0 every step's, gains ``lift``."""
+    """The unrounded users after ``steps`` steps if one step's rate, or with 0 each one's, gains ``lift``."""
 
     def advance(users: Column, step: Column) -> Column:
         gain = F.when(as_column(lifted_step).isin(0, step["step_no"]), lift).otherwise(0.0)
         return users * (F.try_divide(step["later"], step["earlier"]) + gain)
 
-    return F.aggregate(F.slice(F.expr(_STEPS), 1, steps), F.expr("double(counts[0])"), advance)
+    return F.aggregate(F.slice(_steps(), 1, steps), F.get("counts", 0).cast("double"), advance)
 
 
 def funnel_sensitivity(funnels: DataFrame, targets: Mapping[str, int], lift: float) -> DataFrame:
@@ -150,14 +164,18 @@ def funnel_sensitivity(funnels: DataFrame, targets: Mapping[str, int], lift: flo
     ``targets`` gives the number of steps that lead to each target.
     """
     steps_to = F.create_map(*(F.lit(item) for pair in targets.items() for item in pair))
-    cases = funnels.select("*", F.explode(steps_to).alias("target", "_steps"))
-    cases = cases.withColumn("lifted_step", F.explode(F.sequence(F.lit(0), "_steps")))
-    cases = cases.withColumn("expected_users", expected_users("_steps", "lifted_step", lift))
     gain_pct = (F.try_divide("expected_users", F.get("counts", "_steps")) - 1) * 100
-    return cases.select(*_keys(funnels), "target", "lifted_step", "expected_users", gain_pct.alias("gain_pct"))
+    return (
+        funnels.select("*", F.explode(steps_to).alias("target", "_steps"))
+        .withColumn("lifted_step", F.explode(F.sequence(F.lit(0), "_steps")))
+        .withColumn("expected_users", expected_users("_steps", "lifted_step", lift))
+        .select(*_keys(funnels), "target", "lifted_step", "expected_users", gain_pct.alias("gain_pct"))
+    )
 
 
-def funnel_economics(funnels: DataFrame, win_stage: int, deal_value: float, first_step_lift: float) -> DataFrame:
+def funnel_economics(
+    funnels: DataFrame, win_stage: int, deal_value: float, first_step_lift: float
+) -> DataFrame:
     """Cost per win and revenue of funnels that have a ``spend``, now and with a better first step."""
     entered, converted, wins = (F.element_at("counts", stage) for stage in (1, 2, win_stage))
     scenario_wins = F.try_divide(wins * (converted + entered * first_step_lift), converted)
@@ -169,23 +187,3 @@ def funnel_economics(funnels: DataFrame, win_stage: int, deal_value: float, firs
             (count * float(deal_value)).alias(f"{prefix}revenue"),
         ]
     return funnels.select(*_keys(funnels), *measures)
-
-
-def funnel_from_events(
-    entries: DataFrame, events: DataFrame, entity: Sequence[str], later_steps: Sequence[Column]
-) -> DataFrame:
-    """A row for each stage that each entity reaches, with ``stage_idx`` and the time ``at``.
-
-    ``entries`` has one row per entity with the time ``at`` which it reached stage 1; its other columns are
-    carried along. ``later_steps`` picks out the ``events`` of each further stage, which is reached by the
-    earliest of them strictly after the stage before. Each step joins only its own events and takes a
-    minimum, so an entity's history is never gathered or sorted.
-    """
-    carried = [name for name in entries.columns if name != "at"]
-    stages = [entries]
-    for is_step in later_steps:
-        since = stages[-1].withColumnRenamed("at", "_since")
-        candidates = lookup(events.where(is_step).select(*entity, "at"), since, entity, "inner")
-        stages.append(candidates.where("at > _since").groupBy(*carried).agg(F.min("at").alias("at")))
-    numbered = (stage.withColumn("stage_idx", F.lit(index)) for index, stage in enumerate(stages, start=1))
-    return reduce(DataFrame.unionByName, numbered)

@@ -1,7 +1,7 @@
 """Growth of account balances, in closed form, so that any year can be valued without those before it.
 
 Accounts have ``principal``, ``annual_rate``, ``term_years``, ``annual_contribution`` (paid at the end of
-each year) and ``frequency`` (compoundings a year).
+each year) and ``frequency`` (compoundings a year). Only the totals by group need a shuffle.
 """
 
 import math
@@ -11,6 +11,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.operators.columns import stack
+
+# A test of an account in a given year.
+Milestone = Callable[[Column], Column]
+
 
 def _annuity(log_growth: Column, periods: Column) -> Column:
     """What 1 paid at the end of each period grows to. ``expm1`` keeps it accurate for rates near 0."""
@@ -24,8 +29,9 @@ def invested(year: Column) -> Column:
 
 def balance(year: Column) -> Column:
     """The balance at the end of a year under compound interest."""
-    log_growth = F.expr("frequency * log1p(annual_rate / frequency)")
-    return F.col("principal") * F.exp(log_growth * year) + F.col("annual_contribution") * _annuity(log_growth, year)
+    log_growth = F.col("frequency") * F.log1p(F.col("annual_rate") / F.col("frequency"))
+    from_deposits = F.col("annual_contribution") * _annuity(log_growth, year)
+    return F.col("principal") * F.exp(log_growth * year) + from_deposits
 
 
 def simple_interest(year: Column) -> Column:
@@ -34,37 +40,58 @@ def simple_interest(year: Column) -> Column:
     return F.col("annual_rate") * money_years
 
 
-def _years(stride: int = 1) -> Column:
+def _years(stride: Column | int = 1) -> Column:
     return F.sequence(F.lit(0), "term_years", F.lit(stride))
 
 
 def balance_schedule(accounts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A row per account and ``year_no`` with its value under compound and simple interest, and both gains."""
     year = F.col("year_no")
-    years = accounts.withColumn("year_no", F.explode(_years()))
-    years = years.withColumns({"invested": invested(year), "simple_gain": simple_interest(year)})
-    years = years.withColumn("simple_value", F.col("invested") + F.col("simple_gain"))
-    # The two are equal in the first year, where rounding could otherwise put them the wrong way round.
-    years = years.withColumn("compound_value", F.greatest(balance(year), "simple_value"))
-    gains = [(F.col(f"{kind}_value") - F.col("invested")).alias(f"{kind}_gain") for kind in ("compound", "simple")]
-    return years.select(*keys, "year_no", "compound_value", "simple_value", "invested", *gains)
+    return (
+        accounts.withColumn("year_no", F.explode(_years()))
+        .withColumns({"invested": invested(year), "simple_value": invested(year) + simple_interest(year)})
+        # The two are equal in the first year, where rounding could otherwise put them the wrong way round.
+        .withColumn("compound_value", F.greatest(balance(year), "simple_value"))
+        .select(*keys, year, "compound_value", "simple_value", "invested")
+        .withColumn("compound_gain", F.col("compound_value") - F.col("invested"))
+        .withColumn("simple_gain", F.col("simple_value") - F.col("invested"))
+    )
 
 
-def thin_series(accounts: DataFrame, keys: Sequence[str], stride: int) -> DataFrame:
-    """The ``balance`` in every ``stride``-th year and in the last one, which ``is_final`` marks."""
+def thin_series(accounts: DataFrame, keys: Sequence[str], stride: Column | int) -> DataFrame:
+    """The ``balance`` in every ``stride``-th year and in the last one, which ``is_final`` marks.
+
+    The stride may be an expression, such as one that grows with the term to limit the points of a chart.
+    """
     year = F.col("year_no")
-    years = accounts.withColumn("year_no", F.explode(F.array_union(_years(stride), F.array("term_years"))))
-    return years.select(*keys, year, balance(year).alias("balance"), (year == F.col("term_years")).alias("is_final"))
+    kept_years = F.array_union(_years(stride), F.array("term_years"))
+    return accounts.withColumn("year_no", F.explode(kept_years)).select(
+        *keys, year, balance(year).alias("balance"), (year == F.col("term_years")).alias("is_final")
+    )
+
+
+def _first_year(accounts: DataFrame, name: str, is_reached: Milestone, longest_term: int) -> DataFrame:
+    """Add ``name``, the first year of the term in which a milestone is reached, found by bisection."""
+    year = F.col(name)
+    accounts = accounts.withColumn(name, F.lit(0))
+    for bit in reversed(range(longest_term.bit_length())):
+        leap = 2**bit
+        accounts = accounts.withColumn(name, F.when(is_reached(year + leap - 1), year).otherwise(year + leap))
+    return accounts.withColumn(name, F.when(year <= F.col("term_years"), year))
 
 
 def series_milestones(
-    accounts: DataFrame, keys: Sequence[str], conditions: Mapping[str, Callable[[Column], Column]], lookback: int
+    accounts: DataFrame, milestones: Mapping[str, Milestone], lookback: int, longest_term: int
 ) -> DataFrame:
-    """The first year in which each condition holds, if any, and the ``recent_change`` of the balance."""
-    firsts = [F.get(F.filter(_years(), holds), 0).alias(name) for name, holds in conditions.items()]
+    """Add the first year of each milestone, if any, and the balance's ``recent_change`` over ``lookback``.
+
+    A milestone that is reached in one year must stay reached in all later ones.
+    """
+    for name, is_reached in milestones.items():
+        accounts = _first_year(accounts, name, is_reached, longest_term)
     last = F.col("term_years")
-    change = balance(last) - balance(F.greatest(last - lookback, F.lit(0)))
-    return accounts.select(*keys, *firsts, change.alias("recent_change"))
+    earlier = F.greatest(last - lookback, F.lit(0))
+    return accounts.withColumn("recent_change", balance(last) - balance(earlier))
 
 
 class DepositPlan(NamedTuple):
@@ -75,38 +102,52 @@ class DepositPlan(NamedTuple):
     deposits: Column | int
     idle_periods: int = 0
 
+    def final_value(self) -> Column:
+        """The closing balance of an account that starts from nothing."""
+        log_growth = F.log1p(self.period_rate)
+        at_last_deposit = self.amount * _annuity(log_growth, F.lit(self.deposits))
+        return at_last_deposit * F.exp(log_growth * self.idle_periods)
+
 
 def plan_outcomes(accounts: DataFrame, keys: Sequence[str], plans: Mapping[str, DepositPlan]) -> DataFrame:
     """For each account and ``plan_name``, starting from nothing: ``invested`` and ``final_value``."""
-    outcomes = []
-    for name, plan in plans.items():
-        log_growth, deposits = F.log1p(plan.period_rate), F.lit(plan.deposits)
-        final_value = plan.amount * _annuity(log_growth, deposits) * F.exp(log_growth * plan.idle_periods)
-        outcomes += [F.lit(name), plan.amount * deposits, final_value]
-    return accounts.select(*keys, F.stack(F.lit(len(plans)), *outcomes).alias("plan_name", "invested", "final_value"))
+    outcomes = (
+        {"plan_name": F.lit(name), "invested": plan.amount * plan.deposits, "final_value": plan.final_value()}
+        for name, plan in plans.items()
+    )
+    return accounts.select(*keys, stack(outcomes))
 
 
 def scenario_totals(accounts: DataFrame, keys: Sequence[str], rates: Mapping[str, Column]) -> DataFrame:
     """What each group's principal grows to at each scenario's yearly rate, and its ``gap`` to the first."""
-    values = [F.sum(F.col("principal") * F.pow(rate + 1, "term_years")) for rate in rates.values()]
-    totals = accounts.groupBy(*keys).agg(F.count("*").alias("accounts"), F.array(*values).alias("_totals"))
-    rows = totals.select("*", F.posexplode("_totals").alias("_index", "total_value"))
-    scenario = F.get(F.lit(list(rates)), "_index").alias("scenario")
-    return rows.select(*keys, scenario, "accounts", "total_value", F.expr("total_value - _totals[0] AS gap"))
+    values = {name: F.col("principal") * F.pow(rate + 1, "term_years") for name, rate in rates.items()}
+    baseline = F.col(next(iter(rates)))
+    scenarios = (
+        {"scenario": F.lit(name), "total_value": F.col(name), "gap": F.col(name) - baseline} for name in rates
+    )
+    return (
+        accounts.groupBy(*keys)
+        .agg(F.count("*").alias("accounts"), *(F.sum(value).alias(name) for name, value in values.items()))
+        .select("*", stack(scenarios))
+        .select(*keys, "scenario", "accounts", "total_value", "gap")
+    )
 
 
 def growth_totals(accounts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each group's final value, its multiple of the principal, what it is made of, and doubling times."""
     term, rate = F.col("term_years"), F.nullifzero("annual_rate")
-    totals = accounts.withColumn("_final", balance(term)).groupBy(*keys)
     final_value = F.sum("_final")
-    return totals.agg(
-        F.count("*").alias("accounts"),
-        final_value.alias("final_value"),
-        F.try_divide(final_value, F.sum("principal")).alias("multiple"),
-        F.try_divide(F.sum("principal"), final_value).alias("principal_share"),
-        F.try_divide(F.sum(F.col("annual_contribution") * term), final_value).alias("deposit_share"),
-        F.try_divide(F.sum(F.col("_final") - invested(term)), final_value).alias("gain_share"),
-        F.avg(math.log(2) / F.log1p(rate)).alias("doubling_years"),
-        F.avg(0.72 / rate).alias("rule72_years"),
+    return (
+        accounts.withColumn("_final", balance(term))
+        .groupBy(*keys)
+        .agg(
+            F.count("*").alias("accounts"),
+            final_value.alias("final_value"),
+            F.try_divide(final_value, F.sum("principal")).alias("multiple"),
+            F.try_divide(F.sum("principal"), final_value).alias("principal_share"),
+            F.try_divide(F.sum(F.col("annual_contribution") * term), final_value).alias("deposit_share"),
+            F.try_divide(F.sum(F.col("_final") - invested(term)), final_value).alias("gain_share"),
+            F.avg(math.log(2) / F.log1p(rate)).alias("doubling_years"),
+            F.avg(0.72 / rate).alias("rule72_years"),
+        )
     )

@@ -1,46 +1,43 @@
 """Joins of a large table, in which one key may be very common, to a table with one row per key.
 
 Nothing here forces a broadcast. Spark broadcasts the right side when it is measured to be small, and
-otherwise splits the partition of a hot key over many tasks. It can only split a join whose two sides
-both come straight out of a shuffle, which is not so if one side was just grouped by the join key.
-Null-safe equality hashes its keys differently from a grouping, so these joins always have that shape.
+otherwise its adaptive skew join splits the partition of a hot key over many tasks. It can only split a
+join whose two sides both come straight out of a shuffle, which is not so if one side was just grouped by
+the join key. Null-safe equality hashes its keys differently from a grouping, so these joins use it and
+always have the shape that can be split.
 """
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from tallyloom.functions import all_of, none_null
+
 MAX_INLINE_VALUES = 1_000
 SHARDS = 1_024
 
 
-def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, match_nulls: bool) -> DataFrame:
-    aliases = {key: f"_joined_{key}" for key in keys}
-    if not match_nulls:
-        table = table.where(reduce(and_, map(F.isnotnull, keys)))
-    same_key = reduce(and_, (F.equal_null(key, alias) for key, alias in aliases.items()))
-    return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
-
-
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", match_nulls: bool = False
 ) -> DataFrame:
     """Add the other columns of ``table`` to the rows with the same keys."""
-    return _join(rows, table, keys, how, match_nulls)
+    if not match_nulls:
+        table = table.where(none_null(keys))
+    aliases = {key: f"_joined_{key}" for key in keys}
+    same_key = all_of(F.equal_null(key, alias) for key, alias in aliases.items())
+    return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
 def matched(rows: DataFrame, table: DataFrame, keys: Sequence[str], match_nulls: bool = False) -> DataFrame:
     """The rows whose keys occur in ``table``."""
-    return _join(rows, table.select(*keys), keys, "left_semi", match_nulls)
+    return lookup(rows, table.select(*keys), keys, "left_semi", match_nulls)
 
 
 def unmatched(rows: DataFrame, table: DataFrame, keys: Sequence[str], match_nulls: bool = False) -> DataFrame:
     """The rows whose keys do not occur in ``table``."""
-    return _join(rows, table.select(*keys), keys, "left_anti", match_nulls)
+    return lookup(rows, table.select(*keys), keys, "left_anti", match_nulls)
 
 
 def referential_check(rows: DataFrame, table: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
@@ -63,7 +60,7 @@ def repeat_for_each(rows: DataFrame, values: DataFrame, max_inline: int = MAX_IN
     """
     (field,) = values.schema
     values = values.dropna().distinct()
-    few = [value for (value,) in values.limit(max_inline + 1).collect()]
+    few = [value for (value,) in values.take(max_inline + 1)]
     if len(few) <= max_inline:
         return rows.withColumn(field.name, F.explode(F.lit(sorted(few)).cast(ArrayType(field.dataType))))
     copies = values.withColumn("_shard", F.explode(F.sequence(F.lit(0), F.lit(SHARDS - 1))))

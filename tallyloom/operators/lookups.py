@@ -6,9 +6,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.functions import ColumnOrName
 from tallyloom.functions.categories import derive_tier
 from tallyloom.operators.joins import lookup
 from tallyloom.operators.ordering import collect_in_order, first_n
+from tallyloom.operators.skew import broadcast_if_small
 
 
 class Match(NamedTuple):
@@ -18,10 +20,15 @@ class Match(NamedTuple):
     names: Column
 
 
-def identity_lookup(probes: DataFrame, table: DataFrame, match: Match, prefer: Column, result: Column, name: str) -> DataFrame:
-    """Add the column ``name``: the ``result`` of the first row by ``prefer`` that matches, else null."""
+def identity_lookup(
+    probes: DataFrame, table: DataFrame, match: Match, prefer: Column, columns: Sequence[str], name: str
+) -> DataFrame:
+    """Add the struct ``name``: the ``columns`` of the first row by ``prefer`` that matches, else null.
+
+    Each name's winner is picked before the join, so a name that many rows share multiplies nothing.
+    """
     index = table.withColumn("_key", F.explode(match.names)).where(F.isnotnull("_key"))
-    winners = first_n(index, ["_key"], [prefer]).select("_key", result.alias(name))
+    winners = first_n(index, ["_key"], [prefer]).select("_key", F.struct(*columns).alias(name))
     return lookup(probes.withColumn("_key", match.key), winners, ["_key"]).drop("_key")
 
 
@@ -32,14 +39,15 @@ def tiered_lookup(
 
     Adds ``tier``, the name of the first that finds a row, and ``found``, a struct of that row's columns.
     """
-    slots = {tier: f"_found_{tier}" for tier in tiers}
+    finds = {tier: f"_found_{tier}" for tier in tiers}
     for tier, match in tiers.items():
-        probes = identity_lookup(probes, table, match, prefer, F.struct(*columns), slots[tier])
-    first_tier = derive_tier({tier: F.isnotnull(slot) for tier, slot in slots.items()})
-    return probes.withColumns({"tier": first_tier, "found": F.coalesce(*slots.values())}).drop(*slots.values())
+        probes = identity_lookup(probes, table, match, prefer, columns, finds[tier])
+    first_tier = derive_tier({tier: F.isnotnull(found) for tier, found in finds.items()})
+    best = probes.withColumns({"tier": first_tier, "found": F.coalesce(*finds.values())})
+    return best.drop(*finds.values())
 
 
-def any_name_join(entities: DataFrame, names: Column, items: DataFrame, column: str) -> DataFrame:
+def any_name_join(entities: DataFrame, names: ColumnOrName, items: DataFrame, column: str) -> DataFrame:
     """Each entity with every item whose ``column`` is one of the entity's ``names``, once per item."""
     return entities.withColumn(column, F.explode(F.array_distinct(names))).join(items, column)
 
@@ -50,7 +58,7 @@ def resolve_array_refs(df: DataFrame, key: str, refs: str, dimension: DataFrame)
     Returns ``key``, ``resolved`` (the values found, in order) and ``dangling`` (how many were not).
     """
     elements = df.select(key, F.posexplode_outer(refs).alias("_place", "_ref"))
-    joined = lookup(elements, dimension.toDF("_ref", "_target"), ["_ref"])
+    joined = lookup(elements, broadcast_if_small(dimension.toDF("_ref", "_target")), ["_ref"])
     return joined.groupBy(key).agg(
         F.array_compact(collect_in_order("_target", "_place")).alias("resolved"),
         (F.count("_place") - F.count("_target")).cast("int").alias("dangling"),

@@ -35,18 +35,22 @@ def latest_values(fields: Sequence[str], order: str) -> list[Column]:
 
     The result is the same in whatever order, and however often, the changes are seen.
     """
-    return [F.max_by(field, F.when(F.isnotnull(field), F.col(order))).alias(f"new_{field}") for field in fields]
+    return [F.max_by(name, F.when(F.isnotnull(name), F.col(order))).alias(f"new_{name}") for name in fields]
 
 
-def upsert_patch(target: DataFrame, patches: DataFrame, key: str, fields: Sequence[str], how: str = "left") -> DataFrame:
+def upsert_patch(
+    target: DataFrame, patches: DataFrame, key: str, fields: Sequence[str], how: str = "left"
+) -> DataFrame:
     """Set fields to the non-null ``new_<field>`` of the one patch with the same key.
 
     Other columns of the patches are added. ``how`` is ``left`` to keep unpatched rows, ``inner`` for the
     patched ones alone, or ``full`` to insert rows for unknown keys.
     """
-    patched = target.join(patches, key, how)
-    patched = patched.withColumns({field: F.coalesce(f"new_{field}", field) for field in fields})
-    return patched.drop(*(f"new_{field}" for field in fields))
+    return (
+        target.join(patches, key, how)
+        .withColumns({field: F.coalesce(f"new_{field}", field) for field in fields})
+        .drop(*(f"new_{field}" for field in fields))
+    )
 
 
 def cascade_delete(deleted: DataFrame, key: str, **tables: DataFrame) -> dict[str, DataFrame]:
@@ -70,7 +74,8 @@ def fill_missing(
         filled[f"{field}_from"] = derive_tier(
             {"supplied": supplied.isNotNull(), "fetched": fetched.isNotNull()}, "fallback"
         )
-    return lookup(records, found.withColumnsRenamed(aliases), keys).withColumns(filled).drop(*aliases.values())
+    joined = lookup(records, found.withColumnsRenamed(aliases), keys)
+    return joined.withColumns(filled).drop(*aliases.values())
 
 
 def refresh_placeholders(records: DataFrame, field: str, found: str, is_placeholder: Column) -> DataFrame:
@@ -84,4 +89,4 @@ def refresh_placeholders(records: DataFrame, field: str, found: str, is_placehol
         "unchanged": F.col(found) == F.col(field),
     }
     judged = records.withColumn("outcome", derive_tier(outcomes, "updated"))
-    return judged.withColumn(field, F.when(F.col("outcome") == "updated", F.col(found)).otherwise(F.col(field)))
+    return judged.withColumn(field, F.coalesce(F.when(F.col("outcome") == "updated", F.col(found)), field))

@@ -1,8 +1,8 @@
-"""Order-dependent operators that never sort a whole group in one task.
+"""Order-dependent operators that never sort a large group in one task.
 
 A plain window sends every row of a key to one task. Here a key's rows are cut into blocks by the high
-bits of a unique 64-bit order column. Windows run inside the blocks, and then over one row per block, so
-no window sees more than 2**16 of the rows or 2**24 of the block totals, however the ids are spread.
+bits of a unique 64-bit order column. Windows run inside the blocks, and then over one row per block. With
+the default settings no window sees more than 2**16 rows or 2**24 blocks, however the ids are spread.
 """
 
 from collections.abc import Sequence
@@ -12,30 +12,31 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyloom.functions import ColumnOrName, as_column
-from tallyloom.operators.joins import lookup
+from tallyloom.operators.skew import HotKeys
+from tallyloom.session import GROUP_ROWS, row_limit
 
-BLOCK_SHIFTS = (40, 16)
 
-
-def id_blocks(order: ColumnOrName) -> list[Column]:
-    """The coarse and the fine block of a unique integer."""
-    return [F.shiftright(as_column(order).cast("bigint"), bits) for bits in BLOCK_SHIFTS]
+def id_blocks(df: DataFrame, order: str) -> list[Column]:
+    """The coarse and the fine block of a unique integer. A fine block holds at most ``GROUP_ROWS`` ids."""
+    fine_bits = row_limit(df, GROUP_ROWS).bit_length() - 1
+    coarse_bits = (64 + fine_bits) // 2
+    return [F.shiftright(F.col(order).cast("bigint"), bits) for bits in (coarse_bits, fine_bits)]
 
 
 def first_n(
-    df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], n: int = 1, rank: str | None = None
+    df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], n: int = 1, rank: str = "_rank"
 ) -> DataFrame:
     """The first ``n`` rows of each key, numbered from 1 in the column ``rank`` if one is named.
 
     For ``n`` up to 1000 Spark applies the limit before the shuffle too, so a hot key sends on only ``n``
     rows per task.
     """
-    ranked = df.withColumn(rank or "_rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    return ranked.where(F.col(rank or "_rank") <= n).drop("_rank")
+    ranked = df.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    return ranked.where(F.col(rank) <= n).drop("_rank")
 
 
 def latest_n(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], n: int = 1, rank: str | None = None
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], n: int = 1, rank: str = "_rank"
 ) -> DataFrame:
     """The ``n`` rows of each key that are greatest by the ``order`` columns, the greatest first."""
     return first_n(df, keys, [F.desc(name) for name in order], n, rank)
@@ -52,34 +53,47 @@ def running_total(
     name: str,
     order: str,
     keys: Sequence[str] = (),
-    weight: str | None = None,
+    weight: ColumnOrName | None = None,
     blocks: Sequence[Column] | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Add ``name``: the sum of ``weight`` over the key's rows up to and including this one.
 
-    Without a weight this numbers the rows from 1. Rows are ordered by ``blocks``, coarsest first, and
-    then by ``order``, which must be unique among a key's rows in a block. The default blocks suit an
-    integer ``order``.
+    Without a weight this numbers the rows from 1. ``order`` is never null and is unique within a key.
+    Ordinary keys take one plain window. Hot keys, and a table without keys, are cut into ``blocks``,
+    which are given coarsest first and must sort as ``order`` does; the default suits an integer. The
+    ``hot`` keys are looked for in ``df`` unless the caller has found them in a cheaper table.
+    """
+    rows = df.withColumn(name, F.lit(1) if weight is None else as_column(weight))
+    blocks = id_blocks(df, order) if blocks is None else blocks
+    if keys:
+        hot = HotKeys.of(df, keys) if hot is None else hot
+        rows = hot.mark(rows)
+        blocks = [F.when(F.isnotnull("_parts"), block) for block in blocks] if hot else []
+    levels = {f"_block_{level}": block for level, block in enumerate(blocks)}
+    totals = _accumulate(rows.withColumns(levels), name, keys, list(levels), order)
+    return totals.drop("_parts", *levels)
+
+
+def _accumulate(df: DataFrame, amount: str, keys: Sequence[str], blocks: list[str], order: str) -> DataFrame:
+    """Turn ``amount`` into its running sum, block by block.
+
+    Like a page of a ledger, each block opens with a row that carries forward the sum of the blocks
+    before it. Those sums are themselves a running sum, one level up.
     """
-    blocks = id_blocks(order) if blocks is None else blocks
-    levels = [f"_block_{level}" for level in range(len(blocks))]
-    rows = df.withColumns({**dict(zip(levels, blocks)), name: F.col(weight) if weight else F.lit(1)})
-    return _accumulate(rows, name, list(keys), [*levels, order], inclusive=True).drop(*levels)
-
-
-def _accumulate(df: DataFrame, amount: str, keys: list[str], levels: list[str], inclusive: bool) -> DataFrame:
-    """Turn ``amount`` into its running sum in the order of ``levels``."""
-    *blocks, order = levels
-    in_block = Window.partitionBy(*keys, *blocks).orderBy(order)
-    so_far = in_block.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
-    total = F.zeroifnull(F.sum(amount).over(so_far))
-    if not blocks:
-        return df.withColumn(amount, total)
-    carried = f"_before{blocks[-1]}"
-    block_totals = df.groupBy(*keys, *blocks).agg(F.sum(amount).alias(carried))
-    offsets = _accumulate(block_totals, carried, keys, blocks, inclusive=False)
-    rows = lookup(df.withColumn(amount, total), offsets, [*keys, *blocks], match_nulls=True)
-    return rows.withColumn(amount, F.col(amount) + F.col(carried)).drop(carried)
+    rows = df
+    if blocks:
+        *coarser, block = blocks
+        totals = df.where(F.isnotnull(block)).groupBy(*keys, *blocks).agg(F.sum(amount).alias("_own"))
+        through = _accumulate(totals.withColumn(amount, F.col("_own")), amount, keys, coarser, block)
+        carried = through.select(*keys, *blocks, (F.col(amount) - F.col("_own")).alias(amount))
+        rows = df.unionByName(carried, allowMissingColumns=True)
+    so_far = (
+        Window.partitionBy(*keys, *blocks)
+        .orderBy(F.asc_nulls_first(order))
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    return rows.withColumn(amount, F.sum(amount).over(so_far)).where(F.isnotnull(order))
 
 
 def neighbours(df: DataFrame, item: str, order: str, keys: Sequence[str] = ()) -> DataFrame:
@@ -89,12 +103,12 @@ def neighbours(df: DataFrame, item: str, order: str, keys: Sequence[str] = ()) -
     """
     unknown = F.lit(None).cast(df.schema[item].dataType)
     pending = df.withColumns({"previous": unknown, "next": unknown})
-    is_inner = F.isnotnull("previous") & F.isnotnull("next")
+    has_both = F.isnotnull("previous") & F.isnotnull("next")
     settled = []
-    for block in reversed(id_blocks(order)):
+    for block in reversed(id_blocks(df, order)):
         linked = _link(pending, item, Window.partitionBy(*keys, block).orderBy(order))
-        settled.append(linked.where(is_inner))
-        pending = linked.where(~is_inner)
+        settled.append(linked.where(has_both))
+        pending = linked.where(~has_both)
     settled.append(_link(pending, item, Window.partitionBy(*keys).orderBy(order)))
     return reduce(DataFrame.unionByName, settled)
 

@@ -1,42 +1,50 @@
-"""Profiles of a table against an outcome. Each is one scan, aggregated before it is shuffled."""
+"""Profiles of a table against an outcome. Rows are aggregated before they are shuffled."""
 
 from collections.abc import Mapping, Sequence
-from itertools import combinations_with_replacement
+from itertools import combinations, combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyloom.functions import ColumnOrName, as_column
+from tallyloom.functions import ColumnOrName, as_column, none_null
 from tallyloom.functions.categories import Bins, cut
 from tallyloom.functions.numbers import divide_half_even, finite, money_text, percent, quotient
+from tallyloom.operators.columns import stack
 from tallyloom.operators.joins import lookup
 from tallyloom.operators.quantiles import QUARTILES, order_statistics, quantiles
+from tallyloom.session import constant_table
 
+# Columns or expressions to group by, each under the name that it has in the result.
 Factors = Mapping[str, ColumnOrName]
+# For some of the factors, the values to show, in order.
+Labels = Mapping[str, Sequence[str]]
 
 
-def _labels_of(factors: Factors) -> Column:
-    return F.array(*(as_column(value).cast("string") for value in factors.values()))
+def _as_text(factors: Factors) -> list[Column]:
+    return [as_column(value).cast("string").alias(name) for name, value in factors.items()]
 
 
 def null_profile(df: DataFrame) -> DataFrame:
     """For each column with nulls: its name as ``label``, their number ``n`` and ``pct`` of all rows."""
-    nulls = df.agg(F.count("*").alias("_rows"), *(F.count_if(F.isnull(name)).alias(name) for name in df.columns))
-    by_column = nulls.unpivot("_rows", df.columns, "label", "n").where("n > 0")
-    return by_column.select("label", "n", percent("n", "_rows").alias("pct"))
+    nulls = [F.count_if(F.isnull(name)).alias(name) for name in df.columns]
+    return (
+        df.agg(F.count("*").alias("_rows"), *nulls)
+        .unpivot("_rows", df.columns, "label", "n")
+        .where(F.col("n") > 0)
+        .select("label", "n", percent("n", "_rows").alias("pct"))
+    )
 
 
 def kpi_summary(df: DataFrame, outcome: Column, measures: Sequence[str]) -> DataFrame:
     """One row: ``rows``, ``hits`` and ``misses``, and ``<measure>_n`` and ``_mean`` over finite values."""
-    totals = [F.count("*").alias("rows"), F.count_if(outcome).alias("hits"), F.count_if(~outcome).alias("misses")]
+    totals = {"rows": F.count("*"), "hits": F.count_if(outcome), "misses": F.count_if(~outcome)}
     for name in measures:
-        value = finite(name)
-        totals += [F.count(value).alias(f"{name}_n"), F.avg(value).alias(f"{name}_mean")]
-    return df.agg(*totals)
+        totals |= {f"{name}_n": F.count(finite(name)), f"{name}_mean": F.avg(finite(name))}
+    return df.agg(*(total.alias(name) for name, total in totals.items()))
 
 
 def rate_by(
-    df: DataFrame, factors: Factors, outcome: ColumnOrName, labels: Mapping[str, Sequence[str]] | None = None
+    df: DataFrame, factors: Factors, outcome: ColumnOrName, labels: Labels | None = None
 ) -> DataFrame:
     """The outcome for each non-null value of each factor, all factors in one scan.
 
@@ -44,29 +52,22 @@ def rate_by(
     skipping nulls). A factor named in ``labels`` gets exactly the labels listed, empty ones too, and
     ``label_order`` numbers them from 1.
     """
-    names = F.lit(list(factors))
-    cells = df.select(
-        F.posexplode(_labels_of(factors)).alias("_factor", "label"),
-        as_column(outcome).cast("bigint").alias("_outcome"),
-        F.lit(1).alias("_row"),
+    rates = (
+        df.select(*_as_text(factors), as_column(outcome).cast("bigint").alias("_outcome"))
+        .unpivot("_outcome", list(factors), "factor", "label")
+        .where(F.isnotnull("label"))
+        .groupBy("factor", "label")
+        .agg(F.count("*").alias("n"), F.sum("_outcome").alias("hits"), F.avg("_outcome").alias("rate"))
     )
-    listed = [(labels or {}).get(name) for name in factors]
-    label_lists = F.array(*(F.lit(items and list(items)).cast("array<string>") for items in listed))
     if labels:
-        lists = df.sparkSession.range(1, numPartitions=1).select(F.posexplode(label_lists).alias("_factor", "_list"))
-        placeholders = lists.select("_factor", F.explode("_list").alias("label"))
-        cells = cells.unionByName(placeholders, allowMissingColumns=True)
-    rates = cells.groupBy("_factor", "label").agg(
-        F.count("_row").alias("n"), F.zeroifnull(F.sum("_outcome")).alias("hits"), F.avg("_outcome").alias("rate")
-    )
-    label_order = F.array_position(F.get(label_lists, "_factor"), F.col("label")).cast("int")
-    rates = rates.select(
-        F.get(names, "_factor").alias("factor"), "label", label_order.alias("label_order"), "n", "hits", "rate"
-    )
-    return rates.where("label IS NOT NULL AND label_order IS DISTINCT FROM 0")
+        shown = [(name, *entry) for name, values in labels.items() for entry in enumerate(values, start=1)]
+        listed = constant_table(df.sparkSession, shown, "factor string, label_order int, label string")
+        is_shown = F.isnotnull("label_order") | ~F.col("factor").isin(*labels)
+        rates = rates.join(listed, ["factor", "label"], "full").where(is_shown)
+    return rates.fillna(0, ["n", "hits"])
 
 
-def value_counts(df: DataFrame, factors: Factors, labels: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
+def value_counts(df: DataFrame, factors: Factors, labels: Labels | None = None) -> DataFrame:
     """The frequency ``n`` of each non-null value of each factor, laid out as by ``rate_by``."""
     return rate_by(df, factors, F.lit(None), labels).drop("hits", "rate")
 
@@ -79,8 +80,9 @@ def binned_rate(df: DataFrame, value: str, schemes: Mapping[str, Bins], outcome:
 
 def class_histogram(df: DataFrame, value: str, bins: Bins, classes: Mapping[str, Column]) -> DataFrame:
     """The rows ``n`` in each bin for each class, which is named in ``factor``; empty bins are kept."""
+    binned = df.withColumn("_bin", cut(value, bins))
     factors = {name: F.when(belongs, F.col("_bin")) for name, belongs in classes.items()}
-    return value_counts(df.withColumn("_bin", cut(value, bins)), factors, dict.fromkeys(classes, bins.labels))
+    return value_counts(binned, factors, dict.fromkeys(classes, bins.labels))
 
 
 def factor_ranking(df: DataFrame, factors: Factors, outcome: Column, top: int) -> DataFrame:
@@ -89,29 +91,36 @@ def factor_ranking(df: DataFrame, factors: Factors, outcome: Column, top: int) -
     Ties on the rounded rate keep the order of the factors, then of the values.
     """
     order = [F.desc("pct"), F.array_position(F.lit(list(factors)), F.col("factor")), "label"]
-    rates = rate_by(df, factors, outcome).withColumn("pct", divide_half_even(F.col("hits") * 1000, F.col("n")) / 10)
-    leading = rates.orderBy(*order).limit(top)
-    return leading.select(F.row_number().over(Window.orderBy(*order)).alias("place"), "factor", "label", "n", "pct")
+    return (
+        rate_by(df, factors, outcome)
+        .withColumn("pct", divide_half_even(F.col("hits") * 1000, F.col("n")) / 10)
+        .orderBy(*order)
+        .limit(top)
+        .select(F.row_number().over(Window.orderBy(*order)).alias("place"), "factor", "label", "n", "pct")
+    )
 
 
 def factor_pairs(df: DataFrame, factors: Factors, outcome: Column) -> DataFrame:
     """``n`` and ``hits`` for every two values of different factors that occur together.
 
-    Rows are first reduced to their distinct combinations, so only those are expanded into pairs.
+    Rows are first reduced to their distinct combinations of values, so only those are expanded.
     """
-    totals = [F.sum("n").alias("n"), F.sum("hits").alias("hits")]
-    rows = df.select(*(as_column(value).alias(name) for name, value in factors.items()), outcome.alias("_hit"))
-    combinations = rows.groupBy(*factors).agg(F.count("*").alias("n"), F.count_if("_hit").alias("hits"))
-    cells = F.arrays_zip(F.lit(list(factors)), _labels_of({name: name for name in factors}))
-    cells = cells.cast("array<struct<factor: string, value: string>>")
-    firsts = combinations.withColumn("_cells", cells).select("*", F.posexplode("_cells").alias("_index", "a"))
-    pairs = firsts.withColumn("b", F.explode(F.slice("_cells", F.col("_index") + 2, len(factors))))
-    keys = [F.col(f"{side}.{part}").alias(f"{part}_{side}") for side in "ab" for part in ("factor", "value")]
-    return pairs.where("a.value IS NOT NULL AND b.value IS NOT NULL").groupBy(*keys).agg(*totals)
+    crossings = [
+        {"factor_a": F.lit(a), "value_a": F.col(a), "factor_b": F.lit(b), "value_b": F.col(b)}
+        for a, b in combinations(factors, 2)
+    ]
+    return (
+        df.groupBy(*_as_text(factors))
+        .agg(F.count("*").alias("n"), F.count_if(outcome).alias("hits"))
+        .select(stack(crossings), "n", "hits")
+        .where(none_null(["value_a", "value_b"]))
+        .groupBy("factor_a", "value_a", "factor_b", "value_b")
+        .agg(F.sum("n").alias("n"), F.sum("hits").alias("hits"))
+    )
 
 
 def pivot_rate(df: DataFrame, index: str, column: str, values: Sequence[str], outcome: str) -> DataFrame:
-    """For each non-null ``index``: ``<value>_n``, its known outcomes, and ``<value>_pct``, 100 times their mean."""
+    """For each non-null ``index``: ``<value>_n`` known outcomes, and their mean as ``<value>_pct``."""
     cells = []
     for value in values:
         in_cell = F.when(F.col(column) == value, F.col(outcome))
@@ -129,33 +138,37 @@ def box_stats(df: DataFrame, value: str, keys: Sequence[str]) -> DataFrame:
 
 
 def corr_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pearson's ``r`` to two decimals for every ordered pair ``x``, ``y``, over the ``n`` rows that have both.
+    """Pearson's ``r`` to two decimals for every two columns ``x`` and ``y``, over the ``n`` rows with both.
 
-    ``r`` is null where either variable is constant. That is told from the extremes, because a variance
+    ``r`` is null where either column is constant. That is told from the extremes, because a variance
     merged from many tasks may come out just above 0.
     """
-    numbers = df.select(*(finite(F.col(name).cast("double")).alias(name) for name in columns))
-    index_pairs = combinations_with_replacement(enumerate(columns), 2)
-    pairs = ", ".join(f"struct({i} AS i, {j} AS j, `{x}` AS x, `{y}` AS y)" for (i, x), (j, y) in index_pairs)
-    cells = numbers.selectExpr(f"inline(array({pairs}))").where("x IS NOT NULL AND y IS NOT NULL")
-    r = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
-    both_vary = F.expr("min(x) < max(x) AND min(y) < max(y)")
-    half = cells.groupBy("i", "j").agg(F.count("*").alias("n"), F.when(both_vary, F.round(finite(r), 2)).alias("r"))
-
-    names = F.lit(list(columns))
-    grid = df.sparkSession.range(1, numPartitions=1).select(F.posexplode(names).alias("_x", "x"))
-    grid = grid.select("*", F.posexplode(names).alias("_y", "y"))
-    grid = grid.withColumns({"i": F.least("_x", "_y"), "j": F.greatest("_x", "_y")})
-    return grid.join(half, ["i", "j"], "left").select("x", "y", F.zeroifnull("n").alias("n"), "r")
+    half = dict(enumerate(combinations_with_replacement(columns, 2)))
+    r = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
+    both_vary = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
+    cells = (
+        df.select(*(finite(name).cast("double").alias(name) for name in columns))
+        .select(stack({"cell": F.lit(cell), "a": F.col(x), "b": F.col(y)} for cell, (x, y) in half.items()))
+        .where(none_null(["a", "b"]))
+        .groupBy("cell")
+        .agg(F.count("*").alias("n"), F.when(both_vary, F.round(finite(r), 2)).alias("r"))
+    )
+    both_halves = [(cell, *names) for cell, pair in half.items() for names in {pair, pair[::-1]}]
+    matrix = constant_table(df.sparkSession, both_halves, "cell int, x string, y string")
+    return matrix.join(cells, "cell", "left").select("x", "y", F.zeroifnull("n").alias("n"), "r")
 
 
 def outcome_summary(
     df: DataFrame, value: str, keys: Sequence[str], failed: Column, percentiles: Sequence[int] = (5, 50, 95)
 ) -> DataFrame:
-    """``n``, ``mean``, ``worst``, ``best``, ``failed_share`` and exact percentiles of each key's finite values.
+    """``n``, ``mean``, ``worst``, ``best``, ``failed_share`` and percentiles of each key's finite values.
 
-    Percentile ``p`` is the value at zero-based rank ``p * n // 100``, without interpolation.
+    Percentile ``p`` is exactly the value at zero-based rank ``p * n // 100``, without interpolation.
     """
+
+    def ranks(n: Column) -> dict[str, Column]:
+        return {f"p{p}": quotient(n * p, F.lit(100)) for p in percentiles}
+
     rows = df.where(F.isnotnull(finite(value)))
     summary = rows.groupBy(*keys).agg(
         F.count("*").alias("n"),
@@ -164,12 +177,11 @@ def outcome_summary(
         F.max(value).alias("best"),
         F.avg(failed.cast("int")).alias("failed_share"),
     )
-    picked = order_statistics(rows, value, keys, lambda n: {f"p{p}": quotient(n * p, F.lit(100)) for p in percentiles})
-    return lookup(summary, picked.drop("n"), keys, match_nulls=True)
+    return lookup(summary, order_statistics(rows, value, keys, ranks).drop("n"), keys, match_nulls=True)
 
 
 def preview(df: DataFrame, order: str, columns: Sequence[str], rows: int) -> DataFrame:
-    """The first rows by ``order``, with the chosen columns as text and fractions cut to two decimals."""
-    types = dict(df.dtypes)
-    texts = [(money_text(name) if types[name] == "double" else F.col(name).cast("string")) for name in columns]
-    return df.orderBy(order).limit(rows).select(order, *(text.alias(name) for text, name in zip(texts, columns)))
+    """The first rows by ``order``, with the chosen columns as text and fractions rounded to two decimals."""
+    fractions = {name for name, kind in df.dtypes if kind == "double"}
+    texts = {name: money_text(name) if name in fractions else name for name in columns}
+    return df.orderBy(order).limit(rows).select(order, *_as_text(texts))

@@ -1,8 +1,10 @@
-"""Exact quantiles of groups of any size.
+"""Exact quantiles of groups of any size, by narrowing histograms.
 
 Spark's ``percentile`` gathers all of a group's distinct values in one task. Here a first scan counts
-values in narrow logarithmic buckets, which shows in which buckets the wanted ranks lie. A second scan
-keeps only those buckets, usually about a thousandth of the rows, and ranks their distinct values.
+the values in narrow logarithmic buckets, which shows in which bucket each wanted rank lies. A further
+scan looks only at those buckets, about a thousandth of the rows, and counts them in finer cells. A rank
+is settled once its cell holds one distinct value. That mostly takes one or two scans and never more than
+four, and only counts are shuffled.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -13,18 +15,51 @@ from pyspark.sql import functions as F
 from tallyloom.functions import ColumnOrName, as_column
 from tallyloom.functions.numbers import finite
 from tallyloom.operators.joins import lookup
-from tallyloom.operators.ordering import running_total
+from tallyloom.operators.skew import small_copy
+from tallyloom.session import materialize
 
-# Buckets per factor of e. All doubles fit in 3 million coarse buckets, a coarse bucket holds 2 million
-# fine ones, and a fine one about 4 million doubles, which bounds every window below.
-_COARSE, _FINE = 2**10, 2**31
+# All doubles fit in 3 million buckets, so these two bound what a window below can see of any group.
+BUCKETS_PER_FACTOR_OF_E = 2**10
+CELLS_PER_SCAN = 2**16
+LOWEST_LOGARITHM = -746
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 
-def _bucket(resolution: int) -> Column:
-    """A bucket number that never falls as ``_value`` rises. No double has a logarithm under -746."""
-    return F.expr(f"coalesce(floor(sign(_value) * (ln(abs(_value)) + 746) * {resolution}), 0)")
+def _bucket(value: Column) -> Column:
+    """A number that never falls as the value rises; 0 has a bucket of its own."""
+    magnitude = (F.log(F.abs(value)) - LOWEST_LOGARITHM) * BUCKETS_PER_FACTOR_OF_E
+    return F.zeroifnull(F.floor(F.signum(value) * magnitude))
+
+
+def _count_cells(values: DataFrame, *cell: ColumnOrName) -> DataFrame:
+    return values.groupBy(*cell).agg(
+        F.count("*").alias("_size"), F.min("_value").alias("_low"), F.max("_value").alias("_high")
+    )
+
+
+def _below(*keys: str) -> Column:
+    """How many of a key's values lie in lower cells than this one."""
+    return F.sum("_size").over(Window.partitionBy(*keys).orderBy("_low")) - F.col("_size")
+
+
+def _cells_holding_rank(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The cell that holds each wanted ``_rank``, which then counts from the start of that cell."""
+    return (
+        cells.withColumn("_rank", F.col("_rank") - F.col("_below"))
+        .where(F.col("_rank").between(0, F.col("_size") - 1))
+        .select(*keys, "n", "_name", "_rank", "_bucket", "_low", "_high")
+    )
+
+
+def _narrow(values: DataFrame, targets: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Count the values from each target's ``_low`` to its ``_high`` in finer cells; keep the right one."""
+    value, low, high = F.col("_value"), F.col("_low"), F.col("_high")
+    inside = lookup(values, targets, [*keys, "_bucket"], "inner", match_nulls=True)
+    cell = F.floor((value - low) / (high - low) * CELLS_PER_SCAN)
+    target = [*keys, "n", "_name", "_rank", "_bucket"]
+    cells = _count_cells(inside.where(value.between(low, high)), *target, cell)
+    return _cells_holding_rank(cells.withColumn("_below", _below(*keys, "_name")), keys)
 
 
 def order_statistics(
@@ -32,30 +67,31 @@ def order_statistics(
 ) -> DataFrame:
     """For each key with finite values: their number ``n`` and the values at chosen zero-based ranks.
 
-    ``ranks`` is given ``n`` and returns the rank for each output column.
+    ``ranks`` is given ``n`` and returns the rank for each output column. The scans run at once.
     """
     wanted = ranks(F.col("n"))
-    values = df.select(*keys, finite(as_column(value).cast("double")).alias("_value"))
-    values = values.where(F.isnotnull("_value")).withColumn("_bucket", _bucket(_COARSE))
-
-    group = Window.partitionBy(*keys).orderBy("_bucket")
-    histogram = values.groupBy(*keys, "_bucket").agg(F.count("*").alias("_size"))
-    histogram = histogram.withColumns(
-        {
-            "n": F.sum("_size").over(group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
-            "_below": F.sum("_size").over(group) - F.col("_size"),
-        }
+    values = (
+        df.select(*keys, finite(as_column(value).cast("double")).alias("_value"))
+        .where(F.isnotnull("_value"))
+        .withColumn("_bucket", _bucket(F.col("_value")))
     )
-    holds_rank = F.expr("exists(_ranks, rank -> rank >= _below AND rank < _below + _size)")
-    buckets = histogram.withColumn("_ranks", F.array(*wanted.values())).where(holds_rank)
-
-    bucket_keys = [*keys, "_bucket"]
-    candidates = lookup(values, buckets.drop("_ranks", "_size"), bucket_keys, "inner", match_nulls=True)
-    counts = candidates.groupBy(*bucket_keys, "n", "_below", "_value").count()
-    ranked = running_total(counts, "_through", "_value", bucket_keys, "count", blocks=[_bucket(_FINE)])
-    reached = F.col("_below") + F.col("_through")
-    picks = [F.min(F.when(reached > rank, F.col("_value"))).alias(name) for name, rank in wanted.items()]
-    return ranked.groupBy(*keys, "n").agg(*picks)
+    rank_by_name = F.map_from_arrays(F.lit(list(wanted)), F.array(*wanted.values()))
+    buckets = (
+        _count_cells(values, *keys, "_bucket")
+        .withColumns({"_below": _below(*keys), "n": F.sum("_size").over(Window.partitionBy(*keys))})
+        .select("*", F.explode(rank_by_name).alias("_name", "_rank"))
+    )
+    targets = _cells_holding_rank(buckets, keys)
+    is_settled = F.col("_low") == F.col("_high")
+    while True:
+        few = small_copy(targets)
+        targets = materialize(targets) if few is None else few
+        unsettled = targets.where(~is_settled)
+        if unsettled.isEmpty():
+            picks = (F.max(F.when(F.col("_name") == name, F.col("_low"))).alias(name) for name in wanted)
+            return targets.groupBy(*keys, "n").agg(*picks)
+        narrowed = _narrow(values, unsettled if few is None else F.broadcast(unsettled), keys)
+        targets = targets.where(is_settled).unionByName(narrowed)
 
 
 def quantiles(
@@ -69,16 +105,19 @@ def quantiles(
         return lows | {f"{name}_high": F.ceil(position) for name, position in positions.items()}
 
     def interpolate(name: str, level: float) -> Column:
-        low, high, part = F.col(f"{name}_low"), F.col(f"{name}_high"), (F.col("n") - 1) * level % 1
+        low, high = F.col(f"{name}_low"), F.col(f"{name}_high")
+        part = (F.col("n") - 1) * level % 1
         return F.when(low == high, low).otherwise(low * (1 - part) + high * part).alias(name)
 
     picked = order_statistics(df, value, keys, ranks)
     return picked.select(*keys, "n", *(interpolate(name, level) for name, level in levels.items()))
 
 
-def column_quantiles(df: DataFrame, columns: Sequence[str], levels: Sequence[float]) -> dict[str, list[float]]:
-    """The quantiles of whole columns, found together. A column without finite values is left out."""
-    numbers = df.select(*(F.col(name).cast("double") for name in columns)).unpivot([], list(columns), "name", "x")
-    named = {f"level_{index}": level for index, level in enumerate(levels)}
-    rows = quantiles(numbers, "x", ["name"], named).collect()
-    return {row["name"]: [row[level] for level in named] for row in rows}
+def column_quantiles(
+    df: DataFrame, columns: Sequence[str], levels: Sequence[float]
+) -> dict[str, list[float]]:
+    """The quantiles of whole columns, found in the same scans. A column without finite values is left out."""
+    numbers = df.select(*(F.col(name).cast("double") for name in columns))
+    named_levels = {f"level_{index}": level for index, level in enumerate(levels)}
+    by_column = quantiles(numbers.unpivot([], list(columns), "column", "x"), "x", ["column"], named_levels)
+    return {row["column"]: [row[name] for name in named_levels] for row in by_column.collect()}

@@ -2,25 +2,24 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions import ColumnOrName, as_column
 from tallyloom.functions.numbers import divide_half_up
 from tallyloom.operators.joins import lookup
-from tallyloom.operators.ordering import collect_in_order, first_n, id_blocks, running_total
+from tallyloom.operators.ordering import collect_in_order, id_blocks, running_total
+from tallyloom.operators.skew import broadcast_if_small
 
 
 def quota_admit(df: DataFrame, holder: Sequence[str], order: str, limit: int) -> DataFrame:
-    """The first ``limit`` rows of each holder, with the ``slot`` of the quota that each one takes."""
-    return first_n(df, holder, [order], limit, rank="slot")
+    """The first ``limit`` distinct rows of each holder, with the ``slot`` of the quota that each one takes.
 
-
-def quota_usage(holders: DataFrame, admitted: DataFrame, holder: Sequence[str], item: str, limit: int) -> DataFrame:
-    """Add ``used``, ``left`` and the ``items`` in slot order to every holder, from ``quota_admit``'s rows."""
-    chosen = admitted.groupBy(*holder).agg(collect_in_order(item, "slot").alias("items"))
-    usage = lookup(holders, chosen, holder).withColumn("items", F.coalesce("items", F.array()))
-    return usage.withColumns({"used": F.size("items"), "left": quota_left(F.size("items"), limit)})
+    Rows equal in ``order`` must be copies. It takes one shuffle, before which Spark already applies the
+    limit, so a holder with a flood of rows sends on only the first few from each task, with their copies.
+    """
+    slot = F.dense_rank().over(Window.partitionBy(*holder).orderBy(order))
+    return df.withColumn("slot", slot).where(F.col("slot") <= limit).distinct()
 
 
 def quota_left(used: ColumnOrName, limit: int) -> Column:
@@ -28,6 +27,15 @@ def quota_left(used: ColumnOrName, limit: int) -> Column:
     return F.greatest(limit - as_column(used), F.lit(0)).cast("int")
 
 
+def quota_usage(
+    holders: DataFrame, admitted: DataFrame, holder: Sequence[str], item: str, limit: int
+) -> DataFrame:
+    """Add ``used``, ``left`` and the ``items`` in slot order to every holder, from ``quota_admit``'s rows."""
+    chosen = admitted.groupBy(*holder).agg(collect_in_order(item, "slot").alias("items"))
+    usage = holders.join(chosen, list(holder), "left").withColumn("items", F.coalesce("items", F.array()))
+    return usage.withColumns({"used": F.size("items"), "left": quota_left(F.size("items"), limit)})
+
+
 def tally(votes: DataFrame, keys: Sequence[ColumnOrName]) -> DataFrame:
     """The number of ``votes`` for each key; repeat votes count."""
     return votes.groupBy(*keys).agg(F.count("*").alias("votes"))
@@ -36,7 +44,8 @@ def tally(votes: DataFrame, keys: Sequence[ColumnOrName]) -> DataFrame:
 def with_totals(items: DataFrame, counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``total_votes`` and ``top_votes``, the sum and maximum of each key's ``counts``, 0 without any."""
     totals = counts.groupBy(*keys).agg(F.sum("votes").alias("total_votes"), F.max("votes").alias("top_votes"))
-    return lookup(items, totals, keys, match_nulls=True).fillna(0, ["total_votes", "top_votes"])
+    joined = lookup(items, broadcast_if_small(totals), keys, match_nulls=True)
+    return joined.fillna(0, ["total_votes", "top_votes"])
 
 
 def share_of_total(votes: str = "votes", total: str = "total_votes") -> Column:
@@ -46,7 +55,12 @@ def share_of_total(votes: str = "votes", total: str = "total_votes") -> Column:
 
 def is_leader() -> Column:
     """Whether a row of ``with_totals`` is tied for a highest count above 0."""
-    return F.expr("votes = top_votes AND votes > 0")
+    return (F.col("votes") == F.col("top_votes")) & (F.col("votes") > 0)
+
+
+def leaders(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The items tied for each key's most votes, found without ranking the rest."""
+    return with_totals(counts, counts, keys).where(is_leader())
 
 
 def leaderboard(items: DataFrame, keys: Sequence[str], tiebreak: str, badges: int) -> DataFrame:
@@ -54,6 +68,9 @@ def leaderboard(items: DataFrame, keys: Sequence[str], tiebreak: str, badges: in
 
     The first places earn a badge, if they have votes. Even the crowd tied at 0 is ranked in blocks.
     """
-    placed = running_total(items, "place", tiebreak, keys, blocks=[-F.col("votes"), *id_blocks(tiebreak)])
+    most_first = -F.col("votes")
+    standings = items.withColumn("_standing", F.struct(most_first, tiebreak))
+    blocks = [most_first, *id_blocks(items, tiebreak)]
+    placed = running_total(standings, "place", "_standing", keys, blocks=blocks).drop("_standing")
     earns_badge = (F.col("place") <= badges) & (F.col("votes") > 0)
     return placed.withColumn("badge", F.when(earns_badge, F.col("place").cast("int")))

@@ -8,22 +8,32 @@ in parallel, to a short summary of what it does to any code held before it. Chai
 the code held at the start of every slice, and then all slices are walked in parallel too.
 """
 
-import math
 from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyloom.functions import ColumnOrName
+from tallyloom.functions.numbers import quotient
 from tallyloom.functions.times import to_micros
 from tallyloom.operators.joins import lookup
 from tallyloom.operators.ordering import latest_n
-from tallyloom.session import materialize
-from tallyloom.tasks.codes import HELD, REQUEST, RIGHT, WRONG, CodeRules, chain_runs, judge_runs, summarise_run
-
-SLICE_ROWS = 250_000
+from tallyloom.operators.skew import HotKeys
+from tallyloom.session import GROUP_ROWS, materialize, row_limit
+from tallyloom.tasks.codes import (
+    HELD,
+    REQUEST,
+    RIGHT,
+    WRONG,
+    CodeRules,
+    chain_runs,
+    judge_runs,
+    summarise_run,
+)
 
 CODE = "struct<issued_by: bigint, issued_at: bigint, failures: int>"
+VERDICT = f"issued_by bigint, outcome string, wait_seconds bigint, attempts_left int, code {CODE}"
 
 
 def code_events(
@@ -40,60 +50,86 @@ def code_events(
 
 
 def _as_events(held: DataFrame, *keys: str) -> DataFrame:
-    fields = ["code.issued_by AS event_id", f"{HELD} AS kind", "code.issued_at AS at", "code.failures"]
-    return held.where("code IS NOT NULL").selectExpr(*keys, *fields)
-
-
-def _codes_at_slice_starts(sliced: DataFrame, rules: CodeRules, run_schema: str) -> DataFrame:
-    account = Window.partitionBy("account")
-    earlier = account.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    latest_issue = F.max(F.when(F.col("kind").isin(HELD, REQUEST), F.col("at")))
-    runs = sliced.groupBy("account", "slice").agg(latest_issue.alias("_latest"), F.min("at").alias("_earliest"))
-    runs = runs.select(
-        "account",
-        "slice",
-        F.coalesce(F.max("_latest").over(earlier), "_earliest").alias("horizon"),
-        F.count("*").over(account).alias("_slices"),
+    """Each held ``code`` as the event that opens a walk."""
+    return held.where(F.isnotnull("code")).select(
+        *keys,
+        F.col("code.issued_by").alias("event_id"),
+        F.lit(HELD).alias("kind"),
+        F.col("code.issued_at").alias("at"),
+        "code.failures",
     )
-    straddling = lookup(sliced, runs.where("_slices > 1"), ["account", "slice"], "inner")
+
+
+def _walking_order() -> list[ColumnOrName]:
+    return [F.col("kind") != HELD, "event_id"]
+
+
+def _account_field(events: DataFrame) -> str:
+    return f"account {events.schema['account'].dataType.simpleString()}"
+
+
+def _in_slices(events: DataFrame) -> DataFrame:
+    """Add ``slice``, which rises along each account's events and holds at most ``GROUP_ROWS`` of them.
+
+    The numbering depends on how the sort was partitioned, so it is fixed in the shared folder.
+    """
+    slice_no = quotient(F.col("slice"), F.lit(row_limit(events, GROUP_ROWS)))
+    in_order = events.orderBy("account", *_walking_order())
+    numbered = in_order.withColumn("slice", F.monotonically_increasing_id())
+    return materialize(numbered.withColumn("slice", slice_no))
+
+
+def _codes_at_slice_starts(sliced: DataFrame, rules: CodeRules) -> DataFrame:
+    """The ``code`` that each account holds when each of its slices begins."""
 
     def summarise(events: pa.Table) -> pa.Table:
         return summarise_run(events, rules)
 
-    outlooks = straddling.groupBy("account", "slice").applyInArrow(summarise, f"{run_schema}, outlook string")
-    in_order = outlooks.repartition("account").sortWithinPartitions("account", "slice")
-    return in_order.mapInArrow(partial(chain_runs, rules=rules), f"{run_schema}, code {CODE}")
+    # A summary need only cover codes issued no later than any that the earlier slices asked for.
+    earlier = Window.partitionBy("account").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    issue_time = F.when(F.col("kind").isin(HELD, REQUEST), F.col("at"))
+    horizons = (
+        sliced.groupBy("account", "slice")
+        .agg(F.max(issue_time).alias("latest"), F.min("at").alias("earliest"))
+        .select("account", "slice", F.coalesce(F.max("latest").over(earlier), "earliest").alias("horizon"))
+    )
+    run = f"{_account_field(sliced)}, slice bigint"
+    return (
+        lookup(sliced, horizons, ["account", "slice"], "inner")
+        .groupBy("account", "slice")
+        .applyInArrow(summarise, f"{run}, outlook string")
+        .repartition("account")
+        .sortWithinPartitions("account", "slice")
+        .mapInArrow(partial(chain_runs, rules=rules), f"{run}, code {CODE}")
+    )
 
 
-def replay_codes(
-    events: DataFrame, rules: CodeRules, held: DataFrame | None = None, slice_rows: int = SLICE_ROWS
-) -> DataFrame:
+def replay_codes(events: DataFrame, rules: CodeRules, held: DataFrame | None = None) -> DataFrame:
     """Judge each of the ``code_events``, starting from the ``held`` codes (``account``, ``code``) if any.
 
     Returns ``account``, ``event_id``, ``is_request``, ``outcome``, ``wait_seconds``, ``attempts_left``,
     ``issued_by`` (the request behind the code held before the event) and ``code`` (that held after it).
     """
+    busy = HotKeys.of(events, ["account"])
     if held is not None:
         events = events.unionByName(_as_events(held, "account"))
-    account = f"account {events.schema['account'].dataType.simpleString()}"
-    total, largest = events.groupBy("account").count().agg(F.sum("count"), F.max("count")).first()
-    if total and largest > slice_rows:
-        ranges = events.repartitionByRange(
-            math.ceil(total / slice_rows), "account", F.col("kind") != HELD, "event_id"
+    runs = busy.ordinary_rows(events).withColumn("slice", F.lit(0))
+    if busy:
+        sliced = _in_slices(busy.hot_rows(events))
+        openings = _as_events(_codes_at_slice_starts(sliced, rules), "account", "slice")
+        runs = runs.unionByName(sliced).unionByName(openings)
+    return (
+        runs.select("account", "slice", "event_id", "kind", "at", "failures")
+        .repartition("account", "slice")
+        .sortWithinPartitions("account", "slice", *_walking_order())
+        .mapInArrow(
+            partial(judge_runs, rules=rules),
+            f"{_account_field(events)}, event_id bigint, kind int, {VERDICT}",
         )
-        sliced = materialize(ranges.withColumn("slice", F.spark_partition_id()))
-        starts = _codes_at_slice_starts(sliced, rules, f"{account}, slice int")
-        sliced = sliced.unionByName(_as_events(starts, "account", "slice"))
-    else:
-        sliced = events.withColumn("slice", F.lit(0))
-
-    runs = sliced.select("account", "slice", "event_id", "kind", "at", "failures").repartition("account", "slice")
-    judged = runs.sortWithinPartitions("account", "slice", F.col("kind") != HELD, "event_id").mapInArrow(
-        partial(judge_runs, rules=rules),
-        f"{account}, event_id bigint, kind int, issued_by bigint, outcome string, wait_seconds bigint, "
-        f"attempts_left int, code {CODE}",
+        .where(F.col("kind") != HELD)
+        .withColumn("is_request", F.col("kind") == REQUEST)
+        .drop("kind")
     )
-    return judged.where(F.col("kind") != HELD).withColumn("is_request", F.col("kind") == REQUEST).drop("kind")
 
 
 def final_codes(judged: DataFrame) -> DataFrame:

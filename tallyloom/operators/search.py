@@ -1,13 +1,11 @@
 """Filters over a catalog, and a way to run many of them in one scan."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions import ColumnOrName, as_column
+from tallyloom.functions import ColumnOrName, all_of, as_column
 from tallyloom.functions.text import or_empty, strip
 
 ALL = "all"
@@ -17,7 +15,7 @@ def facet_filter(equals: Mapping[str, str], contains: Mapping[str, str] | None =
     """Whether columns equal, and array columns contain, the given values. ``all`` switches one off."""
     conditions = [F.col(name) == value for name, value in equals.items() if value != ALL]
     conditions += [F.array_contains(name, value) for name, value in (contains or {}).items() if value != ALL]
-    return reduce(and_, conditions, F.lit(True))
+    return all_of(conditions)
 
 
 def search_text(fields: Sequence[str], tags: str) -> Column:

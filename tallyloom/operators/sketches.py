@@ -11,24 +11,33 @@ from tallyloom.operators.quantiles import QUARTILES
 
 
 def approx_quartiles(df: DataFrame, value: str, keys: Sequence[str], rank_error: float) -> DataFrame:
-    """The exact ``n``, ``lowest`` and ``highest`` of each key's finite values, and their estimated quartiles."""
+    """The exact ``n``, ``lowest`` and ``highest`` of each key's finite values, and estimated quartiles."""
     sketch = F.percentile_approx(value, list(QUARTILES.values()), math.ceil(1 / rank_error))
     quartiles = [sketch[index].alias(name) for index, name in enumerate(QUARTILES)]
-    groups = df.where(F.isnotnull(finite(value))).groupBy(*keys)
-    return groups.agg(F.count("*").alias("n"), F.min(value).alias("lowest"), *quartiles, F.max(value).alias("highest"))
+    return (
+        df.where(F.isnotnull(finite(value)))
+        .groupBy(*keys)
+        .agg(F.count("*").alias("n"), F.min(value).alias("lowest"), *quartiles, F.max(value).alias("highest"))
+    )
 
 
-def approx_distinct(df: DataFrame, value: str, grains: Mapping[str, Column], precision_bits: int = 14) -> DataFrame:
+def approx_distinct(
+    df: DataFrame, value: str, grains: Mapping[str, Column], precision_bits: int = 14
+) -> DataFrame:
     """The ``estimate`` of distinct non-null values in each ``bucket`` of each ``grain``.
 
     Each row enters one sketch, that of its combination of buckets, and the sketches are merged for every
     grain. The default precision has a standard error of 0.8%.
     """
-    cells = df.where(F.isnotnull(value)).groupBy(*(bucket.alias(f"_{name}") for name, bucket in grains.items()))
-    sketches = cells.agg(F.hll_sketch_agg(value, precision_bits).alias("sketch"))
-    as_text = sketches.select("sketch", *(F.col(f"_{name}").cast("string").alias(name) for name in grains))
-    by_grain = as_text.unpivot("sketch", list(grains), "grain", "bucket").groupBy("grain", "bucket")
-    return by_grain.agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("estimate"))
+    return (
+        df.where(F.isnotnull(value))
+        .groupBy(*(bucket.alias(name) for name, bucket in grains.items()))
+        .agg(F.hll_sketch_agg(value, precision_bits).alias("sketch"))
+        .withColumns({name: F.col(name).cast("string") for name in grains})
+        .unpivot("sketch", list(grains), "grain", "bucket")
+        .groupBy("grain", "bucket")
+        .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("estimate"))
+    )
 
 
 def heavy_hitters(df: DataFrame, item: str, keys: Sequence[str], share: float, tolerance: float) -> DataFrame:
@@ -37,8 +46,12 @@ def heavy_hitters(df: DataFrame, item: str, keys: Sequence[str], share: float, t
     None is missed, none under ``share - tolerance`` is reported, and estimates are off by at most half the
     tolerance: a frequent-items sketch of ``m`` counters is off by less than ``4 / m`` of the rows.
     """
-    cutoff, counters = share - tolerance / 2, math.ceil(8 / tolerance)
-    top = F.call_function("approx_top_k", F.col(item), F.lit(math.ceil(1 / (share - tolerance))), F.lit(counters))
-    groups = df.where(F.isnotnull(item)).groupBy(*keys).agg(top.alias("_top"), F.count("*").alias("rows"))
-    candidates = groups.select(*keys, F.inline("_top").alias(item, "estimate"), "rows")
-    return candidates.where(F.col("estimate") >= F.col("rows") * cutoff)
+    most_reported, counters = math.ceil(1 / (share - tolerance)), math.ceil(8 / tolerance)
+    top = F.call_function("approx_top_k", F.col(item), F.lit(most_reported), F.lit(counters))
+    return (
+        df.where(F.isnotnull(item))
+        .groupBy(*keys)
+        .agg(top.alias("top"), F.count("*").alias("rows"))
+        .select(*keys, F.inline("top").alias(item, "estimate"), "rows")
+        .where(F.col("estimate") >= F.col("rows") * (share - tolerance / 2))
+    )

@@ -6,11 +6,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.functions.json_values import string_at
 from tallyloom.functions.text import non_empty
 from tallyloom.operators.lookups import any_name_join, resolve_array_refs
 from tallyloom.operators.ordering import neighbours, running_total
 from tallyloom.operators.search import ALL, facet_filter, keyword_search, matching_each, search_text
+from tallyloom.operators.skew import salted_join
 from tallyloom.plans.learners.course import read_module_titles
 from tallyloom.session import materialize
 from tallyloom.sources.json_documents import json_array_scan
@@ -32,7 +32,12 @@ class Search(NamedTuple):
     item_type: str = ALL
 
 
-SAVED_FILTERS = (Facets("book"), Facets(module="weighing", lang="zh"), Facets("article", "downside", "en"), Facets())
+SAVED_FILTERS = (
+    Facets(item_type="book"),
+    Facets(module="weighing", lang="zh"),
+    Facets(item_type="article", module="downside", lang="en"),
+    Facets(),
+)
 SAVED_SEARCHES = (
     Search(" HABIT "),
     Search("c++"),
@@ -42,21 +47,33 @@ SAVED_SEARCHES = (
     Search("ÉCONOMIE"),
     Search("", "talk"),
 )
+SAVED_PROFILE = "struct<slug: string, name: string, englishName: string>"
 
 
-def library_facet_filter(spark: SparkSession, source: Folders, filters: Sequence[Facets] = SAVED_FILTERS) -> DataFrame:
+def library_facet_filter(
+    spark: SparkSession, source: Folders, filters: Sequence[Facets] = SAVED_FILTERS
+) -> DataFrame:
     """The books that pass each filter of item type, module and language, numbered in catalog order."""
-    conditions = [facet_filter({"item_type": kind, "lang": lang}, {"modules": module}) for kind, module, lang in filters]
+    conditions = [
+        facet_filter({"item_type": chosen.item_type, "lang": chosen.lang}, {"modules": chosen.module})
+        for chosen in filters
+    ]
     passing = matching_each(read_table(spark, source, "books"), conditions, "filter_no")
-    return running_total(passing, "place", "pos", ["filter_no"]).select("filter_no", "book_id", "title", "place")
+    numbered = running_total(passing, "place", "pos", ["filter_no"])
+    return numbered.select("filter_no", "book_id", "title", "place")
 
 
-def library_keyword_search(spark: SparkSession, source: Folders, searches: Sequence[Search] = SAVED_SEARCHES) -> DataFrame:
+def library_keyword_search(
+    spark: SparkSession, source: Folders, searches: Sequence[Search] = SAVED_SEARCHES
+) -> DataFrame:
     """The books whose text fields and tags contain each search's phrase literally, in any case."""
     text = search_text(["title", "author", "description", "item_type"], "tags")
-    conditions = [facet_filter({"item_type": kind}) & keyword_search("text", phrase) for phrase, kind in searches]
-    found = matching_each(read_table(spark, source, "books").withColumn("text", text), conditions, "query_no")
-    return found.select("query_no", "book_id", "title", "pos")
+    books = read_table(spark, source, "books").withColumn("text", text)
+    conditions = [
+        facet_filter({"item_type": search.item_type}) & keyword_search("text", search.phrase)
+        for search in searches
+    ]
+    return matching_each(books, conditions, "query_no").select("query_no", "book_id", "title", "pos")
 
 
 def library_module_titles(spark: SparkSession, source: Folders) -> DataFrame:
@@ -70,21 +87,36 @@ def library_module_titles(spark: SparkSession, source: Folders) -> DataFrame:
     )
 
 
+def works_of(profiles: DataFrame, books: DataFrame) -> DataFrame:
+    """Each profile with every book by one of its ``names``, which ``work_no`` numbers in catalog order.
+
+    Many sites profile the same thinkers, so the books are found and numbered once per set of names.
+    """
+    works = any_name_join(profiles.select("names").distinct(), "names", books, "author")
+    works = materialize(works.select("names", "book_id", "title", "pos"))
+    return salted_join(profiles, running_total(works, "work_no", "pos", ["names"]), "names")
+
+
 def thinker_works(spark: SparkSession, source: Folders) -> DataFrame:
-    """For each thinker's profile, the books whose author is exactly one of its two names, in catalog order."""
-    names = F.array(*(non_empty(string_at("entry", member)) for member in ("name", "englishName")))
-    profiles = json_array_scan(read_saved_files(spark, source, "thinkers")).select(
-        "file_id", F.col("entry_no").alias("profile_no"), string_at("entry", "slug").alias("slug"), names.alias("names")
+    """For each thinker's profile, the books whose author is exactly one of its two names."""
+    entries = json_array_scan(read_saved_files(spark, source, "thinkers"), SAVED_PROFILE)
+    profiles = entries.select(
+        "file_id",
+        F.col("entry_no").alias("profile_no"),
+        "entry.slug",
+        F.array_compact(F.array(non_empty("entry.name"), non_empty("entry.englishName"))).alias("names"),
     )
-    works = any_name_join(profiles, F.col("names"), read_table(spark, source, "books"), "author")
-    works = materialize(works.select("file_id", "profile_no", "book_id", "slug", "title", "pos"))
-    return running_total(works, "work_no", "pos", ["file_id", "profile_no"]).drop("pos")
+    works = works_of(materialize(profiles), read_table(spark, source, "books"))
+    return works.select("file_id", "profile_no", "book_id", "slug", "title", "work_no")
 
 
 def catalog_neighbours(spark: SparkSession, source: Folders) -> DataFrame:
     """The item before and after each one, in the whole catalog and among those of its own type."""
     books = read_table(spark, source, "books")
-    overall = neighbours(books.select("book_id", "pos"), "book_id", "pos")
-    of_type = neighbours(books.select("book_id", "pos", "item_type"), "book_id", "pos", ["item_type"])
-    overall = overall.selectExpr("book_id", "previous AS prev_id", "next AS next_id")
-    return overall.join(of_type.selectExpr("book_id", "previous AS prev_of_type", "next AS next_of_type"), "book_id")
+    overall = neighbours(books, "book_id", "pos").select(
+        "book_id", F.col("previous").alias("prev_id"), F.col("next").alias("next_id")
+    )
+    within_type = neighbours(books, "book_id", "pos", ["item_type"]).select(
+        "book_id", F.col("previous").alias("prev_of_type"), F.col("next").alias("next_of_type")
+    )
+    return overall.join(within_type, "book_id")

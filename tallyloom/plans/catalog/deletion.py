@@ -19,34 +19,35 @@ def _delete_requests(spark: SparkSession, source: Folders) -> DataFrame:
     return read_requests(spark, source, "book_requests", "delete", columns=["book_id"])
 
 
-def quota_refunds(votes: DataFrame, deletions: DataFrame) -> DataFrame:
+def quota_refunds(votes: DataFrame, deletions: DataFrame, quota: int = QUOTA) -> DataFrame:
     """For each voter and voting round: the votes that the deletions remove and keep, and the votes left."""
     marked = referential_check(votes, deletions.select("book_id").distinct(), ["book_id"], "is_deleted")
     kept = F.count_if(~F.col("is_deleted"))
     return marked.groupBy(*VOTER).agg(
         F.count_if("is_deleted").cast("int").alias("votes_removed"),
         kept.cast("int").alias("votes_kept"),
-        quota_left(kept, QUOTA).alias("votes_left"),
+        quota_left(kept, quota).alias("votes_left"),
     )
 
 
-def book_delete_cascade(spark: SparkSession, source: Folders) -> DataFrame:
+def book_delete_cascade(spark: SparkSession, source: Folders, quota: int = QUOTA) -> DataFrame:
     """What the requested deletions do to each voter: votes removed, votes kept and quota left."""
-    return quota_refunds(Election.read(spark, source).accepted_votes(), _delete_requests(spark, source))
+    votes = Election.read(spark, source, quota).accepted_votes()
+    return quota_refunds(votes, _delete_requests(spark, source), quota)
 
 
-def run_book_delete_cascade(spark: SparkSession, source: Folders, output: str) -> None:
+def run_book_delete_cascade(spark: SparkSession, source: Folders, output: str, quota: int = QUOTA) -> None:
     """Store ``vote_log``, ``vote_counters`` and ``books`` without the deleted books.
 
     Also stores ``quota_refunds``, and ``unknown_deletions`` with the requests that name no book. The catalog
     is written last, so that a stop never leaves a stored vote for a book that is gone.
     """
-    election, deletions = Election.read(spark, source), materialize(_delete_requests(spark, source))
+    election, deletions = Election.read(spark, source, quota), materialize(_delete_requests(spark, source))
     votes = materialize(election.accepted_votes())
     publish(output, partition_by=["round_no"], **cascade_delete(deletions, "book_id", **vote_tables(votes)))
     publish(
         output,
-        quota_refunds=quota_refunds(votes, deletions),
+        quota_refunds=quota_refunds(votes, deletions, quota),
         unknown_deletions=unmatched(deletions, election.books, ["book_id"]),
         **cascade_delete(deletions, "book_id", books=election.books),
     )

@@ -20,7 +20,8 @@ from tallyloom.sources.tables import Folders, read_table
 
 def _checked_edits(spark: SparkSession, source: Folders) -> DataFrame:
     edits = read_book_requests(spark, source, "replace", "patch")
-    return edits.withColumn("error_code", F.when(F.col("request_kind") == "replace", first_failure(field_rules())))
+    is_replace = F.col("request_kind") == "replace"
+    return edits.withColumn("error_code", F.when(is_replace, first_failure(field_rules())))
 
 
 def merge_edits(books: DataFrame, edits: DataFrame) -> DataFrame:
@@ -49,6 +50,6 @@ def run_book_edit_merge(spark: SparkSession, source: Folders, output: str) -> No
     judged = referential_check(edits, books, ["book_id"], "is_known").withColumn("reason", reason)
     publish(
         output,
-        refused_edits=judged.where("reason IS NOT NULL").drop("error_code", "is_known"),
+        refused_edits=judged.where(F.isnotnull("reason")).drop("error_code", "is_known"),
         books=merge_edits(books, edits).select(*books.columns),
     )

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.matching import match_key
 from tallyloom.functions.text import fold, non_empty, strip
-from tallyloom.operators.columns import compute_once
 from tallyloom.operators.components import connected_components
 from tallyloom.operators.containment import fuzzy_link
 from tallyloom.operators.joins import lookup
@@ -35,18 +34,29 @@ def local_catalog_lookup(spark: SparkSession, source: Folders) -> DataFrame:
     return found.select("request_id", F.coalesce("tier", F.lit("none")).alias("confidence"), "found.*")
 
 
-def title_alias_lookup(spark: SparkSession, source: Folders) -> DataFrame:
-    """The first book with exactly each requested title, or else the first that has it as an alias in any case."""
+def alias_lookup(sought: DataFrame, books: DataFrame) -> DataFrame:
+    """Add the book ``found`` by its exact title (``tier`` title), or else by an alias in any case (alias).
+
+    Padding is ignored, and of several books the first in the catalog wins.
+    """
     title = non_empty(strip("title"))
-    tiers = {"title": Match(title, F.array(title)), "alias": Match(fold("title"), F.transform("aliases", fold))}
-    books = read_table(spark, source, "books")
-    found = tiered_lookup(_requested_books(spark, source), books, tiers, F.asc("pos"), ["book_id", "title", "author"])
+    tiers = {
+        "title": Match(title, F.array(title)),
+        "alias": Match(fold("title"), F.transform("aliases", fold)),
+    }
+    return tiered_lookup(sought, books, tiers, F.asc("pos"), ["book_id", "title", "author"])
+
+
+def title_alias_lookup(spark: SparkSession, source: Folders) -> DataFrame:
+    """The first book with exactly each requested title, or else the first that has it as an alias."""
+    found = alias_lookup(_requested_books(spark, source), read_table(spark, source, "books"))
     return found.select("request_id", F.col("tier").alias("matched_by"), "found.*")
 
 
 def fuzzy_title_links(spark: SparkSession, source: Folders) -> DataFrame:
     """Every requested book linked to all books whose title equals, contains or is contained in its own."""
-    return fuzzy_link(_requested_books(spark, source), "request_id", read_table(spark, source, "books"), "book_id")
+    books = read_table(spark, source, "books")
+    return fuzzy_link(_requested_books(spark, source), "request_id", books, "book_id")
 
 
 def _same_work_links(books: DataFrame) -> DataFrame:
@@ -55,23 +65,37 @@ def _same_work_links(books: DataFrame) -> DataFrame:
     That connects the books of one name as surely as all their pairs would, with one link per book.
     """
     names = F.concat(F.array("title"), F.coalesce("aliases", F.array()))
-    named = books.select("pos", "author", F.explode(names).alias("name"))
-    key = F.struct(match_key("author").alias("author"), match_key("name").alias("name"))
-    keyed = materialize(compute_once(named, "key", key).select("pos", "key.*").where("author != '' AND name != ''"))
-    shared = keyed.groupBy("author", "name").agg(F.min("pos").alias("first"), F.max("pos").alias("last"))
-    links = lookup(keyed, shared.where("first < last"), ["author", "name"], "inner")
-    return links.where("pos != first").select("pos", "first")
-
-
-def duplicate_book_clusters(spark: SparkSession, source: Folders) -> DataFrame:
-    """Each book's cluster of entries for the same work, through any chain of aliases, and the one to keep."""
-    books = read_table(spark, source, "books")
-    components = connected_components(_same_work_links(books))
-    clusters = components.groupBy("component").agg(F.min("node").alias("pos"), F.count("*").alias("size"))
-    keepers = clusters.join(books.select("pos", F.col("book_id").alias("keeper")), "pos").drop("pos")
-    members = lookup(components.withColumnRenamed("node", "pos"), keepers, ["component"], "inner")
-    return books.join(members, "pos", "left").select(
+    keyed = materialize(
+        books.withColumn("author", match_key("author"))
+        .withColumn("name", F.explode(names))
+        .select("pos", "author", match_key("name").alias("name"))
+        .where((F.col("author") != "") & (F.col("name") != ""))
+    )
+    shared = (
+        keyed.groupBy("author", "name")
+        .agg(F.min("pos").alias("first"), F.max("pos").alias("last"))
+        .where(F.col("first") < F.col("last"))
+    )
+    links = lookup(keyed, shared, ["author", "name"], "inner")
+    return links.where(F.col("pos") != F.col("first")).select("pos", "first")
+
+
+def cluster_duplicates(books: DataFrame) -> DataFrame:
+    """Each book's ``keeper_id``, the first entry for the same work, and the ``cluster_size`` of that work."""
+    linked = connected_components(_same_work_links(books)).withColumnRenamed("node", "pos")
+    keepers = (
+        linked.groupBy("component")
+        .agg(F.min("pos").alias("pos"), F.count("*").alias("size"))
+        .join(books, "pos")
+        .select("component", "size", F.col("book_id").alias("keeper"))
+    )
+    return books.join(lookup(linked, keepers, ["component"], "inner"), "pos", "left").select(
         "book_id",
         F.coalesce("keeper", "book_id").alias("keeper_id"),
         F.coalesce("size", F.lit(1)).alias("cluster_size"),
     )
+
+
+def duplicate_book_clusters(spark: SparkSession, source: Folders) -> DataFrame:
+    """Each book's cluster of entries for the same work, through any chain of aliases, and the one to keep."""
+    return cluster_duplicates(read_table(spark, source, "books"))

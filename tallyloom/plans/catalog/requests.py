@@ -35,17 +35,20 @@ def field_rules() -> dict[str, Column]:
     return {f"INVALID_BOOK_{field.upper()}": rule for field, rule in rules.items()}
 
 
+def _checked_requests(spark: SparkSession, source: Folders) -> DataFrame:
+    return validate_records(read_book_requests(spark, source, "add", "replace"), field_rules())
+
+
 def book_request_validation(spark: SparkSession, source: Folders) -> DataFrame:
     """Every request to add or replace a book, stripped, with the code of the first rule that it breaks."""
-    checked = validate_records(read_book_requests(spark, source, "add", "replace"), field_rules())
-    return checked.select("request_id", "request_kind", *FIELDS, "error_code")
+    return _checked_requests(spark, source).select("request_id", "request_kind", *FIELDS, "error_code")
 
 
 def run_book_request_validation(spark: SparkSession, source: Folders, output: str) -> None:
     """Split the requests into ``valid_book_requests`` and ``book_request_quarantine``."""
-    checked = materialize(validate_records(read_book_requests(spark, source, "add", "replace"), field_rules()))
+    checked = materialize(_checked_requests(spark, source))
     publish(
         output,
-        valid_book_requests=checked.where("error_code IS NULL").drop("error_code"),
-        book_request_quarantine=checked.where("error_code IS NOT NULL"),
+        valid_book_requests=checked.where(F.isnull("error_code")).drop("error_code"),
+        book_request_quarantine=checked.where(F.isnotnull("error_code")),
     )

@@ -1,6 +1,10 @@
 """Which subscribers and customers leave, and what marks them out."""
 
-from tallyloom.plans.churn.dashboard import churn_dashboard_build, run_churn_dashboard_build
+from tallyloom.plans.churn.dashboard import (
+    churn_dashboard_build,
+    churn_dashboard_document,
+    run_churn_dashboard_build,
+)
 from tallyloom.plans.churn.metrics import (
     approx_charge_quartiles,
     churn_charge_box,
@@ -19,6 +23,7 @@ __all__ = [
     "churn_charge_box",
     "churn_correlation",
     "churn_dashboard_build",
+    "churn_dashboard_document",
     "churn_factor_pairs",
     "churn_factor_ranking",
     "churn_model_quality",

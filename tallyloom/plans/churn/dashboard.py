@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.numbers import percent
 from tallyloom.functions.text import non_empty
 from tallyloom.operators.clean import fill_nulls, medians
+from tallyloom.operators.columns import stack
 from tallyloom.operators.profile import kpi_summary, rate_by
 from tallyloom.plans.churn import metrics
 from tallyloom.plans.churn.subscribers import has_churned, parse_charges
@@ -42,6 +43,10 @@ def _segment_rates(subscribers: DataFrame) -> DataFrame:
     return rates.select("factor", "label_order", "label", "n", percent("hits", "n").alias("churn_pct"))
 
 
+def _part(panel: DataFrame, column: str, value: str) -> DataFrame:
+    return panel.where(F.col(column) == value).drop(column)
+
+
 def _one_decimal(df: DataFrame) -> DataFrame:
     return df.withColumns({name: F.bround(name, 1) for name, kind in df.dtypes if kind == "double"})
 
@@ -54,17 +59,20 @@ def churn_dashboard_build(spark: SparkSession, source: Folders) -> DataFrame:
     subscribers = read_table(spark, source, "subscribers")
     parsed = parse_charges(subscribers)
     overview = _overview(parsed, medians(parsed, ["total_charges"]).get("total_charges"))
-    meta = overview.selectExpr(
-        "'meta' AS section",
-        """stack(6,
-            'rows', rows, churn_pct,
-            'churned', churned, NULL,
-            'stayed', stayed, NULL,
-            'tenure', tenure_n, tenure_mean,
-            'monthly_charges', monthly_charges_n, monthly_charges_mean,
-            'total_charges', total_charges_filled, total_charges_median) AS (label, n, measure)""",
+    figures = {
+        "rows": ("rows", F.col("churn_pct")),
+        "churned": ("churned", None),
+        "stayed": ("stayed", None),
+        "tenure": ("tenure_n", F.col("tenure_mean")),
+        "monthly_charges": ("monthly_charges_n", F.col("monthly_charges_mean")),
+        "total_charges": ("total_charges_filled", F.col("total_charges_median")),
+    }
+    meta = stack(
+        {"section": F.lit("meta"), "label": F.lit(label), "n": F.col(count), "measure": F.lit(measure)}
+        for label, (count, measure) in figures.items()
     )
-    return meta.union(_segment_rates(subscribers).drop("label_order"))
+    segments = _segment_rates(subscribers).withColumnsRenamed({"factor": "section", "churn_pct": "measure"})
+    return overview.select(meta).unionByName(segments.drop("label_order"))
 
 
 def dashboard_document(subscribers: DataFrame) -> DataFrame:
@@ -75,9 +83,9 @@ def dashboard_document(subscribers: DataFrame) -> DataFrame:
     rates = materialize(_one_decimal(_segment_rates(subscribers)))
     tenure = materialize(_one_decimal(metrics.tenure_panel(subscribers)))
     sections = {
-        **{name: rates.where(F.col("factor") == name).drop("factor") for name in SEGMENTS},
+        **{name: _part(rates, "factor", name) for name in SEGMENTS},
         "ranking": metrics.ranking_panel(subscribers),
-        **{f"tenure_{name}": tenure.where(F.col("scheme") == name).drop("scheme") for name in metrics.TENURE_SCHEMES},
+        **{f"tenure_{name}": _part(tenure, "scheme", name) for name in metrics.TENURE_SCHEMES},
         "monthly_box": _one_decimal(metrics.charge_box_panel(subscribers)),
         "correlations": metrics.correlation_panel(cleaned),
         "preview": metrics.preview_panel(cleaned),
@@ -87,6 +95,11 @@ def dashboard_document(subscribers: DataFrame) -> DataFrame:
     return metrics_bundle(overview.withColumn("columns", F.lit(exported_columns)), sections)
 
 
+def churn_dashboard_document(spark: SparkSession, source: Folders) -> DataFrame:
+    """The whole dashboard as one row of JSON, for a caller that serves it rather than stores it."""
+    return dashboard_document(read_table(spark, source, "subscribers"))
+
+
 def run_churn_dashboard_build(spark: SparkSession, source: Folders, output: str) -> dict:
     """Turn the export, as Parquet or headered CSV, into the UTF-8 JSON document ``churn_dashboard``."""
     dashboard = StoredTable(spark, output, "churn_dashboard")

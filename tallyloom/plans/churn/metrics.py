@@ -5,10 +5,17 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.categories import Bins
 from tallyloom.functions.numbers import percent
-from tallyloom.operators.joins import lookup
-from tallyloom.operators.profile import binned_rate, box_stats, corr_matrix, factor_pairs, factor_ranking, preview
+from tallyloom.operators.profile import (
+    binned_rate,
+    box_stats,
+    corr_matrix,
+    factor_pairs,
+    factor_ranking,
+    preview,
+)
 from tallyloom.operators.sketches import approx_quartiles
 from tallyloom.plans.churn.subscribers import clean_charges, has_churned, risk_factors
+from tallyloom.session import constant_table
 from tallyloom.sources.tables import Folders, read_table
 
 RANKED_FACTORS = 15
@@ -53,8 +60,8 @@ def tenure_panel(subscribers: DataFrame) -> DataFrame:
 def charge_box_panel(subscribers: DataFrame) -> DataFrame:
     """A box of monthly charges for those who churned and one for those who stayed, even if empty."""
     boxes = box_stats(subscribers.withColumn("churned", has_churned()), "monthly_charges", ["churned"])
-    both = subscribers.sparkSession.sql("VALUES (true), (false) AS groups(churned)")
-    return lookup(both, boxes, ["churned"]).fillna({"n": 0})
+    both_groups = constant_table(subscribers.sparkSession, [(True,), (False,)], "churned boolean")
+    return both_groups.join(boxes, "churned", "left").fillna({"n": 0})
 
 
 def correlation_panel(cleaned: DataFrame) -> DataFrame:
@@ -96,9 +103,12 @@ def churn_factor_pairs(spark: SparkSession, source: Folders) -> DataFrame:
     """The churn rate of every two factor values that occur together, and its lift over the overall rate."""
     subscribers = read_table(spark, source, "subscribers")
     overall_pct = subscribers.agg(percent(F.count_if(has_churned()), F.count("*"))).scalar()
-    pairs = factor_pairs(subscribers, risk_factors(), has_churned()).withColumnRenamed("hits", "churned")
-    pairs = pairs.withColumn("churn_pct", percent("churned", "n"))
-    return pairs.withColumn("lift", F.try_divide("churn_pct", overall_pct))
+    return (
+        factor_pairs(subscribers, risk_factors(), has_churned())
+        .withColumnRenamed("hits", "churned")
+        .withColumn("churn_pct", percent("churned", "n"))
+        .withColumn("lift", F.try_divide("churn_pct", overall_pct))
+    )
 
 
 def approx_charge_quartiles(spark: SparkSession, source: Folders) -> DataFrame:

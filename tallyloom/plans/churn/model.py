@@ -6,18 +6,17 @@ from pyspark.sql import functions as F
 from tallyloom.functions.categories import recode
 from tallyloom.operators.classifier import Classifier, holdout_quality, with_split
 from tallyloom.plans.churn.subscribers import risk_factors
-from tallyloom.session import materialize
 from tallyloom.sources.stored import publish
 from tallyloom.sources.tables import Folders, read_table
 
 BASELINE_FACTOR = "contract"
 
 
-def score_subscribers(subscribers: DataFrame) -> DataFrame:
-    """Learn from the risk factors, tenure and monthly charges of the train rows, and score all rows."""
+def score_subscribers(subscribers: DataFrame) -> tuple[DataFrame, Classifier]:
+    """Learn from the train rows' risk factors, tenure and monthly charges, and score all rows."""
     rows = with_split(subscribers, "line_no", recode("churn", {"Yes": 1, "No": 0}))
     model = Classifier.fit(rows, categories=list(risk_factors()), numbers=["tenure", "monthly_charges"])
-    return model.score(rows).select("line_no", "split", "label", "probability", BASELINE_FACTOR)
+    return model.score(rows), model
 
 
 def _scores(scored: DataFrame) -> DataFrame:
@@ -26,15 +25,22 @@ def _scores(scored: DataFrame) -> DataFrame:
 
 def churn_risk_model(spark: SparkSession, source: Folders) -> DataFrame:
     """Every subscriber's probability of churning, from a model that never sees the holdout labels."""
-    return _scores(score_subscribers(read_table(spark, source, "subscribers")))
+    scored, _ = score_subscribers(read_table(spark, source, "subscribers"))
+    return _scores(scored)
 
 
 def churn_model_quality(spark: SparkSession, source: Folders) -> DataFrame:
     """The churn model's holdout AUC and Brier score, beside those of guessing from the contract alone."""
-    return holdout_quality(score_subscribers(read_table(spark, source, "subscribers")), BASELINE_FACTOR)
+    scored, _ = score_subscribers(read_table(spark, source, "subscribers"))
+    return holdout_quality(scored, BASELINE_FACTOR)
 
 
 def run_churn_risk_model(spark: SparkSession, source: Folders, output: str) -> None:
-    """Store ``churn_scores``, and ``churn_model_quality`` with the holdout figures beside the baseline's."""
-    scored = materialize(score_subscribers(read_table(spark, source, "subscribers")))
-    publish(output, churn_scores=_scores(scored), churn_model_quality=holdout_quality(scored, BASELINE_FACTOR))
+    """Store ``churn_scores``, ``churn_model_weights`` and ``churn_model_quality`` beside the baseline's."""
+    scored, model = score_subscribers(read_table(spark, source, "subscribers"))
+    publish(
+        output,
+        churn_scores=_scores(scored),
+        churn_model_weights=model.weight_table(spark),
+        churn_model_quality=holdout_quality(scored, BASELINE_FACTOR),
+    )

@@ -7,19 +7,21 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.numbers import percent
 from tallyloom.functions.times import instant
-from tallyloom.operators.joins import referential_check
 from tallyloom.operators.profile import rate_by
 from tallyloom.sources.tables import Folders, read_table
 
 ACTIVE_SINCE = datetime(2000, 8, 1)
 
 
-def order_churn_by_segment(spark: SparkSession, source: Folders, active_since: datetime = ACTIVE_SINCE) -> DataFrame:
+def order_churn_by_segment(
+    spark: SparkSession, source: Folders, active_since: datetime = ACTIVE_SINCE
+) -> DataFrame:
     """The share of each market segment's customers who have placed no order since a cut-off date."""
     recent = read_table(spark, source, "orders").where(F.col("o_orderdate") >= instant(active_since))
-    active = recent.select(F.col("o_custkey").alias("c_custkey")).distinct()
-    customers = referential_check(read_table(spark, source, "customer"), active, ["c_custkey"], "active")
-    return rate_by(customers, {"segment": "c_mktsegment"}, ~F.col("active")).select(
+    active = recent.select("o_custkey").distinct()
+    is_same_customer = F.col("c_custkey") == F.col("o_custkey")
+    customers = read_table(spark, source, "customer").join(active, is_same_customer, "left")
+    return rate_by(customers, {"segment": "c_mktsegment"}, F.isnull("o_custkey")).select(
         F.col("label").alias("segment"),
         F.col("n").alias("customers"),
         F.col("hits").alias("churned"),

@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.functions.markup import replace_in_turn, replace_tags
-from tallyloom.functions.text import SPACE, non_empty, strip, tidy
+from tallyloom.functions.markup import replace_tags
+from tallyloom.functions.text import SPACE, non_empty, replace_in_turn, tidy
 from tallyloom.operators.joins import lookup
 from tallyloom.plans.enrichment.pages import page_links
-from tallyloom.plans.enrichment.responses import SOUGHT, newest, of_kind, read_responses
+from tallyloom.plans.enrichment.responses import SOUGHT, as_sought, newest, of_kind, read_responses
 from tallyloom.sources.stored import StoredTable
 from tallyloom.sources.tables import Folders, read_table
 
@@ -23,27 +23,28 @@ DONE_LABEL = "backfill"
 
 
 def _first_description(page: str) -> Column:
-    places = F.array(*(F.regexp_extract(page, pattern, 1) for pattern in DESCRIPTION_PLACES))
-    texts = F.transform(places, lambda html: non_empty(tidy(replace_in_turn(replace_tags(html), ENTITIES))))
-    return F.get(F.array_compact(texts), 0)
+    places = (F.regexp_extract(page, pattern, 1) for pattern in DESCRIPTION_PLACES)
+    return F.coalesce(*(non_empty(tidy(replace_in_turn(replace_tags(html), ENTITIES))) for html in places))
 
 
 def backfill_books(books: DataFrame, responses: DataFrame) -> DataFrame:
     """The catalog with what each book's newest search and detail page give, and flags for what was found."""
-    searches = newest(page_links(responses), SOUGHT).select(*SOUGHT, "image_url", F.col("detail_url").alias("url"))
-    pages = of_kind(responses, "portal_page").select("response_id", "url", _first_description("payload").alias("text"))
-    sought = books.withColumns({"query_title": strip("title"), "query_author": strip("author")})
-    found = lookup(lookup(sought, searches, SOUGHT), newest(pages, ["url"]), ["url"])
-    updated = found.withColumns(
-        {"cover_url": F.coalesce("image_url", "cover_url"), "description": F.coalesce("text", "description")}
-    )
-    return updated.select(
-        *books.columns, F.isnotnull("image_url").alias("cover_found"), F.isnotnull("text").alias("description_found")
+    searches = newest(page_links(responses), SOUGHT).select(*SOUGHT, "image_url", "detail_url")
+    pages = of_kind(responses, "portal_page").select(
+        "response_id", F.col("url").alias("detail_url"), _first_description("payload").alias("text")
     )
+    found = lookup(lookup(as_sought(books), searches, SOUGHT), newest(pages, ["detail_url"]), ["detail_url"])
+    changes = {
+        "cover_url": F.coalesce("image_url", "cover_url"),
+        "description": F.coalesce("text", "description"),
+        "cover_found": F.isnotnull("image_url"),
+        "description_found": F.isnotnull("text"),
+    }
+    return found.withColumns(changes).select(*books.columns, "cover_found", "description_found")
 
 
 def book_info_backfill(spark: SparkSession, source: Folders) -> DataFrame:
-    """Every book's cover and description from the stored portal pages, or its old ones where none is found."""
+    """Every book's cover and description from the stored portal pages, or its old ones if none is found."""
     updated = backfill_books(read_table(spark, source, "books"), read_responses(spark, source))
     return updated.select("book_id", "cover_url", "description", "cover_found", "description_found")
 
@@ -58,5 +59,6 @@ def run_book_info_backfill(spark: SparkSession, source: Folders, output: str) ->
     if catalog.has(DONE_LABEL):
         return {"skipped": True}
     books = read_table(spark, source, "books")
-    catalog.replace(backfill_books(books, read_responses(spark, source)).select(*books.columns), label=DONE_LABEL)
+    updated = backfill_books(books, read_responses(spark, source))
+    catalog.replace(updated.select(*books.columns), label=DONE_LABEL)
     return {"skipped": False}

@@ -37,9 +37,10 @@ def asset_manifest(responses: DataFrame) -> DataFrame:
         F.lower(regex_feature("url", URL_EXTENSION)),
         F.lit(DEFAULT_EXTENSION),
     )
-    path = F.concat(F.lit(PATH_PREFIX), F.substring(F.sha1(F.concat_ws("\n", *identity)), 1, NAME_DIGITS), extension)
+    name = F.substring(F.sha1(F.concat_ws("\n", *identity)), 1, NAME_DIGITS)
+    stored_path = F.when(F.col("verdict") == "stored", F.concat(F.lit(PATH_PREFIX), name, extension))
     judged = downloads.withColumn("verdict", F.coalesce(first_failure(rules), F.lit("stored")))
-    return judged.select(*identity, "response_id", "verdict", F.when(F.col("verdict") == "stored", path).alias("stored_path"))
+    return judged.select(*identity, "response_id", "verdict", stored_path.alias("stored_path"))
 
 
 def cover_manifest(spark: SparkSession, source: Folders) -> DataFrame:

@@ -1,77 +1,94 @@
 """The search results of three providers, each with its own JSON, as hits of one shape."""
 
-from collections.abc import Callable, Mapping
-from typing import NamedTuple
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.functions.json_values import array_at, integer_at, string_at, strings_of
+from tallyloom.functions import ColumnOrName
+from tallyloom.functions.json_values import as_integer, as_type, parse_json, try_parse
 from tallyloom.functions.text import non_empty, strip
 from tallyloom.functions.urls import encode_component, secure_url
+from tallyloom.operators.columns import explode_numbered
 from tallyloom.operators.joins import lookup
-from tallyloom.plans.enrichment.responses import SOUGHT, newest, of_kind, read_responses
-from tallyloom.sources.json_documents import parse_documents
+from tallyloom.plans.enrichment.responses import newest, of_kind, read_responses
 from tallyloom.sources.tables import Folders
 
 HIT_FIELDS = ("title", "authors", "description", "cover_url", "detail_url")
 
+# The portal embeds its results in a script. An abstract reads "author / translator / publisher / year".
 PORTAL_DATA = r"(?s)window\.__DATA__ = (.*?)(?:;\n|\z)"
+PORTAL_RESULTS = """struct<items: array<struct<
+    title: string, abstract: string, cover_url: string, url: string>>>"""
 PORTAL_HITS = 6
-# A portal hit's abstract reads "author / translator / publisher / year".
 PORTAL_AUTHOR_PARTS = 3
-# The volumes provider's names for image sizes, largest first.
+
+VOLUMES_RESULTS = """struct<items: array<struct<volumeInfo: struct<
+    title: string, authors: array<string>, description: string, imageLinks: map<string, string>>>>>"""
+# That provider's names for image sizes, largest first.
 IMAGE_SIZES = ("extraLarge", "large", "medium", "small", "thumbnail", "smallThumbnail")
+
+SHELF_RESULTS = """struct<docs: array<struct<
+    key: string, title: string, author_name: array<string>, cover_i: variant, isbn: array<string>>>>"""
 SHELF_HITS = 5
 SHELF_SITE = "https://shelf.example"
 SHELF_COVERS = "https://covers.shelf.example/b/"
 
 
-class Layout(NamedTuple):
-    """How one provider's ``payload`` gives JSON, that ``document`` its hits, and each ``hit`` its fields."""
+def _hit(**fields: Column) -> Column:
+    """A struct of all ``HIT_FIELDS``, in which those that are empty or not given are null."""
+    absent = F.lit(None).cast("string")
+    return F.struct(*(non_empty(fields.get(name, absent)).alias(name) for name in HIT_FIELDS))
+
+
+def _portal_hits(page: Column) -> Column:
+    def hit(item: Column) -> Column:
+        parts = F.array_remove(F.transform(F.split(item["abstract"], "/"), strip), "")
+        return _hit(
+            title=item["title"],
+            authors=F.array_join(F.slice(parts, 1, PORTAL_AUTHOR_PARTS), " "),
+            cover_url=secure_url(item["cover_url"]),
+            detail_url=item["url"],
+        )
 
-    json_text: Column
-    hits: Column
-    fields: Mapping[str, Column]
+    results = parse_json(F.regexp_extract(page, PORTAL_DATA, 1), PORTAL_RESULTS)
+    return F.transform(F.slice(results["items"], 1, PORTAL_HITS), hit)
 
 
-def _portal() -> Layout:
-    parts = F.array_remove(F.transform(F.split(string_at("hit", "abstract"), "/"), strip), "")
-    fields = {
-        "title": string_at("hit", "title"),
-        "authors": F.array_join(F.slice(parts, 1, PORTAL_AUTHOR_PARTS), " "),
-        "cover_url": secure_url(string_at("hit", "cover_url")),
-        "detail_url": string_at("hit", "url"),
-    }
-    return Layout(F.regexp_extract("payload", PORTAL_DATA, 1), F.slice(array_at("document", "items"), 1, PORTAL_HITS), fields)
+def _volumes_hits(payload: Column) -> Column:
+    def hit(info: Column) -> Column:
+        images = (non_empty(F.try_element_at(info["imageLinks"], F.lit(size))) for size in IMAGE_SIZES)
+        return _hit(
+            title=info["title"],
+            authors=F.array_join(info["authors"], " "),
+            description=info["description"],
+            cover_url=secure_url(F.coalesce(*images)),
+        )
 
+    return F.transform(parse_json(payload, VOLUMES_RESULTS)["items"]["volumeInfo"], hit)
 
-def _volumes() -> Layout:
-    images = (non_empty(string_at("hit", f"volumeInfo.imageLinks.{size}")) for size in IMAGE_SIZES)
-    fields = {
-        "title": string_at("hit", "volumeInfo.title"),
-        "authors": F.array_join(strings_of(array_at("hit", "volumeInfo.authors")), " "),
-        "description": string_at("hit", "volumeInfo.description"),
-        "cover_url": secure_url(F.coalesce(*images)),
-    }
-    return Layout(F.col("payload"), array_at("document", "items"), fields)
 
+def _shelf_hits(payload: Column) -> Column:
+    def hit(doc: Column) -> Column:
+        by_id = F.concat(F.lit("id/"), F.nullifzero(as_integer(doc["cover_i"])))
+        by_isbn = F.concat(F.lit("isbn/"), encode_component(non_empty(F.get(doc["isbn"], 0))))
+        work_url = F.concat(F.lit(SHELF_SITE), doc["key"], F.lit(".json"))
+        return _hit(
+            title=doc["title"],
+            authors=F.array_join(doc["author_name"], " "),
+            cover_url=F.concat(F.lit(SHELF_COVERS), F.coalesce(by_id, by_isbn), F.lit("-L.jpg")),
+            detail_url=F.when(doc["key"].startswith("/works/"), work_url),
+        )
 
-def _shelf() -> Layout:
-    by_id = F.concat(F.lit("id/"), F.nullifzero(integer_at("hit", "cover_i")))
-    by_isbn = F.concat(F.lit("isbn/"), encode_component(non_empty(string_at("hit", "isbn[0]"))))
-    key = string_at("hit", "key")
-    fields = {
-        "title": string_at("hit", "title"),
-        "authors": F.array_join(strings_of(array_at("hit", "author_name")), " "),
-        "cover_url": F.concat(F.lit(SHELF_COVERS), F.coalesce(by_id, by_isbn), F.lit("-L.jpg")),
-        "detail_url": F.when(key.startswith("/works/"), F.concat(F.lit(SHELF_SITE), key, F.lit(".json"))),
-    }
-    return Layout(F.col("payload"), F.slice(array_at("document", "docs"), 1, SHELF_HITS), fields)
+    return F.transform(F.slice(parse_json(payload, SHELF_RESULTS)["docs"], 1, SHELF_HITS), hit)
 
 
-# The providers in order of trust. A provider's searches have the response kind ``<name>_search``.
-PROVIDERS: dict[str, Callable[[], Layout]] = {"portal": _portal, "volumes": _volumes, "shelf": _shelf}
+# How each provider's payload gives its hits, in order of trust. Its searches have the kind <name>_search.
+PROVIDERS: dict[str, Callable[[Column], Column]] = {
+    "portal": _portal_hits,
+    "volumes": _volumes_hits,
+    "shelf": _shelf_hits,
+}
 
 
 def searches_of(responses: DataFrame, *providers: str) -> DataFrame:
@@ -80,30 +97,21 @@ def searches_of(responses: DataFrame, *providers: str) -> DataFrame:
     return searches.withColumn("source", F.substring_index("response_kind", "_", 1))
 
 
-def _by_source(choices: Mapping[str, Column | None]) -> Column:
-    cases = (F.when(F.expr(f"source = '{name}'"), value) for name, value in choices.items() if value is not None)
-    return F.coalesce(*cases, F.lit(None))
+def provider_candidates(responses: DataFrame, *providers: str) -> DataFrame:
+    """One row per hit of these providers' searches, with ``hit_no`` and the hit's fields, from one scan."""
+    by_source = (F.when(F.col("source") == name, PROVIDERS[name](F.col("payload"))) for name in providers)
+    hits = explode_numbered(searches_of(responses, *providers), F.coalesce(*by_source), "hit_no", "hit")
+    return hits.select("*", "hit.*").drop("payload", "hit")
 
 
-def provider_candidates(responses: DataFrame, *providers: str) -> DataFrame:
-    """One row per hit of these providers' searches, numbered by ``hit_no``, from a single scan."""
-    layouts = {name: PROVIDERS[name]() for name in providers}
-    json_text = _by_source({name: layout.json_text for name, layout in layouts.items()})
-    documents = parse_documents(searches_of(responses, *providers).withColumn("json_text", json_text), "json_text")
-    hits = F.posexplode(_by_source({name: layout.hits for name, layout in layouts.items()}))
-    fields = {
-        field: _by_source({name: layout.fields.get(field) for name, layout in layouts.items()}).cast("string")
-        for field in HIT_FIELDS
-    }
-    rows = documents.select("response_id", "source", *SOUGHT, hits.alias("hit_no", "hit")).withColumns(fields)
-    return rows.withColumns({"hit_no": F.col("hit_no") + 1, **{field: non_empty(field) for field in fields}}).drop("hit")
-
-
-def work_descriptions(responses: DataFrame) -> DataFrame:
-    """The ``description`` in each of the shelf's work records, which is a string or an object with a value."""
-    description = F.coalesce(string_at("document", "description"), string_at("document", "description.value"))
-    works = parse_documents(of_kind(responses, "shelf_work"))
-    return works.select("response_id", "url", non_empty(description).alias("description"))
+def work_description(payload: ColumnOrName) -> Column:
+    """The description in one of the shelf's work records, where it is a string or an object with a value."""
+
+    def text(work: Column) -> Column:
+        paths = ("$.description", "$.description.value")
+        return F.coalesce(*(as_type(work, "string", path) for path in paths))
+
+    return non_empty(F.get(F.transform(try_parse(payload, "variant"), text), 0))
 
 
 def portal_search_hits(spark: SparkSession, source: Folders) -> DataFrame:
@@ -113,9 +121,12 @@ def portal_search_hits(spark: SparkSession, source: Folders) -> DataFrame:
 
 
 def provider_hits(spark: SparkSession, source: Folders) -> DataFrame:
-    """The results of the two JSON providers in one shape, with the shelf's descriptions from its work records."""
+    """The results of the two JSON providers in one shape; the shelf's descriptions come from its works."""
     responses = read_responses(spark, source)
-    works = newest(work_descriptions(responses), ["url"]).selectExpr("url AS detail_url", "description AS detail")
-    hits = lookup(provider_candidates(responses, "volumes", "shelf"), works, ["detail_url"])
+    works = of_kind(responses, "shelf_work").select(
+        "response_id", F.col("url").alias("detail_url"), work_description("payload").alias("detail")
+    )
+    details = newest(works, ["detail_url"]).drop("response_id")
+    hits = lookup(provider_candidates(responses, "volumes", "shelf"), details, ["detail_url"])
     description = F.coalesce("description", "detail").alias("description")
     return hits.select("response_id", "hit_no", "title", "authors", description, "cover_url")

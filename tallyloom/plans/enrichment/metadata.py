@@ -1,30 +1,41 @@
 """From many providers' hits to one description and one cover per book."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.text import strip
 from tallyloom.operators.columns import compute_once
-from tallyloom.operators.enrich import best_candidate, matching_candidates, merge_sources
-from tallyloom.operators.joins import lookup, matched
+from tallyloom.operators.enrich import best_candidate, matching_candidates, merge_sources, with_sought_keys
+from tallyloom.operators.joins import lookup
 from tallyloom.operators.ordering import collect_in_order
 from tallyloom.plans.catalog.matching import find_in_catalog
 from tallyloom.plans.catalog.requests import FETCHABLE_FIELDS
 from tallyloom.plans.enrichment.covers import asset_manifest
-from tallyloom.plans.enrichment.hits import PROVIDERS, provider_candidates, searches_of, work_descriptions
-from tallyloom.plans.enrichment.pages import page_descriptions, snippet
-from tallyloom.plans.enrichment.responses import SOUGHT, newest, read_responses
+from tallyloom.plans.enrichment.hits import PROVIDERS, provider_candidates, searches_of, work_description
+from tallyloom.plans.enrichment.pages import description_places, snippet
+from tallyloom.plans.enrichment.responses import SOUGHT, newest, of_kind, read_responses
+from tallyloom.session import materialize
 from tallyloom.sources.tables import Folders, read_table
 
 LOCAL = "local"
+BOOK = ["title", "author"]
+
+
+def _by_book(responses: DataFrame) -> DataFrame:
+    return responses.withColumnsRenamed(dict(zip(SOUGHT, BOOK, strict=True)))
 
 
 def _details(responses: DataFrame) -> DataFrame:
-    """The description that the newest page or work record at each ``detail_url`` gives, as ``detail``."""
-    pages = page_descriptions(responses).withColumn("source", F.lit("portal"))
-    works = work_descriptions(responses).withColumn("source", F.lit("shelf"))
-    details = newest(pages.drop("found_in").unionByName(works), ["source", "url"])
-    return details.selectExpr("source", "url AS detail_url", "description AS detail")
+    """The clean description, as ``detail``, in the newest page or work record at each ``detail_url``."""
+    is_page = F.col("response_kind") == "portal_page"
+    on_page = F.coalesce(*description_places("payload").values())
+    details = of_kind(responses, "portal_page", "shelf_work").select(
+        "response_id",
+        F.when(is_page, "portal").otherwise("shelf").alias("source"),
+        F.col("url").alias("detail_url"),
+        F.when(is_page, on_page).otherwise(snippet(work_description("payload"))).alias("detail"),
+    )
+    return newest(details, ["source", "detail_url"]).drop("response_id")
 
 
 def best_matches(searches: DataFrame, responses: DataFrame) -> DataFrame:
@@ -32,57 +43,87 @@ def best_matches(searches: DataFrame, responses: DataFrame) -> DataFrame:
 
     A portal hit needs a cover, and its page is trusted only if the match is better than low.
     """
-    hits = matching_candidates(provider_candidates(searches, *PROVIDERS), *SOUGHT)
     is_portal = F.col("source") == "portal"
-    detailed = lookup(hits, _details(responses), ["source", "detail_url"])
-    detailed = detailed.withColumn("raw", F.coalesce("description", "detail"))
-    trusted_page = F.when((F.col("confidence") != "low") & F.isnotnull("cover_url"), F.col("raw"))
-    described = compute_once(detailed, "description", F.when(is_portal, trusted_page).otherwise(snippet("raw")))
+    hits = provider_candidates(with_sought_keys(searches, *SOUGHT), *PROVIDERS)
+    matching = matching_candidates(hits.where(~is_portal | F.isnotnull("cover_url")))
+    cleaned = compute_once(matching, "description", snippet("description"))
+    trusted_detail = F.when(~is_portal | (F.col("confidence") != "low"), F.col("detail"))
+    described = lookup(cleaned, _details(responses), ["source", "detail_url"]).withColumn(
+        "description", F.coalesce("description", trusted_detail)
+    )
     return best_candidate(described, ["response_id"], "hit_no", FETCHABLE_FIELDS)
 
 
 def best_metadata_matches(spark: SparkSession, source: Folders) -> DataFrame:
     """The hit of each stored search that best matches the book sought and has the most to offer."""
     responses = read_responses(spark, source)
-    best = best_matches(responses, responses)
+    best = best_matches(searches_of(responses, *PROVIDERS), responses)
     return best.select("response_id", "source", "hit_no", "confidence", "score_tenths", *FETCHABLE_FIELDS)
 
 
-def merge_metadata(wanted: DataFrame, books: DataFrame, responses: DataFrame) -> DataFrame:
-    """A description and cover for each distinct stripped ``title`` and ``author`` among the ``wanted``.
+def _provider_offers(wanted: DataFrame, responses: DataFrame) -> DataFrame:
+    """For each book wanted, the ``offers`` of the providers in order: the best hit of their newest search.
 
-    Each provider offers the best hit of its newest search, and the catalog its own entry. Only the searches
-    for the books wanted are parsed. A cover that was downloaded and kept is given by its stored path.
+    The searches that count are picked without their payloads, and only those are parsed.
     """
-    book = ["title", "author"]
-    as_book = dict(zip(SOUGHT, book))
-    pairs = wanted.select(*(strip(name).alias(name) for name in book)).where("title != '' AND author != ''").distinct()
-
-    searches = newest(matched(searches_of(responses, *PROVIDERS), pairs.toDF(*SOUGHT), SOUGHT), ["source", *SOUGHT])
-    best = best_matches(searches, responses).withColumn("priority", F.array_position(F.lit(list(PROVIDERS)), F.col("source")))
+    searches = searches_of(responses, *PROVIDERS)
+    counting = (
+        _by_book(searches)
+        .groupBy("source", *BOOK)
+        .agg(F.max("response_id").alias("response_id"))
+        .join(wanted, BOOK)
+    )
+    best = best_matches(searches.join(counting, "response_id", "left_semi"), responses)
     offer = F.struct("source", "confidence", *FETCHABLE_FIELDS)
-    offers = best.groupBy(*SOUGHT).agg(collect_in_order(offer, "priority").alias("offers"))
+    offers = (
+        best.withColumn("priority", F.array_position(F.lit(list(PROVIDERS)), F.col("source")))
+        .groupBy(*SOUGHT)
+        .agg(collect_in_order(offer, "priority").alias("offers"))
+    )
+    return _by_book(offers)
 
-    local = F.struct(F.lit(LOCAL).alias("source"), F.col("tier").alias("confidence"), "found.description", "found.cover_url")
-    all_offers = F.array_append(F.coalesce("offers", F.array()), F.when(F.isnotnull("tier"), local))
-    offered = lookup(find_in_catalog(pairs, books), offers.withColumnsRenamed(as_book), book)
-    merged = merge_sources(offered.withColumn("offers", F.array_compact(all_offers)), "offers", FETCHABLE_FIELDS)
 
-    kept = asset_manifest(responses).withColumnsRenamed({**as_book, "url": "cover_url"})
-    is_doubtful = f"offer -> offer.confidence = 'low' OR offer.source = '{LOCAL}' AND offer.confidence = 'medium'"
-    return lookup(merged, kept, [*book, "cover_url"]).select(
-        *book,
+def _with_local_offer(offered: DataFrame, books: DataFrame) -> DataFrame:
+    """Put the catalog's own entry for each book, if it has one, after the providers' ``offers``."""
+    fields = (f"found.{name}" for name in FETCHABLE_FIELDS)
+    local = F.struct(F.lit(LOCAL).alias("source"), F.col("tier").alias("confidence"), *fields)
+    offers = F.array_append(F.coalesce("offers", F.array()), F.when(F.isnotnull("tier"), local))
+    return find_in_catalog(offered, books).withColumn("offers", F.array_compact(offers))
+
+
+def _is_doubtful(offer: Column) -> Column:
+    """Whether the author is unconfirmed and either the title is only partly right or the match is local."""
+    is_local_by_title = (offer["source"] == LOCAL) & (offer["confidence"] == "medium")
+    return (offer["confidence"] == "low") | is_local_by_title
+
+
+def merge_metadata(wanted: DataFrame, books: DataFrame, responses: DataFrame) -> DataFrame:
+    """A description and cover for each distinct stripped ``title`` and ``author`` among the ``wanted``.
+
+    The providers are consulted in turn and the catalog last. A cover that was downloaded and kept is given
+    by its stored path.
+    """
+    wanted = (
+        wanted.select(*(strip(name).alias(name) for name in BOOK))
+        .where((F.col("title") != "") & (F.col("author") != ""))
+        .distinct()
+    )
+    offered = wanted.join(materialize(_provider_offers(wanted, responses)), BOOK, "left")
+    merged = merge_sources(_with_local_offer(offered, books), "offers", FETCHABLE_FIELDS)
+    downloads = _by_book(asset_manifest(responses)).withColumnRenamed("url", "cover_url")
+    return merged.join(downloads, [*BOOK, "cover_url"], "left").select(
+        *BOOK,
         "description",
         F.coalesce("stored_path", "cover_url").alias("cover_url"),
         "sources",
         "confidence",
-        F.expr(f"exists(offers, {is_doubtful})").alias("needs_review"),
+        F.exists("offers", _is_doubtful).alias("needs_review"),
     )
 
 
 def merged_book_metadata(spark: SparkSession, source: Folders) -> DataFrame:
     """One description and cover for every listed or requested book, with its sources and their confidence."""
     books = read_table(spark, source, "books")
-    requested = read_table(spark, source, "book_requests").where("request_kind = 'add'")
-    wanted = books.select("title", "author").union(requested.select("title", "author"))
+    requested = read_table(spark, source, "book_requests").where(F.col("request_kind") == "add")
+    wanted = books.select(*BOOK).unionByName(requested.select(*BOOK))
     return merge_metadata(wanted, books, read_responses(spark, source))

@@ -7,7 +7,7 @@ from tallyloom.operators.clean import validate_records
 from tallyloom.operators.joins import unmatched
 from tallyloom.operators.maintain import assign_ids, fill_missing, highest
 from tallyloom.plans.catalog.requests import FIELDS, field_rules, read_book_requests
-from tallyloom.plans.enrichment.metadata import merge_metadata
+from tallyloom.plans.enrichment.metadata import BOOK, merge_metadata
 from tallyloom.plans.enrichment.responses import read_responses
 from tallyloom.session import materialize
 from tallyloom.sources.stored import StoredTable, publish
@@ -17,52 +17,58 @@ ID_PREFIX = "book-"
 # What a book gets when nothing is found. The text says "<title> is a candidate book by <author>."
 FALLBACK_DESCRIPTION = "《%s》是%s创作的一本候选图书。"
 FALLBACK_COVER = "/covers/default.svg"
+ORIGINS = ("description_from", "cover_from")
 
-WARNINGS = {
-    "No source knows this book.": "confidence = 'none'",
-    "Only the title matched; check the author.": "confidence != 'manual' AND needs_review",
-    "No description was found.": "description_from = 'fallback'",
-    "No cover was found.": "cover_from = 'fallback'",
-}
 
-
-def _checked_requests(spark: SparkSession, source: Folders) -> DataFrame:
+def _split_requests(spark: SparkSession, source: Folders) -> tuple[DataFrame, DataFrame]:
+    """The valid requests to add a book, and the others with their ``error_code``."""
     checked = validate_records(read_book_requests(spark, source, "add"), field_rules())
-    return materialize(checked.select("request_id", *FIELDS, "error_code"))
+    checked = materialize(checked.select("request_id", *FIELDS, "error_code"))
+    return checked.where(F.isnull("error_code")), checked.where(F.isnotnull("error_code"))
 
 
 def _warnings() -> Column:
-    return F.array_compact(F.array(*(F.when(F.expr(holds), text) for text, holds in WARNINGS.items())))
+    applies = {
+        "No source knows this book.": F.col("confidence") == "none",
+        "The author is unconfirmed.": (F.col("confidence") != "manual") & F.col("needs_review"),
+        "No description was found.": F.col("description_from") == "fallback",
+        "No cover was found.": F.col("cover_from") == "fallback",
+    }
+    return F.array_compact(F.array(*(F.when(holds, warning) for warning, holds in applies.items())))
 
 
 def complete_books(valid: DataFrame, books: DataFrame, responses: DataFrame, taken: DataFrame) -> DataFrame:
-    """Valid requests as whole books, with the ids and positions after those ``taken``, and their provenance."""
-    has_gap = F.expr("description = '' OR cover_url = ''")
+    """Valid requests as whole books, with the ids and positions after those ``taken``, and their provenance.
+
+    Only a book with a gap is looked up; the source and confidence of the others are ``manual``.
+    """
+    has_gap = (F.col("description") == "") | (F.col("cover_url") == "")
+    found = merge_metadata(valid.where(has_gap), books, responses)
     fallbacks = {
         "description": F.format_string(FALLBACK_DESCRIPTION, "title", "author"),
         "cover_url": F.lit(FALLBACK_COVER),
     }
-    numbered = assign_ids(taken, valid, "request_id", "book_id", ID_PREFIX)
-    filled = fill_missing(numbered, merge_metadata(valid.where(has_gap), books, responses), ["title", "author"], fallbacks)
-    provenance = {name: F.when(has_gap, F.col(name)).otherwise("manual") for name in ("sources", "confidence")}
-    return filled.withColumnRenamed("cover_url_from", "cover_from").withColumns(provenance).select(
-        "request_id",
-        "book_id",
-        (highest(taken, "pos") + F.col("serial")).alias("pos"),
-        *FIELDS,
-        "description_from",
-        "cover_from",
-        *provenance,
-        _warnings().alias("warnings"),
+    is_manual = (F.col("description_from") == "supplied") & (F.col("cover_from") == "supplied")
+    provenance = {
+        "sources": F.when(is_manual, "manual").otherwise(F.col("sources")),
+        "confidence": F.when(is_manual, "manual").otherwise(F.col("confidence")),
+    }
+    return (
+        fill_missing(assign_ids(taken, valid, "request_id", "book_id", ID_PREFIX), found, BOOK, fallbacks)
+        .withColumnRenamed("cover_url_from", "cover_from")
+        .withColumns({**provenance, "pos": highest(taken, "pos") + F.col("serial")})
+        .select("request_id", "book_id", "pos", *FIELDS, *ORIGINS, *provenance, _warnings().alias("warnings"))
     )
 
 
 def book_onboarding(spark: SparkSession, source: Folders) -> DataFrame:
-    """Every request to add a book: refused with a code, or numbered and completed from providers or fallbacks."""
-    books, checked = read_table(spark, source, "books"), _checked_requests(spark, source)
-    added = complete_books(checked.where("error_code IS NULL"), books, read_responses(spark, source), taken=books)
-    added = added.select("request_id", F.lit("ADDED").alias("outcome"), "book_id", *FIELDS, "description_from", "cover_from")
-    refused = checked.where("error_code IS NOT NULL").selectExpr("request_id", "error_code AS outcome")
+    """Every request to add a book: refused with a code, or numbered and completed from what is known."""
+    books = read_table(spark, source, "books")
+    valid, invalid = _split_requests(spark, source)
+    added = complete_books(valid, books, read_responses(spark, source), taken=books).select(
+        "request_id", F.lit("ADDED").alias("outcome"), "book_id", *FIELDS, *ORIGINS
+    )
+    refused = invalid.select("request_id", F.col("error_code").alias("outcome"))
     return added.unionByName(refused, allowMissingColumns=True)
 
 
@@ -73,18 +79,19 @@ def run_book_onboarding(spark: SparkSession, source: Folders, output: str) -> No
     A request that is in the ledger is not completed again, so a rerun adds no book twice and changes no id,
     even if the catalog or the log of requests has grown meanwhile.
     """
-    books, checked = read_table(spark, source, "books"), _checked_requests(spark, source)
+    books = read_table(spark, source, "books")
+    valid, invalid = _split_requests(spark, source)
     ledger = StoredTable(spark, output, "added_books")
     earlier = ledger.read_or_empty("request_id bigint, book_id string, pos bigint")
-    pending = unmatched(checked.where("error_code IS NULL"), earlier, ["request_id"])
+    pending = unmatched(valid, earlier, ["request_id"])
     if not (ledger.exists() and pending.isEmpty()):
-        taken = books.select("book_id", "pos").union(earlier.select("book_id", "pos"))
+        taken = books.select("book_id", "pos").unionByName(earlier.select("book_id", "pos"))
         ledger.append(complete_books(pending, books, read_responses(spark, source), taken))
 
     added = ledger.read().select("book_id", "pos", *FIELDS)
     publish(
         output,
-        onboarding_quarantine=checked.where("error_code IS NOT NULL"),
+        onboarding_quarantine=invalid,
         new_book_counters=added.select("book_id", F.lit(0).cast("bigint").alias("votes")),
         books=books.unionByName(unmatched(added, books, ["book_id"]), allowMissingColumns=True),
     )

@@ -1,67 +1,97 @@
 """Extraction from stored HTML pages. A page that is cut off or laid out differently just yields nulls."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions import ColumnOrName
+from tallyloom.functions.categories import derive_tier
 from tallyloom.functions.markup import decode_entities, plain_text, replace_tags
-from tallyloom.functions.text import SPACE, all_groups, non_empty, or_empty, regex_feature, shorten, strip, tidy
+from tallyloom.functions.text import (
+    SPACE,
+    all_groups,
+    non_empty,
+    or_empty,
+    regex_feature,
+    shorten,
+    strip,
+    tidy,
+)
 from tallyloom.functions.urls import decode_component
+from tallyloom.operators.skew import spread
 from tallyloom.plans.enrichment.responses import SOUGHT, of_kind, read_responses
 from tallyloom.sources.tables import Folders, read_table
 
 SNIPPET_LENGTH = 300
 
-# Where the portal's detail pages keep each part of a book's record.
-TITLE = r'<span property="v:itemreviewed">([^<]+)</span>'
-INFO_BLOCK = r'(?is)<div id="info"[^>]*>(.*?)</div>'
-AUTHOR_LINK = rf'(?i)<a{SPACE}[^>]*href="/author/[^"]*"[^>]*>([^<]+)</a>'
-INTRO_BLOCK = r'(?s)<div class="intro">(.*?)</div>'
-PARAGRAPH = r"(?is)<p>(.*?)</p>"
-COVER_LINK = r'(?is)<div id="mainpic"[^>]*>.*?<a class="nbg"[^>]*href="([^"]+)"'
-SHARE_DESCRIPTION = (
-    rf"""(?i)<meta{SPACE}[^>]*(?:property|name)=["']og:description["'][^>]*content=["']([^"']*)["'][^>]*>"""
-)
-
-# What the portal's search pages link to: redirects, detail pages (plain or percent-encoded) and images.
-REDIRECT_LINK = r'href="https://www\.portal\.example/link2/\?url=([^&"]+)'
-DETAIL_LINK = r"(https?://book\.portal\.example/subject/\d+/)"
-ENCODED_SUBJECT = r"%2Fsubject%2F(\d+)%2F"
-DETAIL_PREFIX = "https://book.portal.example/subject/"
-IMAGE_LINK = r"(https?://img\d+\.portal\.example/view/subject/[lms]/public/[a-zA-Z0-9]+\.(?:jpg|png|webp))"
-
 # Shorter paragraphs, attributions and bracketed headings are not part of a description.
 MIN_PARAGRAPH_LENGTH = 5
 NOT_PROSE = "^(--|【)"
 MAX_PARAGRAPHS = 5
 
 
+class Layout(NamedTuple):
+    """The patterns by which a site's pages are read. The defaults are the book portal's."""
+
+    # Where a detail page keeps each part of a book's record.
+    title: str = r'<span property="v:itemreviewed">([^<]+)</span>'
+    info_block: str = r'(?is)<div id="info"[^>]*>(.*?)</div>'
+    author_link: str = rf'(?i)<a{SPACE}[^>]*href="/author/[^"]*"[^>]*>([^<]+)</a>'
+    intro_block: str = r'(?s)<div class="intro">(.*?)</div>'
+    paragraph: str = r"(?is)<p>(.*?)</p>"
+    cover_link: str = r'(?is)<div id="mainpic"[^>]*>.*?<a class="nbg"[^>]*href="([^"]+)"'
+    sharing_text: str = (
+        rf"""(?i)<meta{SPACE}[^>]*(?:property|name)=["']og:description["']"""
+        r"""[^>]*content=["']([^"']*)["'][^>]*>"""
+    )
+    # What a search page links to: redirects, detail pages (plain or percent-encoded) and images.
+    redirect_link: str = r'href="https://www\.portal\.example/link2/\?url=([^&"]+)'
+    detail_link: str = r"(https?://book\.portal\.example/subject/\d+/)"
+    encoded_subject: str = r"%2Fsubject%2F(\d+)%2F"
+    detail_prefix: str = "https://book.portal.example/subject/"
+    image_link: str = (
+        r"(https?://img\d+\.portal\.example/view/subject/[lms]/public/[a-zA-Z0-9]+\.(?:jpg|png|webp))"
+    )
+
+
+PORTAL = Layout()
+
+
 def snippet(html: ColumnOrName) -> Column:
     """Markup as plain text that fits a book's description; null if no text is left."""
     return non_empty(shorten(plain_text(html), SNIPPET_LENGTH))
 
 
-def page_snippets(spark: SparkSession, source: Folders) -> DataFrame:
+def page_snippets(spark: SparkSession, source: Folders, max_length: int = SNIPPET_LENGTH) -> DataFrame:
     """Every stored web page, cleaned whole and then cut to a snippet of at most 300 characters."""
-    texts = read_table(spark, source, "pages").select("page_id", plain_text(or_empty("html")).alias("text"))
-    was_cut = F.length("text") > SNIPPET_LENGTH
-    return texts.select("page_id", shorten("text", SNIPPET_LENGTH).alias("snippet"), was_cut.alias("was_cut"))
+    pages = spread(read_table(spark, source, "pages"), "page_id")
+    return pages.withColumn("text", plain_text(or_empty("html"))).select(
+        "page_id",
+        shorten("text", max_length).alias("snippet"),
+        (F.length("text") > max_length).alias("was_cut"),
+    )
 
 
-def page_descriptions(responses: DataFrame) -> DataFrame:
-    """The short ``description`` of each detail page, and where it was ``found_in``.
+def description_places(page: ColumnOrName, layout: Layout = PORTAL) -> dict[str, Column]:
+    """The description that each place on a detail page gives, best first.
 
     Where a page has several intro blocks, the first is a teaser and the second the full text.
     """
-    pages = of_kind(responses, "portal_page").select(
-        "response_id",
-        "url",
-        F.try_element_at(F.slice(all_groups("payload", INTRO_BLOCK), 1, 2), F.lit(-1)).alias("intro"),
-        F.regexp_extract("payload", SHARE_DESCRIPTION, 1).alias("meta"),
+    second_or_only = F.try_element_at(F.slice(all_groups(page, layout.intro_block), 1, 2), F.lit(-1))
+    sharing_text = strip(decode_entities(F.regexp_extract(page, layout.sharing_text, 1)))
+    return {"intro": snippet(second_or_only), "meta": non_empty(sharing_text)}
+
+
+def page_descriptions(responses: DataFrame, layout: Layout = PORTAL) -> DataFrame:
+    """The short ``description`` of each detail page, and the place that it was ``found_in``."""
+    places = description_places("payload", layout)
+    found_in = derive_tier({place: F.isnotnull(place) for place in places})
+    return (
+        of_kind(responses, "portal_page")
+        .withColumns(places)
+        .select("response_id", "url", F.coalesce(*places).alias("description"), found_in.alias("found_in"))
     )
-    texts = pages.withColumns({"intro": snippet("intro"), "meta": non_empty(strip(decode_entities("meta")))})
-    found_in = F.when(F.isnotnull("intro"), "intro").when(F.isnotnull("meta"), "meta")
-    return texts.select("response_id", "url", F.coalesce("intro", "meta").alias("description"), found_in.alias("found_in"))
 
 
 def portal_page_descriptions(spark: SparkSession, source: Folders) -> DataFrame:
@@ -69,23 +99,29 @@ def portal_page_descriptions(spark: SparkSession, source: Folders) -> DataFrame:
     return page_descriptions(read_responses(spark, source))
 
 
-def _longest(texts: Column) -> Column:
-    return F.aggregate(texts, F.lit(""), lambda best, text: F.when(F.length(text) > F.length(best), text).otherwise(best))
+def _longer(best: Column, text: Column) -> Column:
+    return F.when(F.length(text) > F.length(best), text).otherwise(best)
 
 
-def page_records(responses: DataFrame) -> DataFrame:
+def _is_prose(paragraph: Column) -> Column:
+    return (F.length(paragraph) >= MIN_PARAGRAPH_LENGTH) & ~paragraph.rlike(NOT_PROSE)
+
+
+def page_records(responses: DataFrame, layout: Layout = PORTAL) -> DataFrame:
     """The ``title``, ``author``, ``description`` and ``cover_url`` on each detail page; entities stay."""
-    authors = F.transform(all_groups(F.regexp_extract("payload", INFO_BLOCK, 1), AUTHOR_LINK), tidy)
-    intro = _longest(all_groups("payload", f"(?i){INTRO_BLOCK}"))
-    paragraphs = F.transform(all_groups(intro, PARAGRAPH), lambda html: tidy(replace_tags(html)))
-    prose = F.filter(paragraphs, lambda text: (F.length(text) >= MIN_PARAGRAPH_LENGTH) & ~text.rlike(NOT_PROSE))
+    info = F.regexp_extract("payload", layout.info_block, 1)
+    authors = F.array_distinct(F.array_remove(F.transform(all_groups(info, layout.author_link), tidy), ""))
+    longest_intro = F.aggregate(all_groups("payload", f"(?i){layout.intro_block}"), F.lit(""), _longer)
+    marked_up = all_groups(longest_intro, layout.paragraph)
+    paragraphs = F.transform(marked_up, lambda html: tidy(replace_tags(html)))
+    opening = F.slice(F.filter(paragraphs, _is_prose), 1, MAX_PARAGRAPHS)
     return of_kind(responses, "portal_page").select(
         "response_id",
         "url",
-        non_empty(tidy(F.regexp_extract("payload", TITLE, 1))).alias("title"),
-        non_empty(F.array_join(F.array_except(authors, F.lit([""])), "、")).alias("author"),
-        non_empty(F.array_join(F.slice(prose, 1, MAX_PARAGRAPHS), "\n")).alias("description"),
-        regex_feature("payload", COVER_LINK).alias("cover_url"),
+        non_empty(tidy(F.regexp_extract("payload", layout.title, 1))).alias("title"),
+        non_empty(F.array_join(authors, "、")).alias("author"),
+        non_empty(F.array_join(opening, "\n")).alias("description"),
+        regex_feature("payload", layout.cover_link).alias("cover_url"),
     )
 
 
@@ -94,22 +130,30 @@ def portal_page_records(spark: SparkSession, source: Folders) -> DataFrame:
     return page_records(read_responses(spark, source)).drop("url")
 
 
-def page_links(responses: DataFrame) -> DataFrame:
+def page_links(responses: DataFrame, layout: Layout = PORTAL) -> DataFrame:
     """Where each search page leads first.
 
     ``has_redirect`` says whether it has a result link, and ``redirect_url`` is that link's target unless it
     cannot be decoded. ``detail_url`` is the first detail page it names in any form, and ``image_url`` is
     its first cover in the large size.
     """
-    searches = of_kind(responses, "portal_search").withColumn("_target", regex_feature("payload", REDIRECT_LINK))
-    from_encoded = F.concat(F.lit(DETAIL_PREFIX), regex_feature("payload", ENCODED_SUBJECT), F.lit("/"))
-    return searches.select(
-        "response_id",
-        *SOUGHT,
-        F.isnotnull("_target").alias("has_redirect"),
-        decode_component("_target").alias("redirect_url"),
-        F.coalesce(regex_feature("payload", DETAIL_LINK), from_encoded).alias("detail_url"),
-        F.regexp_replace(regex_feature("payload", IMAGE_LINK), "/[ms]/public/", "/l/public/").alias("image_url"),
+    subject = regex_feature("payload", layout.encoded_subject)
+    detail_url = F.coalesce(
+        regex_feature("payload", layout.detail_link),
+        F.concat(F.lit(layout.detail_prefix), subject, F.lit("/")),
+    )
+    image_url = F.regexp_replace(regex_feature("payload", layout.image_link), "/[ms]/public/", "/l/public/")
+    return (
+        of_kind(responses, "portal_search")
+        .withColumn("target", regex_feature("payload", layout.redirect_link))
+        .select(
+            "response_id",
+            *SOUGHT,
+            F.isnotnull("target").alias("has_redirect"),
+            decode_component("target").alias("redirect_url"),
+            detail_url.alias("detail_url"),
+            image_url.alias("image_url"),
+        )
     )
 
 

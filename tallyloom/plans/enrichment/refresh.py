@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.functions.text import matches_wholly, strip
+from tallyloom.functions.text import matches_wholly
 from tallyloom.operators.joins import lookup
 from tallyloom.operators.maintain import refresh_placeholders
 from tallyloom.plans.enrichment.metadata import merge_metadata
-from tallyloom.plans.enrichment.responses import SOUGHT, read_responses
+from tallyloom.plans.enrichment.responses import SOUGHT, as_sought, read_responses
 from tallyloom.session import materialize
 from tallyloom.sources.stored import publish
 from tallyloom.sources.tables import Folders, read_table
@@ -17,13 +17,17 @@ REPORT_COLUMNS = ("book_id", "outcome", "cover_url", "sources", "confidence")
 
 
 def refresh_covers(books: DataFrame, responses: DataFrame) -> DataFrame:
-    """The catalog with its placeholders replaced, and each book's ``outcome``, ``sources`` and ``confidence``."""
+    """The catalog with placeholders replaced, and each book's ``outcome``, ``sources`` and ``confidence``."""
     is_placeholder = matches_wholly("cover_url", PLACEHOLDER)
-    found = merge_metadata(books.where(is_placeholder), books, responses).selectExpr(
-        "title AS query_title", "author AS query_author", "cover_url AS found", "sources", "confidence"
+    found = merge_metadata(books.where(is_placeholder), books, responses).select(
+        F.col("title").alias("query_title"),
+        F.col("author").alias("query_author"),
+        F.col("cover_url").alias("found"),
+        "sources",
+        "confidence",
     )
-    sought = books.withColumns({"query_title": strip("title"), "query_author": strip("author")})
-    refreshed = refresh_placeholders(lookup(sought, found, SOUGHT), "cover_url", "found", is_placeholder)
+    offered = lookup(as_sought(books), found, SOUGHT)
+    refreshed = refresh_placeholders(offered, "cover_url", "found", is_placeholder)
     skipped = F.col("outcome") == "skipped"
     return refreshed.select(
         *books.columns,
@@ -35,14 +39,16 @@ def refresh_covers(books: DataFrame, responses: DataFrame) -> DataFrame:
 
 def cover_refresh(spark: SparkSession, source: Folders) -> DataFrame:
     """Every book's cover after placeholders are replaced from the providers or from the catalog itself."""
-    return refresh_covers(read_table(spark, source, "books"), read_responses(spark, source)).select(*REPORT_COLUMNS)
+    refreshed = refresh_covers(read_table(spark, source, "books"), read_responses(spark, source))
+    return refreshed.select(*REPORT_COLUMNS)
 
 
 def run_cover_refresh(spark: SparkSession, source: Folders, output: str) -> dict:
-    """Store ``cover_outcomes`` and, only if a cover changed, a new snapshot of ``books``. Reports the counts."""
+    """Store ``cover_outcomes`` and, only if a cover changed, a new snapshot of ``books``; report counts."""
     books = read_table(spark, source, "books")
     refreshed = materialize(refresh_covers(books, read_responses(spark, source)))
-    counts = refreshed.selectExpr("count_if(outcome = 'updated') AS updated", "count(*) AS total").first()
+    updated = F.count_if(F.col("outcome") == "updated")
+    counts = refreshed.agg(updated.alias("updated"), F.count("*").alias("total")).first()
     publish(output, cover_outcomes=refreshed.select(*REPORT_COLUMNS))
     if counts.updated:
         publish(output, books=refreshed.select(*books.columns))

@@ -5,7 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.functions.json_values import allow_repeated_keys
+from tallyloom.functions.text import strip
 from tallyloom.operators.ordering import latest_n
+from tallyloom.operators.skew import spread
 from tallyloom.sources.tables import Folders, read_table
 
 # The columns that say which book a search or cover was fetched for.
@@ -14,7 +17,14 @@ SOUGHT = ("query_title", "query_author")
 
 def read_responses(spark: SparkSession, source: Folders) -> DataFrame:
     """The successful responses; error pages and timeouts never count."""
-    return read_table(spark, source, "fetched_responses").where(F.col("http_status") == 200)
+    allow_repeated_keys(spark)
+    responses = spread(read_table(spark, source, "fetched_responses"), "response_id")
+    return responses.where(F.col("http_status") == 200)
+
+
+def as_sought(books: DataFrame) -> DataFrame:
+    """Add the ``SOUGHT`` columns that a search for each book's title and author would have."""
+    return books.withColumns({"query_title": strip("title"), "query_author": strip("author")})
 
 
 def of_kind(responses: DataFrame, *kinds: str) -> DataFrame:
@@ -23,5 +33,5 @@ def of_kind(responses: DataFrame, *kinds: str) -> DataFrame:
 
 
 def newest(responses: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The last response fetched for each key."""
+    """The last response fetched for each key. Extract what is needed first, so no payload is shuffled."""
     return latest_n(responses, keys, ["response_id"])

@@ -4,30 +4,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.categories import first_failure
-from tallyloom.functions.text import strip
 from tallyloom.operators.joins import lookup
 from tallyloom.plans.enrichment.pages import page_links, page_records
-from tallyloom.plans.enrichment.responses import SOUGHT, newest, read_responses
+from tallyloom.plans.enrichment.responses import SOUGHT, as_sought, newest, read_responses
 from tallyloom.sources.stored import publish
 from tallyloom.sources.tables import Folders, read_requests
 
-# Each step on the way to a suggestion, by the outcome given when it fails.
-STEPS = {
-    "invalid": "query_title != '' AND query_author != ''",
-    "no_search": "has_redirect IS NOT NULL",
-    "no_link": "has_redirect",
-    "bad_link": "url IS NOT NULL",
-    "no_page": "response_id IS NOT NULL",
-    "unparsed": "title IS NOT NULL OR description IS NOT NULL",
-}
-
 
 def suggest_fields(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """Each request's ``outcome`` and, if that is ``suggested``, the four fields that its page gives."""
-    sought = requests.select("request_id", strip("title").alias("query_title"), strip("author").alias("query_author"))
-    searches = newest(page_links(responses), SOUGHT).select(*SOUGHT, "has_redirect", F.col("redirect_url").alias("url"))
-    followed = lookup(lookup(sought, searches, SOUGHT), newest(page_records(responses), ["url"]), ["url"])
-    judged = followed.withColumn("failure", first_failure({name: F.expr(step) for name, step in STEPS.items()}))
+    searches = newest(page_links(responses), SOUGHT).select(*SOUGHT, "has_redirect", "redirect_url")
+    pages = newest(page_records(responses), ["url"]).withColumnRenamed("url", "redirect_url")
+    sought = as_sought(requests).select("request_id", *SOUGHT)
+    followed = lookup(lookup(sought, searches, SOUGHT), pages, ["redirect_url"])
+    # Each step on the way to a suggestion, by the outcome given when it fails.
+    steps = {
+        "invalid": (F.col("query_title") != "") & (F.col("query_author") != ""),
+        "no_search": F.isnotnull("has_redirect"),
+        "no_link": F.col("has_redirect"),
+        "bad_link": F.isnotnull("redirect_url"),
+        "no_page": F.isnotnull("response_id"),
+        "unparsed": F.isnotnull("title") | F.isnotnull("description"),
+    }
+    judged = followed.withColumn("failure", first_failure(steps))
     fields = {
         "title": F.coalesce("title", "query_title"),
         "author": F.coalesce("author", "query_author"),
@@ -42,7 +41,7 @@ def suggest_fields(requests: DataFrame, responses: DataFrame) -> DataFrame:
 
 
 def book_page_suggestions(spark: SparkSession, source: Folders) -> DataFrame:
-    """For each book to be added, the fields on the page that its search links to first, or why there are none."""
+    """For each book to be added, the fields on the first page that its search links to, or why not."""
     requests = read_requests(spark, source, "book_requests", "add", columns=["title", "author"])
     return suggest_fields(requests, read_responses(spark, source))
 

@@ -8,7 +8,7 @@ from tallyloom.plans.funnels.campaigns import (
     funnel_sensitivity,
     funnel_what_if,
 )
-from tallyloom.plans.funnels.events import funnel_from_events
+from tallyloom.plans.funnels.events import funnel_from_events, funnel_step_delays
 from tallyloom.plans.funnels.report import funnel_report, run_funnel_report
 
 __all__ = [
@@ -19,6 +19,7 @@ __all__ = [
     "funnel_from_events",
     "funnel_report",
     "funnel_sensitivity",
+    "funnel_step_delays",
     "funnel_what_if",
     "run_funnel_report",
 ]

@@ -2,7 +2,7 @@
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.numbers import finite
@@ -19,14 +19,15 @@ FIRST_STEP_LIFT = 0.02
 DEAL_VALUE = 120_000
 
 
-def _by_campaign(spark: SparkSession, source: Folders) -> DataFrame:
-    return funnel.funnel_totals(read_table(spark, source, "funnel_days"), STAGES, ["campaign_id"])
+def _by_campaign(spark: SparkSession, source: Folders, **also: Column) -> DataFrame:
+    return funnel.funnel_totals(read_table(spark, source, "funnel_days"), STAGES, ["campaign_id"], **also)
 
 
 def funnel_campaign_metrics(spark: SparkSession, source: Folders) -> DataFrame:
     """Conversion, loss and retention at each stage, for every campaign and month."""
     keys = ["campaign_id", F.trunc("report_date", "month").alias("month_start")]
-    return funnel.funnel_metrics(funnel.funnel_totals(read_table(spark, source, "funnel_days"), STAGES, keys), STAGES)
+    months = funnel.funnel_totals(read_table(spark, source, "funnel_days"), STAGES, keys)
+    return funnel.funnel_metrics(months, STAGES)
 
 
 def funnel_bottlenecks(spark: SparkSession, source: Folders) -> DataFrame:
@@ -36,8 +37,9 @@ def funnel_bottlenecks(spark: SparkSession, source: Folders) -> DataFrame:
 
 def funnel_benchmark_gaps(spark: SparkSession, source: Folders) -> DataFrame:
     """Each channel's weekly step conversions against the 60% industry benchmark; weeks start on Monday."""
-    days = read_table(spark, source, "funnel_days").where("report_date IS NOT NULL AND channel != ''")
-    weeks = funnel.funnel_totals(days, STAGES, ["channel", F.trunc("report_date", "week").alias("week_start")])
+    is_placed = F.isnotnull("report_date") & (F.col("channel") != "")
+    keys = ["channel", F.trunc("report_date", "week").alias("week_start")]
+    weeks = funnel.funnel_totals(read_table(spark, source, "funnel_days").where(is_placed), STAGES, keys)
     return funnel.funnel_benchmark(weeks, BENCHMARK_RATE)
 
 
@@ -55,5 +57,5 @@ def funnel_sensitivity(spark: SparkSession, source: Folders) -> DataFrame:
 def funnel_economics(spark: SparkSession, source: Folders) -> DataFrame:
     """Each campaign's cost per payer and revenue, now and with two more points at the first step."""
     spend = F.zeroifnull(F.sum(finite("ad_spend")))
-    campaigns = funnel.funnel_totals(read_table(spark, source, "funnel_days"), STAGES, ["campaign_id"], spend=spend)
+    campaigns = _by_campaign(spark, source, spend=spend)
     return funnel.funnel_economics(campaigns, STEPS_TO["payments"] + 1, DEAL_VALUE, FIRST_STEP_LIFT)

@@ -1,37 +1,52 @@
 """Funnels built from the raw event log, in which a step counts only if taken after the one before."""
 
-from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.functions.times import date_of
-from tallyloom.operators import funnel
+from tallyloom.functions.times import MICROS_PER_SECOND, date_of, to_micros
+from tallyloom.operators.columns import stack
+from tallyloom.operators.funnel import funnel_metrics
+from tallyloom.operators.journeys import step_times
+from tallyloom.operators.quantiles import quantiles
+from tallyloom.session import materialize
 from tallyloom.sources.tables import Folders, read_table
 
 STEPS = ("visit", "register", "trial", "pay", "renew")
+DELAY_LEVELS = {"median_seconds": 0.5, "p90_seconds": 0.9}
 
 
 def step_events(events: DataFrame) -> DataFrame:
-    """The funnel steps taken by known visitors, with their time as ``at``."""
+    """The funnel steps taken by known visitors, with their kind as ``step`` and their time as ``at``."""
     steps = events.where(F.isnotnull("visitor_id") & F.col("event_kind").isin(*STEPS))
-    return steps.withColumnRenamed("occurred_at", "at")
+    return steps.withColumnsRenamed({"event_kind": "step", "occurred_at": "at"})
 
 
-def stages_reached(steps: DataFrame, entity: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
-    """A row for each stage that each entity reaches, with the ``carry`` columns of its first visit."""
-    first_step, *later_steps = (F.col("event_kind") == kind for kind in STEPS)
-    of_first_visit = [F.min_by(name, F.struct("at", "event_id")).alias(name) for name in carry]
-    entries = steps.where(first_step).groupBy(*entity).agg(F.min("at").alias("at"), *of_first_visit)
-    return funnel.funnel_from_events(entries, steps, entity, later_steps)
+def monthly_funnels(events: DataFrame) -> DataFrame:
+    """A funnel per month and campaign. A visitor's month stands alone, under its first visit's campaign."""
+    steps = step_events(events).withColumn("month_start", F.trunc(date_of("at"), "month"))
+    journeys = step_times(steps, ["visitor_id", "month_start"], STEPS, details=["event_id", "campaign_id"])
+    counts = F.array(*(F.count(f"{step}_at") for step in STEPS))
+    return journeys.groupBy("month_start", "campaign_id").agg(counts.alias("counts"))
 
 
 def funnel_from_events(spark: SparkSession, source: Folders) -> DataFrame:
     """The visitors who reach each stage in order within a month, by the campaign of their first visit."""
-    steps = step_events(read_table(spark, source, "site_events"))
-    steps = steps.withColumn("month_start", F.trunc(date_of("at"), "month"))
-    reached = stages_reached(steps, ["visitor_id", "month_start"], carry=["campaign_id"])
-    flags = {kind: (F.col("stage_idx") == index).cast("int") for index, kind in enumerate(STEPS, start=1)}
-    funnels = funnel.funnel_totals(reached.withColumns(flags), STEPS, ["month_start", "campaign_id"])
-    metrics = funnel.funnel_metrics(funnels, STEPS)
+    metrics = funnel_metrics(monthly_funnels(read_table(spark, source, "site_events")), STEPS)
     return metrics.select("month_start", "campaign_id", "stage_idx", "users", "conversion_pct")
+
+
+def funnel_step_delays(spark: SparkSession, source: Folders) -> DataFrame:
+    """How long the visitors who take each step need for it, which shows where a reminder would help."""
+    journeys = step_times(step_events(read_table(spark, source, "site_events")), ["visitor_id"], STEPS)
+    delays = stack(
+        {
+            "step_no": F.lit(step_no),
+            "step": F.lit(step),
+            "seconds": (to_micros(f"{step}_at") - to_micros(f"{before}_at")) / MICROS_PER_SECOND,
+        }
+        for step_no, (before, step) in enumerate(pairwise(STEPS), start=1)
+    )
+    taken = materialize(journeys.select(delays).where(F.isnotnull("seconds")))
+    return quantiles(taken, "seconds", ["step_no", "step"], DELAY_LEVELS).withColumnRenamed("n", "visitors")

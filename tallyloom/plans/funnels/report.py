@@ -34,7 +34,8 @@ def _payer_gains(site: DataFrame) -> DataFrame:
     cases = site.withColumns(scenarios).unpivot("counts", list(scenarios), "scenario", "replayed")
     stages = funnel.funnel_what_if(cases, F.col("replayed"))
     payers = stages.where(F.col("stage_idx") == STEPS_TO["payments"] + 1)
-    return payers.selectExpr("scenario", "users AS payers", "scenario_users AS scenario_payers", "gain", "gain_pct")
+    names = {"users": "payers", "scenario_users": "scenario_payers"}
+    return payers.select("scenario", *names, "gain", "gain_pct").withColumnsRenamed(names)
 
 
 def funnel_report(spark: SparkSession, source: Folders) -> DataFrame:

@@ -53,21 +53,28 @@ def learner_progress(spark: SparkSession, source: Folders) -> DataFrame:
     return progress.withColumnRenamed("done", "modules_done")
 
 
-def quiz_scoring(spark: SparkSession, source: Folders) -> DataFrame:
-    """Each learner's bias test: a point per bias shown in their latest answers, a tier and a first weak spot."""
-    answers = _events(spark, source, "quiz_answer").where(F.isnotnull("visitor_id") & F.col("selected").isin(*QUIZ_OPTIONS))
-    scores = response_scores(answers, "visitor_id", "item", "selected", ["occurred_at", "event_id"], QUIZ_KEY)
-    totals = scores.select("visitor_id", "answered", *BIASES, F.expr(" + ".join(BIASES)).alias("total"))
-    return totals.withColumns(
-        {
-            "tier": derive_tier({tier: F.col("total") <= most for tier, most in QUIZ_TIERS.items()}, "high"),
-            "first_bias": derive_tier({bias: F.col(bias) > 0 for bias in BIASES}),
-        }
+def grade_quiz(answers: DataFrame) -> DataFrame:
+    """Each learner's point per bias, with their ``total``, ``tier`` and ``first_bias``."""
+    choices = answers.withColumnsRenamed({"item": "question", "selected": "option"})
+    valid = choices.where(F.isnotnull("visitor_id") & F.col("option").isin(*QUIZ_OPTIONS))
+    total = sum(map(F.col, BIASES))
+    return response_scores(valid, "visitor_id", ["occurred_at", "event_id"], QUIZ_KEY).select(
+        "visitor_id",
+        "answered",
+        *BIASES,
+        total.alias("total"),
+        derive_tier({tier: total <= most for tier, most in QUIZ_TIERS.items()}, "high").alias("tier"),
+        derive_tier({bias: F.col(bias) > 0 for bias in BIASES}).alias("first_bias"),
     )
 
 
+def quiz_scoring(spark: SparkSession, source: Folders) -> DataFrame:
+    """Each learner's bias test: a point per bias shown in their latest answers, a tier and a weak spot."""
+    return grade_quiz(_events(spark, source, "quiz_answer"))
+
+
 def run_quiz_scoring(spark: SparkSession, source: Folders, output: str) -> None:
-    """Keep in ``quiz_results`` one result per learner who has answered every question, replacing their old one."""
+    """Keep in ``quiz_results`` the latest result of each learner who has answered every question."""
     finished = quiz_scoring(spark, source).where(F.col("answered") == len(QUIZ_KEY))
     StoredTable(spark, output, "quiz_results").upsert(finished, ["visitor_id"])
 
@@ -80,11 +87,12 @@ def recent_tool_history(spark: SparkSession, source: Folders) -> DataFrame:
 
 
 def decision_scorecard(spark: SparkSession, source: Folders) -> DataFrame:
-    """The weight of every saved decision check, by its reversibility, duration and reach, with warning flags."""
+    """The weight of every saved decision check, by reversibility, duration and reach, with warning flags."""
     checks = _saved_tools(spark, source, ["visitor_id", "params"]).where(F.col("item") == "decision-check")
     scored = checks.withColumn("score", scorecard(DECISION_POINTS, defaults={"params.reversibility": 0}))
-    one_way = F.expr("params.reversibility <=> 'no' OR params.duration <=> 'lifetime'")
-    is_trifle = F.expr("params.duration <=> 'week' AND params.reach <=> 'self'")
+    answer = F.col("params")
+    one_way = answer["reversibility"].eqNullSafe("no") | answer["duration"].eqNullSafe("lifetime")
+    is_trifle = answer["duration"].eqNullSafe("week") & answer["reach"].eqNullSafe("self")
     return scored.select(
         "event_id",
         "visitor_id",
@@ -97,7 +105,7 @@ def decision_scorecard(spark: SparkSession, source: Folders) -> DataFrame:
 
 
 def tool_outcome_summary(spark: SparkSession, source: Folders) -> DataFrame:
-    """For each tool, the mean, extremes and exact percentiles of its saved outcomes, and the share that are ruin."""
+    """The mean, extremes and exact percentiles of each tool's saved outcomes, and its share of ruin."""
     outcomes = _saved_tools(spark, source, ["outcome"]).dropna().drop("event_id")
     summary = outcome_summary(materialize(outcomes), "outcome", ["item"], failed=F.col("outcome") == 0)
     return summary.withColumnRenamed("failed_share", "ruin_share")

@@ -2,16 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyloom.functions.json_values import string_at
 from tallyloom.operators.ordering import first_n
 from tallyloom.sources.json_documents import json_array_scan
 from tallyloom.sources.tables import Folders, read_saved_files
 
 COURSE_MODULES = 7
+SAVED_MODULE = "struct<slug: string, title: string>"
 
 
 def read_module_titles(spark: SparkSession, source: Folders) -> DataFrame:
     """The ``title`` of each module ``slug``, as first listed in the saved module files."""
-    entries = json_array_scan(read_saved_files(spark, source, "modules"))
-    modules = entries.withColumns({name: string_at("entry", name) for name in ("slug", "title")})
-    return first_n(modules.dropna(subset=["slug", "title"]), ["slug"], ["file_id", "entry_no"]).select("slug", "title")
+    entries = json_array_scan(read_saved_files(spark, source, "modules"), SAVED_MODULE)
+    modules = entries.select("file_id", "entry_no", "entry.*").dropna()
+    return first_n(modules, ["slug"], ["file_id", "entry_no"]).select("slug", "title")

@@ -7,94 +7,118 @@ slugs are joined to the module titles and the blocks are put together again.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.functions.json_values import elements_at, integer_at, number_at, object_at, string_at, strings_of
+from tallyloom.functions import ColumnOrName
+from tallyloom.functions.json_values import as_integer, as_number, as_string
 from tallyloom.functions.text import non_empty, or_empty, strip, tidy
 from tallyloom.functions.times import date_of, parse_instant
 from tallyloom.operators.activity import entity_digest
 from tallyloom.operators.joins import lookup
+from tallyloom.operators.skew import broadcast_if_small
 from tallyloom.plans.learners.course import COURSE_MODULES, read_module_titles
-from tallyloom.plans.learners.states import BIAS_SCORES, read_states
+from tallyloom.plans.learners.states import read_states, usable
 from tallyloom.sources.stored import StoredTable
 from tallyloom.sources.tables import Folders
 
 UNKNOWN = "unknown"
+OPENING = f"""# My learning digest
+
+Saved on %s.
+
+## Progress
+
+%d of {COURSE_MODULES} modules completed."""
+REFLECTION = """ · %s
+
+**Question:** %s
+
+> %s"""
+DECISION = """
+### %s
+
+- Written: %s
+- Review on: %s
+- **Prediction%s:** %s
+- **Reasoning:** %s%s"""
 
 
 def _block(before: Column, slug: Column | None = None, after: Column | str = "") -> Column:
-    return F.struct(before.alias("before"), F.lit(slug).cast("string").alias("slug"), F.lit(after).alias("after"))
+    slug = F.lit(slug).cast("string")
+    return F.struct(before.alias("before"), slug.alias("slug"), F.lit(after).alias("after"))
 
 
-def _line(entry: Column, member: str) -> Column:
-    """A member on one line, so that what a learner typed cannot start a section of its own."""
-    return tidy(or_empty(string_at(entry, member)))
+def _line(text: Column) -> Column:
+    """Text on one line, so that what a learner typed cannot start a section of its own."""
+    return tidy(or_empty(text))
 
 
-def _day(entry: Column, member: str) -> Column:
-    return F.coalesce(date_of(parse_instant(string_at(entry, member))).cast("string"), F.lit(UNKNOWN))
+def _if_present(before: str, text: Column, after: str = "") -> Column:
+    return or_empty(F.concat(F.lit(before), text, F.lit(after)))
 
 
-def _objects(array: str) -> Column:
-    return F.filter(elements_at("document", array), lambda entry: F.isnotnull(object_at(entry)))
+def _day(instant: ColumnOrName) -> Column:
+    return F.coalesce(date_of(parse_instant(instant)).cast("string"), F.lit(UNKNOWN))
 
 
 def _reflection(entry: Column) -> Column:
-    quoted_answer = F.regexp_replace(strip(or_empty(string_at(entry, "answer"))), r"\r\n?|\n", "\n> ")
-    body = F.format_string(" · %s\n\n**Question:** %s\n\n> %s", _day(entry, "createdAt"), _line(entry, "question"), quoted_answer)
-    return _block(F.lit("\n### "), F.coalesce(string_at(entry, "moduleSlug"), F.lit(UNKNOWN)), body)
+    quoted_answer = F.regexp_replace(strip(or_empty(entry["answer"])), r"\r\n?|\n", "\n> ")
+    body = F.format_string(REFLECTION, _day(entry["createdAt"]), _line(entry["question"]), quoted_answer)
+    return _block(F.lit("\n### "), F.coalesce(entry["moduleSlug"], F.lit(UNKNOWN)), body)
 
 
 def _decision(entry: Column) -> Column:
-    chance = F.call_function("format_number", number_at(entry, "predictedProbability"), F.lit("0.##"))
+    chance = F.call_function("format_number", as_number(entry["predictedProbability"]), F.lit("0.##"))
     text = F.format_string(
-        "\n### %s\n\n- Written: %s\n- Review on: %s\n- **Prediction%s:** %s\n- **Reasoning:** %s%s",
-        _line(entry, "decision"),
-        _day(entry, "createdAt"),
-        _day(entry, "reviewAt"),
-        or_empty(F.concat(F.lit(" ("), chance, F.lit("%)"))),
-        _line(entry, "predictedOutcome"),
-        _line(entry, "reasoning"),
-        or_empty(F.concat(F.lit("\n- **Unknowns:** "), non_empty(_line(entry, "unknowns")))),
+        DECISION,
+        _line(entry["decision"]),
+        _day(entry["createdAt"]),
+        _day(as_string(entry["reviewAt"])),
+        _if_present(" (", chance, "%)"),
+        _line(entry["predictedOutcome"]),
+        _line(entry["reasoning"]),
+        _if_present("\n- **Unknowns:** ", non_empty(_line(entry["unknowns"]))),
     )
     return _block(text)
 
 
 def _score(pair: Column) -> Column:
-    hits = F.coalesce(integer_at(pair["value"]).cast("string"), F.lit(UNKNOWN))
-    return _block(F.format_string("- %s: %s", tidy(pair["key"]), hits))
+    hits = F.coalesce(as_integer(pair["value"]).cast("string"), F.lit(UNKNOWN))
+    return _block(F.format_string("- %s: %s", _line(pair["key"]), hits))
 
 
 def _section(heading: Column, blocks: str) -> Column:
     return F.when(F.size(blocks) > 0, F.concat(F.array(_block(heading)), blocks)).otherwise(F.array())
 
 
-def compose_digests(states: DataFrame, module_titles: DataFrame) -> DataFrame:
-    """The ``digest`` of each usable state. A module without a title is shown by its slug."""
-    completed = F.array_distinct(strings_of(elements_at("document", "completedModules")))
-    parts = states.where("problem IS NULL").withColumns(
-        {
-            "modules": F.transform(completed, lambda slug: _block(F.lit("- ✓ "), slug)),
-            "reflections": F.transform(_objects("reflections"), _reflection),
-            "decisions": F.transform(_objects("decisionJournal"), _decision),
-            "scores": F.transform(F.map_entries(object_at("document", BIAS_SCORES)), _score),
-        }
-    )
-    opening = F.format_string(
-        f"# My learning digest\n\nSaved on %s.\n\n## Progress\n\n%d of {COURSE_MODULES} modules completed.",
-        date_of("saved_at").cast("string"),
-        F.size("modules"),
-    )
-    taken_on = _day(F.col("document"), "biasResults.takenAt")
+def _blocks_of(states: DataFrame) -> DataFrame:
+    """The blocks of each state, numbered by ``place``."""
+    completed = F.array_distinct(F.array_compact("document.completedModules"))
+    sections = {
+        "modules": F.transform(completed, lambda slug: _block(F.lit("- ✓ "), slug)),
+        "reflections": F.transform(F.array_compact("document.reflections"), _reflection),
+        "decisions": F.transform(F.array_compact("document.decisionJournal"), _decision),
+        "scores": F.transform(F.map_entries("document.biasResults.scores"), _score),
+    }
+    tested_on = _day("document.biasResults.takenAt")
     blocks = F.concat(
-        F.array(_block(opening)),
+        F.array(_block(F.format_string(OPENING, date_of("saved_at").cast("string"), F.size("modules")))),
         "modules",
         _section(F.format_string("\n## Reflections (%d)", F.size("reflections")), "reflections"),
         _section(F.format_string("\n## Decisions (%d)", F.size("decisions")), "decisions"),
-        _section(F.format_string("\n## Bias scores\n\nTaken on %s.", taken_on), "scores"),
+        _section(F.format_string("\n## Bias scores\n\nTaken on %s.", tested_on), "scores"),
     )
-    rows = parts.select("file_id", "site_id", F.posexplode(blocks).alias("place", "block"))
-    titled = lookup(rows.select("file_id", "site_id", "place", "block.*"), module_titles, ["slug"])
-    texts = titled.withColumn("text", F.concat_ws("", "before", tidy(F.coalesce("title", "slug")), "after"))
-    return entity_digest(texts, ["file_id", "site_id"], "place", "text")
+    return (
+        states.withColumns(sections)
+        .withColumn("modules", F.coalesce("modules", F.array()))
+        .select("file_id", "site_id", F.posexplode(blocks).alias("place", "block"))
+        .select("file_id", "site_id", "place", "block.*")
+    )
+
+
+def compose_digests(states: DataFrame, module_titles: DataFrame) -> DataFrame:
+    """The ``digest`` of each usable state. A module without a title is shown by its slug."""
+    titled = lookup(_blocks_of(usable(states)), broadcast_if_small(module_titles), ["slug"])
+    text = F.concat_ws("", "before", tidy(F.coalesce("title", "slug")), "after")
+    return entity_digest(titled.withColumn("text", text), ["file_id", "site_id"], "place", "text")
 
 
 def learner_digest_export(spark: SparkSession, source: Folders) -> DataFrame:
@@ -102,7 +126,9 @@ def learner_digest_export(spark: SparkSession, source: Folders) -> DataFrame:
     return compose_digests(read_states(spark, source), read_module_titles(spark, source))
 
 
-def run_learner_digest_export(spark: SparkSession, source: Folders, output: str, as_files: bool = False) -> None:
+def run_learner_digest_export(
+    spark: SparkSession, source: Folders, output: str, as_files: bool = False
+) -> None:
     """Replace ``learner_digests``: a table, or with ``as_files`` a text file in a folder for each state."""
     digests, table = learner_digest_export(spark, source), StoredTable(spark, output, "learner_digests")
     if as_files:

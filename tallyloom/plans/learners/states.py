@@ -3,19 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.functions.json_values import (
-    elements_at,
-    integer_at,
-    is_unset,
-    number_at,
-    object_at,
-    string_at,
-    value_at,
-)
+from tallyloom.functions import all_of
+from tallyloom.functions.json_values import as_integer, as_number, as_string, is_unset
 from tallyloom.functions.text import strip
 from tallyloom.functions.times import days, parse_instant, whole_days_between
-from tallyloom.operators.columns import compute_once
-from tallyloom.operators.joins import lookup, unmatched
+from tallyloom.operators.columns import compute_once, explode_numbered
+from tallyloom.operators.joins import unmatched
 from tallyloom.operators.ordering import latest_n
 from tallyloom.session import materialize
 from tallyloom.sources.json_documents import versioned_json_scan
@@ -23,6 +16,18 @@ from tallyloom.sources.stored import StoredTable
 from tallyloom.sources.tables import Folders, read_saved_files
 
 STATE_VERSION = 1
+# The members of an exported state, with their schemas.
+STATE_MEMBERS = {
+    "completedModules": "array<string>",
+    "reflections": """array<struct<
+        id: string, moduleSlug: string, question: string, answer: string, createdAt: string>>""",
+    "biasResults": "struct<scores: map<string, variant>, takenAt: string>",
+    "toolHistory": "array<struct<toolSlug: string, params: variant, summary: string, savedAt: string>>",
+    "decisionJournal": """array<struct<
+        id: string, decision: string, predictedOutcome: string, predictedProbability: variant,
+        reasoning: string, unknowns: string, createdAt: string, reviewAt: variant>>""",
+    "lastVisitedAt": "string",
+}
 # The arrays of a state, by the column that gives their length.
 COUNTED_ARRAYS = {
     "modules_done": "completedModules",
@@ -30,7 +35,6 @@ COUNTED_ARRAYS = {
     "tool_entries": "toolHistory",
     "decisions": "decisionJournal",
 }
-BIAS_SCORES = "biasResults.scores"
 
 # A journal entry counts if each of these says something, and is due this long after writing by default.
 JOURNAL_TEXTS = ("decision", "predictedOutcome", "reasoning")
@@ -43,21 +47,29 @@ def read_states(spark: SparkSession, source: Folders) -> DataFrame:
 
     The files are those in the folder ``learner_state``, or else the saved files of that kind.
     """
-    return versioned_json_scan(read_saved_files(spark, source, "learner_state"), STATE_VERSION)
+    return versioned_json_scan(read_saved_files(spark, source, "learner_state"), STATE_MEMBERS, STATE_VERSION)
+
+
+def usable(states: DataFrame) -> DataFrame:
+    """The states that are well-formed and of this version."""
+    return states.where(F.isnull("problem"))
 
 
 def _entries(states: DataFrame, array: str) -> DataFrame:
-    entries = states.select("site_id", "file_id", "saved_at", F.posexplode(elements_at("document", array)).alias("entry_no", "entry"))
-    return entries.withColumn("entry_no", F.col("entry_no") + 1)
+    return explode_numbered(states, f"document.{array}", "entry_no", "entry")
 
 
-def _summaries(states: DataFrame) -> DataFrame:
-    scores = F.map_values(object_at("document", BIAS_SCORES))
-    measures = {name: F.size(elements_at("document", array)) for name, array in COUNTED_ARRAYS.items()}
+def summarise_states(states: DataFrame) -> DataFrame:
+    """Each state's ``status`` and, if it is imported, how much it holds."""
+    measures = {
+        name: F.zeroifnull(F.array_size(f"document.{array}")) for name, array in COUNTED_ARRAYS.items()
+    }
     measures["bias_hits"] = F.aggregate(
-        scores, F.lit(0).cast("bigint"), lambda total, score: F.try_add(total, F.zeroifnull(integer_at(score)))
+        F.map_values("document.biasResults.scores"),
+        F.lit(0).cast("bigint"),
+        lambda total, score: F.try_add(total, F.zeroifnull(as_integer(score))),
     )
-    measures["last_visited_at"] = string_at("document", "lastVisitedAt")
+    measures["last_visited_at"] = F.col("document.lastVisitedAt")
     return states.select(
         "file_id",
         "site_id",
@@ -69,56 +81,68 @@ def _summaries(states: DataFrame) -> DataFrame:
 def state_tables(states: DataFrame) -> dict[str, DataFrame]:
     """The nested records of usable states as five flat tables. Mistyped members become null."""
 
-    def text(member: str) -> Column:
-        return string_at("entry", member)
-
-    def time(member: str) -> Column:
-        return parse_instant(text(member))
-
     def table(array: str, **columns: Column) -> DataFrame:
-        return _entries(states, array).withColumns(columns).drop("saved_at", "entry")
+        return _entries(states, array).withColumns(columns).select("site_id", "file_id", "entry_no", *columns)
 
+    entry = F.col("entry")
     scores = states.select(
         "site_id",
         "file_id",
-        parse_instant(string_at("document", "biasResults.takenAt")).alias("taken_at"),
-        F.explode(object_at("document", BIAS_SCORES)).alias("bias", "hits"),
+        parse_instant("document.biasResults.takenAt").alias("taken_at"),
+        F.explode("document.biasResults.scores").alias("bias", "hits"),
     )
     return {
-        "learner_completions": table("completedModules", module_slug=string_at("entry")),
+        "learner_completions": table("completedModules", module_slug=entry),
         "learner_reflections": table(
             "reflections",
-            reflection_id=text("id"),
-            module_slug=text("moduleSlug"),
-            question=text("question"),
-            answer=text("answer"),
-            created_at=time("createdAt"),
+            reflection_id=entry["id"],
+            module_slug=entry["moduleSlug"],
+            question=entry["question"],
+            answer=entry["answer"],
+            created_at=parse_instant(entry["createdAt"]),
         ),
-        "learner_scores": scores.withColumn("hits", integer_at("hits")),
+        "learner_scores": scores.withColumn("hits", as_integer("hits")),
         "learner_tool_history": table(
             "toolHistory",
-            tool_slug=text("toolSlug"),
-            params=F.to_json(value_at("entry", "params")),
-            summary=text("summary"),
-            used_at=time("savedAt"),
+            tool_slug=entry["toolSlug"],
+            params=F.to_json(entry["params"]),
+            summary=entry["summary"],
+            used_at=parse_instant(entry["savedAt"]),
         ),
         "learner_decisions": table(
             "decisionJournal",
-            decision_id=text("id"),
-            decision=text("decision"),
-            predicted_outcome=text("predictedOutcome"),
-            predicted_probability=number_at("entry", "predictedProbability"),
-            reasoning=text("reasoning"),
-            unknowns=text("unknowns"),
-            created_at=time("createdAt"),
-            review_at=time("reviewAt"),
+            decision_id=entry["id"],
+            decision=entry["decision"],
+            predicted_outcome=entry["predictedOutcome"],
+            predicted_probability=as_number(entry["predictedProbability"]),
+            reasoning=entry["reasoning"],
+            unknowns=entry["unknowns"],
+            created_at=parse_instant(entry["createdAt"]),
+            review_at=parse_instant(as_string(entry["reviewAt"])),
         ),
     }
 
 
 def learner_state_import(spark: SparkSession, source: Folders) -> DataFrame:
     """Every exported state as ``imported``, with what it holds, or as ``malformed`` or ``wrong_version``."""
-    return _summaries(read_states(spark, source))
+    return summarise_states(read_states(spark, source))
+
+
+def _quarantine(table: StoredTable, states: DataFrame) -> None:
+    rejected = states.where(F.isnotnull("problem")).select("site_id", "file_id", "problem", "payload")
+    unseen = unmatched(rejected, table.read_or_empty(rejected.schema), ["site_id", "file_id"])
+    if not (table.exists() and unseen.isEmpty()):
+        table.append(unseen)
+
+
+def _newer_than_stored(index: StoredTable, states: DataFrame) -> DataFrame:
+    """Each site's newest usable export, unless its stored state came from that file or a later one."""
+    stored = index.read_or_empty("site_id bigint, file_id bigint")
+    return (
+        latest_n(usable(states).drop("payload"), ["site_id"], ["file_id"])
+        .join(stored.select("site_id", F.col("file_id").alias("stored_id")), "site_id", "left")
+        .where(F.isnull("stored_id") | (F.col("file_id") > F.col("stored_id")))
+    )
 
 
 def run_learner_state_import(spark: SparkSession, source: Folders, output: str) -> None:
@@ -129,30 +153,33 @@ def run_learner_state_import(spark: SparkSession, source: Folders, output: str)
     adds nothing when repeated.
     """
     states = materialize(read_states(spark, source))
-    rejected = states.where("problem IS NOT NULL").select("site_id", "file_id", "problem", "payload")
-    quarantine = StoredTable(spark, output, "state_quarantine")
-    rejected = unmatched(rejected, quarantine.read_or_empty(rejected.schema), ["site_id", "file_id"])
-    if not (quarantine.exists() and rejected.isEmpty()):
-        quarantine.append(rejected)
+    _quarantine(StoredTable(spark, output, "state_quarantine"), states)
 
     index = StoredTable(spark, output, "learner_states")
-    stored = index.read_or_empty("site_id bigint, file_id bigint").selectExpr("site_id", "file_id AS stored_id")
-    newest = latest_n(states.where("problem IS NULL").drop("payload"), ["site_id"], ["file_id"])
-    newer = materialize(lookup(newest, stored, ["site_id"]).where("stored_id IS NULL OR file_id > stored_id"))
+    newer = materialize(_newer_than_stored(index, states))
     if index.exists() and newer.isEmpty():
         return
-    for name, rows in {**state_tables(newer), "learner_states": _summaries(newer)}.items():
+    for name, rows in {**state_tables(newer), "learner_states": summarise_states(newer)}.items():
         table = StoredTable(spark, output, name)
         table.replace(unmatched(table.read_or_empty(rows.schema), newer, ["site_id"]).unionByName(rows))
 
 
+def reviews_due(states: DataFrame, now: Column) -> DataFrame:
+    """The journal entries of usable states whose ``review_at`` has come, with their ``days_overdue``."""
+    says_something = all_of(F.length(strip(f"entry.{name}")) >= MIN_JOURNAL_LENGTH for name in JOURNAL_TEXTS)
+    by_default = parse_instant("entry.createdAt") + days(DEFAULT_REVIEW_DAYS)
+    as_chosen = parse_instant(as_string("entry.reviewAt"))
+    review_at = F.when(is_unset("entry.reviewAt"), by_default).otherwise(as_chosen)
+    entries = compute_once(_entries(states, "decisionJournal").where(says_something), "review_at", review_at)
+    return entries.where(F.col("review_at") <= now).select(
+        "file_id",
+        "entry_no",
+        strip("entry.decision").alias("decision"),
+        "review_at",
+        whole_days_between("review_at", now).alias("days_overdue"),
+    )
+
+
 def decision_reviews_due(spark: SparkSession, source: Folders) -> DataFrame:
-    """The journal decisions whose review date had come when the state was saved, and how overdue they were."""
-    entries = _entries(read_states(spark, source).where("problem IS NULL"), "decisionJournal")
-    by_default = parse_instant(string_at("entry", "createdAt")) + days(DEFAULT_REVIEW_DAYS)
-    review_at = F.when(is_unset("entry", "reviewAt"), by_default).otherwise(parse_instant(string_at("entry", "reviewAt")))
-    due = compute_once(entries, "review_at", review_at).where("review_at <= saved_at")
-    for member in JOURNAL_TEXTS:
-        due = due.withColumn(member, strip(string_at("entry", member))).where(F.length(member) >= MIN_JOURNAL_LENGTH)
-    overdue = whole_days_between("review_at", "saved_at").alias("days_overdue")
-    return due.select("file_id", "entry_no", "decision", "review_at", overdue)
+    """The journal decisions that were due for review when the state was saved, and how overdue they were."""
+    return reviews_due(usable(read_states(spark, source)), now=F.col("saved_at"))

@@ -3,13 +3,20 @@
 from tallyloom.plans.members.accounts import account_lookup, member_public_view
 from tallyloom.plans.members.admins import admin_account_upsert, run_admin_account_upsert
 from tallyloom.plans.members.registration import member_registration, run_member_registration
-from tallyloom.plans.members.reset_codes import reset_code_audit, run_reset_code_audit
+from tallyloom.plans.members.reset_codes import (
+    code_lifecycle,
+    resend_cooldown,
+    reset_code_audit,
+    run_reset_code_audit,
+)
 
 __all__ = [
     "account_lookup",
     "admin_account_upsert",
+    "code_lifecycle",
     "member_public_view",
     "member_registration",
+    "resend_cooldown",
     "reset_code_audit",
     "run_admin_account_upsert",
     "run_member_registration",

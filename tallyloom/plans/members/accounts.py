@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.functions.categories import derive_tier
 from tallyloom.functions.text import SPACE, fold, matches_wholly, or_empty
 from tallyloom.operators.clean import public_view
 from tallyloom.operators.lookups import Match, identity_lookup
@@ -52,7 +53,8 @@ def with_new_members(members: DataFrame, requests: DataFrame, role: str) -> Data
 
 def member_public_view(spark: SparkSession, source: Folders) -> DataFrame:
     """The member table without its secrets, with flags for whether email and recovery are set up."""
-    members = read_table(spark, source, "members").withColumns({"email": or_empty("email"), "member_role": known_role()})
+    defaults = {"email": or_empty("email"), "member_role": known_role()}
+    members = read_table(spark, source, "members").withColumns(defaults)
     flags = {
         "email_configured": ["email"],
         "recovery_configured": ["recovery_question", "recovery_hash", "recovery_salt"],
@@ -70,8 +72,8 @@ def account_lookup(spark: SparkSession, source: Folders) -> DataFrame:
         members,
         match,
         prefer=F.asc("member_id"),
-        result=F.struct("member_id", "name_key"),
+        columns=["member_id", "name_key"],
         name="member",
     )
-    matched_by = F.when(F.col("member.name_key") == F.col("typed"), "username").when(F.isnotnull("member"), "email")
-    return found.select("request_id", "member.member_id", matched_by.alias("matched_by"))
+    fields = {"username": F.col("member.name_key") == F.col("typed"), "email": F.isnotnull("member")}
+    return found.select("request_id", "member.member_id", derive_tier(fields).alias("matched_by"))

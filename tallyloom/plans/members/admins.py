@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 from tallyloom.functions.text import fold, non_empty, strip
 from tallyloom.operators.clean import validate_records
 from tallyloom.operators.maintain import latest_values, upsert_patch
-from tallyloom.plans.members.accounts import ADMIN, identity_rules, known_role, owners_of_names, with_new_members
+from tallyloom.plans.members.accounts import (
+    ADMIN,
+    identity_rules,
+    known_role,
+    owners_of_names,
+    with_new_members,
+)
 from tallyloom.session import materialize
 from tallyloom.sources.stored import publish
 from tallyloom.sources.tables import Folders, read_requests, read_table
@@ -15,26 +21,34 @@ DEFAULT_EMAIL_DOMAIN = "@example.com"
 
 
 def _checked_grants(spark: SparkSession, source: Folders) -> DataFrame:
-    grants = read_requests(spark, source, "member_requests", "make_admin", columns=["requested_at", "login_name", "email"])
-    named = grants.withColumn("username", strip("login_name")).drop("login_name")
-    email = fold(F.coalesce(non_empty("email"), F.concat("username", F.lit(DEFAULT_EMAIL_DOMAIN))))
-    return validate_records(named.withColumn("email", email), identity_rules(), "reason")
+    """The grants with a clean ``username`` and ``email``, and the ``reason`` for ignoring those invalid."""
+    columns = ["requested_at", "login_name", "email"]
+    default_email = F.concat("username", F.lit(DEFAULT_EMAIL_DOMAIN))
+    grants = (
+        read_requests(spark, source, "member_requests", "make_admin", columns=columns)
+        .withColumn("username", strip("login_name"))
+        .withColumn("email", fold(F.coalesce(non_empty("email"), default_email)))
+        .drop("login_name")
+    )
+    return validate_records(grants, identity_rules(), "reason")
 
 
 def apply_grants(members: DataFrame, grants: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The members after the valid grants, with ``promoted`` marking their targets, and the accounts to create.
+    """The members after the valid grants, with their targets marked ``promoted``, and the accounts to create.
 
     A name's last grant sets its email, and its first gives a new account its spelling.
     """
     first = F.min_by(F.struct("request_id", "requested_at", "username"), "request_id").alias("first")
-    by_name = grants.where("reason IS NULL").groupBy(F.lower("username").alias("name_key"))
-    by_name = by_name.agg(first, *latest_values(["email"], "request_id"))
-    targets = materialize(by_name.join(owners_of_names(members), "name_key", "left"))
-
-    patches = targets.where("member_id IS NOT NULL").select(
+    targets = materialize(
+        grants.where(F.isnull("reason"))
+        .groupBy(F.lower("username").alias("name_key"))
+        .agg(first, *latest_values(["email"], "request_id"))
+        .join(owners_of_names(members), "name_key", "left")
+    )
+    patches = targets.where(F.isnotnull("member_id")).select(
         "member_id", "new_email", F.lit(ADMIN).alias("new_member_role"), F.lit(True).alias("promoted")
     )
-    created = targets.where("member_id IS NULL").select("first.*", F.col("new_email").alias("email"))
+    created = targets.where(F.isnull("member_id")).select("first.*", F.col("new_email").alias("email"))
     return upsert_patch(members, patches, "member_id", ["email", "member_role"]), created
 
 
@@ -62,4 +76,5 @@ def run_admin_account_upsert(spark: SparkSession, source: Folders, output: str)
     members, grants = read_table(spark, source, "members"), materialize(_checked_grants(spark, source))
     patched, created = apply_grants(members, grants)
     patched = patched.withColumn("member_role", known_role()).select(*members.columns)
-    publish(output, ignored_grants=grants.where("reason IS NOT NULL"), members=with_new_members(patched, created, ADMIN))
+    ignored = grants.where(F.isnotnull("reason"))
+    publish(output, ignored_grants=ignored, members=with_new_members(patched, created, ADMIN))

@@ -16,11 +16,16 @@ CLASHES = {"name_key": "USERNAME_EXISTS", "email": "EMAIL_EXISTS"}
 
 
 def _read_sign_ups(spark: SparkSession, source: Folders) -> DataFrame:
-    return read_requests(spark, source, "member_requests", "register", columns=["requested_at", "login_name", "email"])
+    columns = ["requested_at", "login_name", "email"]
+    return read_requests(spark, source, "member_requests", "register", columns=columns)
 
 
-def judge_sign_ups(sign_ups: DataFrame, members: DataFrame) -> DataFrame:
-    """Each sign-up with its cleaned ``username`` and ``email``, and its ``outcome``."""
+def judge_sign_ups(sign_ups: DataFrame, members: DataFrame, ignore_case: bool = True) -> DataFrame:
+    """Each sign-up with its cleaned ``username`` and ``email``, and its ``outcome``.
+
+    Without ``ignore_case``, usernames that differ in case are different names. Emails never are.
+    """
+    name_key = F.lower("username") if ignore_case else F.col("username")
     cleaned = sign_ups.select(
         "request_id",
         "requested_at",
@@ -28,19 +33,22 @@ def judge_sign_ups(sign_ups: DataFrame, members: DataFrame) -> DataFrame:
         or_empty(fold("email")).alias("email"),
     )
     checked = materialize(validate_records(cleaned, identity_rules(), "outcome"))
-    valid = checked.where("outcome IS NULL").withColumn("name_key", F.lower("username"))
-    in_use = members.select(F.lower("username").alias("name_key"), fold("email").alias("email"))
-    decided = insert_unique(in_use, valid, "request_id", CLASHES).withColumn("outcome", F.coalesce("clash", F.lit(ACCEPTED)))
-    return checked.where("outcome IS NOT NULL").unionByName(decided.select(*checked.columns))
+    valid = checked.where(F.isnull("outcome")).withColumn("name_key", name_key)
+    in_use = members.select(name_key.alias("name_key"), fold("email").alias("email"))
+    decided = insert_unique(in_use, valid, "request_id", CLASHES).select(
+        *cleaned.columns, F.coalesce("clash", F.lit(ACCEPTED)).alias("outcome")
+    )
+    return checked.where(F.isnotnull("outcome")).unionByName(decided)
 
 
 def member_registration(spark: SparkSession, source: Folders) -> DataFrame:
-    """Every sign-up, accepted if it is valid and neither a member nor an earlier acceptance has its name or email."""
-    return judge_sign_ups(_read_sign_ups(spark, source), read_table(spark, source, "members")).drop("requested_at")
+    """Every sign-up, accepted if it is valid and no member or earlier acceptance has its name or email."""
+    judged = judge_sign_ups(_read_sign_ups(spark, source), read_table(spark, source, "members"))
+    return judged.drop("requested_at")
 
 
 def run_member_registration(spark: SparkSession, source: Folders, output: str) -> None:
-    """Store ``refused_sign_ups`` with their reason, and a snapshot of ``members`` with the accepted ones added.
+    """Store ``refused_sign_ups`` with their reason, and a snapshot of ``members`` with the others added.
 
     A rerun adds nobody twice: from the same members it gives the same snapshot, and from the new snapshot
     it finds every name taken.

@@ -1,13 +1,16 @@
-"""An audit of password-reset traffic. It reads no code, password or recovery secret.
+"""Audits of password-reset traffic. They read no code, password or recovery secret.
 
-A member holds at most one code. It can be sent again after a minute, lasts ten minutes and locks on the
+An account holds at most one code. It can be sent again after a minute, lasts ten minutes and locks on the
 third wrong attempt. Using, expiring or locking it clears the code, and the cooldown with it.
 """
 
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.functions.text import strip
+from tallyloom.functions.text import fold, strip
 from tallyloom.functions.times import MICROS_PER_SECOND, from_micros
 from tallyloom.operators.joins import lookup
 from tallyloom.operators.replay import code_events, final_codes, replay_codes
@@ -21,40 +24,104 @@ REQUEST_KIND, REDEEM_KIND = "code_request", "code_redeem"
 RESET_RULES = CodeRules(cooldown_seconds=60, lifetime_seconds=600, max_failures=3)
 
 
-def reset_events(requests: DataFrame, account: str) -> DataFrame:
-    """Code requests and redemptions as the events of the account in the given column."""
+def _read_traffic(spark: SparkSession, source: Folders, kinds: Sequence[str]) -> DataFrame:
+    columns = ["request_kind", "requested_at", "login_name", "code_ok"]
+    return read_requests(spark, source, "member_requests", *kinds, columns=columns)
+
+
+def _events(requests: DataFrame, account: str) -> DataFrame:
     is_request = F.col("request_kind") == REQUEST_KIND
     return code_events(requests, account, "request_id", "requested_at", is_request, F.col("code_ok"))
 
 
 def _member_traffic(spark: SparkSession, source: Folders) -> DataFrame:
-    columns = ["request_kind", "requested_at", "login_name", "code_ok"]
-    requests = read_requests(spark, source, "member_requests", REQUEST_KIND, REDEEM_KIND, columns=columns)
+    """The requests and redemptions, each with the ``member_id`` of the name typed, if there is one."""
+    requests = _read_traffic(spark, source, [REQUEST_KIND, REDEEM_KIND])
     named = requests.withColumn("name_key", F.lower(strip("login_name")))
     traffic = lookup(named, owners_of_names(read_table(spark, source, "members")), ["name_key"])
     return materialize(traffic.drop("login_name", "name_key"))
 
 
 def _audit(traffic: DataFrame, judged: DataFrame) -> DataFrame:
-    known = judged.selectExpr("event_id AS request_id", "account AS member_id", "outcome", "wait_seconds", "attempts_left")
-    unknown = traffic.where("member_id IS NULL").select("request_id", F.lit("user_not_found").alias("outcome"))
-    return known.unionByName(unknown, allowMissingColumns=True)
+    known = judged.select(
+        F.col("event_id").alias("request_id"),
+        F.col("account").alias("member_id"),
+        "outcome",
+        "wait_seconds",
+        "attempts_left",
+    )
+    unknown = traffic.where(F.isnull("member_id")).withColumn("outcome", F.lit("user_not_found"))
+    return known.unionByName(unknown.select("request_id", "outcome"), allowMissingColumns=True)
 
 
-def reset_code_audit(spark: SparkSession, source: Folders) -> DataFrame:
+def reset_code_audit(spark: SparkSession, source: Folders, rules: CodeRules = RESET_RULES) -> DataFrame:
     """The outcome of every code request and redemption, replayed per member in order of arrival."""
     traffic = _member_traffic(spark, source)
-    return _audit(traffic, replay_codes(reset_events(traffic, "member_id"), RESET_RULES))
+    return _audit(traffic, replay_codes(_events(traffic, "member_id"), rules))
 
 
-def run_reset_code_audit(spark: SparkSession, source: Folders, output: str) -> None:
-    """Store the outcomes as ``reset_audit``, and the times and failures of the codes still held as ``held_codes``."""
+def run_reset_code_audit(
+    spark: SparkSession, source: Folders, output: str, rules: CodeRules = RESET_RULES
+) -> None:
+    """Store the outcomes as ``reset_audit``, and the times and failures of live codes as ``held_codes``."""
     traffic = _member_traffic(spark, source)
-    judged = materialize(replay_codes(reset_events(traffic, "member_id"), RESET_RULES))
-    held = final_codes(judged).where("code IS NOT NULL").select(
+    judged = materialize(replay_codes(_events(traffic, "member_id"), rules))
+    issued_at = F.col("code.issued_at")
+    held = final_codes(judged).where(F.isnotnull("code"))
+    held_codes = held.select(
         F.col("account").alias("member_id"),
-        from_micros("code.issued_at").alias("issued_at"),
-        from_micros(F.col("code.issued_at") + RESET_RULES.lifetime_seconds * MICROS_PER_SECOND).alias("expires_at"),
+        from_micros(issued_at).alias("issued_at"),
+        from_micros(issued_at + rules.lifetime_seconds * MICROS_PER_SECOND).alias("expires_at"),
         "code.failures",
     )
-    publish(output, reset_audit=_audit(traffic, judged), held_codes=held)
+    publish(output, reset_audit=_audit(traffic, judged), held_codes=held_codes)
+
+
+class CodePolicy(NamedTuple):
+    """One of the rules on its own, applied to names as typed, whether a member has them or not.
+
+    It says which ``kinds`` of request it judges, by which ``rules``, and what it will ``report`` of them.
+    A batch query and a stream that share a policy give the same result.
+    """
+
+    kinds: Sequence[str]
+    rules: CodeRules
+    report: Callable[[DataFrame], DataFrame]
+
+    def events(self, requests: DataFrame) -> DataFrame:
+        """The requests that the policy judges, in the shape that ``replay_codes`` takes."""
+        judged_kinds = requests.where(F.col("request_kind").isin(*self.kinds))
+        return _events(judged_kinds.withColumn("account", fold("login_name")), "account")
+
+    def replay(self, spark: SparkSession, source: Folders) -> DataFrame:
+        """The report on the whole log."""
+        events = materialize(self.events(_read_traffic(spark, source, self.kinds)))
+        return self.report(replay_codes(events, self.rules))
+
+
+def _resend_decisions(judged: DataFrame) -> DataFrame:
+    return judged.select(
+        F.col("event_id").alias("request_id"),
+        "account",
+        (F.col("outcome") == "sent").alias("accepted"),
+        F.zeroifnull("wait_seconds").alias("wait_seconds"),
+    )
+
+
+def _redemptions(judged: DataFrame) -> DataFrame:
+    redemptions = judged.where(~F.col("is_request")).withColumnRenamed("event_id", "request_id")
+    return redemptions.select("request_id", "account", "outcome", "issued_by", "attempts_left")
+
+
+COOLDOWN = CodePolicy([REQUEST_KIND], RESET_RULES, _resend_decisions)
+LIFECYCLE = CodePolicy([REQUEST_KIND, REDEEM_KIND], RESET_RULES._replace(cooldown_seconds=None), _redemptions)
+
+
+def resend_cooldown(spark: SparkSession, source: Folders) -> DataFrame:
+    """The logged code requests throttled to one a minute per account, as the stream would have done."""
+    return COOLDOWN.replay(spark, source)
+
+
+def code_lifecycle(spark: SparkSession, source: Folders) -> DataFrame:
+    """The logged redemptions labelled used, invalid, locked, expired or not found, as the stream would."""
+    return LIFECYCLE.replay(spark, source)

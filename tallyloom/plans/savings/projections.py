@@ -68,23 +68,24 @@ def growth_decade_table(spark: SparkSession, source: Folders) -> DataFrame:
 
 
 def growth_milestones(spark: SparkSession, source: Folders) -> DataFrame:
-    """The year in which each account doubles, that in which its gain reaches its principal, and its last decade."""
+    """When each account doubles, when its gain reaches its principal, and what its last decade adds."""
     principal = F.col("principal")
-    conditions = {
+    milestones = {
         "double_year": lambda year: growth.balance(year) >= principal * 2 - SHORTFALL,
         "gain_year": lambda year: growth.balance(year) - growth.invested(year) >= principal - SHORTFALL,
     }
-    milestones = growth.series_milestones(_accounts(spark, source), ["account_id"], conditions, DECADE)
-    return milestones.withColumnRenamed("recent_change", "last_decade_change")
+    longest_term = LIMITS["term_years"].highest
+    found = growth.series_milestones(_accounts(spark, source), milestones, DECADE, longest_term)
+    return found.select("account_id", *milestones, F.col("recent_change").alias("last_decade_change"))
 
 
 def growth_summary(spark: SparkSession, source: Folders) -> DataFrame:
-    """Each segment's final value, its multiple, its shares of principal, deposits and gain, and doubling time."""
+    """Each segment's final value and multiple, what that value is made of, and its doubling time."""
     return growth.growth_totals(_accounts(spark, source), ["segment"])
 
 
 def contribution_plans(spark: SparkSession, source: Folders) -> DataFrame:
-    """For every account: saving monthly, for only the first ten of forty years, or for only the last thirty."""
+    """For every account: saving monthly, in only the first ten of forty years, or in only the last thirty."""
     rate, yearly = F.col("annual_rate"), F.col("annual_contribution")
     late_years = SAVING_LIFE_YEARS - EARLY_YEARS
     # Monthly deposits are made at the end of their period. Yearly ones are made at its start, so even
@@ -98,7 +99,7 @@ def contribution_plans(spark: SparkSession, source: Folders) -> DataFrame:
 
 
 def rate_scenarios(spark: SparkSession, source: Folders) -> DataFrame:
-    """What each segment's principal comes to after fees, after inflation or as a debt, against the baseline."""
+    """What each segment's principal comes to after fees, after inflation or as a debt, against a baseline."""
     rate = F.col("annual_rate")
     rates = {
         "baseline": rate,

@@ -1,9 +1,9 @@
 """Saved catalogs, each one JSON array of books."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.functions.json_values import string_at
+from tallyloom.functions import none_null
 from tallyloom.operators.ordering import latest_n
 from tallyloom.sources.json_documents import json_array_scan
 from tallyloom.sources.tables import Folders, read_saved_files
@@ -16,6 +16,12 @@ BOOK_MEMBERS = {
     "description": "description",
     "cover_url": "coverUrl",
 }
+SAVED_BOOK = "struct<id: string, title: string, author: string, description: string, coverUrl: string>"
+
+
+def is_whole_book(entry: Column) -> Column:
+    """Whether a saved book has all five members."""
+    return none_null(entry[member] for member in BOOK_MEMBERS.values())
 
 
 def newest_per_site(spark: SparkSession, source: Folders, kind: str) -> DataFrame:
@@ -23,13 +29,20 @@ def newest_per_site(spark: SparkSession, source: Folders, kind: str) -> DataFram
     return latest_n(read_saved_files(spark, source, kind), ["site_id"], ["file_id"])
 
 
+def scan_book_lists(files: DataFrame) -> DataFrame:
+    """Each entry's five fields and its ``problem``: ``bad_entry``, or that of its whole file."""
+    entry = F.col("entry")
+    return json_array_scan(files, SAVED_BOOK, keep_problems=True).select(
+        "file_id",
+        "entry_no",
+        *(entry[member].alias(column) for column, member in BOOK_MEMBERS.items()),
+        F.coalesce("problem", F.when(~is_whole_book(entry), "bad_entry")).alias("problem"),
+    )
+
+
 def book_file_scan(spark: SparkSession, source: Folders) -> DataFrame:
     """Every entry of every saved catalog, in order, with a ``problem`` for bad entries and bad files.
 
     The files are those in the folder ``book_list``, or else the saved files of that kind.
     """
-    entries = json_array_scan(read_saved_files(spark, source, "book_list"), keep_problems=True)
-    books = entries.withColumns({column: string_at("entry", member) for column, member in BOOK_MEMBERS.items()})
-    lacks_member = F.expr(" OR ".join(f"{column} IS NULL" for column in BOOK_MEMBERS))
-    problem = F.coalesce("problem", F.when(lacks_member, "bad_entry"))
-    return books.select("file_id", "entry_no", *BOOK_MEMBERS, problem.alias("problem"))
+    return scan_book_lists(read_saved_files(spark, source, "book_list"))

@@ -3,33 +3,40 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.functions.json_values import is_unset, string_at
+from tallyloom.functions.json_values import as_string, is_unset
 from tallyloom.functions.times import days, parse_instant
 from tallyloom.operators.columns import compute_once
 from tallyloom.sources.json_documents import json_array_scan
 from tallyloom.sources.tables import Folders, read_saved_files
 
+SAVED_TOKEN = "struct<userId: string, expiresAt: string, usedAt: variant>"
 KEEP_USED_DAYS = 1
 
 
+def parse_tokens(files: DataFrame) -> DataFrame:
+    """A row per saved token, with its times, which are null if unreadable, and whether it ``is_unused``."""
+    used_text = as_string("entry.usedAt")
+    token = F.struct(
+        F.col("entry.userId").alias("user_key"),
+        parse_instant("entry.expiresAt").alias("expires_at"),
+        parse_instant(used_text).alias("used_at"),
+        (is_unset("entry.usedAt") | (used_text == "")).alias("is_unused"),
+    )
+    tokens = compute_once(json_array_scan(files, SAVED_TOKEN), "token", token)
+    return tokens.select("file_id", "entry_no", "saved_at", "token.*")
+
+
 def retention_prune(tokens: DataFrame, now: Column, keep_used: Column) -> DataFrame:
     """Keep unused tokens until ``expires_at``, and used ones for less than ``keep_used`` after ``used_at``.
 
     A token is dropped if a time that it needs is null.
     """
-    is_live = F.when(F.col("is_unused"), F.col("expires_at") > now).otherwise(now - F.col("used_at") < keep_used)
-    return tokens.where(F.isnotnull("expires_at") & is_live)
+    is_unexpired, was_used_lately = F.col("expires_at") > now, now - F.col("used_at") < keep_used
+    is_kept = F.when(F.col("is_unused"), is_unexpired).otherwise(was_used_lately)
+    return tokens.where(F.isnotnull("expires_at") & is_kept)
 
 
 def reset_token_prune(spark: SparkSession, source: Folders) -> DataFrame:
     """The tokens that each file should still have held when it was saved: unexpired, or used within a day."""
-    entries = json_array_scan(read_saved_files(spark, source, "reset_tokens"))
-    used_text = string_at("entry", "usedAt")
-    token = F.struct(
-        string_at("entry", "userId").alias("user_key"),
-        parse_instant(string_at("entry", "expiresAt")).alias("expires_at"),
-        parse_instant(used_text).alias("used_at"),
-        (is_unset("entry", "usedAt") | (used_text == "")).alias("is_unused"),
-    )
-    tokens = compute_once(entries, "token", token).select("file_id", "entry_no", "saved_at", "token.*")
+    tokens = parse_tokens(read_saved_files(spark, source, "reset_tokens"))
     return retention_prune(tokens, F.col("saved_at"), days(KEEP_USED_DAYS)).drop("saved_at", "is_unused")

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.functions.json_values import array_at, integer_at, string_at, strings_of
+from tallyloom.functions import none_null
+from tallyloom.functions.json_values import as_integer
 from tallyloom.functions.times import instant_text
-from tallyloom.operators.joins import matched, referential_check
+from tallyloom.operators.columns import explode_numbered
+from tallyloom.operators.joins import referential_check
 from tallyloom.operators.ranking import quota_left
 from tallyloom.plans.sites.catalog_files import newest_per_site
 from tallyloom.plans.votes.ballots import QUOTA
@@ -14,19 +16,47 @@ from tallyloom.sources.json_documents import json_array_scan, keyed_json_flatten
 from tallyloom.sources.stored import publish
 from tallyloom.sources.tables import Folders, read_saved_files
 
+USER_VOTE = "struct<bookId: string, createdAt: string>"
+ARCHIVED_VOTE = "struct<userId: variant, bookId: variant, timestamp: string>"
+ARCHIVE = f"struct<archivedAt: string, records: array<{ARCHIVED_VOTE}>>"
+
 
 def flatten_user_votes(files: DataFrame) -> DataFrame:
-    """One row per vote that names a book, with ``user_key``, ``vote_no``, ``book_id`` and a true ``total``."""
-    votes = keyed_json_flatten(files, array="votes", required="bookId")
-    votes = votes.withColumnsRenamed({"key": "user_key", "entry_no": "vote_no"})
-    return votes.withColumn("book_id", string_at("entry", "bookId"))
+    """One row per vote that names a book. ``total`` is counted afresh, whatever the file says."""
+    return keyed_json_flatten(files, "votes", USER_VOTE, required="bookId").select(
+        "site_id",
+        "file_id",
+        F.col("key").alias("user_key"),
+        F.col("entry_no").alias("vote_no"),
+        F.col("entry.bookId").alias("book_id"),
+        F.coalesce("entry.createdAt", instant_text("saved_at")).alias("created_at"),
+        "total",
+    )
 
 
 def user_votes_flatten(spark: SparkSession, source: Folders) -> DataFrame:
     """The votes in files keyed by user, one per row; a missing time becomes that of the file's saving."""
-    votes = flatten_user_votes(read_saved_files(spark, source, "user_votes"))
-    created_at = F.coalesce(string_at("entry", "createdAt"), instant_text("saved_at"))
-    return votes.select("file_id", "user_key", "vote_no", "book_id", created_at.alias("created_at"), "total")
+    return flatten_user_votes(read_saved_files(spark, source, "user_votes")).drop("site_id")
+
+
+def count_orphans(vote_files: DataFrame, book_lists: DataFrame) -> DataFrame:
+    """Each user's ``counted`` votes and ``orphans``, given one file of each kind per site."""
+    catalogs = materialize(
+        parse_documents(book_lists, "array<struct<id: string>>")
+        .where(F.isnotnull("document"))
+        .select("site_id", F.array_distinct("document.id").alias("book_ids"))
+    )
+    listed = catalogs.select("site_id", F.explode("book_ids").alias("book_id"))
+    votes = flatten_user_votes(vote_files.join(catalogs, "site_id", "left_semi"))
+    return (
+        referential_check(votes, listed, ["site_id", "book_id"], "is_listed")
+        .groupBy("site_id", "user_key")
+        .agg(
+            F.count_if("is_listed").cast("int").alias("counted"),
+            F.count_if(~F.col("is_listed")).cast("int").alias("orphans"),
+            quota_left(F.count("*"), QUOTA).alias("votes_left"),
+        )
+    )
 
 
 def orphan_vote_audit(spark: SparkSession, source: Folders) -> DataFrame:
@@ -34,54 +64,43 @@ def orphan_vote_audit(spark: SparkSession, source: Folders) -> DataFrame:
 
     Only a site's newest files count, and a site whose catalog is unreadable is left out.
     """
-    catalogs = parse_documents(newest_per_site(spark, source, "book_list"))
-    book_ids = F.array_distinct(strings_of(array_at("document"), "id"))
-    catalogs = materialize(catalogs.select("site_id", book_ids.alias("ids"))).where("ids IS NOT NULL")
-    listed = catalogs.select("site_id", F.explode("ids").alias("book_id"))
-
-    votes = flatten_user_votes(matched(newest_per_site(spark, source, "user_votes"), catalogs, ["site_id"]))
-    checked = referential_check(votes, listed, ["site_id", "book_id"], "is_listed")
-    return checked.groupBy("site_id", "user_key").agg(
-        F.count_if("is_listed").cast("int").alias("counted"),
-        F.count_if(~F.col("is_listed")).cast("int").alias("orphans"),
-        quota_left(F.count("*"), QUOTA).alias("votes_left"),
-    )
+    vote_files = newest_per_site(spark, source, "user_votes")
+    return count_orphans(vote_files, newest_per_site(spark, source, "book_list"))
 
 
-def _archives(spark: SparkSession, source: Folders) -> DataFrame:
+def parse_archives(files: DataFrame) -> DataFrame:
     """Each archived voting round with its ``records``, or with the ``problem`` that makes it unreadable."""
-    entries = json_array_scan(read_saved_files(spark, source, "vote_history"), keep_problems=True)
-    archives = entries.select(
+    return json_array_scan(files, ARCHIVE, keep_problems=True).select(
         "file_id",
         F.col("entry_no").alias("archive_no"),
-        string_at("entry", "archivedAt").alias("archived_at"),
-        array_at("entry", "records").alias("records"),
-        "problem",
+        F.col("entry.archivedAt").alias("archived_at"),
+        "entry.records",
+        F.coalesce("problem", F.when(F.isnull("entry.records"), "no_records")).alias("problem"),
     )
-    return archives.withColumn("problem", F.coalesce("problem", F.when(F.isnull("records"), "no_records")))
 
 
-def _history(archives: DataFrame) -> DataFrame:
-    records = archives.select("*", F.posexplode("records").alias("index", "record")).select(
-        "file_id",
-        "archive_no",
-        (F.col("index") + 1).alias("record_no"),
-        "archived_at",
-        integer_at("record", "userId").alias("user_no"),
-        integer_at("record", "bookId").alias("book_no"),
-        string_at("record", "timestamp").alias("voted_at"),
+def archived_votes(archives: DataFrame) -> DataFrame:
+    """A row per record of the parsed archives. One that lacks no value ``is_complete``."""
+    values = {
+        "archived_at": F.col("archived_at"),
+        "user_no": as_integer("record.userId"),
+        "book_no": as_integer("record.bookId"),
+        "voted_at": F.col("record.timestamp"),
+    }
+    return (
+        explode_numbered(archives, "records", "record_no", "record")
+        .withColumns(values)
+        .select("file_id", "archive_no", "record_no", *values, none_null(values).alias("is_complete"))
     )
-    values = ("archived_at", "user_no", "book_no", "voted_at")
-    return records.withColumn("is_complete", F.expr(" AND ".join(f"{name} IS NOT NULL" for name in values)))
 
 
 def vote_history_load(spark: SparkSession, source: Folders) -> DataFrame:
     """Every record in the archives of past voting rounds as a flat row; mistyped values become null."""
-    return _history(_archives(spark, source))
+    return archived_votes(parse_archives(read_saved_files(spark, source, "vote_history")))
 
 
 def run_vote_history_load(spark: SparkSession, source: Folders, output: str) -> None:
     """Store the records as ``vote_history``, and list in ``unreadable_archives`` what gave none."""
-    archives = materialize(_archives(spark, source))
-    unreadable = archives.where("problem IS NOT NULL").select("file_id", "archive_no", "problem")
-    publish(output, vote_history=_history(archives), unreadable_archives=unreadable)
+    archives = materialize(parse_archives(read_saved_files(spark, source, "vote_history")))
+    unreadable = archives.where(F.isnotnull("problem")).select("file_id", "archive_no", "problem")
+    publish(output, vote_history=archived_votes(archives), unreadable_archives=unreadable)

@@ -4,68 +4,58 @@ The current layout is ``{bookVotes: {book: count}, userVotes: {user: [{bookId, v
 one is just ``{book: count}``.
 """
 
-from collections.abc import Iterable
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.functions import none_null
 from tallyloom.functions.categories import derive_tier
-from tallyloom.functions.json_values import (
-    array_at,
-    elements_at,
-    integer_at,
-    is_unset,
-    object_at,
-    string_at,
-    strings_of,
-    value_at,
-    whole_number_at,
-)
-from tallyloom.operators.columns import compute_once
-from tallyloom.plans.sites.catalog_files import BOOK_MEMBERS, newest_per_site
+from tallyloom.functions.json_values import as_integer, as_type, as_whole_number, is_unset
+from tallyloom.plans.sites.catalog_files import SAVED_BOOK, is_whole_book, newest_per_site
 from tallyloom.session import materialize
 from tallyloom.sources.json_documents import parse_documents
 from tallyloom.sources.stored import StoredTable
 from tallyloom.sources.tables import Folders, read_saved_files
 
-# The greatest count that a browser or Node.js server holds exactly.
+ANY_OBJECT = "map<string, variant>"
+LOGGED_VOTES = "array<struct<bookId: string, votedAt: string>>"
+CURRENT_STORE = f"struct<bookVotes: {ANY_OBJECT}, userVotes: map<string, {LOGGED_VOTES}>>"
+
+# The greatest count that a JavaScript server holds exactly.
 MAX_COUNT = 2**53
 BAD_STATUSES = ("bad_books", "bad_votes")
 
 
-def _all_have_strings(elements: Column, members: Iterable[str]) -> Column:
-    """Whether this is an array of objects that each have all these string members; never null."""
-    complete = F.forall(elements, lambda item: reduce(and_, (F.isnotnull(string_at(item, name)) for name in members)))
-    return complete.eqNullSafe(True)
-
-
 def _listed_books(book_lists: DataFrame) -> DataFrame:
     """Each site's ``book_ids``, which are null if its list is invalid. A missing file is an empty list."""
-    lists = parse_documents(book_lists.fillna({"payload": "[]"})).withColumn("books", array_at("document"))
-    book_ids = F.when(_all_have_strings(F.col("books"), BOOK_MEMBERS.values()), strings_of("books", "id"))
+    lists = parse_documents(book_lists.fillna({"payload": "[]"}), f"array<{SAVED_BOOK}>")
+    book_ids = F.when(F.forall("document", is_whole_book), F.col("document.id"))
     return lists.select("site_id", book_ids.alias("book_ids"))
 
 
-def _checked_stores(stores: DataFrame) -> DataFrame:
-    """Each site's ``layout`` (or ``bad_votes``), its ``counters`` and its ``user_votes``."""
-    is_current = F.isnotnull(value_at("document", "bookVotes")) | F.isnotnull(value_at("document", "userVotes"))
+def _object_or_empty(member: Column) -> Column:
+    return F.when(is_unset(member), F.create_map()).otherwise(as_type(member, ANY_OBJECT))
+
+
+def _is_vote_list(votes: Column) -> Column:
+    return F.forall(as_type(votes, LOGGED_VOTES), lambda vote: none_null([vote["bookId"], vote["votedAt"]]))
 
-    def part(name: str) -> Column:
-        return F.when(is_unset("document", name), F.create_map()).otherwise(object_at("document", name))
 
-    raw_counters = F.when(is_current, part("bookVotes")).otherwise(object_at("document"))
-    parts = parse_documents(stores.where("payload IS NOT NULL")).select(
+def _checked_stores(stores: DataFrame) -> DataFrame:
+    """Each site's ``layout`` (or ``bad_votes``), its ``counters`` and its ``user_votes``."""
+    book_votes = F.try_element_at("document", F.lit("bookVotes"))
+    user_votes = F.try_element_at("document", F.lit("userVotes"))
+    is_current = F.isnotnull(book_votes) | F.isnotnull(user_votes)
+    counters = F.when(is_current, _object_or_empty(book_votes)).otherwise(F.col("document"))
+    parts = parse_documents(stores.where(F.isnotnull("payload")), ANY_OBJECT).select(
         "site_id",
         is_current.alias("is_current"),
-        F.transform_values(raw_counters, lambda _, count: whole_number_at(count)).alias("counters"),
-        part("userVotes").alias("user_votes"),
+        F.transform_values(counters, lambda _, count: as_whole_number(count)).alias("counters"),
+        _object_or_empty(user_votes).alias("user_votes"),
     )
-    counters_ok = F.forall(F.map_values("counters"), lambda count: count.between(0, MAX_COUNT))
-    votes_ok = F.forall(F.map_values("user_votes"), lambda votes: _all_have_strings(array_at(votes), ["bookId", "votedAt"]))
-    layouts = {"bad_votes": ~(counters_ok & votes_ok).eqNullSafe(True), "current": F.col("is_current")}
-    return parts.select("site_id", derive_tier(layouts, "migrated").alias("layout"), "counters", "user_votes")
+    counters_are_sound = F.forall(F.map_values("counters"), lambda count: count.between(0, MAX_COUNT))
+    is_sound = (counters_are_sound & F.forall(F.map_values("user_votes"), _is_vote_list)).eqNullSafe(True)
+    layout = derive_tier({"bad_votes": ~is_sound, "current": F.col("is_current")}, "migrated")
+    return parts.select("site_id", layout.alias("layout"), "counters", "user_votes")
 
 
 def schema_migrate(book_lists: DataFrame, stores: DataFrame) -> DataFrame:
@@ -73,21 +63,25 @@ def schema_migrate(book_lists: DataFrame, stores: DataFrame) -> DataFrame:
 
     The counters are sorted by book, and every listed book has one. Both inputs have one file per site.
     """
-    sites = _listed_books(book_lists).join(_checked_stores(stores), "site_id", "left")
     status = F.when(F.isnull("book_ids"), "bad_books").otherwise(F.coalesce("layout", F.lit("created")))
     stored = F.coalesce("counters", F.create_map())
-    uncounted = F.array_except("book_ids", F.map_keys(stored))
-    zeros = F.transform(uncounted, lambda book: F.struct(book.alias("key"), F.lit(0).cast("bigint").alias("value")))
+    zeros = F.transform(
+        F.array_except("book_ids", F.map_keys(stored)),
+        lambda book_id: F.struct(book_id.alias("key"), F.lit(0).cast("bigint").alias("value")),
+    )
+    counters = F.sort_array(F.concat(F.map_entries(stored), zeros))
+    sites = _listed_books(book_lists).join(_checked_stores(stores), "site_id", "left")
     return sites.select(
         "site_id",
         status.alias("status"),
-        F.when(~status.isin(*BAD_STATUSES), F.sort_array(F.concat(F.map_entries(stored), zeros))).alias("counters"),
+        F.when(~status.isin(*BAD_STATUSES), counters).alias("counters"),
         F.coalesce("user_votes", F.create_map()).alias("user_votes"),
     )
 
 
 def _started_sites(spark: SparkSession, source: Folders) -> DataFrame:
-    return schema_migrate(newest_per_site(spark, source, "book_list"), newest_per_site(spark, source, "vote_store"))
+    book_lists = newest_per_site(spark, source, "book_list")
+    return schema_migrate(book_lists, newest_per_site(spark, source, "vote_store"))
 
 
 def vote_store_startup(spark: SparkSession, source: Folders) -> DataFrame:
@@ -96,9 +90,11 @@ def vote_store_startup(spark: SparkSession, source: Folders) -> DataFrame:
     ``status`` is ``current``, ``migrated`` or ``created``. A site with ``bad_books`` or ``bad_votes``, or
     without any book, has one row with no counter.
     """
-    sites = _started_sites(spark, source)
-    counters = sites.select("site_id", "status", F.inline_outer("counters").alias("book_id", "votes"))
-    return counters.select("site_id", "book_id", "status", "votes")
+    return (
+        _started_sites(spark, source)
+        .select("site_id", "status", F.inline_outer("counters").alias("book_id", "votes"))
+        .select("site_id", "book_id", "status", "votes")
+    )
 
 
 def run_vote_store_startup(spark: SparkSession, source: Folders, output: str) -> dict:
@@ -109,29 +105,44 @@ def run_vote_store_startup(spark: SparkSession, source: Folders, output: str) ->
     """
     sites = materialize(_started_sites(spark, source))
     is_bad = F.col("status").isin(*BAD_STATUSES)
-    store = F.struct(F.map_from_entries("counters").alias("bookVotes"), F.col("user_votes").alias("userVotes"))
+    book_votes = F.map_from_entries("counters").alias("bookVotes")
+    store = F.struct(book_votes, F.col("user_votes").alias("userVotes"))
     documents = sites.where(~is_bad).select("site_id", F.to_json(store).alias("payload"))
-    StoredTable(spark, output, "bad_sites").replace_if_changed(sites.where(is_bad).select("site_id", "status"))
+    bad_sites = sites.where(is_bad).select("site_id", "status")
+    StoredTable(spark, output, "bad_sites").replace_if_changed(bad_sites)
     return {"stores_changed": StoredTable(spark, output, "vote_stores").replace_if_changed(documents)}
 
 
-def vote_counter_audit(spark: SparkSession, source: Folders) -> DataFrame:
-    """The stored counters that are no integer or disagree with the votes logged in the same file."""
-    parts = F.struct(object_at("document", "bookVotes").alias("counters"), object_at("document", "userVotes").alias("users"))
-    stores = compute_once(parse_documents(read_saved_files(spark, source, "vote_store")), "parts", parts)
-    stores = stores.where("parts.counters IS NOT NULL AND parts.users IS NOT NULL")
+def _mention(book_id: Column, stored: Column, logged: int) -> Column:
+    stored = stored.cast("bigint")
+    return F.struct(book_id.alias("book_id"), stored.alias("stored"), F.lit(logged).alias("logged"))
 
-    def mention(book: Column, stored: Column, logged: int) -> Column:
-        return F.struct(book.alias("book_id"), stored.cast("bigint").alias("stored"), F.lit(logged).alias("logged"))
 
-    voted_for = strings_of(F.flatten(F.transform(F.map_values("parts.users"), lambda votes: elements_at(votes))), "bookId")
+def counter_mismatches(stores: DataFrame) -> DataFrame:
+    """Each file's books whose ``stored_votes``, null if no integer, differ from their ``logged_votes``."""
+    counters = F.map_entries("document.bookVotes")
+    votes = F.flatten(F.array_compact(F.map_values("document.userVotes")))
+    # This is null, and so gives no rows, for a file that lacks either part.
     mentions = F.concat(
-        F.transform(F.map_entries("parts.counters"), lambda pair: mention(pair["key"], integer_at(pair["value"]), 0)),
-        F.transform(voted_for, lambda book: mention(book, F.lit(0), 1)),
+        F.transform(counters, lambda counter: _mention(counter["key"], as_integer(counter["value"]), 0)),
+        F.transform(votes, lambda vote: _mention(vote["bookId"], F.lit(0), 1)),
     )
-    books = stores.select("site_id", "file_id", F.inline(mentions)).groupBy("site_id", "file_id", "book_id")
-    totals = books.agg(
-        F.when(F.every(F.isnotnull("stored")), F.sum("stored")).alias("stored_votes"),
-        F.sum("logged").alias("logged_votes"),
+    return (
+        parse_documents(stores, CURRENT_STORE)
+        .select("site_id", "file_id", F.inline(mentions))
+        .where(F.isnotnull("book_id"))
+        .groupBy("site_id", "file_id", "book_id")
+        .agg(
+            F.when(F.every(F.isnotnull("stored")), F.sum("stored")).alias("stored_votes"),
+            F.sum("logged").alias("logged_votes"),
+        )
+        .where(~F.equal_null("stored_votes", "logged_votes"))
     )
-    return totals.where("stored_votes IS DISTINCT FROM logged_votes").drop("site_id")
+
+
+def vote_counter_audit(spark: SparkSession, source: Folders) -> DataFrame:
+    """The stored counters that are no integer or disagree with the votes logged in the same file.
+
+    Files in the older layout log no votes, so they are skipped.
+    """
+    return counter_mismatches(read_saved_files(spark, source, "vote_store")).drop("site_id")

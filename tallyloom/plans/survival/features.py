@@ -10,7 +10,15 @@ from tallyloom.sources.tables import Folders, read_table
 
 # Names are written "Family, Title. Given". Titles that are not listed here count as rare.
 TITLE_PATTERN = rf",{SPACE}*([^.]+)\."
-TITLES = {"Mr": "Mr", "Mrs": "Mrs", "Mme": "Mrs", "Miss": "Miss", "Mlle": "Miss", "Ms": "Miss", "Master": "Master"}
+TITLES = {
+    "Mr": "Mr",
+    "Mrs": "Mrs",
+    "Mme": "Mrs",
+    "Miss": "Miss",
+    "Mlle": "Miss",
+    "Ms": "Miss",
+    "Master": "Master",
+}
 RARE_TITLE = "Rare"
 SMALL_FAMILY = 4
 AGE_BANDS = Bins((0, 12, 18, 35, 60, 100), names=("child", "teen", "young", "middle", "senior"))
@@ -25,11 +33,12 @@ def read_manifest(spark: SparkSession, source: Folders) -> DataFrame:
 def derive_features(passengers: DataFrame) -> DataFrame:
     """Add the features that need no other passenger: title, family size and group, and age band."""
     family_size = F.col("sib_sp").cast("bigint") + F.col("parch") + 1
+    family_groups = {"alone": family_size == 1, "small": family_size <= SMALL_FAMILY}
     return passengers.withColumns(
         {
             "title": recode(regex_feature("full_name", TITLE_PATTERN), TITLES, RARE_TITLE),
             "family_size": family_size,
-            "family_group": derive_tier({"alone": family_size == 1, "small": family_size <= SMALL_FAMILY}, "large"),
+            "family_group": derive_tier(family_groups, "large"),
             "age_band": cut("age", AGE_BANDS),
         }
     )
@@ -44,6 +53,5 @@ def build_features(passengers: DataFrame) -> tuple[DataFrame, list[float]]:
 def passenger_features(spark: SparkSession, source: Folders) -> DataFrame:
     """Each passenger's filled age, fare and port, with title, family group, age band and fare quartile."""
     features, _ = build_features(read_manifest(spark, source))
-    return features.select(
-        "passenger_id", "age", "fare", "embarked", "title", "family_size", "family_group", "age_band", "fare_band"
-    )
+    derived = ["title", "family_size", "family_group", "age_band", "fare_band"]
+    return features.select("passenger_id", "age", "fare", "embarked", *derived)

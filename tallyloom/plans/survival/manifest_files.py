@@ -40,13 +40,14 @@ def passenger_csv_load(spark: SparkSession, source: Folders) -> DataFrame:
 
 
 def run_passenger_csv_load(spark: SparkSession, source: Folders, output: str) -> None:
-    """Store good records as ``loaded_passengers``, and the raw fields of the rest as ``passenger_quarantine``.
+    """Store good records as ``loaded_passengers``, and the others' raw fields as ``passenger_quarantine``.
 
     The files are those in the folder ``passenger_csv``, or else the saved files of that kind.
     """
     records = materialize(typed_records(read_saved_files(spark, source, "passenger_csv")))
+    is_good = F.isnull("problem")
     publish(
         output,
-        loaded_passengers=records.where("problem IS NULL").drop("fields", "problem"),
-        passenger_quarantine=records.where("problem IS NOT NULL").select("file_id", "record_no", "problem", "fields"),
+        loaded_passengers=records.where(is_good).drop("fields", "problem"),
+        passenger_quarantine=records.where(~is_good).select("file_id", "record_no", "problem", "fields"),
     )

@@ -3,10 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.operators.classifier import Classifier, holdout_quality, train_rows, with_split
-from tallyloom.operators.clean import fill_nulls, medians
+from tallyloom.operators.classifier import Classifier, holdout_quality, with_split
 from tallyloom.plans.survival.features import derive_features, read_manifest
-from tallyloom.session import materialize
 from tallyloom.sources.stored import publish
 from tallyloom.sources.tables import Folders
 
@@ -14,32 +12,42 @@ BASELINE_FACTOR = "sex"
 CATEGORIES = ("sex", "pclass", "title", "family_group", "age_band")
 
 
-def score_passengers(passengers: DataFrame) -> DataFrame:
-    """Learn from the class, sex, title, family, age and fare of the train rows, and score all rows."""
-    rows = with_split(passengers, "passenger_id", F.when(F.col("survived").isin(0, 1), F.col("survived")))
-    features = derive_features(fill_nulls(rows, medians(train_rows(rows), ["age"])))
-    model = Classifier.fit(features, CATEGORIES, numbers=["fare"])
-    return model.score(features).select("passenger_id", "split", "label", "probability", BASELINE_FACTOR)
+def score_passengers(passengers: DataFrame) -> tuple[DataFrame, Classifier]:
+    """Learn from the train rows' class, sex, title, family, age and fare, and score all rows."""
+    label = F.when(F.col("survived").isin(0, 1), F.col("survived"))
+    rows = with_split(derive_features(passengers), "passenger_id", label)
+    model = Classifier.fit(rows, CATEGORIES, numbers=["age", "fare"])
+    return model.score(rows), model
 
 
 def _predictions(scored: DataFrame) -> DataFrame:
-    probability = F.col("probability")
-    predicted = (probability >= 0.5).cast("int").alias("predicted")
-    return scored.select("passenger_id", "split", "label", probability.alias("survival_probability"), predicted)
+    return scored.select(
+        "passenger_id",
+        "split",
+        "label",
+        F.col("probability").alias("survival_probability"),
+        (F.col("probability") >= 0.5).cast("int").alias("predicted"),
+    )
 
 
 def survival_model(spark: SparkSession, source: Folders) -> DataFrame:
     """Every passenger's probability of surviving, from a model that never sees the holdout labels."""
-    return _predictions(score_passengers(read_manifest(spark, source)))
+    scored, _ = score_passengers(read_manifest(spark, source))
+    return _predictions(scored)
 
 
 def survival_model_quality(spark: SparkSession, source: Folders) -> DataFrame:
     """The survival model's holdout AUC and Brier score, beside those of guessing from sex alone."""
-    return holdout_quality(score_passengers(read_manifest(spark, source)), BASELINE_FACTOR)
+    scored, _ = score_passengers(read_manifest(spark, source))
+    return holdout_quality(scored, BASELINE_FACTOR)
 
 
 def run_survival_model(spark: SparkSession, source: Folders, output: str) -> None:
-    """Store ``survival_predictions``, and ``survival_model_quality`` with the baseline's figures beside."""
-    scored = materialize(score_passengers(read_manifest(spark, source)))
-    quality = holdout_quality(scored, BASELINE_FACTOR)
-    publish(output, survival_predictions=_predictions(scored), survival_model_quality=quality)
+    """Store ``survival_predictions``, ``survival_model_weights`` and ``survival_model_quality``."""
+    scored, model = score_passengers(read_manifest(spark, source))
+    publish(
+        output,
+        survival_predictions=_predictions(scored),
+        survival_model_weights=model.weight_table(spark),
+        survival_model_quality=holdout_quality(scored, BASELINE_FACTOR),
+    )

@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.categories import Bins
 from tallyloom.operators.clean import fill_nulls, impute_median, medians, modes
-from tallyloom.operators.profile import class_histogram, corr_matrix, null_profile, pivot_rate, rate_by
+from tallyloom.operators.profile import (
+    class_histogram,
+    corr_matrix,
+    null_profile,
+    pivot_rate,
+    rate_by,
+    value_counts,
+)
 from tallyloom.plans.survival.features import (
     AGE_BANDS,
     FARE_BANDS,
@@ -20,6 +27,7 @@ from tallyloom.plans.survival.features import (
     derive_features,
     read_manifest,
 )
+from tallyloom.session import constant_table
 from tallyloom.sources.stored import publish
 from tallyloom.sources.tables import Folders
 
@@ -41,7 +49,8 @@ def _report_rows(passengers: DataFrame, filled: DataFrame) -> DataFrame:
     fates = {"age_died": F.col("survived") == 0, "age_survived": F.col("survived") == 1}
     ages = class_histogram(filled, "age", AGE_HISTOGRAM, fates)
     sections = (missing, groups.withColumn("pct", F.col("rate") * 100), ages.withColumn("pct", F.lit(None)))
-    return reduce(DataFrame.union, (part.selectExpr("factor AS section", "label", "n", "pct") for part in sections))
+    report = reduce(DataFrame.unionByName, (rows.select("factor", "label", "n", "pct") for rows in sections))
+    return report.withColumnRenamed("factor", "section")
 
 
 def _class_by_sex(passengers: DataFrame) -> DataFrame:
@@ -91,8 +100,9 @@ def _rates_by_feature(features: DataFrame) -> DataFrame:
         "fare": F.concat(F.lit("q"), "fare_band"),
         "age": "age_band",
     }
-    rates = rate_by(features, factors, "survived", FEATURE_LABELS)
-    return rates.selectExpr("factor AS feature", "label", "label_order", "n", "rate AS survival_rate")
+    return rate_by(features, factors, "survived", FEATURE_LABELS).select(
+        F.col("factor").alias("feature"), "label", "label_order", "n", F.col("rate").alias("survival_rate")
+    )
 
 
 def survival_feature_report(spark: SparkSession, source: Folders) -> DataFrame:
@@ -101,6 +111,13 @@ def survival_feature_report(spark: SparkSession, source: Folders) -> DataFrame:
     return _rates_by_feature(features)
 
 
+def passenger_value_counts(spark: SparkSession, source: Folders) -> DataFrame:
+    """How many passengers have each title, class, sex and port as written, which shows odd spellings."""
+    passengers = derive_features(read_manifest(spark, source))
+    counts = value_counts(passengers, {name: name for name in ("title", "pclass", "sex", "embarked")})
+    return counts.withColumnRenamed("factor", "feature")
+
+
 def survival_correlation(spark: SparkSession, source: Folders) -> DataFrame:
     """Pearson's correlation between every two of survival, class, age, relatives aboard and fare."""
     filled = impute_median(read_manifest(spark, source), ["age", "fare"])
@@ -118,5 +135,5 @@ def run_survival_feature_report(spark: SparkSession, source: Folders, output: st
         output,
         survival_by_feature=_rates_by_feature(features),
         survival_correlation=corr_matrix(features, CORRELATED),
-        fare_edges=spark.createDataFrame(fare_edges, "edge_no int, fare double, coincides boolean"),
+        fare_edges=constant_table(spark, fare_edges, "edge_no int, fare double, coincides boolean"),
     )

@@ -4,12 +4,13 @@ from tallyloom.plans.votes.closing import run_vote_round_close, vote_round_close
 from tallyloom.plans.votes.intake import run_vote_intake, vote_intake
 from tallyloom.plans.votes.results import (
     daily_vote_trend,
+    open_vote_tally,
     period_leaderboards,
     run_vote_results_board,
     vote_leaders,
     vote_results_board,
 )
-from tallyloom.plans.votes.traffic import approx_distinct_voters, approx_hot_books
+from tallyloom.plans.votes.traffic import approx_distinct_voters, approx_hot_books, vote_flood_alerts
 from tallyloom.plans.votes.voters import member_quota_usage, member_vote_documents, run_member_vote_documents
 
 __all__ = [
@@ -18,11 +19,13 @@ __all__ = [
     "daily_vote_trend",
     "member_quota_usage",
     "member_vote_documents",
+    "open_vote_tally",
     "period_leaderboards",
     "run_member_vote_documents",
     "run_vote_intake",
     "run_vote_results_board",
     "run_vote_round_close",
+    "vote_flood_alerts",
     "vote_intake",
     "vote_leaders",
     "vote_results_board",

@@ -4,15 +4,17 @@ A member has three votes in each voting round and may give several to one book.
 order of arrival, whatever their time. A redelivered attempt counts once, and a refused one uses no quota.
 """
 
-from typing import NamedTuple
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.categories import first_failure
-from tallyloom.functions.text import SPACE
-from tallyloom.operators.joins import matched, referential_check
-from tallyloom.operators.ranking import quota_admit, tally
+from tallyloom.functions.text import strip
+from tallyloom.operators.joins import matched, referential_check, zero_fill_join
+from tallyloom.operators.ordering import running_total
+from tallyloom.operators.ranking import quota_admit, quota_left, tally
+from tallyloom.operators.skew import HotKeys
 from tallyloom.sources.tables import Folders, read_table
 
 QUOTA = 3
@@ -22,38 +24,68 @@ LOG_COLUMNS = ("attempt_id", "round_no", "member_id", "book_id", "voted_at")
 
 ACCEPTED = "ACCEPTED"
 UNAUTHORIZED = "UNAUTHORIZED"
+INVALID_BOOK_ID = "INVALID_BOOK_ID"
+BOOK_NOT_FOUND = "BOOK_NOT_FOUND"
 LIMIT_REACHED = "VOTE_LIMIT_REACHED"
 
 
-def _names_a_book() -> Column:
-    return F.col("book_id").rlike(f"[^{SPACE}]")
-
-
-class Election(NamedTuple):
-    """The three tables that decide a vote."""
+@dataclass(frozen=True)
+class Election:
+    """The three tables that decide a vote, and the votes that each member has in a voting round."""
 
     attempts: DataFrame
     members: DataFrame
     books: DataFrame
+    quota: int = QUOTA
 
     @classmethod
-    def read(cls, spark: SparkSession, source: Folders) -> "Election":
+    def read(cls, spark: SparkSession, source: Folders, quota: int = QUOTA) -> "Election":
         """Read the tables with their declared schemas."""
-        return cls(*(read_table(spark, source, name) for name in ("vote_attempts", "members", "books")))
+        tables = (read_table(spark, source, name) for name in ("vote_attempts", "members", "books"))
+        return cls(*tables, quota)
 
     def accepted_votes(self) -> DataFrame:
         """The attempts that count, with the ``slot`` of the member's quota that each one takes.
 
-        Members are checked last, when at most three attempts each are left.
+        This is much cheaper than ``decisions``, because a member's attempts beyond the quota are dropped
+        before the shuffle. Members are checked last, when only those few attempts each are left.
+        """
+        attempts = self.attempts.where(F.isnotnull("member_id"))
+        # A few copies of an attempt travel with it. A flood of them is worth a shuffle of its own.
+        if HotKeys.of(self.attempts, ["attempt_id"]):
+            attempts = attempts.distinct()
+        admitted = quota_admit(matched(attempts, self.books, ["book_id"]), VOTER, "attempt_id", self.quota)
+        return admitted.join(self.members.select("member_id"), "member_id")
+
+    def decisions(self, used: DataFrame | None = None) -> DataFrame:
+        """Every distinct attempt with its ``outcome``, and the voter's ``votes_left`` after it.
+
+        ``used`` holds, for each voter, the votes that were accepted before these attempts.
         """
-        for_books = matched(self.attempts.where(F.isnotnull("member_id")), self.books, ["book_id"])
-        return matched(quota_admit(for_books.distinct(), VOTER, "attempt_id", QUOTA), self.members, ["member_id"])
-
-    def screen(self) -> DataFrame:
-        """The attempts, with the ``refusal`` of those that fail a check other than the quota."""
-        checked = referential_check(self.attempts, self.members, ["member_id"], "_is_member")
-        checked = referential_check(checked, self.books, ["book_id"], "_is_book")
-        rules = {UNAUTHORIZED: F.col("_is_member"), "INVALID_BOOK_ID": _names_a_book(), "BOOK_NOT_FOUND": F.col("_is_book")}
+        is_claim = F.isnull("refusal")
+        hot_voters = HotKeys.of(self.attempts, VOTER)
+        counted = running_total(
+            self._screened(), "claims", "attempt_id", VOTER, weight=is_claim.cast("int"), hot=hot_voters
+        )
+        if used is not None:
+            counted = zero_fill_join(counted, used, VOTER)
+            counted = counted.withColumn("claims", F.col("used") + F.col("claims"))
+        by_quota = F.when(F.col("claims") <= self.quota, ACCEPTED).otherwise(LIMIT_REACHED)
+        return counted.select(
+            *self.attempts.columns,
+            F.coalesce("refusal", by_quota).alias("outcome"),
+            quota_left("claims", self.quota).alias("votes_left"),
+        )
+
+    def _screened(self) -> DataFrame:
+        """The distinct attempts, with the ``refusal`` of those that fail a check other than the quota."""
+        checked = referential_check(self.attempts.distinct(), self.members, ["member_id"], "is_member")
+        checked = referential_check(checked, self.books, ["book_id"], "is_book")
+        rules = {
+            UNAUTHORIZED: F.col("is_member"),
+            INVALID_BOOK_ID: strip("book_id") != "",
+            BOOK_NOT_FOUND: F.col("is_book"),
+        }
         return checked.select(*self.attempts.columns, first_failure(rules).alias("refusal"))
 
 

@@ -6,35 +6,40 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.times import instant
-from tallyloom.operators.joins import lookup, unmatched
-from tallyloom.plans.votes.ballots import LOG_COLUMNS, Election, vote_tables
+from tallyloom.plans.votes.ballots import LOG_COLUMNS, QUOTA, Election, vote_tables
 from tallyloom.session import materialize
 from tallyloom.sources.stored import StoredTable
 from tallyloom.sources.tables import Folders
 
 
 def _is_closed(election: Election) -> Column:
+    """Whether a row's voting round is earlier than the latest. As a constant, this reaches the scans."""
     (open_round,) = election.attempts.agg(F.max("round_no")).first()
     return F.col("round_no") < F.lit(open_round)
 
 
 def _closing_summary(election: Election, votes: DataFrame, is_closed: Column) -> DataFrame:
-    # Each voter has exactly one vote in the first slot, which saves a distinct count.
-    by_book = votes.groupBy("round_no", "book_id").agg(
-        F.count("*").alias("votes"),
-        F.count_if(F.col("slot") == 1).alias("first_votes"),
-        F.min("voted_at").alias("first_at"),
-        F.max("voted_at").alias("last_at"),
-    )
-    cleared = by_book.groupBy("round_no").agg(
-        F.sum("votes").alias("votes_cleared"),
-        F.sum("first_votes").alias("voters"),
-        F.count("*").alias("books_voted"),
-        F.min("first_at").alias("first_vote_at"),
-        F.max("last_at").alias("last_vote_at"),
+    cleared = (
+        votes.where(is_closed)
+        .groupBy("round_no", "book_id")
+        .agg(
+            F.count("*").alias("votes"),
+            # Each voter has exactly one vote in the first slot, which saves a distinct count.
+            F.count_if(F.col("slot") == 1).alias("first_votes"),
+            F.min("voted_at").alias("first_at"),
+            F.max("voted_at").alias("last_at"),
+        )
+        .groupBy("round_no")
+        .agg(
+            F.sum("votes").alias("votes_cleared"),
+            F.sum("first_votes").alias("voters"),
+            F.count("*").alias("books_voted"),
+            F.min("first_at").alias("first_vote_at"),
+            F.max("last_at").alias("last_vote_at"),
+        )
     )
     closed = election.attempts.where(is_closed).select("round_no").distinct()
-    return lookup(closed, cleared.where(is_closed), ["round_no"]).select(
+    return closed.join(cleared, "round_no", "left").select(
         "round_no",
         *(F.zeroifnull(name).alias(name) for name in ("votes_cleared", "voters", "books_voted")),
         election.books.agg(F.count("*")).scalar().alias("books_reset"),
@@ -44,9 +49,9 @@ def _closing_summary(election: Election, votes: DataFrame, is_closed: Column) ->
     )
 
 
-def vote_round_close(spark: SparkSession, source: Folders) -> DataFrame:
+def vote_round_close(spark: SparkSession, source: Folders, quota: int = QUOTA) -> DataFrame:
     """What closing each finished voting round clears and archives: its votes, voters, books and times."""
-    election = Election.read(spark, source)
+    election = Election.read(spark, source, quota)
     return _closing_summary(election, election.accepted_votes(), _is_closed(election))
 
 
@@ -54,23 +59,29 @@ def close_round(archive: StoredTable, cleared: DataFrame, closed_at: datetime) -
     """Add the cleared votes that the archive lacks, by voting round and with their closing time."""
     fresh = cleared.select(*LOG_COLUMNS, instant(closed_at).alias("closed_at"))
     if archive.exists():
-        fresh = materialize(unmatched(fresh, archive.read(), ["attempt_id"]))
+        fresh = materialize(fresh.join(archive.read(), "attempt_id", "left_anti"))
     if not fresh.isEmpty():
         archive.append(fresh, partition_by=["round_no"])
 
 
 def run_vote_round_close(
-    spark: SparkSession, source: Folders, output: str, archive: bool = True, closed_at: datetime | None = None
+    spark: SparkSession,
+    source: Folders,
+    output: str,
+    archive: bool = True,
+    closed_at: datetime | None = None,
+    quota: int = QUOTA,
 ) -> None:
     """Move finished voting rounds to ``vote_archive``, leaving the open one in the log and counters.
 
     The archive is committed before the live tables are cut down, so a stop in between loses nothing, and
     closing again changes nothing. With ``archive`` off the finished votes are only cleared.
     """
-    election = Election.read(spark, source)
+    election = Election.read(spark, source, quota)
     votes, is_closed = materialize(election.accepted_votes()), _is_closed(election)
     if archive:
-        close_round(StoredTable(spark, output, "vote_archive"), votes.where(is_closed), closed_at or datetime.now(UTC))
+        closed_at = closed_at or datetime.now(UTC)
+        close_round(StoredTable(spark, output, "vote_archive"), votes.where(is_closed), closed_at)
     for name, table in vote_tables(votes.where(~is_closed)).items():
         StoredTable(spark, output, name).replace_if_changed(table, partition_by=["round_no"])
     summary = _closing_summary(election, votes, is_closed).withColumn("archived", F.col("archived") & archive)

@@ -4,38 +4,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.operators.ordering import running_total
-from tallyloom.operators.ranking import quota_admit
-from tallyloom.plans.votes.ballots import ACCEPTED, CANDIDATE, LIMIT_REACHED, LOG_COLUMNS, QUOTA, VOTER, Election, vote_tables
+from tallyloom.plans.votes.ballots import ACCEPTED, CANDIDATE, LOG_COLUMNS, QUOTA, Election, vote_tables
 from tallyloom.session import materialize
 from tallyloom.sources.stored import publish
 from tallyloom.sources.tables import Folders
 
 
-def judge_attempts(election: Election) -> DataFrame:
-    """Each distinct attempt with its ``outcome`` and, if accepted, ``votes_left`` and ``book_votes``."""
-    screened = election._replace(attempts=election.attempts.distinct()).screen()
-    admitted = quota_admit(screened.where(F.isnull("refusal")), VOTER, "attempt_id", QUOTA)
-    admitted = materialize(admitted.select("attempt_id", *CANDIDATE, (QUOTA - F.col("slot")).alias("votes_left")))
-    receipts = running_total(admitted, "book_votes", "attempt_id", CANDIDATE).drop(*CANDIDATE)
-    outcome = F.coalesce("refusal", F.when(F.isnull("votes_left"), LIMIT_REACHED).otherwise(ACCEPTED))
-    judged = screened.join(receipts, "attempt_id", "left")
-    return judged.select(*LOG_COLUMNS, outcome.alias("outcome"), "votes_left", "book_votes")
+def receipts(decisions: DataFrame) -> DataFrame:
+    """What each sender is told. Only an accepted vote shows ``votes_left`` and its book's ``book_votes``."""
+    is_accepted = F.col("outcome") == ACCEPTED
+    accepted = running_total(decisions.where(is_accepted), "book_votes", "attempt_id", CANDIDATE)
+    return accepted.unionByName(decisions.where(~is_accepted).drop("votes_left"), allowMissingColumns=True)
 
 
-def vote_intake(spark: SparkSession, source: Folders) -> DataFrame:
+def vote_intake(spark: SparkSession, source: Folders, quota: int = QUOTA) -> DataFrame:
     """Every vote attempt judged against the login, the catalog and the three-vote quota, in that order.
 
     An accepted vote also shows the member's votes left and the book's count so far in the voting round.
     """
-    return judge_attempts(Election.read(spark, source)).drop("voted_at")
+    return receipts(materialize(Election.read(spark, source, quota).decisions().drop("voted_at")))
 
 
-def run_vote_intake(spark: SparkSession, source: Folders, output: str) -> None:
+def run_vote_intake(spark: SparkSession, source: Folders, output: str, quota: int = QUOTA) -> None:
     """Store ``vote_log``, ``vote_counters`` and ``refused_votes``, each by voting round.
 
     All three are derived from the whole log of attempts and replaced, so a rerun counts no vote twice.
     """
-    judged = materialize(judge_attempts(Election.read(spark, source)))
+    decisions = materialize(Election.read(spark, source, quota).decisions())
     is_accepted = F.col("outcome") == ACCEPTED
-    refused = judged.where(~is_accepted).select(*LOG_COLUMNS, F.col("outcome").alias("reason"))
-    publish(output, partition_by=["round_no"], **vote_tables(judged.where(is_accepted)), refused_votes=refused)
+    accepted = decisions.where(is_accepted)
+    refused = decisions.where(~is_accepted).select(*LOG_COLUMNS, F.col("outcome").alias("reason"))
+    publish(output, partition_by=["round_no"], **vote_tables(accepted), refused_votes=refused)

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.numbers import percent
 from tallyloom.functions.times import date_of
-from tallyloom.operators.joins import lookup, repeat_for_each, zero_fill_join
+from tallyloom.operators.joins import repeat_for_each, zero_fill_join
 from tallyloom.operators.ordering import first_n
-from tallyloom.operators.ranking import is_leader, leaderboard, share_of_total, tally, with_totals
-from tallyloom.plans.votes.ballots import CANDIDATE, Election
+from tallyloom.operators.ranking import is_leader, leaderboard, leaders, share_of_total, tally, with_totals
+from tallyloom.plans.votes.ballots import CANDIDATE, QUOTA, Election
 from tallyloom.session import materialize
 from tallyloom.sources.stored import publish
-from tallyloom.sources.tables import Folders
+from tallyloom.sources.tables import Folders, read_table
 
 PODIUM = 3
 PERIODS = ("week", "month")
@@ -19,10 +19,9 @@ PERIODS = ("week", "month")
 
 def results_board(election: Election) -> DataFrame:
     """Every book in every voting round, with its votes, share, place, badge and whether it leads."""
-    counts = materialize(tally(election.accepted_votes(), CANDIDATE))
     entries = repeat_for_each(election.books.select("book_id", "pos"), election.attempts.select("round_no"))
-    board = leaderboard(zero_fill_join(entries, counts, CANDIDATE), ["round_no"], "pos", PODIUM)
-    return with_totals(board, counts, ["round_no"]).select(
+    counts = materialize(zero_fill_join(entries, tally(election.accepted_votes(), CANDIDATE), CANDIDATE))
+    return with_totals(leaderboard(counts, ["round_no"], "pos", PODIUM), counts, ["round_no"]).select(
         *CANDIDATE,
         "votes",
         "total_votes",
@@ -33,45 +32,61 @@ def results_board(election: Election) -> DataFrame:
     )
 
 
-def vote_results_board(spark: SparkSession, source: Folders) -> DataFrame:
+def vote_results_board(spark: SparkSession, source: Folders, quota: int = QUOTA) -> DataFrame:
     """The full results of each voting round: every book's votes, share, place, badge and leader flag."""
-    return results_board(Election.read(spark, source))
+    return results_board(Election.read(spark, source, quota))
 
 
-def run_vote_results_board(spark: SparkSession, source: Folders, output: str) -> None:
+def run_vote_results_board(spark: SparkSession, source: Folders, output: str, quota: int = QUOTA) -> None:
     """Store ``results_board``, with titles and authors, and ``top_three``, both by voting round.
 
     A voting round without votes has a board but no top three.
     """
-    election = Election.read(spark, source)
-    board = materialize(lookup(results_board(election), election.books.select("book_id", "title", "author"), ["book_id"]))
+    election = Election.read(spark, source, quota)
+    titles = election.books.select("book_id", "title", "author")
+    board = materialize(results_board(election).join(titles, "book_id"))
     top_three = board.where((F.col("place") <= PODIUM) & (F.col("total_votes") > 0))
     publish(output, partition_by=["round_no"], results_board=board, top_three=top_three)
 
 
-def vote_leaders(spark: SparkSession, source: Folders) -> DataFrame:
+def vote_leaders(spark: SparkSession, source: Folders, quota: int = QUOTA) -> DataFrame:
     """The books tied for the most votes in each voting round, found without ranking the rest."""
-    election = Election.read(spark, source)
+    election = Election.read(spark, source, quota)
     counts = materialize(tally(election.accepted_votes(), CANDIDATE))
-    leaders = with_totals(counts, counts, ["round_no"]).where(is_leader())
-    titled = leaders.join(election.books.select("book_id", "title"), "book_id")
-    return titled.select(*CANDIDATE, "title", "votes", "total_votes", share_of_total().alias("share_pct"))
+    return (
+        leaders(counts, ["round_no"])
+        .join(election.books, "book_id")
+        .select(*CANDIDATE, "title", "votes", "total_votes", share_of_total().alias("share_pct"))
+    )
 
 
-def period_leaderboards(spark: SparkSession, source: Folders) -> DataFrame:
-    """The three books of each item type with the most votes in every calendar week and month."""
-    election = Election.read(spark, source)
-    starts = {period: F.trunc(date_of("voted_at"), period) for period in PERIODS}
-    votes = election.accepted_votes().withColumns(starts).unpivot("book_id", list(PERIODS), "period_kind", "period_start")
-    counts = tally(votes, ["period_kind", "period_start", "book_id"]).join(election.books, "book_id")
+def open_vote_tally(spark: SparkSession, source: Folders) -> DataFrame:
+    """Every book's votes on a site without login or quota, beside the grand total and the number of books."""
+    attempts = read_table(spark, source, "vote_attempts").select("attempt_id", "book_id").distinct()
+    books = read_table(spark, source, "books").select("book_id", "title")
+    counts = materialize(zero_fill_join(books, tally(attempts, ["book_id"]), ["book_id"]))
+    totals = counts.agg(F.struct(F.sum("votes").alias("total_votes"), F.count("*").alias("books")))
+    return counts.withColumn("totals", totals.scalar()).select(*counts.columns, "totals.*")
+
+
+def top_books_by_period(votes: DataFrame, books: DataFrame, places: int = PODIUM) -> DataFrame:
+    """The first ``places`` books of each item type in every calendar week and month."""
     board = ["period_kind", "period_start", "item_type"]
-    leading = first_n(counts, board, [F.desc("votes"), "pos"], PODIUM, rank="place")
+    starts = {period: F.trunc(date_of("voted_at"), period) for period in PERIODS}
+    by_period = votes.withColumns(starts).unpivot("book_id", list(PERIODS), "period_kind", "period_start")
+    counts = tally(by_period, ["period_kind", "period_start", "book_id"]).join(books, "book_id")
+    leading = first_n(counts, board, [F.desc("votes"), "pos"], places, rank="place")
     return leading.select(*board, "place", "book_id", "title", "votes")
 
 
-def daily_vote_trend(spark: SparkSession, source: Folders) -> DataFrame:
-    """Each book's votes by day, their running total in the voting round, and its share of the day."""
-    votes = Election.read(spark, source).accepted_votes()
+def period_leaderboards(spark: SparkSession, source: Folders, quota: int = QUOTA) -> DataFrame:
+    """The three books of each item type with the most votes in every calendar week and month."""
+    election = Election.read(spark, source, quota)
+    return top_books_by_period(election.accepted_votes(), election.books)
+
+
+def daily_trend(votes: DataFrame) -> DataFrame:
+    """Each book's ``votes`` on each ``vote_date``, its ``running_votes`` and its ``day_share_pct``."""
     daily = materialize(tally(votes, [*CANDIDATE, date_of("voted_at").alias("vote_date")]))
     # A book has one row per day here, however many votes it draws.
     so_far = Window.partitionBy(*CANDIDATE).orderBy("vote_date")
@@ -80,3 +95,8 @@ def daily_vote_trend(spark: SparkSession, source: Folders) -> DataFrame:
         F.sum("votes").over(so_far).alias("running_votes"),
         percent("votes", "total_votes").alias("day_share_pct"),
     )
+
+
+def daily_vote_trend(spark: SparkSession, source: Folders, quota: int = QUOTA) -> DataFrame:
+    """Each book's votes by day, their running total in the voting round, and its share of the day."""
+    return daily_trend(Election.read(spark, source, quota).accepted_votes())

@@ -1,4 +1,4 @@
-"""Quick estimates of voting traffic, in which every attempt counts, accepted or not."""
+"""Voting traffic, in which every attempt counts, accepted or not."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from tallyloom.sources.tables import Folders, read_table
 
 HOT_SHARE = 0.01
 HOT_TOLERANCE = 0.002
+DAILY_ATTEMPTS = 10
 
 
 def approx_distinct_voters(spark: SparkSession, source: Folders) -> DataFrame:
@@ -23,3 +24,20 @@ def approx_hot_books(spark: SparkSession, source: Folders) -> DataFrame:
     attempts = read_table(spark, source, "vote_attempts")
     hot = heavy_hitters(attempts, "book_id", ["round_no"], HOT_SHARE, HOT_TOLERANCE)
     return hot.withColumnsRenamed({"estimate": "rows_estimate", "rows": "round_rows"})
+
+
+def vote_flood_alerts(spark: SparkSession, source: Folders, daily_limit: int = DAILY_ATTEMPTS) -> DataFrame:
+    """The days on which a sender made more than ten attempts, which suggests a script, not a person."""
+    return (
+        read_table(spark, source, "vote_attempts")
+        .where(F.isnotnull("member_id"))
+        .select("attempt_id", "member_id", "voted_at")
+        .distinct()
+        .groupBy("member_id", date_of("voted_at").alias("vote_date"))
+        .agg(
+            F.count("*").alias("attempts"),
+            F.min("voted_at").alias("first_at"),
+            F.max("voted_at").alias("last_at"),
+        )
+        .where(F.col("attempts") > daily_limit)
+    )

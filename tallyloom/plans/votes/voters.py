@@ -12,11 +12,11 @@ from tallyloom.sources.stored import StoredTable
 from tallyloom.sources.tables import Folders
 
 
-def member_quota_usage(spark: SparkSession, source: Folders) -> DataFrame:
+def member_quota_usage(spark: SparkSession, source: Folders, quota: int = QUOTA) -> DataFrame:
     """For every member and voting round, whether they voted or not: votes used and left, and books chosen."""
-    election = Election.read(spark, source)
+    election = Election.read(spark, source, quota)
     voters = repeat_for_each(election.members.select("member_id"), election.attempts.select("round_no"))
-    return quota_usage(voters, election.accepted_votes(), VOTER, "book_id", QUOTA).select(
+    return quota_usage(voters, election.accepted_votes(), VOTER, "book_id", quota).select(
         *VOTER,
         F.col("used").alias("votes_used"),
         F.col("left").alias("votes_left"),
@@ -24,14 +24,15 @@ def member_quota_usage(spark: SparkSession, source: Folders) -> DataFrame:
     )
 
 
-def member_vote_documents(spark: SparkSession, source: Folders) -> DataFrame:
+def member_vote_documents(spark: SparkSession, source: Folders, quota: int = QUOTA) -> DataFrame:
     """One JSON document per voter and voting round, with their accepted votes in order and the total."""
     vote = F.struct(F.col("book_id").alias("bookId"), instant_text("voted_at").alias("createdAt"))
-    votes = Election.read(spark, source).accepted_votes()
+    votes = Election.read(spark, source, quota).accepted_votes()
     return nested_json(votes, VOTER, "slot", head={"userId": "member_id"}, array="votes", record=vote)
 
 
-def run_member_vote_documents(spark: SparkSession, source: Folders, output: str) -> None:
+def run_member_vote_documents(spark: SparkSession, source: Folders, output: str, quota: int = QUOTA) -> None:
     """Replace ``member_votes`` with the documents as UTF-8 JSON lines, in a folder per voting round."""
-    documents = member_vote_documents(spark, source).select("document", "round_no")
-    StoredTable(spark, output, "member_votes").replace(documents, partition_by=["round_no"], file_format="text")
+    documents = member_vote_documents(spark, source, quota).select("document", "round_no")
+    table = StoredTable(spark, output, "member_votes")
+    table.replace(documents, partition_by=["round_no"], file_format="text")

@@ -18,7 +18,19 @@ from tallyloom.plans import (
     votes,
 )
 
-SUBJECTS = (churn, survival, funnels, savings, votes, sites, catalog, enrichment, members, learners, streaming)
+SUBJECTS = (
+    churn,
+    survival,
+    funnels,
+    savings,
+    votes,
+    sites,
+    catalog,
+    enrichment,
+    members,
+    learners,
+    streaming,
+)
 JOB_PREFIX = "run_"
 
 _EXPORTS = {name: getattr(subject, name) for subject in SUBJECTS for name in subject.__all__}

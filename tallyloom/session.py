@@ -2,9 +2,12 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -26,6 +29,13 @@ STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# The library's own settings. They choose between plans and never change a result.
+# A key with more rows than this is split over many tasks before it is sorted or collected.
+GROUP_ROWS = "spark.tallyloom.groupRows"
+# The most rows that the library asks Spark to broadcast.
+BROADCAST_ROWS = "spark.tallyloom.broadcastRows"
+DEFAULT_LIMITS = {GROUP_ROWS: 65_536, BROADCAST_ROWS: 50_000}
+
 
 def build_session(app_name: str = "tallyloom", overrides: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Results do not depend on them."""
@@ -33,17 +43,26 @@ def build_session(app_name: str = "tallyloom", overrides: Mapping[str, str] | No
     return SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
 
 
+def row_limit(df: DataFrame, setting: str) -> int:
+    """The value of ``GROUP_ROWS`` or ``BROADCAST_ROWS`` in the session that ``df`` belongs to."""
+    return int(df.sparkSession.conf.get(setting, str(DEFAULT_LIMITS[setting])))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
     Only a session on a single machine may leave the setting out; it gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder and context.master.partition("[")[0] != "local":
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    in_use = context.getCheckpointDir()
+    if configured:
+        if not in_use or f"{configured.rpartition('://')[2].rstrip('/')}/" not in in_use:
+            context.setCheckpointDir(configured)
+    elif not in_use:
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="tallyloom-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyloom-"))
     return context.getCheckpointDir()
 
 
@@ -53,6 +72,13 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared folder, so that reuse and executor loss do not repeat it."""
+    """Compute ``df`` once into the shared folder, so that neither reuse nor a lost executor repeats it."""
     shared_folder(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def constant_table(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str) -> DataFrame:
+    """A few constant rows, such as labels. Sent as Arrow, they become part of the plan and need no task."""
+    columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(columns.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)

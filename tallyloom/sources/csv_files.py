@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from tallyloom.functions.text import all_groups, non_empty, strip
 from tallyloom.operators.ordering import running_total
 
+# A record runs to the next line end outside quotes, and a field to the next comma outside quotes.
 _RECORD = r'((?:[^"\r\n]++|"[^"]*+"?|\r(?!\n))++)'
 _FIELD = r'((?:"[^"]*+"|[^,])*+),'
 
@@ -18,6 +19,12 @@ def _plain(header: str) -> str:
     return re.sub(r"[\W_]", "", header).lower()
 
 
+def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether a line ends inside quotes. Only if none does can a large file be split among tasks."""
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
 def csv_scan(
     spark: SparkSession,
     path: str,
@@ -34,7 +41,7 @@ def csv_scan(
     file. Empty cells are null, and a cell that does not fit its type is an error.
     """
     reader = spark.read.options(header=True, escape='"', enforceSchema=False)
-    raw = reader.csv(path, inferSchema=schema is None)
+    raw = reader.csv(path, inferSchema=schema is None, multiLine=_has_quoted_line_breaks(spark, path))
     if schema is None:
         return raw
     found = {_plain(header): header for header in raw.columns}

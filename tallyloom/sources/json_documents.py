@@ -1,70 +1,67 @@
-"""Columns of JSON documents: parsing them strictly, flattening them into rows and building them."""
+"""Columns of JSON documents: parsing them strictly, flattening them into rows and building them.
+
+The functions that read take the text from the column ``payload``, and a schema as described in
+``tallyloom.functions.json_values``.
+"""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions import as_column
 from tallyloom.functions.categories import first_failure
-from tallyloom.functions.json_values import array_at, number_at, object_at, string_at
-from tallyloom.operators.columns import compute_once
+from tallyloom.functions.json_values import allow_repeated_keys, as_number, try_parse
+from tallyloom.operators.columns import compute_once, explode_numbered
 from tallyloom.operators.ordering import collect_in_order
 
 
-def parse_documents(df: DataFrame, text: str = "payload") -> DataFrame:
-    """Add ``document``, the text as a variant, which is null unless the text is exactly one JSON value.
-
-    Of a repeated key the last counts, as in browsers; this switches that on for the session.
-    """
-    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # Spark ignores whatever follows the first value. So the text is put into an array, followed by its
-    # own digest: the digest is the second element only if the text was one value and nothing more.
-    seal = F.md5(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')))
-    is_whole = F.try_variant_get("_sealed", "$[1]", "string") == seal
-    document = F.when(is_whole, F.try_variant_get("_sealed", "$[0]", "variant"))
-    return compute_once(compute_once(df, "_sealed", sealed), "document", document).drop("_sealed")
+def parse_documents(df: DataFrame, schema: str) -> DataFrame:
+    """Add ``is_json``, and ``document``, which is null unless the payload is JSON of the declared shape."""
+    allow_repeated_keys(df.sparkSession)
+    parsed = compute_once(df, "document", try_parse("payload", schema))
+    return parsed.withColumns({"is_json": F.size("document") > 0, "document": F.get("document", 0)})
 
 
-def json_array_scan(df: DataFrame, keep_problems: bool = False) -> DataFrame:
-    """One row for each element of each ``payload`` array: ``entry`` and its position ``entry_no``, from 1.
+def json_array_scan(df: DataFrame, entry_schema: str, keep_problems: bool = False) -> DataFrame:
+    """One row for each element of each payload's array: the ``entry`` and its ``entry_no``, from 1.
 
     A null payload is the empty array. With ``keep_problems``, any other payload that is no array gives
     one row with ``entry_no`` 0 and ``problem`` set to ``malformed`` or ``not_array``.
     """
-    arrays = parse_documents(df.where(F.col("payload").isNotNull())).withColumn("_entries", array_at("document"))
-    others = [name for name in df.columns if name != "payload"]
-    entries, first_no = F.col("_entries"), F.lit(1)
+    arrays = parse_documents(df.where(F.isnotnull("payload")), f"array<{entry_schema}>")
     if keep_problems:
-        problem = first_failure({"malformed": F.col("document").isNotNull(), "not_array": entries.isNotNull()})
-        arrays, others = arrays.withColumn("problem", problem), [*others, "problem"]
-        entries, first_no = F.coalesce(entries, F.array(F.lit(None))), F.col("problem").isNull().cast("int")
-    rows = arrays.select(*others, F.posexplode(entries).alias("entry_no", "entry"))
-    return rows.withColumn("entry_no", F.col("entry_no") + first_no)
+        problem = first_failure({"malformed": F.col("is_json"), "not_array": F.isnotnull("document")})
+        entries_or_blank = F.coalesce("document", F.array(F.lit(None)))
+        rows = explode_numbered(arrays.withColumn("problem", problem), entries_or_blank, "entry_no", "entry")
+        rows = rows.withColumn("entry_no", F.when(F.isnull("problem"), F.col("entry_no")).otherwise(0))
+    else:
+        rows = explode_numbered(arrays, "document", "entry_no", "entry")
+    return rows.drop("payload", "is_json", "document")
 
 
-def keyed_json_flatten(df: DataFrame, array: str, required: str) -> DataFrame:
+def keyed_json_flatten(df: DataFrame, array: str, entry_schema: str, required: str) -> DataFrame:
     """Flatten payloads shaped like ``{key: {array: [entry, ...]}}`` into one row per entry.
 
-    Only entries with the string member ``required`` are kept. Adds ``key``, ``entry``, ``entry_no``
-    (from 1, among those kept) and ``total``, the number kept for the key.
+    Only entries that have the member ``required`` are kept. Adds ``key``, ``entry``, ``entry_no`` (from 1,
+    among those kept) and ``total``, the number kept for the key.
     """
-    others = [name for name in df.columns if name != "payload"]
-    records = parse_documents(df).select(*others, F.explode(object_at("document")).alias("key", "_record"))
-    kept = F.filter(array_at("_record", array), lambda entry: string_at(entry, required).isNotNull())
-    rows = compute_once(records, "_kept", kept).withColumn("total", F.size("_kept"))
-    rows = rows.select(*others, "key", "total", F.posexplode("_kept").alias("entry_no", "entry"))
-    return rows.withColumn("entry_no", F.col("entry_no") + 1)
+    records = (
+        parse_documents(df, f"map<string, struct<{array}: array<{entry_schema}>>>")
+        .select(*df.drop("payload").columns, F.explode("document").alias("key", "_record"))
+        .withColumn("_kept", F.filter(f"_record.{array}", lambda entry: F.isnotnull(entry[required])))
+        .withColumn("total", F.size("_kept"))
+    )
+    return explode_numbered(records, "_kept", "entry_no", "entry").drop("_record", "_kept")
 
 
-def versioned_json_scan(df: DataFrame, version: int) -> DataFrame:
-    """Add ``document`` and ``problem``: ``malformed``, ``wrong_version``, or null for a usable object."""
-    rules = {
-        "malformed": F.col("document").isNotNull() & F.col("payload").rlike(r"\A\s*\{"),
-        "wrong_version": number_at("document", "version") == version,
-    }
-    return parse_documents(df).withColumn("problem", first_failure(rules))
+def versioned_json_scan(df: DataFrame, members: Mapping[str, str], version: int) -> DataFrame:
+    """Add the ``document`` with these members and their schemas, and its ``problem`` if it is not usable.
+
+    The problem is ``malformed`` unless the payload is an object, and else may be ``wrong_version``.
+    """
+    fields = ", ".join(f"{name}: {schema}" for name, schema in {"version": "variant", **members}.items())
+    rules = {"malformed": F.isnotnull("document"), "wrong_version": as_number("document.version") == version}
+    return parse_documents(df, f"struct<{fields}>").withColumn("problem", first_failure(rules))
 
 
 def nested_json(
@@ -74,13 +71,18 @@ def nested_json(
 
     A document is one value, so use this only where the rows of a key are limited, as by a quota.
     """
-    nested = df.groupBy(*keys).agg(collect_in_order(record, order).alias(array))
-    members = [as_column(column).alias(name) for name, column in head.items()]
-    nested = nested.withColumn("total", F.size(array))
-    return nested.select(*keys, "total", F.to_json(F.struct(*members, "total", array)).alias("document"))
+    members = [F.col(column).alias(name) for name, column in head.items()]
+    return (
+        df.groupBy(*keys)
+        .agg(collect_in_order(record, order).alias(array))
+        .withColumn("total", F.size(array))
+        .select(*keys, "total", F.to_json(F.struct(*members, "total", array)).alias("document"))
+    )
 
 
-def metrics_bundle(overview: DataFrame, sections: Mapping[str, DataFrame], max_rows: int = 10_000) -> DataFrame:
+def metrics_bundle(
+    overview: DataFrame, sections: Mapping[str, DataFrame], max_rows: int = 10_000
+) -> DataFrame:
     """One JSON ``document`` with the single row of ``overview`` and an array for each small section.
 
     A section's rows are sorted by its columns. One with over ``max_rows`` rows does not belong in a

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from tallyloom.operators.joins import unmatched
 from tallyloom.operators.ordering import latest_n
+from tallyloom.session import constant_table
 from tallyloom.sources import files
 
 COMMIT_FILE = "_commit.json"
@@ -35,6 +36,12 @@ class _Write(NamedTuple):
         return cls(path, int(number), mode, "".join(label))
 
 
+def _same_rows(new: DataFrame, old: DataFrame) -> bool:
+    signed = new.withColumn("_sign", F.lit(1)).unionByName(old.withColumn("_sign", F.lit(-1)))
+    balance = signed.groupBy(*new.columns).agg(F.sum("_sign").alias("_surplus"))
+    return balance.where(F.col("_surplus") != 0).isEmpty()
+
+
 class StoredTable:
     """The table ``name`` in an output folder.
 
@@ -63,12 +70,13 @@ class StoredTable:
         """The table as of its last committed write."""
         first, *later = self._current()
         if later and later[0].mode == "upsert":
-            return self._merge(self._load([first]), [self._load([write]) for write in later], self._keys(later))
+            upserts = [self._load([write]) for write in later]
+            return self._merge(self._load([first]), upserts, self._commit_record(later)["keys"])
         return self._load([first, *later])
 
     def read_or_empty(self, schema: StructType | str) -> DataFrame:
         """The table or, before its first write, no rows of this schema."""
-        return self.read() if self.exists() else self.spark.createDataFrame([], schema).limit(0)
+        return self.read() if self.exists() else constant_table(self.spark, [], schema)
 
     def replace(
         self, df: DataFrame, partition_by: Sequence[str] = (), file_format: str = "parquet", label: str = ""
@@ -79,11 +87,8 @@ class StoredTable:
 
     def replace_if_changed(self, df: DataFrame, partition_by: Sequence[str] = ()) -> bool:
         """Replace the table unless it holds exactly these rows already. Returns whether it wrote."""
-        if self.exists():
-            sides = [df.withColumn("_side", F.lit(1)), self.read().withColumn("_side", F.lit(-1))]
-            balance = reduce(DataFrame.unionByName, sides).groupBy(*df.columns).agg(F.sum("_side").alias("_net"))
-            if balance.where("_net != 0").isEmpty():
-                return False
+        if self.exists() and _same_rows(df, self.read()):
+            return False
         self.replace(df, partition_by)
         return True
 
@@ -99,7 +104,10 @@ class StoredTable:
         """
         if self.has(label):
             return
-        changes = df.withColumnRenamed(deleted, "_deleted") if deleted else df.withColumn("_deleted", F.lit(False))
+        if deleted:
+            changes = df.withColumnRenamed(deleted, "_deleted")
+        else:
+            changes = df.withColumn("_deleted", F.lit(False))
         if self.exists() and len(self._current()) <= MAX_PENDING_UPSERTS:
             self._write(changes, "upsert", label, keys=keys)
         else:
@@ -121,9 +129,6 @@ class StoredTable:
     def _commit_record(self, writes: Sequence[_Write]) -> dict:
         return json.loads(files.read_text(self.spark, f"{writes[-1].path}/{COMMIT_FILE}"))
 
-    def _keys(self, upserts: Sequence[_Write]) -> list[str]:
-        return self._commit_record(upserts)["keys"]
-
     def _load(self, writes: Sequence[_Write]) -> DataFrame:
         record = self._commit_record(writes)
         schema = StructType.fromJson(record["schema"])

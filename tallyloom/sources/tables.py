@@ -10,8 +10,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.functions.text import regex_feature
+from tallyloom.functions.text import or_empty, regex_feature
 from tallyloom.functions.times import from_micros
+from tallyloom.operators.skew import spread
+from tallyloom.session import materialize
 from tallyloom.sources import files
 from tallyloom.sources.csv_files import csv_scan
 from tallyloom.sources.schemas import CSV_HEADERS, CSV_LINE_NUMBERS, OPTIONAL_IN_CSV, SCHEMAS
@@ -25,6 +27,12 @@ def folder_list(folders: Folders) -> list[str]:
     return [str(folder) for folder in folders] if isinstance(folders, list | tuple) else [str(folders)]
 
 
+def _read_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Jobs scan a table several times, so its CSV is parsed once, and a bad cell stops them at the start."""
+    headers, optional = CSV_HEADERS.get(name), OPTIONAL_IN_CSV.get(name, ())
+    return materialize(csv_scan(spark, path, SCHEMAS[name], headers, optional, CSV_LINE_NUMBERS.get(name)))
+
+
 def read_table(spark: SparkSession, folders: Folders, name: str, require: Sequence[str] = ()) -> DataFrame:
     """Read ``name.parquet``, ``name.csv`` or the stored table ``name`` with its declared schema.
 
@@ -37,8 +45,7 @@ def read_table(spark: SparkSession, folders: Folders, name: str, require: Sequen
                 raise ValueError(f"{path} has no column {', '.join(sorted(missing))}")
             return spark.read.schema(SCHEMAS[name]).parquet(path)
         if files.exists(spark, path := f"{folder}/{name}.csv"):
-            optional = OPTIONAL_IN_CSV.get(name, ())
-            return csv_scan(spark, path, SCHEMAS[name], CSV_HEADERS.get(name), optional, CSV_LINE_NUMBERS.get(name))
+            return _read_csv(spark, path, name)
         if (stored := StoredTable(spark, folder, name)).exists():
             return stored.read()
     raise FileNotFoundError(f"No table {name} in {', '.join(folder_list(folders))}")
@@ -63,7 +70,8 @@ def read_saved_files(spark: SparkSession, folders: Folders, kind: str) -> DataFr
     for folder in folder_list(folders):
         if files.is_folder(spark, path := f"{folder}/{kind}"):
             return read_documents(spark, path)
-    return read_table(spark, folders, "stored_files").where(F.col("file_kind") == kind).drop("file_kind")
+    saved = read_table(spark, folders, "stored_files").where(F.col("file_kind") == kind)
+    return spread(saved, "file_id").drop("file_kind")
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,7 +86,8 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     listed = spark.createDataFrame(pa.table({"uri": pa.array(contents.inputFiles(), pa.string())}))
     contents = contents.select(F.col("_metadata.file_path").alias("uri"), "modificationTime", "content")
     relative = regex_feature("uri", rf".*/\Q{folder.rstrip('/').rpartition('/')[2]}\E/(.+)")
-    documents = listed.select(relative.alias("name")).join(contents.withColumn("name", relative), "name", "left")
+    names = listed.select(relative.alias("name"))
+    documents = names.join(contents.withColumn("name", relative), "name", "left")
 
     site = regex_feature("name", "^([^/]+)/")
     file_number = regex_feature("name", r"(?:^|/)([0-9]+)(?:\.[^/]*)?$").try_cast("bigint")
@@ -88,5 +97,5 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
         file_id.alias("file_id"),
         F.when(site.isNull(), file_id).otherwise(site_id).alias("site_id"),
         from_micros(F.unix_micros("modificationTime")).alias("saved_at"),
-        F.coalesce(F.make_valid_utf8(F.col("content").cast("string")), F.lit("")).alias("payload"),
+        or_empty(F.make_valid_utf8(F.col("content").cast("string"))).alias("payload"),
     )

@@ -20,8 +20,12 @@ def statements() -> dict[str, str]:
     paths = sorted(Path(__file__).parent.rglob("sql/*.sql"))
     texts = {path.stem: _without_comments(path.read_text(encoding="utf-8")) for path in paths}
 
+    def fill(placeholder: re.Match) -> str:
+        name, argument = placeholder.groups("ARG")
+        return texts[name].replace("ARG", argument)
+
     def expand(sql: str) -> str:
-        filled, count = _PLACEHOLDER.subn(lambda found: texts[found[1]].replace("ARG", found[2] or "ARG"), sql)
+        filled, count = _PLACEHOLDER.subn(fill, sql)
         return expand(filled) if count else filled
 
     return {name: expand(sql) for name, sql in texts.items()}

@@ -1,10 +1,12 @@
 """Following a log's files as a stream, and handing each batch to a job exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyloom.operators.joins import matched
+from tallyloom.operators.skew import broadcast_if_small
 from tallyloom.session import materialize, scratch_folder
 from tallyloom.sources import files
 from tallyloom.sources.schemas import SCHEMAS
@@ -27,35 +29,53 @@ CATCH_UP = Pace()
 
 
 def read_arrivals(spark: SparkSession, source: Folders, log: str, pace: Pace) -> DataFrame:
-    """The rows of ``<log>.parquet`` as a stream with the declared schema. New files arrive in that folder."""
+    """The rows of the folder ``<log>.parquet``, where new files arrive, as a stream of declared schema."""
     for path in (f"{folder}/{log}.parquet" for folder in folder_list(source)):
         if files.exists(spark, path):
             reader = spark.readStream.schema(SCHEMAS[log])
             if pace.files_per_batch:
                 reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
-            # A stream reads a folder or a pattern, so a single file is named by a pattern that only it matches.
+            # A stream reads a folder or a pattern, so a single file gets a pattern that only it matches.
             return reader.parquet(path if files.is_folder(spark, path) else f"{path[:-1]}[{path[-1]}]")
     raise FileNotFoundError(f"No log {log} in {', '.join(folder_list(source))}")
 
 
-def follow(stream: DataFrame, store: Callable[[DataFrame, str], None], output: str, name: str, pace: Pace) -> None:
+def follow(
+    stream: DataFrame, store: Callable[[DataFrame, str], None], output: str, name: str, pace: Pace
+) -> None:
     """Run a stream, calling ``store`` with each batch of new or changed rows and a label for its writes.
 
-    After a stop Spark hands over the last batch again under the same label, and a stored table skips a label
-    that it already has. A batch is computed once before ``store`` sees it, so that the stream's state is
+    After a stop Spark hands over the last batch again under the same label, and a stored table skips a
+    label that it already has. A batch is computed before ``store`` sees it, so that the stream's state is
     updated exactly once however often, or whether, ``store`` reads it.
     """
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{output}/_checkpoints/{name}")
-    writer = writer.foreachBatch(lambda batch, batch_id: store(materialize(batch), f"{name}.{batch_id}"))
-    query = writer.trigger(**trigger).start()
+    query = (
+        stream.writeStream.outputMode("update")
+        .option("checkpointLocation", f"{output}/_checkpoints/{name}")
+        .foreachBatch(lambda batch, batch_id: store(materialize(batch), f"{name}.{batch_id}"))
+        .trigger(**trigger)
+        .start()
+    )
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
-def final_table(spark: SparkSession, source: Folders, run: Callable[..., None], table: str, schema: str) -> DataFrame:
+def state_for(batch: DataFrame, table: StoredTable, keys: Sequence[str]) -> DataFrame | None:
+    """What a table holds for the keys that occur in a batch; ``None`` before the table's first write.
+
+    The keys of a small batch are broadcast, so that the table is scanned once and not shuffled.
+    """
+    if not table.exists():
+        return None
+    return materialize(matched(table.read(), broadcast_if_small(batch.select(*keys).distinct()), keys))
+
+
+def final_table(
+    spark: SparkSession, source: Folders, run: Callable[..., None], table: str, schema: str
+) -> DataFrame:
     """Run a streaming job over the files present, in a new scratch folder, and read one of its tables."""
     output = scratch_folder(spark)
     run(spark, source, output)

@@ -16,18 +16,24 @@ from tallyloom.sources.tables import Folders, read_table
 from tallyloom.streaming.arrivals import CATCH_UP, Pace, follow, read_arrivals
 
 
-def run_stream_catalog_changes(spark: SparkSession, source: Folders, output: str, pace: Pace = CATCH_UP) -> None:
+def run_stream_catalog_changes(
+    spark: SparkSession, source: Folders, output: str, pace: Pace = CATCH_UP
+) -> None:
     """Keep ``live_books``, which starts as a copy of the catalog, up to date."""
     catalog = StoredTable(spark, output, "live_books")
     untouched = read_table(spark, source, "books").withColumn("last_request_id", F.lit(None).cast("bigint"))
     catalog.replace(untouched, label="start")
 
-    requests = read_arrivals(spark, source, "book_requests", pace).where("request_kind IN ('patch', 'delete')")
-    changes = requests.withColumns({field: non_empty(strip(field)) for field in FIELDS}).groupBy("book_id")
-    changes = changes.agg(
-        *latest_values(FIELDS, "request_id"),
-        F.max("request_id").alias("last_request_id"),
-        F.bool_or(F.col("request_kind") == "delete").alias("is_deleted"),
+    changes = (
+        read_arrivals(spark, source, "book_requests", pace)
+        .where(F.col("request_kind").isin("patch", "delete"))
+        .withColumns({field: non_empty(strip(field)) for field in FIELDS})
+        .groupBy("book_id")
+        .agg(
+            *latest_values(FIELDS, "request_id"),
+            F.max("request_id").alias("last_request_id"),
+            F.bool_or(F.col("request_kind") == "delete").alias("is_deleted"),
+        )
     )
 
     def store(changed: DataFrame, label: str) -> None:

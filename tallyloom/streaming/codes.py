@@ -5,61 +5,43 @@ function would get all of an account's batch in one task, and an account under a
 whose batch is huge; ``replay_codes`` splits it.
 """
 
-from collections.abc import Callable, Sequence
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.functions.text import fold
-from tallyloom.operators.joins import matched
-from tallyloom.operators.replay import CODE, final_codes, replay_codes
-from tallyloom.plans.members.reset_codes import REDEEM_KIND, REQUEST_KIND, RESET_RULES, reset_events
+from tallyloom.operators.replay import final_codes, replay_codes
+from tallyloom.plans.members.reset_codes import COOLDOWN, LIFECYCLE, CodePolicy
 from tallyloom.session import materialize
 from tallyloom.sources.stored import StoredTable
 from tallyloom.sources.tables import Folders
-from tallyloom.streaming.arrivals import CATCH_UP, Pace, final_table, follow, read_arrivals
-from tallyloom.tasks.codes import CodeRules
+from tallyloom.streaming.arrivals import CATCH_UP, Pace, final_table, follow, read_arrivals, state_for
 
-HELD_CODES = f"account string, code {CODE}"
 RESEND_DECISIONS = "request_id bigint, account string, accepted boolean, wait_seconds bigint"
 REDEMPTIONS = "request_id bigint, account string, outcome string, issued_by bigint, attempts_left int"
 
 
-class _CodeJob(NamedTuple):
-    """Which events a job follows, under which rules, what it logs of them, and where it keeps the codes."""
-
-    kinds: Sequence[str]
-    rules: CodeRules
-    log_rows: Callable[[DataFrame], DataFrame]
-    log_table: str
-    state_table: str
-
-    def run(self, spark: SparkSession, source: Folders, output: str, pace: Pace) -> None:
-        log, held = StoredTable(spark, output, self.log_table), StoredTable(spark, output, self.state_table)
-
-        def store(events: DataFrame, label: str) -> None:
-            codes = matched(held.read_or_empty(HELD_CODES), events.select("account").distinct(), ["account"])
-            judged = materialize(replay_codes(events, self.rules, codes))
-            # The log is committed before the codes, so a batch that is redone starts from the same codes.
-            log.append(self.log_rows(judged), label=label)
-            held.upsert(final_codes(judged).withColumn("cleared", F.isnull("code")), ["account"], label, deleted="cleared")
+def _enforce(
+    policy: CodePolicy, requests: DataFrame, output: str, log_name: str, state_name: str, pace: Pace
+) -> None:
+    """Judge arriving requests, appending the policy's report to one table and keeping codes in another."""
+    log = StoredTable(requests.sparkSession, output, log_name)
+    codes = StoredTable(requests.sparkSession, output, state_name)
 
-        requests = read_arrivals(spark, source, "member_requests", pace).where(F.col("request_kind").isin(*self.kinds))
-        events = reset_events(requests.withColumn("account", fold("login_name")), "account")
-        follow(events.dropDuplicates(["event_id"]), store, output, self.log_table, pace)
+    def store(events: DataFrame, label: str) -> None:
+        judged = materialize(replay_codes(events, policy.rules, state_for(events, codes, ["account"])))
+        # The log is committed before the codes, so a batch that is redone starts from the same codes.
+        log.append(policy.report(judged), label=label)
+        changes = final_codes(judged).withColumn("cleared", F.isnull("code"))
+        codes.upsert(changes, ["account"], label, deleted="cleared")
 
+    follow(policy.events(requests).dropDuplicates(["event_id"]), store, output, log_name, pace)
 
-def _resend_decisions(judged: DataFrame) -> DataFrame:
-    return judged.selectExpr(
-        "event_id AS request_id", "account", "outcome = 'sent' AS accepted", "zeroifnull(wait_seconds) AS wait_seconds"
-    )
 
-
-def run_stream_resend_cooldown(spark: SparkSession, source: Folders, output: str, pace: Pace = CATCH_UP) -> None:
-    """Append each request's decision to ``resend_decisions``, and keep the last acceptances in ``cooldowns``."""
-    job = _CodeJob([REQUEST_KIND], RESET_RULES, _resend_decisions, "resend_decisions", "cooldowns")
-    job.run(spark, source, output, pace)
+def run_stream_resend_cooldown(
+    spark: SparkSession, source: Folders, output: str, pace: Pace = CATCH_UP
+) -> None:
+    """Append each decision to ``resend_decisions``, and keep each account's last code in ``cooldowns``."""
+    requests = read_arrivals(spark, source, "member_requests", pace)
+    _enforce(COOLDOWN, requests, output, "resend_decisions", "cooldowns", pace)
 
 
 def stream_resend_cooldown(spark: SparkSession, source: Folders) -> DataFrame:
@@ -67,17 +49,14 @@ def stream_resend_cooldown(spark: SparkSession, source: Folders) -> DataFrame:
     return final_table(spark, source, run_stream_resend_cooldown, "resend_decisions", RESEND_DECISIONS)
 
 
-def _redemptions(judged: DataFrame) -> DataFrame:
-    redemptions = judged.where("NOT is_request")
-    return redemptions.selectExpr("event_id AS request_id", "account", "outcome", "issued_by", "attempts_left")
-
-
-def run_stream_code_lifecycle(spark: SparkSession, source: Folders, output: str, pace: Pace = CATCH_UP) -> None:
-    """Append each outcome to ``redemptions``, and keep the held codes and their failures in ``live_codes``."""
-    rules = RESET_RULES._replace(cooldown_seconds=None)
-    _CodeJob([REQUEST_KIND, REDEEM_KIND], rules, _redemptions, "redemptions", "live_codes").run(spark, source, output, pace)
+def run_stream_code_lifecycle(
+    spark: SparkSession, source: Folders, output: str, pace: Pace = CATCH_UP
+) -> None:
+    """Append each outcome to ``redemptions``, and keep the codes and their failures in ``live_codes``."""
+    requests = read_arrivals(spark, source, "member_requests", pace)
+    _enforce(LIFECYCLE, requests, output, "redemptions", "live_codes", pace)
 
 
 def stream_code_lifecycle(spark: SparkSession, source: Folders) -> DataFrame:
-    """Each redemption labelled used, invalid, locked, expired or not found; every request issues a new code."""
+    """Each redemption labelled used, invalid, locked, expired or not found; every request issues a code."""
     return final_table(spark, source, run_stream_code_lifecycle, "redemptions", REDEMPTIONS)

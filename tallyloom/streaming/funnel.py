@@ -1,45 +1,48 @@
 """Each visitor's position in the funnel, kept up to date as events arrive out of order.
 
-A late visit moves the start of a visitor's funnel back, and any earlier event may then be the one that
-counts. So the steps are kept in a table, and the visitors that a batch touches are worked out again.
+A late visit moves the start of a visitor's funnel back, and an event that came too early before may then
+be the one that counts. So the events that could still count are kept in a table, usually one per visitor
+and step, and the visitors that a batch touches are worked out again from those.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.operators.joins import matched
-from tallyloom.plans.funnels.events import STEPS, stages_reached, step_events
+from tallyloom.operators.journeys import events_that_may_count, step_times
+from tallyloom.plans.funnels.events import STEPS, step_events
 from tallyloom.session import materialize
 from tallyloom.sources.stored import StoredTable
 from tallyloom.sources.tables import Folders
-from tallyloom.streaming.arrivals import CATCH_UP, Pace, final_table, follow, read_arrivals
+from tallyloom.streaming.arrivals import CATCH_UP, Pace, final_table, follow, read_arrivals, state_for
 
-POSITIONS = ", ".join(["visitor_id bigint", "deepest_stage int", *(f"{step}_at timestamp_ntz" for step in STEPS)])
+VISITOR = ["visitor_id"]
+TIMES = [f"{step}_at" for step in STEPS]
+POSITIONS = ", ".join(["visitor_id bigint, deepest_stage int", *(f"{time} timestamp_ntz" for time in TIMES)])
 
 
 def funnel_positions(steps: DataFrame) -> DataFrame:
     """For each visitor with a visit, the ``deepest_stage`` reached and the time of reaching each."""
-    times = [F.min(F.expr(f"if(stage_idx = {index}, at, NULL)")).alias(f"{step}_at") for index, step in enumerate(STEPS, 1)]
-    reached = stages_reached(steps, ["visitor_id"])
-    return reached.groupBy("visitor_id").agg(F.max("stage_idx").alias("deepest_stage"), *times)
+    deepest_stage = sum(F.isnotnull(time).cast("int") for time in TIMES)
+    return step_times(steps, VISITOR, STEPS).select(*VISITOR, deepest_stage.alias("deepest_stage"), *TIMES)
 
 
-def run_stream_funnel_progress(spark: SparkSession, source: Folders, output: str, pace: Pace = CATCH_UP) -> None:
-    """Append the steps taken to ``funnel_steps``, and upsert the visitors concerned into ``funnel_positions``."""
-    history, positions = StoredTable(spark, output, "funnel_steps"), StoredTable(spark, output, "funnel_positions")
+def run_stream_funnel_progress(
+    spark: SparkSession, source: Folders, output: str, pace: Pace = CATCH_UP
+) -> None:
+    """Upsert each batch's visitors into ``funnel_positions``, and keep what may count in ``funnel_steps``."""
+    kept_steps = StoredTable(spark, output, "funnel_steps")
+    positions = StoredTable(spark, output, "funnel_positions")
 
     def store(steps: DataFrame, label: str) -> None:
-        relevant = steps
-        if history.exists():
-            earlier = matched(history.read(), steps.select("visitor_id").distinct(), ["visitor_id"])
-            relevant = steps.unionByName(materialize(earlier))
-        history.append(steps, label=label)
-        positions.upsert(funnel_positions(relevant), ["visitor_id"], label)
+        earlier = state_for(steps, kept_steps, VISITOR)
+        moved = materialize(funnel_positions(steps if earlier is None else steps.unionByName(earlier)))
+        kept_steps.append(events_that_may_count(steps, moved, VISITOR, STEPS), label=label)
+        positions.upsert(moved, VISITOR, label)
 
     arrivals = step_events(read_arrivals(spark, source, "site_events", pace))
-    follow(arrivals.select("visitor_id", "event_kind", "at"), store, output, "funnel_progress", pace)
+    follow(arrivals.select(*VISITOR, "step", "at"), store, output, "funnel_progress", pace)
 
 
 def stream_funnel_progress(spark: SparkSession, source: Folders) -> DataFrame:
-    """How far each visitor has come through the funnel in order of event time, and when they took each step."""
+    """How far each visitor has come through the funnel, by event time, and when they took each step."""
     return final_table(spark, source, run_stream_funnel_progress, "funnel_positions", POSITIONS)

@@ -8,26 +8,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.times import hour_start
-from tallyloom.operators.joins import lookup, matched, referential_check
-from tallyloom.operators.ranking import quota_admit, quota_left
-from tallyloom.plans.votes.ballots import ACCEPTED, CANDIDATE, LIMIT_REACHED, QUOTA, UNAUTHORIZED, VOTER, Election
+from tallyloom.operators.columns import stack
+from tallyloom.operators.joins import matched, referential_check
+from tallyloom.plans.votes.ballots import ACCEPTED, CANDIDATE, QUOTA, UNAUTHORIZED, VOTER, Election
 from tallyloom.session import materialize
 from tallyloom.sources.stored import StoredTable
 from tallyloom.sources.tables import Folders, read_table
-from tallyloom.streaming.arrivals import CATCH_UP, Pace, final_table, follow, read_arrivals
+from tallyloom.streaming.arrivals import CATCH_UP, Pace, final_table, follow, read_arrivals, state_for
 
 TALLY = "round_no int, book_id string, votes bigint, last_vote_at timestamp_ntz"
 DECISIONS = "attempt_id bigint, round_no int, member_id bigint, outcome string, votes_left int"
-QUOTA_USED = "round_no int, member_id bigint, used int"
 HOURS = "hour_start timestamp_ntz, attempts bigint, anonymous bigint, unknown_book bigint, senders bigint"
 
 
 def run_stream_vote_tally(spark: SparkSession, source: Folders, output: str, pace: Pace = CATCH_UP) -> None:
     """Keep the counter table ``live_tally`` up to date."""
     table = StoredTable(spark, output, "live_tally")
-    attempts = read_arrivals(spark, source, "vote_attempts", pace).where(F.isnotnull("book_id"))
-    counts = attempts.dropDuplicates(["attempt_id"]).groupBy(*CANDIDATE)
-    counts = counts.agg(F.count("*").alias("votes"), F.max("voted_at").alias("last_vote_at"))
+    counts = (
+        read_arrivals(spark, source, "vote_attempts", pace)
+        .where(F.isnotnull("book_id"))
+        .dropDuplicates(["attempt_id"])
+        .groupBy(*CANDIDATE)
+        .agg(F.count("*").alias("votes"), F.max("voted_at").alias("last_vote_at"))
+    )
 
     def store(changed: DataFrame, label: str) -> None:
         table.upsert(matched(changed, read_table(spark, source, "books"), ["book_id"]), CANDIDATE, label)
@@ -40,37 +43,25 @@ def stream_vote_tally(spark: SparkSession, source: Folders) -> DataFrame:
     return final_table(spark, source, run_stream_vote_tally, "live_tally", TALLY)
 
 
-def decide_votes(election: Election, used: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Decide a batch of new attempts given the quota ``used`` so far. Also returns the changes to that."""
-    screened = materialize(election.screen())
-    hopeful = quota_admit(screened.where("refusal IS NULL"), VOTER, "attempt_id", QUOTA)
-    hopeful = hopeful.groupBy(*VOTER).agg(F.collect_list("attempt_id").alias("hopeful"))
-    voters = materialize(hopeful.join(matched(used, screened.select(*VOTER).distinct(), VOTER), list(VOTER), "full"))
-
-    claimed = F.expr("zeroifnull(used) + zeroifnull(array_size(filter(hopeful, id -> id <= attempt_id)))")
-    fits = F.array_contains("hopeful", F.col("attempt_id")) & (claimed <= QUOTA)
-    decisions = lookup(screened, voters, VOTER).select(
-        "attempt_id",
-        *VOTER,
-        F.coalesce("refusal", F.when(fits, ACCEPTED).otherwise(LIMIT_REACHED)).alias("outcome"),
-        F.when(~F.col("refusal").eqNullSafe(UNAUTHORIZED), quota_left(claimed, QUOTA)).alias("votes_left"),
-    )
-    now_used = F.least(F.zeroifnull("used") + F.size("hopeful"), F.lit(QUOTA))
-    return decisions, voters.where("hopeful IS NOT NULL").select(*VOTER, now_used.alias("used"))
-
-
-def run_stream_vote_quota(spark: SparkSession, source: Folders, output: str, pace: Pace = CATCH_UP) -> None:
+def run_stream_vote_quota(
+    spark: SparkSession, source: Folders, output: str, pace: Pace = CATCH_UP, quota: int = QUOTA
+) -> None:
     """Append each attempt's decision to ``vote_decisions``, and keep each voter's count in ``quota_used``.
 
-    Decisions are committed before the counts, so a batch that is redone starts from the same counts.
+    The counts are a table rather than per-key stream state, so that the batch of a voter who floods the
+    site can be split over tasks. Decisions are committed first, so a batch that is redone starts from the
+    same counts.
     """
     log, used = StoredTable(spark, output, "vote_decisions"), StoredTable(spark, output, "quota_used")
 
     def store(attempts: DataFrame, label: str) -> None:
-        election = Election(attempts, read_table(spark, source, "members"), read_table(spark, source, "books"))
-        decisions, changes = decide_votes(election, used.read_or_empty(QUOTA_USED))
-        log.append(decisions, label=label)
-        used.upsert(changes, VOTER, label)
+        members, books = read_table(spark, source, "members"), read_table(spark, source, "books")
+        election = Election(attempts, members, books, quota)
+        decisions = materialize(election.decisions(state_for(attempts, used, VOTER)).drop("book_id"))
+        if_member = F.when(F.col("outcome") != UNAUTHORIZED, F.col("votes_left"))
+        log.append(decisions.withColumn("votes_left", if_member), label=label)
+        voters = decisions.where(F.col("outcome") == ACCEPTED).groupBy(*VOTER)
+        used.upsert(voters.agg((quota - F.min("votes_left")).alias("used")), VOTER, label)
 
     arrivals = read_arrivals(spark, source, "vote_attempts", pace).drop("voted_at")
     follow(arrivals.dropDuplicates(["attempt_id"]), store, output, "vote_quota", pace)
@@ -86,11 +77,28 @@ def _first_sightings(attempts: DataFrame) -> DataFrame:
 
     One deduplication serves both, and turns the exact count of senders into a plain sum.
     """
-    sightings = attempts.withColumn("hour_start", hour_start("voted_at")).selectExpr(
-        "hour_start", "member_id", "stack(2, attempt_id, book_id, NULL, NULL) AS (attempt_id, book_id)"
+    of_attempt = {"attempt_id": F.col("attempt_id"), "book_id": F.col("book_id")}
+    of_member = dict.fromkeys(of_attempt, F.lit(None))
+    return (
+        attempts.withColumn("hour_start", hour_start("voted_at"))
+        .select("hour_start", "member_id", stack([of_attempt, of_member]))
+        .where(F.isnotnull("attempt_id") | F.isnotnull("member_id"))
+        .dropDuplicates(["hour_start", "member_id", "attempt_id"])
+    )
+
+
+def _hourly_counts(sightings: DataFrame, books: DataFrame) -> DataFrame:
+    is_attempt = F.isnotnull("attempt_id")
+    return (
+        referential_check(sightings, books, ["book_id"], "is_book")
+        .groupBy("hour_start")
+        .agg(
+            F.count_if(is_attempt).alias("attempts"),
+            F.count_if(is_attempt & F.isnull("member_id")).alias("anonymous"),
+            F.count_if(is_attempt & ~F.col("is_book")).alias("unknown_book"),
+            F.count_if(~is_attempt).alias("senders"),
+        )
     )
-    named = sightings.where("attempt_id IS NOT NULL OR member_id IS NOT NULL")
-    return named.dropDuplicates(["hour_start", "member_id", "attempt_id"])
 
 
 def run_stream_hourly_votes(spark: SparkSession, source: Folders, output: str, pace: Pace = CATCH_UP) -> None:
@@ -98,20 +106,14 @@ def run_stream_hourly_votes(spark: SparkSession, source: Folders, output: str, p
     table = StoredTable(spark, output, "hourly_votes")
 
     def store(sightings: DataFrame, label: str) -> None:
-        checked = referential_check(sightings, read_table(spark, source, "books"), ["book_id"], "is_book")
-        is_attempt = F.isnotnull("attempt_id")
-        gains = {
-            "attempts": is_attempt,
-            "anonymous": is_attempt & F.isnull("member_id"),
-            "unknown_book": is_attempt & ~F.col("is_book"),
-            "senders": ~is_attempt,
-        }
-        added = checked.groupBy("hour_start").agg(*(F.count_if(gain).alias(f"_{name}") for name, gain in gains.items()))
-        totals = [(F.col(f"_{name}") + F.zeroifnull(name)).alias(name) for name in gains]
-        hours = added.join(table.read_or_empty(HOURS), "hour_start", "left").select("hour_start", *totals)
+        hours = _hourly_counts(sightings, read_table(spark, source, "books"))
+        if (earlier := state_for(sightings, table, ["hour_start"])) is not None:
+            sums = (F.sum(name).alias(name) for name in hours.drop("hour_start").columns)
+            hours = hours.unionByName(earlier).groupBy("hour_start").agg(*sums)
         table.upsert(hours, ["hour_start"], label)
 
-    follow(_first_sightings(read_arrivals(spark, source, "vote_attempts", pace)), store, output, "hourly_votes", pace)
+    sightings = _first_sightings(read_arrivals(spark, source, "vote_attempts", pace))
+    follow(sightings, store, output, "hourly_votes", pace)
 
 
 def stream_hourly_votes(spark: SparkSession, source: Folders) -> DataFrame:

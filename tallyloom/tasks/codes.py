@@ -29,11 +29,17 @@ class CodeRules(NamedTuple):
     cooldown_seconds: int | None = 60
     lifetime_seconds: int = 600
     max_failures: int = 3
+    valid_at_expiry: bool = True
 
     def resend_from(self, issued_at: float) -> float:
         """The earliest time at which a code issued at ``issued_at`` may be replaced."""
         return -float("inf") if self.cooldown_seconds is None else issued_at + self.cooldown_seconds * SECOND
 
+    def has_expired(self, issued_at: int, at: int) -> bool:
+        """Whether a code issued at ``issued_at`` is too old to redeem at ``at``."""
+        expiry = issued_at + self.lifetime_seconds * SECOND
+        return at > expiry if self.valid_at_expiry else at >= expiry
+
     def judge(self, code: Code | None, event_id: int, kind: int, at: int) -> Verdict:
         """Decide one request or redemption for an account that holds ``code``."""
         if kind == REQUEST:
@@ -43,7 +49,7 @@ class CodeRules(NamedTuple):
         if not code:
             return "not_found", None, None, None
         issued_by, issued_at, failures = code
-        if at - issued_at > self.lifetime_seconds * SECOND:
+        if self.has_expired(issued_at, at):
             return "expired", None, None, None
         if kind == RIGHT:
             return "used", None, None, None
