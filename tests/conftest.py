@@ -1,9 +1,12 @@
+"""The Spark sessions and folders that the tests share."""
+
 import os
 from pathlib import Path
 
 import pytest
 
 from tallyloom import build_session
+from tallyloom.session import BROADCAST_ROWS, GROUP_ROWS
 
 
 @pytest.fixture(scope="session")
@@ -14,6 +17,8 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            # The tests are many short jobs, for which the optimising compiler costs more than it saves.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
@@ -25,6 +30,22 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def crowded(spark):
+    """A session in which dozens of rows take the paths that billions would: keys are split, joins shuffle."""
+    session = spark.newSession()
+    session.conf.set(GROUP_ROWS, "23")
+    session.conf.set(BROADCAST_ROWS, "2")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
+@pytest.fixture(params=["spark", "crowded"])
+def either_session(request):
+    """Runs a test once in each of the two sessions."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds the sample tables at each scale."""

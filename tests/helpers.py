@@ -81,6 +81,11 @@ def stored(spark, output: str, table: str, columns: str = "") -> list[tuple]:
     return rows(StoredTable(spark, output, table).read(), columns)
 
 
+def plan_of(df: DataFrame) -> str:
+    """The physical plan as text; ``explain`` only prints it."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def files_under(folder: str) -> dict[Path, int]:
     """Every file with its modification time, to show that a run changed nothing."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
@@ -89,7 +94,8 @@ def files_under(folder: str) -> dict[Path, int]:
 def run_sql(folder: Path | str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for path in Path(folder).glob("*.parquet"):
-            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+            pattern = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{pattern}'")
         return connection.sql(sql).to_arrow_table()
 
 
@@ -101,7 +107,7 @@ def _same(left, right) -> bool:
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Equal column names, types and rows, in any order; fractions may differ by rounding."""
-    assert [(field.name, field.type) for field in actual.schema] == [(f.name, f.type) for f in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert actual.num_rows == expected.num_rows
     different = [pair for pair in zip(_tuples(actual), _tuples(expected)) if not all(map(_same, *pair))]
     assert not different, f"{len(different)} rows differ, such as {different[:2]}"

@@ -1,36 +1,98 @@
-"""Each query against the DuckDB statement that says the same in plain SQL."""
+"""Each query against the DuckDB statement that says the same in plain SQL.
 
+A query on a small table leaves most cores idle, so the selected ones are run several at a time.
+"""
+
+from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
+
+import pyarrow as pa
 import pytest
 
 from tallyloom.registry import QUERIES
 from tallyloom.sources.schemas import SCHEMAS
 from tallyloom.sql_statements import statements
-from tests.helpers import assert_same_table, run_sql, write_tables
+from tests.helpers import assert_same_table, plan_of, run_sql, write_tables
+from tests.untidy import write_untidy_copy
 
 STATEMENTS = statements()
 STATED = [name for name in QUERIES if name in STATEMENTS]
+QUERIES_AT_ONCE = 6
+# Operators that pair all rows with all others, or that send rows through Python one at a time.
+FORBIDDEN_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-@pytest.mark.parametrize("name", STATED)
-@pytest.mark.parametrize("sample", ["sf0.01", "odd"])
-def test_sample_tables(spark, data_dir, sample, name):
-    folder = data_dir / sample
-    if sample == "odd" and not folder.exists():
-        pytest.skip("The copy of the tables with nulls and repeats is not installed.")
-    assert_same_table(QUERIES[name](spark, str(folder)).toArrow(), run_sql(folder, STATEMENTS[name]))
+def run_query(spark, folder: Path, name: str) -> pa.Table:
+    result = QUERIES[name](spark, str(folder))
+    plan = plan_of(result)
+    assert not [operator for operator in FORBIDDEN_OPERATORS if operator in plan]
+    return result.toArrow()
+
+
+@pytest.fixture(scope="module")
+def pool():
+    executor = ThreadPoolExecutor(QUERIES_AT_ONCE)
+    yield executor
+    executor.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="module")
+def started() -> dict[str, Future]:
+    """The query of each test case that has been started, by the case's id."""
+    return {}
+
+
+@pytest.fixture
+def result_on(request, pool, started):
+    """Gives this case's result. The first case of a test starts the queries of all its selected cases."""
+
+    def result_on(spark, folder: Path) -> pa.Table:
+        if request.node.nodeid not in started:
+            for case in request.session.items:
+                if case.function is request.function:
+                    started[case.nodeid] = pool.submit(run_query, spark, folder, case.callspec.params["name"])
+        return started[request.node.nodeid].result()
+
+    return result_on
 
 
 @pytest.fixture(scope="module")
-def empty_tables(spark, tmp_path_factory) -> str:
+def untidy_tables(data_dir, tmp_path_factory) -> Path:
+    folder = tmp_path_factory.mktemp("untidy")
+    write_untidy_copy(data_dir / "sf0.01", folder)
+    return folder
+
+
+@pytest.fixture(scope="module")
+def empty_tables(spark, tmp_path_factory) -> Path:
     folder = tmp_path_factory.mktemp("empty")
     write_tables(folder, **dict.fromkeys(SCHEMAS, []))
-    return str(folder)
+    return folder
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_sample_tables(spark, data_dir, result_on, name):
+    folder = data_dir / "sf0.01"
+    assert_same_table(result_on(spark, folder), run_sql(folder, STATEMENTS[name]))
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_sample_with_nulls_and_repeats(spark, data_dir, result_on, name):
+    folder = data_dir / "odd"
+    if not folder.exists():
+        pytest.skip("The copy of the tables with nulls and repeats is not installed.")
+    assert_same_table(result_on(spark, folder), run_sql(folder, STATEMENTS[name]))
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_skewed_tables_on_the_paths_for_large_data(crowded, untidy_tables, result_on, name):
+    assert_same_table(result_on(crowded, untidy_tables), run_sql(untidy_tables, STATEMENTS[name]))
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables(spark, empty_tables, name):
-    result = QUERIES[name](spark, empty_tables).toArrow()
+def test_empty_tables(spark, empty_tables, result_on, name):
+    result = result_on(spark, empty_tables)
     if name in STATEMENTS:
         assert_same_table(result, run_sql(empty_tables, STATEMENTS[name]))
     else:
-        assert result.num_rows == 0
+        assert result.num_rows == (1 if name == "churn_dashboard_document" else 0)

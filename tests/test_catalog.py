@@ -22,7 +22,8 @@ def test_validation_job(spark, source, output):
     catalog.run_book_request_validation(spark, source, output)
     assert stored(spark, output, "valid_book_requests", "request_id title cover_url") == [(1, "😀" * 80, "")]
     codes = [code for _, code in stored(spark, output, "book_request_quarantine", "request_id error_code")]
-    assert codes == [f"INVALID_BOOK_{field}" for field in ("TITLE", "AUTHOR", "DESCRIPTION", "COVER_URL", "COVER_URL")]
+    fields = ("TITLE", "AUTHOR", "DESCRIPTION", "COVER_URL", "COVER_URL")
+    assert codes == [f"INVALID_BOOK_{field}" for field in fields]
 
 
 def test_edits_apply_in_order_and_again_without_effect(spark, source, output):
@@ -34,8 +35,10 @@ def test_edits_apply_in_order_and_again_without_effect(spark, source, output):
         (4, "replace", "a", "Fourth", "", "Fourth", "/4"),
         (5, "patch", "A", "Fifth", None, None, None),
     )
-    write_tables(source, books=[book | {"tags": ["kept"]} for book in books("a", "b")], book_requests=requests * 2)
-    counts = rows(catalog.book_edit_merge(spark, source), "book_id edits_applied edits_refused last_request_id")
+    tagged = [book | {"tags": ["kept"]} for book in books("a", "b")]
+    write_tables(source, books=tagged, book_requests=requests * 2)
+    merged = catalog.book_edit_merge(spark, source)
+    counts = rows(merged, "book_id edits_applied edits_refused last_request_id")
     assert counts == [("a", 3, 1, 3), ("b", 0, 0, None)]
     for folders in (source, [output, source]):
         catalog.run_book_edit_merge(spark, folders, output)
@@ -43,7 +46,8 @@ def test_edits_apply_in_order_and_again_without_effect(spark, source, output):
             (1, "Third", "Second", "not an address", ["kept"]),
             (2, "B", None, None, ["kept"]),
         ]
-    assert stored(spark, output, "refused_edits", "request_id reason") == [(4, "INVALID_BOOK_AUTHOR"), (5, "BOOK_NOT_FOUND")]
+    refused = stored(spark, output, "refused_edits", "request_id reason")
+    assert refused == [(4, "INVALID_BOOK_AUTHOR"), (5, "BOOK_NOT_FOUND")]
 
 
 def test_three_ways_to_find_a_book(spark, source):
@@ -56,7 +60,8 @@ def test_three_ways_to_find_a_book(spark, source):
         ("part", 5, "C", None, None),
         ("symbols", 6, "?!", "Ann Lee", None),
     )
-    sought = records("request_id title author", (1, "Clean Code", "ann lee"), (2, "CLEAN CODE", ""), (3, "?", None), request_kind="add")
+    wishes = [(1, "Clean Code", "ann lee"), (2, "CLEAN CODE", ""), (3, "?", None)]
+    sought = records("request_id title author", *wishes, request_kind="add")
     write_tables(source, books=listed, book_requests=sought)
     assert rows(catalog.local_catalog_lookup(spark, source), "request_id confidence book_id") == [
         (1, "high", "same"),
@@ -68,7 +73,8 @@ def test_three_ways_to_find_a_book(spark, source):
         (2, "alias", "alias"),
         (3, None, None),
     ]
-    assert rows(catalog.fuzzy_title_links(spark, source).where("request_id != 2"), "book_id title_match confidence") == [
+    links = catalog.fuzzy_title_links(spark, source).where("request_id != 2")
+    assert rows(links, "book_id title_match confidence") == [
         ("later", "exact", "medium"),
         ("part", "partial", "low"),
         ("same", "exact", "high"),
@@ -77,8 +83,12 @@ def test_three_ways_to_find_a_book(spark, source):
 
 
 def test_clusters_follow_aliases_but_not_across_authors(spark, source):
-    chain = [(f"link{index}", 500 - index, f"Name {index}", "Ann Lee", [f"NAME-{index + 1}"]) for index in range(200)]
-    others = [("rival", 1, "Name 3", "Bo", None), ("anonymous1", 2, "Same", "?", None), ("anonymous2", 3, "Same", "?", None)]
+    chain = [(f"link{n}", 500 - n, f"Name {n}", "Ann Lee", [f"NAME-{n + 1}"]) for n in range(200)]
+    others = [
+        ("rival", 1, "Name 3", "Bo", None),
+        ("anonymous1", 2, "Same", "?", None),
+        ("anonymous2", 3, "Same", "?", None),
+    ]
     write_tables(source, books=records("book_id pos title author aliases", *chain, *others))
     assert set(rows(catalog.duplicate_book_clusters(spark, source), "keeper_id cluster_size")) == {
         ("link199", 200),
@@ -95,5 +105,6 @@ def test_own_filters_and_searches(spark, source):
     write_tables(source, books=listed)
     filtered = catalog.library_facet_filter(spark, source, [Facets(), Facets(module="x"), Facets("Book")])
     assert rows(filtered, "filter_no place book_id") == [(1, 1, "b"), (1, 2, "a"), (2, 1, "a")]
-    found = catalog.library_keyword_search(spark, source, [Search("100%"), Search(" BOOK  tag"), Search("book tag"), Search("")])
+    searches = [Search(phrase) for phrase in ("100%", " BOOK  tag", "book tag", "")]
+    found = catalog.library_keyword_search(spark, source, searches)
     assert rows(found, "query_no book_id") == [(1, "a"), (2, "a"), (4, "a"), (4, "b")]

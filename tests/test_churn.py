@@ -39,8 +39,9 @@ def test_dashboard_from_csv(spark, source, output):
         ("Two year", 1, 0.0),
     ]
     assert [row["label"] for row in dashboard["payment_method"]] == ["Cheque", "支付宝, app"]
-    assert [row["factor"] for row in dashboard["ranking"][:3]] == ["payment_method", "partner", "paperless_billing"]
-    sizes = {"internet_service": 3, "ranking": 15, "tenure_histogram": 12, "tenure_curve": 5, "monthly_box": 2}
+    riskiest = [row["factor"] for row in dashboard["ranking"][:3]]
+    assert riskiest == ["payment_method", "partner", "paperless_billing"]
+    sizes = dict(internet_service=3, ranking=15, tenure_histogram=12, tenure_curve=5, monthly_box=2)
     assert {name: len(dashboard[name]) for name in sizes} == sizes
     assert len(dashboard["correlations"]) == 25
     assert [(row["monthly_charges"], row["total_charges"]) for row in dashboard["preview"]] == [
@@ -55,14 +56,17 @@ def test_dashboard_from_csv(spark, source, output):
 
 
 def test_cleaning_reports_what_it_filled(spark, source, output):
-    write_tables(source, subscribers=records("line_no total_charges", (1, "\t-4 "), (2, "1e1"), (3, "12d"), (4, None)))
+    lines = records("line_no total_charges", (1, "\t-4 "), (2, "1e1"), (3, "12d"), (4, None))
+    write_tables(source, subscribers=lines)
     assert churn.run_subscriber_charges_clean(spark, source, output) == {"rows": 4, "filled": 2}
-    assert stored(spark, output, "subscriber_charges", "line_no total_charges") == [(1, -4), (2, 10), (3, 3), (4, 3)]
+    cleaned = stored(spark, output, "subscriber_charges", "line_no total_charges")
+    assert cleaned == [(1, -4), (2, 10), (3, 3), (4, 3)]
 
 
 def test_ranking_rounds_halves_to_even_before_breaking_ties(spark, source):
     groups = {"b": (16, 1), "a": (500, 31), "c": (16, 3)}
-    lines = [(name, "Yes" if index < churned else None) for name, (n, churned) in groups.items() for index in range(n)]
+    fates = {name: ["Yes"] * churned + [None] * (n - churned) for name, (n, churned) in groups.items()}
+    lines = [(name, fate) for name in groups for fate in fates[name]]
     write_tables(source, subscribers=records("contract churn", *lines, line_no=1))
     ranking = churn.churn_factor_ranking(spark, source)
     assert rows(ranking, "place factor_value churn_pct") == [(1, "c", 18.8), (2, "a", 6.2), (3, "b", 6.2)]
@@ -73,7 +77,8 @@ def test_the_curve_follows_from_a_known_histogram(spark, source):
         "Yes": [784, 253, 177, 117, 94, 86, 83, 62, 68, 52, 43, 50],
         "No": [697, 452, 371, 359, 337, 315, 296, 321, 352, 360, 420, 894],
     }
-    lines = [(6 * number, fate) for fate, bins in counts.items() for number, n in enumerate(bins, 1) for _ in range(n)]
+    cells = [(6 * number, fate, n) for fate, bins in counts.items() for number, n in enumerate(bins, 1)]
+    lines = [(tenure, fate) for tenure, fate, n in cells for _ in range(n)]
     write_tables(source, subscribers=records("tenure churn", *lines, line_no=1))
     curve = rows(churn.churn_tenure_bins(spark, source).where("scheme = 'curve'"), "bin_no churn_pct")
     assert [rate for _, rate in curve] == pytest.approx([52.9, 35.9, 28.7, 20.4, 9.5], abs=0.05)

@@ -15,9 +15,11 @@ PAGE = """<span property="v:itemreviewed"> Sea\nTales </span>
 <div id="info"><a href="/author/1">Bo</a><A HREF="/author/2"> Ann </A><a href="/author/3">Bo </a></div>
 <div class="intro"><p>Teaser</p></div>
 <div class="intro"><p>Waves &amp;amp; <b>wind</b></p><p>-- A critic</p><p>tiny</p></div>"""
-SEARCH = f"""<a href="https://www.portal.example/link2/?url=https%3A%2F%2Fbook.portal.example%2Fsubject%2F7%2F&x">
+HIT = {"title": "Sea", "abstract": " / Ann", "cover_url": "http://p/7", "url": PAGE_URL}
+SEARCH = f"""
+<a href="https://www.portal.example/link2/?url=https%3A%2F%2Fbook.portal.example%2Fsubject%2F7%2F&x">
 <img src="http://img1.portal.example/view/subject/s/public/s7.jpg">
-window.__DATA__ = {json.dumps({"items": [7, {"title": "Sea", "abstract": " / Ann", "cover_url": "http://p/7", "url": PAGE_URL}]})};
+window.__DATA__ = {json.dumps({"items": [7, HIT]})};
 more();"""
 
 
@@ -51,8 +53,18 @@ def library(spark, source) -> str:
         ("portal_page", None, PAGE_URL, PAGE),
         ("volumes_search", "Sea", "s", volumes({"title": "Sea", "description": "never consulted"})),
         ("cover", "Sea", "https://p/7", None),
-        ("volumes_search", "Sky", "s", volumes({"title": "Sky"}, {"title": "Big Sky", "description": "<i>Blue</i>"})),
-        ("shelf_search", "Sky", "s", '{"docs": 0, "docs": [{"title": "sky", "isbn": ["1 2"], "key": "/works/W"}]}'),
+        (
+            "volumes_search",
+            "Sky",
+            "s",
+            volumes({"title": "Sky"}, {"title": "Big Sky", "description": "<i>Blue</i>"}),
+        ),
+        (
+            "shelf_search",
+            "Sky",
+            "s",
+            '{"docs": 0, "docs": [{"title": "sky", "isbn": ["1 2"], "key": "/works/W"}]}',
+        ),
         ("portal_search", "Lost", "s", SEARCH),
         ("portal_search", "Lost", "s", None),
     )
@@ -75,9 +87,10 @@ def library(spark, source) -> str:
 
 def test_sources_are_consulted_until_both_fields_are_filled(spark, library):
     name = hashlib.sha1(b"Sea\nAnn\nhttps://p/7").hexdigest()[:16]
+    downloaded = f"/covers/fetched/book-cover-{name}.jpg"
     assert rows(enrichment.merged_book_metadata(spark, library).drop("author")) == [
         ("Lost", None, "/covers/book-2.svg", "local", "high", False),
-        ("Sea", "Waves &amp; wind -- A critic tiny", f"/covers/fetched/book-cover-{name}.jpg", "portal", "high", False),
+        ("Sea", "Waves &amp; wind -- A critic tiny", downloaded, "portal", "high", False),
         ("Sky", "Blue", "https://covers.shelf.example/b/isbn/1%202-L.jpg", "volumes+shelf", "medium", True),
         ("Void", None, None, None, "none", False),
     ]
@@ -88,7 +101,8 @@ def test_onboarding_keeps_ids_across_a_stop_and_a_rerun(spark, library, output,
         patch.setattr(StoredTable, "replace", None)
         enrichment.run_book_onboarding(spark, library, output)
     enrichment.run_book_onboarding(spark, library, output)
-    assert stored(spark, output, "onboarding_quarantine", "request_id error_code") == [(20, "INVALID_BOOK_TITLE")]
+    refused = stored(spark, output, "onboarding_quarantine", "request_id error_code")
+    assert refused == [(20, "INVALID_BOOK_TITLE")]
     ledger = stored(spark, output, "added_books", "book_id sources confidence warnings")
     assert [(*row[:3], len(row[3])) for row in ledger] == [
         ("book-009", "volumes+shelf", "medium", 1),
@@ -96,7 +110,8 @@ def test_onboarding_keeps_ids_across_a_stop_and_a_rerun(spark, library, output,
         ("book-011", None, "none", 3),
     ]
 
-    write_tables(library, book_requests=records("request_id title", (5, "Late"), (10, "Sky"), author="Ann", request_kind="add"))
+    later_log = records("request_id title", (5, "Late"), (10, "Sky"), author="Ann", request_kind="add")
+    write_tables(library, book_requests=later_log)
     enrichment.run_book_onboarding(spark, [output, library], output)
     assert stored(spark, output, "books", "pos book_id description") == [
         (3, "book-008", None),
@@ -111,7 +126,8 @@ def test_onboarding_keeps_ids_across_a_stop_and_a_rerun(spark, library, output,
 
 def test_refresh_writes_the_catalog_only_if_a_cover_changed(spark, library, output):
     assert enrichment.run_cover_refresh(spark, library, output) == {"updated": 1, "total": 2}
-    assert stored(spark, output, "cover_outcomes", "book_id outcome") == [("book-002", "unchanged"), ("book-008", "updated")]
+    outcomes = stored(spark, output, "cover_outcomes", "book_id outcome")
+    assert outcomes == [("book-002", "unchanged"), ("book-008", "updated")]
     snapshot = StoredTable(spark, output, "books").folders()
     assert enrichment.run_cover_refresh(spark, [output, library], output) == {"updated": 0, "total": 2}
     assert StoredTable(spark, output, "books").folders() == snapshot
@@ -144,7 +160,8 @@ def test_suggestions_say_where_the_trail_ends(spark, source, output):
         ("portal_page", None, PAGE_URL, PAGE),
     )
     outcomes = ["no_search", "no_link", "bad_link", "no_page", "unparsed"]
-    requests = records("request_id title", *enumerate([" ", *outcomes, "suggested"]), author=" Ann", request_kind="add")
+    titles = [" ", *outcomes, "suggested"]
+    requests = records("request_id title", *enumerate(titles), author=" Ann", request_kind="add")
     write_tables(source, fetched_responses=log, book_requests=requests)
     enrichment.run_book_page_suggestions(spark, source, output)
     assert [row[1:] for row in stored(spark, output, "book_suggestions")] == [
@@ -154,7 +171,8 @@ def test_suggestions_say_where_the_trail_ends(spark, source, output):
 
 
 def test_a_page_is_cleaned_whole_before_it_is_cut(spark, source):
-    pages = records("page_id html", (1, "<br>&nbsp;" * 50_000 + "end"), (2, "字" * 301), (3, "字" * 300), (4, None))
+    texts = ["<br>&nbsp;" * 50_000 + "end", "字" * 301, "字" * 300, None]
+    pages = records("page_id html", *enumerate(texts, start=1))
     write_tables(source, pages=pages)
     assert rows(enrichment.page_snippets(spark, source)) == [
         (1, "end", False),
@@ -174,6 +192,9 @@ def test_cover_verdicts_and_extensions(spark, source):
         ("f", None, 0, "not_image", None),
     ]
     log = responses(*(("cover", "Sea", url, None) for url, *_ in downloads))
-    write_tables(source, fetched_responses=[row | {"content_type": d[1], "byte_size": d[2]} for row, d in zip(log, downloads)])
+    for response, (_, content_type, byte_size, *_) in zip(log, downloads):
+        response.update(content_type=content_type, byte_size=byte_size)
+    write_tables(source, fetched_responses=log)
     found = rows(enrichment.cover_manifest(spark, source), "url verdict stored_path")
-    assert [(verdict, path and path[path.rindex(".") :]) for _, verdict, path in found] == [row[3:] for row in downloads]
+    endings = [(verdict, path and path[path.rindex(".") :]) for _, verdict, path in found]
+    assert endings == [download[3:] for download in downloads]

@@ -19,7 +19,8 @@ SAMPLES = ["sf0.01", "sf0.1"]
 def test_quartile_estimates_are_within_their_rank_error(spark, data_dir, sample):
     exact = """SELECT contract, (churn = 'Yes') IS TRUE AS churned, list(monthly_charges) AS charges
                FROM subscribers WHERE isfinite(monthly_charges) AND contract <> '' GROUP BY ALL"""
-    groups = {(row["contract"], row["churned"]): np.array(row["charges"]) for row in run_sql(data_dir / sample, exact).to_pylist()}
+    listed = run_sql(data_dir / sample, exact).to_pylist()
+    groups = {(row["contract"], row["churned"]): np.array(row["charges"]) for row in listed}
     estimates = churn.approx_charge_quartiles(spark, str(data_dir / sample)).collect()
     assert len(estimates) == len(groups)
     for row in estimates:
@@ -33,7 +34,7 @@ def test_quartile_estimates_are_within_their_rank_error(spark, data_dir, sample)
 @pytest.mark.parametrize("sample", SAMPLES)
 def test_voter_estimates_are_within_five_percent(spark, data_dir, sample):
     exact = """SELECT bucket, count(DISTINCT member_id) AS voters
-               FROM vote_attempts, unnest([voted_at::DATE::VARCHAR, round_no::VARCHAR, 'all']) AS buckets(bucket)
+               FROM vote_attempts, unnest([voted_at::DATE::VARCHAR, round_no::VARCHAR, 'all']) AS b(bucket)
                WHERE member_id IS NOT NULL GROUP BY 1"""
     voters = {row["bucket"]: row["voters"] for row in run_sql(data_dir / sample, exact).to_pylist()}
     estimates = dict(rows(votes.approx_distinct_voters(spark, str(data_dir / sample)), "bucket voters"))
@@ -42,11 +43,14 @@ def test_voter_estimates_are_within_five_percent(spark, data_dir, sample):
 
 @pytest.mark.parametrize("sample", SAMPLES)
 def test_hot_books_are_all_found(spark, data_dir, sample):
-    exact = "SELECT round_no, book_id, count(*) AS n FROM vote_attempts WHERE book_id IS NOT NULL GROUP BY ALL"
+    exact = """SELECT round_no, book_id, count(*) AS n
+               FROM vote_attempts WHERE book_id IS NOT NULL GROUP BY ALL"""
     counts = run_sql(data_dir / sample, exact).to_pandas().set_index(["round_no", "book_id"])["n"]
     totals = counts.groupby("round_no").transform("sum")
-    reported = {tuple(row[:2]): row for row in votes.approx_hot_books(spark, str(data_dir / sample)).collect()}
-    assert set(counts[counts >= 0.01 * totals].index) <= reported.keys() <= set(counts[counts >= 0.008 * totals].index)
+    hot_books = votes.approx_hot_books(spark, str(data_dir / sample)).collect()
+    reported = {(row.round_no, row.book_id): row for row in hot_books}
+    required, allowed = (set(counts[counts >= share * totals].index) for share in (0.01, 0.008))
+    assert required <= reported.keys() <= allowed
     for key, row in reported.items():
         assert row.round_rows == totals[key]
         assert abs(row.rows_estimate - counts[key]) <= 0.002 * totals[key] + 1
@@ -55,7 +59,8 @@ def test_hot_books_are_all_found(spark, data_dir, sample):
 def test_heavy_hitters_among_far_more_items_than_counters(spark):
     item = F.expr("CASE WHEN id % 1000 < 10 THEN 'hot' WHEN id % 1000 < 17 THEN 'warm' ELSE string(id) END")
     traffic = spark.range(200_000, numPartitions=5).select(F.lit(1).alias("key"), item.alias("item"))
-    assert rows(heavy_hitters(traffic, "item", ["key"], 0.01, 0.002)) == [(1, "hot", pytest.approx(2000, abs=200), 200_000)]
+    found = heavy_hitters(traffic, "item", ["key"], 0.01, 0.002)
+    assert rows(found) == [(1, "hot", pytest.approx(2000, abs=200), 200_000)]
 
 
 def holdout_with_baseline(scores: pd.DataFrame, table, factor: str) -> pd.DataFrame:
@@ -107,17 +112,26 @@ def test_holdout_labels_do_not_leak(spark, data_dir, source, model, table, label
     labels = pa.array(values, original[label].type)
     opposite = pc.coalesce(labels[::-1].take(pc.index_in(original[label], labels)), original[label])
     flipped = pc.if_else(original.column(0).to_numpy() % 5 == 0, opposite, original[label])
-    pq.write_table(original.set_column(original.column_names.index(label), label, flipped), f"{source}/{table}.parquet")
-    assert rows(model(spark, source).drop("label")) == rows(model(spark, str(data_dir / "sf0.01")).drop("label"))
+    changed = original.set_column(original.column_names.index(label), label, flipped)
+    pq.write_table(changed, f"{source}/{table}.parquet")
+    before, after = (model(spark, folder).drop("label") for folder in (str(data_dir / "sf0.01"), source))
+    assert rows(after) == rows(before)
 
 
 def test_models_score_rows_that_they_could_learn_nothing_about(spark, source, output):
-    lines = records("line_no churn contract monthly_charges", (1, "Yes", "a", None), (2, "No", None, None), (5, "yes", "new", 1e308))
-    write_tables(source, subscribers=lines, passengers=records("passenger_id survived", (1, 1), (5, 0), (6, 2)))
+    lines = records(
+        "line_no churn contract monthly_charges",
+        (1, "Yes", "a", None),
+        (2, "No", None, None),
+        (5, "yes", "new", 1e308),
+    )
+    passengers = records("passenger_id survived", (1, 1), (5, 0), (6, 2))
+    write_tables(source, subscribers=lines, passengers=passengers)
     churn.run_churn_risk_model(spark, source, output)
     survival.run_survival_model(spark, source, output)
     scores = stored(spark, output, "churn_scores")
     assert [split for _, split, *_ in scores] == ["train", "train", "unlabelled"]
     assert all(0 < probability < 1 for *_, probability in scores)
     assert stored(spark, output, "survival_predictions", "predicted") == [(1,)] * 3
-    assert stored(spark, output, "survival_model_quality") == [("baseline", 1, None, 1), ("model", 1, None, 1)]
+    quality = stored(spark, output, "survival_model_quality")
+    assert quality == [("baseline", 1, None, 1), ("model", 1, None, 1)]

@@ -48,7 +48,8 @@ def test_parse_number(check):
     readable = {"-3.5": -3.5, "+60.": 60.0, ".5": 0.5, "1.2E+3": 1200.0}
     unreadable = ["", ".", "1,204.50", "$88", "12d", "NaN", "Infinity", "1e999", "0x10", "１２", None]
     check(numbers.parse_number, readable | dict.fromkeys(unreadable))
-    check(numbers.parse_integer, {"+007": 7, "-999999999": -999999999, "1234567890": None, "1.0": None, " 1": None})
+    integers = {"+007": 7, "-999999999": -999999999}
+    check(numbers.parse_integer, integers | dict.fromkeys(["1234567890", "1.0", " 1"]))
 
 
 def test_exact_rounding(check):
@@ -65,14 +66,16 @@ def test_money_text(check):
 
 def test_times_ignore_the_session_zone(check):
     moment = START.replace(microsecond=120_999)
-    check(times.instant_text, {moment: "2025-03-09T02:30:00.120Z", START: "2025-03-09T02:30:00.000Z"}, "timestamp_ntz")
+    texts = {moment: "2025-03-09T02:30:00.120Z", START: "2025-03-09T02:30:00.000Z"}
+    check(times.instant_text, texts, "timestamp_ntz")
     check(times.hour_start, {moment: datetime(2025, 3, 9, 2)}, "timestamp_ntz")
     check(times.to_micros, {moment: 1741487400120999}, "timestamp_ntz")
     check(times.from_micros, {1741487400120999: moment}, "bigint")
 
 
 def test_parse_instant_wants_the_exact_shape_and_a_real_time(check):
-    unreadable = ["2025-02-30T08:00:00.000Z", "2025-01-31T24:00:00.000Z", "2025-01-31T08:00:00Z", "2025-01-31", ""]
+    unreal = ["2025-02-30T08:00:00.000Z", "2025-01-31T24:00:00.000Z"]
+    unreadable = [*unreal, "2025-01-31T08:00:00Z", "2025-01-31", ""]
     check(times.parse_instant, {"2025-03-09T02:30:00.000Z": START} | dict.fromkeys(unreadable))
 
 
@@ -86,11 +89,13 @@ def test_parse_instant_wants_the_exact_shape_and_a_real_time(check):
     ],
 )
 def test_cut_at_the_edges(check, bins, labels):
-    check(lambda value: categories.cut(value, bins), dict(zip([-1, 0, 6, 12, 13], labels)) | {None: None}, "int")
+    expected = dict(zip([-1, 0, 6, 12, 13], labels)) | {None: None}
+    check(lambda value: categories.cut(value, bins), expected, "int")
 
 
 def test_categories(check):
-    check(lambda value: categories.recode(value, {"a": "x"}, "other"), {"a": "x", "A": "other", None: "other"})
+    recoded = {"a": "x", "A": "other", None: "other"}
+    check(lambda value: categories.recode(value, {"a": "x"}, "other"), recoded)
     check(lambda value: categories.band(value, [2, 2, 5]), {2: 1, 3: 3, 6: 4, None: None}, "int")
     failures = {0: "small", 3: None, 9: "big", None: "small"}
     check(lambda n: categories.first_failure({"small": n > 1, "big": n < 5}), failures, "int")
@@ -114,33 +119,60 @@ def test_plain_text_removes_tags_that_decoding_made(check):
     check(markup.plain_text, {"a&lt;b&gt;c<script>x</script> <> d": "a c x <> d"})
 
 
+def test_a_page_of_unclosed_tags_is_read_in_linear_time(check):
+    unclosed = "<a " * 300_000
+    check(markup.replace_tags, {f"<p>{unclosed}": unclosed, "<>" * 300_000 + "<p>": "<>" * 300_000})
+
+
 def test_urls(check):
     check(urls.secure_url, {" http://a/http://b ": "https://a/http://b", "HTTP://a": "HTTP://a", " ": None})
     check(urls.encode_component, {"a b+~!'()*中": "a%20b%2B~!'()*%E4%B8%AD"})
     valid = {"a+b%20%e4%b8%ad": "a+b 中", "%EF%BF%BD": "\N{REPLACEMENT CHARACTER}"}
-    check(urls.decode_component, valid | dict.fromkeys(["%", "%zz", "%-0", "%ff", "%E4%B8", "%C0%80", "%ED%A0%80"]))
+    invalid = ["%", "%zz", "%-0", "%ff", "%E4%B8", "%C0%80", "%ED%A0%80"]
+    check(urls.decode_component, valid | dict.fromkeys(invalid))
 
 
 def test_match_keys(check):
-    keys = {"Ｃｌｅａｎ－Code ＆ 2": "cleancodeand2", "Cafe\N{COMBINING ACUTE ACCENT}": "café", "ﬁ①": "fi1", "?!": ""}
+    keys = {
+        "Ｃｌｅａｎ－Code ＆ 2": "cleancodeand2",
+        "Cafe\N{COMBINING ACUTE ACCENT}": "café",
+        "ﬁ①": "fi1",
+        "?!": "",
+    }
     check(matching.match_key, keys | {None: None})
     check(matching.author_keys, {"Ann Lee & B、王五 等": ["annlee", "王五"], "A\nB／C": ["abc"], "": []})
 
 
 def _parsed(df):
-    return parse_documents(df, "value").withColumn("value", F.col("document"))
+    return parse_documents(df.toDF("id", "payload"), "variant").withColumn("value", F.col("document"))
 
 
 def test_only_one_strict_json_value_parses(check):
     # These broken documents are made up for the test.
-    broken = ["", " ", '{"a":1} x', "[1][2]", "1,2", "1]", '1,"x"]', "[1,]", "{'a':1}", "[1", "NaN", "01", '"a\tb"']
+    surplus = ['{"a":1} x', "[1][2]", "1,2", "1]", '1,"x"]']
+    broken = [*surplus, "", " ", "[1,]", "{'a':1}", "[1", "NaN", "01", '"a\tb"']
     valid = {' {"a": 1}\n': '{"a":1}', "null": "null", '{"a":1,"a":2}': '{"a":2}'}
     check(F.to_json, valid | dict.fromkeys([*broken, None]), prepare=_parsed)
 
 
 def test_json_accessors_are_strict_about_types(check):
-    check(json_values.string_at, {'"7"': "7", "7": None, "null": None, '["a"]': None}, prepare=_parsed)
-    check(json_values.integer_at, {"-7": -7, "7.0": None, '"7"': None, str(2**63): None, "true": None}, prepare=_parsed)
-    check(json_values.whole_number_at, {"7.0": 7, "7e2": 700, "7.5": None, str(2**53 + 1): 2**53 + 1}, prepare=_parsed)
+    check(json_values.as_string, {'"7"': "7", "7": None, "null": None, '["a"]': None}, prepare=_parsed)
+    not_integers = dict.fromkeys(["7.0", '"7"', str(2**63), "true"])
+    check(json_values.as_integer, {"-7": -7} | not_integers, prepare=_parsed)
+    whole = {"7.0": 7, "7e2": 700, "7.5": None, str(2**53 + 1): 2**53 + 1}
+    check(json_values.as_whole_number, whole, prepare=_parsed)
     unset = {"{}": True, '{"a":null}': True, '{"a":""}': False, '{"A":1}': True}
-    check(lambda value: json_values.is_unset(value, "a"), unset, prepare=_parsed)
+    check(lambda value: json_values.is_unset(json_values.parse_json(value, "struct<a: variant>")["a"]), unset)
+
+
+def test_a_mistyped_member_leaves_its_neighbours_alone(check):
+    schema = "array<struct<id: string, tags: array<string>, links: map<string, string>>>"
+    cases = {
+        '[{"id": 7, "tags": ["a", 1, {}], "links": {"k": "v", "n": 0}}, 3]': [
+            (None, ["a", None, None], {"k": "v", "n": None}),
+            None,
+        ],
+        '[{"id": "中", "ID": "other", "tags": "a", "links": []}]': [("中", None, None)],
+        '{"id": "not in an array"}': None,
+    }
+    check(lambda value: json_values.parse_json(value, schema), cases)

@@ -20,7 +20,8 @@ def campaigns(source, *counts, **shared) -> str:
 
 
 def test_report_job_from_a_csv_of_counts_alone(spark, source, output):
-    Path(source, "funnel_days.csv").write_text(STAGES.replace(" ", ",") + "\n9000,3500,1200,450,\n1000,0,0,0,280\n")
+    header = STAGES.replace(" ", ",")
+    Path(source, "funnel_days.csv").write_text(f"{header}\n9000,3500,1200,450,\n1000,0,0,0,280\n")
     funnels.run_funnel_report(spark, source, output)
     assert stored(spark, output, "funnel_stages", "stage_idx lost first_step_users plus_five_users") == [
         (1, None, 10000, 10000),
@@ -29,7 +30,8 @@ def test_report_job_from_a_csv_of_counts_alone(spark, source, output):
         (4, 750, 642, 667),
         (5, 170, None, None),
     ]
-    assert stored(spark, output, "funnel_bottleneck", "most_lost_step most_lost worst_step best_step") == [(1, 6500, 2, 4)]
+    bottleneck = stored(spark, output, "funnel_bottleneck", "most_lost_step most_lost worst_step best_step")
+    assert bottleneck == [(1, 6500, 2, 4)]
     assert stored(spark, output, "funnel_scenario_gains", "scenario gain gain_pct") == [
         ("first_step", 192, pytest.approx(42.667, abs=1e-3)),
         ("plus_five", 217, pytest.approx(48.222, abs=1e-3)),
@@ -50,7 +52,8 @@ def test_report_fails_without_its_input_or_a_stage(spark, source, output):
 
 def test_what_if_is_exact_and_stops_at_an_empty_stage(spark, source):
     huge = 10**18
-    replayed = funnels.funnel_what_if(spark, campaigns(source, SUBSCRIPTIONS, (98, 49, 1, 0, 0), (2 * huge, huge, huge - 1, 3, 3)))
+    campaigns(source, SUBSCRIPTIONS, (98, 49, 1, 0, 0), (2 * huge, huge, huge - 1, 3, 3))
+    replayed = funnels.funnel_what_if(spark, source)
     users = [users for *_, users in rows(replayed, "campaign_id stage_idx scenario_users")]
     assert users == [10000, 5000, 1714, 642, 399, 98, 49, 1, 0, None, 2 * huge, huge, huge - 1, 3, 3]
 
@@ -70,24 +73,29 @@ def test_bottlenecks_of_funnels_of_any_length(spark):
         "sales": ([100, 80, 50, 30, 15, 8], (2, 4, 1)),
         "tied": ([8, 4, 2, 1], (1, 1, 1)),
     }
-    table = spark.createDataFrame([(name, counts) for name, (counts, _) in cases.items()], "name string, counts array<bigint>")
+    named = [(name, counts) for name, (counts, _) in cases.items()]
+    table = spark.createDataFrame(named, "name string, counts array<bigint>")
     found = rows(funnel.funnel_bottleneck(table), "name most_lost_step worst_step best_step")
     assert found == [(name, *steps) for name, (_, steps) in cases.items()]
 
 
 def test_sensitivity(spark, source):
     gains = funnels.funnel_sensitivity(spark, campaigns(source, SUBSCRIPTIONS)).where("target = 'renewals'")
-    assert [gain for _, gain in rows(gains, "lifted_step gain_pct")] == pytest.approx([60.3, 14.3, 14.6, 13.3, 8.0], abs=0.05)
+    by_step = [gain for _, gain in rows(gains, "lifted_step gain_pct")]
+    assert by_step == pytest.approx([60.3, 14.3, 14.6, 13.3, 8.0], abs=0.05)
 
 
 def test_economics(spark, source):
-    (row,) = funnels.funnel_economics(spark, campaigns(source, (10000, 800, 90, 36, 0), ad_spend=30000.0)).collect()
+    campaigns(source, (10000, 800, 90, 36, 0), ad_spend=30000.0)
+    (row,) = funnels.funnel_economics(spark, source).collect()
     assert row[1:] == pytest.approx((30000, 36, 30000 / 36, 4_320_000, 45, 30000 / 45, 5_400_000))
 
 
 def test_a_rate_exactly_on_the_benchmark_is_not_below_it(spark, source):
-    gaps = funnels.funnel_benchmark_gaps(spark, campaigns(source, (35, 21, 0, 4, 5), channel="mail", report_date=START.date()))
-    assert rows(gaps, "step_no gap_points below_target") == [(1, 0, False), (2, -60, True), (3, None, None), (4, 65, False)]
+    campaigns(source, (35, 21, 0, 4, 5), channel="mail", report_date=START.date())
+    gaps = funnels.funnel_benchmark_gaps(spark, source)
+    expected = [(1, 0, False), (2, -60, True), (3, None, None), (4, 65, False)]
+    assert rows(gaps, "step_no gap_points below_target") == expected
 
 
 def test_steps_count_in_order_and_within_their_month(spark, source):

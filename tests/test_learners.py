@@ -59,9 +59,12 @@ def test_import_keeps_each_sites_newest_state(spark, source, output):
     for site, number, state in [(1, 10, STATE), (1, 11, {"version": "1"}), (2, 12, STATE), (3, 13, [STATE])]:
         export(site, number, state)
     learners.run_learner_state_import(spark, source, output)
-    assert stored(spark, output, "state_quarantine", "file_id problem") == [(11, "wrong_version"), (13, "malformed")]
-    assert stored(spark, output, "learner_states", "file_id modules_done bias_hits") == [(10, 3, 2), (12, 3, 2)]
-    assert stored(spark, output, "learner_tool_history", "site_id params") == [(1, '{"sides":6}'), (2, '{"sides":6}')]
+    rejected = stored(spark, output, "state_quarantine", "file_id problem")
+    assert rejected == [(11, "wrong_version"), (13, "malformed")]
+    imported = stored(spark, output, "learner_states", "file_id modules_done bias_hits")
+    assert imported == [(10, 3, 2), (12, 3, 2)]
+    history = stored(spark, output, "learner_tool_history", "site_id params")
+    assert history == [(1, '{"sides":6}'), (2, '{"sides":6}')]
 
     before = files_under(output)
     export(2, 5, {"version": 1})
@@ -76,8 +79,10 @@ def test_import_keeps_each_sites_newest_state(spark, source, output):
 
 
 def test_digests_leave_out_empty_sections(spark, source, output):
-    states = saved("learner_state", STATE, {"version": 1, "reflections": 3, "biasResults": {"scores": {}}}, {"version": 2})
-    write_tables(source, stored_files=states + saved("modules", [{"slug": "noticing", "title": "Noticing"}], first_id=9))
+    hollow = {"version": 1, "reflections": 3, "biasResults": {"scores": {}}}
+    states = saved("learner_state", STATE, hollow, {"version": 2})
+    modules = saved("modules", [{"slug": "noticing", "title": "Noticing"}], first_id=9)
+    write_tables(source, stored_files=states + modules)
     learners.run_learner_digest_export(spark, source, output)
     bare = "# My learning digest\n\nSaved on 2025-03-09.\n\n## Progress\n\n0 of 7 modules completed."
     assert stored(spark, output, "learner_digests", "file_id digest") == [(1, DIGEST), (2, bare)]
@@ -89,11 +94,12 @@ def test_digests_leave_out_empty_sections(spark, source, output):
 
 def test_every_imported_sample_state_gets_a_digest(spark, data_dir):
     sample = str(data_dir / "sf0.01")
-    imported = rows(learners.learner_state_import(spark, sample).where("status = 'imported'"), "file_id reflections")
+    summaries = learners.learner_state_import(spark, sample)
+    imported = rows(summaries.where("status = 'imported'"), "file_id reflections")
     digests = dict(rows(learners.learner_digest_export(spark, sample), "file_id digest"))
     assert list(digests) == [file_id for file_id, _ in imported]
     assert all("## Progress" in digest for digest in digests.values())
-    assert not any("## Reflections" in digests[file_id] for file_id, reflections in imported if not reflections)
+    assert not any("## Reflections" in digests[file_id] for file_id, count in imported if not count)
 
 
 def test_reviews_fall_due_at_the_instant(spark, source):
@@ -113,9 +119,14 @@ def test_reviews_fall_due_at_the_instant(spark, source):
 
 def test_a_retake_replaces_the_stored_quiz_result(spark, source, output):
     def answer(*sheets: tuple[int, str]) -> list[tuple]:
-        answers = [(visitor, f"q{number}", int(option)) for visitor, sheet in sheets for number, option in enumerate(sheet, 1)]
+        answers = [
+            (visitor, f"q{number}", int(option))
+            for visitor, sheet in sheets
+            for number, option in enumerate(sheet, start=1)
+        ]
         numbered = [(number, *row) for number, row in enumerate(answers)]
-        events = records("event_id visitor_id item selected", *numbered, event_kind="quiz_answer", occurred_at=START)
+        columns = "event_id visitor_id item selected"
+        events = records(columns, *numbered, event_kind="quiz_answer", occurred_at=START)
         write_tables(source, site_events=events)
         learners.run_quiz_scoring(spark, source, output)
         return stored(spark, output, "quiz_results", "visitor_id total tier first_bias")

@@ -20,7 +20,8 @@ def test_registration_job(spark, source, output):
     ]
     log = records(REQUEST, *(request[:3] for request in requests), request_kind="register")
     write_tables(source, member_requests=log * 2, members=[members(7)[0] | {"email": " Old@a.b"}])
-    assert rows(jobs.member_registration(spark, source), "request_id outcome") == [(row[0], row[3]) for row in requests]
+    outcomes = rows(jobs.member_registration(spark, source), "request_id outcome")
+    assert outcomes == [(request_id, outcome) for request_id, *_, outcome in requests]
     for folders, refused in ((source, 7), ([output, source], 9)):
         jobs.run_member_registration(spark, folders, output)
         assert len(stored(spark, output, "refused_sign_ups", "reason")) == refused
@@ -39,9 +40,17 @@ def test_a_long_chain_of_clashes_alternates(spark, source):
 
 
 def test_admin_job(spark, source, output):
-    grants = [(1, " USER1", "first@a.b"), (2, "user1", ""), (3, "NewOne", None), (4, "newone", "N@a.b"), (5, "user3", " ")]
-    accounts = [member | {"username": name} for member, name in zip(members(1, 2, 3), ["user1", "User1", "user3"])]
-    write_tables(source, member_requests=records(REQUEST, *grants, request_kind="make_admin"), members=accounts)
+    grants = [
+        (1, " USER1", "first@a.b"),
+        (2, "user1", ""),
+        (3, "NewOne", None),
+        (4, "newone", "N@a.b"),
+        (5, "user3", " "),
+    ]
+    accounts = members(1, 2, 3)
+    accounts[1]["username"] = "User1"
+    log = records(REQUEST, *grants, request_kind="make_admin")
+    write_tables(source, member_requests=log, members=accounts)
     for folders in (source, [output, source]):
         jobs.run_admin_account_upsert(spark, folders, output)
         assert stored(spark, output, "members", "member_id username email member_role password_hash") == [

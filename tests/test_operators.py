@@ -29,14 +29,15 @@ def scattered_ids(rng: random.Random, count: int) -> list[int]:
     return rng.sample([centre + step for centre in centres for step in range(-60, 60)], count)
 
 
-def test_running_total(spark):
+def test_running_total(either_session):
     rng = random.Random(1)
-    data = [(rng.choice(["hot", "hot", "cold", None]), number, rng.randint(-5, 9)) for number in scattered_ids(rng, 400)]
+    keys = ["hot"] * 9 + ["warm"] * 4 + [None] * 4 + ["cold"]
+    data = [(rng.choice(keys), number, rng.randint(-5, 9)) for number in scattered_ids(rng, 400)]
     totals, expected = defaultdict(int), {}
     for key, number, weight in sorted(data, key=lambda row: row[1]):
         totals[key] += weight
         expected[number] = totals[key]
-    df = spark.createDataFrame(data, "key string, id bigint, weight int")
+    df = either_session.createDataFrame(data, "key string, id bigint, weight int")
     assert dict(rows(running_total(df, "total", "id", ["key"], "weight"), "id total")) == expected
     assert [place for _, place in rows(running_total(df, "place", "id"), "id place")] == list(range(1, 401))
 
@@ -49,15 +50,17 @@ def test_neighbours(spark, count):
     for key in ("a", None):
         items = [item for other, _, item in sorted(data, key=lambda row: row[1]) if other == key]
         expected += zip(items, [None, *items], [*items[1:], None])
-    linked = neighbours(spark.createDataFrame(data, "key string, id bigint, item string"), "item", "id", ["key"])
+    df = spark.createDataFrame(data, "key string, id bigint, item string")
+    linked = neighbours(df, "item", "id", ["key"])
     assert rows(linked, "item previous next") == sorted(expected)
 
 
-def test_quantiles_are_exact(spark):
+def test_quantiles_are_exact(either_session):
     rng = random.Random(2)
     groups = {
         "spread": [rng.choice([-1, 1]) * 10 ** rng.uniform(-300, 300) for _ in range(200)],
         "narrow": [1e9 + rng.random() for _ in range(301)],
+        "adjacent": [*(1 + index * 2**-52 for index in range(99)), 1 + 1e-9, 1.0005],
         "tied": [rng.choice([-0.0, 0.0, 5e-324, 7.25]) for _ in range(100)],
         "single": [-3.0],
         None: [1.0, 2.0, 3.0, 4.0],
@@ -65,7 +68,8 @@ def test_quantiles_are_exact(spark):
     junk = [(key, value) for key in [*groups, "junk only"] for value in (None, float("nan"), float("-inf"))]
     data = [(key, value) for key, values in groups.items() for value in values] + junk
     levels = {"lowest": 0.0, "low": 0.1, "median": 0.5, "high": 0.75, "highest": 1.0}
-    found = quantiles(spark.createDataFrame(data, "key string, x double"), "x", ["key"], levels).collect()
+    df = either_session.createDataFrame(data, "key string, x double")
+    found = quantiles(df, "x", ["key"], levels).collect()
     assert {row.key: row.n for row in found} == {key: len(values) for key, values in groups.items()}
     for key, _, *values in found:
         assert values == pytest.approx(np.quantile(groups[key], list(levels.values())), rel=1e-13, abs=1e-320)
@@ -98,7 +102,7 @@ def test_overlapping_texts_misses_nothing(spark):
 
     left, right = [*texts(), long_text], [*texts(), long_text[-90:]]
     expected = {(a, b) for a in left for b in right if a and b and (a in b or b in a)}
-    frames = (spark.createDataFrame([(text,) for text in [*side, None]], "text string") for side in (left, right))
+    frames = (spark.createDataFrame([*side, None], "string") for side in (left, right))
     assert rows(overlapping_texts(*frames)) == sorted(expected)
 
 
@@ -110,7 +114,8 @@ def test_connected_components(spark, chunk_rows):
     edges = [*pairwise(chain), *((star[0], node) for node in star), *pairs, *pairs]
     rng.shuffle(edges)
     found = defaultdict(set)
-    for node, component in connected_components(spark.createDataFrame(edges, "a bigint, b bigint"), chunk_rows).collect():
+    graph = spark.createDataFrame(edges, "a bigint, b bigint")
+    for node, component in connected_components(graph, chunk_rows).collect():
         found[component].add(node)
     assert set(map(frozenset, found.values())) == set(map(frozenset, [chain, star, *pairs]))
 
@@ -120,7 +125,8 @@ def test_insert_unique_follows_chains_of_clashes(spark, chunk_rows):
     rng = random.Random(5)
     chain = [(f"chain{(index + 1) // 2}", f"chain{index // 2}") for index in range(90)]
     crowd = [(f"n{rng.randrange(50)}", rng.choice(["hot", f"e{rng.randrange(50)}"])) for _ in range(90)]
-    claims = [(7 * index, *claim) for index, claim in enumerate(claim for pair in zip(chain, crowd) for claim in pair)]
+    interleaved = [claim for pair in zip(chain, crowd) for claim in pair]
+    claims = [(7 * index, *claim) for index, claim in enumerate(interleaved)]
     existing = [("n1", "e1"), ("n1", None), ("n2", "e1")]
 
     names, emails, expected = {"n1", "n2"}, {"e1"}, []
@@ -140,11 +146,13 @@ def test_insert_unique_follows_chains_of_clashes(spark, chunk_rows):
 
 
 def test_assign_ids_continues_from_the_highest_well_formed_id(spark):
-    existing = [("book-998",), ("book-05",), ("book-1000x",), ("Book-5000",), ("book-" + "9" * 19,), ("book-7000\n",)]
+    misshapen = ["book-1000x", "Book-5000", "book-" + "9" * 19, "book-7000\n"]
+    existing = [(book_id,) for book_id in ["book-998", "book-05", *misshapen]]
     new = spark.createDataFrame([(2**50,), (-4,)], "request bigint")
     numbered = assign_ids(spark.createDataFrame(existing, "id string"), new, "request", "id", "book-")
     assert rows(numbered, "request id") == [(-4, "book-999"), (2**50, "book-1000")]
-    assert rows(assign_ids(numbered.limit(0), new, "request", "id", "book-"), "id") == [("book-001",), ("book-002",)]
+    from_scratch = assign_ids(numbered.limit(0), new, "request", "id", "book-")
+    assert rows(from_scratch, "id") == [("book-001",), ("book-002",)]
 
 
 def test_upsert_patch_can_insert(spark):
@@ -158,7 +166,12 @@ def untidy(spark):
     """One small table with nulls and ties, in pandas and in Spark."""
     rng = random.Random(6)
     data = [
-        (rng.choice(["a", "b", "c", None]), rng.choice([0, 1, None]), rng.choice([None, 2.0, rng.uniform(0, 9)]), 0.1)
+        (
+            rng.choice(["a", "b", "c", None]),
+            rng.choice([0, 1, None]),
+            rng.choice([None, 2.0, rng.uniform(0, 9)]),
+            0.1,
+        )
         for _ in range(200)
     ]
     df = spark.createDataFrame(data, "kind string, won int, size double, flat double")
@@ -168,15 +181,18 @@ def untidy(spark):
 def test_rates_and_counts_agree_with_pandas(untidy):
     frame, df = untidy
     expected = frame.groupby("kind")["won"].agg(["size", "mean"])
-    assert rows(profile.rate_by(df, {"kind": "kind"}, "won"), "label n rate") == list(expected.itertuples(name=None))
+    rates = profile.rate_by(df, {"kind": "kind"}, "won")
+    assert rows(rates, "label n rate") == list(expected.itertuples(name=None))
     listed = profile.value_counts(df, {"kind": "kind"}, {"kind": ["z", "b"]})
     assert rows(listed, "label_order label n") == [(1, "z", 0), (2, "b", expected["size"]["b"])]
-    assert dict(rows(profile.null_profile(df), "label n")) == frame.drop(columns="flat").isna().sum().to_dict()
+    nulls = frame.drop(columns="flat").isna().sum()
+    assert dict(rows(profile.null_profile(df), "label n")) == nulls.to_dict()
 
 
 def test_correlations_agree_with_pandas(untidy):
     frame, df = untidy
-    found = {(x, y): r for x, y, _, r in profile.corr_matrix(df.repartition(7), ["won", "size", "flat"]).collect()}
+    matrix = profile.corr_matrix(df.repartition(7), ["won", "size", "flat"])
+    found = {(x, y): r for x, y, _, r in matrix.collect()}
     assert found["won", "size"] == found["size", "won"] == round(frame["won"].corr(frame["size"]), 2)
     assert found["won", "won"] == 1
     assert [r for pair, r in found.items() if "flat" in pair] == [None] * 5
@@ -192,7 +208,8 @@ def test_fills_agree_with_pandas(spark, untidy):
 def test_qcut_agrees_with_pandas(spark):
     values = [float(value) for value in random.Random(7).choices(range(30), k=101)]
     bands, edges = pd.qcut(values, 4, labels=False, retbins=True)
-    banded, found_edges = clean.qcut(spark.createDataFrame(list(enumerate(values)), "id int, x double"), "x", 4, "band")
+    df = spark.createDataFrame(list(enumerate(values)), "id int, x double")
+    banded, found_edges = clean.qcut(df, "x", 4, "band")
     assert found_edges == list(edges)
     assert rows(banded, "id band") == list(enumerate(bands + 1))
 

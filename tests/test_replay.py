@@ -13,7 +13,7 @@ RULES = [CodeRules(), CodeRules(cooldown_seconds=None), CodeRules(60, 30, 2)]
 MIXES = [[REQUEST], [REQUEST] * 12 + [WRONG, WRONG, RIGHT], [REQUEST, WRONG, WRONG, WRONG, RIGHT]]
 
 
-def traffic(rng: random.Random, kinds: list[int], count: int, first_id: int = 0) -> list[tuple[int, int, int]]:
+def traffic(rng: random.Random, kinds: list[int], count: int, first_id: int = 0) -> list[tuple]:
     """Events a few seconds apart, with gaps of exactly the cooldown and the lifetime, and some late."""
     events, clock = [], 0
     for event_id in range(first_id, first_id + count):
@@ -45,11 +45,19 @@ def test_the_rules_on_a_worked_example():
         (REQUEST, 665, "sent", None, None),
         (RIGHT, 1265.5, "expired", None, None),
     ]
-    verdicts, code = walk(CodeRules(), None, [(0, kind, int(seconds * SECOND)) for kind, seconds, *_ in script])
+    events = [(0, kind, int(seconds * SECOND)) for kind, seconds, *_ in script]
+    verdicts, code = walk(CodeRules(), None, events)
     assert [verdict[1:] for verdict in verdicts] == [line[2:] for line in script]
     assert code is None
 
 
+@pytest.mark.parametrize(("valid_at_expiry", "outcome"), [(True, "used"), (False, "expired")])
+def test_the_instant_of_expiry(valid_at_expiry, outcome):
+    rules = CodeRules(valid_at_expiry=valid_at_expiry)
+    verdicts, _ = walk(rules, None, [(1, REQUEST, 0), (2, RIGHT, 600 * SECOND)])
+    assert verdicts[-1][:2] == (2, outcome)
+
+
 @pytest.mark.parametrize("rules", RULES)
 @pytest.mark.parametrize("kinds", MIXES)
 def test_an_outlook_predicts_the_final_code(rules, kinds):
@@ -63,8 +71,7 @@ def test_an_outlook_predicts_the_final_code(rules, kinds):
 
 
 @pytest.mark.parametrize("rules", RULES)
-@pytest.mark.parametrize("slice_rows", [23, 10_000])
-def test_sliced_replay_equals_one_walk(spark, rules, slice_rows):
+def test_sliced_replay_equals_one_walk(either_session, rules):
     rng = random.Random(2)
     accounts = {f"busy{index}": traffic(rng, kinds, 300, 1000 * index) for index, kinds in enumerate(MIXES)}
     accounts |= {f"quiet{index}": traffic(rng, MIXES[2], 4, 5000 + 10 * index) for index in range(30)}
@@ -73,8 +80,8 @@ def test_sliced_replay_equals_one_walk(spark, rules, slice_rows):
 
     data = [(name, *event, 0) for name, events in accounts.items() for event in events]
     rng.shuffle(data)
-    codes = spark.createDataFrame(list(held.items()), f"account string, code {CODE}")
-    judged = replay_codes(spark.createDataFrame(data, EVENTS), rules, codes, slice_rows)
+    codes = either_session.createDataFrame(list(held.items()), f"account string, code {CODE}")
+    judged = replay_codes(either_session.createDataFrame(data, EVENTS), rules, codes)
     verdicts = sorted(verdict for verdicts, _ in expected.values() for verdict in verdicts)
     assert rows(judged, "event_id outcome wait_seconds attempts_left") == verdicts
     assert dict(final_codes(judged).collect()) == {name: code for name, (_, code) in expected.items()}

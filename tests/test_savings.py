@@ -14,22 +14,26 @@ def test_the_default_account(spark, source, output):
     assert len(years) == 41
     assert [round(value) for _, value, _ in years[::10]] == [10_000, 21_589, 46_610, 100_627, 217_245]
     assert years[30][2] == pytest.approx(34_000)
-    assert rows(savings.growth_milestones(spark, source)) == [(1, 10, 10, pytest.approx(116_618.65, abs=0.01))]
+    milestones = rows(savings.growth_milestones(spark, source))
+    assert milestones == [(1, 10, 10, pytest.approx(116_618.65, abs=0.01))]
 
 
 def test_rates_at_and_near_zero(spark, source):
     rates = [(number, rate) for number, rate in enumerate([-1.0, 0.0, 5e-324, 1e-18, 1e-12, 0.07])]
-    accounts = records("account_id annual_rate", *rates, principal=1000.1, annual_contribution=0.7, frequency=12)
+    terms = {"principal": 1000.1, "annual_contribution": 0.7, "frequency": 12}
+    accounts = records("account_id annual_rate", *rates, **terms)
     write_tables(source, savings_accounts=accounts)
     schedule = savings.savings_projection(spark, source)
     assert schedule.where("compound_value < simple_value").isEmpty()
     assert set(rows(schedule.where("account_id < 2 OR year_no = 0"), "compound_gain simple_gain")) == {(0, 0)}
     assert schedule.where("account_id < 5 AND compound_gain > 1e-6").isEmpty()
-    assert savings.contribution_plans(spark, source).where("account_id < 2 AND invested != final_value").isEmpty()
+    plans = savings.contribution_plans(spark, source)
+    assert plans.where("account_id < 2 AND invested != final_value").isEmpty()
 
 
 def test_contribution_plans(spark, source):
-    write_tables(source, savings_accounts=[{"account_id": 1, "annual_contribution": 12_000.0, "term_years": 30}])
+    account = {"account_id": 1, "annual_contribution": 12_000.0, "term_years": 30}
+    write_tables(source, savings_accounts=[account])
     assert rows(savings.contribution_plans(spark, source), "plan_name invested final_value") == [
         ("early", 120_000, pytest.approx(1_889_222.07, abs=0.01)),
         ("late", 360_000, pytest.approx(1_468_150.42, abs=0.01)),
@@ -39,11 +43,14 @@ def test_contribution_plans(spark, source):
 
 def test_decades_and_the_last_year(spark, source):
     write_tables(source, savings_accounts=records("account_id term_years", (1, 25), (2, 10), (3, -4)))
-    years = [(account, year) for account, kept in {1: (0, 10, 20, 25), 2: (0, 10), 3: (0, 1)}.items() for year in kept]
+    kept = {1: (0, 10, 20, 25), 2: (0, 10), 3: (0, 1)}
+    years = [(account, year) for account in kept for year in kept[account]]
     assert rows(savings.growth_decade_table(spark, source), "account_id year_no") == years
 
 
 def test_a_segment_without_interest_has_no_gain(spark, source):
-    accounts = records("account_id principal", (1, 1000.1), (2, 2000.7), annual_rate=0.0, annual_contribution=0.3)
+    terms = {"annual_rate": 0.0, "annual_contribution": 0.3}
+    accounts = records("account_id principal", (1, 1000.1), (2, 2000.7), **terms)
     write_tables(source, savings_accounts=accounts)
-    assert rows(savings.growth_summary(spark, source), "segment accounts gain_share doubling_years") == [(None, 2, 0, None)]
+    summary = savings.growth_summary(spark, source)
+    assert rows(summary, "segment accounts gain_share doubling_years") == [(None, 2, 0, None)]

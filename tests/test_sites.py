@@ -18,7 +18,8 @@ def stamp(seconds: float) -> str:
 def test_scanning_a_folder_of_catalogs(spark, source):
     folder = Path(source, "book_list")
     folder.mkdir()
-    for number, text in enumerate([json.dumps([book("a"), book(7), None], indent=1), "", "{}", "[]", "[] []", "null"]):
+    texts = [json.dumps([book("a"), book(7), None], indent=1), "", "{}", "[]", "[] []", "null"]
+    for number, text in enumerate(texts):
         (folder / f"{number}.json").write_text(text)
     assert rows(sites.book_file_scan(spark, source), "file_id entry_no book_id title problem") == [
         (0, 1, "a", "T", None),
@@ -39,11 +40,12 @@ def test_startup_tells_good_stores_from_bad(spark, source):
         ({"bookVotes": None, "a": "ignored"}, [("a", "current", 0)]),
         ({"userVotes": {"u": []}}, [("a", "current", 0)]),
     ]
-    bad = ["", "null", [], {"a": -1}, {"a": 2**53 + 1}, {"a": "1"}, {"a": None}, {"a": 0.5}, {"bookVotes": []}]
+    bad = ["", "null", [], {"bookVotes": []}, *({"a": count} for count in (-1, 2**53 + 1, "1", None, 0.5))]
     bad += [{"userVotes": votes} for votes in (3, {"u": None}, {"u": [None]}, {"u": [{"bookId": "a"}]})]
     stores += [(store, [(None, "bad_votes", None)]) for store in bad]
     lists = saved("book_list", *[[book("a"), book("a")]] * len(stores), [book(1)], None)
-    write_tables(source, stored_files=lists + saved("vote_store", *(store for store, _ in stores), first_id=100))
+    vote_files = saved("vote_store", *(store for store, _ in stores), first_id=100)
+    write_tables(source, stored_files=lists + vote_files)
 
     results = [result for _, result in stores] + [[(None, "bad_books", None)], [(None, "created", None)]]
     expected = [(site, *row) for site, result in enumerate(results, start=1) for row in result]
@@ -77,8 +79,9 @@ def test_startup_job_reaches_a_fixed_point(spark, source, output):
 
 
 def test_orphans_still_use_quota(spark, source):
-    ballot = {"u.1": {"total": 9, "votes": [{"bookId": "a"}, {"bookId": 7}, {"bookId": "gone"}, {"bookId": "gone"}]}}
-    files = saved("book_list", [book("gone")]) + saved("book_list", [book("a"), book("a")], None, [], first_id=5)
+    ballot = {"u.1": {"total": 9, "votes": [{"bookId": book_id} for book_id in ("a", 7, "gone", "gone")]}}
+    files = saved("book_list", [book("gone")])
+    files += saved("book_list", [book("a"), book("a")], None, [], first_id=5)
     write_tables(source, stored_files=files + saved("user_votes", ballot, ballot, ballot, first_id=10))
     assert rows(sites.orphan_vote_audit(spark, source)) == [(1, "u.1", 1, 2, 0), (3, "u.1", 0, 3, 0)]
     flat = sites.user_votes_flatten(spark, source).where("file_id = 10")
@@ -89,11 +92,13 @@ def test_counter_audit(spark, source):
     logged = {"u": [{"bookId": "right"}, {"bookId": "absent"}, {"bookId": 1}], "v": {"bookId": "right"}}
     store = {"bookVotes": {"right": 1, "stale": 2, "text": "0", "zero": 0}, "userVotes": logged}
     write_tables(source, stored_files=saved("vote_store", store, {"stale": 2}))
-    assert rows(sites.vote_counter_audit(spark, source)) == [(1, "absent", 0, 1), (1, "stale", 2, 0), (1, "text", None, 0)]
+    mismatches = rows(sites.vote_counter_audit(spark, source))
+    assert mismatches == [(1, "absent", 0, 1), (1, "stale", 2, 0), (1, "text", None, 0)]
 
 
 def test_history_job_reports_what_it_cannot_read(spark, source, output):
-    archive = {"archivedAt": "x", "records": [{"userId": 1, "bookId": 2, "timestamp": "y"}, {"userId": "2"}, None]}
+    votes = [{"userId": 1, "bookId": 2, "timestamp": "y"}, {"userId": "2"}, None]
+    archive = {"archivedAt": "x", "records": votes}
     write_tables(source, stored_files=saved("vote_history", [3, archive], '[{"records": [', {}, None))
     sites.run_vote_history_load(spark, source, output)
     assert stored(spark, output, "vote_history", "archive_no record_no user_no is_complete") == [
@@ -101,7 +106,8 @@ def test_history_job_reports_what_it_cannot_read(spark, source, output):
         (2, 2, None, False),
         (2, 3, None, False),
     ]
-    assert stored(spark, output, "unreadable_archives") == [(1, 1, "no_records"), (2, 0, "malformed"), (3, 0, "not_array")]
+    unreadable = stored(spark, output, "unreadable_archives")
+    assert unreadable == [(1, 1, "no_records"), (2, 0, "malformed"), (3, 0, "not_array")]
 
 
 def test_token_retention_at_its_limits(spark, source):

@@ -34,6 +34,12 @@ def test_csv_types_can_be_inferred(spark, tmp_path):
     assert csv_scan(spark, str(tmp_path / "a.csv")).dtypes == [("a", "int"), ("b", "double")]
 
 
+def test_a_quoted_line_break_stays_in_its_cell(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('name,age\n"Lee,\nAl",3\nBo,4\n')
+    scanned = csv_scan(spark, str(tmp_path), "line bigint, name string, age int", line_number="line")
+    assert rows(scanned) == [(1, "Lee,\nAl", 3), (2, "Bo", 4)]
+
+
 def test_csv_lines_are_numbered_across_files_and_splits(spark, tmp_path):
     for name, values in {"1.csv": range(1, 21), "2.csv": range(21, 301)}.items():
         (tmp_path / name).write_text("value\n" + "".join(f"{value}\n" for value in values))
@@ -80,7 +86,8 @@ def test_a_failed_write_leaves_the_old_table(spark, output):
     table = StoredTable(spark, output, "numbers")
     table.replace(spark.range(2))
     with pytest.raises(Exception, match="made-up failure"):
-        table.replace(spark.range(9).withColumn("id", F.when(F.col("id") < 8, 1).otherwise(F.raise_error("made-up failure"))))
+        fails_at_the_end = F.when(F.col("id") < 8, 1).otherwise(F.raise_error("made-up failure"))
+        table.replace(spark.range(9).withColumn("id", fails_at_the_end))
     assert rows(table.read()) == [(0,), (1,)]
     table.replace(table.read().where("id > 0"))
     assert rows(table.read()) == [(1,)]
@@ -106,11 +113,13 @@ def test_empty_and_partitioned_tables_keep_their_schema(spark, output):
 def test_upserts_and_deletions_survive_folding(spark, output, monkeypatch):
     monkeypatch.setattr(stored_module, "MAX_PENDING_UPSERTS", 2)
     table, expected = StoredTable(spark, output, "state"), {}
-    for step, (key, gone) in enumerate([("a", False), (None, False), ("a", True), ("b", False), (None, False), ("a", False)]):
+    script = [("a", False), (None, False), ("a", True), ("b", False), (None, False), ("a", False)]
+    for step, (key, gone) in enumerate(script):
         changes = spark.createDataFrame([(key, step, gone)], "key string, step int, gone boolean")
         table.upsert(changes, ["key"], deleted="gone")
         expected[key] = None if gone else step
-        assert dict(table.read().collect()) == {name: value for name, value in expected.items() if value is not None}
+        remaining = {name: value for name, value in expected.items() if value is not None}
+        assert dict(table.read().collect()) == remaining
         assert len(table.folders()) <= 3
 
 

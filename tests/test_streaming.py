@@ -67,7 +67,8 @@ def test_batches_copies_and_crashes_change_nothing(spark, data_dir, source, outp
     run()
 
     expected = run_sql(sample, statements()[name])
-    assert_same_table(StoredTable(spark, output, result).read().select(*expected.column_names).toArrow(), expected)
+    final = StoredTable(spark, output, result).read().select(*expected.column_names)
+    assert_same_table(final.toArrow(), expected)
 
 
 def test_a_refusal_does_not_restart_the_cooldown(spark, source):

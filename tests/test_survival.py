@@ -44,7 +44,8 @@ def test_survival_report_job(spark, manifest, output):
 
 def test_feature_report_job(spark, manifest, output):
     survival.run_survival_feature_report(spark, manifest, output)
-    assert stored(spark, output, "fare_edges") == [(0, 10, False), (1, 10, True), (2, 10, True), (3, 20, False), (4, 50, False)]
+    edges = stored(spark, output, "fare_edges")
+    assert edges == [(0, 10, False), (1, 10, True), (2, 10, True), (3, 20, False), (4, 50, False)]
     rates = stored(spark, output, "survival_by_feature")
     assert len(rates) == 20
     assert {("fare", "q2", 2, 0, None), ("title", "Rare", 5, 2, 1.0)} <= set(rates)
@@ -59,7 +60,10 @@ def test_loading_a_folder_of_csv_files(spark, source, output):
     (folder / "1.csv").write_text(HEADER + MANIFEST)
     (folder / "2.csv").write_bytes((HEADER + broken).encode())
     loaded = survival.passenger_csv_load(spark, source).where("file_id = 2")
-    assert rows(loaded, "record_no full_name age fare cabin") == [(1, "Fir,\r\nMr. Gus", None, 10, None), (2, *[None] * 4)]
+    assert rows(loaded, "record_no full_name age fare cabin") == [
+        (1, "Fir,\r\nMr. Gus", None, 10, None),
+        (2, None, None, None, None),
+    ]
 
     survival.run_passenger_csv_load(spark, source, output)
     assert stored(spark, output, "loaded_passengers", "passenger_id") == [(1,), (2,), (3,), (4,)]

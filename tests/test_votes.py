@@ -33,7 +33,8 @@ def hold_election(source: str, attempts=ATTEMPTS) -> str:
 
 
 def test_intake(spark, source, output):
-    assert rows(votes.vote_intake(spark, hold_election(source)), "attempt_id outcome votes_left book_votes") == [
+    judged = votes.vote_intake(spark, hold_election(source))
+    assert rows(judged, "attempt_id outcome votes_left book_votes") == [
         (1, "ACCEPTED", 2, 1),
         (2, "BOOK_NOT_FOUND", None, None),
         (3, "ACCEPTED", 1, 2),
@@ -82,7 +83,8 @@ def test_closing_archives_each_vote_once(spark, source, output, monkeypatch):
         patch.setattr(StoredTable, "replace_if_changed", None)
         votes.run_vote_round_close(spark, source, output, closed_at=START)
     votes.run_vote_round_close(spark, source, output)
-    assert stored(spark, output, "vote_archive", "attempt_id closed_at") == [(number, START) for number in (1, 3, 5, 8)]
+    archived = stored(spark, output, "vote_archive", "attempt_id closed_at")
+    assert archived == [(number, START) for number in (1, 3, 5, 8)]
     assert stored(spark, output, "vote_log", "attempt_id") == [(10,)]
     assert stored(spark, output, "vote_counters") == [(3, "c", 1)]
     assert stored(spark, output, "closed_rounds") == [
