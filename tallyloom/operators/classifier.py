@@ -38,6 +38,10 @@ def with_split(df: DataFrame, row_id: str, label: Column) -> DataFrame:
     return df.withColumn("label", label).withColumn("split", derive_tier(splits, "train"))
 
 
+def _rounded(probability: Column) -> Column:
+    return F.rint(probability * 10**DECIMALS) / 10**DECIMALS
+
+
 def _rows_of(df: DataFrame, split: str) -> DataFrame:
     return df.where(F.col("split") == split)
 
@@ -82,13 +86,14 @@ class Classifier:
         rows, positives = cases.agg(*map(F.zeroifnull, totals)).first()
         values = _commonest_values(cases, features, rows)
         if not values or positives in (0, rows):
-            rate = min(max(positives / rows, 10**-DECIMALS / 10), 1 - 10**-DECIMALS / 10) if rows else 0.5
-            return cls(features, {}, math.log(rate / (1 - rate)))
+            # Nothing tells the labels apart, so everyone gets the overall odds, kept finite.
+            return cls(features, {}, math.log((positives + 1e-9) / (rows - positives + 1e-9)))
 
         indicators = F.array(*((F.col(feature) == value).cast("double") for feature, value in values))
         penalty = max(PRIOR_ROWS / rows, MIN_PENALTY)
         regression = GeneralizedLinearRegression(family="binomial", weightCol="count", regParam=penalty)
-        model = regression.fit(cases.select("label", "count", array_to_vector(indicators).alias("features")))
+        examples = cases.select("label", "count", array_to_vector(indicators).alias("features"))
+        model = regression.fit(materialize(examples))
         weights = {}
         for (feature, value), weight in zip(values, model.coefficients.toArray().tolist(), strict=True):
             weights.setdefault(feature, {})[value] = weight
@@ -98,7 +103,7 @@ class Classifier:
         """Add the ``probability`` of label 1, which is never null."""
         terms = (recode(self.features[name], weights, 0.0) for name, weights in self.weights.items())
         log_odds = sum(terms, F.lit(self.intercept))
-        return df.withColumn("probability", F.round(1 / (1 + F.exp(-log_odds)), DECIMALS))
+        return df.withColumn("probability", _rounded(1 / (1 + F.exp(-log_odds))))
 
     def weight_table(self, spark: SparkSession) -> DataFrame:
         """The ``weight`` of each ``feature`` and ``value``, for reading what the model has learnt."""
@@ -113,7 +118,7 @@ def _with_baseline(scored: DataFrame, factor: str) -> DataFrame:
     rates = broadcast_if_small(train.groupBy(factor).agg(F.avg("label").alias("baseline")))
     overall_rate = train.agg(F.avg("label")).scalar()
     holdout = lookup(_rows_of(scored, "holdout"), rates, [factor], match_nulls=True)
-    return holdout.withColumn("baseline", F.round(F.coalesce("baseline", overall_rate), DECIMALS))
+    return holdout.withColumn("baseline", _rounded(F.coalesce("baseline", overall_rate)))
 
 
 def holdout_quality(scored: DataFrame, baseline_factor: str) -> DataFrame:

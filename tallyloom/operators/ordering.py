@@ -48,6 +48,21 @@ def collect_in_order(value: ColumnOrName, *order: str) -> Column:
     return ordered["_value"]
 
 
+def gather(df: DataFrame, keys: Sequence[str], order: str, value: ColumnOrName, name: str) -> DataFrame:
+    """One row per key, with its values in order as the array ``name``. Only for keys with few rows each.
+
+    Rows that a window has just sorted in this way are neither shuffled nor sorted again.
+    """
+    in_order = Window.partitionBy(*keys).orderBy(order)
+    whole_key = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        df.withColumn(name, as_column(value))
+        .withColumns({name: F.collect_list(name).over(whole_key), "_place": F.row_number().over(in_order)})
+        .where(F.col("_place") == 1)
+        .select(*keys, name)
+    )
+
+
 def running_total(
     df: DataFrame,
     name: str,
@@ -55,45 +70,58 @@ def running_total(
     keys: Sequence[str] = (),
     weight: ColumnOrName | None = None,
     blocks: Sequence[Column] | None = None,
-    hot: HotKeys | None = None,
+    marked_by: HotKeys | None = None,
 ) -> DataFrame:
     """Add ``name``: the sum of ``weight`` over the key's rows up to and including this one.
 
     Without a weight this numbers the rows from 1. ``order`` is never null and is unique within a key.
     Ordinary keys take one plain window. Hot keys, and a table without keys, are cut into ``blocks``,
-    which are given coarsest first and must sort as ``order`` does; the default suits an integer. The
-    ``hot`` keys are looked for in ``df`` unless the caller has found them in a cheaper table.
+    which are given coarsest first and must sort as ``order`` does; the default suits an integer.
+
+    ``df`` is read to find its hot keys, and again to sum their blocks. If it is costly, mark the table that
+    it is made from and pass those hot keys as ``marked_by``; then only their rows are computed twice.
     """
     rows = df.withColumn(name, F.lit(1) if weight is None else as_column(weight))
     blocks = id_blocks(df, order) if blocks is None else blocks
+    is_split = F.lit(True)
     if keys:
-        hot = HotKeys.of(df, keys) if hot is None else hot
-        rows = hot.mark(rows)
-        blocks = [F.when(F.isnotnull("_parts"), block) for block in blocks] if hot else []
-    levels = {f"_block_{level}": block for level, block in enumerate(blocks)}
-    totals = _accumulate(rows.withColumns(levels), name, keys, list(levels), order)
-    return totals.drop("_parts", *levels)
-
-
-def _accumulate(df: DataFrame, amount: str, keys: Sequence[str], blocks: list[str], order: str) -> DataFrame:
-    """Turn ``amount`` into its running sum, block by block.
+        hot = HotKeys.of(df, keys) if marked_by is None else marked_by
+        if not hot:
+            return _running_sum(rows, name, keys, order).drop("_parts")
+        rows = hot.mark(rows) if marked_by is None else rows
+        is_split = F.isnotnull("_parts")
+    levels = {f"_block_{level}": F.when(is_split, block) for level, block in enumerate(blocks)}
+    rows = rows.withColumns(levels)
+    carried = _carried_forward(rows.where(is_split), name, keys, list(levels))
+    return _running_sum(rows, name, [*keys, *levels], order, carried).drop("_parts", *levels)
+
+
+def _running_sum(
+    df: DataFrame, amount: str, group: Sequence[str], order: str, carried: DataFrame | None = None
+) -> DataFrame:
+    """Turn ``amount`` into its running sum in each group.
 
-    Like a page of a ledger, each block opens with a row that carries forward the sum of the blocks
-    before it. Those sums are themselves a running sum, one level up.
+    Like a page of a ledger, a group may open with an amount that is ``carried`` forward. That travels as
+    one more row, so it needs no join.
     """
-    rows = df
-    if blocks:
-        *coarser, block = blocks
-        totals = df.where(F.isnotnull(block)).groupBy(*keys, *blocks).agg(F.sum(amount).alias("_own"))
-        through = _accumulate(totals.withColumn(amount, F.col("_own")), amount, keys, coarser, block)
-        carried = through.select(*keys, *blocks, (F.col(amount) - F.col("_own")).alias(amount))
-        rows = df.unionByName(carried, allowMissingColumns=True)
+    if carried is not None:
+        df = df.unionByName(carried, allowMissingColumns=True)
     so_far = (
-        Window.partitionBy(*keys, *blocks)
+        Window.partitionBy(*group)
         .orderBy(F.asc_nulls_first(order))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    return rows.withColumn(amount, F.sum(amount).over(so_far)).where(F.isnotnull(order))
+    return df.withColumn(amount, F.sum(amount).over(so_far)).where(F.isnotnull(order))
+
+
+def _carried_forward(df: DataFrame, amount: str, keys: Sequence[str], blocks: Sequence[str]) -> DataFrame:
+    """For each block, the ``amount`` in the key's earlier blocks. That is a running sum one level up."""
+    *coarser, block = blocks
+    totals = df.groupBy(*keys, *blocks).agg(F.sum(amount).alias(amount))
+    carried = _carried_forward(totals, amount, keys, coarser) if coarser else None
+    totals = totals.withColumn("_own", F.col(amount))
+    through = _running_sum(totals, amount, [*keys, *coarser], block, carried)
+    return through.select(*keys, *blocks, (F.col(amount) - F.col("_own")).alias(amount))
 
 
 def neighbours(df: DataFrame, item: str, order: str, keys: Sequence[str] = ()) -> DataFrame:

@@ -62,6 +62,19 @@ def _narrow(values: DataFrame, targets: DataFrame, keys: Sequence[str]) -> DataF
     return _cells_holding_rank(cells.withColumn("_below", _below(*keys, "_name")), keys)
 
 
+def _settle(values: DataFrame, targets: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Narrow each target down to one value. Few targets are broadcast, so the values are not shuffled."""
+    is_settled = F.col("_low") == F.col("_high")
+    while True:
+        few = small_copy(targets)
+        targets = materialize(targets) if few is None else few
+        unsettled = targets.where(~is_settled)
+        if unsettled.isEmpty():
+            return targets if few is None else targets.coalesce(1)
+        narrowed = _narrow(values, unsettled if few is None else F.broadcast(unsettled), keys)
+        targets = targets.where(is_settled).unionByName(narrowed)
+
+
 def order_statistics(
     df: DataFrame, value: ColumnOrName, keys: Sequence[str], ranks: Callable[[Column], Mapping[str, Column]]
 ) -> DataFrame:
@@ -81,17 +94,9 @@ def order_statistics(
         .withColumns({"_below": _below(*keys), "n": F.sum("_size").over(Window.partitionBy(*keys))})
         .select("*", F.explode(rank_by_name).alias("_name", "_rank"))
     )
-    targets = _cells_holding_rank(buckets, keys)
-    is_settled = F.col("_low") == F.col("_high")
-    while True:
-        few = small_copy(targets)
-        targets = materialize(targets) if few is None else few
-        unsettled = targets.where(~is_settled)
-        if unsettled.isEmpty():
-            picks = (F.max(F.when(F.col("_name") == name, F.col("_low"))).alias(name) for name in wanted)
-            return targets.groupBy(*keys, "n").agg(*picks)
-        narrowed = _narrow(values, unsettled if few is None else F.broadcast(unsettled), keys)
-        targets = targets.where(is_settled).unionByName(narrowed)
+    settled = _settle(values, _cells_holding_rank(buckets, keys), keys)
+    picks = (F.max(F.when(F.col("_name") == name, F.col("_low"))).alias(name) for name in wanted)
+    return settled.groupBy(*keys, "n").agg(*picks)
 
 
 def quantiles(

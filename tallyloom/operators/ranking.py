@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions import ColumnOrName, as_column
 from tallyloom.functions.numbers import divide_half_up
 from tallyloom.operators.joins import lookup
-from tallyloom.operators.ordering import collect_in_order, id_blocks, running_total
+from tallyloom.operators.ordering import gather, id_blocks, running_total
 from tallyloom.operators.skew import broadcast_if_small
 
 
@@ -18,8 +18,13 @@ def quota_admit(df: DataFrame, holder: Sequence[str], order: str, limit: int) ->
     Rows equal in ``order`` must be copies. It takes one shuffle, before which Spark already applies the
     limit, so a holder with a flood of rows sends on only the first few from each task, with their copies.
     """
-    slot = F.dense_rank().over(Window.partitionBy(*holder).orderBy(order))
-    return df.withColumn("slot", slot).where(F.col("slot") <= limit).distinct()
+    in_order = Window.partitionBy(*holder).orderBy(order)
+    is_first_copy = F.row_number().over(in_order) == F.rank().over(in_order)
+    return (
+        df.withColumns({"slot": F.dense_rank().over(in_order), "_is_first_copy": is_first_copy})
+        .where((F.col("slot") <= limit) & F.col("_is_first_copy"))
+        .drop("_is_first_copy")
+    )
 
 
 def quota_left(used: ColumnOrName, limit: int) -> Column:
@@ -28,12 +33,14 @@ def quota_left(used: ColumnOrName, limit: int) -> Column:
 
 
 def quota_usage(
-    holders: DataFrame, admitted: DataFrame, holder: Sequence[str], item: str, limit: int
+    holders: DataFrame, admitted: DataFrame, holder: Sequence[str], order: str, item: str, limit: int
 ) -> DataFrame:
-    """Add ``used``, ``left`` and the ``items`` in slot order to every holder, from ``quota_admit``'s rows."""
-    chosen = admitted.groupBy(*holder).agg(collect_in_order(item, "slot").alias("items"))
-    usage = holders.join(chosen, list(holder), "left").withColumn("items", F.coalesce("items", F.array()))
-    return usage.withColumns({"used": F.size("items"), "left": quota_left(F.size("items"), limit)})
+    """Add ``used``, ``left`` and the ``items`` in order to every holder, from the rows of ``quota_admit``."""
+    return (
+        holders.join(gather(admitted, holder, order, item, "items"), list(holder), "left")
+        .withColumn("items", F.coalesce("items", F.array()))
+        .withColumns({"used": F.size("items"), "left": quota_left(F.size("items"), limit)})
+    )
 
 
 def tally(votes: DataFrame, keys: Sequence[ColumnOrName]) -> DataFrame:

@@ -50,7 +50,11 @@ class HotKeys:
 
     @classmethod
     def of(cls, df: DataFrame, keys: Sequence[str], limit: int | None = None) -> "HotKeys":
-        """Find the keys with more than about ``limit`` rows, by default the session's ``GROUP_ROWS``."""
+        """Find the keys with more than about ``limit`` rows, by default the session's ``GROUP_ROWS``.
+
+        Sizes are estimated from a sample of the key columns. A key that is misjudged still has all its rows
+        processed, only by the less fitting plan.
+        """
         limit = limit or row_limit(df, GROUP_ROWS)
         share_seen = min(SIGHTINGS / limit, 1.0)
         largest = (
@@ -108,6 +112,10 @@ def salted_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     if hot := HotKeys([key], found.where(~on_left).drop(on_left)):
         salts.append("_right_salt")
         right, left = _salt(right, left, hot, "_right_salt")
+    if salts:
+        # A fixed number of partitions keeps Spark from merging the parts again because their input is small.
+        tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        left, right = (side.repartition(tasks, key, *salts) for side in (left, right))
     return left.join(right, [key, *salts]).drop(*salts)
 
 

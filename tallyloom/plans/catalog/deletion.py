@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyloom.operators.joins import referential_check, unmatched
 from tallyloom.operators.maintain import cascade_delete
 from tallyloom.operators.ranking import quota_left
-from tallyloom.plans.votes.ballots import QUOTA, VOTER, Election, vote_tables
+from tallyloom.plans.votes.ballots import QUOTA, Election, vote_tables
 from tallyloom.session import materialize
 from tallyloom.sources.stored import publish
 from tallyloom.sources.tables import Folders, read_requests
@@ -23,7 +23,7 @@ def quota_refunds(votes: DataFrame, deletions: DataFrame, quota: int = QUOTA) ->
     """For each voter and voting round: the votes that the deletions remove and keep, and the votes left."""
     marked = referential_check(votes, deletions.select("book_id").distinct(), ["book_id"], "is_deleted")
     kept = F.count_if(~F.col("is_deleted"))
-    return marked.groupBy(*VOTER).agg(
+    return marked.groupBy("round_no", "member_id").agg(
         F.count_if("is_deleted").cast("int").alias("votes_removed"),
         kept.cast("int").alias("votes_kept"),
         quota_left(kept, quota).alias("votes_left"),

@@ -9,6 +9,7 @@ from tallyloom.operators.components import connected_components
 from tallyloom.operators.containment import fuzzy_link
 from tallyloom.operators.joins import lookup
 from tallyloom.operators.lookups import Match, tiered_lookup
+from tallyloom.operators.skew import spread
 from tallyloom.session import materialize
 from tallyloom.sources.tables import Folders, read_requests, read_table
 
@@ -55,7 +56,7 @@ def title_alias_lookup(spark: SparkSession, source: Folders) -> DataFrame:
 
 def fuzzy_title_links(spark: SparkSession, source: Folders) -> DataFrame:
     """Every requested book linked to all books whose title equals, contains or is contained in its own."""
-    books = read_table(spark, source, "books")
+    books = spread(read_table(spark, source, "books"), "book_id")
     return fuzzy_link(_requested_books(spark, source), "request_id", books, "book_id")
 
 
@@ -98,4 +99,4 @@ def cluster_duplicates(books: DataFrame) -> DataFrame:
 
 def duplicate_book_clusters(spark: SparkSession, source: Folders) -> DataFrame:
     """Each book's cluster of entries for the same work, through any chain of aliases, and the one to keep."""
-    return cluster_duplicates(read_table(spark, source, "books"))
+    return cluster_duplicates(spread(read_table(spark, source, "books"), "pos"))

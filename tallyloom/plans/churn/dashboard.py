@@ -88,7 +88,7 @@ def dashboard_document(subscribers: DataFrame) -> DataFrame:
         **{f"tenure_{name}": _part(tenure, "scheme", name) for name in metrics.TENURE_SCHEMES},
         "monthly_box": _one_decimal(metrics.charge_box_panel(subscribers)),
         "correlations": metrics.correlation_panel(cleaned),
-        "preview": metrics.preview_panel(cleaned),
+        "preview": metrics.preview_panel(subscribers, fills),
     }
     exported_columns = len(subscribers.drop("line_no").columns)
     overview = _one_decimal(_overview(parsed, fills.get("total_charges")))

@@ -1,10 +1,13 @@
 """The panels of the churn dashboard. Every row of the export counts, a repeated customer too."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.categories import Bins
 from tallyloom.functions.numbers import percent
+from tallyloom.operators.clean import fill_nulls, medians
 from tallyloom.operators.profile import (
     binned_rate,
     box_stats,
@@ -14,7 +17,7 @@ from tallyloom.operators.profile import (
     preview,
 )
 from tallyloom.operators.sketches import approx_quartiles
-from tallyloom.plans.churn.subscribers import clean_charges, has_churned, risk_factors
+from tallyloom.plans.churn.subscribers import clean_charges, has_churned, parse_charges, risk_factors
 from tallyloom.session import constant_table
 from tallyloom.sources.tables import Folders, read_table
 
@@ -69,9 +72,10 @@ def correlation_panel(cleaned: DataFrame) -> DataFrame:
     return corr_matrix(cleaned.withColumn("churn", has_churned()), CORRELATED)
 
 
-def preview_panel(cleaned: DataFrame) -> DataFrame:
-    """The first rows of an export whose charges are clean."""
-    return preview(cleaned, "line_no", PREVIEW_COLUMNS, PREVIEW_ROWS)
+def preview_panel(subscribers: DataFrame, fills: Mapping[str, float]) -> DataFrame:
+    """The first rows of the export. Only they are cleaned, with the fill values of the whole."""
+    first = subscribers.orderBy("line_no").limit(PREVIEW_ROWS)
+    return preview(fill_nulls(parse_charges(first), fills), "line_no", PREVIEW_COLUMNS, PREVIEW_ROWS)
 
 
 def churn_factor_ranking(spark: SparkSession, source: Folders) -> DataFrame:
@@ -96,7 +100,8 @@ def churn_correlation(spark: SparkSession, source: Folders) -> DataFrame:
 
 def churn_preview(spark: SparkSession, source: Folders) -> DataFrame:
     """The first eight cleaned subscriber rows as display text."""
-    return preview_panel(clean_charges(read_table(spark, source, "subscribers")))
+    subscribers = read_table(spark, source, "subscribers")
+    return preview_panel(subscribers, medians(parse_charges(subscribers), ["total_charges"]))
 
 
 def churn_factor_pairs(spark: SparkSession, source: Folders) -> DataFrame:

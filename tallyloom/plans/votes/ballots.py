@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.categories import first_failure
-from tallyloom.functions.text import strip
+from tallyloom.functions.text import SPACE
 from tallyloom.operators.joins import matched, referential_check, zero_fill_join
 from tallyloom.operators.ordering import running_total
 from tallyloom.operators.ranking import quota_admit, quota_left, tally
@@ -18,7 +18,8 @@ from tallyloom.operators.skew import HotKeys
 from tallyloom.sources.tables import Folders, read_table
 
 QUOTA = 3
-VOTER = ("round_no", "member_id")
+# Spark sorts fastest when the first key tells most rows apart, so the member comes first.
+VOTER = ("member_id", "round_no")
 CANDIDATE = ("round_no", "book_id")
 LOG_COLUMNS = ("attempt_id", "round_no", "member_id", "book_id", "voted_at")
 
@@ -57,36 +58,37 @@ class Election:
         admitted = quota_admit(matched(attempts, self.books, ["book_id"]), VOTER, "attempt_id", self.quota)
         return admitted.join(self.members.select("member_id"), "member_id")
 
-    def decisions(self, used: DataFrame | None = None) -> DataFrame:
-        """Every distinct attempt with its ``outcome``, and the voter's ``votes_left`` after it.
+    def decisions(self, used: DataFrame | None = None, drop_copies: bool = True) -> DataFrame:
+        """Every attempt with its ``outcome``, and the voter's ``votes_left`` after it.
 
-        ``used`` holds, for each voter, the votes that were accepted before these attempts.
+        ``used`` holds, for each voter, the votes that were accepted before these attempts. Attempts that
+        are known to be distinct save a shuffle by not asking to ``drop_copies``.
         """
-        is_claim = F.isnull("refusal")
-        hot_voters = HotKeys.of(self.attempts, VOTER)
-        counted = running_total(
-            self._screened(), "claims", "attempt_id", VOTER, weight=is_claim.cast("int"), hot=hot_voters
-        )
+        floods = HotKeys.of(self.attempts, VOTER)
+        attempts = floods.mark(self.attempts)
+        screened = self._with_refusals(attempts.distinct() if drop_copies else attempts)
+        claim = F.isnull("refusal").cast("int")
+        counted = running_total(screened, "claims", "attempt_id", VOTER, weight=claim, marked_by=floods)
+        claims = F.col("claims")
         if used is not None:
-            counted = zero_fill_join(counted, used, VOTER)
-            counted = counted.withColumn("claims", F.col("used") + F.col("claims"))
-        by_quota = F.when(F.col("claims") <= self.quota, ACCEPTED).otherwise(LIMIT_REACHED)
+            counted, claims = zero_fill_join(counted, used, VOTER), F.col("used") + claims
+        by_quota = F.when(claims <= self.quota, ACCEPTED).otherwise(LIMIT_REACHED)
         return counted.select(
             *self.attempts.columns,
             F.coalesce("refusal", by_quota).alias("outcome"),
-            quota_left("claims", self.quota).alias("votes_left"),
+            quota_left(claims, self.quota).alias("votes_left"),
         )
 
-    def _screened(self) -> DataFrame:
-        """The distinct attempts, with the ``refusal`` of those that fail a check other than the quota."""
-        checked = referential_check(self.attempts.distinct(), self.members, ["member_id"], "is_member")
+    def _with_refusals(self, attempts: DataFrame) -> DataFrame:
+        """Add the ``refusal`` of each attempt that fails a check other than the quota."""
+        checked = referential_check(attempts, self.members, ["member_id"], "is_member")
         checked = referential_check(checked, self.books, ["book_id"], "is_book")
         rules = {
             UNAUTHORIZED: F.col("is_member"),
-            INVALID_BOOK_ID: strip("book_id") != "",
+            INVALID_BOOK_ID: F.col("book_id").rlike(f"[^{SPACE}]"),
             BOOK_NOT_FOUND: F.col("is_book"),
         }
-        return checked.select(*self.attempts.columns, first_failure(rules).alias("refusal"))
+        return checked.withColumn("refusal", first_failure(rules))
 
 
 def vote_tables(votes: DataFrame) -> dict[str, DataFrame]:

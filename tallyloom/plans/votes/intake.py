@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.operators.ordering import running_total
-from tallyloom.plans.votes.ballots import ACCEPTED, CANDIDATE, LOG_COLUMNS, QUOTA, Election, vote_tables
+from tallyloom.plans.votes.ballots import ACCEPTED, LOG_COLUMNS, QUOTA, Election, vote_tables
 from tallyloom.session import materialize
 from tallyloom.sources.stored import publish
 from tallyloom.sources.tables import Folders
@@ -13,8 +13,9 @@ from tallyloom.sources.tables import Folders
 def receipts(decisions: DataFrame) -> DataFrame:
     """What each sender is told. Only an accepted vote shows ``votes_left`` and its book's ``book_votes``."""
     is_accepted = F.col("outcome") == ACCEPTED
-    accepted = running_total(decisions.where(is_accepted), "book_votes", "attempt_id", CANDIDATE)
-    return accepted.unionByName(decisions.where(~is_accepted).drop("votes_left"), allowMissingColumns=True)
+    accepted, refused = decisions.where(is_accepted), decisions.where(~is_accepted).drop("votes_left")
+    counted = running_total(accepted, "book_votes", "attempt_id", ["book_id", "round_no"])
+    return counted.unionByName(refused, allowMissingColumns=True)
 
 
 def vote_intake(spark: SparkSession, source: Folders, quota: int = QUOTA) -> DataFrame:

@@ -16,8 +16,9 @@ def member_quota_usage(spark: SparkSession, source: Folders, quota: int = QUOTA)
     """For every member and voting round, whether they voted or not: votes used and left, and books chosen."""
     election = Election.read(spark, source, quota)
     voters = repeat_for_each(election.members.select("member_id"), election.attempts.select("round_no"))
-    return quota_usage(voters, election.accepted_votes(), VOTER, "book_id", quota).select(
-        *VOTER,
+    return quota_usage(voters, election.accepted_votes(), VOTER, "attempt_id", "book_id", quota).select(
+        "round_no",
+        "member_id",
         F.col("used").alias("votes_used"),
         F.col("left").alias("votes_left"),
         F.array_join("items", ",").alias("books_chosen"),
@@ -28,7 +29,8 @@ def member_vote_documents(spark: SparkSession, source: Folders, quota: int = QUO
     """One JSON document per voter and voting round, with their accepted votes in order and the total."""
     vote = F.struct(F.col("book_id").alias("bookId"), instant_text("voted_at").alias("createdAt"))
     votes = Election.read(spark, source, quota).accepted_votes()
-    return nested_json(votes, VOTER, "slot", head={"userId": "member_id"}, array="votes", record=vote)
+    documents = nested_json(votes, VOTER, "attempt_id", {"userId": "member_id"}, "votes", vote)
+    return documents.select("round_no", "member_id", "total", "document")
 
 
 def run_member_vote_documents(spark: SparkSession, source: Folders, output: str, quota: int = QUOTA) -> None:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.categories import first_failure
 from tallyloom.functions.json_values import allow_repeated_keys, as_number, try_parse
 from tallyloom.operators.columns import compute_once, explode_numbered
-from tallyloom.operators.ordering import collect_in_order
+from tallyloom.operators.ordering import gather
 
 
 def parse_documents(df: DataFrame, schema: str) -> DataFrame:
@@ -73,8 +73,7 @@ def nested_json(
     """
     members = [F.col(column).alias(name) for name, column in head.items()]
     return (
-        df.groupBy(*keys)
-        .agg(collect_in_order(record, order).alias(array))
+        gather(df, keys, order, record, array)
         .withColumn("total", F.size(array))
         .select(*keys, "total", F.to_json(F.struct(*members, "total", array)).alias("document"))
     )

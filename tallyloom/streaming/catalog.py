@@ -21,8 +21,9 @@ def run_stream_catalog_changes(
 ) -> None:
     """Keep ``live_books``, which starts as a copy of the catalog, up to date."""
     catalog = StoredTable(spark, output, "live_books")
-    untouched = read_table(spark, source, "books").withColumn("last_request_id", F.lit(None).cast("bigint"))
-    catalog.replace(untouched, label="start")
+    if not catalog.exists():
+        books = read_table(spark, source, "books")
+        catalog.replace(books.withColumn("last_request_id", F.lit(None).cast("bigint")))
 
     changes = (
         read_arrivals(spark, source, "book_requests", pace)

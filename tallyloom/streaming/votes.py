@@ -57,7 +57,8 @@ def run_stream_vote_quota(
     def store(attempts: DataFrame, label: str) -> None:
         members, books = read_table(spark, source, "members"), read_table(spark, source, "books")
         election = Election(attempts, members, books, quota)
-        decisions = materialize(election.decisions(state_for(attempts, used, VOTER)).drop("book_id"))
+        used_so_far = state_for(attempts, used, VOTER)
+        decisions = materialize(election.decisions(used_so_far, drop_copies=False).drop("book_id"))
         if_member = F.when(F.col("outcome") != UNAUTHORIZED, F.col("votes_left"))
         log.append(decisions.withColumn("votes_left", if_member), label=label)
         voters = decisions.where(F.col("outcome") == ACCEPTED).groupBy(*VOTER)

@@ -1,5 +1,10 @@
-"""A made-up, hostile copy of the sample tables: nulls, hot keys, floods of copies and far-flung ids."""
+"""A hostile copy of the sample tables, with damage that is made up for the tests.
 
+It has nulls, odd values, mistyped JSON members, hot keys, floods of copies and far-flung ids.
+"""
+
+import json
+import math
 from pathlib import Path
 
 import numpy as np
@@ -36,7 +41,15 @@ HOT = {
     "fetched_responses": [["url"], ["query_title", "query_author"]],
     "stored_files": [["site_id"]],
 }
+ODD_VALUES = {
+    pa.string(): ["", " ", "\t\N{IDEOGRAPHIC SPACE}", "x", "%s $1 \\", '"q", <b>&amp;', "line\n", "😀" * 81],
+    pa.float64(): [math.nan, math.inf, -math.inf, -0.0, -3.5, 1e-9, 1e9],
+    pa.int32(): [-1, 0, 2, 1_000_000],
+    pa.int64(): [-1, 0, 3_000_000_000],
+}
+ODD_JSON = [None, True, 0, -7, 2.5, "", " ", "7", "😀", [], [None], [["a"]], {}, {"value": 1}]
 NULL_SHARE = 0.05
+ODD_SHARE = 0.04
 
 
 def _with_column(table: pa.Table, name: str, values: pa.Array) -> pa.Table:
@@ -56,6 +69,32 @@ def _with_nulls(table: pa.Table, name: str, rng: np.random.Generator) -> pa.Tabl
     return _with_column(table, name, table[name].take(sources))
 
 
+def _with_odd_values(table: pa.Table, name: str, rng: np.random.Generator) -> pa.Table:
+    if table[name].type not in ODD_VALUES:
+        return table
+    choices = pa.array(ODD_VALUES[table[name].type], table[name].type)
+    odd = choices.take(rng.integers(len(choices), size=len(table)))
+    return _with_column(table, name, pc.if_else(rng.random(len(table)) < ODD_SHARE, odd, table[name]))
+
+
+def _mistyped(value, rng: np.random.Generator):
+    if rng.random() < ODD_SHARE:
+        return ODD_JSON[rng.integers(len(ODD_JSON))]
+    if isinstance(value, list):
+        return [_mistyped(element, rng) for element in value]
+    if isinstance(value, dict):
+        return {key: _mistyped(member, rng) for key, member in value.items()}
+    return value
+
+
+def _damaged(payload: str | None, rng: np.random.Generator) -> str | None:
+    """Half of the JSON payloads get members of other types."""
+    try:
+        return json.dumps(_mistyped(json.loads(payload), rng)) if payload and rng.random() < 0.5 else payload
+    except json.JSONDecodeError:
+        return payload
+
+
 def _with_wide_gaps(table: pa.Table, name: str) -> pa.Table:
     """Stretch ids, keeping their order, from below 0 to far beyond 32 bits."""
     ids = table[name].to_numpy() - pc.min(table[name]).as_py()
@@ -73,9 +112,12 @@ def write_untidy_copy(sample: Path, folder: Path) -> None:
             table = table.take(np.unique(table[first], return_index=True)[1])
         for columns in HOT.get(name, ()):
             table = _with_hot_value(table, columns, rng)
+        if "payload" in others:
+            payloads = [_damaged(payload, rng) for payload in table["payload"].to_pylist()]
+            table = _with_column(table, "payload", pa.array(payloads))
         for column in others:
             if column not in REQUIRED.get(name, ()):
-                table = _with_nulls(table, column, rng)
+                table = _with_nulls(_with_odd_values(table, column, rng), column, rng)
         order = np.arange(len(table))
         if name in LOGS:
             table = _with_wide_gaps(table, first)
