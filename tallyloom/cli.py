@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from tallyloom.registry import JOBS, QUERIES
-from tallyloom.session import STREAM_SETTINGS, build_session
+from tallyloom.session import build_session
 from tallyloom.sources.stored import StoredTable, publish
 from tallyloom.streaming.arrivals import CATCH_UP, Pace
 
@@ -73,7 +73,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         if not _job_options(args).keys() <= accepted.keys():
             parser.error(f"{args.name} does not take that option")
 
-    spark = spark or build_session(overrides=STREAM_SETTINGS)
+    spark = spark or build_session()
     if args.command == "run":
         _run(spark, args)
     elif args.command == "show":

@@ -1,5 +1,6 @@
 WITH titles AS (
-    SELECT {{string|entry -> 'slug'}} AS slug, first(entry ->> 'title' ORDER BY file_id, entry_no) AS module_title
+    SELECT {{string|entry -> 'slug'}} AS slug,
+           first(entry ->> 'title' ORDER BY file_id, entry_no) AS module_title
     FROM {{saved_entries|modules}} WHERE json_type(entry -> 'title') = 'VARCHAR' GROUP BY 1
 ),
 listed AS (SELECT book_id, slug, place FROM books, unnest(modules) WITH ORDINALITY AS slugs(slug, place))

@@ -1,7 +1,8 @@
 WITH additions AS (FROM {{checked_book_requests}} WHERE request_kind = 'add'),
 numbered AS (
     SELECT *, row_number() OVER (ORDER BY request_id) + (
-        SELECT coalesce(max(try_cast(regexp_extract(book_id, '^book-([0-9]{1,18})$', 1) AS BIGINT)), 0) FROM books
+        SELECT coalesce(max(try_cast(regexp_extract(book_id, '^book-([0-9]{1,18})$', 1) AS BIGINT)), 0)
+        FROM books
     ) AS number
     FROM additions WHERE error_code IS NULL
 )

@@ -5,8 +5,10 @@ followed AS (
            CASE WHEN r.title = '' OR r.author = '' THEN 'invalid' WHEN s.response_id IS NULL THEN 'no_search'
                 WHEN NOT has_redirect THEN 'no_link' WHEN redirect_url IS NULL THEN 'bad_link'
                 WHEN p.response_id IS NULL THEN 'no_page'
-                WHEN p.title IS NULL AND p.description IS NULL THEN 'unparsed' ELSE 'suggested' END AS outcome,
-           coalesce(p.title, r.title) AS title, coalesce(p.author, r.author) AS author, p.description, p.cover_url
+                WHEN p.title IS NULL AND p.description IS NULL THEN 'unparsed'
+                ELSE 'suggested' END AS outcome,
+           coalesce(p.title, r.title) AS title, coalesce(p.author, r.author) AS author, p.description,
+           p.cover_url
     FROM {{checked_book_requests}} AS r
     LEFT JOIN searches s ON s.query_title = r.title AND s.query_author = r.author
     LEFT JOIN records p ON p.url = redirect_url

@@ -7,7 +7,8 @@ SELECT query_title, query_author, url, response_id,
                   WHEN 'image/gif' THEN '.gif' WHEN 'image/jpeg' THEN '.jpg' WHEN 'image/jpg' THEN '.jpg'
                   WHEN 'image/png' THEN '.png' WHEN 'image/svg+xml' THEN '.svg' WHEN 'image/webp' THEN '.webp'
                   ELSE coalesce(nullif(regexp_extract(
-                      lower(regexp_extract(url, '^[^?#]*')), '\.(gif|jpg|jpeg|png|svg|webp)$'), ''), '.jpg') END
+                      lower(regexp_extract(url, '^[^?#]*')), '\.(gif|jpg|jpeg|png|svg|webp)$'), ''),
+                      '.jpg') END
        END AS stored_path
 FROM {{responses|cover}} WHERE query_title IS NOT NULL AND query_author IS NOT NULL
 QUALIFY response_id = max(response_id) OVER (PARTITION BY query_title, query_author, url)

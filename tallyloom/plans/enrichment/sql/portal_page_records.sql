@@ -13,12 +13,14 @@ split AS (
     FROM measured
 )
 SELECT response_id,
-       nullif({{tidy|regexp_extract(payload, '<span property="v:itemreviewed">([^<]+)</span>', 1)}}, '') AS title,
+       nullif({{tidy|regexp_extract(payload, '<span property="v:itemreviewed">([^<]+)</span>', 1)}}, '')
+           AS title,
        nullif(array_to_string([name FOR name, place IN names
                                IF name <> '' AND list_position(names, name) = place], '、'), '') AS author,
        nullif(array_to_string([text FOR text IN paragraphs
-                               IF length(text) > 4 AND text NOT LIKE '--%' AND text NOT LIKE '【%'][:5], chr(10)), '')
+                               IF length(text) > 4 AND text NOT LIKE '--%' AND text NOT LIKE '【%'][:5],
+                               chr(10)), '')
            AS description,
-       nullif(regexp_extract(payload, '(?is)<div id="mainpic"[^>]*>.*?<a class="nbg"[^>]*href="([^"]+)"', 1), '')
-           AS cover_url
+       nullif(regexp_extract(payload, '(?is)<div id="mainpic"[^>]*>.*?<a class="nbg"[^>]*href="([^"]+)"', 1),
+              '') AS cover_url
 FROM split

@@ -10,18 +10,22 @@ shelf AS (
 ),
 works AS (SELECT url, {{document|payload}} -> 'description' AS told FROM {{newest_by_url|shelf_work}})
 SELECT response_id, place::INTEGER AS hit_no, nullif({{string|info -> 'title'}}, '') AS title,
-       {{joined_strings|info -> 'authors'}} AS authors, nullif({{string|info -> 'description'}}, '') AS description,
+       {{joined_strings|info -> 'authors'}} AS authors,
+       nullif({{string|info -> 'description'}}, '') AS description,
        nullif(regexp_replace({{strip|[
            link ->> '$' FOR link IN json_extract(
-               info -> 'imageLinks', ['extraLarge', 'large', 'medium', 'small', 'thumbnail', 'smallThumbnail'])
+               info -> 'imageLinks',
+               ['extraLarge', 'large', 'medium', 'small', 'thumbnail', 'smallThumbnail'])
            IF {{string|link}} <> ''][1]}}, '^http://', 'https://'), '') AS cover_url
 FROM volumes
 UNION ALL
-SELECT response_id, place::INTEGER, nullif({{string|hit -> 'title'}}, ''), {{joined_strings|hit -> 'author_name'}},
+SELECT response_id, place::INTEGER, nullif({{string|hit -> 'title'}}, ''),
+       {{joined_strings|hit -> 'author_name'}},
        nullif(coalesce({{string|told}}, {{string|told -> 'value'}}), ''),
        'https://covers.shelf.example/b/' || coalesce(
            'id/' || nullif({{integer|hit -> 'cover_i'}}, 0),
            'isbn/' || nullif(array_to_string([
                if(contains('!''()*', letter), letter, url_encode(letter))
                FOR letter IN string_split({{string|hit -> '$.isbn[0]'}}, '')], ''), '')) || '-L.jpg'
-FROM shelf LEFT JOIN works ON work_key LIKE '/works/%' AND url = 'https://shelf.example' || work_key || '.json'
+FROM shelf LEFT JOIN works
+    ON work_key LIKE '/works/%' AND url = 'https://shelf.example' || work_key || '.json'

@@ -2,9 +2,11 @@ WITH entries AS (
     SELECT file_id, saved_at, place::INTEGER AS entry_no,
            [{{strip|coalesce({{string|text}}, '')}}
             FOR text IN json_extract(entry, ['decision', 'predictedOutcome', 'reasoning'])] AS texts,
-           if((entry ->> 'reviewAt') IS NULL, {{parse_instant|{{string|entry -> 'createdAt'}}}} + INTERVAL 90 DAY,
+           if((entry ->> 'reviewAt') IS NULL,
+               {{parse_instant|{{string|entry -> 'createdAt'}}}} + INTERVAL 90 DAY,
               {{parse_instant|{{string|entry -> 'reviewAt'}}}}) AS review_at
-    FROM {{checked_states}}, unnest({{elements|doc -> 'decisionJournal'}}) WITH ORDINALITY AS journal(entry, place)
+    FROM {{checked_states}}, unnest({{elements|doc -> 'decisionJournal'}})
+        WITH ORDINALITY AS journal(entry, place)
     WHERE status = 'imported'
 )
 SELECT file_id, entry_no, texts[1] AS decision, review_at,

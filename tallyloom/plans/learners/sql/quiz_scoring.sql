@@ -10,6 +10,7 @@ SELECT visitor_id, count(*)::INTEGER AS answered,
        bool_or(answer = 'q1=1')::INTEGER AS conjunction,
        anchoring + framing + availability + loss_aversion + conjunction AS total,
        CASE WHEN total <= 1 THEN 'low' WHEN total <= 3 THEN 'middle' ELSE 'high' END AS tier,
-       CASE 1 WHEN anchoring THEN 'anchoring' WHEN framing THEN 'framing' WHEN availability THEN 'availability'
+       CASE 1 WHEN anchoring THEN 'anchoring' WHEN framing THEN 'framing'
+              WHEN availability THEN 'availability'
               WHEN loss_aversion THEN 'loss_aversion' WHEN conjunction THEN 'conjunction' END AS first_bias
 FROM answers GROUP BY 1

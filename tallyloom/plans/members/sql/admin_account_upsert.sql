@@ -7,10 +7,12 @@ WITH grants AS (
     WHERE ({{identity_error}}) IS NULL GROUP BY 1
 ),
 owners AS (
-    SELECT *, CASE WHEN member_id = min(member_id) OVER (PARTITION BY lower(username)) THEN lower(username) END AS name
+    SELECT *, CASE WHEN member_id = min(member_id) OVER (PARTITION BY lower(username))
+                   THEN lower(username) END AS name
     FROM members
 )
-SELECT CASE WHEN member_id IS NULL THEN 'inserted' WHEN first_id IS NULL THEN 'kept' ELSE 'updated' END AS change_kind,
+SELECT CASE WHEN member_id IS NULL THEN 'inserted' WHEN first_id IS NULL THEN 'kept'
+            ELSE 'updated' END AS change_kind,
        coalesce(member_id, first_id) AS origin_id, coalesce(username, spelt) AS username,
        coalesce(new_email, email) AS email,
        if(first_id IS NOT NULL OR member_role = 'admin', 'admin', 'user') AS member_role

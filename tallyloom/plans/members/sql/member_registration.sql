@@ -1,4 +1,5 @@
--- Sign-ups that share a name or an email with another are walked one by one, keeping the lists of those taken.
+-- Sign-ups that share a name or an email with another are walked one by one, keeping the lists of
+-- those taken.
 WITH RECURSIVE sign_ups AS MATERIALIZED (
     SELECT *, lower(username) AS name, {{identity_error}} AS error,
            name IN (SELECT lower(username) FROM members) AS name_in_use,
@@ -12,7 +13,8 @@ hopeful AS MATERIALIZED (
            count(*) OVER (PARTITION BY name) + count(*) OVER (PARTITION BY email) > 2 AS is_contested
     FROM sign_ups WHERE error IS NULL AND NOT name_in_use AND NOT email_in_use
 ),
-queue AS MATERIALIZED (SELECT *, row_number() OVER (ORDER BY request_id) AS turn FROM hopeful WHERE is_contested),
+queue AS MATERIALIZED (SELECT *, row_number() OVER (ORDER BY request_id) AS turn FROM hopeful
+                       WHERE is_contested),
 walk(turn, wins, names, emails) AS (
     SELECT 0::BIGINT, false, []::VARCHAR[], []::VARCHAR[]
     UNION ALL

@@ -4,5 +4,6 @@ WITH catalogs AS (
 )
 SELECT site_id, user_key, (count(*) FILTER (list_contains(ids, book_id)))::INTEGER AS counted,
        (count(*) - counted)::INTEGER AS orphans, greatest(3 - count(*), 0)::INTEGER AS votes_left
-FROM ({{user_votes_flatten}}) JOIN {{newest_documents|user_votes}} USING (file_id) JOIN catalogs USING (site_id)
+FROM ({{user_votes_flatten}}) JOIN {{newest_documents|user_votes}} USING (file_id)
+JOIN catalogs USING (site_id)
 GROUP BY 1, 2

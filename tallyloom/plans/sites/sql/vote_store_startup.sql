@@ -1,9 +1,11 @@
 WITH sites AS (
-    SELECT site_id, if(list.payload IS NULL, '[]'::JSON, list.doc) AS books, store.payload AS saved, store.doc,
+    SELECT site_id, if(list.payload IS NULL, '[]'::JSON, list.doc) AS books, store.payload AS saved,
+           store.doc,
            list_has_any(json_keys(store.doc), ['bookVotes', 'userVotes']) AS is_current,
            if(is_current, coalesce(nullif(store.doc -> 'bookVotes', 'null'), '{}'), store.doc) AS counters,
            coalesce(nullif(store.doc -> 'userVotes', 'null'), '{}') AS users
-    FROM {{newest_documents|book_list}} AS list LEFT JOIN {{newest_documents|vote_store}} AS store USING (site_id)
+    FROM {{newest_documents|book_list}} AS list
+    LEFT JOIN {{newest_documents|vote_store}} AS store USING (site_id)
 ),
 judged AS (
     SELECT *, CASE

@@ -9,7 +9,8 @@ WITH records AS (
 ),
 typed AS (
     SELECT file_id, record_no, CASE WHEN len(fields) = 12 THEN fields END AS cells,
-           [CASE WHEN regexp_full_match(cell, '[+-]?\d{1,9}') THEN cell::INTEGER END FOR cell IN cells] AS whole,
+           [CASE WHEN regexp_full_match(cell, '[+-]?\d{1,9}') THEN cell::INTEGER END FOR cell IN cells]
+               AS whole,
            [{{parse_number|cell}} FOR cell IN cells] AS number
     FROM records
 )

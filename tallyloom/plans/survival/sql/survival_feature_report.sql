@@ -8,6 +8,7 @@ listed(feature, labels) AS (
            ('port', ['C', 'Q', 'S']), ('fare', ['q1', 'q2', 'q3', 'q4']),
            ('age', ['child', 'teen', 'young', 'middle', 'senior'])
 )
-SELECT feature, label, label_order::INTEGER AS label_order, count(cells.label) AS n, avg(survived) AS survival_rate
+SELECT feature, label, label_order::INTEGER AS label_order, count(cells.label) AS n,
+       avg(survived) AS survival_rate
 FROM (FROM listed, unnest(labels) WITH ORDINALITY AS numbered(label, label_order))
 LEFT JOIN cells USING (feature, label) GROUP BY ALL

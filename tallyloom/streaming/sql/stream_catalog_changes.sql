@@ -1,5 +1,6 @@
 WITH changes AS (
-    SELECT *, request_kind = 'patch' AS applies FROM {{checked_book_requests}} WHERE request_kind IN ('patch', 'delete')
+    SELECT *, request_kind = 'patch' AS applies FROM {{checked_book_requests}}
+    WHERE request_kind IN ('patch', 'delete')
 )
 SELECT book_id, {{last_sent|title}}, {{last_sent|author}}, {{last_sent|description}}, {{last_sent|cover_url}},
        max(request_id) AS last_request_id

@@ -80,7 +80,7 @@ def test_sample_tables(spark, data_dir, result_on, name):
 def test_sample_with_nulls_and_repeats(spark, data_dir, result_on, name):
     folder = data_dir / "odd"
     if not folder.exists():
-        pytest.skip("The copy of the tables with nulls and repeats is not installed.")
+        pytest.skip("The optional copy of the tables with nulls and repeats is not installed.")
     assert_same_table(result_on(spark, folder), run_sql(folder, STATEMENTS[name]))
 
 

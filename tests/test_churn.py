@@ -6,7 +6,8 @@ from pathlib import Path
 import pytest
 
 from tallyloom.plans import churn
-from tests.helpers import records, rows, stored, write_tables
+from tallyloom.sql_statements import statements
+from tests.helpers import records, rows, run_sql, stored, write_tables
 
 HEADER = (
     "customerID,gender,SeniorCitizen,Partner,Dependents,tenure,PhoneService,InternetService,OnlineSecurity,"
@@ -55,6 +56,15 @@ def test_dashboard_from_csv(spark, source, output):
     assert json.loads(current)["overview"]["rows"] == 1
 
 
+def test_the_document_holds_the_panels_that_sql_gives(spark, data_dir):
+    sample = data_dir / "sf0.001"
+    dashboard = json.loads(churn.churn_dashboard_document(spark, str(sample)).first().document)
+    panels = {"ranking": "factor_ranking", "correlations": "correlation", "preview": "preview"}
+    for section, query in panels.items():
+        sql = f"FROM ({statements()[f'churn_{query}']}) ORDER BY ALL"
+        assert dashboard[section] == run_sql(sample, sql).to_pylist()
+
+
 def test_cleaning_reports_what_it_filled(spark, source, output):
     lines = records("line_no total_charges", (1, "\t-4 "), (2, "1e1"), (3, "12d"), (4, None))
     write_tables(source, subscribers=lines)

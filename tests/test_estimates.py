@@ -8,9 +8,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tallyloom.operators.classifier import WEIGHTED_VALUES
 from tallyloom.operators.sketches import heavy_hitters
 from tallyloom.plans import churn, survival, votes
-from tests.helpers import records, rows, run_sql, stored, write_tables
+from tests.helpers import at, records, rows, run_sql, stored, write_tables
 
 SAMPLES = ["sf0.01", "sf0.1"]
 
@@ -56,6 +57,38 @@ def test_hot_books_are_all_found(spark, data_dir, sample):
         assert abs(row.rows_estimate - counts[key]) <= 0.002 * totals[key] + 1
 
 
+def test_quartile_estimates_skip_odd_rows(spark, source):
+    usable = [("a", "Yes", float(charge)) for charge in (5, 1, 4, 2, 3)] + [("A", "yes", -7.0)]
+    odd = [("a", "Yes", charge) for charge in (None, np.nan, np.inf)] + [("", "No", 1.0), (None, "No", 1.0)]
+    write_tables(source, subscribers=records("contract churn monthly_charges", *usable, *odd, line_no=1))
+    assert rows(churn.approx_charge_quartiles(spark, source)) == [
+        ("A", False, 1, -7, -7, -7, -7, -7),
+        ("a", True, 5, 1, 2, 3, 4, 5),
+    ]
+
+
+def test_traffic_estimates_are_exact_on_a_few_odd_rows(spark, source):
+    today, tomorrow = at(0), at(86_400)
+    attempts = records(
+        "attempt_id round_no member_id book_id voted_at",
+        *[(1, 1, -1, "a", today)] * 197,
+        (2, 1, None, "", today),
+        (3, 1, 2**62, "", tomorrow),
+        (4, 1, -1, "A", tomorrow),
+        (5, 2, -1, None, tomorrow),
+        (6, 3, None, None, at(-86_400)),
+    )
+    write_tables(source, vote_attempts=attempts)
+    assert rows(votes.approx_hot_books(spark, source)) == [(1, "", 2, 200), (1, "a", 197, 200)]
+    assert rows(votes.approx_distinct_voters(spark, source)) == [
+        ("all", "all", 2),
+        ("day", "2025-03-09", 1),
+        ("day", "2025-03-10", 2),
+        ("round", "1", 2),
+        ("round", "2", 1),
+    ]
+
+
 def test_heavy_hitters_among_far_more_items_than_counters(spark):
     item = F.expr("CASE WHEN id % 1000 < 10 THEN 'hot' WHEN id % 1000 < 17 THEN 'warm' ELSE string(id) END")
     traffic = spark.range(200_000, numPartitions=5).select(F.lit(1).alias("key"), item.alias("item"))
@@ -118,6 +151,29 @@ def test_holdout_labels_do_not_leak(spark, data_dir, source, model, table, label
     assert rows(after) == rows(before)
 
 
+def test_a_planted_risk_is_learnt_among_odd_rows(spark, source, output):
+    """Only the lack of support matters. Every payment method is unique, and charges are often unreadable."""
+    rng = np.random.default_rng(0)
+    risks = {"No": 0.8, "Yes": 0.1, None: 0.5}
+    support = rng.choice(list(risks), 3000)
+    lines = [
+        {
+            "line_no": number,
+            "tech_support": value,
+            "payment_method": f"card {number}",
+            "monthly_charges": [None, np.nan, np.inf, rng.random()][number % 4],
+            "churn": "Yes" if rng.random() < risks[value] else "No",
+        }
+        for number, value in enumerate(support)
+    ]
+    write_tables(source, subscribers=lines)
+    churn.run_churn_risk_model(spark, source, output)
+    held_out = stored(spark, output, "churn_scores", "line_no churn_probability")[::5]
+    assert max(abs(probability - risks[support[number]]) for number, probability in held_out) < 0.1
+    weights = stored(spark, output, "churn_model_weights", "feature")
+    assert weights.count(("payment_method",)) == WEIGHTED_VALUES
+
+
 def test_models_score_rows_that_they_could_learn_nothing_about(spark, source, output):
     lines = records(
         "line_no churn contract monthly_charges",

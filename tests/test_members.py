@@ -1,6 +1,8 @@
 """Account jobs. All names, emails and hashes are made up for the tests."""
 
 from tallyloom.plans import members as jobs
+from tallyloom.plans.members.registration import judge_sign_ups
+from tallyloom.sources.tables import read_table
 from tests.helpers import at, members, records, rows, stored, write_tables
 
 REQUEST = "request_id login_name email"
@@ -32,6 +34,14 @@ def test_registration_job(spark, source, output):
         ]
 
 
+def test_a_site_may_tell_usernames_apart_by_case(spark, source):
+    requests = records(REQUEST, (1, "USER7", "x@a.b"), (2, "user7", "y@a.b"), (3, "User7", "X@a.b"))
+    write_tables(source, member_requests=requests, members=members(7))
+    tables = (read_table(spark, source, name) for name in ("member_requests", "members"))
+    outcomes = rows(judge_sign_ups(*tables, ignore_case=False), "request_id outcome")
+    assert outcomes == [(1, "ACCEPTED"), (2, "USERNAME_EXISTS"), (3, "EMAIL_EXISTS")]
+
+
 def test_a_long_chain_of_clashes_alternates(spark, source):
     chain = [(index, f"name{(index + 1) // 2}", f"{index // 2}@a.b") for index in range(30_001)]
     write_tables(source, member_requests=records(REQUEST, *chain, request_kind="register"), members=[])

@@ -17,6 +17,7 @@ from tallyloom.operators.claims import insert_unique
 from tallyloom.operators.components import connected_components
 from tallyloom.operators.containment import overlapping_texts
 from tallyloom.operators.joins import lookup, matched, repeat_for_each, unmatched, zero_fill_join
+from tallyloom.operators.journeys import step_times
 from tallyloom.operators.maintain import assign_ids, upsert_patch
 from tallyloom.operators.ordering import neighbours, running_total
 from tallyloom.operators.quantiles import quantiles
@@ -75,6 +76,24 @@ def test_quantiles_are_exact(either_session):
         assert values == pytest.approx(np.quantile(groups[key], list(levels.values())), rel=1e-13, abs=1e-320)
 
 
+def test_step_times_follow_one_walk_through_each_history(either_session):
+    rng = random.Random(8)
+    visitors = [0] * 20 + list(range(1, 40))
+    events = [(rng.choice(visitors), rng.choice("abc"), rng.randrange(30), number) for number in range(400)]
+    expected = []
+    for visitor in range(40):
+        history = sorted((at, number, step) for other, step, at, number in events if other == visitor)
+        taken = []
+        for at, number, step in history:
+            if len(taken) < 3 and step == "abc"[len(taken)] and (not taken or at > taken[-1][0]):
+                taken.append((at, number))
+        if taken:
+            expected.append((visitor, taken[0][1], *(at for at, _ in taken), *[None] * (3 - len(taken))))
+    df = either_session.createDataFrame(events, "visitor int, step string, at int, number int")
+    found = step_times(df, ["visitor"], ["a", "b", "c"], details=["number"])
+    assert rows(found, "visitor number a_at b_at c_at") == expected
+
+
 def test_joins_treat_nulls_as_asked(spark):
     left = spark.createDataFrame([("a",), ("b",), (None,)], "key string")
     right = spark.createDataFrame([("a", 1), (None, 2), ("c", 3)], "key string, n int")

@@ -148,6 +148,18 @@ def test_lineage_is_cut_in_the_configured_folder(spark):
     assert kept.count() == 3
 
 
+def test_a_folder_named_later_takes_over(tmp_path):
+    folders = []
+    context = SimpleNamespace(
+        getCheckpointDir=lambda: f"file:{folders[-1]}/run" if folders else None,
+        setCheckpointDir=folders.append,
+    )
+    for name in ("first", "first", "second"):
+        session = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": f"{tmp_path}/{name}"})
+        assert shared_folder(session) == f"file:{tmp_path}/{name}/run"
+    assert len(folders) == 2
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

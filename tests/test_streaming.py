@@ -96,6 +96,20 @@ def test_a_late_visit_revises_a_position(spark, source, output):
     assert arrive("late", (5, "visit", at(0))) == [(3, at(0), at(10), at(20))]
 
 
+def test_a_crawler_leaves_only_the_steps_that_may_count(spark, source, output):
+    visits = [(number, "visit", at(number)) for number in range(10, 500)]
+    others = [(1, "register", at(1)), (2, "register", at(20)), (3, "register", at(30)), (4, "pay", at(40))]
+    events = records("event_id event_kind occurred_at", *visits, *others, visitor_id=1)
+    write_tables(source, site_events=events)
+    JOBS["stream_funnel_progress"](spark, source, output)
+    assert stored(spark, output, "funnel_steps", "at step") == [
+        (at(1), "register"),
+        (at(10), "visit"),
+        (at(20), "register"),
+        (at(40), "pay"),
+    ]
+
+
 def test_a_log_without_files_gives_an_empty_result(spark, source):
     Path(source, "vote_attempts.parquet").mkdir()
     assert QUERIES["stream_vote_tally"](spark, source).isEmpty()

@@ -53,6 +53,21 @@ def test_intake(spark, source, output):
     assert len(stored(spark, output, "refused_votes", "reason")) == 5
 
 
+def test_another_quota(spark, source):
+    judged = votes.vote_intake(spark, hold_election(source), quota=1)
+    assert rows(judged.where("outcome = 'ACCEPTED'"), "attempt_id votes_left") == [(1, 0), (8, 0), (10, 0)]
+    usage = votes.member_quota_usage(spark, source, quota=5).where("round_no = 1")
+    assert rows(usage, "member_id votes_left books_chosen") == [(1, 1, "a,a,b,c"), (2, 4, "b"), (3, 5, "")]
+
+
+def test_without_login_or_quota_every_attempt_counts_once(spark, source):
+    counts = votes.open_vote_tally(spark, hold_election(source))
+    assert rows(counts, "book_id votes") == [("a", 3), ("b", 2), ("c", 2), ("d", 0)]
+    assert set(rows(counts, "total_votes books")) == {(7, 4)}
+    assert rows(votes.vote_flood_alerts(spark, source, daily_limit=6), "member_id attempts") == [(1, 7)]
+    assert votes.vote_flood_alerts(spark, source, daily_limit=7).isEmpty()
+
+
 def test_ties_share_the_lead_and_keep_catalog_order(spark, source):
     attempts = [(number, 1, 1 + number // 3, book) for number, book in enumerate("bbbaaacc")]
     board = votes.vote_results_board(spark, hold_election(source, attempts))
