@@ -55,6 +55,11 @@ def parse_json(text: ColumnOrName, schema: str) -> Column:
     return F.get(try_parse(text, schema), 0)
 
 
+def embedded_json(page: ColumnOrName, variable: str, schema: str) -> Column:
+    """The JSON that a page's script assigns to ``window.<variable>``, up to a semicolon that ends a line."""
+    return parse_json(F.regexp_extract(page, rf"(?s)window\.\Q{variable}\E = (.*?)(?:;\n|\z)", 1), schema)
+
+
 def is_unset(value: ColumnOrName) -> Column:
     """Whether a member declared as a variant is absent or JSON ``null``."""
     return F.isnull(value) | F.is_variant_null(value)

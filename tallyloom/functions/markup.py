@@ -15,6 +15,15 @@ NAMED_ENTITIES = {"amp": "&", "lt": "<", "gt": ">", "quot": '"', "apos": "'", "n
 _NEXT_TAG = r"\G((?:[^<]++|<>)*+)<[^>]++>"
 
 
+def between(opening: str, closing: str) -> str:
+    """A pattern whose group is what stands between an opening tag and the next closing one.
+
+    It matches what ``opening(.*?)closing`` does, but gives up at the first opening that nothing closes
+    instead of searching the rest of the page again from each later one.
+    """
+    return rf"(?s)\G(?>.*?{opening})(.*?){closing}"
+
+
 def _numbered_character(name: Column) -> Column:
     """The character that a name like ``#20013`` or ``#x4e2d`` stands for; null if it names none."""
     decimal = F.when(matches_wholly(name, "#[0-9]+"), F.substr(name, F.lit(2)))

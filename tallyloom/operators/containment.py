@@ -5,19 +5,29 @@ So each position of a haystack is looked up among the anchors, which gives the l
 starting there could have; the substrings of just those lengths are then looked up among the needles.
 Both lookups have one row per key, so a common opening never pairs every needle with every haystack, and
 no match is missed, however short.
+
+A short haystack travels with each of its positions. For a long one that would take the square of its
+length, so its positions carry only a handle and a window of the text around them.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.categories import derive_tier
 from tallyloom.functions.matching import author_keys, authors_match, match_confidence, match_key
 from tallyloom.operators.joins import lookup, matched
-from tallyloom.operators.skew import salted_join
+from tallyloom.operators.skew import broadcast_if_small, salted_join
 from tallyloom.session import materialize
 
+# A text with more characters than this is long.
+LONG = 128
 # A needle's anchor has the first of these lengths that fits. Longer anchors are rarer.
-ANCHOR_LENGTHS = (8, 4, 2, 1)
+ANCHOR_LENGTHS = (LONG, 8, 4, 2, 1)
+
+
+def _handle(text: Column) -> Column:
+    """A short text itself, and for a long one a digest, padded so that it equals no short text."""
+    return F.when(F.length(text) <= LONG, text).otherwise(F.rpad(F.sha2(text, 256), LONG + 1, "."))
 
 
 def _anchors(needles: DataFrame) -> DataFrame:
@@ -27,15 +37,37 @@ def _anchors(needles: DataFrame) -> DataFrame:
     return needles.groupBy("on_left", anchor.alias("anchor")).agg(F.collect_set(length).alias("lengths"))
 
 
-def _positions(haystacks: DataFrame) -> DataFrame:
-    """Every ``start`` in every haystack, once for each ``anchor`` that could be found there."""
-    width, size = F.col("width"), F.col("size")
+def _positions(texts: DataFrame) -> DataFrame:
+    """Every position in every text as a haystack, once for each ``anchor`` that could be found there.
+
+    A position is a ``start`` within the ``window`` at some ``offset``. Windows overlap by half, so each
+    holds every short needle that starts in its first half. A short haystack is its own window.
+    """
+    size, offset, width = F.col("size"), F.col("offset"), F.col("width")
+    last_start = F.least(size - offset - width + 1, F.lit(LONG))
     return (
-        haystacks.withColumn("size", F.length("haystack"))
+        texts.withColumns({"haystack": _handle(F.col("text")), "size": F.length("text")})
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), size - 1, F.lit(LONG))))
+        .withColumn("window", F.when(size > LONG, F.substr("text", offset + 1, F.lit(2 * LONG))))
+        .select((~F.col("on_left")).alias("on_left"), "haystack", size, offset, "window")
         .withColumn("width", F.explode(F.lit(list(ANCHOR_LENGTHS))))
-        .where(width <= size)
-        .withColumn("start", F.explode(F.sequence(F.lit(1), size - width + 1)))
-        .withColumn("anchor", F.substr("haystack", "start", width))
+        .where(last_start >= 1)
+        .withColumn("start", F.explode(F.sequence(F.lit(1), last_start)))
+        .withColumn("anchor", F.substr(F.coalesce("window", "haystack"), "start", width))
+    )
+
+
+def _candidates(texts: DataFrame, long_texts: DataFrame) -> DataFrame:
+    """The substrings, as ``text``, that open with an anchor of the other side and have a fitting length."""
+    first, length = F.col("offset") + F.col("start"), F.col("length")
+    in_window = F.substr(F.coalesce("window", "haystack"), "start", length)
+    substring = F.when(length <= LONG, in_window).otherwise(F.substr("long_text", first, length))
+    anchored = lookup(_positions(texts), _anchors(texts), ["on_left", "anchor"], "inner")
+    return (
+        lookup(anchored, long_texts, ["haystack"])
+        .withColumn("length", F.explode("lengths"))
+        .where(first + length - 1 <= F.col("size"))
+        .select("on_left", "haystack", substring.alias("text"))
     )
 
 
@@ -45,25 +77,20 @@ def overlapping_texts(left: DataFrame, right: DataFrame) -> DataFrame:
     Both inputs have one column. The two directions are searched together; ``on_left`` says on which side
     the needle is.
     """
-    on_left, text, haystack = F.col("on_left"), F.col("text"), F.col("haystack")
+    on_left, text = F.col("on_left"), F.col("text")
     left = left.toDF("text").withColumn("on_left", F.lit(True))
     right = right.toDF("text").withColumn("on_left", F.lit(False))
     texts = left.unionByName(right).where(text != "").distinct()
-    haystacks = texts.select((~on_left).alias("on_left"), text.alias("haystack"))
-
-    candidates = (
-        lookup(_positions(haystacks), _anchors(texts), ["on_left", "anchor"], "inner")
-        .withColumn("length", F.explode("lengths"))
-        .where(F.col("start") + F.col("length") - 1 <= F.col("size"))
-        .select(on_left, haystack, F.substr(haystack, "start", "length").alias("text"))
-    )
-    return (
-        matched(candidates, texts, ["on_left", "text"])
-        .select(
-            F.when(on_left, text).otherwise(haystack).alias("left"),
-            F.when(on_left, haystack).otherwise(text).alias("right"),
-        )
-        .distinct()
+    by_handle = texts.select(_handle(text).alias("haystack"), text.alias("long_text"))
+    long_texts = broadcast_if_small(by_handle.where(F.length("long_text") > LONG).distinct())
+
+    found = matched(_candidates(texts, long_texts), texts, ["on_left", "text"]).distinct()
+    haystack = F.coalesce("long_text", "haystack")
+    # Equal texts are found in both directions, and kept from one.
+    pairs = lookup(found, long_texts, ["haystack"]).where(on_left | (text != haystack))
+    return pairs.select(
+        F.when(on_left, text).otherwise(haystack).alias("left"),
+        F.when(on_left, haystack).otherwise(text).alias("right"),
     )
 
 

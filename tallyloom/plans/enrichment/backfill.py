@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.functions.markup import replace_tags
+from tallyloom.functions.markup import between, replace_tags
 from tallyloom.functions.text import SPACE, non_empty, replace_in_turn, tidy
 from tallyloom.operators.joins import lookup
 from tallyloom.plans.enrichment.pages import page_links
@@ -13,9 +13,9 @@ from tallyloom.sources.tables import Folders, read_table
 
 # Where a detail page may keep its description, best first.
 DESCRIPTION_PLACES = (
-    r'(?s)<div[^>]*class="intro"[^>]*>(.*?)</div>',
+    between('<div[^>]*class="intro"[^>]*>', "</div>"),
     rf'<meta{SPACE}+name="description"{SPACE}+content="([^"]+)"',
-    r'(?s)<span[^>]*class="[^"]*all[^"]*"[^>]*>(.*?)</span>',
+    between('<span[^>]*class="[^"]*all[^"]*"[^>]*>', "</span>"),
 )
 # The entities that the backfill decodes, in this order, so that "&amp;lt;" ends up as "<".
 ENTITIES = {"&nbsp;": " ", "&amp;": "&", "&lt;": "<", "&gt;": ">", "&quot;": '"', "&#39;": "'"}

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions import ColumnOrName
-from tallyloom.functions.json_values import as_integer, as_type, parse_json, try_parse
+from tallyloom.functions.json_values import as_integer, as_type, embedded_json, parse_json, try_parse
 from tallyloom.functions.text import non_empty, strip
 from tallyloom.functions.urls import encode_component, secure_url
 from tallyloom.operators.columns import explode_numbered
@@ -17,7 +17,7 @@ from tallyloom.sources.tables import Folders
 HIT_FIELDS = ("title", "authors", "description", "cover_url", "detail_url")
 
 # The portal embeds its results in a script. An abstract reads "author / translator / publisher / year".
-PORTAL_DATA = r"(?s)window\.__DATA__ = (.*?)(?:;\n|\z)"
+PORTAL_VARIABLE = "__DATA__"
 PORTAL_RESULTS = """struct<items: array<struct<
     title: string, abstract: string, cover_url: string, url: string>>>"""
 PORTAL_HITS = 6
@@ -51,7 +51,7 @@ def _portal_hits(page: Column) -> Column:
             detail_url=item["url"],
         )
 
-    results = parse_json(F.regexp_extract(page, PORTAL_DATA, 1), PORTAL_RESULTS)
+    results = embedded_json(page, PORTAL_VARIABLE, PORTAL_RESULTS)
     return F.transform(F.slice(results["items"], 1, PORTAL_HITS), hit)
 
 

@@ -12,7 +12,7 @@ from tallyloom.plans.catalog.matching import find_in_catalog
 from tallyloom.plans.catalog.requests import FETCHABLE_FIELDS
 from tallyloom.plans.enrichment.covers import asset_manifest
 from tallyloom.plans.enrichment.hits import PROVIDERS, provider_candidates, searches_of, work_description
-from tallyloom.plans.enrichment.pages import description_places, snippet
+from tallyloom.plans.enrichment.pages import intro_markup, sharing_text, snippet
 from tallyloom.plans.enrichment.responses import SOUGHT, newest, of_kind, read_responses
 from tallyloom.session import materialize
 from tallyloom.sources.tables import Folders, read_table
@@ -28,12 +28,12 @@ def _by_book(responses: DataFrame) -> DataFrame:
 def _details(responses: DataFrame) -> DataFrame:
     """The clean description, as ``detail``, in the newest page or work record at each ``detail_url``."""
     is_page = F.col("response_kind") == "portal_page"
-    on_page = F.coalesce(*description_places("payload").values())
+    markup = F.when(is_page, intro_markup("payload")).otherwise(work_description("payload"))
     details = of_kind(responses, "portal_page", "shelf_work").select(
         "response_id",
         F.when(is_page, "portal").otherwise("shelf").alias("source"),
         F.col("url").alias("detail_url"),
-        F.when(is_page, on_page).otherwise(snippet(work_description("payload"))).alias("detail"),
+        F.coalesce(snippet(markup), F.when(is_page, sharing_text("payload"))).alias("detail"),
     )
     return newest(details, ["source", "detail_url"]).drop("response_id")
 

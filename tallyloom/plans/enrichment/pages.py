@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions import ColumnOrName
 from tallyloom.functions.categories import derive_tier
-from tallyloom.functions.markup import decode_entities, plain_text, replace_tags
+from tallyloom.functions.markup import between, decode_entities, plain_text, replace_tags
 from tallyloom.functions.text import (
     SPACE,
     all_groups,
@@ -36,10 +36,10 @@ class Layout(NamedTuple):
 
     # Where a detail page keeps each part of a book's record.
     title: str = r'<span property="v:itemreviewed">([^<]+)</span>'
-    info_block: str = r'(?is)<div id="info"[^>]*>(.*?)</div>'
+    info_block: str = "(?i)" + between('<div id="info"[^>]*>', "</div>")
     author_link: str = rf'(?i)<a{SPACE}[^>]*href="/author/[^"]*"[^>]*>([^<]+)</a>'
-    intro_block: str = r'(?s)<div class="intro">(.*?)</div>'
-    paragraph: str = r"(?is)<p>(.*?)</p>"
+    intro_block: str = between('<div class="intro">', "</div>")
+    paragraph: str = "(?i)" + between("<p>", "</p>")
     cover_link: str = r'(?is)<div id="mainpic"[^>]*>.*?<a class="nbg"[^>]*href="([^"]+)"'
     sharing_text: str = (
         rf"""(?i)<meta{SPACE}[^>]*(?:property|name)=["']og:description["']"""
@@ -73,19 +73,19 @@ def page_snippets(spark: SparkSession, source: Folders, max_length: int = SNIPPE
     )
 
 
-def description_places(page: ColumnOrName, layout: Layout = PORTAL) -> dict[str, Column]:
-    """The description that each place on a detail page gives, best first.
+def intro_markup(page: ColumnOrName, layout: Layout = PORTAL) -> Column:
+    """A detail page's intro block. Where there are several, the first is a teaser and the second is taken."""
+    return F.try_element_at(F.slice(all_groups(page, layout.intro_block), 1, 2), F.lit(-1))
 
-    Where a page has several intro blocks, the first is a teaser and the second the full text.
-    """
-    second_or_only = F.try_element_at(F.slice(all_groups(page, layout.intro_block), 1, 2), F.lit(-1))
-    sharing_text = strip(decode_entities(F.regexp_extract(page, layout.sharing_text, 1)))
-    return {"intro": snippet(second_or_only), "meta": non_empty(sharing_text)}
+
+def sharing_text(page: ColumnOrName, layout: Layout = PORTAL) -> Column:
+    """The description that a detail page offers for link previews, decoded but not cut."""
+    return non_empty(strip(decode_entities(F.regexp_extract(page, layout.sharing_text, 1))))
 
 
 def page_descriptions(responses: DataFrame, layout: Layout = PORTAL) -> DataFrame:
     """The short ``description`` of each detail page, and the place that it was ``found_in``."""
-    places = description_places("payload", layout)
+    places = {"intro": snippet(intro_markup("payload", layout)), "meta": sharing_text("payload", layout)}
     found_in = derive_tier({place: F.isnotnull(place) for place in places})
     return (
         of_kind(responses, "portal_page")

@@ -19,6 +19,8 @@ SETTINGS = {
     # Join by hashing instead of sorting wherever one side's partitions are measured to be small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Iterations and stream batches generate the same code again; the default cache of 100 forgets it.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streams remember every id they have seen, which outgrows the heap.

@@ -1,9 +1,12 @@
 """Job outputs that are never seen half-written.
 
-Each write goes to a new numbered folder, such as ``books/000003-replace``, and counts only once its
-commit file is there. A reader takes the newest committed ``replace`` and what was appended or upserted
-after it. Nothing is overwritten or removed, so a job may read the table that it is about to replace,
-and a job that stops leaves the old table in force. Each table has one writer at a time.
+Spark's ``overwrite`` empties a folder before it fills it, and its ``append`` repeats rows after a retry.
+So each write here goes to a new numbered folder, such as ``books/000003-replace``, and counts only once
+its commit file is there. A reader takes the newest committed ``replace`` and what was appended or upserted
+after it. Nothing is overwritten or removed: a job may read the table that it is about to replace, and a
+job that stops leaves the old table in force. Each table has one writer at a time.
+
+Jobs write through this module alone, so it is the one place to change for a transactional table format.
 """
 
 import json
@@ -15,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyloom.operators.joins import unmatched
+from tallyloom.operators.joins import matched, unmatched
 from tallyloom.operators.ordering import latest_n
 from tallyloom.session import constant_table
 from tallyloom.sources import files
@@ -25,6 +28,8 @@ MAX_PENDING_UPSERTS = 12
 
 
 class _Write(NamedTuple):
+    """One write, as told by the name of its folder."""
+
     path: str
     number: int
     mode: str
@@ -42,6 +47,14 @@ def _same_rows(new: DataFrame, old: DataFrame) -> bool:
     return balance.where(F.col("_surplus") != 0).isEmpty()
 
 
+def _apply_upserts(base: DataFrame, upserts: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    numbered = (changes.withColumn("_write", F.lit(index)) for index, changes in enumerate(upserts))
+    changes = reduce(DataFrame.unionByName, numbered)
+    newest = latest_n(changes, keys, ["_write"]) if len(upserts) > 1 else changes
+    kept = newest.where(~F.col("_deleted")).select(*base.columns)
+    return unmatched(base, changes, keys, match_nulls=True).unionByName(kept)
+
+
 class StoredTable:
     """The table ``name`` in an output folder.
 
@@ -55,24 +68,30 @@ class StoredTable:
 
     def exists(self) -> bool:
         """Whether any write has been committed."""
-        return bool(self._committed())
+        return bool(self._current())
 
     def has(self, label: str) -> bool:
         """Whether a write with this label has been committed."""
-        candidates = self._committed(f"*-{label}") if label else []
-        return any(write.label == label for write in candidates)
+        candidates = self._writes(f"*-{label}") if label else []
+        return any(write.label == label and self._is_committed(write) for write in candidates)
 
     def folders(self) -> list[str]:
         """The folders that make up the table now, for tools that read the files themselves."""
         return [write.path for write in self._current()]
 
-    def read(self) -> DataFrame:
-        """The table as of its last committed write."""
-        first, *later = self._current()
-        if later and later[0].mode == "upsert":
-            upserts = [self._load([write]) for write in later]
-            return self._merge(self._load([first]), upserts, self._commit_record(later)["keys"])
-        return self._load([first, *later])
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The table as of its last committed write, or ``only`` its rows with the keys in a DataFrame."""
+
+        def load(writes: Sequence[_Write]) -> DataFrame:
+            rows = self._load(writes)
+            return rows if only is None else matched(rows, only, only.columns)
+
+        if not (writes := self._current()):
+            raise FileNotFoundError(f"No table has been written to {self.path}")
+        if writes[-1].mode != "upsert":
+            return load(writes)
+        base, *upserts = (load([write]) for write in writes)
+        return _apply_upserts(base, upserts, self._commit_record(writes[-1])["keys"])
 
     def read_or_empty(self, schema: StructType | str) -> DataFrame:
         """The table or, before its first write, no rows of this schema."""
@@ -100,7 +119,7 @@ class StoredTable:
     def upsert(self, df: DataFrame, keys: Sequence[str], label: str = "", deleted: str | None = None) -> None:
         """Replace the rows with these keys, or remove them where the flag column ``deleted`` is true.
 
-        Only the changes are written, until enough are pending that folding them in pays off.
+        Only the changes are written, until enough are pending that a new snapshot pays off.
         """
         if self.has(label):
             return
@@ -108,29 +127,34 @@ class StoredTable:
             changes = df.withColumnRenamed(deleted, "_deleted")
         else:
             changes = df.withColumn("_deleted", F.lit(False))
-        if self.exists() and len(self._current()) <= MAX_PENDING_UPSERTS:
+        if 0 < len(self._current()) <= MAX_PENDING_UPSERTS:
             self._write(changes, "upsert", label, keys=keys)
         else:
             base = self.read_or_empty(changes.drop("_deleted").schema)
-            self._write(self._merge(base, [changes], keys), "replace", label)
+            self._write(_apply_upserts(base, [changes], keys), "replace", label)
+
+    def _writes(self, pattern: str = "[0-9]*-{replace,append,upsert}*") -> list[_Write]:
+        """The writes that were begun, committed or not, oldest first."""
+        paths = files.glob(self.spark, f"{self.path}/{pattern}")
+        return sorted(map(_Write.at, paths), key=lambda write: write.number)
 
-    def _committed(self, pattern: str = "*") -> list[_Write]:
-        commits = files.glob(self.spark, f"{self.path}/{pattern}/{COMMIT_FILE}")
-        writes = (_Write.at(commit.removesuffix(f"/{COMMIT_FILE}")) for commit in commits)
-        return sorted(writes, key=lambda write: write.number)
+    def _is_committed(self, write: _Write) -> bool:
+        return files.exists(self.spark, f"{write.path}/{COMMIT_FILE}")
 
     def _current(self) -> list[_Write]:
-        writes = self._committed()
-        if not writes:
-            raise FileNotFoundError(f"No table has been written to {self.path}")
-        start = max((index for index, write in enumerate(writes) if write.mode == "replace"), default=0)
-        return writes[start:]
+        """The committed writes from the newest ``replace`` on."""
+        current = []
+        for write in filter(self._is_committed, reversed(self._writes())):
+            current.append(write)
+            if write.mode == "replace":
+                break
+        return current[::-1]
 
-    def _commit_record(self, writes: Sequence[_Write]) -> dict:
-        return json.loads(files.read_text(self.spark, f"{writes[-1].path}/{COMMIT_FILE}"))
+    def _commit_record(self, write: _Write) -> dict:
+        return json.loads(files.read_text(self.spark, f"{write.path}/{COMMIT_FILE}"))
 
     def _load(self, writes: Sequence[_Write]) -> DataFrame:
-        record = self._commit_record(writes)
+        record = self._commit_record(writes[-1])
         schema = StructType.fromJson(record["schema"])
         paths = [write.path for write in writes]
         # Spark discovers partitions under one root at a time.
@@ -138,14 +162,6 @@ class StoredTable:
         parts = (self.spark.read.load(root, record["format"], schema) for root in roots)
         return reduce(DataFrame.unionByName, parts).select(*schema.names)
 
-    @staticmethod
-    def _merge(base: DataFrame, upserts: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
-        numbered = (changes.withColumn("_write", F.lit(index)) for index, changes in enumerate(upserts))
-        changes = reduce(DataFrame.unionByName, numbered)
-        newest = latest_n(changes, keys, ["_write"]) if len(upserts) > 1 else changes
-        kept = newest.where(~F.col("_deleted")).select(*base.columns)
-        return unmatched(base, changes, keys, match_nulls=True).unionByName(kept)
-
     def _write(
         self,
         df: DataFrame,
@@ -155,8 +171,7 @@ class StoredTable:
         partition_by: Sequence[str] = (),
         file_format: str = "parquet",
     ) -> None:
-        attempts = files.glob(self.spark, f"{self.path}/[0-9]*-{{replace,append,upsert}}*")
-        number = 1 + max((_Write.at(path).number for path in attempts), default=0)
+        number = 1 + max((write.number for write in self._writes()), default=0)
         folder = f"{self.path}/{number:06d}-{mode}" + (f"-{label}" if label else "")
         df.write.save(folder, file_format, partitionBy=list(partition_by) or None)
         record = {

@@ -5,7 +5,6 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyloom.operators.joins import matched
 from tallyloom.operators.skew import broadcast_if_small
 from tallyloom.session import materialize, scratch_folder
 from tallyloom.sources import files
@@ -70,7 +69,7 @@ def state_for(batch: DataFrame, table: StoredTable, keys: Sequence[str]) -> Data
     """
     if not table.exists():
         return None
-    return materialize(matched(table.read(), broadcast_if_small(batch.select(*keys).distinct()), keys))
+    return materialize(table.read(only=broadcast_if_small(batch.select(*keys).distinct())))
 
 
 def final_table(

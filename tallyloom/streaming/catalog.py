@@ -13,7 +13,7 @@ from tallyloom.plans.catalog.requests import FIELDS
 from tallyloom.session import scratch_folder
 from tallyloom.sources.stored import StoredTable
 from tallyloom.sources.tables import Folders, read_table
-from tallyloom.streaming.arrivals import CATCH_UP, Pace, follow, read_arrivals
+from tallyloom.streaming.arrivals import CATCH_UP, Pace, follow, read_arrivals, state_for
 
 
 def run_stream_catalog_changes(
@@ -38,7 +38,8 @@ def run_stream_catalog_changes(
     )
 
     def store(changed: DataFrame, label: str) -> None:
-        patched = upsert_patch(catalog.read().drop("last_request_id"), changed, "book_id", FIELDS, "inner")
+        touched = state_for(changed, catalog, ["book_id"]).drop("last_request_id")
+        patched = upsert_patch(touched, changed, "book_id", FIELDS, "inner")
         catalog.upsert(patched, ["book_id"], label, deleted="is_deleted")
 
     follow(changes, store, output, "catalog_changes", pace)

@@ -122,6 +122,8 @@ def test_plain_text_removes_tags_that_decoding_made(check):
 def test_a_page_of_unclosed_tags_is_read_in_linear_time(check):
     unclosed = "<a " * 300_000
     check(markup.replace_tags, {f"<p>{unclosed}": unclosed, "<>" * 300_000 + "<p>": "<>" * 300_000})
+    blocks = {"x<p>a\n<p>b</p></p><p></p>" + "<p>never closed" * 100_000: ["a\n<p>b", ""]}
+    check(lambda page: text.all_groups(page, markup.between("<p>", "</p>")), blocks)
 
 
 def test_urls(check):

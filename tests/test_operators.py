@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyloom.operators import clean, profile
 from tallyloom.operators.claims import insert_unique
 from tallyloom.operators.components import connected_components
-from tallyloom.operators.containment import overlapping_texts
+from tallyloom.operators.containment import LONG, overlapping_texts
 from tallyloom.operators.joins import lookup, matched, repeat_for_each, unmatched, zero_fill_join
 from tallyloom.operators.journeys import step_times
 from tallyloom.operators.maintain import assign_ids, upsert_patch
@@ -125,6 +125,17 @@ def test_overlapping_texts_misses_nothing(spark):
     assert rows(overlapping_texts(*frames)) == sorted(expected)
 
 
+def test_long_texts_overlap_across_the_edges_of_their_windows(either_session):
+    whole = "".join(random.Random(9).choices("abc中𠀀", k=30_000))
+    near_edges = [1, LONG - 1, LONG, LONG + 1, 2 * LONG, 2 * LONG + 1]
+    parts = [whole[start : start + length] for start in near_edges for length in near_edges]
+    left = [whole, *parts[::2], whole[-LONG:], whole[5:400] + "x"]
+    right = [whole, whole[7:25_000], *parts[1::2], whole[:LONG] + "x", whole[-LONG - 1 :]]
+    expected = {(a, b) for a in left for b in right if a in b or b in a}
+    frames = (either_session.createDataFrame(side, "string") for side in (left, right))
+    assert rows(overlapping_texts(*frames)) == sorted(expected)
+
+
 @pytest.mark.parametrize("chunk_rows", [8, 10_000])
 def test_connected_components(spark, chunk_rows):
     rng = random.Random(4)

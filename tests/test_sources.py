@@ -120,6 +120,8 @@ def test_upserts_and_deletions_survive_folding(spark, output, monkeypatch):
         expected[key] = None if gone else step
         remaining = {name: value for name, value in expected.items() if value is not None}
         assert dict(table.read().collect()) == remaining
+        just_a = table.read(only=spark.sql("SELECT 'a' AS key"))
+        assert dict(just_a.collect()) == {name: remaining[name] for name in remaining.keys() & {"a"}}
         assert len(table.folders()) <= 3
 
 
