@@ -4,8 +4,12 @@ A claim is granted unless an earlier granted claim took one of its values. A ref
 so a decision can hang on a chain of earlier ones of any length. Each pass sorts the open claims into
 ranges and settles, range by range in parallel, every claim that does not depend on an earlier range. The
 first range is always settled whole, so there is no limit on the passes and none is needed.
+
+A chain that runs through a great many ranges would take a pass for each. It is settled by pointer jumping
+instead, in a logarithmic number of steps.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
@@ -15,10 +19,13 @@ from pyspark.sql import functions as F
 from tallyloom.functions import all_of
 from tallyloom.functions.categories import derive_tier
 from tallyloom.operators.joins import lookup, matched, referential_check, unmatched
-from tallyloom.session import materialize
+from tallyloom.operators.ordering import first_n, gather
+from tallyloom.session import materialize, save_step
 from tallyloom.tasks.claims import settle_claims
 
 CHUNK_ROWS = 1_000_000
+# Pointer jumping costs about as much as this many passes.
+RANGES_WORTH_JUMPING = 8
 
 
 def _by_first_claimant(claims: DataFrame, order: str, values: Sequence[str]) -> DataFrame:
@@ -30,23 +37,73 @@ def _by_first_claimant(claims: DataFrame, order: str, values: Sequence[str]) ->
     return named
 
 
+def _settle_ranges(
+    claims: DataFrame, order: str, values: Sequence[str], chunk_rows: int, ranges: int | None
+) -> DataFrame:
+    """Add ``granted``, which is null where an earlier range has a say."""
+    named = _by_first_claimant(claims, order, values)
+    queue = named.repartitionByRange(ranges, order) if ranges else named.repartitionByRange(order)
+    schema = ", ".join([*(f"{name} bigint" for name in (order, *values)), "granted boolean"])
+    return queue.sortWithinPartitions(order).mapInArrow(partial(settle_claims, chunk_rows=chunk_rows), schema)
+
+
+def _with_rivals(claims: DataFrame, order: str, values: Sequence[str]) -> DataFrame:
+    """Add ``rivals``: the earlier claims to the same values. Two per value suffice to tell one from many."""
+    claimants = {value: f"_claimants_of_{value}" for value in values}
+    contested = claims
+    for value, name in claimants.items():
+        earliest = gather(first_n(claims, [value], [order], 2), [value], order, order, name)
+        contested = lookup(contested, earliest, [value], "inner")
+    rivals = F.filter(F.concat(*claimants.values()), lambda other: other < F.col(order))
+    return contested.select(*claims.columns, F.array_distinct(rivals).alias("rivals"))
+
+
+def _settle_chains(claims: DataFrame, order: str, values: Sequence[str]) -> DataFrame:
+    """Add ``granted``, which is null unless a chain of sole rivals leads back to a claim without any.
+
+    A claim with one rival gets the opposite verdict. Each claim ``follows`` another, with or without
+    being ``opposed`` to it, and at every step moves on to the claim that this one follows.
+    """
+    has_one_rival = F.size("rivals") == 1
+    links = _with_rivals(claims, order, values).select(
+        *claims.columns,
+        F.when(F.size("rivals") == 0, True).alias("root_granted"),
+        F.when(has_one_rival, F.get("rivals", 0)).alias("follows"),
+        has_one_rival.alias("opposed"),
+    )
+    while not (links := save_step(links)).where(F.isnotnull("follows")).isEmpty():
+        link = F.struct("root_granted", "follows", "opposed")
+        followed = links.select(F.col(order).alias("follows"), link.alias("ahead"))
+        links = lookup(links, followed, ["follows"]).select(
+            *claims.columns,
+            F.coalesce("root_granted", "ahead.root_granted").alias("root_granted"),
+            "ahead.follows",
+            (F.col("opposed") != F.col("ahead.opposed").eqNullSafe(True)).alias("opposed"),
+        )
+    return links.select(*claims.columns, (F.col("root_granted") != F.col("opposed")).alias("granted"))
+
+
 def granted_claims(
     claims: DataFrame, order: str, values: Sequence[str], chunk_rows: int = CHUNK_ROWS
 ) -> DataFrame:
     """The ``order`` of each claim that is granted. It is a unique ``bigint``, and no value is null."""
-    settle = partial(settle_claims, chunk_rows=chunk_rows)
-    schema = ", ".join([*(f"{name} bigint" for name in (order, *values)), "granted boolean"])
-    undecided, granted = claims.select(order, *values), []
+    verdicts = _settle_ranges(claims.select(order, *values), order, values, chunk_rows, ranges=None)
+    granted, has_just_jumped = [], False
     while True:
-        queue = _by_first_claimant(undecided, order, values).orderBy(order)
-        settled = materialize(queue.mapInArrow(settle, schema))
-        granted.append(settled.where(F.col("granted")))
-        undecided = settled.where(F.isnull("granted")).drop("granted")
+        verdicts = materialize(verdicts)
+        granted.append(verdicts.where(F.col("granted")))
+        undecided = verdicts.where(F.isnull("granted")).drop("granted")
         if undecided.isEmpty():
             return reduce(DataFrame.unionByName, granted).select(order)
         for value in values:
             undecided = unmatched(undecided, granted[-1], [value])
-        undecided = materialize(undecided)
+        undecided = save_step(undecided)
+        ranges = math.ceil(undecided.count() / chunk_rows)
+        has_just_jumped = ranges > RANGES_WORTH_JUMPING and not has_just_jumped
+        if has_just_jumped:
+            verdicts = _settle_chains(undecided, order, values)
+        else:
+            verdicts = _settle_ranges(undecided, order, values, chunk_rows, ranges)
 
 
 def insert_unique(

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.operators.joins import lookup
-from tallyloom.session import materialize
+from tallyloom.session import materialize, save_step
 from tallyloom.tasks.linking import elect_leaders
 
 CHUNK_ROWS = 1_000_000
@@ -32,9 +32,10 @@ def connected_components(edges: DataFrame, chunk_rows: int = CHUNK_ROWS) -> Data
     passes = []
     while not passes or not edges.isEmpty():
         elect = partial(elect_leaders, seed=len(passes), chunk_rows=chunk_rows)
-        votes = edges.mapInArrow(elect, "node bigint, leader bigint, lot bigint")
-        leaders = materialize(votes.groupBy("node").agg(F.min_by("leader", "lot").alias("component")))
-        edges = materialize(_relabel(_relabel(edges, "a", leaders), "b", leaders).where("a != b").distinct())
+        proposals = edges.mapInArrow(elect, "node bigint, leader bigint, lot bigint")
+        leaders = materialize(proposals.groupBy("node").agg(F.min_by("leader", "lot").alias("component")))
+        redrawn = _relabel(_relabel(edges, "a", leaders), "b", leaders)
+        edges = save_step(redrawn.where(F.col("a") != F.col("b")).distinct())
         passes.append(leaders)
     components = passes.pop()
     for leaders in reversed(passes):

@@ -78,6 +78,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def save_step(df: DataFrame) -> DataFrame:
+    """Like ``materialize``, for what a loop carries from one step to the next.
+
+    A checkpoint keeps the size estimate of its plan, and a join multiplies estimates, so after some twenty
+    steps the number alone would stall planning. A written table has its measured size.
+    """
+    path = scratch_folder(df.sparkSession)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def constant_table(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str) -> DataFrame:
     """A few constant rows, such as labels. Sent as Arrow, they become part of the plan and need no task."""
     columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema

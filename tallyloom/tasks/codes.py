@@ -98,6 +98,17 @@ class Outlook:
             del self.requests[self.count_requests_from(at + 1) :]
             self.requests.append((at, event_id, self.without_code))
 
+    def trim(self, rules: CodeRules, horizon: int) -> None:
+        """Forget the requests that no code issued up to ``horizon`` lives to see.
+
+        What is left are at most the requests of one cooldown period.
+        """
+        past_cooldown = self.count_requests_from(rules.resend_from(horizon))
+        del self.requests[: max(past_cooldown - 1, 0)]
+        if len(self.redemptions) == rules.max_failures:
+            surely_cleared_by = self.redemptions[-1][0]
+            self.requests = [request for request in self.requests if request[1] < surely_cleared_by]
+
 
 def _rows(batch: pa.RecordBatch | pa.Table, *names: str) -> Iterator[tuple]:
     return zip(*(batch[name].to_numpy(zero_copy_only=False).tolist() for name in names))
@@ -131,9 +142,7 @@ def summarise_run(events: pa.Table, rules: CodeRules) -> pa.Table:
     rows = _rows(events, "event_id", "kind", "at", "failures")
     for row in sorted(rows, key=lambda row: (row[1] != HELD, row[0]), reverse=True):
         outlook.prepend(rules, *row)
-    horizon = events["horizon"][0].as_py()
-    past_cooldown = outlook.count_requests_from(rules.resend_from(horizon))
-    del outlook.requests[: max(past_cooldown - 1, 0)]
+    outlook.trim(rules, events["horizon"][0].as_py())
     summary = events.select(["account", "slice"]).slice(0, 1)
     return summary.append_column("outlook", pa.array([json.dumps(vars(outlook))]))
 

@@ -6,6 +6,7 @@ Chunk and slice sizes are made tiny, so that a few hundred rows take the paths t
 import random
 from collections import defaultdict
 from itertools import pairwise
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
@@ -13,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyloom.operators import clean, profile
-from tallyloom.operators.claims import insert_unique
+from tallyloom.operators.claims import granted_claims, insert_unique
 from tallyloom.operators.components import connected_components
 from tallyloom.operators.containment import LONG, overlapping_texts
 from tallyloom.operators.joins import lookup, matched, repeat_for_each, unmatched, zero_fill_join
@@ -21,6 +22,7 @@ from tallyloom.operators.journeys import step_times
 from tallyloom.operators.maintain import assign_ids, upsert_patch
 from tallyloom.operators.ordering import neighbours, running_total
 from tallyloom.operators.quantiles import quantiles
+from tallyloom.session import save_step
 from tests.helpers import rows
 
 
@@ -150,7 +152,7 @@ def test_connected_components(spark, chunk_rows):
     assert set(map(frozenset, found.values())) == set(map(frozenset, [chain, star, *pairs]))
 
 
-@pytest.mark.parametrize("chunk_rows", [40, 10_000])
+@pytest.mark.parametrize("chunk_rows", [8, 40, 10_000])
 def test_insert_unique_follows_chains_of_clashes(spark, chunk_rows):
     rng = random.Random(5)
     chain = [(f"chain{(index + 1) // 2}", f"chain{index // 2}") for index in range(90)]
@@ -175,6 +177,15 @@ def test_insert_unique_follows_chains_of_clashes(spark, chunk_rows):
     assert rows(decided, "id clash") == expected
 
 
+def test_a_chain_through_hundreds_of_ranges_takes_few_steps(spark, monkeypatch):
+    step = Mock(wraps=save_step)
+    monkeypatch.setattr("tallyloom.operators.claims.save_step", step)
+    chain = spark.range(2001).selectExpr("id", "(id + 1) div 2 AS name", "id div 2 AS email")
+    granted = granted_claims(chain, "id", ["name", "email"], chunk_rows=5)
+    assert rows(granted) == [(number,) for number in range(0, 2001, 2)]
+    assert step.call_count < 20
+
+
 def test_assign_ids_continues_from_the_highest_well_formed_id(spark):
     misshapen = ["book-1000x", "Book-5000", "book-" + "9" * 19, "book-7000\n"]
     existing = [(book_id,) for book_id in ["book-998", "book-05", *misshapen]]

@@ -1,5 +1,6 @@
 """Replaying code traffic must give the same verdicts however an account's events are sliced."""
 
+import copy
 import random
 
 import pytest
@@ -66,8 +67,12 @@ def test_an_outlook_predicts_the_final_code(rules, kinds):
         events, outlook = traffic(rng, kinds, rng.randrange(25)), Outlook()
         for event in reversed(events):
             outlook.prepend(rules, *event, 0)
-        for code in (None, (-1, rng.randint(-700, 200) * SECOND, rng.randrange(rules.max_failures))):
-            assert outlook.final_code(rules, code) == walk(rules, code, events)[1]
+        issued_at = rng.randint(-700, 200) * SECOND
+        trimmed = copy.deepcopy(outlook)
+        trimmed.trim(rules, horizon=issued_at + rng.choice([0, 90 * SECOND]))
+        for code in (None, (-1, issued_at, rng.randrange(rules.max_failures))):
+            expected = walk(rules, code, events)[1]
+            assert outlook.final_code(rules, code) == trimmed.final_code(rules, code) == expected
 
 
 @pytest.mark.parametrize("rules", RULES)

@@ -10,7 +10,7 @@ from tallyloom.operators.ordering import running_total
 from tallyloom.operators.ranking import leaderboard
 from tallyloom.operators.skew import HotKeys, broadcast_if_small, salted_join, spread
 from tallyloom.plans import churn, learners, votes
-from tallyloom.session import GROUP_ROWS
+from tallyloom.session import GROUP_ROWS, save_step
 from tests.helpers import plan_of, rows, settings
 
 ROWS = 60_000
@@ -96,6 +96,14 @@ def test_only_a_table_that_would_leave_cores_idle_is_spread(spark):
     assert "Exchange" not in plan_of(spread(spark.range(999, numPartitions=cores + 1), "id"))
 
 
+def test_a_loop_of_self_joins_keeps_a_true_size_estimate(spark):
+    pointers = spark.range(9).withColumn("next", F.col("id"))
+    for _ in range(4):
+        ahead = pointers.join(pointers.toDF("next", "after"), "next")
+        pointers = save_step(ahead.select("id", F.col("after").alias("next")))
+    assert "BroadcastHashJoin" in plan_of(pointers.join(pointers, "id"))
+
+
 def test_the_quota_is_applied_before_the_one_shuffle(spark, data_dir):
     plan = plan_of(votes.member_vote_documents(spark, str(data_dir / "sf0.01")))
     before_shuffle = plan.partition("Exchange hashpartitioning")[2]
