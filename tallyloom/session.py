@@ -38,10 +38,18 @@ BROADCAST_ROWS = "spark.tallyloom.broadcastRows"
 DEFAULT_LIMITS = {GROUP_ROWS: 65_536, BROADCAST_ROWS: 50_000}
 
 
+def _is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def build_session(app_name: str = "tallyloom", overrides: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Results do not depend on them."""
     settings = {**SETTINGS, **(overrides or {})}
-    return SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
+    spark = SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
+    if _is_single_machine(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        # Streams cannot merge the default 200 partitions, and each has a state store of its own.
+        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return spark
 
 
 def row_limit(df: DataFrame, setting: str) -> int:
@@ -61,7 +69,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not in_use or f"{configured.rpartition('://')[2].rstrip('/')}/" not in in_use:
             context.setCheckpointDir(configured)
     elif not in_use:
-        if context.master.partition("[")[0] != "local":
+        if not _is_single_machine(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyloom-"))
     return context.getCheckpointDir()
