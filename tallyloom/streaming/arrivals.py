@@ -6,11 +6,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.operators.skew import broadcast_if_small
-from tallyloom.session import materialize, scratch_folder
+from tallyloom.session import constant_table, materialize, scratch_folder
 from tallyloom.sources import files
 from tallyloom.sources.schemas import SCHEMAS
 from tallyloom.sources.stored import StoredTable
 from tallyloom.sources.tables import Folders, folder_list
+from tallyloom.tasks.copies import distinct_within_batches
 
 
 class Pace(NamedTuple):
@@ -39,6 +40,15 @@ def read_arrivals(spark: SparkSession, source: Folders, log: str, pace: Pace) ->
     raise FileNotFoundError(f"No log {log} in {', '.join(folder_list(source))}")
 
 
+def first_deliveries(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each row of a stream only the first time that its keys are seen.
+
+    A stream's own deduplication combines nothing before its shuffle, so a flood of copies would reach one
+    task. It is thinned out first, where it is read.
+    """
+    return stream.mapInArrow(distinct_within_batches, stream.schema).dropDuplicates(list(keys))
+
+
 def follow(
     stream: DataFrame, store: Callable[[DataFrame, str], None], output: str, name: str, pace: Pace
 ) -> None:
@@ -48,11 +58,18 @@ def follow(
     label that it already has. A batch is computed before ``store`` sees it, so that the stream's state is
     updated exactly once however often, or whether, ``store`` reads it.
     """
+
+    def hand_over(batch: DataFrame, batch_id: int) -> None:
+        # A stateful stream's own session has adaptive execution, and with it skew joins, switched off.
+        # A union belongs to the session of its first part, so this brings the batch back to the caller's.
+        no_rows = constant_table(stream.sparkSession, [], batch.schema)
+        store(no_rows.unionByName(materialize(batch)), f"{name}.{batch_id}")
+
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     query = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{output}/_checkpoints/{name}")
-        .foreachBatch(lambda batch, batch_id: store(materialize(batch), f"{name}.{batch_id}"))
+        .foreachBatch(hand_over)
         .trigger(**trigger)
         .start()
     )

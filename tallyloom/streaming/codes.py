@@ -13,7 +13,15 @@ from tallyloom.plans.members.reset_codes import COOLDOWN, LIFECYCLE, CodePolicy
 from tallyloom.session import materialize
 from tallyloom.sources.stored import StoredTable
 from tallyloom.sources.tables import Folders
-from tallyloom.streaming.arrivals import CATCH_UP, Pace, final_table, follow, read_arrivals, state_for
+from tallyloom.streaming.arrivals import (
+    CATCH_UP,
+    Pace,
+    final_table,
+    first_deliveries,
+    follow,
+    read_arrivals,
+    state_for,
+)
 
 RESEND_DECISIONS = "request_id bigint, account string, accepted boolean, wait_seconds bigint"
 REDEMPTIONS = "request_id bigint, account string, outcome string, issued_by bigint, attempts_left int"
@@ -33,7 +41,7 @@ def _enforce(
         changes = final_codes(judged).withColumn("cleared", F.isnull("code"))
         codes.upsert(changes, ["account"], label, deleted="cleared")
 
-    follow(policy.events(requests).dropDuplicates(["event_id"]), store, output, log_name, pace)
+    follow(first_deliveries(policy.events(requests), ["event_id"]), store, output, log_name, pace)
 
 
 def run_stream_resend_cooldown(

@@ -14,7 +14,15 @@ from tallyloom.plans.votes.ballots import ACCEPTED, CANDIDATE, QUOTA, UNAUTHORIZ
 from tallyloom.session import materialize
 from tallyloom.sources.stored import StoredTable
 from tallyloom.sources.tables import Folders, read_table
-from tallyloom.streaming.arrivals import CATCH_UP, Pace, final_table, follow, read_arrivals, state_for
+from tallyloom.streaming.arrivals import (
+    CATCH_UP,
+    Pace,
+    final_table,
+    first_deliveries,
+    follow,
+    read_arrivals,
+    state_for,
+)
 
 TALLY = "round_no int, book_id string, votes bigint, last_vote_at timestamp_ntz"
 DECISIONS = "attempt_id bigint, round_no int, member_id bigint, outcome string, votes_left int"
@@ -24,10 +32,9 @@ HOURS = "hour_start timestamp_ntz, attempts bigint, anonymous bigint, unknown_bo
 def run_stream_vote_tally(spark: SparkSession, source: Folders, output: str, pace: Pace = CATCH_UP) -> None:
     """Keep the counter table ``live_tally`` up to date."""
     table = StoredTable(spark, output, "live_tally")
+    attempts = read_arrivals(spark, source, "vote_attempts", pace).drop("member_id")
     counts = (
-        read_arrivals(spark, source, "vote_attempts", pace)
-        .where(F.isnotnull("book_id"))
-        .dropDuplicates(["attempt_id"])
+        first_deliveries(attempts.where(F.isnotnull("book_id")), ["attempt_id"])
         .groupBy(*CANDIDATE)
         .agg(F.count("*").alias("votes"), F.max("voted_at").alias("last_vote_at"))
     )
@@ -65,7 +72,7 @@ def run_stream_vote_quota(
         used.upsert(voters.agg((quota - F.min("votes_left")).alias("used")), VOTER, label)
 
     arrivals = read_arrivals(spark, source, "vote_attempts", pace).drop("voted_at")
-    follow(arrivals.dropDuplicates(["attempt_id"]), store, output, "vote_quota", pace)
+    follow(first_deliveries(arrivals, ["attempt_id"]), store, output, "vote_quota", pace)
 
 
 def stream_vote_quota(spark: SparkSession, source: Folders) -> DataFrame:
@@ -80,12 +87,12 @@ def _first_sightings(attempts: DataFrame) -> DataFrame:
     """
     of_attempt = {"attempt_id": F.col("attempt_id"), "book_id": F.col("book_id")}
     of_member = dict.fromkeys(of_attempt, F.lit(None))
-    return (
+    sightings = (
         attempts.withColumn("hour_start", hour_start("voted_at"))
         .select("hour_start", "member_id", stack([of_attempt, of_member]))
         .where(F.isnotnull("attempt_id") | F.isnotnull("member_id"))
-        .dropDuplicates(["hour_start", "member_id", "attempt_id"])
     )
+    return first_deliveries(sightings, ["hour_start", "member_id", "attempt_id"])
 
 
 def _hourly_counts(sightings: DataFrame, books: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from tallyloom.operators.ranking import leaderboard
 from tallyloom.operators.skew import HotKeys, broadcast_if_small, salted_join, spread
 from tallyloom.plans import churn, learners, votes
 from tallyloom.session import GROUP_ROWS, save_step
+from tallyloom.streaming.arrivals import CATCH_UP, first_deliveries, follow
 from tests.helpers import plan_of, rows, settings
 
 ROWS = 60_000
@@ -20,6 +21,11 @@ MANY_TASKS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
+ANY_SIZE_IS_SKEW = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+}
 
 
 def skewed(spark) -> DataFrame:
@@ -70,16 +76,24 @@ def test_a_salted_join_splits_a_key_that_is_hot_on_either_side(spark, hot_side):
 
 def test_spark_can_split_a_lookup_in_a_table_just_grouped_by_the_key(spark):
     table = skewed(spark).groupBy("key").count()
-    any_size_is_skew = {
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    }
-    with settings(spark, MANY_TASKS | any_size_is_skew):
+    with settings(spark, MANY_TASKS | ANY_SIZE_IS_SKEW):
         assert largest_share(skewed(spark).join(table, "key", "left")) > 0.33
         assert largest_share(lookup(skewed(spark), table, ["key"])) < 0.1
 
 
+def test_a_stream_batch_can_have_its_joins_split_too(spark, source, output):
+    skewed(spark).write.parquet(f"{source}/log")
+    stream = spark.readStream.schema("id bigint, key bigint").parquet(f"{source}/log")
+    shares = []
+
+    def measure(batch: DataFrame, _label: str) -> None:
+        shares.append(largest_share(lookup(batch, batch.groupBy("key").count(), ["key"])))
+
+    with settings(spark, MANY_TASKS | ANY_SIZE_IS_SKEW):
+        follow(first_deliveries(stream, ["id"]), measure, output, "measured", CATCH_UP)
+    assert len(shares) == 1 and shares[0] < 0.1
+
+
 def test_only_what_is_measured_small_is_broadcast(crowded, monkeypatch):
     def is_broadcast(size: int) -> bool:
         return "Broadcast" in plan_of(crowded.range(9).join(broadcast_if_small(crowded.range(size)), "id"))
