@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
@@ -73,6 +74,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         if not _job_options(args).keys() <= accepted.keys():
             parser.error(f"{args.name} does not take that option")
 
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tallyloom").setLevel(logging.INFO)
     spark = spark or build_session()
     if args.command == "run":
         _run(spark, args)

@@ -1,10 +1,12 @@
 """Numeric expressions that are safe under ANSI mode and exact where a tie could matter."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyloom.functions import ColumnOrName, as_column
-from tallyloom.functions.text import matches_wholly
+from tallyloom.functions.text import SPACE, matches_wholly, regex_feature
 
 DECIMAL_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 SHORT_INTEGER = r"[+-]?[0-9]{1,9}"
@@ -13,12 +15,18 @@ SHORT_INTEGER = r"[+-]?[0-9]{1,9}"
 def finite(number: ColumnOrName) -> Column:
     """Null in place of NaN and the infinities. Spark orders NaN above infinity."""
     number = as_column(number)
-    return F.when(F.abs(number.cast("double")) < float("inf"), number)
+    return F.when(F.abs(number.cast("double")) < math.inf, number)
+
 
+def parse_number(text: ColumnOrName, padded: bool = False) -> Column:
+    """The finite ASCII decimal number that the text spells, else null. A cast would accept ``12d``.
 
-def parse_number(text: ColumnOrName) -> Column:
-    """The finite ASCII decimal number that the text spells, else null. A cast would accept ``12d``."""
-    return F.when(matches_wholly(text, DECIMAL_NUMBER), finite(as_column(text).try_cast("double")))
+    White space around the number is accepted only if it may be ``padded``.
+    """
+    padding = f"{SPACE}*+" if padded else ""
+    number = regex_feature(text, rf"\A{padding}({DECIMAL_NUMBER}){padding}\z").try_cast("double")
+    # Unlike ``finite``, this evaluates the match only once.
+    return F.get(F.array_remove(F.array_remove(F.array(number), math.inf), -math.inf), 0)
 
 
 def parse_integer(text: ColumnOrName) -> Column:

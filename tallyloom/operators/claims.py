@@ -9,6 +9,7 @@ A chain that runs through a great many ranges would take a pass for each. It is
 instead, in a logarithmic number of steps.
 """
 
+import logging
 import math
 from collections.abc import Mapping, Sequence
 from functools import partial, reduce
@@ -23,6 +24,8 @@ from tallyloom.operators.ordering import first_n, gather
 from tallyloom.session import materialize, save_step
 from tallyloom.tasks.claims import settle_claims
 
+log = logging.getLogger(__name__)
+
 CHUNK_ROWS = 1_000_000
 # Pointer jumping costs about as much as this many passes.
 RANGES_WORTH_JUMPING = 8
@@ -99,6 +102,7 @@ def granted_claims(
             undecided = unmatched(undecided, granted[-1], [value])
         undecided = save_step(undecided)
         ranges = math.ceil(undecided.count() / chunk_rows)
+        log.info("Pass %d leaves %d ranges of claims open", len(granted), ranges)
         has_just_jumped = ranges > RANGES_WORTH_JUMPING and not has_just_jumped
         if has_just_jumped:
             verdicts = _settle_chains(undecided, order, values)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions import none_null
 from tallyloom.functions.categories import band, first_failure
 from tallyloom.functions.numbers import finite, parse_number
-from tallyloom.functions.text import non_empty, strip
+from tallyloom.functions.text import non_empty
 from tallyloom.operators.quantiles import column_quantiles
 
 
@@ -24,8 +24,7 @@ def blanks_to_null(df: DataFrame) -> DataFrame:
 
 def coerce_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Turn text columns into doubles; padding is ignored, and whatever is no number becomes null."""
-    stripped = df.withColumns({name: strip(name) for name in columns})
-    return stripped.withColumns({name: parse_number(name) for name in columns})
+    return df.withColumns({name: parse_number(name, padded=True) for name in columns})
 
 
 def medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float]:

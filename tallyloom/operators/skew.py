@@ -4,6 +4,7 @@ Each function here runs a small job when it is called. What it finds changes how
 tasks, never a result.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 from tallyloom.operators.joins import lookup
 from tallyloom.session import BROADCAST_ROWS, GROUP_ROWS, row_limit
 
+log = logging.getLogger(__name__)
+
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 # Any key beyond the largest this many has under a ten-thousandth of the rows, so it needs no splitting.
 MAX_HOT_KEYS = 10_000
@@ -66,7 +69,9 @@ class HotKeys:
             .orderBy(F.desc("_parts"))
             .limit(MAX_HOT_KEYS)
         )
-        return cls(keys, df.sparkSession.createDataFrame(largest.toArrow(), largest.schema))
+        found = largest.toArrow()
+        log.info("%d values of %s have more than %d rows", found.num_rows, ", ".join(keys), limit)
+        return cls(keys, df.sparkSession.createDataFrame(found, largest.schema))
 
     def __bool__(self) -> bool:
         return not self.table.isEmpty()

@@ -10,8 +10,9 @@ from tallyloom.operators.joins import referential_check, unmatched
 from tallyloom.operators.maintain import cascade_delete
 from tallyloom.operators.ranking import quota_left
 from tallyloom.plans.votes.ballots import QUOTA, Election, vote_tables
+from tallyloom.plans.votes.closing import still_live
 from tallyloom.session import materialize
-from tallyloom.sources.stored import publish
+from tallyloom.sources.stored import StoredTable, publish
 from tallyloom.sources.tables import Folders, read_requests
 
 
@@ -37,14 +38,17 @@ def book_delete_cascade(spark: SparkSession, source: Folders, quota: int = QUOTA
 
 
 def run_book_delete_cascade(spark: SparkSession, source: Folders, output: str, quota: int = QUOTA) -> None:
-    """Store ``vote_log``, ``vote_counters`` and ``books`` without the deleted books.
+    """Store ``vote_log``, ``vote_counters``, any ``vote_archive`` and ``books`` without the deleted books.
 
     Also stores ``quota_refunds``, and ``unknown_deletions`` with the requests that name no book. The catalog
     is written last, so that a stop never leaves a stored vote for a book that is gone.
     """
     election, deletions = Election.read(spark, source, quota), materialize(_delete_requests(spark, source))
     votes = materialize(election.accepted_votes())
-    publish(output, partition_by=["round_no"], **cascade_delete(deletions, "book_id", **vote_tables(votes)))
+    dependants = vote_tables(still_live(votes, output))
+    if (archive := StoredTable(spark, output, "vote_archive")).exists():
+        dependants["vote_archive"] = archive.read()
+    publish(output, partition_by=["round_no"], **cascade_delete(deletions, "book_id", **dependants))
     publish(
         output,
         quota_refunds=quota_refunds(votes, deletions, quota),

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.times import instant
+from tallyloom.operators.joins import unmatched
 from tallyloom.plans.votes.ballots import LOG_COLUMNS, QUOTA, Election, vote_tables
 from tallyloom.session import materialize
 from tallyloom.sources.stored import StoredTable
@@ -64,6 +65,12 @@ def close_round(archive: StoredTable, cleared: DataFrame, closed_at: datetime) -
         archive.append(fresh, partition_by=["round_no"])
 
 
+def still_live(votes: DataFrame, output: str) -> DataFrame:
+    """The votes of the voting rounds that have not been closed in this output folder."""
+    closed = StoredTable(votes.sparkSession, output, "closed_rounds").read_or_empty("round_no int")
+    return unmatched(votes, closed, ["round_no"])
+
+
 def run_vote_round_close(
     spark: SparkSession,
     source: Folders,

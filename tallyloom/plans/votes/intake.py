@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.operators.ordering import running_total
 from tallyloom.plans.votes.ballots import ACCEPTED, LOG_COLUMNS, QUOTA, Election, vote_tables
+from tallyloom.plans.votes.closing import still_live
 from tallyloom.session import materialize
 from tallyloom.sources.stored import publish
 from tallyloom.sources.tables import Folders
@@ -29,10 +30,11 @@ def vote_intake(spark: SparkSession, source: Folders, quota: int = QUOTA) -> Dat
 def run_vote_intake(spark: SparkSession, source: Folders, output: str, quota: int = QUOTA) -> None:
     """Store ``vote_log``, ``vote_counters`` and ``refused_votes``, each by voting round.
 
-    All three are derived from the whole log of attempts and replaced, so a rerun counts no vote twice.
+    All three are derived from the whole log of attempts and replaced, so a rerun counts no vote twice. The
+    votes of a voting round that has been closed do not come back.
     """
     decisions = materialize(Election.read(spark, source, quota).decisions())
     is_accepted = F.col("outcome") == ACCEPTED
-    accepted = decisions.where(is_accepted)
+    accepted = still_live(decisions.where(is_accepted), output)
     refused = decisions.where(~is_accepted).select(*LOG_COLUMNS, F.col("outcome").alias("reason"))
     publish(output, partition_by=["round_no"], **vote_tables(accepted), refused_votes=refused)

@@ -10,6 +10,7 @@ Jobs write through this module alone, so it is the one place to change for a tra
 """
 
 import json
+import logging
 from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
@@ -23,6 +24,8 @@ from tallyloom.operators.ordering import latest_n
 from tallyloom.session import constant_table
 from tallyloom.sources import files
 
+log = logging.getLogger(__name__)
+
 COMMIT_FILE = "_commit.json"
 MAX_PENDING_UPSERTS = 12
 
@@ -181,6 +184,7 @@ class StoredTable:
             "schema": df.schema.jsonValue(),
         }
         files.create_text(self.spark, f"{folder}/{COMMIT_FILE}", json.dumps(record))
+        log.info("Committed %s", folder)
 
 
 def publish(folder: str, partition_by: Sequence[str] = (), **tables: DataFrame) -> None:

@@ -48,6 +48,8 @@ def test_parse_number(check):
     readable = {"-3.5": -3.5, "+60.": 60.0, ".5": 0.5, "1.2E+3": 1200.0}
     unreadable = ["", ".", "1,204.50", "$88", "12d", "NaN", "Infinity", "1e999", "0x10", "１２", None]
     check(numbers.parse_number, readable | dict.fromkeys(unreadable))
+    check(numbers.parse_number, {" 1": None, "-1e999": None})
+    check(lambda value: numbers.parse_number(value, padded=True), {f"{WIDE_SPACE}1\n": 1.0, "1 2": None})
     integers = {"+007": 7, "-999999999": -999999999}
     check(numbers.parse_integer, integers | dict.fromkeys(["1234567890", "1.0", " 1"]))
 

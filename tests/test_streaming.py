@@ -1,6 +1,8 @@
 """Streams cut into batches, stopped and restarted must end where the SQL over the whole log does."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow as pa
@@ -13,7 +15,17 @@ from tallyloom.sources import files
 from tallyloom.sources.stored import StoredTable
 from tallyloom.sql_statements import statements
 from tallyloom.streaming.arrivals import Pace
-from tests.helpers import assert_same_table, at, records, rows, run_sql, stored, write_rows, write_tables
+from tests.helpers import (
+    assert_same_table,
+    at,
+    books,
+    records,
+    rows,
+    run_sql,
+    stored,
+    write_rows,
+    write_tables,
+)
 
 # For each stream: its log, the table with its result, and the table that it commits last in a batch.
 STREAMS = {
@@ -110,6 +122,28 @@ def test_a_crawler_leaves_only_the_steps_that_may_count(spark, source, output):
     ]
 
 
+def test_a_running_stream_picks_up_new_files(spark, source, output):
+    write_tables(source, books=books("a"))
+    Path(source, "vote_attempts.parquet").mkdir()
+    tally = StoredTable(spark, output, "live_tally")
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(JOBS["stream_vote_tally"], spark, source, output, Pace(every="1 second"))
+        try:
+            for number in range(2):
+                attempt = {"attempt_id": number, "round_no": 1, "book_id": "a", "voted_at": at(number)}
+                write_rows(f"{source}/draft", "vote_attempts", [attempt])
+                Path(source, "draft").rename(f"{source}/vote_attempts.parquet/{number}.parquet")
+                deadline = time.monotonic() + 120
+                while not (tally.has(f"vote_tally.{number}") or job.done() or time.monotonic() > deadline):
+                    time.sleep(0.2)
+                assert rows(tally.read(), "votes") == [(number + 1,)]
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+        job.result()
+
+
 def test_a_log_without_files_gives_an_empty_result(spark, source):
     Path(source, "vote_attempts.parquet").mkdir()
     assert QUERIES["stream_vote_tally"](spark, source).isEmpty()

@@ -142,3 +142,13 @@ def test_deleting_a_book_returns_quota_but_revives_nothing(spark, source, output
     assert stored(spark, output, "vote_log", "attempt_id") == [(5,), (8,), (10,)]
     assert stored(spark, output, "vote_counters") == [(1, "b", 2), (3, "c", 1)]
     assert stored(spark, output, "unknown_deletions") == [(3, "B"), (4, None)]
+
+
+def test_intake_and_deletion_respect_an_earlier_closing(spark, source, output):
+    deletions = records("request_id book_id", (1, "a"), request_kind="delete")
+    write_tables(hold_election(source), book_requests=deletions)
+    votes.run_vote_round_close(spark, source, output)
+    for later_job in (votes.run_vote_intake, catalog.run_book_delete_cascade):
+        later_job(spark, source, output)
+        assert stored(spark, output, "vote_log", "attempt_id") == [(10,)]
+    assert stored(spark, output, "vote_archive", "attempt_id book_id") == [(5, "b"), (8, "b")]
