@@ -1,13 +1,7 @@
-WITH visitors AS (
-    SELECT date_trunc('month', occurred_at)::DATE AS month_start,
-           first(campaign_id ORDER BY occurred_at, event_id) FILTER (event_kind = 'visit') AS campaign_id,
-           {{step_times}}
-    FROM site_events WHERE visitor_id IS NOT NULL GROUP BY visitor_id, month_start
-),
-funnels AS (
+WITH funnels AS (
     SELECT month_start, campaign_id,
            [count(visit_at), count(register_at), count(trial_at), count(pay_at), count(renew_at)] AS c
-    FROM visitors WHERE visit_at IS NOT NULL GROUP BY ALL
+    FROM {{step_times|visitor_id, month_start}} GROUP BY ALL
 )
 SELECT month_start, campaign_id, i::INTEGER AS stage_idx, c[i] AS users,
        100 * c[i] / nullif(c[i - 1], 0) AS conversion_pct

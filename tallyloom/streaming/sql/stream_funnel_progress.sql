@@ -1,4 +1,3 @@
 SELECT visitor_id, list_count([visit_at, register_at, trial_at, pay_at, renew_at])::INTEGER AS deepest_stage,
-       * EXCLUDE (visitor_id)
-FROM (SELECT visitor_id, {{step_times}} FROM site_events WHERE visitor_id IS NOT NULL GROUP BY 1)
-WHERE visit_at IS NOT NULL
+       visit_at, register_at, trial_at, pay_at, renew_at
+FROM {{step_times|visitor_id}}
