@@ -56,7 +56,7 @@ def _learn_features(train: DataFrame, categories: Sequence[str], numbers: Sequen
 
 
 def _commonest_values(cases: DataFrame, features: Sequence[str], rows: int) -> list[tuple[str, str]]:
-    """The features and values that get a weight. A value that all rows have tells nothing."""
+    """At most ``WEIGHTED_VALUES`` values of each feature. One that all rows have tells nothing."""
     counts = (
         cases.unpivot("count", list(features), "feature", "value")
         .groupBy("feature", "value")

@@ -64,4 +64,5 @@ def repeat_for_each(rows: DataFrame, values: DataFrame, max_inline: int = MAX_IN
     if len(few) <= max_inline:
         return rows.withColumn(field.name, F.explode(F.lit(sorted(few)).cast(ArrayType(field.dataType))))
     copies = values.withColumn("_shard", F.explode(F.sequence(F.lit(0), F.lit(SHARDS - 1))))
-    return rows.withColumn("_shard", F.pmod(F.hash("*"), SHARDS)).join(copies, "_shard").drop("_shard")
+    sharded = rows.withColumn("_shard", F.pmod(F.hash("*"), SHARDS))
+    return sharded.join(copies.hint("merge"), "_shard").drop("_shard")

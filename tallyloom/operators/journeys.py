@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.operators.joins import lookup
 from tallyloom.operators.skew import HotKeys, broadcast_if_small
+from tallyloom.session import materialize
 
 
 def _deciding_events(
@@ -51,7 +52,7 @@ def step_times(
     """
     events = events.select(*entity, "step", "at", *details)
     if hot := HotKeys.of(events, entity):
-        reduced = _deciding_events(hot.hot_rows(events), entity, steps, details)
+        reduced = _deciding_events(materialize(hot.hot_rows(events)), entity, steps, details)
         events = hot.ordinary_rows(events).unionByName(reduced)
 
     first, *later = steps

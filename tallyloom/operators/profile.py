@@ -88,7 +88,8 @@ def class_histogram(df: DataFrame, value: str, bins: Bins, classes: Mapping[str,
 def factor_ranking(df: DataFrame, factors: Factors, outcome: Column, top: int) -> DataFrame:
     """The ``top`` factor values by ``pct``, their outcome rate to one decimal, numbered by ``place``.
 
-    Ties on the rounded rate keep the order of the factors, then of the values.
+    Ties on the rounded rate keep the order of the factors, then of the values. Only the ``top`` rows reach
+    the window that numbers them.
     """
     order = [F.desc("pct"), F.array_position(F.lit(list(factors)), F.col("factor")), "label"]
     return (

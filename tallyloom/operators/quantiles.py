@@ -4,7 +4,7 @@ Spark's ``percentile`` gathers all of a group's distinct values in one task. Her
 the values in narrow logarithmic buckets, which shows in which bucket each wanted rank lies. A further
 scan looks only at those buckets, about a thousandth of the rows, and counts them in finer cells. A rank
 is settled once its cell holds one distinct value. That mostly takes one or two scans and never more than
-four, and only counts are shuffled.
+four, and only counts are shuffled. The scans run when a function is called.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -70,6 +70,7 @@ def _settle(values: DataFrame, targets: DataFrame, keys: Sequence[str]) -> DataF
         targets = materialize(targets) if few is None else few
         unsettled = targets.where(~is_settled)
         if unsettled.isEmpty():
+            # The few rows that have just been measured need no shuffle to be put side by side.
             return targets if few is None else targets.coalesce(1)
         narrowed = _narrow(values, unsettled if few is None else F.broadcast(unsettled), keys)
         targets = targets.where(is_settled).unionByName(narrowed)
@@ -80,7 +81,7 @@ def order_statistics(
 ) -> DataFrame:
     """For each key with finite values: their number ``n`` and the values at chosen zero-based ranks.
 
-    ``ranks`` is given ``n`` and returns the rank for each output column. The scans run at once.
+    ``ranks`` is given ``n`` and returns the rank for each output column.
     """
     wanted = ranks(F.col("n"))
     values = (
@@ -121,7 +122,10 @@ def quantiles(
 def column_quantiles(
     df: DataFrame, columns: Sequence[str], levels: Sequence[float]
 ) -> dict[str, list[float]]:
-    """The quantiles of whole columns, found in the same scans. A column without finite values is left out."""
+    """The quantiles of whole columns, found in the same scans. A column without finite values is left out.
+
+    One row per column is collected.
+    """
     numbers = df.select(*(F.col(name).cast("double") for name in columns))
     named_levels = {f"level_{index}": level for index, level in enumerate(levels)}
     by_column = quantiles(numbers.unpivot([], list(columns), "column", "x"), "x", ["column"], named_levels)

@@ -1,7 +1,7 @@
 """Measuring the data before choosing a plan: which keys are hot, and what is small enough to broadcast.
 
-Each function here runs a small job when it is called. What it finds changes how work is divided among
-tasks, never a result.
+Measuring happens when a function is called. What it finds changes how work is divided among tasks, never
+a result.
 """
 
 import logging
@@ -17,7 +17,7 @@ from tallyloom.session import BROADCAST_ROWS, GROUP_ROWS, row_limit
 log = logging.getLogger(__name__)
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
-# Any key beyond the largest this many has under a ten-thousandth of the rows, so it needs no splitting.
+# Only the largest keys are split. Any other has under a ten-thousandth of the rows and takes the plain plan.
 MAX_HOT_KEYS = 10_000
 # How often a key right at the limit is expected to be seen. One twice as large is all but never missed.
 SIGHTINGS = 64
@@ -118,9 +118,10 @@ def salted_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
         salts.append("_right_salt")
         right, left = _salt(right, left, hot, "_right_salt")
     if salts:
-        # A fixed number of partitions keeps Spark from merging the parts again because their input is small.
+        # Spark's size estimates know nothing of the copies or the output. Left to itself it might merge the
+        # parts into few tasks again, or broadcast a side that has just been multiplied.
         tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        left, right = (side.repartition(tasks, key, *salts) for side in (left, right))
+        left, right = (side.repartition(tasks, key, *salts).hint("merge") for side in (left, right))
     return left.join(right, [key, *salts]).drop(*salts)
 
 
