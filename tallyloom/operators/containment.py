@@ -62,13 +62,14 @@ def _candidates(texts: DataFrame, long_texts: DataFrame) -> DataFrame:
     first, length = F.col("offset") + F.col("start"), F.col("length")
     in_window = F.substr(F.coalesce("window", "haystack"), "start", length)
     substring = F.when(length <= LONG, in_window).otherwise(F.substr("long_text", first, length))
-    anchored = lookup(_positions(texts), _anchors(texts), ["on_left", "anchor"], "inner")
-    return (
-        lookup(anchored, long_texts, ["haystack"])
-        .withColumn("length", F.explode("lengths"))
+    # Spark takes the positions to be as small as the texts, and in an inner join might broadcast them.
+    # So the join is an outer one, and a position without an anchor ends by having no lengths.
+    spans = (
+        lookup(_positions(texts), _anchors(texts), ["on_left", "anchor"])
+        .withColumn("length", F.explode(F.coalesce("lengths", F.array())))
         .where(first + length - 1 <= F.col("size"))
-        .select("on_left", "haystack", substring.alias("text"))
     )
+    return lookup(spans, long_texts, ["haystack"]).select("on_left", "haystack", substring.alias("text"))
 
 
 def overlapping_texts(left: DataFrame, right: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.numbers import finite
 from tallyloom.operators import growth
+from tallyloom.operators.skew import spread
 from tallyloom.sources.stored import publish
 from tallyloom.sources.tables import Folders, read_table
 
@@ -54,7 +55,8 @@ def _accounts(spark: SparkSession, source: Folders) -> DataFrame:
 
 def savings_projection(spark: SparkSession, source: Folders) -> DataFrame:
     """Every account's value in each year of its term, under compound and under simple interest."""
-    return growth.balance_schedule(_accounts(spark, source), ["account_id"])
+    accounts = spread(read_table(spark, source, "savings_accounts"), "account_id")
+    return growth.balance_schedule(apply_limits(accounts), ["account_id"])
 
 
 def run_savings_projection(spark: SparkSession, source: Folders, output: str) -> None:

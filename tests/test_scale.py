@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.operators import skew
+from tallyloom.operators.containment import overlapping_texts
 from tallyloom.operators.joins import lookup
 from tallyloom.operators.ordering import running_total
 from tallyloom.operators.ranking import leaderboard
@@ -110,6 +111,11 @@ def test_only_a_table_that_would_leave_cores_idle_is_spread(spark):
     assert "Exchange" not in plan_of(spread(spark.range(999, numPartitions=cores + 1), "id"))
 
 
+def test_the_positions_in_texts_are_on_no_side_that_could_be_broadcast(spark):
+    texts = spark.range(99).select(F.col("id").cast("string"))
+    assert "Inner" not in plan_of(overlapping_texts(texts, texts))
+
+
 def test_a_loop_of_self_joins_keeps_a_true_size_estimate(spark):
     pointers = spark.range(9).withColumn("next", F.col("id"))
     for _ in range(4):
