@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.operators.joins import lookup
-from tallyloom.session import materialize, save_step
+from tallyloom.session import save_step
 from tallyloom.tasks.linking import elect_leaders
 
 CHUNK_ROWS = 1_000_000
@@ -23,21 +23,26 @@ def _relabel(df: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     return relabelled.withColumn(column, F.coalesce("_leader", column)).drop("_leader")
 
 
+def _elect(edges: DataFrame, seed: int, chunk_rows: int) -> DataFrame:
+    elect = partial(elect_leaders, seed=seed, chunk_rows=chunk_rows)
+    proposals = edges.mapInArrow(elect, "node bigint, leader bigint, lot bigint")
+    return save_step(proposals.groupBy("node").agg(F.min_by("leader", "lot").alias("component")))
+
+
 def connected_components(edges: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """For each ``node`` of an edge, a ``component`` id that it shares with all it is connected to.
 
     ``edges`` has two non-null ``bigint`` columns.
     """
-    edges = materialize(edges.toDF("a", "b").distinct())
+    edges = save_step(edges.toDF("a", "b").distinct())
     passes = []
-    while not passes or not edges.isEmpty():
-        elect = partial(elect_leaders, seed=len(passes), chunk_rows=chunk_rows)
-        proposals = edges.mapInArrow(elect, "node bigint, leader bigint, lot bigint")
-        leaders = materialize(proposals.groupBy("node").agg(F.min_by("leader", "lot").alias("component")))
+    while edges.count() > chunk_rows:
+        leaders = _elect(edges, len(passes), chunk_rows)
         redrawn = _relabel(_relabel(edges, "a", leaders), "b", leaders)
-        edges = save_step(redrawn.where(F.col("a") != F.col("b")).distinct())
+        edges = save_step(redrawn.where(F.col("a") != F.col("b")).distinct(), replaces=edges)
         passes.append(leaders)
-    components = passes.pop()
+    # What is left is one chunk, in which every node sees all that it is connected to.
+    components = _elect(edges.coalesce(1), len(passes), chunk_rows)
     for leaders in reversed(passes):
         components = _relabel(leaders, "component", components)
     return components

@@ -3,12 +3,15 @@
 import tempfile
 import uuid
 from collections.abc import Iterable, Mapping
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyloom.sources import files
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -39,6 +42,9 @@ GROUP_ROWS = "spark.tallyloom.groupRows"
 BROADCAST_ROWS = "spark.tallyloom.broadcastRows"
 DEFAULT_LIMITS = {GROUP_ROWS: 65_536, BROADCAST_ROWS: 50_000}
 
+# The folders that ``save_step`` has made in this run, which are the only ones that it removes.
+_STEP_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def _is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
@@ -88,15 +94,22 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def save_step(df: DataFrame) -> DataFrame:
+def save_step(df: DataFrame, replaces: DataFrame | None = None) -> DataFrame:
     """Like ``materialize``, for what a loop carries from one step to the next.
 
     A checkpoint keeps the size estimate of its plan, and a join multiplies estimates, so after some twenty
     steps the number alone would stall planning. A written table has its measured size.
+
+    If ``replaces`` is the result of an earlier call, its files are removed and it can no longer be read.
     """
-    path = scratch_folder(df.sparkSession)
+    spark = df.sparkSession
+    path = scratch_folder(spark)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    saved = spark.read.schema(df.schema).parquet(path)
+    _STEP_FOLDERS[saved] = path
+    if replaces is not None and replaces in _STEP_FOLDERS:
+        files.remove_folder(spark, _STEP_FOLDERS.pop(replaces))
+    return saved
 
 
 def constant_table(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str) -> DataFrame:

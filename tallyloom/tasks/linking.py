@@ -9,7 +9,7 @@ import pyarrow as pa
 from tallyloom.tasks.chunks import chunks
 
 
-def _lowest_connected(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
+def lowest_connected(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
     """For nodes 0 to ``size - 1``, the lowest node that each is connected to."""
     root = np.arange(size)
     while not np.array_equal(root[left], root[right]):
@@ -31,5 +31,5 @@ def elect_leaders(edges: Iterable[pa.RecordBatch], seed: int, chunk_rows: int) -
         lots = pd.util.hash_array(pd.util.hash_array(nodes) + np.uint64(seed)).view(np.int64)
         by_lot = np.argsort(lots)
         left, right = np.split(np.argsort(by_lot)[positions], 2)
-        leaders = by_lot[_lowest_connected(left, right, len(nodes))]
+        leaders = by_lot[lowest_connected(left, right, len(nodes))]
         yield pa.record_batch({"node": nodes[by_lot], "leader": nodes[leaders], "lot": lots[leaders]})
