@@ -131,7 +131,7 @@ def write_archive(
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each ``record_id`` lies: its ``bundle`` and ``frame``, and its ``offset`` and ``length`` there."""
+    """Where each ``record_id`` lies: its ``bundle`` and ``frame``, and ``offset`` and ``length`` there."""
     return spark.read.schema(from_arrow_schema(INDEX)).parquet(f"{folder}/index")
 
 
