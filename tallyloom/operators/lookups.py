@@ -10,7 +10,7 @@ from tallyloom.functions import ColumnOrName
 from tallyloom.functions.categories import derive_tier
 from tallyloom.operators.joins import lookup
 from tallyloom.operators.ordering import collect_in_order, first_n
-from tallyloom.operators.skew import broadcast_if_small
+from tallyloom.operators.skew import broadcast_if_small, salted_join
 
 
 class Match(NamedTuple):
@@ -49,7 +49,8 @@ def tiered_lookup(
 
 def any_name_join(entities: DataFrame, names: ColumnOrName, items: DataFrame, column: str) -> DataFrame:
     """Each entity with every item whose ``column`` is one of the entity's ``names``, once per item."""
-    return entities.withColumn(column, F.explode(F.array_distinct(names))).join(items, column)
+    named = entities.withColumn(column, F.explode(F.array_distinct(names)))
+    return salted_join(named.dropna(subset=column), items.dropna(subset=column), column)
 
 
 def resolve_array_refs(df: DataFrame, key: str, refs: str, dimension: DataFrame) -> DataFrame:

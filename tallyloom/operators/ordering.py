@@ -12,9 +12,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyloom.functions import ColumnOrName, as_column
+from tallyloom.operators.joins import lookup
 from tallyloom.operators.skew import HotKeys
 from tallyloom.session import GROUP_ROWS, row_limit
 
+BLOCK_BITS = 22
+
 
 def id_blocks(df: DataFrame, order: str) -> list[Column]:
     """The coarse and the fine block of a unique integer. A fine block holds at most ``GROUP_ROWS`` ids."""
@@ -124,6 +127,23 @@ def _carried_forward(df: DataFrame, amount: str, keys: Sequence[str], blocks: Se
     return through.select(*keys, *blocks, (F.col(amount) - F.col("_own")).alias(amount))
 
 
+def least_after(df: DataFrame, keys: Sequence[str], position: str, value: str, bits: int = 64) -> DataFrame:
+    """For each key and distinct integer ``position``, the least ``value`` at any greater position.
+
+    Windows run inside blocks of at most 2**22 positions, and then over one row per block.
+    """
+    points = df.groupBy(*keys, position).agg(F.min(value).alias(value))
+    points = points.withColumn("_block", F.shiftright(F.col(position).cast("bigint"), BLOCK_BITS))
+    later = Window.orderBy(F.desc(position)).rowsBetween(Window.unboundedPreceding, -1)
+    if bits <= BLOCK_BITS:
+        return points.select(*keys, position, F.min(value).over(later.partitionBy(*keys)).alias(value))
+    blocks = points.select(*keys, F.col("_block").alias("_at"), value)
+    beyond = least_after(blocks, keys, "_at", value, bits - BLOCK_BITS).toDF(*keys, "_block", "_beyond")
+    within = points.withColumn(value, F.min(value).over(later.partitionBy(*keys, "_block")))
+    joined = lookup(within, beyond, [*keys, "_block"], match_nulls=True)
+    return joined.select(*keys, position, F.least(value, "_beyond").alias(value))
+
+
 def neighbours(df: DataFrame, item: str, order: str, keys: Sequence[str] = ()) -> DataFrame:
     """Add ``previous`` and ``next``: the non-null ``item`` of the key's adjacent rows, null at the ends.
 

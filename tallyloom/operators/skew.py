@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.operators.joins import lookup
-from tallyloom.session import BROADCAST_ROWS, GROUP_ROWS, row_limit
+from tallyloom.session import BROADCAST_ROWS, GROUP_ROWS, row_limit, save_step
 
 log = logging.getLogger(__name__)
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
-# Only the largest keys are split. Any other has under a ten-thousandth of the rows and takes the plain plan.
+# More hot keys than this stay a distributed table, which is joined by a shuffle.
 MAX_HOT_KEYS = 10_000
 # How often a key right at the limit is expected to be seen. One twice as large is all but never missed.
 SIGHTINGS = 64
@@ -48,8 +48,9 @@ class HotKeys:
     """The keys of a table that have too many rows for one task. It is false if there are none."""
 
     keys: Sequence[str]
-    # At most MAX_HOT_KEYS rows: the keys, and into how many ``_parts`` each should be split.
+    # The keys, and into how many ``_parts`` each should be split.
     table: DataFrame
+    is_small: bool = True
 
     @classmethod
     def of(cls, df: DataFrame, keys: Sequence[str], limit: int | None = None) -> "HotKeys":
@@ -60,18 +61,18 @@ class HotKeys:
         """
         limit = limit or row_limit(df, GROUP_ROWS)
         share_seen = min(SIGHTINGS / limit, 1.0)
-        largest = (
+        hot = (
             df.select(*keys)
             .sample(share_seen, seed=0)
             .groupBy(*keys)
             .agg(F.ceil(F.count("*") / share_seen / limit).alias("_parts"))
             .where(F.col("_parts") > 1)
-            .orderBy(F.desc("_parts"))
-            .limit(MAX_HOT_KEYS)
         )
-        found = largest.toArrow()
+        found = hot.orderBy(F.desc("_parts")).limit(MAX_HOT_KEYS + 1).toArrow()
+        if found.num_rows > MAX_HOT_KEYS or found.nbytes > MAX_BROADCAST_BYTES:
+            return cls(keys, save_step(hot), is_small=False)
         log.info("%d values of %s have more than %d rows", found.num_rows, ", ".join(keys), limit)
-        return cls(keys, df.sparkSession.createDataFrame(found, largest.schema))
+        return cls(keys, df.sparkSession.createDataFrame(found, hot.schema))
 
     def __bool__(self) -> bool:
         return not self.table.isEmpty()
@@ -89,7 +90,8 @@ class HotKeys:
         return self._join(df, "left_anti")
 
     def _join(self, df: DataFrame, how: str) -> DataFrame:
-        return lookup(df, F.broadcast(self.table), self.keys, how, match_nulls=True)
+        table = F.broadcast(self.table) if self.is_small else self.table
+        return lookup(df, table, self.keys, how, match_nulls=True)
 
 
 def _salt(split: DataFrame, copied: DataFrame, hot: HotKeys, salt: str) -> tuple[DataFrame, DataFrame]:
@@ -109,12 +111,12 @@ def salted_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     limit = max(row_limit(left, GROUP_ROWS) // PARTS_PER_GROUP, 1)
     on_left = F.col("_on_left")
     both_sides = left.select(key, F.lit(True).alias("_on_left")).union(right.select(key, F.lit(False)))
-    found = HotKeys.of(both_sides, both_sides.columns, limit).table
+    found = HotKeys.of(both_sides, both_sides.columns, limit)
     salts = []
-    if hot := HotKeys([key], found.where(on_left).drop(on_left)):
+    if hot := HotKeys([key], found.table.where(on_left).drop(on_left), found.is_small):
         salts.append("_left_salt")
         left, right = _salt(left, right, hot, "_left_salt")
-    if hot := HotKeys([key], found.where(~on_left).drop(on_left)):
+    if hot := HotKeys([key], found.table.where(~on_left).drop(on_left), found.is_small):
         salts.append("_right_salt")
         right, left = _salt(right, left, hot, "_right_salt")
     if salts:

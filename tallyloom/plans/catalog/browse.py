@@ -92,6 +92,7 @@ def works_of(profiles: DataFrame, books: DataFrame) -> DataFrame:
 
     Many sites profile the same thinkers, so the books are found and numbered once per set of names.
     """
+    books = books.select("author", "book_id", "title", "pos")
     works = any_name_join(profiles.select("names").distinct(), "names", books, "author")
     works = materialize(works.select("names", "book_id", "title", "pos"))
     return salted_join(profiles, running_total(works, "work_no", "pos", ["names"]), "names")
