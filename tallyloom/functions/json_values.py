@@ -8,7 +8,7 @@ member whose type varies, as ``variant`` and read it with one of the ``as_`` fun
 
 import uuid
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructField, StructType
 
@@ -17,11 +17,6 @@ from tallyloom.functions import ColumnOrName
 _END_MARK = uuid.uuid4().hex
 
 
-def allow_repeated_keys(spark: SparkSession) -> None:
-    """Make the last of a repeated key count, as browsers do. Spark offers this only for a whole session."""
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-
-
 def _strings_as_bytes(data_type: DataType) -> DataType:
     match data_type:
         case StringType():
@@ -43,21 +38,20 @@ def as_type(value: ColumnOrName, schema: str, path: str = "$") -> Column:
 
 
 def try_parse(text: ColumnOrName, schema: str) -> Column:
-    """An array that holds the text read by a schema, or nothing unless the text is exactly one JSON value."""
+    """An array that holds the text read by a schema, or nothing unless the text is exactly one JSON value.
+
+    Spark also turns down valid JSON that is very long or deep, or repeats a key. ``parse_documents``
+    reads that too.
+    """
     # A mark that no document can know is second in this array only if the text is one value and no more.
     marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
     whole = F.filter(F.array(marked), lambda parsed: F.try_variant_get(parsed, "$[1]", "string") == _END_MARK)
     return F.transform(whole, lambda parsed: as_type(parsed, schema, "$[0]"))
 
 
-def parse_json(text: ColumnOrName, schema: str) -> Column:
-    """The text read by a schema; null if it is not strict JSON or has another shape."""
-    return F.get(try_parse(text, schema), 0)
-
-
-def embedded_json(page: ColumnOrName, variable: str, schema: str) -> Column:
-    """The JSON that a page's script assigns to ``window.<variable>``, up to a semicolon that ends a line."""
-    return parse_json(F.regexp_extract(page, rf"(?s)window\.\Q{variable}\E = (.*?)(?:;\n|\z)", 1), schema)
+def embedded_json(page: ColumnOrName, variable: str) -> Column:
+    """The text that a page's script assigns to ``window.<variable>``, up to a semicolon that ends a line."""
+    return F.regexp_extract(page, rf"(?s)window\.\Q{variable}\E = (.*?)(?:;\n|\z)", 1)
 
 
 def is_unset(value: ColumnOrName) -> Column:

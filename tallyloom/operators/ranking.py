@@ -27,19 +27,26 @@ def quota_admit(df: DataFrame, holder: Sequence[str], order: str, limit: int) ->
     )
 
 
-def quota_left(used: ColumnOrName, limit: int) -> Column:
-    """What is left of a quota, never below 0."""
-    return F.greatest(limit - as_column(used), F.lit(0)).cast("int")
+def quota_left(used: ColumnOrName, limit: int, clamp: bool = True) -> Column:
+    """What is left of a quota: never below 0 or, without ``clamp``, negative for a holder who is over it."""
+    left = (limit - as_column(used)).cast("int")
+    return F.greatest(left, F.lit(0)) if clamp else left
 
 
 def quota_usage(
-    holders: DataFrame, admitted: DataFrame, holder: Sequence[str], order: str, item: str, limit: int
+    holders: DataFrame,
+    admitted: DataFrame,
+    holder: Sequence[str],
+    order: str,
+    item: str,
+    limit: int,
+    clamp: bool = True,
 ) -> DataFrame:
     """Add ``used``, ``left`` and the ``items`` in order to every holder, from the rows of ``quota_admit``."""
     return (
         holders.join(gather(admitted, holder, order, item, "items"), list(holder), "left")
         .withColumn("items", F.coalesce("items", F.array()))
-        .withColumns({"used": F.size("items"), "left": quota_left(F.size("items"), limit)})
+        .withColumns({"used": F.size("items"), "left": quota_left(F.size("items"), limit, clamp)})
     )
 
 

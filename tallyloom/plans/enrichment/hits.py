@@ -5,35 +5,36 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.functions import ColumnOrName
-from tallyloom.functions.json_values import as_integer, as_type, embedded_json, parse_json, try_parse
+from tallyloom.functions.json_values import as_integer, as_type, embedded_json
 from tallyloom.functions.text import non_empty, strip
 from tallyloom.functions.urls import encode_component, secure_url
 from tallyloom.operators.columns import explode_numbered
 from tallyloom.operators.joins import lookup
 from tallyloom.plans.enrichment.responses import newest, of_kind, read_responses
+from tallyloom.sources.json_documents import parse_documents
 from tallyloom.sources.tables import Folders
 
 HIT_FIELDS = ("title", "authors", "description", "cover_url", "detail_url")
 
 # The portal embeds its results in a script. An abstract reads "author / translator / publisher / year".
 PORTAL_VARIABLE = "__DATA__"
-PORTAL_RESULTS = """struct<items: array<struct<
-    title: string, abstract: string, cover_url: string, url: string>>>"""
+PORTAL_ITEM = "title: string, abstract: string, cover_url: string, url: string"
 PORTAL_HITS = 6
 PORTAL_AUTHOR_PARTS = 3
 
-VOLUMES_RESULTS = """struct<items: array<struct<volumeInfo: struct<
-    title: string, authors: array<string>, description: string, imageLinks: map<string, string>>>>>"""
+VOLUMES_ITEM = """volumeInfo: struct<
+    title: string, authors: array<string>, description: string, imageLinks: map<string, string>>"""
 # That provider's names for image sizes, largest first.
 IMAGE_SIZES = ("extraLarge", "large", "medium", "small", "thumbnail", "smallThumbnail")
 
-SHELF_RESULTS = """struct<docs: array<struct<
-    key: string, title: string, author_name: array<string>, cover_i: variant, isbn: array<string>>>>"""
+SHELF_DOC = "key: string, title: string, author_name: array<string>, cover_i: variant, isbn: array<string>"
 SHELF_HITS = 5
 SHELF_SITE = "https://shelf.example"
 SHELF_COVERS = "https://covers.shelf.example/b/"
 
+# The providers' members have different names, so one schema reads them all.
+RESULTS = f"struct<items: array<struct<{PORTAL_ITEM}, {VOLUMES_ITEM}>>, docs: array<struct<{SHELF_DOC}>>>"
+
 
 def _hit(**fields: Column) -> Column:
     """A struct of all ``HIT_FIELDS``, in which those that are empty or not given are null."""
@@ -41,7 +42,7 @@ def _hit(**fields: Column) -> Column:
     return F.struct(*(non_empty(fields.get(name, absent)).alias(name) for name in HIT_FIELDS))
 
 
-def _portal_hits(page: Column) -> Column:
+def _portal_hits(results: Column) -> Column:
     def hit(item: Column) -> Column:
         parts = F.array_remove(F.transform(F.split(item["abstract"], "/"), strip), "")
         return _hit(
@@ -51,11 +52,10 @@ def _portal_hits(page: Column) -> Column:
             detail_url=item["url"],
         )
 
-    results = embedded_json(page, PORTAL_VARIABLE, PORTAL_RESULTS)
     return F.transform(F.slice(results["items"], 1, PORTAL_HITS), hit)
 
 
-def _volumes_hits(payload: Column) -> Column:
+def _volumes_hits(results: Column) -> Column:
     def hit(info: Column) -> Column:
         images = (non_empty(F.try_element_at(info["imageLinks"], F.lit(size))) for size in IMAGE_SIZES)
         return _hit(
@@ -65,10 +65,10 @@ def _volumes_hits(payload: Column) -> Column:
             cover_url=secure_url(F.coalesce(*images)),
         )
 
-    return F.transform(parse_json(payload, VOLUMES_RESULTS)["items"]["volumeInfo"], hit)
+    return F.transform(results["items"]["volumeInfo"], hit)
 
 
-def _shelf_hits(payload: Column) -> Column:
+def _shelf_hits(results: Column) -> Column:
     def hit(doc: Column) -> Column:
         by_id = F.concat(F.lit("id/"), F.nullifzero(as_integer(doc["cover_i"])))
         by_isbn = F.concat(F.lit("isbn/"), encode_component(non_empty(F.get(doc["isbn"], 0))))
@@ -80,10 +80,10 @@ def _shelf_hits(payload: Column) -> Column:
             detail_url=F.when(doc["key"].startswith("/works/"), work_url),
         )
 
-    return F.transform(F.slice(parse_json(payload, SHELF_RESULTS)["docs"], 1, SHELF_HITS), hit)
+    return F.transform(F.slice(results["docs"], 1, SHELF_HITS), hit)
 
 
-# How each provider's payload gives its hits, in order of trust. Its searches have the kind <name>_search.
+# How each provider's results give its hits, in order of trust. Its searches have the kind <name>_search.
 PROVIDERS: dict[str, Callable[[Column], Column]] = {
     "portal": _portal_hits,
     "volumes": _volumes_hits,
@@ -99,19 +99,19 @@ def searches_of(responses: DataFrame, *providers: str) -> DataFrame:
 
 def provider_candidates(responses: DataFrame, *providers: str) -> DataFrame:
     """One row per hit of these providers' searches, with ``hit_no`` and the hit's fields, from one scan."""
-    by_source = (F.when(F.col("source") == name, PROVIDERS[name](F.col("payload"))) for name in providers)
-    hits = explode_numbered(searches_of(responses, *providers), F.coalesce(*by_source), "hit_no", "hit")
-    return hits.select("*", "hit.*").drop("payload", "hit")
-
-
-def work_description(payload: ColumnOrName) -> Column:
-    """The description in one of the shelf's work records, where it is a string or an object with a value."""
+    in_page = F.when(F.col("source") == "portal", embedded_json("payload", PORTAL_VARIABLE))
+    parsed = parse_documents(searches_of(responses, *providers), RESULTS, in_page.otherwise(F.col("payload")))
+    by_source = (F.when(F.col("source") == name, PROVIDERS[name](F.col("document"))) for name in providers)
+    hits = explode_numbered(parsed, F.coalesce(*by_source), "hit_no", "hit")
+    return hits.select("*", "hit.*").drop("payload", "is_json", "document", "hit")
 
-    def text(work: Column) -> Column:
-        paths = ("$.description", "$.description.value")
-        return F.coalesce(*(as_type(work, "string", path) for path in paths))
 
-    return non_empty(F.get(F.transform(try_parse(payload, "variant"), text), 0))
+def with_work_description(responses: DataFrame) -> DataFrame:
+    """Add ``work_description``. In the shelf's work records it is a string or an object with a value."""
+    work = F.when(F.col("response_kind") == "shelf_work", F.col("payload"))
+    text = F.coalesce(*(as_type("document.description", "string", path) for path in ("$", "$.value")))
+    parsed = parse_documents(responses, "struct<description: variant>", work)
+    return parsed.select(*responses.columns, non_empty(text).alias("work_description"))
 
 
 def portal_search_hits(spark: SparkSession, source: Folders) -> DataFrame:
@@ -123,8 +123,8 @@ def portal_search_hits(spark: SparkSession, source: Folders) -> DataFrame:
 def provider_hits(spark: SparkSession, source: Folders) -> DataFrame:
     """The results of the two JSON providers in one shape; the shelf's descriptions come from its works."""
     responses = read_responses(spark, source)
-    works = of_kind(responses, "shelf_work").select(
-        "response_id", F.col("url").alias("detail_url"), work_description("payload").alias("detail")
+    works = with_work_description(of_kind(responses, "shelf_work")).select(
+        "response_id", F.col("url").alias("detail_url"), F.col("work_description").alias("detail")
     )
     details = newest(works, ["detail_url"]).drop("response_id")
     hits = lookup(provider_candidates(responses, "volumes", "shelf"), details, ["detail_url"])

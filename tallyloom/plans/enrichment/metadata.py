@@ -4,16 +4,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.text import strip
-from tallyloom.operators.columns import compute_once
 from tallyloom.operators.enrich import best_candidate, matching_candidates, merge_sources, with_sought_keys
 from tallyloom.operators.joins import lookup
 from tallyloom.operators.ordering import collect_in_order
+from tallyloom.operators.skew import broadcast_if_small
 from tallyloom.plans.catalog.matching import find_in_catalog
 from tallyloom.plans.catalog.requests import FETCHABLE_FIELDS
 from tallyloom.plans.enrichment.covers import asset_manifest
-from tallyloom.plans.enrichment.hits import PROVIDERS, provider_candidates, searches_of, work_description
+from tallyloom.plans.enrichment.hits import PROVIDERS, provider_candidates, searches_of, with_work_description
 from tallyloom.plans.enrichment.pages import intro_markup, sharing_text, snippet
-from tallyloom.plans.enrichment.responses import SOUGHT, newest, of_kind, read_responses
+from tallyloom.plans.enrichment.responses import SOUGHT, of_kind, read_responses
 from tallyloom.session import materialize
 from tallyloom.sources.tables import Folders, read_table
 
@@ -25,17 +25,22 @@ def _by_book(responses: DataFrame) -> DataFrame:
     return responses.withColumnsRenamed(dict(zip(SOUGHT, BOOK, strict=True)))
 
 
-def _details(responses: DataFrame) -> DataFrame:
-    """The clean description, as ``detail``, in the newest page or work record at each ``detail_url``."""
-    is_page = F.col("response_kind") == "portal_page"
-    markup = F.when(is_page, intro_markup("payload")).otherwise(work_description("payload"))
-    details = of_kind(responses, "portal_page", "shelf_work").select(
-        "response_id",
-        F.when(is_page, "portal").otherwise("shelf").alias("source"),
-        F.col("url").alias("detail_url"),
-        F.coalesce(snippet(markup), F.when(is_page, sharing_text("payload"))).alias("detail"),
+def _details(responses: DataFrame, hits: DataFrame) -> DataFrame:
+    """The clean description, as ``detail``, in the newest page or work record that each hit links to.
+
+    The responses that count are picked without their payloads, and only those are parsed.
+    """
+    is_page, link = F.col("response_kind") == "portal_page", ["source", "detail_url"]
+    fetched = of_kind(responses, "portal_page", "shelf_work").withColumns(
+        {"source": F.when(is_page, "portal").otherwise("shelf"), "detail_url": F.col("url")}
+    )
+    latest = fetched.groupBy(*link).agg(F.max("response_id").alias("response_id"))
+    needed = latest.join(hits.select(*link).distinct(), link).select("response_id")
+    details = with_work_description(fetched.join(broadcast_if_small(needed), "response_id", "left_semi"))
+    markup = F.when(is_page, intro_markup("payload")).otherwise(F.col("work_description"))
+    return details.select(
+        *link, F.coalesce(snippet(markup), F.when(is_page, sharing_text("payload"))).alias("detail")
     )
-    return newest(details, ["source", "detail_url"]).drop("response_id")
 
 
 def best_matches(searches: DataFrame, responses: DataFrame) -> DataFrame:
@@ -46,9 +51,9 @@ def best_matches(searches: DataFrame, responses: DataFrame) -> DataFrame:
     is_portal = F.col("source") == "portal"
     hits = provider_candidates(with_sought_keys(searches, *SOUGHT), *PROVIDERS)
     matching = matching_candidates(hits.where(~is_portal | F.isnotnull("cover_url")))
-    cleaned = compute_once(matching, "description", snippet("description"))
+    cleaned = materialize(matching.withColumn("description", snippet("description")))
     trusted_detail = F.when(~is_portal | (F.col("confidence") != "low"), F.col("detail"))
-    described = lookup(cleaned, _details(responses), ["source", "detail_url"]).withColumn(
+    described = lookup(cleaned, _details(responses, cleaned), ["source", "detail_url"]).withColumn(
         "description", F.coalesce("description", trusted_detail)
     )
     return best_candidate(described, ["response_id"], "hit_no", FETCHABLE_FIELDS)

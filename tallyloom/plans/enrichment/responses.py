@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.functions.json_values import allow_repeated_keys
 from tallyloom.functions.text import strip
 from tallyloom.operators.ordering import latest_n
 from tallyloom.operators.skew import spread
@@ -17,7 +16,6 @@ SOUGHT = ("query_title", "query_author")
 
 def read_responses(spark: SparkSession, source: Folders) -> DataFrame:
     """The successful responses; error pages and timeouts never count."""
-    allow_repeated_keys(spark)
     responses = spread(read_table(spark, source, "fetched_responses"), "response_id")
     return responses.where(F.col("http_status") == 200)
 

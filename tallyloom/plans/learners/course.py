@@ -13,5 +13,5 @@ SAVED_MODULE = "struct<slug: string, title: string>"
 def read_module_titles(spark: SparkSession, source: Folders) -> DataFrame:
     """The ``title`` of each module ``slug``, as first listed in the saved module files."""
     entries = json_array_scan(read_saved_files(spark, source, "modules"), SAVED_MODULE)
-    modules = entries.select("file_id", "entry_no", "entry.*").dropna()
-    return first_n(modules, ["slug"], ["file_id", "entry_no"]).select("slug", "title")
+    modules = entries.select("save_no", "file_id", "entry_no", "entry.*").dropna()
+    return first_n(modules, ["slug"], ["save_no", "file_id", "entry_no"]).select("slug", "title")

@@ -73,6 +73,7 @@ def summarise_states(states: DataFrame) -> DataFrame:
     return states.select(
         "file_id",
         "site_id",
+        "save_no",
         F.coalesce("problem", F.lit("imported")).alias("status"),
         *(F.when(F.isnull("problem"), measure).alias(name) for name, measure in measures.items()),
     )
@@ -125,11 +126,11 @@ def state_tables(states: DataFrame) -> dict[str, DataFrame]:
 
 def learner_state_import(spark: SparkSession, source: Folders) -> DataFrame:
     """Every exported state as ``imported``, with what it holds, or as ``malformed`` or ``wrong_version``."""
-    return summarise_states(read_states(spark, source))
+    return summarise_states(read_states(spark, source)).drop("save_no")
 
 
 def _quarantine(table: StoredTable, states: DataFrame) -> None:
-    rejected = states.where(F.isnotnull("problem")).select("site_id", "file_id", "problem", "payload")
+    rejected = states.select("site_id", "file_id", "save_no", "problem", "payload").dropna(subset="problem")
     unseen = unmatched(rejected, table.read_or_empty(rejected.schema), ["site_id", "file_id"])
     if not (table.exists() and unseen.isEmpty()):
         table.append(unseen)
@@ -137,11 +138,11 @@ def _quarantine(table: StoredTable, states: DataFrame) -> None:
 
 def _newer_than_stored(index: StoredTable, states: DataFrame) -> DataFrame:
     """Each site's newest usable export, unless its stored state came from that file or a later one."""
-    stored = index.read_or_empty("site_id bigint, file_id bigint")
+    stored = index.read_or_empty("site_id bigint, save_no bigint")
     return (
-        latest_n(usable(states).drop("payload"), ["site_id"], ["file_id"])
-        .join(stored.select("site_id", F.col("file_id").alias("stored_id")), "site_id", "left")
-        .where(F.isnull("stored_id") | (F.col("file_id") > F.col("stored_id")))
+        latest_n(usable(states).drop("payload"), ["site_id"], ["save_no", "file_id"])
+        .join(stored.select("site_id", F.col("save_no").alias("stored_no")), "site_id", "left")
+        .where(F.isnull("stored_no") | (F.col("save_no") > F.col("stored_no")))
     )
 
 

@@ -26,7 +26,7 @@ def is_whole_book(entry: Column) -> Column:
 
 def newest_per_site(spark: SparkSession, source: Folders, kind: str) -> DataFrame:
     """The last file of a kind that each site saved."""
-    return latest_n(read_saved_files(spark, source, kind), ["site_id"], ["file_id"])
+    return latest_n(read_saved_files(spark, source, kind), ["site_id"], ["save_no", "file_id"])
 
 
 def scan_book_lists(files: DataFrame) -> DataFrame:

@@ -39,7 +39,7 @@ def user_votes_flatten(spark: SparkSession, source: Folders) -> DataFrame:
     return flatten_user_votes(read_saved_files(spark, source, "user_votes")).drop("site_id")
 
 
-def count_orphans(vote_files: DataFrame, book_lists: DataFrame) -> DataFrame:
+def count_orphans(vote_files: DataFrame, book_lists: DataFrame, clamp: bool = True) -> DataFrame:
     """Each user's ``counted`` votes and ``orphans``, given one file of each kind per site."""
     catalogs = materialize(
         parse_documents(book_lists, "array<struct<id: string>>")
@@ -54,18 +54,19 @@ def count_orphans(vote_files: DataFrame, book_lists: DataFrame) -> DataFrame:
         .agg(
             F.count_if("is_listed").cast("int").alias("counted"),
             F.count_if(~F.col("is_listed")).cast("int").alias("orphans"),
-            quota_left(F.count("*"), QUOTA).alias("votes_left"),
+            quota_left(F.count("*"), QUOTA, clamp).alias("votes_left"),
         )
     )
 
 
-def orphan_vote_audit(spark: SparkSession, source: Folders) -> DataFrame:
+def orphan_vote_audit(spark: SparkSession, source: Folders, clamp: bool = True) -> DataFrame:
     """Each site's voters with their votes for listed and for vanished books; both kinds use up quota.
 
-    Only a site's newest files count, and a site whose catalog is unreadable is left out.
+    Only a site's newest files count, and a site whose catalog is unreadable is left out. Without ``clamp``,
+    a voter who is over the quota has a negative number of votes left.
     """
     vote_files = newest_per_site(spark, source, "user_votes")
-    return count_orphans(vote_files, newest_per_site(spark, source, "book_list"))
+    return count_orphans(vote_files, newest_per_site(spark, source, "book_list"), clamp)
 
 
 def parse_archives(files: DataFrame) -> DataFrame:

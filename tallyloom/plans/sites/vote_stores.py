@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions import none_null
 from tallyloom.functions.categories import derive_tier
 from tallyloom.functions.json_values import as_integer, as_type, as_whole_number, is_unset
+from tallyloom.operators.joins import unmatched
 from tallyloom.plans.sites.catalog_files import SAVED_BOOK, is_whole_book, newest_per_site
 from tallyloom.session import materialize
 from tallyloom.sources.json_documents import parse_documents
@@ -101,7 +102,8 @@ def run_vote_store_startup(spark: SparkSession, source: Folders, output: str) ->
     """Store each good site's document, in the current layout, in ``vote_stores`` and list the ``bad_sites``.
 
     The files are those in the folders ``book_list`` and ``vote_store``, or else the saved files of those
-    kinds; they are only read. A run that would store the same documents again writes nothing.
+    kinds; they are only read. Only the stores that have changed are written, so a site that turns bad or
+    sends no files keeps the store that it had.
     """
     sites = materialize(_started_sites(spark, source))
     is_bad = F.col("status").isin(*BAD_STATUSES)
@@ -110,7 +112,11 @@ def run_vote_store_startup(spark: SparkSession, source: Folders, output: str) ->
     documents = sites.where(~is_bad).select("site_id", F.to_json(store).alias("payload"))
     bad_sites = sites.where(is_bad).select("site_id", "status")
     StoredTable(spark, output, "bad_sites").replace_if_changed(bad_sites)
-    return {"stores_changed": StoredTable(spark, output, "vote_stores").replace_if_changed(documents)}
+    stores = StoredTable(spark, output, "vote_stores")
+    changed = materialize(unmatched(documents, stores.read_or_empty(documents.schema), documents.columns))
+    if stores_changed := not (stores.exists() and changed.isEmpty()):
+        stores.upsert(changed, ["site_id"])
+    return {"stores_changed": stores_changed}
 
 
 def _mention(book_id: Column, stored: Column, logged: int) -> Column:

@@ -1,6 +1,6 @@
 """The few file operations that DataFrames do not offer, on any file system that Spark can read."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -32,6 +32,14 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
+def listed_by(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of every file listed for a scan, empty ones too. The list stays in the JVM."""
+    spark = scan.sparkSession
+    names = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(names, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).toDF("uri")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The whole of a small UTF-8 file."""
     file_system, location = _locate(spark, path)

@@ -6,20 +6,42 @@ The functions that read take the text from the column ``payload``, and a schema
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, DataType
 
+from tallyloom.functions import ColumnOrName, as_column
 from tallyloom.functions.categories import first_failure
-from tallyloom.functions.json_values import allow_repeated_keys, as_number, try_parse
+from tallyloom.functions.json_values import as_number, try_parse
 from tallyloom.operators.columns import compute_once, explode_numbered
 from tallyloom.operators.ordering import gather
+from tallyloom.session import constant_table
+from tallyloom.tasks.strict_json import read_texts
 
 
-def parse_documents(df: DataFrame, schema: str) -> DataFrame:
-    """Add ``is_json``, and ``document``, which is null unless the payload is JSON of the declared shape."""
-    allow_repeated_keys(df.sparkSession)
-    parsed = compute_once(df, "document", try_parse("payload", schema))
-    return parsed.withColumns({"is_json": F.size("document") > 0, "document": F.get("document", 0)})
+def _parse_without_limits(text: Column, schema: str) -> Column:
+    result = ArrayType(DataType.fromDDL(schema))
+    arrow_type = to_arrow_type(result)
+
+    @F.arrow_udf(result)
+    def reread_json(texts: pa.Array) -> pa.Array:
+        return read_texts(texts, result.elementType, arrow_type)
+
+    return reread_json(text)
+
+
+def parse_documents(df: DataFrame, schema: str, text: ColumnOrName = "payload") -> DataFrame:
+    """Add ``is_json``, and ``document``, which is null unless the text is JSON of the declared shape.
+
+    Spark's parser does not tell its own limits from an error in the text. What it turns down, and only that,
+    is read again in Python, where length and depth are unlimited and the last of a repeated key counts.
+    """
+    first_try, is_read = compute_once(df, "document", try_parse(text, schema)), F.size("document") > 0
+    second_try = _parse_without_limits(F.when(~is_read, as_column(text)), schema)
+    parsed = compute_once(first_try, "document", F.when(is_read, F.col("document")).otherwise(second_try))
+    return parsed.withColumns({"is_json": is_read, "document": F.get("document", 0)})
 
 
 def json_array_scan(df: DataFrame, entry_schema: str, keep_problems: bool = False) -> DataFrame:
@@ -79,18 +101,32 @@ def nested_json(
     )
 
 
-def metrics_bundle(
-    overview: DataFrame, sections: Mapping[str, DataFrame], max_rows: int = 10_000
-) -> DataFrame:
-    """One JSON ``document`` with the single row of ``overview`` and an array for each small section.
+def _as_json(value: Column) -> Column:
+    return F.to_json(value, {"ignoreNullFields": "false"})
+
+
+def metrics_bundle(overview: DataFrame, sections: Mapping[str, DataFrame]) -> DataFrame:
+    """One JSON ``document`` with the single row of ``overview`` and an array of each section's sorted rows.
+
+    The document is one value. Where it could outgrow a task's memory, write its ``bundle_lines`` instead.
+    """
+    rows = F.sort_array(F.collect_list(F.struct("*")))
+    arrays = (section.agg(rows).scalar().alias(name) for name, section in sections.items())
+    return overview.select(_as_json(F.struct(F.struct("*").alias("overview"), *arrays)).alias("document"))
+
+
+def bundle_lines(overview: DataFrame, sections: Mapping[str, DataFrame]) -> DataFrame:
+    """The document of ``metrics_bundle`` with a ``line`` for each row, in order, to be written as one file.
 
-    A section's rows are sorted by its columns. One with over ``max_rows`` rows does not belong in a
-    dashboard and is an error, rather than being cut short.
+    The sort and the write spill and stream, so a section may have any number of rows.
     """
-    members = [F.struct("*").alias("overview")]
-    for name, section in sections.items():
-        rows = F.sort_array(F.collect_list(F.struct("*")))
-        too_long = F.raise_error(f"Section {name} has over {max_rows} rows")
-        checked = section.limit(max_rows + 1).agg(F.when(F.count("*") > max_rows, too_long).otherwise(rows))
-        members.append(checked.scalar().alias(name))
-    return overview.select(F.to_json(F.struct(*members), {"ignoreNullFields": "false"}).alias("document"))
+    openings = [f',"{name}":[' for name in sections]
+    closings = ["", *("]" for _ in sections)]
+    framing = ['{"overview":', *map(str.__add__, closings, [*openings, "}"])]
+    numbered = ((2 * number, line) for number, line in enumerate(framing))
+    lines = constant_table(overview.sparkSession, numbered, "part int, line string")
+    for number, rows in enumerate([overview, *sections.values()]):
+        own = rows.select(F.lit(2 * number + 1), _as_json(F.struct("*")), F.struct("*"))
+        lines = lines.unionByName(own.toDF("part", "line", f"row_{number}"), allowMissingColumns=True)
+    continues = F.lag("part").over(Window.orderBy(*lines.drop("line").columns)) == F.col("part")
+    return lines.select(F.concat_ws("", F.when(continues, ","), "line").alias("line"))

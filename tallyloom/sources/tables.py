@@ -6,8 +6,7 @@ an earlier job's output folder before the landing folder thus chains the two job
 
 from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.text import or_empty, regex_feature
@@ -21,6 +20,8 @@ from tallyloom.sources.stored import StoredTable
 
 Folders = str | Sequence[str]
 
+PLAIN_NUMBER = "(0|[1-9][0-9]{0,17})"
+
 
 def folder_list(folders: Folders) -> list[str]:
     """One folder or several, as a list."""
@@ -63,39 +64,46 @@ def read_requests(
 
 
 def read_saved_files(spark: SparkSession, folders: Folders, kind: str) -> DataFrame:
-    """The saved documents of one kind, as ``file_id``, ``site_id``, ``saved_at`` and ``payload``.
+    """The saved documents of a kind: ``file_id``, ``site_id``, ``saved_at``, ``payload`` and ``save_no``.
 
-    They are whole files in a subfolder named after the kind or, failing that, rows of ``stored_files``.
+    They are whole files in a subfolder named after the kind or, failing that, rows of ``stored_files``. The
+    id is unique, and of a site's files that with the greatest ``save_no`` is the newest.
     """
     for folder in folder_list(folders):
         if files.is_folder(spark, path := f"{folder}/{kind}"):
-            return read_documents(spark, path)
+            return read_documents(spark, path, "csv" if kind.endswith("csv") else "json")
     saved = read_table(spark, folders, "stored_files").where(F.col("file_kind") == kind)
-    return spread(saved, "file_id").drop("file_kind")
+    return spread(saved, "file_id").drop("file_kind").withColumn("save_no", F.col("file_id"))
+
+
+def _id_of(name: Column, suffix: str = "") -> Column:
+    """The number that a name spells before the suffix. Any other name gets a hash beyond all such numbers."""
+    hashed = F.shiftrightunsigned(F.xxhash64(name), 2) + 2**62
+    return F.coalesce(regex_feature(name, rf"\A{PLAIN_NUMBER}\Q{suffix}\E\z").cast("bigint"), hashed)
 
 
-def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+def read_documents(spark: SparkSession, folder: str, extension: str = "json") -> DataFrame:
     """Read each file in ``folder`` or in ``folder/<site>`` whole, as one saved document.
 
-    A file or site whose name is a number has that id; any other name gets a stable hash. A file outside
-    the site folders is a site of its own. Number the files of a site that saves several, because the
-    greatest id counts as the newest.
+    A file's id comes from its whole path in the folder, and a site's from its name. A file outside the site
+    folders is a site of its own. Files that are named by a number are saved in that order, and others in the
+    order of their modification times.
     """
-    contents = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    contents = scan.select(F.col("_metadata.file_path").alias("uri"), "modificationTime", "content")
+    depth = files.uri(spark, folder).split(":", 1)[1].strip("/").count("/") + 1
+    name = regex_feature("uri", rf"\A[^:]+:/+(?:[^/]+/){{{depth}}}(.+)")
     # The scan skips files of no bytes, but an empty document is a fault that must be reported.
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(contents.inputFiles(), pa.string())}))
-    contents = contents.select(F.col("_metadata.file_path").alias("uri"), "modificationTime", "content")
-    relative = regex_feature("uri", rf".*/\Q{folder.rstrip('/').rpartition('/')[2]}\E/(.+)")
-    names = listed.select(relative.alias("name"))
-    documents = names.join(contents.withColumn("name", relative), "name", "left")
+    empty = files.listed_by(scan).select(name.alias("name")).subtract(contents.select(name))
+    documents = contents.withColumn("name", name).unionByName(empty, allowMissingColumns=True)
 
-    site = regex_feature("name", "^([^/]+)/")
+    site, modified = regex_feature("name", "^([^/]+)/"), F.unix_micros("modificationTime")
+    file_id = _id_of(F.col("name"), f".{extension}")
     file_number = regex_feature("name", r"(?:^|/)([0-9]+)(?:\.[^/]*)?$").try_cast("bigint")
-    file_id = F.coalesce(file_number, F.shiftrightunsigned(F.xxhash64("name"), 1))
-    site_id = F.coalesce(site.try_cast("bigint"), F.shiftrightunsigned(F.xxhash64(site), 1))
     return documents.select(
         file_id.alias("file_id"),
-        F.when(site.isNull(), file_id).otherwise(site_id).alias("site_id"),
-        from_micros(F.unix_micros("modificationTime")).alias("saved_at"),
+        F.when(site.isNull(), file_id).otherwise(_id_of(site)).alias("site_id"),
+        from_micros(modified).alias("saved_at"),
         or_empty(F.make_valid_utf8(F.col("content").cast("string"))).alias("payload"),
+        F.coalesce(file_number, modified, F.lit(0)).alias("save_no"),
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions import categories, json_values, markup, matching, numbers, text, times, urls
 from tallyloom.functions.categories import Bins
+from tallyloom.sources import json_documents
 from tallyloom.sources.json_documents import parse_documents
 from tests.helpers import START
 
@@ -147,11 +148,20 @@ def test_match_keys(check):
     check(matching.author_keys, {"Ann Lee & B、王五 等": ["annlee", "王五"], "A\nB／C": ["abc"], "": []})
 
 
-def _parsed(df):
-    return parse_documents(df.toDF("id", "payload"), "variant").withColumn("value", F.col("document"))
+def _parsed(df, schema: str = "variant"):
+    return parse_documents(df.toDF("id", "payload"), schema).withColumn("value", F.col("document"))
 
 
-def test_only_one_strict_json_value_parses(check):
+@pytest.fixture(params=["both parsers", "the second alone"])
+def either_parser(request, monkeypatch):
+    """Runs a test again with Spark's parser turning down every text, so that both must type values alike."""
+    if request.param == "the second alone":
+        monkeypatch.setattr(
+            json_documents, "try_parse", lambda _, schema: json_values.try_parse(F.lit(""), schema)
+        )
+
+
+def test_only_one_strict_json_value_parses(check, either_parser):
     # These broken documents are made up for the test.
     surplus = ['{"a":1} x', "[1][2]", "1,2", "1]", '1,"x"]']
     broken = [*surplus, "", " ", "[1,]", "{'a':1}", "[1", "NaN", "01", '"a\tb"']
@@ -159,17 +169,21 @@ def test_only_one_strict_json_value_parses(check):
     check(F.to_json, valid | dict.fromkeys([*broken, None]), prepare=_parsed)
 
 
-def test_json_accessors_are_strict_about_types(check):
+def test_json_accessors_are_strict_about_types(check, either_parser):
     check(json_values.as_string, {'"7"': "7", "7": None, "null": None, '["a"]': None}, prepare=_parsed)
     not_integers = dict.fromkeys(["7.0", '"7"', str(2**63), "true"])
     check(json_values.as_integer, {"-7": -7} | not_integers, prepare=_parsed)
     whole = {"7.0": 7, "7e2": 700, "7.5": None, str(2**53 + 1): 2**53 + 1}
     check(json_values.as_whole_number, whole, prepare=_parsed)
     unset = {"{}": True, '{"a":null}': True, '{"a":""}': False, '{"A":1}': True}
-    check(lambda value: json_values.is_unset(json_values.parse_json(value, "struct<a: variant>")["a"]), unset)
+    check(
+        lambda value: json_values.is_unset(value["a"]), unset, prepare=lambda df: _parsed(
+            df, "struct<a: variant>"
+        )
+    )
 
 
-def test_a_mistyped_member_leaves_its_neighbours_alone(check):
+def test_a_mistyped_member_leaves_its_neighbours_alone(check, either_parser):
     schema = "array<struct<id: string, tags: array<string>, links: map<string, string>>>"
     cases = {
         '[{"id": 7, "tags": ["a", 1, {}], "links": {"k": "v", "n": 0}}, 3]': [
@@ -179,4 +193,4 @@ def test_a_mistyped_member_leaves_its_neighbours_alone(check):
         '[{"id": "中", "ID": "other", "tags": "a", "links": []}]': [("中", None, None)],
         '{"id": "not in an array"}': None,
     }
-    check(lambda value: json_values.parse_json(value, schema), cases)
+    check(lambda value: value, cases, prepare=lambda df: _parsed(df, schema))

@@ -59,9 +59,9 @@ def test_import_keeps_each_sites_newest_state(spark, source, output):
     for site, number, state in [(1, 10, STATE), (1, 11, {"version": "1"}), (2, 12, STATE), (3, 13, [STATE])]:
         export(site, number, state)
     learners.run_learner_state_import(spark, source, output)
-    rejected = stored(spark, output, "state_quarantine", "file_id problem")
+    rejected = stored(spark, output, "state_quarantine", "save_no problem")
     assert rejected == [(11, "wrong_version"), (13, "malformed")]
-    imported = stored(spark, output, "learner_states", "file_id modules_done bias_hits")
+    imported = stored(spark, output, "learner_states", "save_no modules_done bias_hits")
     assert imported == [(10, 3, 2), (12, 3, 2)]
     history = stored(spark, output, "learner_tool_history", "site_id params")
     assert history == [(1, '{"sides":6}'), (2, '{"sides":6}')]

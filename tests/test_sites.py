@@ -125,3 +125,40 @@ def test_token_retention_at_its_limits(spark, source):
     write_tables(source, stored_files=saved("reset_tokens", [token for token, _ in tokens]))
     kept = [(number,) for number, (_, is_kept) in enumerate(tokens, start=1) if is_kept]
     assert rows(sites.reset_token_prune(spark, source), "entry_no") == kept
+
+
+def test_valid_json_is_read_however_long_or_deep(spark, source):
+    def with_member(text: str) -> str:
+        return f'[{json.dumps(book("a"))[:-1]}, {text}}}]'
+
+    long = [f'"note": "{"x" * 20_000_001}"', f'"{"k" * 50_001}": 1', f'"count": {"9" * 5_000}']
+    deep = [f'"nest": {"[" * depth}"]"{"]" * depth}' for depth in (1_100, 50_000)]
+    broken = [deep[1][:-1], deep[1].replace('"]"', "NaN"), deep[1].replace('"]"', "1[]"), long[1] + ","]
+    write_tables(source, stored_files=saved("book_list", *map(with_member, long + deep + broken)))
+    found = rows(sites.book_file_scan(spark, source), "file_id book_id problem")
+    assert [row[1:] for row in found] == [("a", None)] * 5 + [(None, "malformed")] * 4
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+
+
+def test_a_store_beyond_the_parsers_limits_keeps_its_counters(spark, source):
+    vote = f'{{"bookId": "a", "votedAt": "then", "note": {"[" * 1_100}{"]" * 1_100}}}'
+    store = f'{{"bookVotes": {{"a": 2.0, "{"k" * 50_001}": 3}}, "userVotes": {{"u": [{vote}]}}}}'
+    write_tables(source, stored_files=saved("book_list", []) + saved("vote_store", store, first_id=2))
+    assert rows(sites.vote_store_startup(spark, source), "status votes") == [("current", 2), ("current", 3)]
+
+
+def test_sites_may_number_their_files_alike_and_a_bad_one_keeps_its_store(spark, source, output):
+    def save(name: str, text: str) -> None:
+        Path(source, "book_list", name).parent.mkdir(parents=True, exist_ok=True)
+        Path(source, "book_list", name).write_text(text)
+
+    for name, book_id in {"1/1.json": "a", "2/1.json": "old", "2/9.json": "older", "2/10.json": "b"}.items():
+        save(name, json.dumps([book(book_id)]))
+    Path(source, "vote_store").mkdir()
+    assert len(set(rows(sites.book_file_scan(spark, source), "file_id entry_no"))) == 4
+    sites.run_vote_store_startup(spark, source, output)
+    save("1/2.json", '[{"id": "a", "ti')
+    assert sites.run_vote_store_startup(spark, [output, source], output) == {"stores_changed": False}
+    assert stored(spark, output, "bad_sites") == [(1, "bad_books")]
+    counters = [json.loads(payload)["bookVotes"] for _, payload in stored(spark, output, "vote_stores")]
+    assert counters == [{"a": 0}, {"b": 0}]

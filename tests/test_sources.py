@@ -1,5 +1,6 @@
 """Reading tables, CSV and documents, and storing outputs."""
 
+import json
 import os
 from datetime import UTC
 from pathlib import Path
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyloom.session import materialize, shared_folder
 from tallyloom.sources import stored as stored_module
 from tallyloom.sources.csv_files import csv_records, csv_scan
-from tallyloom.sources.json_documents import metrics_bundle
+from tallyloom.sources.json_documents import bundle_lines, metrics_bundle
 from tallyloom.sources.stored import StoredTable, publish
 from tallyloom.sources.tables import read_saved_files, read_table
 from tests.helpers import START, books, files_under, rows, settings, write_tables
@@ -68,9 +69,11 @@ def test_documents_in_a_folder(spark, source):
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_text(text, encoding="utf-8")
         os.utime(path, (START.replace(tzinfo=UTC).timestamp(),) * 2)
-    *numbered, named = rows(read_saved_files(spark, source, "book_list"))
+    found = rows(read_saved_files(spark, source, "book_list"), "save_no site_id saved_at payload file_id")
+    *numbered, named = (row[:-1] for row in found)
     assert numbered == [(12, 7, START, "[1]"), (13, 7, None, ""), (40, 40, START, "[\n2]")]
     assert named[3] == '["中"]'
+    assert len({row[-1] for row in found}) == len(contents)
 
 
 def test_the_first_folder_with_a_table_wins(spark, source, output):
@@ -134,12 +137,18 @@ def test_an_unchanged_table_is_not_written_again(spark, output):
     assert table.replace_if_changed(spark.range(3).union(spark.range(1)))
 
 
-def test_a_bundle_refuses_a_section_that_is_too_long(spark):
-    assert rows(metrics_bundle(spark.range(1), {"few": spark.range(2)}, max_rows=2)) == [
-        ('{"overview":{"id":0},"few":[{"id":0},{"id":1}]}',)
-    ]
-    with pytest.raises(Exception, match="over 2 rows"):
-        metrics_bundle(spark.range(1), {"many": spark.range(3)}, max_rows=2).collect()
+def test_a_bundle_and_its_lines_hold_every_row_in_order(spark):
+    sections = {"none": spark.range(0), "many": spark.range(10_001).repartition(3), "one": spark.range(1)}
+    expected = {
+        "overview": {"id": 0},
+        "none": [],
+        "many": [{"id": n} for n in range(10_001)],
+        "one": [{"id": 0}],
+    }
+    assert json.loads(metrics_bundle(spark.range(1), sections).first().document) == expected
+    assert json.loads(
+        "".join(line for (line,) in bundle_lines(spark.range(1), sections).collect())
+    ) == expected
 
 
 def test_lineage_is_cut_in_the_configured_folder(spark):
