@@ -6,13 +6,12 @@ Votes are settled against the catalog as it was, so a deletion never revives an
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.operators.joins import referential_check, unmatched
-from tallyloom.operators.maintain import cascade_delete
+from tallyloom.operators.intervals import NEVER
+from tallyloom.operators.joins import matched, referential_check, unmatched
 from tallyloom.operators.ranking import quota_left
-from tallyloom.plans.votes.ballots import QUOTA, Election, vote_tables
-from tallyloom.plans.votes.closing import still_live
+from tallyloom.plans.votes.ballots import QUOTA, Election
+from tallyloom.plans.votes.store import VoteStore, is_accepted
 from tallyloom.session import materialize
-from tallyloom.sources.stored import StoredTable, publish
 from tallyloom.sources.tables import Folders, read_requests
 
 
@@ -31,27 +30,41 @@ def quota_refunds(votes: DataFrame, deletions: DataFrame, quota: int = QUOTA) ->
     )
 
 
-def book_delete_cascade(spark: SparkSession, source: Folders, quota: int = QUOTA) -> DataFrame:
-    """What the requested deletions do to each voter: votes removed, votes kept and quota left."""
+def book_delete_cascade(
+    spark: SparkSession, source: Folders, quota: int = QUOTA, cascade: bool = True
+) -> DataFrame:
+    """What the requested deletions do to each voter: votes removed, votes kept and quota left.
+
+    Without ``cascade`` the votes stay as orphans, and still use quota.
+    """
     votes = Election.read(spark, source, quota).accepted_votes()
-    return quota_refunds(votes, _delete_requests(spark, source), quota)
+    return quota_refunds(votes, _delete_requests(spark, source).where(F.lit(cascade)), quota)
 
 
-def run_book_delete_cascade(spark: SparkSession, source: Folders, output: str, quota: int = QUOTA) -> None:
-    """Store ``vote_log``, ``vote_counters``, any ``vote_archive`` and ``books`` without the deleted books.
+def run_book_delete_cascade(
+    spark: SparkSession, source: Folders, output: str, quota: int = QUOTA, cascade: bool = True
+) -> None:
+    """Take the books out of the stored ``vote_log``, ``vote_counters``, ``vote_archive`` and ``books``.
 
-    Also stores ``quota_refunds``, and ``unknown_deletions`` with the requests that name no book. The catalog
-    is written last, so that a stop never leaves a stored vote for a book that is gone.
+    Attempts without a decision get one first. The deletions are entered in ``deleted_books``, so they are
+    final and a rerun changes nothing. Also stores ``quota_refunds``, and ``unknown_deletions`` with the
+    requests that name no book. The catalog is written last, so that no stop leaves votes for a book that is
+    gone. Without ``cascade`` only the catalog changes.
     """
-    election, deletions = Election.read(spark, source, quota), materialize(_delete_requests(spark, source))
-    votes = materialize(election.accepted_votes())
-    dependants = vote_tables(still_live(votes, output))
-    if (archive := StoredTable(spark, output, "vote_archive")).exists():
-        dependants["vote_archive"] = archive.read()
-    publish(output, partition_by=["round_no"], **cascade_delete(deletions, "book_id", **dependants))
-    publish(
-        output,
-        quota_refunds=quota_refunds(votes, deletions, quota),
-        unknown_deletions=unmatched(deletions, election.books, ["book_id"]),
-        **cascade_delete(deletions, "book_id", books=election.books),
-    )
+    election, store = Election.read(spark, source, quota), VoteStore(spark, output)
+    requests = materialize(_delete_requests(spark, source))
+    store.judge(election)
+    doomed = matched(store.listed(election.books), requests, ["book_id"]).select("book_id", "pos")
+    terms = {"before_attempt": F.lit(-NEVER), "cascade": F.lit(cascade)}
+    store.record("deleted_books", doomed.withColumns(terms))
+
+    deleted = store.ledger("deleted_books")
+    store.purge_archive(deleted.where("cascade"))
+    store.publish()
+    tables = {
+        "quota_refunds": quota_refunds(store.ledger().where(is_accepted()), deleted.where("cascade"), quota),
+        "unknown_deletions": unmatched(store.listed(requests), election.books, ["book_id"]),
+        "books": store.listed(election.books),
+    }
+    for name, rows in tables.items():
+        store.table(name).replace_if_changed(rows)

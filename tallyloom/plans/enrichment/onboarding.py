@@ -1,5 +1,7 @@
 """Adding requested books to the catalog: validate them, complete them and number them."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,8 +11,8 @@ from tallyloom.operators.maintain import assign_ids, fill_missing, highest
 from tallyloom.plans.catalog.requests import FIELDS, field_rules, read_book_requests
 from tallyloom.plans.enrichment.metadata import BOOK, merge_metadata
 from tallyloom.plans.enrichment.responses import read_responses
+from tallyloom.plans.votes.store import VoteStore
 from tallyloom.session import materialize
-from tallyloom.sources.stored import StoredTable, publish
 from tallyloom.sources.tables import Folders, read_table
 
 ID_PREFIX = "book-"
@@ -73,25 +75,24 @@ def book_onboarding(spark: SparkSession, source: Folders) -> DataFrame:
 
 
 def run_book_onboarding(spark: SparkSession, source: Folders, output: str) -> None:
-    """Append the new books to ``books``, with ``new_book_counters`` at 0 and an ``onboarding_quarantine``.
+    """Append the new books to ``books``, with ``vote_counters`` at 0 and an ``onboarding_quarantine``.
 
     Each new book is first entered in the ledger ``added_books``, with its sources, confidence and warnings.
     A request that is in the ledger is not completed again, so a rerun adds no book twice and changes no id,
-    even if the catalog or the log of requests has grown meanwhile.
+    even if the catalog or the log of requests has grown meanwhile. A deleted book stays deleted, and its id
+    is not given out again.
     """
-    books = read_table(spark, source, "books")
+    store = VoteStore(spark, output)
+    books = store.listed(read_table(spark, source, "books"))
     valid, invalid = _split_requests(spark, source)
-    ledger = StoredTable(spark, output, "added_books")
-    earlier = ledger.read_or_empty("request_id bigint, book_id string, pos bigint")
+    ledger, earlier = store.table("added_books"), store.ledger("added_books")
     pending = unmatched(valid, earlier, ["request_id"])
     if not (ledger.exists() and pending.isEmpty()):
-        taken = books.select("book_id", "pos").unionByName(earlier.select("book_id", "pos"))
+        holders = (rows.select("book_id", "pos") for rows in (books, earlier, store.ledger("deleted_books")))
+        taken = reduce(DataFrame.union, holders)
         ledger.append(complete_books(pending, books, read_responses(spark, source), taken))
 
-    added = ledger.read().select("book_id", "pos", *FIELDS)
-    publish(
-        output,
-        onboarding_quarantine=invalid,
-        new_book_counters=added.select("book_id", F.lit(0).cast("bigint").alias("votes")),
-        books=books.unionByName(unmatched(added, books, ["book_id"]), allowMissingColumns=True),
-    )
+    added = unmatched(store.listed(ledger.read()), books, ["book_id"]).select("book_id", "pos", *FIELDS)
+    store.table("onboarding_quarantine").replace_if_changed(invalid)
+    store.table("books").replace_if_changed(books.unionByName(added, allowMissingColumns=True))
+    store.publish()

@@ -6,13 +6,15 @@ from pyspark.sql import functions as F
 from tallyloom.functions.text import fold, or_empty, strip
 from tallyloom.operators.claims import insert_unique
 from tallyloom.operators.clean import validate_records
+from tallyloom.operators.joins import unmatched
 from tallyloom.plans.members.accounts import USER, identity_rules, with_new_members
 from tallyloom.session import materialize
-from tallyloom.sources.stored import publish
+from tallyloom.sources.stored import StoredTable
 from tallyloom.sources.tables import Folders, read_requests, read_table
 
 ACCEPTED = "ACCEPTED"
 CLASHES = {"name_key": "USERNAME_EXISTS", "email": "EMAIL_EXISTS"}
+DECISIONS = "request_id bigint, requested_at timestamp_ntz, username string, email string, outcome string"
 
 
 def _read_sign_ups(spark: SparkSession, source: Folders) -> DataFrame:
@@ -47,17 +49,24 @@ def member_registration(spark: SparkSession, source: Folders) -> DataFrame:
     return judged.drop("requested_at")
 
 
+def _with_accepted(members: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The members, and an account for each accepted sign-up whose username is not among them yet."""
+    accepted = decisions.where(F.col("outcome") == ACCEPTED)
+    return with_new_members(members, unmatched(accepted, members, ["username"]), USER)
+
+
 def run_member_registration(spark: SparkSession, source: Folders, output: str) -> None:
     """Store ``refused_sign_ups`` with their reason, and a snapshot of ``members`` with the others added.
 
-    A rerun adds nobody twice: from the same members it gives the same snapshot, and from the new snapshot
-    it finds every name taken.
+    Each decision is first entered in the ledger ``sign_ups`` and is final, so a rerun adds nobody twice and
+    refuses nobody who was accepted.
     """
-    members = read_table(spark, source, "members")
-    judged = materialize(judge_sign_ups(_read_sign_ups(spark, source), members))
-    is_accepted = F.col("outcome") == ACCEPTED
-    publish(
-        output,
-        refused_sign_ups=judged.where(~is_accepted).withColumnRenamed("outcome", "reason"),
-        members=with_new_members(members, judged.where(is_accepted), USER),
-    )
+    members, ledger = read_table(spark, source, "members"), StoredTable(spark, output, "sign_ups")
+    earlier = ledger.read_or_empty(DECISIONS)
+    unseen = unmatched(_read_sign_ups(spark, source), earlier, ["request_id"])
+    if not (ledger.exists() and unseen.isEmpty()):
+        accepted = earlier.where(F.col("outcome") == ACCEPTED)
+        ledger.append(judge_sign_ups(unseen, members.unionByName(accepted, allowMissingColumns=True)))
+    refused = ledger.read().where(F.col("outcome") != ACCEPTED).withColumnRenamed("outcome", "reason")
+    StoredTable(spark, output, "refused_sign_ups").replace_if_changed(refused)
+    StoredTable(spark, output, "members").replace_if_changed(_with_accepted(members, ledger.read()))

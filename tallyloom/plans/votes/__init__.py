@@ -2,6 +2,7 @@
 
 from tallyloom.plans.votes.closing import run_vote_round_close, vote_round_close
 from tallyloom.plans.votes.intake import run_vote_intake, vote_intake
+from tallyloom.plans.votes.ledger import run_vote_ledger_replay, vote_ledger_replay
 from tallyloom.plans.votes.results import (
     daily_vote_trend,
     open_vote_tally,
@@ -23,11 +24,13 @@ __all__ = [
     "period_leaderboards",
     "run_member_vote_documents",
     "run_vote_intake",
+    "run_vote_ledger_replay",
     "run_vote_results_board",
     "run_vote_round_close",
     "vote_flood_alerts",
     "vote_intake",
     "vote_leaders",
+    "vote_ledger_replay",
     "vote_results_board",
     "vote_round_close",
 ]

@@ -4,17 +4,19 @@ A member has three votes in each voting round and may give several to one book.
 order of arrival, whatever their time. A redelivered attempt counts once, and a refused one uses no quota.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.categories import first_failure
 from tallyloom.functions.text import SPACE
 from tallyloom.operators.joins import matched, referential_check, zero_fill_join
 from tallyloom.operators.ordering import running_total
-from tallyloom.operators.ranking import quota_admit, quota_left, tally
-from tallyloom.operators.skew import HotKeys
+from tallyloom.operators.ranking import quota_admit, quota_left
+from tallyloom.operators.skew import SIGHTINGS, HotKeys, small_copy
+from tallyloom.session import GROUP_ROWS, materialize, row_limit
 from tallyloom.sources.tables import Folders, read_table
 
 QUOTA = 3
@@ -25,6 +27,7 @@ LOG_COLUMNS = ("attempt_id", "round_no", "member_id", "book_id", "voted_at")
 
 ACCEPTED = "ACCEPTED"
 UNAUTHORIZED = "UNAUTHORIZED"
+ROUND_CLOSED = "ROUND_CLOSED"
 INVALID_BOOK_ID = "INVALID_BOOK_ID"
 BOOK_NOT_FOUND = "BOOK_NOT_FOUND"
 LIMIT_REACHED = "VOTE_LIMIT_REACHED"
@@ -32,18 +35,47 @@ LIMIT_REACHED = "VOTE_LIMIT_REACHED"
 
 @dataclass(frozen=True)
 class Election:
-    """The three tables that decide a vote, and the votes that each member has in a voting round."""
+    """The three tables that decide a vote, and the votes that each member has in a voting round.
+
+    With ``quota_first`` the quota is checked before the catalog, which changes only the reason of a refusal.
+    """
 
     attempts: DataFrame
     members: DataFrame
     books: DataFrame
     quota: int = QUOTA
+    quota_first: bool = False
 
     @classmethod
-    def read(cls, spark: SparkSession, source: Folders, quota: int = QUOTA) -> "Election":
+    def read(
+        cls, spark: SparkSession, source: Folders, quota: int = QUOTA, quota_first: bool = False
+    ) -> "Election":
         """Read the tables with their declared schemas."""
         tables = (read_table(spark, source, name) for name in ("vote_attempts", "members", "books"))
-        return cls(*tables, quota)
+        return cls(*tables, quota, quota_first)
+
+    def of(self, attempts: DataFrame, books: DataFrame) -> "Election":
+        """The same members and rules with other attempts and books."""
+        return replace(self, attempts=attempts, books=books)
+
+    @cached_property
+    def _by_round(self) -> DataFrame:
+        """Every voting round and whether one of its attempts ``has_flood`` of copies, from a single scan."""
+        is_sampled = F.rand(0) < SIGHTINGS / row_limit(self.attempts, GROUP_ROWS)
+        by_round = (
+            self.attempts.select("round_no", F.when(is_sampled, F.col("attempt_id")).alias("sampled"))
+            .groupBy("round_no", "sampled")
+            .agg(F.count("sampled").alias("copies"))
+            .groupBy("round_no")
+            .agg((F.max("copies") > SIGHTINGS).alias("has_flood"))
+        )
+        few = small_copy(by_round)
+        return materialize(by_round) if few is None else few
+
+    @property
+    def rounds(self) -> DataFrame:
+        """Each ``round_no`` that has an attempt."""
+        return self._by_round.select("round_no")
 
     def accepted_votes(self) -> DataFrame:
         """The attempts that count, with the ``slot`` of the member's quota that each one takes.
@@ -53,44 +85,46 @@ class Election:
         """
         attempts = self.attempts.where(F.isnotnull("member_id"))
         # A few copies of an attempt travel with it. A flood of them is worth a shuffle of its own.
-        if HotKeys.of(self.attempts, ["attempt_id"]):
+        if not self._by_round.where("has_flood").isEmpty():
             attempts = attempts.distinct()
         admitted = quota_admit(matched(attempts, self.books, ["book_id"]), VOTER, "attempt_id", self.quota)
         return admitted.join(self.members.select("member_id"), "member_id")
 
-    def decisions(self, used: DataFrame | None = None, drop_copies: bool = True) -> DataFrame:
+    def decisions(
+        self, used: DataFrame | None = None, drop_copies: bool = True, closed_rounds: DataFrame | None = None
+    ) -> DataFrame:
         """Every attempt with its ``outcome``, and the voter's ``votes_left`` after it.
 
         ``used`` holds, for each voter, the votes that were accepted before these attempts. Attempts that
         are known to be distinct save a shuffle by not asking to ``drop_copies``.
         """
-        floods = HotKeys.of(self.attempts, VOTER)
+        floods, is_open = HotKeys.of(self.attempts, VOTER), F.lit(True)
         attempts = floods.mark(self.attempts)
-        screened = self._with_refusals(attempts.distinct() if drop_copies else attempts)
-        claim = F.isnull("refusal").cast("int")
+        attempts = attempts.distinct() if drop_copies else attempts
+        if closed_rounds is not None:
+            attempts = referential_check(attempts, closed_rounds, ["round_no"], "is_closed")
+            is_open = ~F.col("is_closed")
+        screened, claim = self.with_refusals(attempts, is_open, F.lit(True)), F.isnull("refusal").cast("int")
         counted = running_total(screened, "claims", "attempt_id", VOTER, weight=claim, marked_by=floods)
         claims = F.col("claims")
         if used is not None:
             counted, claims = zero_fill_join(counted, used, VOTER), F.col("used") + claims
         by_quota = F.when(claims <= self.quota, ACCEPTED).otherwise(LIMIT_REACHED)
+        is_overruled = (F.col("refusal") == BOOK_NOT_FOUND) & (claims >= self.quota) & self.quota_first
         return counted.select(
             *self.attempts.columns,
-            F.coalesce("refusal", by_quota).alias("outcome"),
+            F.coalesce(F.when(is_overruled, LIMIT_REACHED), "refusal", by_quota).alias("outcome"),
             quota_left(claims, self.quota).alias("votes_left"),
         )
 
-    def _with_refusals(self, attempts: DataFrame) -> DataFrame:
+    def with_refusals(self, attempts: DataFrame, is_open: Column, is_still_listed: Column) -> DataFrame:
         """Add the ``refusal`` of each attempt that fails a check other than the quota."""
         checked = referential_check(attempts, self.members, ["member_id"], "is_member")
         checked = referential_check(checked, self.books, ["book_id"], "is_book")
         rules = {
             UNAUTHORIZED: F.col("is_member"),
+            ROUND_CLOSED: is_open,
             INVALID_BOOK_ID: F.col("book_id").rlike(f"[^{SPACE}]"),
-            BOOK_NOT_FOUND: F.col("is_book"),
+            BOOK_NOT_FOUND: F.col("is_book") & is_still_listed,
         }
         return checked.withColumn("refusal", first_failure(rules))
-
-
-def vote_tables(votes: DataFrame) -> dict[str, DataFrame]:
-    """The ``vote_log`` of accepted votes, and ``vote_counters`` derived from it so that the two agree."""
-    return {"vote_log": votes.select(*LOG_COLUMNS), "vote_counters": tally(votes, CANDIDATE)}

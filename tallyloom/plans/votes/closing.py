@@ -1,74 +1,28 @@
 """Closing finished voting rounds. The latest stays open; all earlier ones are closed."""
 
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.functions.times import instant
-from tallyloom.operators.joins import unmatched
-from tallyloom.plans.votes.ballots import LOG_COLUMNS, QUOTA, Election, vote_tables
-from tallyloom.session import materialize
-from tallyloom.sources.stored import StoredTable
+from tallyloom.plans.votes.ballots import QUOTA, Election
+from tallyloom.plans.votes.store import VoteStore, closing_summary
+from tallyloom.session import save_step
 from tallyloom.sources.tables import Folders
 
 
-def _is_closed(election: Election) -> Column:
+def _is_finished(rounds: DataFrame) -> Column:
     """Whether a row's voting round is earlier than the latest. As a constant, this reaches the scans."""
-    (open_round,) = election.attempts.agg(F.max("round_no")).first()
+    (open_round,) = rounds.agg(F.max("round_no")).first()
     return F.col("round_no") < F.lit(open_round)
 
 
-def _closing_summary(election: Election, votes: DataFrame, is_closed: Column) -> DataFrame:
-    cleared = (
-        votes.where(is_closed)
-        .groupBy("round_no", "book_id")
-        .agg(
-            F.count("*").alias("votes"),
-            # Each voter has exactly one vote in the first slot, which saves a distinct count.
-            F.count_if(F.col("slot") == 1).alias("first_votes"),
-            F.min("voted_at").alias("first_at"),
-            F.max("voted_at").alias("last_at"),
-        )
-        .groupBy("round_no")
-        .agg(
-            F.sum("votes").alias("votes_cleared"),
-            F.sum("first_votes").alias("voters"),
-            F.count("*").alias("books_voted"),
-            F.min("first_at").alias("first_vote_at"),
-            F.max("last_at").alias("last_vote_at"),
-        )
-    )
-    closed = election.attempts.where(is_closed).select("round_no").distinct()
-    return closed.join(cleared, "round_no", "left").select(
-        "round_no",
-        *(F.zeroifnull(name).alias(name) for name in ("votes_cleared", "voters", "books_voted")),
-        election.books.agg(F.count("*")).scalar().alias("books_reset"),
-        "first_vote_at",
-        "last_vote_at",
-        F.isnotnull("first_vote_at").alias("archived"),
-    )
-
-
 def vote_round_close(spark: SparkSession, source: Folders, quota: int = QUOTA) -> DataFrame:
     """What closing each finished voting round clears and archives: its votes, voters, books and times."""
     election = Election.read(spark, source, quota)
-    return _closing_summary(election, election.accepted_votes(), _is_closed(election))
-
-
-def close_round(archive: StoredTable, cleared: DataFrame, closed_at: datetime) -> None:
-    """Add the cleared votes that the archive lacks, by voting round and with their closing time."""
-    fresh = cleared.select(*LOG_COLUMNS, instant(closed_at).alias("closed_at"))
-    if archive.exists():
-        fresh = materialize(fresh.join(archive.read(), "attempt_id", "left_anti"))
-    if not fresh.isEmpty():
-        archive.append(fresh, partition_by=["round_no"])
-
-
-def still_live(votes: DataFrame, output: str) -> DataFrame:
-    """The votes of the voting rounds that have not been closed in this output folder."""
-    closed = StoredTable(votes.sparkSession, output, "closed_rounds").read_or_empty("round_no int")
-    return unmatched(votes, closed, ["round_no"])
+    is_finished = _is_finished(election.rounds)
+    cleared = election.accepted_votes().where(is_finished)
+    return closing_summary(election.rounds.where(is_finished), cleared, election.books)
 
 
 def run_vote_round_close(
@@ -79,17 +33,14 @@ def run_vote_round_close(
     closed_at: datetime | None = None,
     quota: int = QUOTA,
 ) -> None:
-    """Move finished voting rounds to ``vote_archive``, leaving the open one in the log and counters.
+    """Move the stored votes of finished voting rounds to ``vote_archive``, and add to ``closed_rounds``.
 
-    The archive is committed before the live tables are cut down, so a stop in between loses nothing, and
-    closing again changes nothing. With ``archive`` off the finished votes are only cleared.
+    Attempts without a decision get one first. A closing is final, and closing again changes nothing. With
+    ``archive`` off the finished votes are only cleared from the log and the counters.
     """
-    election = Election.read(spark, source, quota)
-    votes, is_closed = materialize(election.accepted_votes()), _is_closed(election)
-    if archive:
-        closed_at = closed_at or datetime.now(UTC)
-        close_round(StoredTable(spark, output, "vote_archive"), votes.where(is_closed), closed_at)
-    for name, table in vote_tables(votes.where(~is_closed)).items():
-        StoredTable(spark, output, name).replace_if_changed(table, partition_by=["round_no"])
-    summary = _closing_summary(election, votes, is_closed).withColumn("archived", F.col("archived") & archive)
-    StoredTable(spark, output, "closed_rounds").replace_if_changed(summary)
+    election, store = Election.read(spark, source, quota), VoteStore(spark, output)
+    store.judge(election)
+    rounds = save_step(store.open_decisions().select("round_no").distinct())
+    finished = rounds.where(_is_finished(rounds))
+    store.close(finished, store.live_votes(), store.listed(election.books), archive, closed_at)
+    store.publish()

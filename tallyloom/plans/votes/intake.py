@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.operators.ordering import running_total
-from tallyloom.plans.votes.ballots import ACCEPTED, LOG_COLUMNS, QUOTA, Election, vote_tables
-from tallyloom.plans.votes.closing import still_live
+from tallyloom.plans.votes.ballots import ACCEPTED, LOG_COLUMNS, QUOTA, Election
+from tallyloom.plans.votes.store import BY_ROUND, VoteStore
 from tallyloom.session import materialize
-from tallyloom.sources.stored import publish
 from tallyloom.sources.tables import Folders
 
 
@@ -19,22 +18,28 @@ def receipts(decisions: DataFrame) -> DataFrame:
     return counted.unionByName(refused, allowMissingColumns=True)
 
 
-def vote_intake(spark: SparkSession, source: Folders, quota: int = QUOTA) -> DataFrame:
+def vote_intake(
+    spark: SparkSession, source: Folders, quota: int = QUOTA, quota_first: bool = False
+) -> DataFrame:
     """Every vote attempt judged against the login, the catalog and the three-vote quota, in that order.
 
-    An accepted vote also shows the member's votes left and the book's count so far in the voting round.
+    An accepted vote also shows the member's votes left and the book's count so far in the voting round. With
+    ``quota_first`` the quota is checked before the catalog.
     """
-    return receipts(materialize(Election.read(spark, source, quota).decisions().drop("voted_at")))
+    decisions = Election.read(spark, source, quota, quota_first).decisions()
+    return receipts(materialize(decisions.drop("voted_at")))
 
 
-def run_vote_intake(spark: SparkSession, source: Folders, output: str, quota: int = QUOTA) -> None:
+def run_vote_intake(
+    spark: SparkSession, source: Folders, output: str, quota: int = QUOTA, quota_first: bool = False
+) -> None:
     """Store ``vote_log``, ``vote_counters`` and ``refused_votes``, each by voting round.
 
-    All three are derived from the whole log of attempts and replaced, so a rerun counts no vote twice. The
-    votes of a voting round that has been closed do not come back.
+    Only the attempts that the ``VoteStore`` has not seen are judged, and a decision is final. So a rerun
+    counts no vote twice, and quota that a deletion has freed goes to new attempts alone.
     """
-    decisions = materialize(Election.read(spark, source, quota).decisions())
-    is_accepted = F.col("outcome") == ACCEPTED
-    accepted = still_live(decisions.where(is_accepted), output)
-    refused = decisions.where(~is_accepted).select(*LOG_COLUMNS, F.col("outcome").alias("reason"))
-    publish(output, partition_by=["round_no"], **vote_tables(accepted), refused_votes=refused)
+    store = VoteStore(spark, output)
+    store.judge(Election.read(spark, source, quota, quota_first))
+    store.publish()
+    refused = store.ledger().where(F.col("outcome") != ACCEPTED).withColumnRenamed("outcome", "reason")
+    store.table("refused_votes").replace_if_changed(refused.select(*LOG_COLUMNS, "reason"), BY_ROUND)

@@ -19,7 +19,7 @@ PERIODS = ("week", "month")
 
 def results_board(election: Election) -> DataFrame:
     """Every book in every voting round, with its votes, share, place, badge and whether it leads."""
-    entries = repeat_for_each(election.books.select("book_id", "pos"), election.attempts.select("round_no"))
+    entries = repeat_for_each(election.books.select("book_id", "pos"), election.rounds)
     counts = materialize(zero_fill_join(entries, tally(election.accepted_votes(), CANDIDATE), CANDIDATE))
     return with_totals(leaderboard(counts, ["round_no"], "pos", PODIUM), counts, ["round_no"]).select(
         *CANDIDATE,

@@ -15,7 +15,7 @@ from tallyloom.sources.tables import Folders
 def member_quota_usage(spark: SparkSession, source: Folders, quota: int = QUOTA) -> DataFrame:
     """For every member and voting round, whether they voted or not: votes used and left, and books chosen."""
     election = Election.read(spark, source, quota)
-    voters = repeat_for_each(election.members.select("member_id"), election.attempts.select("round_no"))
+    voters = repeat_for_each(election.members.select("member_id"), election.rounds)
     return quota_usage(voters, election.accepted_votes(), VOTER, "attempt_id", "book_id", quota).select(
         "round_no",
         "member_id",

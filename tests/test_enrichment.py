@@ -5,7 +5,7 @@ import json
 
 import pytest
 
-from tallyloom.plans import enrichment
+from tallyloom.plans import catalog, enrichment
 from tallyloom.sources import files
 from tallyloom.sources.stored import StoredTable
 from tests.helpers import records, rows, stored, write_tables
@@ -121,7 +121,102 @@ def test_onboarding_keeps_ids_across_a_stop_and_a_rerun(spark, library, output,
         (8, "book-011", "《Void》是Ann创作的一本候选图书。"),
         (9, "book-012", "《Late》是Ann创作的一本候选图书。"),
     ]
-    assert stored(spark, output, "new_book_counters", "votes") == [(0,)] * 4
+    assert stored(spark, output, "vote_counters", "votes") == [(0,)] * 4
+
+
+def test_a_deleted_book_stays_deleted_and_has_no_counter(spark, library, output):
+    enrichment.run_book_onboarding(spark, [output, library], output)
+    deletions = records("request_id book_id", (50, "book-011"), (51, "book-002"), request_kind="delete")
+    write_tables(later := f"{library}/later", book_requests=deletions, vote_attempts=[], members=[])
+    catalog.run_book_delete_cascade(spark, [output, later], output)
+    enrichment.run_book_onboarding(spark, [output, library], output)
+    assert stored(spark, output, "books", "book_id") == [("book-008",), ("book-009",), ("book-010",)]
+    assert stored(spark, output, "vote_counters", "book_id") == [("book-009",), ("book-010",)]
+
+
+def test_descriptions_fall_back_from_the_second_intro_to_the_meta_tag(spark, source):
+    meta = """<META name='og:description' content=" A &amp;  <b> ">"""
+    pages = [PAGE, f'<div class="intro">{"字" * 301}</div>', f'<div class="intro"> <p> </div>{meta}', "", None]
+    log = responses(*(("portal_page", None, "u", page) for page in pages))
+    write_tables(source, fetched_responses=[*log, log[0] | {"response_id": 9, "http_status": None}])
+    found = rows(enrichment.portal_page_descriptions(spark, source), "response_id description found_in")
+    assert [row[1:] for row in found] == [
+        ("Waves &amp; wind -- A critic tiny", "intro"),
+        ("字" * 299 + "…", "intro"),
+        ("A &  <b>", "meta"),
+        (None, None),
+        (None, None),
+    ]
+
+
+def test_records_take_five_paragraphs_of_the_first_longest_intro(spark, source):
+    paragraphs = "".join(f"<p>{text}</p>" for text in ["four", "【ad】 text", *(f"part{n}" for n in range(6))])
+    tied = f'<div class="intro">{paragraphs}</div><div class="intro">{paragraphs.upper()}</div>'
+    cover = '<DIV id="mainpic">\n<a class="nbg" href="/big.jpg">'
+    write_tables(
+        source,
+        fetched_responses=responses(
+            *(("portal_page", None, "u", page) for page in (PAGE, tied + cover, None))
+        ),
+    )
+    found = enrichment.portal_page_records(spark, source)
+    assert rows(found, "response_id title author description cover_url") == [
+        (1, "Sea Tales", "Bo、Ann", "Waves &amp;amp; wind", None),
+        (2, None, None, "part0\npart1\npart2\npart3\npart4", "/big.jpg"),
+        (3, None, None, None, None),
+    ]
+
+
+def test_a_search_page_gives_its_first_six_hits_and_its_first_links(spark, source):
+    seven = json.dumps({"items": [{"title": 7, "abstract": "a/ b //c/d"}] * 7})
+    pages = [SEARCH, f"window.__DATA__ = {seven}", f"window.__DATA__ = {seven}; ", None]
+    write_tables(
+        source, fetched_responses=responses(*(("portal_search", "Sea", "s", page) for page in pages))
+    )
+    assert rows(enrichment.portal_search_hits(spark, source)) == [
+        (1, 1, None, None, None, None),
+        (1, 2, "Sea", "Ann", "https://p/7", PAGE_URL),
+        *((2, number, None, "a b c", None, None) for number in range(1, 7)),
+    ]
+    linked, *bare = rows(enrichment.portal_search_links(spark, source))
+    assert {PAGE_URL, "http://img1.portal.example/view/subject/l/public/s7.jpg"} < set(linked)
+    assert [row[-3:] for row in bare] == [(None, None, None)] * 3
+
+
+def test_two_providers_hits_take_one_shape(spark, source):
+    info = {"title": "T", "authors": ["A", 1, "B"], "imageLinks": {"large": "", "small": " http://i/s"}}
+    docs = [{"key": "/works/W", "cover_i": 5, "isbn": ["1"]}, {"cover_i": 0, "isbn": ["é"]}, *[None] * 4]
+    work_url, covers = "https://shelf.example/works/W.json", "https://covers.shelf.example/b"
+    log = responses(
+        ("volumes_search", "T", "s", volumes(info)),
+        ("shelf_search", "T", "s", {"docs": docs, "k" * 50_001: 0}),
+        ("shelf_work", None, work_url, {"description": "older"}),
+        ("shelf_work", None, work_url, {"description": {"value": "newer"}, "k" * 50_001: 0}),
+        ("volumes_search", "T", "s", '{"items": [{}'),
+    )
+    write_tables(source, fetched_responses=log)
+    assert rows(enrichment.provider_hits(spark, source)) == [
+        (1, 1, "T", "A B", None, "https://i/s"),
+        (2, 1, None, None, "newer", f"{covers}/id/5-L.jpg"),
+        (2, 2, None, None, None, f"{covers}/isbn/%C3%A9-L.jpg"),
+        *((2, number, None, None, None, None) for number in (3, 4, 5)),
+    ]
+
+
+def test_the_best_match_has_the_highest_score_and_then_comes_first(spark, source):
+    exact = {"title": "Sea", "authors": ["Ann"]}
+    hits = [{"title": "Deep Sea", "description": "low"}, exact, *(exact | {"description": d} for d in "xy")]
+    log = responses(
+        ("volumes_search", "Sea", "s", volumes(*hits)),
+        ("volumes_search", "Sky", "s", volumes(*hits)),
+        ("portal_search", "Sea", "s", SEARCH),
+        ("portal_page", None, PAGE_URL, PAGE),
+    )
+    write_tables(source, fetched_responses=log)
+    assert rows(enrichment.best_metadata_matches(spark, source)) == [
+        (1, "volumes", 3, "high", 32, "x", None),
+        (3, "portal", 2, "high", 34, "Waves &amp; wind -- A critic tiny", "https://p/7"),
+    ]
 
 
 def test_refresh_writes_the_catalog_only_if_a_cover_changed(spark, library, output):

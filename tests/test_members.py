@@ -24,9 +24,9 @@ def test_registration_job(spark, source, output):
     write_tables(source, member_requests=log * 2, members=[members(7)[0] | {"email": " Old@a.b"}])
     outcomes = rows(jobs.member_registration(spark, source), "request_id outcome")
     assert outcomes == [(request_id, outcome) for request_id, *_, outcome in requests]
-    for folders, refused in ((source, 7), ([output, source], 9)):
+    for folders in (source, [output, source], source):
         jobs.run_member_registration(spark, folders, output)
-        assert len(stored(spark, output, "refused_sign_ups", "reason")) == refused
+        assert len(stored(spark, output, "refused_sign_ups", "reason")) == 7
         assert stored(spark, output, "members", "member_id username email member_role") == [
             (7, "user7", " Old@a.b", None),
             (8, "aa", "x@a.b", "user"),

@@ -1,6 +1,7 @@
 """The voting jobs on a small election."""
 
 import json
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -152,3 +153,75 @@ def test_intake_and_deletion_respect_an_earlier_closing(spark, source, output):
         later_job(spark, source, output)
         assert stored(spark, output, "vote_log", "attempt_id") == [(10,)]
     assert stored(spark, output, "vote_archive", "attempt_id book_id") == [(5, "b"), (8, "b")]
+    before = files_under(output)
+    for folders in (source, [output, source]):
+        votes.run_vote_round_close(spark, folders, output)
+    assert files_under(output) == before
+
+
+def test_a_closed_voting_round_stays_closed(spark, source, output):
+    votes.run_vote_round_close(spark, hold_election(source), output)
+    votes.run_vote_round_close(spark, hold_election(source, [(11, 4, 2, "d")]), output)
+    votes.run_vote_intake(spark, hold_election(source, [ATTEMPTS[0], (12, 1, 3, "a")]), output)
+    assert stored(spark, output, "closed_rounds", "round_no") == [(1,), (2,), (3,)]
+    assert stored(spark, output, "vote_archive", "attempt_id") == [(1,), (3,), (5,), (8,), (10,)]
+    assert stored(spark, output, "vote_log", "attempt_id") == [(11,)]
+    assert stored(spark, output, "refused_votes", "attempt_id reason")[-1] == (12, "ROUND_CLOSED")
+
+
+def test_freed_quota_goes_to_new_attempts_alone(spark, source, output):
+    deletions = records("request_id book_id", (1, "a"), request_kind="delete")
+    write_tables(hold_election(source), book_requests=deletions)
+    votes.run_vote_intake(spark, [output, source], output)
+    catalog.run_book_delete_cascade(spark, [output, source], output)
+    before = files_under(output)
+    for job in (catalog.run_book_delete_cascade, votes.run_vote_intake):
+        job(spark, [output, source], output)
+    assert files_under(output) == before
+    hold_election(source, ATTEMPTS + [(11 + number, 1, 1, book) for number, book in enumerate("addd")])
+    votes.run_vote_intake(spark, source, output)
+    assert stored(spark, output, "vote_log", "attempt_id") == [(5,), (8,), (10,), (12,), (13,)]
+
+
+def test_a_deletion_may_leave_orphans_that_use_quota(spark, source, output):
+    write_tables(
+        hold_election(source), book_requests=records("request_id book_id", (1, "a"), request_kind="delete")
+    )
+    catalog.run_book_delete_cascade(spark, source, output, cascade=False)
+    assert stored(spark, output, "books", "book_id") == [("b",), ("c",), ("d",)]
+    assert len(stored(spark, output, "vote_log")) == 5
+    assert stored(spark, output, "quota_refunds")[0] == (1, 1, 0, 3, 0)
+
+
+def test_checking_the_quota_first_changes_only_a_reason(spark, source):
+    judged = votes.vote_intake(spark, hold_election(source, [*ATTEMPTS, (11, 1, 1, "A")]), quota_first=True)
+    assert rows(
+        judged.where("book_id = 'A'"), "attempt_id outcome"
+    ) == [(2, "BOOK_NOT_FOUND"), (11, "VOTE_LIMIT_REACHED")]
+
+
+def test_joint_leaders_and_no_leader_without_votes(spark, source):
+    assert rows(votes.vote_leaders(spark, hold_election(source))) == [
+        (1, "a", "A", 2, 4, 50),
+        (1, "b", "B", 2, 4, 50),
+        (3, "c", "C", 1, 1, 100),
+    ]
+
+
+def test_trends_and_boards_go_by_the_day_of_the_vote(spark, source):
+    sunday, monday = datetime(2025, 3, 30, 23, 59, 59), datetime(2025, 3, 31)
+    cast = [(1, "d", monday), *((1 + number // 2, book, sunday) for number, book in enumerate("dcba"))]
+    log = records(
+        "attempt_id member_id book_id voted_at", *((n, *own) for n, own in enumerate(cast)), round_no=1
+    )
+    write_tables(hold_election(source), vote_attempts=log * 2)
+    trend = votes.daily_vote_trend(spark, source).where("book_id = 'd'")
+    assert rows(trend, "vote_date votes running_votes day_share_pct") == [
+        (sunday.date(), 1, 1, 25),
+        (monday.date(), 1, 2, 100),
+    ]
+    assert rows(votes.period_leaderboards(spark, source), "period_start item_type place book_id") == [
+        *((date(2025, 3, 1), None, place, book) for place, book in enumerate("dab", start=1)),
+        *((date(2025, 3, 24), None, place, book) for place, book in enumerate("abc", start=1)),
+        (monday.date(), None, 1, "d"),
+    ]
