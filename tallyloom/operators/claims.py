@@ -1,9 +1,10 @@
 """First come, first served over several unique values at once, such as a username and an email.
 
 A claim is granted unless an earlier granted claim took one of its values. A refused claim blocks nobody,
-so a decision can hang on a chain of earlier ones of any length. Each pass sorts the open claims into
-ranges and settles, range by range in parallel, every claim that does not depend on an earlier range. The
-first range is always settled whole, so there is no limit on the passes and none is needed.
+so a decision can hang on a chain of earlier ones of any length. Most claims come first on all their
+values, or clash with one that does, and joins settle those. Each further pass sorts the open claims into
+ranges and walks them, range by range in parallel, settling every claim that does not depend on an earlier
+range. The first range is always settled whole, so there is no limit on the passes and none is needed.
 
 A chain that runs through a great many ranges would take a pass for each. It is settled by pointer jumping
 instead, in a logarithmic number of steps.
@@ -41,11 +42,11 @@ def _by_first_claimant(claims: DataFrame, order: str, values: Sequence[str]) ->
 
 
 def _settle_ranges(
-    claims: DataFrame, order: str, values: Sequence[str], chunk_rows: int, ranges: int | None
+    claims: DataFrame, order: str, values: Sequence[str], chunk_rows: int, ranges: int
 ) -> DataFrame:
     """Add ``granted``, which is null where an earlier range has a say."""
     named = _by_first_claimant(claims, order, values)
-    queue = named.repartitionByRange(ranges, order) if ranges else named.repartitionByRange(order)
+    queue = named.repartitionByRange(ranges, order)
     schema = ", ".join([*(f"{name} bigint" for name in (order, *values)), "granted boolean"])
     return queue.sortWithinPartitions(order).mapInArrow(partial(settle_claims, chunk_rows=chunk_rows), schema)
 
@@ -74,8 +75,9 @@ def _settle_chains(claims: DataFrame, order: str, values: Sequence[str]) -> Data
         F.when(has_one_rival, F.get("rivals", 0)).alias("follows"),
         has_one_rival.alias("opposed"),
     )
-    while not (links := save_step(links)).where(F.isnotnull("follows")).isEmpty():
-        link = F.struct("root_granted", "follows", "opposed")
+    saved = None
+    while not (links := save_step(links, replaces=saved)).where(F.isnotnull("follows")).isEmpty():
+        saved, link = links, F.struct("root_granted", "follows", "opposed")
         followed = links.select(F.col(order).alias("follows"), link.alias("ahead"))
         links = lookup(links, followed, ["follows"]).select(
             *claims.columns,
@@ -90,18 +92,19 @@ def granted_claims(
     claims: DataFrame, order: str, values: Sequence[str], chunk_rows: int = CHUNK_ROWS
 ) -> DataFrame:
     """The ``order`` of each claim that is granted. It is a unique ``bigint``, and no value is null."""
-    verdicts = _settle_ranges(claims.select(order, *values), order, values, chunk_rows, ranges=None)
-    granted, has_just_jumped = [], False
+    comes_first = all_of(F.col(value) == F.col(order) for value in values)
+    named = _by_first_claimant(claims.select(order, *values), order, values)
+    verdicts = named.withColumn("granted", F.when(comes_first, True))
+    granted, has_just_jumped, saved = [], False, None
     while True:
         verdicts = materialize(verdicts)
         granted.append(verdicts.where(F.col("granted")))
         undecided = verdicts.where(F.isnull("granted")).drop("granted")
-        if undecided.isEmpty():
-            return reduce(DataFrame.unionByName, granted).select(order)
         for value in values:
             undecided = unmatched(undecided, granted[-1], [value])
-        undecided = save_step(undecided)
-        ranges = math.ceil(undecided.count() / chunk_rows)
+        saved = undecided = save_step(undecided, replaces=saved)
+        if not (ranges := math.ceil(undecided.count() / chunk_rows)):
+            return reduce(DataFrame.unionByName, granted).select(order)
         log.info("Pass %d leaves %d ranges of claims open", len(granted), ranges)
         has_just_jumped = ranges > RANGES_WORTH_JUMPING and not has_just_jumped
         if has_just_jumped:

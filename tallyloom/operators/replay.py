@@ -1,20 +1,22 @@
 """Replaying requests for one-time codes, and attempts to redeem them, account by account.
 
-Whether a request is too frequent depends on which earlier one was accepted, so no window function can
-decide it: the events must be walked in order. Spark sorts them and a Python worker walks each partition.
+Window functions judge every account on the assumption that each of its requests is granted. Without a
+cooldown that always holds, and with one it holds for most accounts. Once a request comes too soon, what
+follows depends on which earlier one was accepted, so only such accounts are walked in a Python worker.
 
 An account with more events than one task should take is cut into slices. Each slice is first reduced,
 in parallel, to a short summary of what it does to any code held before it. Chaining the summaries gives
-the code held at the start of every slice, and then all slices are walked in parallel too.
+the code held at the start of every slice, and then all slices are judged in parallel too.
 """
 
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyloom.functions import ColumnOrName
+from tallyloom.functions.categories import derive_tier
 from tallyloom.functions.numbers import quotient
 from tallyloom.functions.times import to_micros
 from tallyloom.operators.joins import lookup
@@ -23,17 +25,22 @@ from tallyloom.operators.skew import HotKeys
 from tallyloom.session import GROUP_ROWS, materialize, row_limit
 from tallyloom.tasks.codes import (
     HELD,
+    LATEST_TIMES,
     REQUEST,
     RIGHT,
+    SECOND,
     WRONG,
     CodeRules,
     chain_runs,
+    find_horizons,
     judge_runs,
     summarise_run,
 )
 
 CODE = "struct<issued_by: bigint, issued_at: bigint, failures: int>"
 VERDICT = f"issued_by bigint, outcome string, wait_seconds bigint, attempts_left int, code {CODE}"
+RUN = ("account", "slice")
+EVENT = ("event_id", "kind", "at", "failures")
 
 
 def code_events(
@@ -79,31 +86,109 @@ def _in_slices(events: DataFrame) -> DataFrame:
     return materialize(numbered.withColumn("slice", slice_no))
 
 
-def _codes_at_slice_starts(sliced: DataFrame, rules: CodeRules) -> DataFrame:
-    """The ``code`` that each account holds when each of its slices begins."""
+def _in_order(*keys: str) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(*_walking_order())
+
+
+def _judge_by_windows(events: DataFrame, rules: CodeRules, *keys: str) -> DataFrame:
+    """Add the ``VERDICT`` if every request of a key is granted, and whether one of them ``is_too_soon``."""
+    at, place, issue = F.col("at"), F.col("place"), F.col("issue")
+    before = _in_order(*keys).rowsBetween(Window.unboundedPreceding, -1)
+    is_issue, is_right = F.col("kind").isin(HELD, REQUEST), F.col("kind") == RIGHT
+    expiry = issue["at"] + rules.lifetime_seconds * SECOND
+    failures = (issue["failures"] + place - issue["place"]).cast("int")
+    endings = {
+        "expired": at > expiry if rules.valid_at_expiry else at >= expiry,
+        "used": is_right,
+        "locked": failures >= rules.max_failures,
+    }
+    last_ending = F.max(F.when(~is_issue & F.isnotnull(derive_tier(endings)), place)).over(before)
+    is_held, outcome = F.col("is_held"), F.col("outcome")
+    issued = F.struct("event_id", "at", "failures").cast(CODE)
+    kept = F.struct(issue["event_id"], issue["at"], failures).cast(CODE)
+    verdict = {
+        "issued_by": F.when(is_held, issue["event_id"]),
+        "wait_seconds": F.lit(None).cast("bigint"),
+        "attempts_left": F.when(outcome == "locked", 0).when(
+            outcome == "invalid", rules.max_failures - failures
+        ),
+        "code": F.when(is_issue, issued).when(outcome == "invalid", kept),
+        "is_too_soon": is_issue & is_held & (at < rules.resend_from(issue["at"])),
+    }
+    return (
+        events.withColumn("place", F.row_number().over(_in_order(*keys)))
+        .withColumn("issue", F.last(F.when(is_issue, F.struct("place", *EVENT)), True).over(before))
+        .withColumn("is_held", F.zeroifnull(issue["place"]) > F.zeroifnull(last_ending))
+        .withColumn("outcome", derive_tier({"sent": is_issue, "not_found": ~is_held, **endings}, "invalid"))
+        .withColumns(verdict)
+    )
+
+
+def _openings_without_cooldown(sliced: DataFrame, rules: CodeRules) -> DataFrame:
+    """The ``code`` held when each slice begins. A slice's last request and its next few events decide it."""
+    whole_slice = _in_order(*RUN).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    last_issue = F.max(F.when(F.col("kind").isin(HELD, REQUEST), F.col("place"))).over(whole_slice)
+    deciding = (
+        sliced.withColumn("place", F.row_number().over(_in_order(*RUN)))
+        .withColumn("since_issue", F.col("place") - F.zeroifnull(last_issue))
+        .where(F.col("since_issue").between(0, rules.max_failures))
+    )
+    judged = _judge_by_windows(deciding, rules, "account")
+    followed = judged.withColumn("next_slice", F.lead("slice").over(_in_order("account")))
+    return followed.where("next_slice > slice").select("account", F.col("next_slice").alias("slice"), "code")
+
+
+def slice_summaries(sliced: DataFrame, rules: CodeRules) -> DataFrame:
+    """The ``outlook`` of each slice, for just the codes that the slices before it could have issued."""
 
     def summarise(events: pa.Table) -> pa.Table:
         return summarise_run(events, rules)
 
-    # A summary need only cover codes issued no later than any that the earlier slices asked for.
-    earlier = Window.partitionBy("account").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    issue_time = F.when(F.col("kind").isin(HELD, REQUEST), F.col("at"))
+    issue_times = F.collect_set(F.when(F.col("kind").isin(HELD, REQUEST), F.col("at")))
+    latest = F.slice(F.sort_array(issue_times, asc=False), 1, LATEST_TIMES)
+    run = f"{_account_field(sliced)}, slice bigint"
     horizons = (
-        sliced.groupBy("account", "slice")
-        .agg(F.max(issue_time).alias("latest"), F.min("at").alias("earliest"))
-        .select("account", "slice", F.coalesce(F.max("latest").over(earlier), "earliest").alias("horizon"))
+        sliced.groupBy(*RUN)
+        .agg(latest.alias("latest"), F.min("at").alias("earliest"))
+        .repartition("account")
+        .sortWithinPartitions(*RUN)
+        .mapInArrow(find_horizons, f"{run}, horizon bigint")
     )
-    run = f"{_account_field(sliced)}, slice bigint"
+    return lookup(sliced, horizons, RUN, "inner").groupBy(*RUN).applyInArrow(
+        summarise, f"{run}, outlook string"
+    )
+
+
+def _codes_at_slice_starts(sliced: DataFrame, rules: CodeRules) -> DataFrame:
+    """The ``code`` that each account holds when each of its slices begins."""
+    if rules.cooldown_seconds is None:
+        return _openings_without_cooldown(sliced, rules)
     return (
-        lookup(sliced, horizons, ["account", "slice"], "inner")
-        .groupBy("account", "slice")
-        .applyInArrow(summarise, f"{run}, outlook string")
+        slice_summaries(sliced, rules)
         .repartition("account")
-        .sortWithinPartitions("account", "slice")
-        .mapInArrow(partial(chain_runs, rules=rules), f"{run}, code {CODE}")
+        .sortWithinPartitions(*RUN)
+        .mapInArrow(partial(chain_runs, rules=rules), f"{_account_field(sliced)}, slice bigint, code {CODE}")
     )
 
 
+def _judge(runs: DataFrame, rules: CodeRules) -> DataFrame:
+    """Judge each slice by windows, and walk those in which a request comes too soon."""
+    columns = ["account", "event_id", "kind", "issued_by", "outcome", "wait_seconds", "attempts_left", "code"]
+    judged = _judge_by_windows(runs, rules, *RUN)
+    if rules.cooldown_seconds is None:
+        return judged.select(*columns)
+    judged = judged.withColumn("is_contested", F.bool_or("is_too_soon").over(Window.partitionBy(*RUN)))
+    walked = (
+        judged.where("is_contested")
+        .select(*RUN, *EVENT)
+        .sortWithinPartitions(*RUN, *_walking_order())
+        .mapInArrow(
+            partial(judge_runs, rules=rules), f"{_account_field(runs)}, event_id bigint, kind int, {VERDICT}"
+        )
+    )
+    return judged.where("NOT is_contested").select(*columns).union(walked)
+
+
 def replay_codes(events: DataFrame, rules: CodeRules, held: DataFrame | None = None) -> DataFrame:
     """Judge each of the ``code_events``, starting from the ``held`` codes (``account``, ``code``) if any.
 
@@ -118,18 +203,8 @@ def replay_codes(events: DataFrame, rules: CodeRules, held: DataFrame | None = N
         sliced = _in_slices(busy.hot_rows(events))
         openings = _as_events(_codes_at_slice_starts(sliced, rules), "account", "slice")
         runs = runs.unionByName(sliced).unionByName(openings)
-    return (
-        runs.select("account", "slice", "event_id", "kind", "at", "failures")
-        .repartition("account", "slice")
-        .sortWithinPartitions("account", "slice", *_walking_order())
-        .mapInArrow(
-            partial(judge_runs, rules=rules),
-            f"{_account_field(events)}, event_id bigint, kind int, {VERDICT}",
-        )
-        .where(F.col("kind") != HELD)
-        .withColumn("is_request", F.col("kind") == REQUEST)
-        .drop("kind")
-    )
+    judged = _judge(runs, rules).where(F.col("kind") != HELD)
+    return judged.withColumn("is_request", F.col("kind") == REQUEST).drop("kind")
 
 
 def final_codes(judged: DataFrame) -> DataFrame:

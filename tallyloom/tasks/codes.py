@@ -14,6 +14,8 @@ import pyarrow as pa
 
 HELD, REQUEST, RIGHT, WRONG = range(4)
 SECOND = 1_000_000
+# So many of a slice's latest request times are known one by one; the last of them stands for all the rest.
+LATEST_TIMES = 64
 
 # The id of the request that issued a code, its time, and the failures since.
 Code = tuple[int, int, int]
@@ -136,6 +138,25 @@ def judge_runs(events: Iterable[pa.RecordBatch], rules: CodeRules) -> Iterator[p
         yield judged
 
 
+def find_horizons(slices: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each slice, the latest that a code can have been issued before it and still be replaced in it.
+
+    Slices come sorted, with their ``earliest`` time and their ``latest`` request times in descending order.
+    A request dated far ahead thus counts only for slices that reach that far themselves.
+    """
+    account, settled, ahead = None, [], []
+    for batch in slices:
+        horizons = []
+        for row in batch.to_pylist():
+            if row["account"] != account:
+                account, settled, ahead = row["account"], [], []
+            reach = max(row["latest"], default=row["earliest"])
+            horizons.append(max([*settled, *ahead[: bisect_right(ahead, reach)]], default=row["earliest"]))
+            settled = sorted(settled + row["latest"][LATEST_TIMES - 1 :])[-1:]
+            ahead = sorted(at for at in ahead + row["latest"] if [at] > settled)
+        yield batch.select(["account", "slice"]).append_column("horizon", pa.array(horizons, pa.int64()))
+
+
 def summarise_run(events: pa.Table, rules: CodeRules) -> pa.Table:
     """The outlook of one slice of an account's events, for codes issued no later than ``horizon``."""
     outlook = Outlook()

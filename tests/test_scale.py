@@ -1,5 +1,7 @@
 """That work is really divided as the operators say: no task gets a hot key whole, and scans are narrow."""
 
+import json
+
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,12 +9,15 @@ from pyspark.sql import functions as F
 from tallyloom.operators import skew
 from tallyloom.operators.containment import overlapping_texts
 from tallyloom.operators.joins import lookup
+from tallyloom.operators.lookups import any_name_join
 from tallyloom.operators.ordering import running_total
 from tallyloom.operators.ranking import leaderboard
+from tallyloom.operators.replay import slice_summaries
 from tallyloom.operators.skew import HotKeys, broadcast_if_small, salted_join, spread
-from tallyloom.plans import churn, learners, votes
+from tallyloom.plans import churn, learners, members, votes
 from tallyloom.session import GROUP_ROWS, save_step
 from tallyloom.streaming.arrivals import CATCH_UP, first_deliveries, follow
+from tallyloom.tasks.codes import REQUEST, CodeRules
 from tests.helpers import plan_of, rows, settings
 
 ROWS = 60_000
@@ -57,6 +62,31 @@ def test_keys_beyond_the_hottest_are_still_exact(crowded, monkeypatch):
     assert rows(numbered, "id place") == [(number, number // 5 + 1) for number in range(500)]
 
 
+def test_more_hot_keys_than_can_be_broadcast_are_all_split(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 1)
+    with settings(spark, MANY_TASKS):
+        thirds = spark.range(ROWS, numPartitions=16).withColumn("key", F.col("id") % 3)
+        assert largest_share(running_total(thirds, "place", "id", ["key"])) < 0.1
+
+
+def test_the_books_of_a_hot_author_are_split(spark):
+    thinkers = spark.range(50).select(F.array("id", F.lit(0)).alias("names"))
+    with settings(spark, MANY_TASKS):
+        assert largest_share(any_name_join(thinkers, "names", skewed(spark), "key")) < 0.15
+
+
+def test_a_request_dated_far_ahead_leaves_the_summaries_of_a_busy_account_short(spark):
+    at = F.when(F.col("id") == 5, 10**15).otherwise(F.col("id") * 10**7)
+    columns = "1 AS account", "id div 1000 AS slice", "id AS event_id", f"{REQUEST} AS kind", "0 AS failures"
+    sliced = spark.range(10_000).select(*map(F.expr, columns), at.alias("at"))
+    outlooks = rows(slice_summaries(sliced, CodeRules()), "outlook")
+    assert max(len(json.loads(outlook)["requests"]) for (outlook,) in outlooks) < 10
+
+
+def test_codes_without_a_cooldown_are_judged_without_python(either_session, data_dir):
+    assert "Arrow" not in plan_of(members.code_lifecycle(either_session, str(data_dir / "sf0.01")))
+
+
 def test_a_leaderboard_splits_the_crowd_without_votes(spark):
     items = spark.range(ROWS).withColumns({"board": F.lit(1), "votes": (F.col("id") % 100 == 7).cast("int")})
     with settings(spark, MANY_TASKS):
