@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -82,11 +82,14 @@ class StoredTable:
         """The folders that make up the table now, for tools that read the files themselves."""
         return [write.path for write in self._current()]
 
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The table as of its last committed write, or ``only`` its rows with the keys in a DataFrame."""
+    def read(self, only: DataFrame | None = None, within: Column | None = None) -> DataFrame:
+        """The table as of its last committed write, or ``only`` its rows with the keys in a DataFrame.
+
+        ``within`` is a condition on keys that is applied where the files are scanned.
+        """
 
         def load(writes: Sequence[_Write]) -> DataFrame:
-            rows = self._load(writes)
+            rows = self._load(writes) if within is None else self._load(writes).where(within)
             return rows if only is None else matched(rows, only, only.columns)
 
         if not (writes := self._current()):
@@ -119,7 +122,14 @@ class StoredTable:
         if not self.has(label):
             self._write(df, "append", label, partition_by=partition_by)
 
-    def upsert(self, df: DataFrame, keys: Sequence[str], label: str = "", deleted: str | None = None) -> None:
+    def upsert(
+        self,
+        df: DataFrame,
+        keys: Sequence[str],
+        label: str = "",
+        deleted: str | None = None,
+        partition_by: Sequence[str] = (),
+    ) -> None:
         """Replace the rows with these keys, or remove them where the flag column ``deleted`` is true.
 
         Only the changes are written, until enough are pending that a new snapshot pays off.
@@ -131,10 +141,10 @@ class StoredTable:
         else:
             changes = df.withColumn("_deleted", F.lit(False))
         if 0 < len(self._current()) <= MAX_PENDING_UPSERTS:
-            self._write(changes, "upsert", label, keys=keys)
+            self._write(changes, "upsert", label, keys, partition_by)
         else:
             base = self.read_or_empty(changes.drop("_deleted").schema)
-            self._write(_apply_upserts(base, [changes], keys), "replace", label)
+            self._write(_apply_upserts(base, [changes], keys), "replace", label, partition_by=partition_by)
 
     def _writes(self, pattern: str = "[0-9]*-{replace,append,upsert}*") -> list[_Write]:
         """The writes that were begun, committed or not, oldest first."""

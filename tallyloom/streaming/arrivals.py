@@ -1,9 +1,11 @@
 """Following a log's files as a stream, and handing each batch to a job exactly once."""
 
+import logging
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyloom.operators.skew import broadcast_if_small
 from tallyloom.session import constant_table, materialize, scratch_folder
@@ -13,6 +15,11 @@ from tallyloom.sources.stored import StoredTable
 from tallyloom.sources.tables import Folders, folder_list
 from tallyloom.tasks.copies import distinct_within_batches
 
+logger = logging.getLogger(__name__)
+
+# By default Spark skips files that are a week older than the newest, as a restored backlog would be.
+ANY_FILE_AGE = "1000000d"
+
 
 class Pace(NamedTuple):
     """How a stream runs: by default it takes all files present as one batch and then stops.
@@ -32,7 +39,7 @@ def read_arrivals(spark: SparkSession, source: Folders, log: str, pace: Pace) ->
     """The rows of the folder ``<log>.parquet``, where new files arrive, as a stream of declared schema."""
     for path in (f"{folder}/{log}.parquet" for folder in folder_list(source)):
         if files.exists(spark, path):
-            reader = spark.readStream.schema(SCHEMAS[log])
+            reader = spark.readStream.schema(SCHEMAS[log]).option("maxFileAge", ANY_FILE_AGE)
             if pace.files_per_batch:
                 reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
             # A stream reads a folder or a pattern, so a single file gets a pattern that only it matches.
@@ -49,6 +56,29 @@ def first_deliveries(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     return stream.mapInArrow(distinct_within_batches, stream.schema).dropDuplicates(list(keys))
 
 
+def report_overtaken(batch: DataFrame, order: str, output: str, name: str, label: str) -> None:
+    """Enter in ``<name>_overtaken`` the new ids that are below one of an earlier batch, and log a warning.
+
+    Such rows are still judged, but after rows that follow them in the log, which can change the outcome.
+    """
+    mark, overtaken = (
+        StoredTable(batch.sparkSession, output, f"{name}_{end}") for end in ("mark", "overtaken")
+    )
+    if mark.has(label):
+        return
+    ids = batch.select(F.col(order).alias("id"))
+    if mark.exists():
+        (highest,) = mark.read().first()
+        late = ids.where(F.col("id") < F.lit(highest)).withColumn(
+            "judged_after", F.lit(highest).cast("bigint")
+        )
+        if count := late.count():
+            logger.warning("%s: %d rows arrived after the id %d had been judged", label, count, highest)
+            overtaken.append(late, label=label)
+        ids = ids.union(mark.read())
+    mark.replace(ids.agg(F.max("id").alias("id")), label=label)
+
+
 def follow(
     stream: DataFrame, store: Callable[[DataFrame, str], None], output: str, name: str, pace: Pace
 ) -> None:
@@ -79,14 +109,21 @@ def follow(
         query.stop()
 
 
-def state_for(batch: DataFrame, table: StoredTable, keys: Sequence[str]) -> DataFrame | None:
+def state_for(
+    batch: DataFrame, table: StoredTable, keys: Sequence[str], prune_by: str | None = None
+) -> DataFrame | None:
     """What a table holds for the keys that occur in a batch; ``None`` before the table's first write.
 
-    The keys of a small batch are broadcast, so that the table is scanned once and not shuffled.
+    The keys of a small batch are broadcast, so that the table is scanned once and not shuffled. The batch's
+    range of the key ``prune_by`` reaches the scan, which skips the partitions and row groups outside it.
     """
     if not table.exists():
         return None
-    return materialize(table.read(only=broadcast_if_small(batch.select(*keys).distinct())))
+    within = None
+    if prune_by:
+        ends = batch.agg(F.min(prune_by).cast("string"), F.max(prune_by).cast("string")).first()
+        within = F.col(prune_by).between(*(F.lit(end).cast(batch.schema[prune_by].dataType) for end in ends))
+    return materialize(table.read(broadcast_if_small(batch.select(*keys).distinct()), within))
 
 
 def final_table(

@@ -20,6 +20,7 @@ from tallyloom.streaming.arrivals import (
     first_deliveries,
     follow,
     read_arrivals,
+    report_overtaken,
     state_for,
 )
 
@@ -35,6 +36,7 @@ def _enforce(
     codes = StoredTable(requests.sparkSession, output, state_name)
 
     def store(events: DataFrame, label: str) -> None:
+        report_overtaken(events, "event_id", output, log_name, label)
         judged = materialize(replay_codes(events, policy.rules, state_for(events, codes, ["account"])))
         # The log is committed before the codes, so a batch that is redone starts from the same codes.
         log.append(policy.report(judged), label=label)

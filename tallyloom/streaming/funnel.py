@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyloom.operators.journeys import events_that_may_count, step_times
 from tallyloom.plans.funnels.events import STEPS, step_events
 from tallyloom.session import materialize
-from tallyloom.sources.stored import StoredTable
+from tallyloom.sources.stored import MAX_PENDING_UPSERTS, StoredTable
 from tallyloom.sources.tables import Folders
 from tallyloom.streaming.arrivals import CATCH_UP, Pace, final_table, follow, read_arrivals, state_for
 
@@ -38,6 +38,11 @@ def run_stream_funnel_progress(
         moved = materialize(funnel_positions(steps if earlier is None else steps.unionByName(earlier)))
         kept_steps.append(events_that_may_count(steps, moved, VISITOR, STEPS), label=label)
         positions.upsert(moved, VISITOR, label)
+        if len(kept_steps.folders()) > MAX_PENDING_UPSERTS:
+            # Steps that a late event has superseded since they were kept are dropped here.
+            kept_steps.replace(
+                events_that_may_count(kept_steps.read(), positions.read(), VISITOR, STEPS).distinct()
+            )
 
     arrivals = step_events(read_arrivals(spark, source, "site_events", pace))
     follow(arrivals.select(*VISITOR, "step", "at"), store, output, "funnel_progress", pace)

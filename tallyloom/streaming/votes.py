@@ -21,6 +21,7 @@ from tallyloom.streaming.arrivals import (
     first_deliveries,
     follow,
     read_arrivals,
+    report_overtaken,
     state_for,
 )
 
@@ -62,14 +63,16 @@ def run_stream_vote_quota(
     log, used = StoredTable(spark, output, "vote_decisions"), StoredTable(spark, output, "quota_used")
 
     def store(attempts: DataFrame, label: str) -> None:
+        report_overtaken(attempts, "attempt_id", output, "vote_decisions", label)
         members, books = read_table(spark, source, "members"), read_table(spark, source, "books")
         election = Election(attempts, members, books, quota)
-        used_so_far = state_for(attempts, used, VOTER)
+        used_so_far = state_for(attempts, used, VOTER, prune_by="round_no")
         decisions = materialize(election.decisions(used_so_far, drop_copies=False).drop("book_id"))
         if_member = F.when(F.col("outcome") != UNAUTHORIZED, F.col("votes_left"))
         log.append(decisions.withColumn("votes_left", if_member), label=label)
         voters = decisions.where(F.col("outcome") == ACCEPTED).groupBy(*VOTER)
-        used.upsert(voters.agg((quota - F.min("votes_left")).alias("used")), VOTER, label)
+        counts = voters.agg((quota - F.min("votes_left")).alias("used"))
+        used.upsert(counts, VOTER, label, partition_by=["round_no"])
 
     arrivals = read_arrivals(spark, source, "vote_attempts", pace).drop("voted_at")
     follow(first_deliveries(arrivals, ["attempt_id"]), store, output, "vote_quota", pace)
@@ -115,7 +118,7 @@ def run_stream_hourly_votes(spark: SparkSession, source: Folders, output: str, p
 
     def store(sightings: DataFrame, label: str) -> None:
         hours = _hourly_counts(sightings, read_table(spark, source, "books"))
-        if (earlier := state_for(sightings, table, ["hour_start"])) is not None:
+        if (earlier := state_for(sightings, table, ["hour_start"], prune_by="hour_start")) is not None:
             sums = (F.sum(name).alias(name) for name in hours.drop("hour_start").columns)
             hours = hours.unionByName(earlier).groupBy("hour_start").agg(*sums)
         table.upsert(hours, ["hour_start"], label)

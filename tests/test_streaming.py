@@ -19,6 +19,7 @@ from tests.helpers import (
     assert_same_table,
     at,
     books,
+    members,
     records,
     rows,
     run_sql,
@@ -41,11 +42,14 @@ PIECES = 4
 
 
 def deliver(log: pa.Table, folder: Path, piece: int) -> None:
-    """Add the next piece of a log as a file, along with copies of every seventh row delivered before."""
+    """Add the next piece of a log as a file, along with copies of every seventh row delivered before.
+
+    Later pieces are a month older by modification time than the first, as a restored backlog would be.
+    """
     start, end = (log.num_rows * edge // PIECES for edge in (piece, piece + 1))
     path = folder / f"{piece}.parquet"
     pq.write_table(log.take([*range(start, end), *range(0, start, 7)]), path)
-    os.utime(path, (1_700_000_000 + piece,) * 2)
+    os.utime(path, (1_700_000_000 + piece - 30 * 86_400 * (piece > 0),) * 2)
 
 
 @pytest.mark.parametrize("name", STREAMS)
@@ -147,3 +151,22 @@ def test_a_running_stream_picks_up_new_files(spark, source, output):
 def test_a_log_without_files_gives_an_empty_result(spark, source):
     Path(source, "vote_attempts.parquet").mkdir()
     assert QUERIES["stream_vote_tally"](spark, source).isEmpty()
+
+
+def test_an_attempt_that_is_overtaken_is_judged_and_reported(spark, source, output):
+    write_tables(source, books=books("a"), members=members(1))
+    for name, ids in {"first": [0, 1, 3], "second": [2, 3, 4]}.items():
+        attempts = records("attempt_id", *zip(ids), round_no=1, member_id=1, book_id="a")
+        write_rows(f"{source}/vote_attempts.parquet/{name}.parquet", "vote_attempts", attempts)
+        JOBS["stream_vote_quota"](spark, source, output)
+    assert stored(spark, output, "vote_decisions", "attempt_id outcome")[2] == (2, "VOTE_LIMIT_REACHED")
+    assert stored(spark, output, "vote_decisions_overtaken") == [(2, 3)]
+
+
+def test_superseded_steps_are_dropped(spark, source, output, monkeypatch):
+    monkeypatch.setattr("tallyloom.streaming.funnel.MAX_PENDING_UPSERTS", 1)
+    for number in (2, 1):
+        visit = records("event_id occurred_at", (number, at(number)), visitor_id=1, event_kind="visit")
+        write_rows(f"{source}/site_events.parquet/{number}.parquet", "site_events", visit)
+        JOBS["stream_funnel_progress"](spark, source, output)
+    assert stored(spark, output, "funnel_steps", "at") == [(at(1),)]
