@@ -5,7 +5,7 @@ Rows have a ``label`` (0, 1 or null) and a ``split``. Everything is learnt from
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -19,12 +19,12 @@ from tallyloom.operators.joins import lookup
 from tallyloom.operators.ordering import first_n
 from tallyloom.operators.quantiles import column_quantiles
 from tallyloom.operators.skew import broadcast_if_small
-from tallyloom.session import constant_table, materialize
+from tallyloom.session import constant_table, materialize, save_step
 
 HOLDOUT_EVERY = 5
 NUMBER_BANDS = 6
-# A feature's commonest values each get a weight. Rarer ones share the weight 0 with unseen ones.
-WEIGHTED_VALUES = 32
+# So many of a feature's commonest values are fitted jointly. Every rarer one gets its weight afterwards.
+JOINT_VALUES = 32
 # The ridge penalty weighs as much as this many rows: it tames rare values and fades as the data grows.
 PRIOR_ROWS = 10.0
 MIN_PENALTY = 1e-6
@@ -55,16 +55,16 @@ def _learn_features(train: DataFrame, categories: Sequence[str], numbers: Sequen
     return {name: or_empty(value.cast("string")) for name, value in features.items()}
 
 
-def _commonest_values(cases: DataFrame, features: Sequence[str], rows: int) -> list[tuple[str, str]]:
-    """At most ``WEIGHTED_VALUES`` values of each feature. One that all rows have tells nothing."""
+def _commonest_values(cases: DataFrame, features: Sequence[str], rows: int) -> list[tuple[str, str, int]]:
+    """Each feature's ranked values, up to one past ``JOINT_VALUES``. One in all rows tells nothing."""
     counts = (
         cases.unpivot("count", list(features), "feature", "value")
         .groupBy("feature", "value")
         .agg(F.sum("count").alias("rows"))
         .where(F.col("rows") < rows)
     )
-    commonest = first_n(counts, ["feature"], [F.desc("rows"), "value"], WEIGHTED_VALUES)
-    return sorted((row.feature, row.value) for row in commonest.collect())
+    commonest = first_n(counts, ["feature"], [F.desc("rows"), "value"], JOINT_VALUES + 1, "rank")
+    return sorted((row.feature, row.value, row.rank) for row in commonest.collect())
 
 
 @dataclass(frozen=True)
@@ -74,17 +74,22 @@ class Classifier:
     features: Mapping[str, Column]
     weights: Mapping[str, Mapping[str, float]]
     intercept: float
+    # For a feature with many values, a table of the ``value`` and ``weight`` of all the rarer ones.
+    rare_weights: Mapping[str, DataFrame] = field(default_factory=dict)
 
     @classmethod
     def fit(cls, df: DataFrame, categories: Sequence[str], numbers: Sequence[str]) -> "Classifier":
         """Learn fill values, bands and weights from the train rows."""
         train = _rows_of(df, "train")
         features = _learn_features(train, categories, numbers)
-        # The solver makes several passes, so it is given each distinct case once, with its count.
-        cases = materialize(train.withColumns(features).groupBy(*features, "label").count())
+        # The solver makes several passes, so it is given each distinct case once, with its count and rate.
+        # As two heavy rows, one for each label, a case would make it diverge.
+        tallies = F.count("*").alias("count"), F.avg("label").alias("label")
+        cases = materialize(train.withColumns(features).groupBy(*features).agg(*tallies))
         totals = F.sum("count"), F.sum(F.col("count") * F.col("label"))
         rows, positives = cases.agg(*map(F.zeroifnull, totals)).first()
-        values = _commonest_values(cases, features, rows)
+        ranked = _commonest_values(cases, features, rows)
+        values = [(feature, value) for feature, value, rank in ranked if rank <= JOINT_VALUES]
         if not values or positives in (0, rows):
             # Nothing tells the labels apart, so everyone gets the overall odds, kept finite.
             return cls(features, {}, math.log((positives + 1e-9) / (rows - positives + 1e-9)))
@@ -93,32 +98,57 @@ class Classifier:
         penalty = max(PRIOR_ROWS / rows, MIN_PENALTY)
         regression = GeneralizedLinearRegression(family="binomial", weightCol="count", regParam=penalty)
         examples = cases.select("label", "count", array_to_vector(indicators).alias("features"))
-        model = regression.fit(materialize(examples))
+        model = regression.fit(examples.persist())
+        examples.unpersist()
         weights = {}
         for (feature, value), weight in zip(values, model.coefficients.toArray().tolist(), strict=True):
             weights.setdefault(feature, {})[value] = weight
-        return cls(features, weights, model.intercept)
+        fitted = cls(features, weights, model.intercept)
+        for feature in (feature for feature, _, rank in ranked if rank > JOINT_VALUES):
+            rare = fitted._fit_rare_values(cases, feature)
+            fitted = replace(fitted, rare_weights={**fitted.rare_weights, feature: rare})
+        return fitted
+
+    def _fit_rare_values(self, cases: DataFrame, feature: str) -> DataFrame:
+        """The weight that moves each rare value's expected rate to its smoothed train rate."""
+        rare = cases.where(~F.col(feature).isin(*self.weights[feature]))
+        scored = replace(self, features={name: F.col(name) for name in self.features}).score(rare)
+        rows, positives = F.sum("count"), F.sum(F.col("count") * F.col("label"))
+        expected = (F.sum(F.col("count") * F.col("probability")) + MIN_PENALTY) / (rows + 2 * MIN_PENALTY)
+        smoothed = (positives + PRIOR_ROWS * expected) / (rows + PRIOR_ROWS)
+        weight = F.log(smoothed / (1 - smoothed)) - F.log(expected / (1 - expected))
+        return save_step(scored.groupBy(F.col(feature).alias("value")).agg(weight.alias("weight")))
 
     def score(self, df: DataFrame) -> DataFrame:
-        """Add the ``probability`` of label 1, which is never null."""
-        terms = (recode(self.features[name], weights, 0.0) for name, weights in self.weights.items())
+        """Add the ``probability`` of label 1, which is never null. An unseen value has the weight 0."""
+        terms = [recode(self.features[name], weights, 0.0) for name, weights in self.weights.items()]
+        rows = df
+        for name, rare in self.rare_weights.items():
+            weights = rare.toDF("_value", f"_weight_{name}")
+            rows = lookup(rows.withColumn("_value", self.features[name]), weights, ["_value"])
+            terms.append(F.zeroifnull(f"_weight_{name}"))
         log_odds = sum(terms, F.lit(self.intercept))
-        return df.withColumn("probability", _rounded(1 / (1 + F.exp(-log_odds))))
+        return rows.select(*df.columns, _rounded(1 / (1 + F.exp(-log_odds))).alias("probability"))
 
     def weight_table(self, spark: SparkSession) -> DataFrame:
         """The ``weight`` of each ``feature`` and ``value``, for reading what the model has learnt."""
         weights = [(name, *entry) for name, by_value in self.weights.items() for entry in by_value.items()]
         rows = [("intercept", None, self.intercept), *weights]
-        return constant_table(spark, rows, "feature string, value string, weight double")
+        table = constant_table(spark, rows, "feature string, value string, weight double")
+        for name, rare in self.rare_weights.items():
+            table = table.union(rare.select(F.lit(name), "value", "weight"))
+        return table
 
 
 def _with_baseline(scored: DataFrame, factor: str) -> DataFrame:
     """The holdout rows with a ``baseline``: the train rate of their factor value, or else the overall one."""
-    train = _rows_of(scored, "train")
-    rates = broadcast_if_small(train.groupBy(factor).agg(F.avg("label").alias("baseline")))
-    overall_rate = train.agg(F.avg("label")).scalar()
-    holdout = lookup(_rows_of(scored, "holdout"), rates, [factor], match_nulls=True)
-    return holdout.withColumn("baseline", _rounded(F.coalesce("baseline", overall_rate)))
+    sums = F.sum("label").alias("positives"), F.count("*").alias("cases")
+    counts = broadcast_if_small(_rows_of(scored, "train").groupBy(factor).agg(*sums))
+    overall_rate = counts.agg(F.sum("positives") / F.sum("cases")).scalar()
+    holdout = lookup(_rows_of(scored, "holdout"), counts, [factor], match_nulls=True)
+    return holdout.withColumn(
+        "baseline", _rounded(F.coalesce(F.col("positives") / F.col("cases"), overall_rate))
+    )
 
 
 def holdout_quality(scored: DataFrame, baseline_factor: str) -> DataFrame:

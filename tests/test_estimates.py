@@ -8,7 +8,6 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tallyloom.operators.classifier import WEIGHTED_VALUES
 from tallyloom.operators.sketches import heavy_hitters
 from tallyloom.plans import churn, survival, votes
 from tests.helpers import at, records, rows, run_sql, stored, write_tables
@@ -171,7 +170,17 @@ def test_a_planted_risk_is_learnt_among_odd_rows(spark, source, output):
     held_out = stored(spark, output, "churn_scores", "line_no churn_probability")[::5]
     assert max(abs(probability - risks[support[number]]) for number, probability in held_out) < 0.1
     weights = stored(spark, output, "churn_model_weights", "feature")
-    assert weights.count(("payment_method",)) == WEIGHTED_VALUES
+    assert weights.count(("payment_method",)) == 2400
+
+
+def test_a_risk_in_the_fortieth_commonest_value_is_learnt(spark, source):
+    rng = np.random.default_rng(0)
+    methods = [rank for rank in range(1, 46) for _ in range(400 - 5 * rank)]
+    fates = ["Yes" if rng.random() < (0.9 if rank == 40 else 0.1) else "No" for rank in methods]
+    lines = zip(range(len(methods)), map(str, methods), fates)
+    write_tables(source, subscribers=records("line_no payment_method churn", *lines))
+    scores = {methods[number]: own for number, *_, own in rows(churn.churn_risk_model(spark, source))}
+    assert scores.pop(40) > 0.75 and max(scores.values()) < 0.2
 
 
 def test_models_score_rows_that_they_could_learn_nothing_about(spark, source, output):
