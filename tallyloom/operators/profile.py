@@ -59,12 +59,16 @@ def rate_by(
         .groupBy("factor", "label")
         .agg(F.count("*").alias("n"), F.sum("_outcome").alias("hits"), F.avg("_outcome").alias("rate"))
     )
-    if labels:
-        shown = [(name, *entry) for name, values in labels.items() for entry in enumerate(values, start=1)]
-        listed = constant_table(df.sparkSession, shown, "factor string, label_order int, label string")
-        is_shown = F.isnotnull("label_order") | ~F.col("factor").isin(*labels)
-        rates = rates.join(listed, ["factor", "label"], "full").where(is_shown)
-    return rates.fillna(0, ["n", "hits"])
+    rates = rates.fillna(0, ["hits"])
+    return with_labels(rates, labels) if labels else rates
+
+
+def with_labels(rates: DataFrame, labels: Labels) -> DataFrame:
+    """The rows of ``rate_by`` with exactly the listed labels for these factors, and their ``label_order``."""
+    shown = [(name, *entry) for name, values in labels.items() for entry in enumerate(values, start=1)]
+    listed = constant_table(rates.sparkSession, shown, "factor string, label_order int, label string")
+    is_shown = F.isnotnull("label_order") | ~F.col("factor").isin(*labels)
+    return rates.join(listed, ["factor", "label"], "full").where(is_shown).fillna(0, ["n", "hits"])
 
 
 def value_counts(df: DataFrame, factors: Factors, labels: Labels | None = None) -> DataFrame:
@@ -86,6 +90,11 @@ def class_histogram(df: DataFrame, value: str, bins: Bins, classes: Mapping[str,
 
 
 def factor_ranking(df: DataFrame, factors: Factors, outcome: Column, top: int) -> DataFrame:
+    """The ``top_rates`` of the outcome among all values of the factors."""
+    return top_rates(rate_by(df, factors, outcome), list(factors), top)
+
+
+def top_rates(rates: DataFrame, factors: Sequence[str], top: int) -> DataFrame:
     """The ``top`` factor values by ``pct``, their outcome rate to one decimal, numbered by ``place``.
 
     Ties on the rounded rate keep the order of the factors, then of the values. Only the ``top`` rows reach
@@ -93,7 +102,7 @@ def factor_ranking(df: DataFrame, factors: Factors, outcome: Column, top: int) -
     """
     order = [F.desc("pct"), F.array_position(F.lit(list(factors)), F.col("factor")), "label"]
     return (
-        rate_by(df, factors, outcome)
+        rates.where(F.col("factor").isin(*factors))
         .withColumn("pct", divide_half_even(F.col("hits") * 1000, F.col("n")) / 10)
         .orderBy(*order)
         .limit(top)
@@ -138,21 +147,56 @@ def box_stats(df: DataFrame, value: str, keys: Sequence[str]) -> DataFrame:
     return stats.select(*keys, "n", whisker_low, *QUARTILES, whisker_high)
 
 
+def _moments_by_gaps(
+    df: DataFrame, columns: Sequence[str], pairs: Mapping[int, tuple[str, str]]
+) -> DataFrame:
+    """For each pattern of gaps and each ``cell`` that it has: ``n``, ``cov`` and both sides' moments.
+
+    Rows with the same gaps count for the same pairs, so each row is aggregated once, not once per pair.
+    """
+    values = df.select(*(finite(name).cast("double").alias(name) for name in columns))
+    measures = {"mean": F.avg, "var": F.var_pop, "low": F.min, "high": F.max}
+    own = {name: F.struct(*(of(name).alias(part) for part, of in measures.items())) for name in columns}
+    cells = (
+        F.struct(
+            F.lit(cell).alias("cell"),
+            (F.var_pop(x) if x == y else F.covar_pop(x, y)).alias("cov"),
+            own[x].alias("a"),
+            own[y].alias("b"),
+        )
+        for cell, (x, y) in pairs.items()
+    )
+    patterns = values.groupBy(*map(F.isnull, columns)).agg(
+        F.count("*").alias("n"), F.array(*cells).alias("cells")
+    )
+    return patterns.select("n", F.inline("cells")).where(none_null(["a.mean", "b.mean"]))
+
+
 def corr_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's ``r`` to two decimals for every two columns ``x`` and ``y``, over the ``n`` rows with both.
 
     ``r`` is null where either column is constant. That is told from the extremes, because a variance
     merged from many tasks may come out just above 0.
     """
-    half = dict(enumerate(combinations_with_replacement(columns, 2)))
-    r = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
-    both_vary = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
+    half, n = dict(enumerate(combinations_with_replacement(columns, 2))), F.col("n")
+    same_cell = Window.partitionBy("cell")
+    means = {side: F.col(f"{side}.mean") for side in "ab"}
+    offsets = {
+        f"off_{side}": mean - F.sum(n * mean).over(same_cell) / F.sum(n).over(same_cell)
+        for side, mean in means.items()
+    }
+
+    def pooled(within: str, left: str, right: str) -> Column:
+        return F.sum(n * (F.col(within) + F.col(f"off_{left}") * F.col(f"off_{right}")))
+
+    spread = F.sqrt(pooled("a.var", "a", "a")) * F.sqrt(pooled("b.var", "b", "b"))
+    r = F.try_divide(pooled("cov", "a", "b"), spread)
+    both_vary = (F.min("a.low") < F.max("a.high")) & (F.min("b.low") < F.max("b.high"))
     cells = (
-        df.select(*(finite(name).cast("double").alias(name) for name in columns))
-        .select(stack({"cell": F.lit(cell), "a": F.col(x), "b": F.col(y)} for cell, (x, y) in half.items()))
-        .where(none_null(["a", "b"]))
+        _moments_by_gaps(df, columns, half)
+        .withColumns(offsets)
         .groupBy("cell")
-        .agg(F.count("*").alias("n"), F.when(both_vary, F.round(finite(r), 2)).alias("r"))
+        .agg(F.sum(n).alias("n"), F.when(both_vary, F.round(finite(r), 2)).alias("r"))
     )
     both_halves = [(cell, *names) for cell, pair in half.items() for names in {pair, pair[::-1]}]
     matrix = constant_table(df.sparkSession, both_halves, "cell int, x string, y string")

@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.functions.categories import cut
 from tallyloom.functions.numbers import percent
 from tallyloom.functions.text import non_empty
 from tallyloom.operators.clean import fill_nulls, medians
 from tallyloom.operators.columns import stack
-from tallyloom.operators.profile import kpi_summary, rate_by
+from tallyloom.operators.profile import kpi_summary, rate_by, top_rates, with_labels
 from tallyloom.plans.churn import metrics
-from tallyloom.plans.churn.subscribers import has_churned, parse_charges
-from tallyloom.session import materialize
-from tallyloom.sources.json_documents import metrics_bundle
+from tallyloom.plans.churn.subscribers import has_churned, parse_charges, risk_factors
+from tallyloom.session import materialize, save_step
+from tallyloom.sources.json_documents import bundle_lines, metrics_bundle
 from tallyloom.sources.stored import StoredTable
 from tallyloom.sources.tables import Folders, read_table
 
@@ -38,8 +39,7 @@ def _overview(parsed: DataFrame, median_charges: float | None) -> DataFrame:
     )
 
 
-def _segment_rates(subscribers: DataFrame) -> DataFrame:
-    rates = rate_by(subscribers, {name: non_empty(name) for name in SEGMENTS}, has_churned(), SEGMENT_LABELS)
+def _segment_rates(rates: DataFrame) -> DataFrame:
     return rates.select("factor", "label_order", "label", "n", percent("hits", "n").alias("churn_pct"))
 
 
@@ -71,37 +71,44 @@ def churn_dashboard_build(spark: SparkSession, source: Folders) -> DataFrame:
         {"section": F.lit("meta"), "label": F.lit(label), "n": F.col(count), "measure": F.lit(measure)}
         for label, (count, measure) in figures.items()
     )
-    segments = _segment_rates(subscribers).withColumnsRenamed({"factor": "section", "churn_pct": "measure"})
+    rates = rate_by(subscribers, {name: non_empty(name) for name in SEGMENTS}, has_churned(), SEGMENT_LABELS)
+    segments = _segment_rates(rates).withColumnsRenamed({"factor": "section", "churn_pct": "measure"})
     return overview.select(meta).unionByName(segments.drop("label_order"))
 
 
-def dashboard_document(subscribers: DataFrame) -> DataFrame:
-    """One row whose ``document`` holds every panel as JSON, with rates and means to one decimal."""
-    parsed = parse_charges(subscribers)
-    fills = medians(parsed, ["total_charges"])
-    cleaned = fill_nulls(parsed, fills)
-    rates = materialize(_one_decimal(_segment_rates(subscribers)))
-    tenure = materialize(_one_decimal(metrics.tenure_panel(subscribers)))
+def dashboard_panels(subscribers: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The overview and the other sections, with rates and means to one decimal.
+
+    The export is scanned three times: for all rates, for a narrow table of parsed numbers, and for a preview.
+    """
+    bins = {name: cut("tenure", scheme) for name, scheme in metrics.TENURE_SCHEMES.items()}
+    labels = SEGMENT_LABELS | {name: scheme.labels for name, scheme in metrics.TENURE_SCHEMES.items()}
+    rates = materialize(rate_by(subscribers, risk_factors() | bins, has_churned()))
+    shown = materialize(with_labels(rates, labels))
+    segments, tenure = _one_decimal(_segment_rates(shown)), _one_decimal(metrics.tenure_panel(shown))
+    numbers = save_step(parse_charges(subscribers).select(*metrics.CORRELATED))
+    fills = medians(numbers, ["total_charges"])
     sections = {
-        **{name: _part(rates, "factor", name) for name in SEGMENTS},
-        "ranking": metrics.ranking_panel(subscribers),
+        **{name: _part(segments, "factor", name) for name in SEGMENTS},
+        "ranking": metrics.ranking_panel(top_rates(rates, list(risk_factors()), metrics.RANKED_FACTORS)),
         **{f"tenure_{name}": _part(tenure, "scheme", name) for name in metrics.TENURE_SCHEMES},
-        "monthly_box": _one_decimal(metrics.charge_box_panel(subscribers)),
-        "correlations": metrics.correlation_panel(cleaned),
+        "monthly_box": _one_decimal(metrics.charge_box_panel(numbers)),
+        "correlations": metrics.correlation_panel(fill_nulls(numbers, fills)),
         "preview": metrics.preview_panel(subscribers, fills),
     }
     exported_columns = len(subscribers.drop("line_no").columns)
-    overview = _one_decimal(_overview(parsed, fills.get("total_charges")))
-    return metrics_bundle(overview.withColumn("columns", F.lit(exported_columns)), sections)
+    overview = _one_decimal(_overview(numbers, fills.get("total_charges")))
+    return overview.withColumn("columns", F.lit(exported_columns)), sections
 
 
 def churn_dashboard_document(spark: SparkSession, source: Folders) -> DataFrame:
     """The whole dashboard as one row of JSON, for a caller that serves it rather than stores it."""
-    return dashboard_document(read_table(spark, source, "subscribers"))
+    return metrics_bundle(*dashboard_panels(read_table(spark, source, "subscribers")))
 
 
 def run_churn_dashboard_build(spark: SparkSession, source: Folders, output: str) -> dict:
     """Turn the export, as Parquet or headered CSV, into the UTF-8 JSON document ``churn_dashboard``."""
     dashboard = StoredTable(spark, output, "churn_dashboard")
-    dashboard.replace(dashboard_document(read_table(spark, source, "subscribers")), file_format="text")
+    lines = bundle_lines(*dashboard_panels(read_table(spark, source, "subscribers")))
+    dashboard.replace(lines, file_format="text")
     return {"folder": dashboard.folders()[0]}

@@ -42,15 +42,14 @@ PREVIEW_COLUMNS = (
 QUARTILE_RANK_ERROR = 0.001
 
 
-def ranking_panel(subscribers: DataFrame) -> DataFrame:
-    """The riskiest factor values."""
-    ranking = factor_ranking(subscribers, risk_factors(), has_churned(), RANKED_FACTORS)
+def ranking_panel(ranking: DataFrame) -> DataFrame:
+    """The riskiest factor values, from their ``top_rates``."""
     return ranking.withColumnsRenamed({"label": "factor_value", "pct": "churn_pct"})
 
 
-def tenure_panel(subscribers: DataFrame) -> DataFrame:
-    """Churn by tenure, under both schemes of bins."""
-    return binned_rate(subscribers, "tenure", TENURE_SCHEMES, has_churned()).select(
+def tenure_panel(rates: DataFrame) -> DataFrame:
+    """Churn by tenure, from the rates of both schemes of bins."""
+    return rates.select(
         F.col("factor").alias("scheme"),
         F.col("label_order").alias("bin_no"),
         "label",
@@ -80,12 +79,14 @@ def preview_panel(subscribers: DataFrame, fills: Mapping[str, float]) -> DataFra
 
 def churn_factor_ranking(spark: SparkSession, source: Folders) -> DataFrame:
     """The fifteen values of the eleven risk factors with the highest churn rate, to one decimal."""
-    return ranking_panel(read_table(spark, source, "subscribers"))
+    subscribers = read_table(spark, source, "subscribers")
+    return ranking_panel(factor_ranking(subscribers, risk_factors(), has_churned(), RANKED_FACTORS))
 
 
 def churn_tenure_bins(spark: SparkSession, source: Folders) -> DataFrame:
     """Churned and staying subscribers by tenure, as a half-year histogram and as a coarser curve."""
-    return tenure_panel(read_table(spark, source, "subscribers"))
+    subscribers = read_table(spark, source, "subscribers")
+    return tenure_panel(binned_rate(subscribers, "tenure", TENURE_SCHEMES, has_churned()))
 
 
 def churn_charge_box(spark: SparkSession, source: Folders) -> DataFrame:

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from tallyloom.plans import churn
+from tallyloom.sources.stored import StoredTable
 from tallyloom.sql_statements import statements
 from tests.helpers import records, rows, run_sql, stored, write_tables
 
@@ -52,7 +53,7 @@ def test_dashboard_from_csv(spark, source, output):
     ]
 
     assert build_dashboard(spark, source, output, EXPORT[:1])["overview"]["total_charges_median"] is None
-    ((current,),) = stored(spark, output, "churn_dashboard")
+    current = "".join(line for (line,) in StoredTable(spark, output, "churn_dashboard").read().collect())
     assert json.loads(current)["overview"]["rows"] == 1
 
 
@@ -65,6 +66,14 @@ def test_the_document_holds_the_panels_that_sql_gives(spark, data_dir):
         assert dashboard[section] == run_sql(sample, sql).to_pylist()
 
 
+def test_the_dashboard_lists_every_payment_method(spark, source, output):
+    methods = [f"card {number:05d}" for number in range(10_001)]
+    write_tables(source, subscribers=records("line_no payment_method", *enumerate(methods)))
+    folder = churn.run_churn_dashboard_build(spark, source, output)["folder"].removeprefix("file:")
+    (document,) = Path(folder).glob("part-*")
+    assert [row["label"] for row in json.loads(document.read_text())["payment_method"]] == methods
+
+
 def test_cleaning_reports_what_it_filled(spark, source, output):
     lines = records("line_no total_charges", (1, "\t-4 "), (2, "1e1"), (3, "12d"), (4, None))
     write_tables(source, subscribers=lines)
