@@ -8,18 +8,29 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from tallyloom.plans.catalog.browse import Facets, Search
 from tallyloom.registry import JOBS, QUERIES
 from tallyloom.session import build_session
 from tallyloom.sources.stored import StoredTable, publish
 from tallyloom.streaming.arrivals import CATCH_UP, Pace
 
 CELL_WIDTH = 60
+PLAIN_OPTIONS = ("quota", "quota_first", "cascade", "clamp", "archive", "as_files", "stride", "lookback")
 
 
-def _add_job_options(run: argparse.ArgumentParser) -> None:
-    options = run.add_argument_group("options of particular jobs", argument_default=argparse.SUPPRESS)
+def _add_job_options(command: argparse.ArgumentParser) -> None:
+    options = command.add_argument_group("options of particular jobs", argument_default=argparse.SUPPRESS)
     add = options.add_argument
     add("--quota", type=int, help="the votes that each member has in a voting round")
+    add("--quota-first", action="store_true", help="check the quota before the catalog")
+    add("--keep-orphans", dest="cascade", action="store_false", help="delete books but not their votes")
+    add("--no-clamp", dest="clamp", action="store_false", help="show an exceeded quota as a negative rest")
+    add("--search", dest="phrase", help="a phrase to look for in the library")
+    add("--item-type", help="the item type to search or filter the library by")
+    add("--module", help="the course module to filter the library by")
+    add("--lang", help="the language to filter the library by")
+    add("--stride", type=int, help="keep every so many periods of a series")
+    add("--lookback", type=int, help="over how many periods a series' change is taken")
     add("--no-archive", dest="archive", action="store_false", help="clear votes without archiving them")
     add("--as-files", action="store_true", help="write each digest to a file of its own")
     add("--files-per-batch", type=int, help="the most files in one batch of a stream")
@@ -37,18 +48,25 @@ def _parser() -> argparse.ArgumentParser:
     for command in (show, run):
         command.add_argument("name", choices=QUERIES, metavar="NAME")
         command.add_argument("--input", nargs="+", required=True, help="folders to search for input tables")
+        _add_job_options(command)
     read.add_argument("table", metavar="TABLE")
     for command in (run, read):
         command.add_argument("--output", required=True, help="folder of the stored tables")
     for command in (show, read):
         command.add_argument("--rows", type=int, default=20, help="how many rows to print")
-    _add_job_options(run)
     return parser
 
 
 def _job_options(args: argparse.Namespace) -> dict:
     given = vars(args)
-    options = {name: given[name] for name in ("quota", "archive", "as_files") if name in given}
+    options = {name: given[name] for name in PLAIN_OPTIONS if name in given}
+    chosen = {name: given[name] for name in (*Search._fields, *Facets._fields) if name in given}
+    if "phrase" in chosen:
+        options["searches"] = [
+            Search(**{name: chosen.pop(name) for name in Search._fields if name in chosen})
+        ]
+    if chosen:
+        options["filters"] = [Facets(**chosen)]
     if (pace := Pace(given.get("files_per_batch"), given.get("every"))) != CATCH_UP:
         options["pace"] = pace
     return options
@@ -69,8 +87,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         for name, query in QUERIES.items():
             print(f"{'*' if name in JOBS else ' '} {name}: {inspect.getdoc(query).splitlines()[0]}")
         return
-    if args.command == "run":
-        accepted = inspect.signature(JOBS.get(args.name, QUERIES[args.name])).parameters
+    if args.command != "read":
+        functions = QUERIES | JOBS if args.command == "run" else QUERIES
+        accepted = inspect.signature(functions[args.name]).parameters
         if not _job_options(args).keys() <= accepted.keys():
             parser.error(f"{args.name} does not take that option")
 
@@ -80,6 +99,6 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     if args.command == "run":
         _run(spark, args)
     elif args.command == "show":
-        QUERIES[args.name](spark, args.input).show(args.rows, truncate=CELL_WIDTH)
+        QUERIES[args.name](spark, args.input, **_job_options(args)).show(args.rows, truncate=CELL_WIDTH)
     else:
         StoredTable(spark, args.output, args.table).read().show(args.rows, truncate=CELL_WIDTH)

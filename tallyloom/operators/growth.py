@@ -58,7 +58,7 @@ def balance_schedule(accounts: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def thin_series(accounts: DataFrame, keys: Sequence[str], stride: Column | int) -> DataFrame:
+def thin_balances(accounts: DataFrame, keys: Sequence[str], stride: Column | int) -> DataFrame:
     """The ``balance`` in every ``stride``-th year and in the last one, which ``is_final`` marks.
 
     The stride may be an expression, such as one that grows with the term to limit the points of a chart.
@@ -80,7 +80,7 @@ def _first_year(accounts: DataFrame, name: str, is_reached: Milestone, longest_t
     return accounts.withColumn(name, F.when(year <= F.col("term_years"), year))
 
 
-def series_milestones(
+def balance_milestones(
     accounts: DataFrame, milestones: Mapping[str, Milestone], lookback: int, longest_term: int
 ) -> DataFrame:
     """Add the first year of each milestone, if any, and the balance's ``recent_change`` over ``lookback``.

@@ -9,6 +9,7 @@ from tallyloom.plans.members.reset_codes import (
     reset_code_audit,
     run_reset_code_audit,
 )
+from tallyloom.plans.members.reset_links import reset_link_audit, run_reset_link_audit
 
 __all__ = [
     "account_lookup",
@@ -18,7 +19,9 @@ __all__ = [
     "member_registration",
     "resend_cooldown",
     "reset_code_audit",
+    "reset_link_audit",
     "run_admin_account_upsert",
     "run_member_registration",
     "run_reset_code_audit",
+    "run_reset_link_audit",
 ]

@@ -66,7 +66,7 @@ def run_savings_projection(spark: SparkSession, source: Folders, output: str) ->
 
 def growth_decade_table(spark: SparkSession, source: Folders) -> DataFrame:
     """Every account's balance at the start, in each tenth year and in its last year."""
-    return growth.thin_series(_accounts(spark, source), ["account_id"], DECADE)
+    return growth.thin_balances(_accounts(spark, source), ["account_id"], DECADE)
 
 
 def growth_milestones(spark: SparkSession, source: Folders) -> DataFrame:
@@ -77,7 +77,7 @@ def growth_milestones(spark: SparkSession, source: Folders) -> DataFrame:
         "gain_year": lambda year: growth.balance(year) - growth.invested(year) >= principal - SHORTFALL,
     }
     longest_term = LIMITS["term_years"].highest
-    found = growth.series_milestones(_accounts(spark, source), milestones, DECADE, longest_term)
+    found = growth.balance_milestones(_accounts(spark, source), milestones, DECADE, longest_term)
     return found.select("account_id", *milestones, F.col("recent_change").alias("last_decade_change"))
 
 

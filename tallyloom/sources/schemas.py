@@ -1,8 +1,7 @@
 """The declared schema of every input table. Times have no zone and mean UTC.
 
-The four logs (``site_events``, ``book_requests``, ``member_requests`` and ``vote_attempts``) are numbered
-in order of arrival by their first column. A row may arrive late, and may be delivered again as an exact
-copy.
+The logs (``site_events``, ``vote_attempts`` and the three tables of requests) are numbered in order of
+arrival by their first column. A row may arrive late, and may be delivered again as an exact copy.
 """
 
 SCHEMAS = {
@@ -41,6 +40,9 @@ SCHEMAS = {
     "member_requests": """
         request_id bigint, request_kind string, requested_at timestamp_ntz, login_name string,
         email string, code_ok boolean""",
+    "link_requests": """
+        request_id bigint, request_kind string, requested_at timestamp_ntz, email string,
+        token_hash string, token string, password_length int""",
     "vote_attempts": """
         attempt_id bigint, round_no int, member_id bigint, book_id string, voted_at timestamp_ntz""",
     "fetched_responses": """

@@ -6,6 +6,7 @@ import pytest
 
 from tallyloom.cli import main
 from tallyloom.registry import JOBS, QUERIES
+from tests.helpers import records, stored, write_tables
 
 
 def test_list_describes_every_query(capsys):
@@ -33,3 +34,14 @@ def test_an_option_of_another_job_is_refused(capsys):
     with pytest.raises(SystemExit):
         main(["run", "vote_intake", "--input", "in", "--output", "out", "--no-archive"])
     assert "does not take" in capsys.readouterr().err
+
+
+def test_a_search_or_filter_of_ones_own(spark, source, output, capsys):
+    listed = [("a", 1, "Sea", "book", "en"), ("b", 2, "Seas", "talk", "zh"), ("c", 3, "Sky", "talk", "en")]
+    write_tables(source, books=records("book_id pos title item_type lang", *listed))
+    main(
+        ["show", "library_keyword_search", "--input", source, "--search", "SEA", "--item-type", "talk"], spark
+    )
+    assert capsys.readouterr().out.count("Sea") == 1
+    main(["run", "library_facet_filter", "--input", source, "--output", output, "--lang", "en"], spark)
+    assert stored(spark, output, "library_facet_filter", "place book_id") == [(1, "a"), (2, "c")]

@@ -14,7 +14,7 @@ import pyarrow.parquet as pq
 
 from tallyloom.sources.schemas import SCHEMAS
 
-LOGS = ("site_events", "book_requests", "member_requests", "vote_attempts")
+LOGS = ("site_events", "book_requests", "member_requests", "link_requests", "vote_attempts")
 # Besides each table's first column, these are never null.
 REQUIRED = {
     "site_events": ["occurred_at"],
@@ -22,6 +22,7 @@ REQUIRED = {
     "book_requests": ["requested_at"],
     "members": ["username", "password_hash"],
     "member_requests": ["requested_at"],
+    "link_requests": ["requested_at"],
     "vote_attempts": ["round_no", "voted_at"],
     "fetched_responses": ["response_kind", "url", "fetched_at"],
     "stored_files": ["site_id", "file_kind", "saved_at"],
@@ -37,6 +38,7 @@ HOT = {
     "book_requests": [["book_id"], ["title", "author"]],
     "members": [["username"], ["email"]],
     "member_requests": [["login_name"], ["email"]],
+    "link_requests": [["email"]],
     "vote_attempts": [["member_id"], ["book_id"]],
     "fetched_responses": [["url"], ["query_title", "query_author"]],
     "stored_files": [["site_id"]],
