@@ -1,12 +1,13 @@
 """Turning texts into token ids, and cutting those into pieces that fit a sequence."""
 
 import os
+from array import array
 from collections.abc import Iterable, Iterator
-from itertools import chain
 from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
@@ -14,9 +15,10 @@ from tokenizers.pre_tokenizers import ByteLevel
 from tallyloom.llm.tasks.batches import as_lists, offsets_of, slices, text_sizes, unroll
 
 BYTES_AT_ONCE = 4 * 1024 * 1024
-# The tokenizer needs about a hundred times the size of what it is given.
-BYTES_PER_CALL = 64 * 1024
-REMEMBERED_BYTES = 6 * 1024 * 1024
+# The tokenizer needs about a hundred times the size of what it is given, and is fastest on short lines.
+BYTES_PER_CALL = 16 * 1024
+WORDS_PER_LINE = 256
+REMEMBERED_BYTES = 10 * 1024 * 1024
 ID_TYPE = np.dtype("<u4")
 
 
@@ -24,6 +26,17 @@ def _byte_set(values: Iterable[int]) -> np.ndarray:
     return np.isin(np.arange(256), list(values))
 
 
+def _bytes_of(texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts end to end, and the bounds between the texts."""
+    _, offsets, content = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[texts.offset :][: len(texts) + 1]
+    return np.frombuffer(content, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def _texts_of(data: np.ndarray, bounds: np.ndarray) -> pa.LargeStringArray:
+    return pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
+
+
 class WordEncoder:
     """Gives a tokenizer's own ids, but asks it about each distinct word only once.
 
@@ -40,52 +53,77 @@ class WordEncoder:
         self.ids = pa.array([], pa.list_(pa.uint32()))
         self.ends_space = _byte_set(chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace())
         self.letters = _byte_set(ascii_letters.encode())
+        # In a byte-level vocabulary each character stands for one byte.
+        widths = {number: len(token) for token, number in self.tokenizer.get_vocab().items()}
+        for number, token in self.tokenizer.get_added_tokens_decoder().items():
+            widths[number] = len(token.content.encode())
+        self.widths = np.bincount(list(widths), list(widths.values())).astype(np.int64)
 
     def _splits_at_words(self) -> bool:
-        splitter = self.tokenizer.pre_tokenizer
+        splitter, model = self.tokenizer.pre_tokenizer, self.tokenizer.model
         added = self.tokenizer.get_added_tokens_decoder().values()
         return (
             self.tokenizer.normalizer is None
             and isinstance(splitter, ByteLevel)
             and splitter.use_regex
             and not splitter.add_prefix_space
+            and all(
+                [token.value for token in model.tokenize(byte)] == [byte] for byte in ByteLevel.alphabet()
+            )
+            and not getattr(model, "continuing_subword_prefix", None)
             and not any(
                 token.rstrip or token.single_word or set(token.content) & set(" .,") for token in added
             )
         )
 
-    def _split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """The words of all texts, and where each text's words start among them."""
-        _, offsets, content = texts.buffers()
-        bounds = np.frombuffer(offsets, np.int64)[texts.offset :][: len(texts) + 1]
-        data, bounds = np.frombuffer(content, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
-        is_cut = np.zeros(len(data) + 1, bool)
+    def _safe_cuts(self, data: np.ndarray) -> np.ndarray:
+        """For each place in some bytes, whether they can be split there without changing an id."""
+        is_safe = np.zeros(len(data) + 1, bool)
         if self.by_words:
             spaces = np.flatnonzero(data == ord(" "))
             stops = np.flatnonzero((data == ord(".")) | (data == ord(",")))
-            is_cut[spaces] = ~self.ends_space[data[spaces - 1]]
-            is_cut[stops] = self.letters[data[stops - 1]]
-        is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-        return words, np.searchsorted(cuts, bounds)
-
-    def _ask(self, words: pa.Array) -> Iterator[pa.Array]:
-        for rows in slices(text_sizes(words), BYTES_PER_CALL):
-            encodings = self.tokenizer.encode_batch_fast(words[rows].to_pylist(), add_special_tokens=False)
-            ids = [encoding.ids for encoding in encodings]
-            yield as_lists(np.fromiter(chain.from_iterable(ids), np.uint32), list(map(len, ids)))
+            is_safe[spaces] = ~self.ends_space[data[spaces - 1]]
+            is_safe[stops] = self.letters[data[stops - 1]]
+        return is_safe
+
+    def _ask(self, texts: pa.Array) -> pa.Array:
+        ids = []
+        for rows in slices(text_sizes(texts), BYTES_PER_CALL):
+            encodings = self.tokenizer.encode_batch_fast(texts[rows].to_pylist(), add_special_tokens=False)
+            ids += (array("I", encoding.ids) for encoding in encodings)
+        return as_lists(np.frombuffer(b"".join(ids), np.uint32), list(map(len, ids)))
+
+    def _encode_new(self, words: pa.Array) -> pa.Array:
+        """The ids of each word. Words are asked about in lines, and told apart by their tokens' widths."""
+        if not self.by_words:
+            return self._ask(words)
+        data, bounds = _bytes_of(words)
+        ends_line = ~self._safe_cuts(data)[bounds]
+        ends_line[::WORDS_PER_LINE] = True
+        ids = self._ask(_texts_of(data, bounds[ends_line])).flatten()
+        return as_lists(ids, np.diff(np.searchsorted(offsets_of(self.widths[ids.to_numpy()]), bounds)))
+
+    def _encode_distinct(self, words: pa.Array) -> pa.Array:
+        """The ids of each word, from memory where possible. New words are remembered while there is room."""
+        found_at = pc.index_in(self.words, words).fill_null(-1).to_numpy()
+        source = np.full(len(words), -1)
+        source[found_at[found_at >= 0]] = np.flatnonzero(found_at >= 0)
+        new = words.filter(source < 0)
+        source[source < 0] = len(self.words) + np.arange(len(new))
+        ids = pa.concat_arrays([self.ids, self._encode_new(new)])
+        if self.words.nbytes + new.nbytes <= REMEMBERED_BYTES:
+            self.words, self.ids = pa.concat_arrays([self.words, new]), ids
+        return ids.take(source)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and how many each text has."""
-        words, first_words = self._split(texts.fill_null("").cast(pa.large_string()))
-        known = len(self.words)
-        numbered = pa.concat_arrays([self.words, words]).dictionary_encode()
-        ids = pa.concat_arrays([self.ids, *self._ask(numbered.dictionary[known:])])
-        remembered = np.searchsorted(np.cumsum(text_sizes(numbered.dictionary)), REMEMBERED_BYTES)
-        self.words, self.ids = numbered.dictionary[:remembered], ids[:remembered]
-        in_order = ids.take(numbered.indices[known:])
-        return in_order.flatten().to_numpy(), np.diff(in_order.offsets.to_numpy()[first_words])
+        data, bounds = _bytes_of(texts.fill_null("").cast(pa.large_string()))
+        is_cut = self._safe_cuts(data)
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        words = _texts_of(data, cuts).dictionary_encode()
+        ids = self._encode_distinct(words.dictionary).take(words.indices)
+        return ids.flatten().to_numpy(), np.diff(ids.offsets.to_numpy()[np.searchsorted(cuts, bounds)])
 
 
 def cut_documents(
@@ -99,6 +137,7 @@ def cut_documents(
     for batch in docs:
         for rows in slices(text_sizes(batch["text"]), BYTES_AT_ONCE):
             ids, counts = tokenizer.value["encoder"].encode(batch["text"][rows])
+            pa.default_memory_pool().release_unused()
             ids = np.insert(ids, np.cumsum(counts), end_id).astype(ID_TYPE, copy=False)
             totals = counts.astype(np.int64) + 1
             doc, number = unroll(-(-totals // max_length))

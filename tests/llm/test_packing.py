@@ -29,7 +29,7 @@ def ids_of():
 
 @pytest.mark.parametrize("file", [TOKENIZER, "word_bpe_49k.json"])
 def test_remembering_words_never_changes_an_id(file, monkeypatch):
-    monkeypatch.setattr(token_ids, "REMEMBERED_BYTES", 300)
+    monkeypatch.setattr(token_ids, "REMEMBERED_BYTES", 1_000)
     encoder = token_ids.WordEncoder(read_tokenizer(file))
     assert encoder.by_words == (file == TOKENIZER)
 
