@@ -20,6 +20,8 @@ ASSUMED_ACCURACY_ON_BAD = 0.25
 # large corpus free of junk would be split in two along whatever else the rules happen to notice.
 ASSUMED_SHARE = 0.05
 ASSUMED_DOCUMENTS = 100
+# A rule that seemed never to raise a false alarm would get a veto, which would then confirm its record.
+MAX_ACCURACY_ON_GOOD = 0.997
 TOLERANCE = 1e-9
 MAX_STEPS = 500
 
@@ -62,9 +64,10 @@ class LabelModel:
 
         good = bad = np.zeros_like(counts)
         for _ in range(MAX_STEPS):
+            on_good = _rate(good @ praised, good @ objected, ASSUMED_ACCURACY_ON_GOOD, assumed_good)
             model = cls(
                 _rate(good.sum(), bad.sum(), ASSUMED_GOOD_SHARE, assumed),
-                _rate(good @ praised, good @ objected, ASSUMED_ACCURACY_ON_GOOD, assumed_good),
+                np.minimum(on_good, MAX_ACCURACY_ON_GOOD),
                 _rate(bad @ objected, bad @ praised, ASSUMED_ACCURACY_ON_BAD, assumed_bad),
             )
             prior, praise, objection = model._evidence()

@@ -98,6 +98,12 @@ def test_a_corpus_without_junk_is_not_split_in_two(spark):
     assert model.good_share > 0.98 and all(votes.count(BAD) >= 2 for (votes,) in dropped)
 
 
+def test_a_rule_with_a_spotless_record_has_no_veto(spark):
+    model = LabelModel.fit(simulated_votes(spark, 0.85, np.ones(12), np.full(12, 0.3)), 12)
+    lone_objection = F.lit([BAD] + [GOOD] * 11)
+    assert spark.range(1).select(model.probability(lone_objection)).first()[0] > 0.5
+
+
 def test_the_sample_documents_against_their_labels(spark, data_dir):
     query = "SELECT doc_id, text, quality FROM documents LEFT JOIN labels USING (doc_id) ORDER BY doc_id"
     docs = run_sql(data_dir / "sf0.01", query).to_pylist()
