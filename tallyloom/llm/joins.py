@@ -1,5 +1,6 @@
 """Joins that stay balanced when one key holds a third of the rows, and broadcast only what is bounded."""
 
+import re
 from collections.abc import Mapping, Sequence
 from math import ceil
 
@@ -52,27 +53,32 @@ def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return docs.alias("docs").join(unwanted, same_id & same_text, "left_anti")
 
 
+def row_hash(df: DataFrame) -> Column:
+    """A hash of all the columns that Spark can hash, which tells apart rows that share a key."""
+    hashable = (name.replace("`", "``") for name, kind in df.dtypes if not re.search("map<|variant", kind))
+    return F.xxhash64(*(F.col(f"`{name}`") for name in hashable))
+
+
 def join_by_rank(
-    rows: DataFrame, key: str, order: Column, counts: Mapping[int, int], ranges: DataFrame
+    rows: DataFrame, key: str, order: str, counts: Mapping[int, int], ranges: DataFrame
 ) -> DataFrame:
     """Rank the rows of each integer ``key`` from 0, and join each to the range that holds its rank.
 
     ``counts`` says how many rows each key has. ``ranges`` is a plan of bounded size with the columns ``key``,
     ``first_rank`` and ``ranks``. The added column ``place`` numbers the rows of a range from 0.
 
-    A key with more than one task's share of the rows is hashed into blocks, which are ranked apart and laid
-    end to end. Ranks thus follow ``order`` only within a block, but are the same each time.
+    ``order`` holds each row's ``row_hash``, so a lost task gives the same ranks again. A key with more than
+    one task's share of the rows is hashed into blocks, which are ranked apart and laid end to end.
     """
     even_share = max(sum(counts.values()) // shuffle_tasks(rows), LEAST_BLOCK_ROWS)
     limit = min(even_share, row_limit(rows, GROUP_ROWS))
     parts = [(value, ceil(count / limit)) for value, count in counts.items() if count > limit]
     hot = HotKeys([key], constant_table(rows.sparkSession, parts, f"{key} bigint, _parts bigint"))
-    block = F.pmod(F.xxhash64("_order"), "_parts")
-    marked = hot.mark(rows.withColumn("_order", F.struct(order)))
-    ranked = running_total(marked, "_number", "_order", [key], blocks=[block], marked_by=hot)
+    block = F.pmod(order, "_parts")
+    ranked = running_total(hot.mark(rows), "_number", order, [key], blocks=[block], marked_by=hot)
     return (
         ranked.join(F.broadcast(ranges), key)
         .withColumn("place", F.col("_number") - 1 - F.col("first_rank"))
         .where(F.col("place").between(0, F.col("ranks") - 1))
-        .drop("_order", "_number")
+        .drop("_number")
     )

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.llm.inputs import read_tokenizer
-from tallyloom.llm.joins import join_by_rank
+from tallyloom.llm.joins import join_by_rank, row_hash
 from tallyloom.llm.tasks.token_ids import ID_TYPE, cut_documents
 from tallyloom.operators.ordering import collect_in_order
 from tallyloom.session import constant_table, save_step
@@ -86,18 +86,19 @@ def cut_pieces(
 def pack_pieces(pieces: DataFrame, max_length: int = MAX_LENGTH) -> DataFrame:
     """Add each piece's ``sequence_id`` and its ``offset`` there. Both count from 0 without gaps.
 
-    ``pieces`` has ``doc_id``, ``start`` and a ``length`` from 1 to ``max_length``, and is computed once. All
-    its columns are kept, except that the two new ones replace any of the same name. Repeated pieces get a
-    place each, and an empty table gives no rows.
+    ``pieces`` has a ``length`` from 1 to ``max_length``, and is computed once. All its columns are kept,
+    except that the two new ones replace any of the same name. Pieces of equal length are ordered by a hash
+    of their columns, repeated ones get a place each, and an empty table gives no rows.
     """
-    rows = save_step(pieces.select(F.col("length").cast("bigint"), F.struct("*").alias("piece")))
+    wrapped = pieces.select(F.col("length").cast("bigint"), row_hash(pieces), F.struct("*"))
+    rows = save_step(wrapped.toDF("length", "lot", "piece"))
     valid_length = F.when(F.col("length").between(1, max_length), F.col("length"))
     histogram = dict(rows.groupBy(valid_length).count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length from 1 to {max_length}")
     ranges = _rank_ranges(shortest_pack_first(histogram, max_length))
     plan = constant_table(rows.sparkSession, ranges, ", ".join(f"{name} bigint" for name in RANGE_COLUMNS))
-    placed = join_by_rank(rows, "length", F.struct("piece.doc_id", "piece.start"), histogram, plan)
+    placed = join_by_rank(rows, "length", "lot", histogram, plan)
     piece = (
         F.col("piece")
         .withField("sequence_id", F.expr("first_sequence + place div per_sequence"))

@@ -17,7 +17,7 @@ from tallyloom.llm.url_filters import ALLOW, BLOCK, judge_urls, rule_table
 from tallyloom.llm.vector_search import ApproximationFile, integer_vectors
 from tallyloom.llm.warc import read_archive, resolve_revisits, sha1_base32, write_archive
 from tallyloom.llm.words import text_key
-from tallyloom.session import scratch_folder
+from tallyloom.session import save_step, scratch_folder
 
 URL_RULES = (
     (ALLOW, "org", "/"),
@@ -100,7 +100,7 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     sized = read_corpus(spark, folder, "documents").select(
         "doc_id", (F.length(content).cast("bigint") + 8).alias("size"), F.crc32(content).alias("text_crc32")
     )
-    return assign_shards(sized, SHARDS).select(
+    return assign_shards(save_step(sized), SHARDS).select(
         *sized.columns, F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias(
             "grown_shard"
         )

@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.llm.joins import join_by_rank
+from tallyloom.llm.joins import join_by_rank, row_hash
 from tallyloom.session import constant_table
 
 VIRTUAL_NODES = 256
@@ -74,23 +74,22 @@ def assign_shards(
     """Add each row's ``shard`` and its ``slot`` there. Both count from 0, and slots have no gaps.
 
     By default the shards' row counts are at most one apart. With ``slack`` a shard may hold that share more
-    than the mean, and fewer rows leave their nearest node. ``df`` is read up to three times, twice only for
-    its key. Choose ``ring_points`` once, at some hundreds for each shard that there will ever be.
+    than the mean, and fewer rows leave their nearest node. ``df`` is read up to three times.
+    Choose ``ring_points`` once, at some hundreds for each shard that there will ever be.
 
     All columns are kept, whatever they hold, except that the two new ones replace any of the same name. A
-    null key hashes like any other. Rows with equal keys get a slot each and overflow like any others, so the
-    balance holds for them too. An empty table gives no rows.
+    null key hashes like any other. Rows with equal keys, repeated ones too, get a slot each and overflow in
+    the order of a hash of their columns, so the balance holds for them. An empty table gives no rows.
     """
     if min(shards, virtual_nodes, ring_points) < 1 or slack < 0:
         raise ValueError("Shards, virtual nodes and ring points must be positive, and slack not negative")
-    point = F.pmod(F.xxhash64("key"), F.lit(ring_points))
-    rows = df.select(F.col(key).cast("string").alias("key"), F.struct("*").alias("row"))
-    rows = rows.withColumn("point", point)
+    point = F.pmod(F.xxhash64(F.col(key).cast("string")), F.lit(ring_points))
+    rows = df.select(point, row_hash(df), F.struct("*")).toDF("point", "lot", "row")
     counts = dict(rows.groupBy("point").count().collect())
     capacity = capacities(sum(counts.values()), shards, slack)
     ranges = walk_ring(counts, ring_points, ring_nodes(shards, virtual_nodes), capacity)
     plan = constant_table(df.sparkSession, ranges, PLAN_COLUMNS)
-    placed = join_by_rank(rows, "point", F.col("key"), counts, plan)
+    placed = join_by_rank(rows, "point", "lot", counts, plan)
     row = F.col("row").withField("shard", F.col("shard")).withField("slot", F.expr("first_slot + place"))
     return placed.select(row.alias("row")).select("row.*")
 

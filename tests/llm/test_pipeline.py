@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tallyloom.llm import queries
-from tallyloom.llm.joins import balanced_lookup, fits_broadcast, join_by_rank
+from tallyloom.llm.joins import balanced_lookup, fits_broadcast, join_by_rank, row_hash
 from tallyloom.llm.quality import quality_signals
 from tallyloom.session import constant_table, save_step
 from tests.helpers import plan_of, rows, settings
@@ -81,7 +81,7 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks(crowded):
     with settings(crowded, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}):
         for joined in (
             balanced_lookup(skewed, ranges, "k", ["id"]),
-            join_by_rank(skewed, "k", skewed.id, counts, ranges),
+            join_by_rank(skewed.withColumn("lot", row_hash(skewed)), "k", "lot", counts, ranges),
         ):
             sizes = dict(joined.groupBy(F.spark_partition_id()).count().collect()).values()
             assert sum(sizes) == 30_000 and max(sizes) < 3_000
