@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.categories import derive_tier
 from tallyloom.functions.matching import author_keys, authors_match, match_confidence, match_key
 from tallyloom.operators.joins import lookup, matched
-from tallyloom.operators.skew import broadcast_if_small, salted_join
+from tallyloom.operators.skew import fits_broadcast, salted_join
 from tallyloom.session import materialize
 
 # A text with more characters than this is long.
@@ -83,7 +83,8 @@ def overlapping_texts(left: DataFrame, right: DataFrame) -> DataFrame:
     right = right.toDF("text").withColumn("on_left", F.lit(False))
     texts = left.unionByName(right).where(text != "").distinct()
     by_handle = texts.select(_handle(text).alias("haystack"), text.alias("long_text"))
-    long_texts = broadcast_if_small(by_handle.where(F.length("long_text") > LONG).distinct())
+    long_texts = materialize(by_handle.where(F.length("long_text") > LONG).distinct())
+    long_texts = F.broadcast(long_texts) if fits_broadcast(long_texts) else long_texts
 
     found = matched(_candidates(texts, long_texts), texts, ["on_left", "text"]).distinct()
     haystack = F.coalesce("long_text", "haystack")

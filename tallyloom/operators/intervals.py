@@ -74,20 +74,13 @@ def admit_to_places(claims: DataFrame, holdings: DataFrame, keys: Sequence[str],
     held = gather(first_n(holdings, keys, [F.desc("end")], max(places, 1)), keys, "end", "end", "held")
     none_admitted = F.array().cast(f"array<{_ADMISSION}>")
     opening = F.struct(F.coalesce("held", F.array()).alias("held"), none_admitted.alias("admitted"))
+    state = F.reduce("queue", opening, lambda so_far, claim: _claim_place(so_far, claim, places))
+    progress = state.alias("state"), F.get("queue", step - 1)["start"].alias("walked_to")
     passes = []
     while True:
-        queues = gather(
-            first_n(claims, keys, ["start"], step), keys, "start", F.struct("start", "end"), "queue"
-        )
-        walked = save_step(
-            queues.join(held, list(keys), "left").select(
-                *keys,
-                F.reduce(
-                    "queue", opening, lambda state, claim: _claim_place(state, claim, places)
-                ).alias("state"),
-                F.get("queue", step - 1)["start"].alias("walked_to"),
-            )
-        )
+        next_claims = first_n(claims, keys, ["start"], step)
+        queues = gather(next_claims, keys, "start", F.struct("start", "end"), "queue")
+        walked = save_step(queues.join(held, list(keys), "left").select(*keys, *progress))
         passes.append(walked.select(*keys, F.inline("state.admitted")))
         next_free = F.when(
             F.size("state.held") >= places, F.coalesce(F.array_min("state.held"), F.lit(NEVER))

@@ -25,8 +25,21 @@ SIGHTINGS = 64
 PARTS_PER_GROUP = 16
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table of flat columns is measured to have few enough rows and bytes to broadcast."""
+    widths = (
+        F.zeroifnull(F.octet_length(name)) if kind in ("string", "binary") else F.lit(8)
+        for name, kind in table.dtypes
+    )
+    rows, size = table.agg(F.count("*"), F.zeroifnull(F.sum(sum(widths, F.lit(0).cast("bigint"))))).first()
+    return rows <= row_limit(table, BROADCAST_ROWS) and size <= MAX_BROADCAST_BYTES
+
+
 def small_copy(df: DataFrame) -> DataFrame | None:
-    """The rows of ``df`` as a constant table, or ``None`` if they are too many or too large to broadcast."""
+    """The rows of ``df`` as a constant table, or ``None`` if they are too many or too large to broadcast.
+
+    The rows are fetched to be measured, so this is for narrow ones. Ask ``fits_broadcast`` about long texts.
+    """
     limit = row_limit(df, BROADCAST_ROWS)
     head = df.limit(limit + 1).toArrow()
     if head.num_rows > limit or head.nbytes > MAX_BROADCAST_BYTES:

@@ -101,7 +101,7 @@ def vote_history_load(spark: SparkSession, source: Folders) -> DataFrame:
 
 
 def run_vote_history_load(spark: SparkSession, source: Folders, output: str) -> None:
-    """Store the records as ``vote_history``, and list in ``unreadable_archives`` what gave none."""
+    """Store the records as ``history_records``, and list in ``unreadable_archives`` what gave none."""
     archives = materialize(parse_archives(read_saved_files(spark, source, "vote_history")))
     unreadable = archives.where(F.isnotnull("problem")).select("file_id", "archive_no", "problem")
-    publish(output, vote_history=archived_votes(archives), unreadable_archives=unreadable)
+    publish(output, history_records=archived_votes(archives), unreadable_archives=unreadable)

@@ -58,12 +58,9 @@ def _with_deletions(df: DataFrame, deletions: DataFrame) -> DataFrame:
 def _while_full(refused: DataFrame, admitted: DataFrame, holdings: DataFrame, quota: int) -> DataFrame:
     """The attempts that came while their voter held all of the quota."""
     filled = admitted.where(F.col("left") == 0).select(*VOTER, "start", "next_free")
-    last_place = first_n(
-        holdings, VOTER, [F.desc("end")], max(quota, 1), "place"
-    ).where(F.col("place") == quota)
-    spells = filled.union(
-        last_place.select(*VOTER, F.lit(-NEVER), "end")
-    ).toDF("member", "round", "from", "to")
+    latest_first = first_n(holdings, VOTER, [F.desc("end")], max(quota, 1), "place")
+    full_at_start = latest_first.where(F.col("place") == quota).select(*VOTER, F.lit(-NEVER), "end")
+    spells = filled.union(full_at_start).toDF("member", "round", "from", "to")
     same_voter = F.equal_null("member_id", "member") & F.equal_null("round_no", "round")
     within = F.col("attempt_id").between(F.col("from"), F.col("to") - 1)
     return refused.join(spells, same_voter & within, "left_semi") if quota else refused

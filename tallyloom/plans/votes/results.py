@@ -9,6 +9,7 @@ from tallyloom.operators.joins import repeat_for_each, zero_fill_join
 from tallyloom.operators.ordering import first_n
 from tallyloom.operators.ranking import is_leader, leaderboard, leaders, share_of_total, tally, with_totals
 from tallyloom.plans.votes.ballots import CANDIDATE, QUOTA, Election
+from tallyloom.plans.votes.store import VoteStore
 from tallyloom.session import materialize
 from tallyloom.sources.stored import publish
 from tallyloom.sources.tables import Folders, read_table
@@ -17,10 +18,10 @@ PODIUM = 3
 PERIODS = ("week", "month")
 
 
-def results_board(election: Election) -> DataFrame:
+def results_board(election: Election, votes: DataFrame) -> DataFrame:
     """Every book in every voting round, with its votes, share, place, badge and whether it leads."""
     entries = repeat_for_each(election.books.select("book_id", "pos"), election.rounds)
-    counts = materialize(zero_fill_join(entries, tally(election.accepted_votes(), CANDIDATE), CANDIDATE))
+    counts = materialize(zero_fill_join(entries, tally(votes, CANDIDATE), CANDIDATE))
     return with_totals(leaderboard(counts, ["round_no"], "pos", PODIUM), counts, ["round_no"]).select(
         *CANDIDATE,
         "votes",
@@ -34,17 +35,19 @@ def results_board(election: Election) -> DataFrame:
 
 def vote_results_board(spark: SparkSession, source: Folders, quota: int = QUOTA) -> DataFrame:
     """The full results of each voting round: every book's votes, share, place, badge and leader flag."""
-    return results_board(Election.read(spark, source, quota))
+    election = Election.read(spark, source, quota)
+    return results_board(election, election.accepted_votes())
 
 
 def run_vote_results_board(spark: SparkSession, source: Folders, output: str, quota: int = QUOTA) -> None:
     """Store ``results_board``, with titles and authors, and ``top_three``, both by voting round.
 
-    A voting round without votes has a board but no top three.
+    Decisions that are stored in the output folder stand. A voting round without votes has no top three.
     """
     election = Election.read(spark, source, quota)
     titles = election.books.select("book_id", "title", "author")
-    board = materialize(results_board(election).join(titles, "book_id"))
+    votes = VoteStore(spark, output).counted_votes(election)
+    board = materialize(results_board(election, votes).join(titles, "book_id"))
     top_three = board.where((F.col("place") <= PODIUM) & (F.col("total_votes") > 0))
     publish(output, partition_by=["round_no"], results_board=board, top_three=top_three)
 

@@ -85,15 +85,24 @@ class VoteStore:
         accepted = self.open_decisions().where(is_accepted()).select(*LOG_COLUMNS)
         return unmatched(accepted, self.ledger("deleted_books").where("cascade"), ["book_id"])
 
-    def judge(self, election: Election) -> None:
-        """Decide the unseen attempts. Live votes use quota, and a closed voting round takes none."""
-        unseen, closed = self.unseen(election.attempts), self.ledger("closed_rounds")
-        if self.table("vote_ledger").exists() and unseen.isEmpty():
-            return
+    def _decide_unseen(self, election: Election) -> DataFrame:
+        """Live votes use quota, and a closed voting round takes no more."""
         used = tally(self.live_votes(), VOTER).withColumnRenamed("votes", "used")
-        decisions = election.of(unseen, self.listed(election.books)).decisions(used, closed_rounds=closed)
-        receipts = decisions.withColumn("votes_left", F.when(is_accepted(), F.col("votes_left")))
-        self.table("vote_ledger").append(receipts, BY_ROUND)
+        pending = election.of(self.unseen(election.attempts), self.listed(election.books))
+        decisions = pending.decisions(used, closed_rounds=self.ledger("closed_rounds"))
+        return decisions.withColumn("votes_left", F.when(is_accepted(), F.col("votes_left")))
+
+    def judge(self, election: Election) -> None:
+        """Enter a decision for each of the election's attempts that has none."""
+        if not (self.table("vote_ledger").exists() and self.unseen(election.attempts).isEmpty()):
+            self.table("vote_ledger").append(self._decide_unseen(election), BY_ROUND)
+
+    def counted_votes(self, election: Election) -> DataFrame:
+        """The votes of all voting rounds as they would stand after an intake, without storing anything."""
+        if not self.table("vote_ledger").exists():
+            return election.accepted_votes()
+        accepted = self.ledger().unionByName(self._decide_unseen(election)).where(is_accepted())
+        return unmatched(accepted, self.ledger("deleted_books").where("cascade"), ["book_id"])
 
     def record(self, name: str, rows: DataFrame, partition_by: list[str] | None = None) -> None:
         """Add rows, if there are any, to a ledger or the archive."""

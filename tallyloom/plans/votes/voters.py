@@ -7,8 +7,8 @@ from tallyloom.functions.times import instant_text
 from tallyloom.operators.joins import repeat_for_each
 from tallyloom.operators.ranking import quota_usage
 from tallyloom.plans.votes.ballots import QUOTA, VOTER, Election
+from tallyloom.plans.votes.store import BY_ROUND, VoteStore
 from tallyloom.sources.json_documents import nested_json
-from tallyloom.sources.stored import StoredTable
 from tallyloom.sources.tables import Folders
 
 
@@ -25,16 +25,22 @@ def member_quota_usage(spark: SparkSession, source: Folders, quota: int = QUOTA)
     )
 
 
-def member_vote_documents(spark: SparkSession, source: Folders, quota: int = QUOTA) -> DataFrame:
-    """One JSON document per voter and voting round, with their accepted votes in order and the total."""
+def _documents(votes: DataFrame) -> DataFrame:
     vote = F.struct(F.col("book_id").alias("bookId"), instant_text("voted_at").alias("createdAt"))
-    votes = Election.read(spark, source, quota).accepted_votes()
     documents = nested_json(votes, VOTER, "attempt_id", {"userId": "member_id"}, "votes", vote)
     return documents.select("round_no", "member_id", "total", "document")
 
 
+def member_vote_documents(spark: SparkSession, source: Folders, quota: int = QUOTA) -> DataFrame:
+    """One JSON document per voter and voting round, with their accepted votes in order and the total."""
+    return _documents(Election.read(spark, source, quota).accepted_votes())
+
+
 def run_member_vote_documents(spark: SparkSession, source: Folders, output: str, quota: int = QUOTA) -> None:
-    """Replace ``member_votes`` with the documents as UTF-8 JSON lines, in a folder per voting round."""
-    documents = member_vote_documents(spark, source, quota).select("document", "round_no")
-    table = StoredTable(spark, output, "member_votes")
-    table.replace(documents, partition_by=["round_no"], file_format="text")
+    """Replace ``member_votes`` with the documents as UTF-8 JSON lines, in a folder per voting round.
+
+    Decisions that are stored in the output folder stand.
+    """
+    store = VoteStore(spark, output)
+    documents = _documents(store.counted_votes(Election.read(spark, source, quota)))
+    store.table("member_votes").replace(documents.select("document", "round_no"), BY_ROUND, "text")

@@ -35,7 +35,7 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# The library's own settings. They choose between plans and never change a result.
+# The library's own settings. They choose between plans.
 # A key with more rows than this is split over many tasks before it is sorted or collected.
 GROUP_ROWS = "spark.tallyloom.groupRows"
 # The most rows that the library asks Spark to broadcast.

@@ -1,21 +1,17 @@
-"""Results must not change when Spark has to compute again what a lost executor held."""
+"""Results must not change when a job is repeated, or Spark computes again what a lost executor held."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tallyloom.registry import QUERIES
+from tallyloom.registry import JOBS, QUERIES
 from tallyloom.sql_statements import statements
-from tests.helpers import assert_same_table, run_sql
+from tests.helpers import assert_same_table, lose_shuffle_files, run_sql, stored
 
 # These split hot keys, salt joins or decide in Python by the order of a partition's rows.
 ORDER_SENSITIVE = ["member_registration", "reset_code_audit", "thinker_works", "vote_intake"]
 
 
-def lose_shuffle_files(spark) -> None:
-    """Make Spark forget every shuffle output, as it does for an executor that has gone."""
-    environment = spark.sparkContext._jsc.sc().env()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-
-
 @pytest.mark.parametrize("name", ORDER_SENSITIVE)
 def test_recomputed_stages_give_the_same_rows(crowded, data_dir, name):
     sample = data_dir / "sf0.001"
@@ -23,3 +19,18 @@ def test_recomputed_stages_give_the_same_rows(crowded, data_dir, name):
     for _ in range(2):
         lose_shuffle_files(crowded)
         assert_same_table(result.toArrow(), run_sql(sample, statements()[name]))
+
+
+def test_every_job_leaves_the_same_tables_when_run_on_its_own_output(spark, data_dir, tmp_path):
+    def changed_tables(name: str) -> list[str]:
+        output, runs = tmp_path / name, []
+        for _ in range(2):
+            JOBS[name](spark, [str(output), str(data_dir / "sf0.001")], str(output))
+            tables = (folder.name for folder in output.glob("[a-z]*"))
+            runs.append({table: sorted(map(repr, stored(spark, str(output), table))) for table in tables})
+        return [table for table in runs[1] if runs[0].get(table) != runs[1][table]]
+
+    with ThreadPoolExecutor(6) as pool:
+        changed = sum(pool.map(changed_tables, JOBS), [])
+    # This one reports what its run did, and the second has no cover left to refresh.
+    assert changed == ["cover_outcomes"]

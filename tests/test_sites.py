@@ -101,7 +101,7 @@ def test_history_job_reports_what_it_cannot_read(spark, source, output):
     archive = {"archivedAt": "x", "records": votes}
     write_tables(source, stored_files=saved("vote_history", [3, archive], '[{"records": [', {}, None))
     sites.run_vote_history_load(spark, source, output)
-    assert stored(spark, output, "vote_history", "archive_no record_no user_no is_complete") == [
+    assert stored(spark, output, "history_records", "archive_no record_no user_no is_complete") == [
         (2, 1, 1, True),
         (2, 2, None, False),
         (2, 3, None, False),

@@ -179,6 +179,9 @@ def test_freed_quota_goes_to_new_attempts_alone(spark, source, output):
         job(spark, [output, source], output)
     assert files_under(output) == before
     hold_election(source, ATTEMPTS + [(11 + number, 1, 1, book) for number, book in enumerate("addd")])
+    votes.run_vote_results_board(spark, [output, source], output)
+    board = stored(spark, output, "results_board", "round_no book_id votes")
+    assert board[:3] == [(1, "b", 2), (1, "c", 0), (1, "d", 2)]
     votes.run_vote_intake(spark, source, output)
     assert stored(spark, output, "vote_log", "attempt_id") == [(5,), (8,), (10,), (12,), (13,)]
 
