@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm.words import text_key
 from tallyloom.operators.ordering import running_total
-from tallyloom.operators.skew import MAX_BROADCAST_BYTES, HotKeys
-from tallyloom.session import BROADCAST_ROWS, GROUP_ROWS, constant_table, row_limit
+from tallyloom.operators.skew import HotKeys, fits_broadcast
+from tallyloom.session import GROUP_ROWS, constant_table, row_limit
 
 # Fewer rows than this are not worth a task of their own.
 LEAST_BLOCK_ROWS = 128
@@ -21,16 +21,6 @@ def shuffle_tasks(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table of flat columns is measured to have few enough rows and bytes to broadcast."""
-    widths = (
-        F.zeroifnull(F.octet_length(name)) if kind in ("string", "binary") else F.lit(8)
-        for name, kind in table.dtypes
-    )
-    rows, size = table.agg(F.count("*"), F.zeroifnull(F.sum(sum(widths, F.lit(0).cast("bigint"))))).first()
-    return rows <= row_limit(table, BROADCAST_ROWS) and size <= MAX_BROADCAST_BYTES
-
-
 def balanced_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str]) -> DataFrame:
     """A left join to a ``table`` with a few rows per key. Both sides may be read twice.
 

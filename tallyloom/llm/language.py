@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.functions.categories import recode
 from tallyloom.llm.tasks.scripts import SCRIPTS
 from tallyloom.llm.tasks.word_scores import (
     GRAMS,
@@ -35,6 +36,17 @@ SMOOTHING = 0.002
 LOTS = 2**40
 
 
+def _sample(labelled: DataFrame, per_language: int, max_languages: int) -> DataFrame:
+    """The ``lang`` and ``text`` of about so many documents of each language, or of all if it has fewer."""
+    rows = labelled.select(*(F.col(name).cast("string") for name in ("doc_id", "lang", "text")))
+    sizes = dict(rows.dropna(subset="lang").groupBy("lang").count().take(max_languages + 1))
+    if len(sizes) > max_languages:
+        raise ValueError(f"The column lang has more than {max_languages} values")
+    lot = F.pmod(F.xxhash64(F.coalesce("doc_id", "text")), F.lit(LOTS)) / LOTS
+    is_drawn = lot * recode("lang", sizes) < per_language if sizes else F.lit(False)
+    return rows.where(is_drawn).drop("doc_id")
+
+
 def fit_language_model(
     labelled: DataFrame, sample_per_language: int = SAMPLE_PER_LANGUAGE, max_languages: int = MAX_LANGUAGES
 ) -> LanguageModel:
@@ -44,15 +56,8 @@ def fit_language_model(
     size, drawn by a hash of ``doc_id``. More than ``max_languages`` labels are an error. With nothing to
     learn from, the model knows only ``und``.
     """
-    labelled = labelled.select("doc_id", F.col("text").cast("string"), F.col("lang").cast("string"))
-    sizes = dict(labelled.dropna(subset="lang").groupBy("lang").count().take(max_languages + 1))
-    if len(sizes) > max_languages:
-        raise ValueError(f"The column lang has more than {max_languages} values")
-    size = F.try_element_at(F.map_from_arrays(F.lit(list(sizes)), F.lit(list(sizes.values()))), "lang")
-    lot = F.pmod(F.xxhash64(F.coalesce(F.col("doc_id").cast("string"), "text")), F.lit(LOTS)) / LOTS
-    found = sizes and (
-        labelled.where(lot * size < sample_per_language)
-        .select("lang", "text")
+    found = (
+        _sample(labelled, sample_per_language, max_languages)
         .mapInArrow(count_features, "lang string, feature bigint, n bigint")
         .groupBy("lang", "feature")
         .agg(F.sum("n").alias("n"))
@@ -61,7 +66,7 @@ def fit_language_model(
         .toArrow()
         .sort_by("lang")
     )
-    if not found:
+    if not found.num_rows:
         return LanguageModel([UNDETERMINED], np.zeros((GRAMS, 1), np.int16), np.zeros((SCRIPTS, 1), bool))
     counts = np.zeros((GRAMS + SCRIPTS, len(found)), np.float32)
     for language, own in enumerate(found["counts"]):

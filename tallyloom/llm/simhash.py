@@ -133,9 +133,7 @@ def near_duplicate_groups(
         .select("fingerprint", F.coalesce("component", "fingerprint").alias("component"), "first")
     )
     firsts = shared.groupBy("component").agg(F.min("first").alias("first"))
-    leaders = firsts.select(
-        "component", "first.doc_id", "first.text_key"
-    ).toDF("component", "leader", "its_key")
+    leaders = firsts.selectExpr("component", "first.doc_id AS leader", "first.text_key AS its_key")
     leader_of = save_step(balanced_lookup(shared.drop("first"), leaders, "component", ["fingerprint"]))
     is_leader = F.equal_null("doc_id", "leader") & (F.col("text_key") == F.col("its_key"))
     return balanced_lookup(prints, leader_of, "fingerprint", ["doc_id", "text_key"]).select(

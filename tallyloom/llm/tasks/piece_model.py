@@ -123,9 +123,8 @@ def decode_ids(batches: Iterable[pa.Array], definition: bytes) -> Iterator[pa.Ar
         if ids is None or ids.null_count:
             return None
         values = ids.to_numpy()
-        return model.decode(values.tolist()) if (
-            (values >= 0) & (values < model.vocab_size())
-        ).all() else None
+        are_known = ((values >= 0) & (values < model.vocab_size())).all()
+        return model.decode(values.tolist()) if are_known else None
 
     for lists in batches:
         for rows in slices(4 * lists.value_lengths().fill_null(0).to_numpy() + 1, BYTES_AT_ONCE):

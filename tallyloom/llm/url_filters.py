@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.text import or_empty
-from tallyloom.llm.joins import balanced_lookup, fits_broadcast
+from tallyloom.llm.joins import balanced_lookup
 from tallyloom.llm.words import lower_ascii
+from tallyloom.operators.skew import fits_broadcast
 
 ALLOW, BLOCK = "allow", "block"
 HOST_AND_PATH = "://([^/?#]*)([^?#]*)"

@@ -14,7 +14,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from tallyloom.llm.joins import shuffle_tasks
@@ -49,7 +49,7 @@ def _each_of(parts: Column | int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(parts).cast("bigint") - 1))
 
 
-def _meet(queries: DataFrame, vectors: DataFrame):
+def _meet(queries: DataFrame, vectors: DataFrame) -> PandasCogroupedOps:
     """Both sides grouped by ``block`` and ``turn``. The tasks are fixed, since few bytes mean much work."""
     left, right = (
         side.repartition(shuffle_tasks(side), "block", "turn").groupBy("block", "turn")
@@ -99,22 +99,18 @@ class ApproximationFile:
     def _promising_blocks(self, queries: DataFrame, k: int) -> DataFrame:
         """Each ``query_id`` with its ``floor``, once for every ``block`` that could reach it."""
         marks, turns = self.marks, max(ceil(queries.count() / self.block_rows), 1)
-        scanned = save_step(
-            _meet(
-                queries.withColumn(
-                    "turn", _one_of("query_id", turns)
-                ).withColumn("block", _each_of(self.blocks)),
-                self.rows.drop("vector").withColumn("turn", _each_of(turns)),
-            ).applyInArrow(
-                lambda some, block: scan_cells(some, block, marks, k),
-                "query_id bigint, block bigint, sure array<double>, ceiling double",
-            )
+        asking = queries.withColumns({"turn": _one_of("query_id", turns), "block": _each_of(self.blocks)})
+        serving = self.rows.drop("vector").withColumn("turn", _each_of(turns))
+        bounds = _meet(asking, serving).applyInArrow(
+            lambda some, block: scan_cells(some, block, marks, k),
+            "query_id bigint, block bigint, sure array<double>, ceiling double",
         )
+        scanned = save_step(bounds)
         sure = scanned.select("query_id", F.explode("sure").alias("floor"))
         floors = first_n(sure, ["query_id"], [F.desc("floor")], k, "rank").where(F.col("rank") == k)
         blocks = scanned.join(floors, "query_id", "left").fillna(float("-inf"), ["floor"])
         reaches = F.greatest("ceiling", F.lit(-(2.0**63))) >= F.col("floor")
-        return save_step(blocks.where(reaches).select("query_id", "block", "floor"))
+        return save_step(blocks.where(reaches).select("query_id", "block", "floor"), replaces=scanned)
 
     def top_k(self, queries: DataFrame, k: int = 10) -> DataFrame:
         """The ``k`` highest inner products of each of these ``integer_vectors``, or all if there are fewer.

@@ -19,8 +19,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyloom.functions import ColumnOrName
 from tallyloom.functions.text import or_empty
-from tallyloom.llm.joins import balanced_lookup, fits_broadcast, shuffle_tasks
+from tallyloom.llm.joins import balanced_lookup, shuffle_tasks
 from tallyloom.llm.tasks.warc_files import INDEX, RECORDS, read_entries, write_bundles
+from tallyloom.operators.skew import fits_broadcast
 from tallyloom.session import save_step
 from tallyloom.sources import files
 

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tallyloom.llm import queries
-from tallyloom.llm.joins import balanced_lookup, fits_broadcast, join_by_rank, row_hash
+from tallyloom.llm.joins import balanced_lookup, join_by_rank, row_hash
 from tallyloom.llm.quality import quality_signals
+from tallyloom.operators.skew import fits_broadcast
 from tallyloom.session import constant_table, save_step
-from tests.helpers import plan_of, rows, settings
+from tests.helpers import lose_shuffle_files, plan_of, rows, settings
 from tests.llm.samples import ODD_DOCUMENTS, prose, with_clashing_columns
 
 QUERIES = [
@@ -65,6 +66,14 @@ def test_empty_tables_give_no_rows(spark, empty_tables, query):
     assert query(spark, empty_tables).collect() == []
 
 
+@pytest.mark.parametrize("query", [queries.packed_sequences, queries.document_shards, queries.simhash_groups])
+def test_places_and_groups_are_the_same_after_an_executor_is_lost(crowded, data_dir, query):
+    result = query(crowded, str(data_dir / "sf0.001"))
+    before = rows(result)
+    lose_shuffle_files(crowded)
+    assert rows(result) == before
+
+
 def test_url_and_quality_rules_run_no_python_and_texts_are_not_shuffled(spark, data_dir):
     signals = plan_of(quality_signals(spark.read.parquet(str(data_dir / "sf0.001" / "documents.parquet"))))
     verdicts = plan_of(queries.url_verdicts(spark, str(data_dir / "sf0.001")))
