@@ -48,8 +48,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder and read again."""
+    """Apply the stages to ``documents``. Each result is written to the shared folder and read again.
+
+    A stage's table is removed once the next has been written, so at most two copies of the corpus lie there.
+    """
     docs = read_corpus(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = save_step(stage(spark, docs, sf_dir))
+        docs = save_step(stage(spark, docs, sf_dir), replaces=docs)
     return docs
