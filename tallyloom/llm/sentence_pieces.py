@@ -128,9 +128,9 @@ def encode(
 ) -> DataFrame:
     """For each row, its ``doc_id``, ``text_key``, piece ``ids`` and the number of ``chunks`` that gave them.
 
-    The model must have byte fallback. A text of up to ``chunk_chars`` characters is one chunk, whose states
-    are known, so it is never shuffled. Longer ones go through the scan, whole. The sizes decide how the work
-    is divided, not the ids.
+    The model must have byte fallback. A text with no more bytes than ``chunk_chars`` is one chunk, whose
+    states are known, so it is never shuffled. Longer ones go through the scan, whole. The sizes decide how
+    the work is divided, not the ids.
 
     A null or empty text has no ids. Every row gives a row, also one that is repeated or has a null id. Other
     columns are ignored, and an empty table gives no rows.
@@ -144,7 +144,7 @@ def encode(
 
     document = F.struct("doc_id", text_key().alias("text_key"))
     texts = docs.select(document.alias("document"), or_empty("text").alias("text"))
-    is_giant = F.length("text") > chunk_chars
+    is_giant = F.octet_length("text") > chunk_chars
     short = texts.where(~is_giant).select(
         "document", encode_whole("text").alias("ids"), F.lit(1).alias("chunks")
     )

@@ -99,11 +99,11 @@ class PieceModel:
                     found.append(dict(zip(("entry", "exit"), states), score=sum(self.part.get_score(ids))))
         return found
 
-    def backtrace(self, before: str, body: str, after: str, entry: int, leaving: int) -> list[int]:
+    def backtrace(self, before: str, body: str, after: str, entry: int, leaving: int) -> np.ndarray:
         """The ids of a chunk's path between two states. The piece at its end is left to the next chunk."""
         back, overlap = divmod(leaving, STATE_BASE)
         text, end = before + body + after, len(before) + len(body) - back
-        ids = self.part.encode(text[len(before) - entry // STATE_BASE : end + overlap])
+        ids = self.part.encode_as_numpy(text[len(before) - entry // STATE_BASE : end + overlap])
         return ids[: len(ids) - len(self.part.encode(text[end : end + overlap]))]
 
 
@@ -111,7 +111,7 @@ def encode_texts(batches: Iterable[pa.Array], definition: bytes) -> Iterator[pa.
     """The ids of texts that are one chunk each."""
     model = SentencePieceProcessor(model_proto=definition)
     for texts in text_slices(batches, BYTES_AT_ONCE):
-        ids = [np.array(model.encode(text), np.int32) for text in texts.to_pylist()]
+        ids = [model.encode_as_numpy(text) for text in texts.to_pylist()]
         yield as_lists(np.concatenate(ids), list(map(len, ids)))
 
 
@@ -123,8 +123,8 @@ def decode_ids(batches: Iterable[pa.Array], definition: bytes) -> Iterator[pa.Ar
         if ids is None or ids.null_count:
             return None
         values = ids.to_numpy()
-        are_known = ((values >= 0) & (values < model.vocab_size())).all()
-        return model.decode(values.tolist()) if are_known else None
+        are_known = values.min(initial=0) >= 0 and values.max(initial=0) < model.vocab_size()
+        return model.decode(values) if are_known else None
 
     for lists in batches:
         for rows in slices(4 * lists.value_lengths().fill_null(0).to_numpy() + 1, BYTES_AT_ONCE):
