@@ -156,20 +156,18 @@ def _moments_by_gaps(
     """
     values = df.select(*(finite(name).cast("double").alias(name) for name in columns))
     measures = {"mean": F.avg, "var": F.var_pop, "low": F.min, "high": F.max}
-    own = {name: F.struct(*(of(name).alias(part) for part, of in measures.items())) for name in columns}
-    cells = (
-        F.struct(
-            F.lit(cell).alias("cell"),
-            (F.var_pop(x) if x == y else F.covar_pop(x, y)).alias("cov"),
-            own[x].alias("a"),
-            own[y].alias("b"),
-        )
-        for cell, (x, y) in pairs.items()
+    own = (F.struct(*(of(name).alias(part) for part, of in measures.items())) for name in columns)
+    shared = (F.var_pop(x) if x == y else F.covar_pop(x, y) for x, y in pairs.values())
+    sides = ", ".join(
+        f"struct({cell}, {columns.index(x)}, {columns.index(y)})" for cell, (x, y) in pairs.items()
     )
-    patterns = values.groupBy(*map(F.isnull, columns)).agg(
-        F.count("*").alias("n"), F.array(*cells).alias("cells")
+    return (
+        values.groupBy(*map(F.isnull, columns))
+        .agg(F.count("*").alias("n"), F.array(*own).alias("own"), F.array(*shared).alias("shared"))
+        .selectExpr("n", "own", "shared", f"inline(array({sides})) AS (cell, x, y)")
+        .selectExpr("n", "cell", "shared[cell] AS cov", "own[x] AS a", "own[y] AS b")
+        .where(none_null(["a.mean", "b.mean"]))
     )
-    return patterns.select("n", F.inline("cells")).where(none_null(["a.mean", "b.mean"]))
 
 
 def corr_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
