@@ -17,9 +17,11 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.functions.text import or_empty
 from tallyloom.llm.joins import balanced_lookup, without_documents
 from tallyloom.llm.tasks.byte_index import POSITIONS, link_cells
-from tallyloom.llm.words import for_each_place, lower_ascii, text_key, window_words, words_of
+from tallyloom.llm.tasks.shingle_votes import fingerprint_texts
+from tallyloom.llm.words import text_key
 from tallyloom.operators.components import connected_components
 from tallyloom.session import save_step
 
@@ -34,22 +36,14 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     A bit is 1 if it is set in the XXH64 of over half the text's shingles, with A to Z in lower case. A text
     with too few words is one shingle. One without words, or null, has the fingerprint 0.
     """
-    texts = docs.select("doc_id", text_key().alias("text_key"), words_of(lower_ascii("text")).alias("words"))
-    shingles = F.greatest(F.size("words") - shingle_words + 1, F.least(F.size("words"), F.lit(1)))
-    hashes = for_each_place(
-        shingles, lambda start: F.xxhash64(F.concat_ws(" ", *window_words("words", start, shingle_words)))
-    )
-    votes = (F.sum(F.shiftright("hash", bit).bitwiseAND(1)) for bit in range(64))
-    bits = (F.shiftleft((vote * 2 > F.count("*")).cast("bigint"), bit) for bit, vote in enumerate(votes))
-    return (
-        texts.select("doc_id", "text_key", F.posexplode_outer(hashes).alias("place", "hash"))
-        .fillna(0, ["place", "hash"])
-        .groupBy("doc_id", "text_key")
-        .agg(
-            reduce(Column.bitwiseOR, bits).alias("fingerprint"),
-            F.count_if(F.col("place") == 0).alias("rows"),
-        )
+    if shingle_words < 1:
+        raise ValueError("A shingle must have a word at least")
+    texts = docs.select("doc_id", text_key().alias("text_key"), or_empty("text").cast("binary").alias("text"))
+    prints = texts.mapInArrow(
+        partial(fingerprint_texts, width=shingle_words),
+        f"doc_id {texts.dtypes[0][1]}, text_key bigint, fingerprint bigint",
     )
+    return prints.groupBy(*prints.columns).agg(F.count("*").alias("rows"))
 
 
 def _mask(positions: Iterable[int]) -> Column:

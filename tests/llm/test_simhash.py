@@ -7,10 +7,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tallyloom.llm.queries import simhash_groups
 from tallyloom.llm.simhash import drop_near_duplicates, near_duplicate_groups, near_links
 from tallyloom.llm.tasks import byte_index
+from tallyloom.llm.tasks.shingle_votes import BYTES_AT_ONCE, fingerprint
 from tallyloom.session import constant_table
 from tests.helpers import rows, run_sql
 from tests.llm.samples import ODD_DOCUMENTS, documents, prose, with_clashing_columns
@@ -20,9 +23,9 @@ def signed(number: int) -> int:
     return number - (number >> 63 << 64)
 
 
-def simhash(text: str | None) -> int:
+def simhash(text: str | None, width: int = 3) -> int:
     words = (text or "").encode().lower().split()
-    shingles = [b" ".join(words[at : at + 3]) for at in range(max(len(words) - 2, bool(words)))]
+    shingles = [b" ".join(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))]
     hashes = np.array([xxhash.xxh64_intdigest(shingle, 42) for shingle in shingles], np.uint64)
     return sum(1 << bit for bit in range(64) if 2 * (hashes >> bit & 1).sum() > len(hashes))
 
@@ -70,6 +73,23 @@ def clustered_fingerprints(distance: int) -> set[int]:
     return set(map(signed, prints | {flipped(2**63, draw.randint(1, distance + 2)) for _ in range(500)}))
 
 
+@settings(deadline=None, database=None)
+@given(
+    st.lists(
+        st.tuples(st.text("aBÉ漢 \t\n\x0b\x1f\x85\xa0", max_size=4), st.sampled_from([1, 2, BYTES_AT_ONCE])),
+        max_size=5,
+    ),
+    st.integers(1, 5),
+)
+def test_a_fingerprint_does_not_depend_on_where_a_long_text_is_cut(runs, width):
+    text = "".join(part * times for part, times in runs)
+    assert fingerprint(text.encode(), width) == signed(simhash(text, width))
+
+
+def test_votes_of_the_shortest_words_do_not_overflow():
+    assert fingerprint(b"a " * 200_000, 3) == signed(xxhash.xxh64_intdigest(b"a a a", 42))
+
+
 @pytest.mark.parametrize(("distance", "cell_rows"), [(0, 1024), (2, 1024), (2, 3), (3, 200), (7, 1024)])
 def test_the_index_connects_what_all_pairs_would(crowded, distance, cell_rows):
     prints = clustered_fingerprints(distance)
