@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyloom.llm.words import text_key
 from tallyloom.operators.ordering import running_total
 from tallyloom.operators.skew import HotKeys, fits_broadcast
-from tallyloom.session import GROUP_ROWS, constant_table, row_limit
+from tallyloom.session import GROUP_ROWS, constant_table, row_limit, save_step
 
 # Fewer rows than this are not worth a task of their own.
 LEAST_BLOCK_ROWS = 128
@@ -49,6 +49,18 @@ def row_hash(df: DataFrame) -> Column:
     return F.xxhash64(*(F.col(f"`{name}`") for name in hashable))
 
 
+def _with_floods_scattered(rows: DataFrame, order: str, limit: int) -> DataFrame:
+    """Give each copy its own value of ``order`` where more than about ``limit`` rows share one.
+
+    Only their position tells copies apart, and a task that is run again may read them in another order. So
+    the new values are written to the shared folder before anything depends on them.
+    """
+    if not (floods := HotKeys.of(rows, [order], limit)):
+        return rows
+    scattered = F.when(F.isnotnull("_parts"), F.xxhash64(order, F.monotonically_increasing_id()))
+    return save_step(floods.mark(rows).withColumn(order, F.coalesce(scattered, order)).drop("_parts"))
+
+
 def join_by_rank(
     rows: DataFrame, key: str, order: str, counts: Mapping[int, int], ranges: DataFrame
 ) -> DataFrame:
@@ -58,11 +70,14 @@ def join_by_rank(
     ``first_rank`` and ``ranks``. The added column ``place`` numbers the rows of a range from 0.
 
     ``order`` holds each row's ``row_hash``, so a lost task gives the same ranks again. A key with more than
-    one task's share of the rows is hashed into blocks, which are ranked apart and laid end to end.
+    one task's share of the rows is hashed into blocks, which are ranked apart and laid end to end. That
+    holds also for a flood of rows that are equal in every column.
     """
     even_share = max(sum(counts.values()) // shuffle_tasks(rows), LEAST_BLOCK_ROWS)
     limit = min(even_share, row_limit(rows, GROUP_ROWS))
     parts = [(value, ceil(count / limit)) for value, count in counts.items() if count > limit]
+    if parts:
+        rows = _with_floods_scattered(rows, order, limit)
     hot = HotKeys([key], constant_table(rows.sparkSession, parts, f"{key} bigint, _parts bigint"))
     block = F.pmod(order, "_parts")
     ranked = running_total(hot.mark(rows), "_number", order, [key], blocks=[block], marked_by=hot)

@@ -74,8 +74,8 @@ def assign_shards(
     """Add each row's ``shard`` and its ``slot`` there. Both count from 0, and slots have no gaps.
 
     By default the shards' row counts are at most one apart. With ``slack`` a shard may hold that share more
-    than the mean, and fewer rows leave their nearest node. ``df`` is read up to three times.
-    Choose ``ring_points`` once, at some hundreds for each shard that there will ever be.
+    than the mean, and fewer rows leave their nearest node. ``df`` is read twice, or up to four times if a key
+    is hot. Choose ``ring_points`` once, at some hundreds for each shard that there will ever be.
 
     All columns are kept, whatever they hold, except that the two new ones replace any of the same name. A
     null key hashes like any other. Rows with equal keys, repeated ones too, get a slot each and overflow in

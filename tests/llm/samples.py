@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.session import constant_table
+from tests.helpers import settings
 
 SYLLABLES = {
     "en": "th he in er an st wh ing ed ly sh ea".split(),
@@ -58,3 +59,9 @@ def documents(spark, rows) -> DataFrame:
 def with_clashing_columns(df: DataFrame) -> DataFrame:
     """Add a map, which Spark can neither hash nor sort, under each of the ``CLASHING`` names."""
     return df.select("*", *(F.create_map(F.lit(name), F.lit(1)).alias(name) for name in CLASHING))
+
+
+def rows_with_tasks(df: DataFrame, columns: str) -> list[tuple]:
+    """The task that makes each row, and then the columns named. Small partitions are not merged."""
+    with settings(df.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        return [tuple(row) for row in df.select(F.spark_partition_id(), *columns.split()).collect()]

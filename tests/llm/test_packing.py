@@ -16,7 +16,7 @@ from tallyloom.llm.queries import packed_sequences
 from tallyloom.llm.tasks import token_ids
 from tallyloom.session import constant_table
 from tests.helpers import rows, run_sql
-from tests.llm.samples import ODD_DOCUMENTS, documents, prose, with_clashing_columns
+from tests.llm.samples import ODD_DOCUMENTS, documents, prose, rows_with_tasks, with_clashing_columns
 
 FRAGMENTS = [*"ab .,'\n\t1é漢😀\xa0\u3000\u2009\x85\x1c", "  ", "'s", "'ll", " the", "<|endoftext|>"]
 
@@ -104,3 +104,10 @@ def test_the_sample_documents(spark, data_dir, ids_of):
     assert covered == {doc_id: len(own) for doc_id, own in ids.items()}
     assert all(sorted(own) == list(range(len(own))) and len(own) <= 1024 for own in places.values())
     assert covered.total() / (1024 * len(places)) > 0.98
+
+
+def test_a_flood_of_equal_pieces_is_placed_by_many_tasks(crowded):
+    pieces = constant_table(crowded, [(7, 256)] * 2_000, "doc_id bigint, length bigint")
+    found = rows_with_tasks(pack_pieces(pieces), "sequence_id offset")
+    assert sorted(row[1:] for row in found) == [(place // 4, place % 4 * 256) for place in range(2_000)]
+    assert max(Counter(row[0] for row in found).values()) < len(found) / 3

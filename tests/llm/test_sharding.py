@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from tallyloom.llm.queries import document_shards
 from tallyloom.llm.sharding import assign_shards, capacities, ring_nodes, walk_ring, write_shards
 from tests.helpers import rows
-from tests.llm.samples import ODD_DOCUMENTS, documents, with_clashing_columns
+from tests.llm.samples import ODD_DOCUMENTS, documents, rows_with_tasks, with_clashing_columns
 
 
 def assert_even_and_gapless(places: list[tuple[int, int]], shards: int) -> None:
@@ -65,6 +65,14 @@ def test_odd_rows_and_a_key_with_most_rows(either_session):
     assert_even_and_gapless([row[:2] for row in found], 7)
 
 
+def test_a_flood_of_equal_rows_is_ranked_by_many_tasks(crowded):
+    made = [(7, "again")] * 3_000 + [(number, "once") for number in range(100, 400)]
+    found = rows_with_tasks(assign_shards(documents(crowded, made), 7), "shard slot doc_id text")
+    assert Counter(row[3:] for row in found) == Counter(made)
+    assert_even_and_gapless([row[1:3] for row in found], 7)
+    assert max(Counter(row[0] for row in found).values()) < len(made) / 3
+
+
 def test_sizes_and_checksums_of_fewer_rows_than_shards(spark, source):
     documents(spark, ODD_DOCUMENTS).write.parquet(f"{source}/documents.parquet")
     found = rows(document_shards(spark, source), "shard slot doc_id size text_crc32 law grown_shard")
