@@ -1,7 +1,8 @@
 """CSV, as headered files and as text held in a column."""
 
 import re
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,16 +14,30 @@ from tallyloom.operators.ordering import running_total
 # A record runs to the next line end outside quotes, and a field to the next comma outside quotes.
 _RECORD = r'((?:[^"\r\n]++|"[^"]*+"?|\r(?!\n))++)'
 _FIELD = r'((?:"[^"]*+"|[^,])*+),'
+# With more unsplittable files than this there are tasks enough, and every file is read by one.
+MAX_NAMED_FILES = 10_000
 
 
 def _plain(header: str) -> str:
     return re.sub(r"[\W_]", "", header).lower()
 
 
-def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
-    """Whether a line ends inside quotes. Only if none does can a large file be split among tasks."""
+def _files_with_quoted_line_breaks(spark: SparkSession, path: str) -> DataFrame:
+    """The files in which a line ends inside quotes. Only the others can be split among tasks."""
     quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
-    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+    return spark.read.text(path).where(quotes % 2 == 1).select("_metadata.file_path").distinct()
+
+
+def _scans(spark: SparkSession, path: str, infer_types: bool) -> list[DataFrame]:
+    """One scan or two, which together read every file once, and split all the files that can be split."""
+    reader = spark.read.options(header=True, escape='"', enforceSchema=False)
+    unsplittable = [name for (name,) in _files_with_quoted_line_breaks(spark, path).take(MAX_NAMED_FILES + 1)]
+    scan = reader.csv(path, inferSchema=infer_types, multiLine=bool(unsplittable))
+    if not 0 < len(unsplittable) <= MAX_NAMED_FILES:
+        return [scan]
+    is_unsplittable = F.col("_metadata.file_path").isin(unsplittable)
+    by_lines = reader.csv(path, scan.schema, multiLine=False)
+    return [scan.where(is_unsplittable), by_lines.where(~is_unsplittable)]
 
 
 def csv_scan(
@@ -40,13 +55,13 @@ def csv_scan(
     it is ``optional`` or is ``line_number``, which then numbers the rows by file name and place in the
     file. Empty cells are null, and a cell that does not fit its type is an error.
     """
-    reader = spark.read.options(header=True, escape='"', enforceSchema=False)
-    raw = reader.csv(path, inferSchema=schema is None, multiLine=_has_quoted_line_breaks(spark, path))
+    scans = _scans(spark, path, infer_types=schema is None)
+    raw = reduce(DataFrame.union, scans)
     if schema is None:
         return raw
     found = {_plain(header): header for header in raw.columns}
     if line_number and _plain(line_number) not in found:
-        raw, found[_plain(line_number)] = _number_lines(raw, line_number), line_number
+        raw, found[_plain(line_number)] = _number_lines(scans, line_number), line_number
     columns = []
     for field in StructType.fromDDL(schema):
         header = found.get(_plain(field.name)) or found.get(_plain((headers or {}).get(field.name, "")))
@@ -58,15 +73,14 @@ def csv_scan(
     return raw.select(*columns)
 
 
-def _number_lines(raw: DataFrame, name: str) -> DataFrame:
+def _number_lines(scans: Sequence[DataFrame], name: str) -> DataFrame:
     """Number rows by file, then split of the file, then place in the split, which one task reads in order."""
-    placed = raw.withColumns(
-        {
-            "_file": F.col("_metadata.file_path"),
-            "_split": F.col("_metadata.file_block_start"),
-            "_place": F.monotonically_increasing_id(),
-        }
-    )
+    position = {
+        "_file": F.col("_metadata.file_path"),
+        "_split": F.col("_metadata.file_block_start"),
+        "_place": F.monotonically_increasing_id(),
+    }
+    placed = reduce(DataFrame.union, (scan.withColumns(position) for scan in scans))
     return running_total(placed, name, order="_place", blocks=[F.col("_file"), F.col("_split")])
 
 

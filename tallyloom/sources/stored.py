@@ -11,6 +11,7 @@ Jobs write through this module alone, so it is the one place to change for a tra
 
 import json
 import logging
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
@@ -167,12 +168,15 @@ class StoredTable:
         return json.loads(files.read_text(self.spark, f"{write.path}/{COMMIT_FILE}"))
 
     def _load(self, writes: Sequence[_Write]) -> DataFrame:
-        record = self._commit_record(writes[-1])
-        schema = StructType.fromJson(record["schema"])
-        paths = [write.path for write in writes]
-        # Spark discovers partitions under one root at a time.
-        roots = paths if record["partition_by"] else [paths]
-        parts = (self.spark.read.load(root, record["format"], schema) for root in roots)
+        """The rows of these writes, from one scan for all that are partitioned alike."""
+        folders = defaultdict(list)
+        for write in writes:
+            folders[tuple(self._commit_record(write)["partition_by"])].append(write.path)
+        newest = self._commit_record(writes[-1])
+        schema = StructType.fromJson(newest["schema"])
+        # Without this option Spark discovers partitions under only one root at a time.
+        reader = self.spark.read.option("ignoreInvalidPartitionPaths", True)
+        parts = (reader.load(roots, newest["format"], schema) for roots in folders.values())
         return reduce(DataFrame.unionByName, parts).select(*schema.names)
 
     def _write(

@@ -2,6 +2,7 @@
 
 import json
 import os
+from collections import Counter
 from datetime import UTC
 from pathlib import Path
 from types import SimpleNamespace
@@ -11,12 +12,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallyloom.session import materialize, shared_folder
+from tallyloom.sources import csv_files
 from tallyloom.sources import stored as stored_module
 from tallyloom.sources.csv_files import csv_records, csv_scan
 from tallyloom.sources.json_documents import bundle_lines, metrics_bundle
 from tallyloom.sources.stored import StoredTable, publish
 from tallyloom.sources.tables import read_saved_files, read_table
-from tests.helpers import START, books, files_under, rows, settings, write_tables
+from tests.helpers import START, books, files_under, plan_of, rows, settings, write_tables
 
 
 def test_csv_headers_are_matched_by_name(spark, tmp_path):
@@ -49,6 +51,21 @@ def test_csv_lines_are_numbered_across_files_and_splits(spark, tmp_path):
     assert numbered == [(value, value) for value in range(1, 301)]
 
 
+@pytest.mark.parametrize(("named_files", "is_split"), [(2, True), (1, False)])
+def test_quoted_line_breaks_keep_only_their_own_files_whole(
+    spark, tmp_path, monkeypatch, named_files, is_split
+):
+    monkeypatch.setattr(csv_files, "MAX_NAMED_FILES", named_files)
+    cells = {"1 é%.csv": ["a\nb"] * 40, "2.csv": list(map(str, range(300))), "3.csv": ["c\n\nd", "e"]}
+    for name, values in cells.items():
+        (tmp_path / name).write_text("value\n" + "".join(f'"{value}"\n' for value in values))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
+        numbered = rows(csv_scan(spark, str(tmp_path), "line bigint, value string", line_number="line"))
+        loads = rows(csv_scan(spark, str(tmp_path)).groupBy(F.spark_partition_id()).count(), "count")
+    assert numbered == list(enumerate(sum(cells.values(), []), start=1))
+    assert (max(loads) < (300,)) == is_split
+
+
 def test_csv_text_in_a_column(spark):
     long_field = "x," * 50_000
     text = f'\nh1,h2\r\n\r\n"a\r\n\nb","say ""hi"""\r\n"", \n,\nlone\rreturn\n"{long_field}"'
@@ -113,6 +130,18 @@ def test_empty_and_partitioned_tables_keep_their_schema(spark, output):
     assert rows(table.read()) == [("007", 1)] * 2
 
 
+def test_appends_that_are_partitioned_alike_share_a_scan(spark, output):
+    made = [("007", 1), (None, 2), ("a/b", 2)]
+    df, table = spark.createDataFrame(made, "part string, value bigint"), StoredTable(spark, output, "parts")
+    for appended in (df, df.limit(0), df, df):
+        table.append(appended, partition_by=["part"])
+    assert plan_of(table.read()).count("FileScan") == 1
+    assert rows(table.read().where("part = '007'")) == [("007", 1)] * 3
+    for layout in (["value"], []):
+        table.append(df, partition_by=layout)
+    assert Counter(rows(table.read())) == Counter(made * 5)
+
+
 def test_upserts_and_deletions_survive_folding(spark, output, monkeypatch):
     monkeypatch.setattr(stored_module, "MAX_PENDING_UPSERTS", 2)
     table, expected = StoredTable(spark, output, "state"), {}
