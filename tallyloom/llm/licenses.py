@@ -37,9 +37,8 @@ def scan_licenses(docs: DataFrame, signatures: Sequence[Signature] = SIGNATURES)
     A null or empty text has no words. Texts of any length are scanned whole. Every row gives a row, also one
     that is repeated or has a null id. Other columns are ignored, and an empty table gives no rows.
     """
-    rules, result = [
-        tuple(signature) for signature in signatures
-    ], to_arrow_type(DataType.fromDDL(DETECTIONS))
+    rules = [tuple(signature) for signature in signatures]
+    result = to_arrow_type(DataType.fromDDL(DETECTIONS))
 
     @F.arrow_udf(DETECTIONS)
     def match_signatures(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:

@@ -100,11 +100,8 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     sized = read_corpus(spark, folder, "documents").select(
         "doc_id", (F.length(content).cast("bigint") + 8).alias("size"), F.crc32(content).alias("text_crc32")
     )
-    return assign_shards(save_step(sized), SHARDS).select(
-        *sized.columns, F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias(
-            "grown_shard"
-        )
-    )
+    law, grown_shard = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return assign_shards(save_step(sized), SHARDS).select(*sized.columns, law, "shard", "slot", grown_shard)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -54,10 +54,9 @@ def link_cells(cells: Iterable[pa.RecordBatch], max_distance: int) -> Iterator[p
         for rows in slices(sizes, MEMBERS_AT_ONCE):
             prints = batch["members"][rows].flatten().to_numpy()
             cell, _ = unroll(sizes[rows])
+            anchors = batch["anchor"][rows].to_numpy()[cell]
             root = np.arange(len(prints))
-            for left, right in _near_pairs(
-                prints, cell, batch["anchor"][rows].to_numpy()[cell], max_distance
-            ):
+            for left, right in _near_pairs(prints, cell, anchors, max_distance):
                 root = lowest_connected(root[left], root[right], len(prints))[root]
             linked = root != np.arange(len(prints))
             yield pa.record_batch({"a": prints[root[linked]], "b": prints[linked]})

@@ -11,6 +11,11 @@ import pyarrow as pa
 FOLDING = bytes(code if code > 0x7F or chr(code).isalnum() else 0x20 for code in range(256)).lower()
 
 
+def _outweighs(standing: dict, touching: dict) -> bool:
+    contains = standing["start"] <= touching["start"] < touching["end"] <= standing["end"]
+    return contains or standing["confidence"] > touching["confidence"]
+
+
 def suppress(detections: list[dict]) -> None:
     """Mark as ``suppressed`` what lies inside a stronger detection, or touches one of higher confidence.
 
@@ -20,13 +25,7 @@ def suppress(detections: list[dict]) -> None:
     standing_at = defaultdict(list)
     for own in sorted(detections, key=lambda d: (-d["confidence"], d["start"] - d["end"], d["signature"])):
         words = range(own["start"], own["end"])
-        own["suppressed"] = any(
-            other[
-                "confidence"
-            ] > own["confidence"] or other["start"] <= own["start"] < own["end"] <= other["end"]
-            for word in words
-            for other in standing_at[word]
-        )
+        own["suppressed"] = any(_outweighs(other, own) for word in words for other in standing_at[word])
         if not own["suppressed"]:
             for word in words:
                 standing_at[word].append(own)

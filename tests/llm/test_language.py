@@ -70,9 +70,8 @@ def test_odd_rows(spark, model):
     docs = with_clashing_columns(documents(spark, [*ODD_DOCUMENTS, (20, "ελληνικά"), (21, "thing стовы")]))
     found = rows(identify_languages(docs, model), "doc_id lang_pred score")
     assert Counter(row[0] for row in found) == Counter([*(doc_id for doc_id, _ in ODD_DOCUMENTS), 20, 21])
-    assert [
-        (doc_id, score) for doc_id, lang, score in found if lang == "und"
-    ] == [(n, 0) for n in (None, 1, 2, 3, 7)]
+    undetermined = [(doc_id, score) for doc_id, lang, score in found if lang == "und"]
+    assert undetermined == [(n, 0) for n in (None, 1, 2, 3, 7)]
     assert all(0 <= score <= 1 for _, _, score in found)
     assert {(20, "de"), (21, "en"), (-(2**63), "en")} < {row[:2] for row in found}
     kept = drop_unidentified(docs.where("doc_id IS NULL OR doc_id IN (1, 7, 8, 20)"), model)

@@ -86,9 +86,8 @@ def test_written_shards_hold_their_slots_in_order(spark, output):
     write_shards(assign_shards(spark.range(999), 3, "id"), output)
     for shard in range(3):
         parts = sorted(Path(output, f"shard={shard}").glob("*.parquet"))
-        assert [
-            slot for part in parts for slot in pq.read_table(part)["slot"].to_pylist()
-        ] == list(range(333))
+        slots = [slot for part in parts for slot in pq.read_table(part)["slot"].to_pylist()]
+        assert slots == list(range(333))
 
 
 def test_there_must_be_a_shard(spark):

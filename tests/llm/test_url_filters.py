@@ -77,6 +77,5 @@ def test_colliding_prefixes_and_tied_rules(either_session, prefix_bytes):
 
 
 def test_without_rules_the_default_holds(spark):
-    assert set(
-        rows(judge_urls(pages(spark, ODD_URLS), rule_table(spark, [])), "rule verdict")
-    ) == {(None, "allow")}
+    without_rules = judge_urls(pages(spark, ODD_URLS), rule_table(spark, []))
+    assert set(rows(without_rules, "rule verdict")) == {(None, "allow")}

@@ -54,9 +54,8 @@ def test_ties_copies_and_many_blocks(crowded, bits, block_rows):
     embeddings = [
         (int(n), own.astype(float).tolist()) for n, own in zip(draw.permutation(999) - 500, vectors)
     ]
-    assert search_all(
-        crowded, embeddings, 10, bits=bits, block_rows=block_rows
-    ) == brute_force(embeddings, 10)
+    found = search_all(crowded, embeddings, 10, bits=bits, block_rows=block_rows)
+    assert found == brute_force(embeddings, 10)
 
 
 @pytest.mark.parametrize("k", [2, 20])
