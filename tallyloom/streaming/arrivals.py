@@ -69,9 +69,7 @@ def report_overtaken(batch: DataFrame, order: str, output: str, name: str, label
     ids = batch.select(F.col(order).alias("id"))
     if mark.exists():
         (highest,) = mark.read().first()
-        late = ids.where(F.col("id") < F.lit(highest)).withColumn(
-            "judged_after", F.lit(highest).cast("bigint")
-        )
+        late = ids.withColumn("judged_after", F.lit(highest).cast("bigint")).where("id < judged_after")
         if count := late.count():
             logger.warning("%s: %d rows arrived after the id %d had been judged", label, count, highest)
             overtaken.append(late, label=label)

@@ -139,14 +139,12 @@ def test_the_stored_ledger_continues_across_stops_and_reruns(spark, source, outp
         with pytest.raises(OSError, match="made-up crash"):
             run(stop_at=table)
     run()
-    assert stored(
-        spark, output, "vote_ledger", "attempt_id outcome votes_left"
-    ) == [row[:3] for row in expected]
+    decisions = stored(spark, output, "vote_ledger", "attempt_id outcome votes_left")
+    assert decisions == [row[:3] for row in expected]
     for table, fate in {"vote_log": "live", "vote_archive": "archived"}.items():
         assert stored(spark, output, table, "attempt_id") == [row[:1] for row in expected if row[3] == fate]
-    assert dict(
-        stored(spark, output, "vote_counters", "book_id votes")
-    ) == Counter(v["book_id"] for v in box.live)
+    counters = dict(stored(spark, output, "vote_counters", "book_id votes"))
+    assert counters == Counter(v["book_id"] for v in box.live)
     assert stored(spark, output, "books", "book_id") == sorted(zip(box.catalog))
     assert stored(spark, output, "closed_rounds", "round_no") == [(1,), (2,)]
     before = files_under(output)

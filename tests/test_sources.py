@@ -175,9 +175,8 @@ def test_a_bundle_and_its_lines_hold_every_row_in_order(spark):
         "one": [{"id": 0}],
     }
     assert json.loads(metrics_bundle(spark.range(1), sections).first().document) == expected
-    assert json.loads(
-        "".join(line for (line,) in bundle_lines(spark.range(1), sections).collect())
-    ) == expected
+    streamed = "".join(line for (line,) in bundle_lines(spark.range(1), sections).collect())
+    assert json.loads(streamed) == expected
 
 
 def test_lineage_is_cut_in_the_configured_folder(spark):

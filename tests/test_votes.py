@@ -198,9 +198,8 @@ def test_a_deletion_may_leave_orphans_that_use_quota(spark, source, output):
 
 def test_checking_the_quota_first_changes_only_a_reason(spark, source):
     judged = votes.vote_intake(spark, hold_election(source, [*ATTEMPTS, (11, 1, 1, "A")]), quota_first=True)
-    assert rows(
-        judged.where("book_id = 'A'"), "attempt_id outcome"
-    ) == [(2, "BOOK_NOT_FOUND"), (11, "VOTE_LIMIT_REACHED")]
+    for_unknown_book = rows(judged.where("book_id = 'A'"), "attempt_id outcome")
+    assert for_unknown_book == [(2, "BOOK_NOT_FOUND"), (11, "VOTE_LIMIT_REACHED")]
 
 
 def test_joint_leaders_and_no_leader_without_votes(spark, source):

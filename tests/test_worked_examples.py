@@ -79,9 +79,8 @@ def test_doing_a_module_again_is_no_progress(result):
     done = [(1, "a", at(9)), (1, "a", at(1)), (1, "A", at(5)), (1, None, at(7)), (None, "a", at(0))]
     done += [(2, item, at(0)) for item in "abcdefgh"]
     events = numbered("event_id visitor_id item occurred_at", *done, event_kind="module_done")
-    assert result(
-        learners.learner_progress, site_events=events
-    ) == [(1, 2, 2 / 7, at(5)), (2, 8, 8 / 7, at(0))]
+    progress = result(learners.learner_progress, site_events=events)
+    assert progress == [(1, 2, 2 / 7, at(5)), (2, 8, 8 / 7, at(0))]
 
 
 def test_history_keeps_the_thirty_latest_by_time_and_then_id(result):
@@ -170,9 +169,8 @@ def test_an_order_on_the_cutoff_day_keeps_a_customer(result):
 def test_an_unknown_fate_is_skipped_and_spellings_count_apart(result):
     aboard = [(1, "female", 1), (1, "female", 0), (1, "female", None), (1, "Male", 1), (None, "male", 1)]
     manifest = numbered("passenger_id pclass sex survived", *aboard)
-    assert result(
-        survival.survival_pivot, "pclass female_n female_pct male_n male_pct", passengers=manifest
-    ) == [(1, 2, 50, 0, None)]
+    pivot = result(survival.survival_pivot, "pclass female_n female_pct male_n male_pct", passengers=manifest)
+    assert pivot == [(1, 2, 50, 0, None)]
     counts = dict(row[1:3] for row in result(survival.passenger_value_counts))
     assert counts == {"1": 4, "Male": 1, "female": 3, "male": 1, "Rare": 5}
 
@@ -209,9 +207,8 @@ def test_delays_count_only_steps_taken_after_the_one_before(result):
     events = numbered(
         "event_id visitor_id event_kind occurred_at", *((*own, at(seconds)) for *own, seconds in steps)
     )
-    assert result(
-        funnels.funnel_step_delays, site_events=events
-    ) == [(1, "register", 2, 20, pytest.approx(28))]
+    delays = result(funnels.funnel_step_delays, site_events=events)
+    assert delays == [(1, "register", 2, 20, pytest.approx(28))]
 
 
 def test_scenarios_start_from_defaults_and_limits(result):
@@ -235,9 +232,8 @@ def test_a_milestone_counts_though_it_is_lost_again_and_not_shown(spark, source,
     days = [(first + timedelta(2 * number), *own) for number, own in enumerate(counts)] + [(None, 99, 99)]
     write_tables(source, funnel_days=records("report_date visitors registrations", *days, campaign_id=1))
     funnels.run_campaign_trend_report(spark, source, output)
-    assert stored(
-        spark, output, "campaign_trends", "period_no visitors_change is_final"
-    ) == [(0, 0, False), (10, -4, False), (11, -8, True)]
+    trends = stored(spark, output, "campaign_trends", "period_no visitors_change is_final")
+    assert trends == [(0, 0, False), (10, -4, False), (11, -8, True)]
     assert stored(spark, output, "campaign_milestones") == [(1, date(2025, 1, 5), date(2025, 1, 5))]
 
 
