@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Mapping, Sequence
+from functools import reduce
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
@@ -34,13 +35,44 @@ def balanced_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: Sequ
     return salted.join(copies.hint("merge"), [key, "_salt"], "left").drop("_salt")
 
 
+def _join_documents(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join on ``doc_id`` and ``text_key``, in which null ids are equal."""
+    listed = listed.select("doc_id", "text_key").alias("listed")
+    same_id = F.equal_null("docs.doc_id", "listed.doc_id")
+    same_text = text_key("docs.text") == F.col("listed.text_key")
+    listed = F.broadcast(listed) if fits_broadcast(listed) else listed
+    return docs.alias("docs").join(listed, same_id & same_text, how)
+
+
+def _floods_first(listed: DataFrame) -> list[DataFrame]:
+    """``listed`` in parts: the documents with too many ``rows`` for one task, if any, and then the others.
+
+    Floods are few, so they can be broadcast even where the others must be joined by a shuffle.
+    """
+    is_flood = F.col("rows") > row_limit(listed, GROUP_ROWS)
+    floods = listed.where(is_flood)
+    return [listed] if floods.isEmpty() else [floods, listed.where(~is_flood)]
+
+
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows of ``docs``, unchanged, whose ``doc_id`` and ``text_key`` are not in ``unwanted``."""
-    unwanted = unwanted.select("doc_id", "text_key").alias("unwanted")
-    same_id = F.equal_null("docs.doc_id", "unwanted.doc_id")
-    same_text = text_key("docs.text") == F.col("unwanted.text_key")
-    unwanted = F.broadcast(unwanted) if fits_broadcast(unwanted) else unwanted
-    return docs.alias("docs").join(unwanted, same_id & same_text, "left_anti")
+    """The rows of ``docs``, unchanged, that are not ``unwanted``.
+
+    ``unwanted`` has each ``doc_id`` and ``text_key`` once, with the number of its ``rows``.
+    """
+    for part in _floods_first(unwanted):
+        docs = _join_documents(docs, part, "left_anti")
+    return docs
+
+
+def one_row_each(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Of each ``wanted`` document the row with the lowest ``row_hash``, with all its columns.
+
+    ``wanted`` has each ``doc_id`` and ``text_key`` once, with the number of its ``rows``.
+    """
+    parts = (_join_documents(docs, part, "left_semi") for part in _floods_first(wanted))
+    copies = reduce(DataFrame.union, parts).select("doc_id", text_key(), row_hash(docs), F.struct("*"))
+    by_document = copies.toDF("doc_id", "text_key", "lot", "row").groupBy("doc_id", "text_key")
+    return by_document.agg(F.min_by("row", "lot").alias("row")).select("row.*")
 
 
 def row_hash(df: DataFrame) -> Column:

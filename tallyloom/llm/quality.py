@@ -138,4 +138,6 @@ def drop_low_quality(
     min_probability: float = 0.5,
 ) -> DataFrame:
     """The rows that ``judge_quality`` keeps, repeats too, with all their columns whatever their names."""
-    return without_documents(docs, judge_quality(docs, rules, floor, min_probability).where(~F.col("kept")))
+    rejected = judge_quality(docs, rules, floor, min_probability).where(~F.col("kept"))
+    unwanted = rejected.groupBy("doc_id", "text_key").agg(F.count("*").alias("rows"))
+    return without_documents(docs, save_step(unwanted))

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.text import or_empty
-from tallyloom.llm.joins import balanced_lookup, without_documents
+from tallyloom.llm.joins import balanced_lookup, one_row_each, without_documents
 from tallyloom.llm.tasks.byte_index import POSITIONS, link_cells
 from tallyloom.llm.tasks.shingle_votes import fingerprint_texts
 from tallyloom.llm.words import text_key
@@ -138,10 +138,12 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
-    """Exactly one row of each of the ``near_duplicate_groups``, with all its columns whatever their names."""
+    """Exactly one row of each of the ``near_duplicate_groups``, with all its columns whatever their names.
+
+    Among rows that repeat both id and text a hash of their columns decides, so every run keeps the same one.
+    """
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    kept = without_documents(docs, groups.where(~F.col("kept")))
-    if groups.where(F.col("rows") > 1).isEmpty():
-        return kept
-    rows = kept.select("doc_id", text_key().alias("text_key"), F.struct("*").alias("row"))
-    return rows.dropDuplicates(["doc_id", "text_key"]).select("row.*")
+    surplus = groups.where(~F.col("kept") | (F.col("rows") > 1))
+    surplus = save_step(surplus.select("doc_id", "text_key", "rows", "kept"))
+    single, repeated = without_documents(docs, surplus), surplus.where("kept")
+    return single if repeated.isEmpty() else single.union(one_row_each(docs, repeated))

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tallyloom.llm import queries
-from tallyloom.llm.joins import balanced_lookup, join_by_rank, row_hash
+from tallyloom.llm.joins import balanced_lookup, join_by_rank, one_row_each, row_hash, without_documents
 from tallyloom.llm.quality import quality_signals
+from tallyloom.llm.words import text_key
 from tallyloom.operators.skew import fits_broadcast
 from tallyloom.session import constant_table, save_step
 from tests.helpers import lose_shuffle_files, plan_of, rows, settings
@@ -96,6 +97,18 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks(crowded):
             assert sum(sizes) == 30_000 and max(sizes) < 3_000
 
 
+def test_a_flood_of_one_document_is_settled_before_texts_are_shuffled(crowded):
+    docs = crowded.range(900).selectExpr("if(id % 3 = 0, null, id) AS doc_id", "'x' AS text", "id AS rows")
+    counted = docs.groupBy("doc_id", text_key().alias("text_key")).agg(F.count("*").alias("rows"))
+    listed = save_step(counted.where("doc_id IS NULL OR doc_id % 3 = 1"))
+    others, firsts = without_documents(docs, listed), one_row_each(docs, listed)
+    assert re.search("(?s)SortMergeJoin.*Exchange hashpartitioning.*BroadcastHashJoin", plan_of(others))
+    assert "BroadcastHashJoin" in plan_of(firsts) and "partial_min_by" in plan_of(firsts)
+    assert rows(others, "doc_id") == list(zip(range(2, 900, 3)))
+    assert rows(firsts, "doc_id") == list(zip([None, *range(1, 900, 3)]))
+    assert others.dtypes == firsts.dtypes == docs.dtypes
+
+
 def test_a_few_large_rows_are_not_broadcast(spark):
     assert fits_broadcast(spark.range(40).withColumn("text", F.lit("x")))
     assert not fits_broadcast(spark.range(40).withColumn("text", F.repeat(F.lit("x"), 2**20)))

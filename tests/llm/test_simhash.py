@@ -9,6 +9,7 @@ import pytest
 import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tallyloom.llm.queries import simhash_groups
 from tallyloom.llm.simhash import drop_near_duplicates, near_duplicate_groups, near_links
@@ -118,6 +119,17 @@ def test_exactly_one_row_of_each_group_stays(either_session):
     assert rows(kept, "doc_id") == list(zip([None, None, -(2**63), 1, 4, 5, 6, 7, 8, 10, 10, 2**63 - 1]))
 
 
+def test_the_same_one_of_repeated_rows_stays_in_any_order(either_session):
+    made = [(1, prose(1), f"site {n}") for n in range(40)] + [(2, prose(2), "alone"), (3, prose(1), "copy")]
+    kept = []
+    for ordered in (made, made[::-1]):
+        docs = constant_table(either_session, ordered, "doc_id bigint, text string, source string")
+        docs = docs.withColumn("tags", F.create_map("source", "doc_id"))
+        kept.append(rows(drop_near_duplicates(docs), "doc_id source"))
+    assert kept[0] == kept[1]
+    assert [doc_id for doc_id, _ in kept[0]] == [1, 2]
+
+
 def test_a_distance_that_guarantees_no_shared_byte_is_refused(spark):
     with pytest.raises(ValueError, match="max_distance"):
         near_links(spark.range(1).toDF("fingerprint"), 8)
