@@ -5,10 +5,13 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.text import or_empty
 from tallyloom.llm import sentence_pieces
+from tallyloom.llm.divergence import audit_sources
 from tallyloom.llm.inputs import on_all_cores, read_corpus
 from tallyloom.llm.language import fit_language_model, identify_languages
+from tallyloom.llm.lexical_search import ranked_search
 from tallyloom.llm.license_signatures import SIGNATURES
 from tallyloom.llm.licenses import scan_licenses
+from tallyloom.llm.minhash import minhash_components
 from tallyloom.llm.packing import cut_pieces, pack_pieces
 from tallyloom.llm.quality import judge_quality
 from tallyloom.llm.sharding import assign_shards
@@ -130,3 +133,18 @@ def license_findings(spark: SparkSession, folder: str) -> DataFrame:
         listed(F.concat(base.label, "labels")).alias("labels"),
         "score",
     )
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """For each benchmark item, the ten documents that match its terms best."""
+    return ranked_search(_documents(spark, folder), read_corpus(spark, folder, "benchmark"), k=10)
+
+
+def minhash_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The smallest id that each document reaches by links of 85% shared shingles, and whether it is kept."""
+    return minhash_components(_documents(spark, folder), shingle_words=5, percent=85)
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far apart the sources of each language are, and the ten terms that each one overuses most."""
+    return audit_sources(_documents(spark, folder), min_docs=10, smoothing=2, top_terms=10)

@@ -32,3 +32,85 @@ SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC,
 FROM scores
 QUALIFY rank <= 10
 """
+
+_LOWERED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+_SEARCH_TERMS = rf"regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')"
+
+BENCHMARK_SEARCH = f"""
+WITH docs AS MATERIALIZED (
+    SELECT row_number() OVER () AS doc, doc_id, {_SEARCH_TERMS} AS terms, len(terms) AS n
+    FROM documents WHERE n > 0
+), totals AS (
+    SELECT count(*) AS all_docs, sum(n)::BIGINT AS all_terms FROM docs
+), postings AS (
+    SELECT doc, doc_id, n, term, count(*) AS tf, count(*) OVER (PARTITION BY term) AS df
+    FROM (SELECT doc, doc_id, n, unnest(terms) AS term FROM docs) GROUP BY doc, doc_id, n, term
+), items AS (
+    SELECT DISTINCT item_id, unnest({_SEARCH_TERMS}) AS term FROM benchmark
+), scores AS (
+    SELECT item_id, doc_id, sum(
+        floor(1000 * ln((2 * all_docs + 2) / (2 * df + 1)))::BIGINT
+        * (1000000000 * tf // (1000 * tf + 8 * (10 + 90 * n * all_docs // all_terms)))
+    )::BIGINT AS score
+    FROM items JOIN postings USING (term), totals GROUP BY item_id, doc, doc_id
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INTEGER AS rank,
+       doc_id, score
+FROM scores WHERE score > 0
+QUALIFY rank <= 10
+"""
+
+MINHASH_GROUPS = rf"""
+WITH RECURSIVE docs AS MATERIALIZED (
+    SELECT row_number() OVER () AS doc, doc_id, regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), places AS (
+    SELECT doc, len(words) AS n, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM docs
+), shingles AS MATERIALIZED (
+    SELECT DISTINCT doc, string_agg(word, ' ') OVER onwards AS shingle FROM places
+    WINDOW onwards AS (PARTITION BY doc ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+    QUALIFY place <= greatest(n - 4, 1)
+), sizes AS (
+    SELECT doc, count(*) AS size FROM shingles GROUP BY doc
+), shared AS (
+    SELECT a.doc AS a, b.doc AS b, count(*) AS n FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL
+), links AS MATERIALIZED (
+    SELECT a, b FROM shared JOIN sizes x ON x.doc = a JOIN sizes y ON y.doc = b
+    WHERE 100 * n >= 85 * (x.size + y.size - n)
+), reached(doc, reached_id) AS (
+    SELECT doc, doc_id FROM docs UNION SELECT b, reached_id FROM reached JOIN links ON doc = a
+)
+SELECT doc_id, coalesce(size, 0) AS n_shingles, min(reached_id) AS component_id,
+       doc_id IS NOT DISTINCT FROM min(reached_id) AS kept
+FROM docs JOIN reached USING (doc) LEFT JOIN sizes USING (doc) GROUP BY doc, doc_id, size
+"""
+
+SOURCE_DIVERGENCE = rf"""
+WITH docs AS MATERIALIZED (
+    SELECT row_number() OVER () AS doc, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+           regexp_extract_all({_LOWERED}, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+') AS terms
+    FROM documents
+), uses AS (
+    SELECT doc, lang, source, unnest(terms) AS term FROM docs
+), kept AS (
+    SELECT lang, term, 1 + 1000000000 * (count(*) + 2) // sum(count(*) + 2) OVER (PARTITION BY lang) AS q
+    FROM uses GROUP BY lang, term HAVING count(DISTINCT doc) >= 10
+), counts AS (
+    SELECT lang, source, term, q, count(doc) AS n
+    FROM (SELECT DISTINCT lang, source FROM docs) LEFT JOIN kept USING (lang)
+    LEFT JOIN uses USING (lang, source, term) GROUP BY ALL
+), shares AS (
+    SELECT *, 1 + 1000000000 * (n + 2) // sum(n + 2) OVER (PARTITION BY lang, source) AS p FROM counts
+), parts AS (
+    SELECT a.lang, a.source, 'pair' AS part, b.source AS item,
+           sum((a.p - b.p) * (a.p - b.p) // (a.p + b.p)) AS value
+    FROM shares a JOIN shares b
+    ON a.lang = b.lang AND a.term IS NOT DISTINCT FROM b.term AND a.source <> b.source GROUP BY ALL
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q) * (p - q) // (p + q) FROM shares WHERE n > 0 AND p > q
+)
+SELECT lang, source, part, item, value::BIGINT AS value,
+       (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::INTEGER AS rank
+FROM parts
+QUALIFY part = 'pair' OR rank <= 10
+"""

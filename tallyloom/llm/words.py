@@ -36,3 +36,8 @@ def for_each_place(count: Column, value: Callable[[Column], Column]) -> Column:
 def text_key(text: ColumnOrName = "text") -> Column:
     """A hash of the text, null being empty, that tells apart rows whose ids are null or repeated."""
     return F.xxhash64(or_empty(text))
+
+
+def text_bytes(text: str = "text") -> Column:
+    """The text in UTF-8, null being empty."""
+    return or_empty(F.col(text).cast("string")).cast("binary")

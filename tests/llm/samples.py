@@ -1,7 +1,9 @@
 """Made-up prose, and the odd rows that every operator must cope with."""
 
 import random
+from pathlib import Path
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -65,3 +67,10 @@ def rows_with_tasks(df: DataFrame, columns: str) -> list[tuple]:
     """The task that makes each row, and then the columns named. Small partitions are not merged."""
     with settings(df.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         return [tuple(row) for row in df.select(F.spark_partition_id(), *columns.split()).collect()]
+
+
+def write_corpus(folder: Path, **tables: DataFrame) -> str:
+    """Write each DataFrame as the table of its name, and return the folder."""
+    for name, df in tables.items():
+        pq.write_table(df.toArrow(), folder / f"{name}.parquet")
+    return str(folder)
