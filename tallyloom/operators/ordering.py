@@ -127,6 +127,42 @@ def _carried_forward(df: DataFrame, amount: str, keys: Sequence[str], blocks: Se
     return through.select(*keys, *blocks, (F.col(amount) - F.col("_own")).alias(amount))
 
 
+def running_max(
+    df: DataFrame, values: Sequence[str], order: str, keys: Sequence[str] = (), before: bool = False
+) -> DataFrame:
+    """Replace each of the ``values`` with the key's greatest up to this row, or just ``before`` it.
+
+    ``order`` is an integer that is unique within a key. As in ``running_total``, hot keys and a table without
+    keys are cut into blocks, each of which opens with the maxima carried forward.
+    """
+    hot = HotKeys.of(df, keys) if keys else None
+    if keys and not hot:
+        return _max_so_far(df, values, keys, order, None, before)
+    rows, is_split = (hot.mark(df), F.isnotnull("_parts")) if keys else (df, F.lit(True))
+    levels = {f"_block_{level}": F.when(is_split, block) for level, block in enumerate(id_blocks(df, order))}
+    rows, maxima, carried = rows.withColumns(levels), [F.max(name).alias(name) for name in values], None
+    for depth, level in enumerate(levels):
+        group = [*keys, *list(levels)[:depth]]
+        of_blocks = rows.where(is_split).groupBy(*group, level).agg(*maxima)
+        carried = _max_so_far(of_blocks, values, group, level, carried, before=True)
+    return _max_so_far(rows, values, [*keys, *levels], order, carried, before).drop("_parts", *levels)
+
+
+def _max_so_far(
+    df: DataFrame,
+    values: Sequence[str],
+    group: Sequence[str],
+    order: str,
+    start: DataFrame | None,
+    before: bool,
+) -> DataFrame:
+    if start is not None:
+        df = df.unionByName(start, allowMissingColumns=True)
+    in_order = Window.partitionBy(*group).orderBy(F.asc_nulls_first(order))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, -1 if before else Window.currentRow)
+    return df.withColumns({name: F.max(name).over(so_far) for name in values}).where(F.isnotnull(order))
+
+
 def least_after(df: DataFrame, keys: Sequence[str], position: str, value: str, bits: int = 64) -> DataFrame:
     """For each key and distinct integer ``position``, the least ``value`` at any greater position.
 

@@ -2,7 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 import pyarrow as pa
@@ -40,10 +42,14 @@ SETTINGS = {
 GROUP_ROWS = "spark.tallyloom.groupRows"
 # The most rows that the library asks Spark to broadcast.
 BROADCAST_ROWS = "spark.tallyloom.broadcastRows"
-DEFAULT_LIMITS = {GROUP_ROWS: 65_536, BROADCAST_ROWS: 50_000}
+# A very long JSON or CSV document is parsed in pieces of about so many bytes.
+PIECE_BYTES = "spark.tallyloom.pieceBytes"
+DEFAULT_LIMITS = {GROUP_ROWS: 65_536, BROADCAST_ROWS: 50_000, PIECE_BYTES: 1024 * 1024}
 
 # The folders that ``save_step`` has made in this run, which are the only ones that it removes.
 _STEP_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+# The scratch folders that have been given out in the innermost ``scratch_scope``.
+_SCOPED_FOLDERS: ContextVar[list[str]] = ContextVar("scoped_folders")
 
 
 def _is_single_machine(spark: SparkSession) -> bool:
@@ -61,10 +67,15 @@ def build_session(app_name: str = "tallyloom", overrides: Mapping[str, str] | No
 
 
 def row_limit(df: DataFrame, setting: str) -> int:
-    """The value of ``GROUP_ROWS`` or ``BROADCAST_ROWS`` in the session that ``df`` belongs to."""
+    """The value of one of the library's own settings in the session that ``df`` belongs to."""
     return int(df.sparkSession.conf.get(setting, str(DEFAULT_LIMITS[setting])))
 
 
+def shuffle_tasks(df: DataFrame) -> int:
+    """Into how many partitions the session of ``df`` shuffles."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
@@ -85,7 +96,24 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A path inside the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
+    path = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
+    _SCOPED_FOLDERS.get([]).append(path)
+    return path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of the block, the scratch folders that this thread has made within it.
+
+    Write or collect results inside the block, since they may be read from those folders.
+    """
+    token = _SCOPED_FOLDERS.set(made := [])
+    try:
+        yield
+    finally:
+        _SCOPED_FOLDERS.reset(token)
+        for path in made:
+            files.remove_folder(spark, path)
 
 
 def materialize(df: DataFrame) -> DataFrame:

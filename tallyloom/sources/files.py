@@ -1,5 +1,7 @@
 """The few file operations that DataFrames do not offer, on any file system that Spark can read."""
 
+from contextlib import closing
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -63,6 +65,19 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"Could not create {path}")
 
 
+def join_parts(spark: SparkSession, folder: str, path: str) -> None:
+    """Create a file of the bytes of a write's parts, in the order of their tasks, through a small buffer."""
+    parts = sorted(
+        glob(spark, f"{folder}/part-*"), key=lambda part: int(part.rpartition("/")[2].split("-")[1])
+    )
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as joined:
+        for part in parts:
+            its_file_system, its_location = _locate(spark, part)
+            with closing(its_file_system.open(its_location)) as stream:
+                stream.transferTo(joined)
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder that the caller has made itself, with all that is in it."""
     file_system, location = _locate(spark, path)

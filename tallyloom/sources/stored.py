@@ -11,6 +11,7 @@ Jobs write through this module alone, so it is the one place to change for a tra
 
 import json
 import logging
+import math
 from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
@@ -20,9 +21,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyloom.functions.numbers import exact
 from tallyloom.operators.joins import matched, unmatched
 from tallyloom.operators.ordering import latest_n
-from tallyloom.session import constant_table
+from tallyloom.session import constant_table, scratch_folder
 from tallyloom.sources import files
 
 log = logging.getLogger(__name__)
@@ -46,9 +48,11 @@ class _Write(NamedTuple):
 
 
 def _same_rows(new: DataFrame, old: DataFrame) -> bool:
+    """Compare by count and a sum of hashes, which shuffles no row. The JSON tells where nulls are."""
     signed = new.withColumn("_sign", F.lit(1)).unionByName(old.withColumn("_sign", F.lit(-1)))
-    balance = signed.groupBy(*new.columns).agg(F.sum("_sign").alias("_surplus"))
-    return balance.where(F.col("_surplus") != 0).isEmpty()
+    row = F.struct(*new.columns)
+    checksum = F.sum(exact(F.xxhash64(row, F.to_json(row))) * F.col("_sign"))
+    return not any(signed.agg(F.sum("_sign"), checksum).first())
 
 
 def _apply_upserts(base: DataFrame, upserts: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
@@ -79,6 +83,11 @@ class StoredTable:
         candidates = self._writes(f"*-{label}") if label else []
         return any(write.label == label and self._is_committed(write) for write in candidates)
 
+    def last_write(self) -> tuple[int, str]:
+        """The number and the label of the last committed write, or 0 and no label."""
+        last = next(filter(self._is_committed, reversed(self._writes())), None)
+        return (last.number, last.label) if last else (0, "")
+
     def folders(self) -> list[str]:
         """The folders that make up the table now, for tools that read the files themselves."""
         return [write.path for write in self._current()]
@@ -104,6 +113,11 @@ class StoredTable:
         """The table or, before its first write, no rows of this schema."""
         return self.read() if self.exists() else constant_table(self.spark, [], schema)
 
+    def read_appends(self, schema: StructType | str, after: int = 0, through: float = math.inf) -> DataFrame:
+        """What the writes with numbers in a range have added to a table that is only ever appended to."""
+        writes = [own for own in self._writes() if after < own.number <= through and self._is_committed(own)]
+        return self._load(writes) if writes else constant_table(self.spark, [], schema)
+
     def replace(
         self, df: DataFrame, partition_by: Sequence[str] = (), file_format: str = "parquet", label: str = ""
     ) -> None:
@@ -111,6 +125,14 @@ class StoredTable:
         if not self.has(label):
             self._write(df, "replace", label, partition_by=partition_by, file_format=file_format)
 
+    def replace_with_file(self, lines: DataFrame, name: str) -> None:
+        """Make the table one text file. Tasks write ordered lines side by side, to be joined as bytes."""
+        parts, folder = scratch_folder(self.spark), self._next_folder("replace", "")
+        lines.write.text(parts, compression="none")
+        files.join_parts(self.spark, parts, f"{folder}/{name}")
+        files.remove_folder(self.spark, parts)
+        self._commit(folder, lines.schema, "text")
+
     def replace_if_changed(self, df: DataFrame, partition_by: Sequence[str] = ()) -> bool:
         """Replace the table unless it holds exactly these rows already. Returns whether it wrote."""
         if self.exists() and _same_rows(df, self.read()):
@@ -188,14 +210,27 @@ class StoredTable:
         partition_by: Sequence[str] = (),
         file_format: str = "parquet",
     ) -> None:
-        number = 1 + max((write.number for write in self._writes()), default=0)
-        folder = f"{self.path}/{number:06d}-{mode}" + (f"-{label}" if label else "")
+        folder = self._next_folder(mode, label)
         df.write.save(folder, file_format, partitionBy=list(partition_by) or None)
+        self._commit(folder, df.schema, file_format, keys, partition_by)
+
+    def _next_folder(self, mode: str, label: str) -> str:
+        number = 1 + max((write.number for write in self._writes()), default=0)
+        return f"{self.path}/{number:06d}-{mode}" + (f"-{label}" if label else "")
+
+    def _commit(
+        self,
+        folder: str,
+        schema: StructType,
+        file_format: str,
+        keys: Sequence[str] = (),
+        partition_by: Sequence[str] = (),
+    ) -> None:
         record = {
             "format": file_format,
             "keys": list(keys),
             "partition_by": list(partition_by),
-            "schema": df.schema.jsonValue(),
+            "schema": schema.jsonValue(),
         }
         files.create_text(self.spark, f"{folder}/{COMMIT_FILE}", json.dumps(record))
         log.info("Committed %s", folder)

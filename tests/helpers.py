@@ -5,6 +5,7 @@ import math
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyloom.sources import files
 from tallyloom.sources.schemas import SCHEMAS
 from tallyloom.sources.stored import StoredTable
 
@@ -128,6 +130,20 @@ def settings(spark, values: dict[str, str]):
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def crashing_at(table: str):
+    """Make every commit to a table fail, as if the job had been stopped just before it."""
+    commit = files.create_text
+
+    def unlucky_commit(session, path: str, text: str) -> None:
+        if f"/{table}/" in path:
+            raise OSError("made-up crash")
+        commit(session, path, text)
+
+    with patch.object(files, "create_text", unlucky_commit):
+        yield
+
+
 def lose_shuffle_files(spark) -> None:
     """Make Spark forget every shuffle output, as it does for an executor that has gone."""
     environment = spark.sparkContext._jsc.sc().env()
