@@ -1,16 +1,16 @@
-"""Greedy choices among intervals of a log, where each choice depends on those before it.
+"""Intervals of a log: greedy choices among them, each depending on those before, and what covers a moment.
 
-Both operators are built-in expressions. They gather a bounded number of a key's rows at a time.
+The greedy operators gather a bounded number of a key's rows at a time, and settle longer chains by doubling.
 """
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.operators.joins import lookup, matched
 from tallyloom.operators.ordering import collect_in_order, first_n, gather, least_after
+from tallyloom.operators.places import admit_in_blocks
 from tallyloom.operators.skew import HotKeys, broadcast_if_small
 from tallyloom.session import GROUP_ROWS, row_limit, save_step
 
@@ -67,8 +67,9 @@ def admit_to_places(claims: DataFrame, holdings: DataFrame, keys: Sequence[str],
     A claim asks for a place from its unique ``start`` until ``end``, which may be ``NEVER``. ``holdings`` has
     the ``end`` of each place that is taken already. ``next_free`` is the earliest end among the places held.
 
-    Each pass walks a bounded number of every key's claims. Those that start while all places are known to
-    be taken are then dropped, so a flood of claims to places that are never freed needs no second pass.
+    One pass walks a bounded number of every key's claims. Those that start while all places are known to be
+    taken are then dropped, which settles a flood of claims to places that are never freed. Only keys whose
+    places are freed again and again go on to ``admit_in_blocks``.
     """
     step = min(row_limit(claims, GROUP_ROWS), ROWS_PER_PASS)
     held = gather(first_n(holdings, keys, [F.desc("end")], max(places, 1)), keys, "end", "end", "held")
@@ -76,20 +77,46 @@ def admit_to_places(claims: DataFrame, holdings: DataFrame, keys: Sequence[str],
     opening = F.struct(F.coalesce("held", F.array()).alias("held"), none_admitted.alias("admitted"))
     state = F.reduce("queue", opening, lambda so_far, claim: _claim_place(so_far, claim, places))
     progress = state.alias("state"), F.get("queue", step - 1)["start"].alias("walked_to")
-    passes = []
-    while True:
-        next_claims = first_n(claims, keys, ["start"], step)
-        queues = gather(next_claims, keys, "start", F.struct("start", "end"), "queue")
-        walked = save_step(queues.join(held, list(keys), "left").select(*keys, *progress))
-        passes.append(walked.select(*keys, F.inline("state.admitted")))
-        next_free = F.when(
-            F.size("state.held") >= places, F.coalesce(F.array_min("state.held"), F.lit(NEVER))
-        )
-        resume_at = F.greatest(F.try_add("walked_to", F.lit(1)), next_free)
-        unfinished = walked.where(F.isnotnull("walked_to") & (resume_at < NEVER))
-        if unfinished.isEmpty():
-            return reduce(DataFrame.union, passes)
-        resumed = broadcast_if_small(unfinished.select(*keys, resume_at.alias("resume_at")))
-        rest = lookup(claims, resumed, keys, "inner").where(F.col("start") >= F.col("resume_at"))
-        claims = save_step(rest.drop("resume_at"), replaces=claims if len(passes) > 1 else None)
-        held = unfinished.select(*keys, "state.held")
+    queues = gather(first_n(claims, keys, ["start"], step), keys, "start", F.struct("start", "end"), "queue")
+    owner = F.monotonically_increasing_id().alias("owner")
+    walked = save_step(queues.join(held, list(keys), "left").select(*keys, owner, *progress))
+    admitted = walked.select(*keys, F.inline("state.admitted"))
+    next_free = F.when(F.size("state.held") >= places, F.coalesce(F.array_min("state.held"), F.lit(NEVER)))
+    resume_at = F.greatest(F.try_add("walked_to", F.lit(1)), next_free)
+    unfinished = walked.where(F.isnotnull("walked_to") & (resume_at < NEVER))
+    if unfinished.isEmpty():
+        return admitted
+    owners = broadcast_if_small(unfinished.select(*keys, "owner", resume_at.alias("resume_at")))
+    rest = lookup(claims, owners, keys, "inner").where("start >= resume_at").select("owner", "start", "end")
+    later = admit_in_blocks(save_step(rest), unfinished.select("owner", "state.held"), places)
+    return admitted.union(lookup(later, owners, ["owner"], "inner").select(*admitted.columns))
+
+
+def least_covering(points: DataFrame, intervals: DataFrame) -> DataFrame:
+    """For each moment ``at``, the least ``value`` of the intervals around it that share a ``key`` with it.
+
+    An interval runs from after ``start`` until before ``end``. As in a segment tree it is entered in at most
+    two aligned stretches of each length, and a point asks those that hold it, so points and intervals never
+    pair up.
+    """
+    level = F.col("level")
+
+    def stretch(moment: Column) -> Column:
+        return F.call_function("shiftright", moment, level)
+
+    spans = points.groupBy("key").agg(F.min("at").alias("first"), F.max("at").alias("last"))
+    spans, each_level = save_step(spans), F.expr("explode(sequence(0, least(length(bin(first ^ last)), 63)))")
+    lowest = stretch(F.greatest("start", F.col("first") - 1)) + 1
+    highest = stretch(F.least("end", F.col("last") + 1)) - 1
+    entries = (
+        lookup(intervals, spans, ["key"], "inner")
+        .withColumn("level", each_level)
+        .withColumn("stretch", F.explode(F.when(lowest <= highest, F.array(lowest, highest))))
+        .groupBy("key", "level", "stretch")
+        .agg(F.min("value").alias("value"))
+    )
+    asking = lookup(points, spans, ["key"]).withColumn("level", each_level)
+    answers = lookup(
+        asking.withColumn("stretch", stretch(F.col("at"))), entries, entries.columns[:3], "inner"
+    )
+    return answers.groupBy("at").agg(F.min("value").alias("value"))
