@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.operators.intervals import NEVER
-from tallyloom.operators.joins import matched, referential_check, unmatched
+from tallyloom.operators.joins import referential_check, unmatched
 from tallyloom.operators.ranking import quota_left
 from tallyloom.plans.votes.ballots import QUOTA, Election
+from tallyloom.plans.votes.ledger import doomed_books
 from tallyloom.plans.votes.store import VoteStore, is_accepted
 from tallyloom.session import materialize
-from tallyloom.sources.tables import Folders, read_requests
+from tallyloom.sources.tables import Folders, read_requests, read_table
 
 
 def _delete_requests(spark: SparkSession, source: Folders) -> DataFrame:
@@ -54,9 +55,9 @@ def run_book_delete_cascade(
     election, store = Election.read(spark, source, quota), VoteStore(spark, output)
     requests = materialize(_delete_requests(spark, source))
     store.judge(election)
-    doomed = matched(store.listed(election.books), requests, ["book_id"]).select("book_id", "pos")
+    doomed = doomed_books(read_table(spark, source, "book_requests"), store.listed(election.books))
     terms = {"before_attempt": F.lit(-NEVER), "cascade": F.lit(cascade)}
-    store.record("deleted_books", doomed.withColumns(terms))
+    store.record("deleted_books", doomed.withColumns(terms).select("book_id", "pos", *terms, "requested_at"))
 
     deleted = store.ledger("deleted_books")
     store.purge_archive(deleted.where("cascade"))

@@ -1,6 +1,7 @@
 """Book voting: judging attempts under a quota, publishing results and closing voting rounds."""
 
 from tallyloom.plans.votes.closing import run_vote_round_close, vote_round_close
+from tallyloom.plans.votes.feed import run_vote_counter_feed, vote_counter_feed
 from tallyloom.plans.votes.intake import run_vote_intake, vote_intake
 from tallyloom.plans.votes.ledger import run_vote_ledger_replay, vote_ledger_replay
 from tallyloom.plans.votes.results import (
@@ -23,10 +24,12 @@ __all__ = [
     "open_vote_tally",
     "period_leaderboards",
     "run_member_vote_documents",
+    "run_vote_counter_feed",
     "run_vote_intake",
     "run_vote_ledger_replay",
     "run_vote_results_board",
     "run_vote_round_close",
+    "vote_counter_feed",
     "vote_flood_alerts",
     "vote_intake",
     "vote_leaders",

@@ -40,7 +40,7 @@ def run_vote_round_close(
     """
     election, store = Election.read(spark, source, quota), VoteStore(spark, output)
     store.judge(election)
-    rounds = save_step(store.open_decisions().select("round_no").distinct())
+    rounds = save_step(store.in_open_rounds(store.ledger()).select("round_no").distinct())
     finished = rounds.where(_is_finished(rounds))
     store.close(finished, store.live_votes(), store.listed(election.books), archive, closed_at)
     store.publish()

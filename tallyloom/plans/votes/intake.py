@@ -4,16 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.operators.ordering import running_total
-from tallyloom.plans.votes.ballots import ACCEPTED, LOG_COLUMNS, QUOTA, Election
-from tallyloom.plans.votes.store import BY_ROUND, VoteStore
+from tallyloom.plans.votes.ballots import LOG_COLUMNS, QUOTA, Election
+from tallyloom.plans.votes.store import BY_ROUND, VoteStore, is_accepted
 from tallyloom.session import materialize
 from tallyloom.sources.tables import Folders
 
 
 def receipts(decisions: DataFrame) -> DataFrame:
     """What each sender is told. Only an accepted vote shows ``votes_left`` and its book's ``book_votes``."""
-    is_accepted = F.col("outcome") == ACCEPTED
-    accepted, refused = decisions.where(is_accepted), decisions.where(~is_accepted).drop("votes_left")
+    accepted, refused = decisions.where(is_accepted()), decisions.where(~is_accepted()).drop("votes_left")
     counted = running_total(accepted, "book_votes", "attempt_id", ["book_id", "round_no"])
     return counted.unionByName(refused, allowMissingColumns=True)
 
@@ -41,5 +40,8 @@ def run_vote_intake(
     store = VoteStore(spark, output)
     store.judge(Election.read(spark, source, quota, quota_first))
     store.publish()
-    refused = store.ledger().where(F.col("outcome") != ACCEPTED).withColumnRenamed("outcome", "reason")
-    store.table("refused_votes").replace_if_changed(refused.select(*LOG_COLUMNS, "reason"), BY_ROUND)
+    since, now = store.reflected_by("refused_votes"), store.position()
+    if not since or since.vote_ledger != now.vote_ledger:
+        table, refused = store.table("refused_votes"), store.ledger(since=since).where(~is_accepted())
+        write = table.append if since else table.replace
+        write(refused.select(*LOG_COLUMNS, F.col("outcome").alias("reason")), BY_ROUND, label=now.label)

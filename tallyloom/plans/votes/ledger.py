@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from tallyloom.functions.categories import derive_tier
 from tallyloom.functions.times import to_micros
 from tallyloom.operators.intervals import NEVER, admit_to_places
-from tallyloom.operators.joins import lookup, matched
-from tallyloom.operators.ordering import first_n, least_after
+from tallyloom.operators.joins import lookup
+from tallyloom.operators.ordering import first_n, gather, least_after
 from tallyloom.plans.votes.ballots import (
     ACCEPTED,
     BOOK_NOT_FOUND,
@@ -22,24 +22,52 @@ from tallyloom.plans.votes.ballots import (
     VOTER,
     Election,
 )
-from tallyloom.plans.votes.store import BY_ROUND, VoteStore, is_accepted
+from tallyloom.plans.votes.store import BY_ROUND, Position, VoteStore, is_accepted
 from tallyloom.session import save_step
 from tallyloom.sources.tables import Folders, read_table
 
+# A stretch of time with more deletions than this tells its attempts apart by their own times.
+DELETIONS_PER_STRETCH = 64
+
+
+def doomed_books(requests: DataFrame, books: DataFrame) -> DataFrame:
+    """The ``book_id`` and ``pos`` of each book that is to go, and when it was first ``requested_at``."""
+    asked = requests.where(F.col("request_kind") == "delete").groupBy("book_id")
+    return asked.agg(F.min("requested_at").alias("requested_at")).join(
+        books.select("book_id", "pos"), "book_id"
+    )
+
+
+def _rounded_down(attempts: DataFrame, deletions: DataFrame) -> DataFrame:
+    """Move each attempt's time ``at`` back as far as it can go without passing that of a deletion.
+
+    Time is cut into as many stretches as there are deletions, so few distinct times are left to be shuffled.
+    """
+    first, last, count = deletions.agg(F.min("at"), F.max("at"), F.count("*")).first()
+    if not count:
+        return attempts.limit(0)
+    width = (last - first) // count + 1
+    stretch = (F.least("at", F.lit(last)) - F.pmod(F.least("at", F.lit(last)), F.lit(width))).alias("stretch")
+    earliest = first_n(deletions.select(stretch, "at"), ["stretch"], ["at"], DELETIONS_PER_STRETCH + 1)
+    placed = attempts.withColumn("at", F.greatest("at", F.lit(first - 1))).select("*", stretch)
+    passed = F.array_max(F.filter("times", lambda time: time <= F.col("at")))
+    at = F.coalesce(F.when(F.size("times") > DELETIONS_PER_STRETCH, F.col("at")), passed, "stretch")
+    times = gather(earliest, ["stretch"], "at", "at", "times")
+    return lookup(placed, times, ["stretch"]).select(at.alias("at"), "attempt_id")
+
 
 def place_deletions(requests: DataFrame, election: Election, cascade: bool = True) -> DataFrame:
     """A row of ``deleted_books`` for each listed book that is to go. What no attempt reaches goes last."""
-    asked = requests.where(F.col("request_kind") == "delete").groupBy("book_id")
-    doomed = asked.agg((F.min(to_micros("requested_at")) - 1).alias("at")).join(election.books, "book_id")
-    doomed = save_step(doomed.select("book_id", "pos", "at"))
+    doomed = save_step(doomed_books(requests, election.books).withColumn("at", to_micros("requested_at")))
     attempts = election.attempts.select(to_micros("voted_at").alias("at"), "attempt_id")
-    firsts = least_after(
-        attempts.unionByName(doomed.select("at"), allowMissingColumns=True), [], "at", "attempt_id"
-    )
-    after_all = attempts.agg(F.coalesce(F.max("attempt_id") + 1, F.lit(-NEVER))).scalar()
+    ids = F.min("attempt_id").alias("attempt_id"), F.max("attempt_id").alias("last_id")
+    moments = save_step(_rounded_down(attempts, doomed).groupBy("at").agg(*ids))
+    just_before = doomed.withColumn("at", F.col("at") - 1)
+    firsts = least_after(moments.unionByName(just_before, allowMissingColumns=True), [], "at", "attempt_id")
+    after_all = moments.agg(F.coalesce(F.max("last_id") + 1, F.lit(-NEVER))).scalar()
     before_attempt = F.coalesce("attempt_id", after_all).alias("before_attempt")
-    return lookup(doomed, firsts, ["at"]).select(
-        "book_id", "pos", before_attempt, F.lit(cascade).alias("cascade")
+    return lookup(just_before, firsts, ["at"]).select(
+        "book_id", "pos", before_attempt, F.lit(cascade).alias("cascade"), "requested_at"
     )
 
 
@@ -91,13 +119,23 @@ def replay_attempts(
     )
 
 
-def with_fates(decisions: DataFrame, deletions: DataFrame, closings: DataFrame) -> DataFrame:
-    """Add each accepted vote's ``fate``: ``archived``, ``removed`` with its book before that, or ``live``."""
-    placed = lookup(_with_deletions(decisions, deletions), closings, BY_ROUND)
-    fate = derive_tier(
-        {"archived": F.col("closed_before") < F.col("end"), "removed": F.col("end") < NEVER}, "live"
-    )
-    return placed.select(*decisions.columns, F.when(is_accepted(), fate).alias("fate"))
+def with_fates(votes: DataFrame, deletions: DataFrame, closings: DataFrame) -> DataFrame:
+    """Add to rows with a voting round and a book their deletion, their closing, and their ``fate``.
+
+    It is ``archived``, ``removed`` with the book before that, or ``live``.
+    """
+    placed = lookup(_with_deletions(votes, deletions), closings, BY_ROUND)
+    fates = {"archived": F.col("closed_before") < F.col("end"), "removed": F.col("end") < NEVER}
+    return placed.withColumn("fate", derive_tier(fates, "live"))
+
+
+def replay_election(
+    election: Election, requests: DataFrame, cascade: bool = True
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The decisions, deletions and closings of a whole log."""
+    deletions = save_step(place_deletions(requests, election, cascade))
+    closings = place_closings(election.attempts)
+    return replay_attempts(election, deletions, closings), deletions, closings
 
 
 def vote_ledger_replay(
@@ -109,9 +147,38 @@ def vote_ledger_replay(
     stay as orphans, and still use quota.
     """
     election = Election.read(spark, source, quota, quota_first)
-    deletions = save_step(place_deletions(read_table(spark, source, "book_requests"), election, cascade))
-    closings = place_closings(election.attempts)
-    return with_fates(replay_attempts(election, deletions, closings), deletions, closings).drop("voted_at")
+    decisions, *events = replay_election(election, read_table(spark, source, "book_requests"), cascade)
+    fate = F.when(is_accepted(), F.col("fate")).alias("fate")
+    return with_fates(decisions, *events).select(*decisions.drop("voted_at").columns, fate)
+
+
+def advance_ledgers(store: VoteStore, election: Election, requests: DataFrame, cascade: bool = True) -> None:
+    """Enter the deletions, decisions and closings that the new attempts and requests bring.
+
+    They are committed in that order, deletions with their places, so a run that is stopped and repeated ends
+    as it would have without the stop. Whatever its id, an attempt comes after all that were judged before.
+    """
+    unseen = save_step(store.unseen(election.attempts))
+    new_deletions = place_deletions(requests, election.of(unseen, store.listed(election.books)), cascade)
+    store.record("deleted_books", new_deletions)
+    published = store.reflected_by("vote_log") or Position()
+    long_gone = store.ledger("deleted_books", at=published).withColumn("before_attempt", F.lit(-NEVER))
+    deletions = store.ledger("deleted_books", since=published).unionByName(
+        long_gone, allowMissingColumns=True
+    )
+
+    closings = place_closings(store.in_open_rounds(store.ledger()).select(*LOG_COLUMNS).unionByName(unseen))
+    if not unseen.isEmpty():
+        was_over = F.col("round_no") < F.lit(store.latest_round())
+        closed = closings.withColumn(
+            "closed_before", F.when(was_over, -NEVER).otherwise(F.col("closed_before"))
+        )
+        held = store.unsettled_votes(voters=unseen)
+        decisions = replay_attempts(election.of(unseen, election.books), deletions, closed, held)
+        store.table("vote_ledger").append(decisions, BY_ROUND)
+
+    cleared = with_fates(store.unsettled_votes(), deletions, closings).where(F.col("fate") == "archived")
+    store.close(closings.select("round_no"), cleared, store.listed(election.books))
 
 
 def run_vote_ledger_replay(
@@ -122,28 +189,8 @@ def run_vote_ledger_replay(
     quota_first: bool = False,
     cascade: bool = True,
 ) -> None:
-    """Carry the ``VoteStore`` and ``books`` forward by the attempts and deletions that are new.
-
-    Deletions are committed with their places before the decisions, and those before the closings, so a run
-    that is stopped and repeated ends as it would have without the stop.
-    """
+    """Carry the ``VoteStore`` and ``books`` forward by the attempts and deletions that are new."""
     election, store = Election.read(spark, source, quota, quota_first), VoteStore(spark, output)
-    unseen, earlier = save_step(store.unseen(election.attempts)), store.open_decisions()
-    requests = read_table(spark, source, "book_requests")
-    store.record(
-        "deleted_books", place_deletions(requests, election.of(unseen, store.listed(election.books)), cascade)
-    )
-    deletions = store.ledger("deleted_books")
-
-    closings = place_closings(earlier.select(*LOG_COLUMNS).union(unseen))
-    closed = closings.union(store.ledger("closed_rounds").select("round_no", F.lit(-NEVER)))
-    decisions = replay_attempts(
-        election.of(unseen, election.books), deletions, closed, earlier.where(is_accepted())
-    )
-    store.record("vote_ledger", decisions, BY_ROUND)
-
-    fated = with_fates(matched(store.open_decisions(), closings, BY_ROUND), deletions, closings)
-    books = store.listed(election.books)
-    store.close(closings.select("round_no"), fated.where(F.col("fate") == "archived"), books)
+    advance_ledgers(store, election, read_table(spark, source, "book_requests"), cascade)
     store.publish()
-    store.table("books").replace_if_changed(books)
+    store.table("books").replace_if_changed(store.listed(election.books))

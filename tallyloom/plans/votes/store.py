@@ -1,35 +1,58 @@
 """What the voting jobs keep in an output folder.
 
 Three ledgers only ever grow: ``vote_ledger`` has each attempt's one decision, ``deleted_books`` the deletions
-that were applied, and ``closed_rounds`` the voting rounds that were closed. ``vote_log`` and
-``vote_counters`` follow from them alone. So the jobs can be stopped, repeated and chained in any order: none
-of them revises a decision, brings back a book or opens a voting round again.
+that were applied, and ``closed_rounds`` the voting rounds that were closed. So the jobs can be stopped,
+repeated and chained in any order: none of them revises a decision, brings back a book or opens a voting round
+again.
+
+``vote_log``, ``vote_counters`` and the bitmaps ``judged_ids`` follow from the ledgers. Each write to them is
+labelled with the ``Position`` that it reflects, and the next applies just what the ledgers have gained since.
+A run thus writes what its new rows touch, and reads nothing of a voting round that was closed before it.
 """
 
 from datetime import UTC, datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.times import instant
-from tallyloom.operators.joins import matched, unmatched
+from tallyloom.operators.joins import MAX_INLINE_VALUES, matched, unmatched
 from tallyloom.operators.maintain import cascade_delete
 from tallyloom.operators.ranking import tally
+from tallyloom.operators.skew import broadcast_if_small
 from tallyloom.plans.votes.ballots import ACCEPTED, CANDIDATE, LOG_COLUMNS, VOTER, Election
 from tallyloom.session import save_step
 from tallyloom.sources.schemas import SCHEMAS
+from tallyloom.sources.seen_ids import SeenIds
 from tallyloom.sources.stored import StoredTable
 
 BY_ROUND = ["round_no"]
 LEDGERS = {
     "vote_ledger": f"{SCHEMAS['vote_attempts']}, outcome string, votes_left int",
     # A book is gone for the attempts from ``before_attempt`` on. Without ``cascade`` its votes stay.
-    "deleted_books": "book_id string, pos bigint, before_attempt bigint, cascade boolean",
+    "deleted_books": (
+        "book_id string, pos bigint, before_attempt bigint, cascade boolean, requested_at timestamp_ntz"
+    ),
     "closed_rounds": "round_no int",
     "added_books": "request_id bigint, book_id string, pos bigint",
 }
 
 
+class Position(NamedTuple):
+    """A moment in the life of a store: the number of the last write to each ledger."""
+
+    vote_ledger: int = 0
+    deleted_books: int = 0
+    closed_rounds: int = 0
+    added_books: int = 0
+
+    @property
+    def label(self) -> str:
+        """The label of a write that reflects this position."""
+        return ".".join(map(str, self))
+
+
 def is_accepted() -> Column:
     """Whether a decision made a vote."""
     return F.col("outcome") == ACCEPTED
@@ -54,55 +77,118 @@ def closing_summary(rounds: DataFrame, cleared: DataFrame, books: DataFrame) ->
     )
 
 
+def _summed(counters: DataFrame) -> DataFrame:
+    return counters.groupBy(*CANDIDATE).agg(F.sum("votes").alias("votes"))
+
+
+def _with_removals(kept: DataFrame, removed: DataFrame) -> DataFrame:
+    return kept.withColumn("gone", F.lit(False)).unionByName(removed.withColumn("gone", F.lit(True)))
+
+
 class VoteStore:
     """The voting tables of one output folder."""
 
     def __init__(self, spark: SparkSession, output: str):
         self.spark, self.output = spark, output
+        self._judged_ids = SeenIds(self.table("judged_ids"), "attempt_id")
+        self._closed_rounds: dict[int, list[int]] = {0: []}
 
     def table(self, name: str) -> StoredTable:
         """Any table of the folder."""
         return StoredTable(self.spark, self.output, name)
 
-    def ledger(self, name: str = "vote_ledger") -> DataFrame:
-        """One of the ``LEDGERS`` as it is now, which is empty before its first write."""
-        return self.table(name).read_or_empty(LEDGERS[name])
+    def position(self) -> Position:
+        """Where the ledgers stand now."""
+        return Position(*(self.table(name).last_write()[0] for name in Position._fields))
+
+    def reflected_by(self, name: str) -> Position | None:
+        """The position that a derived table reflects, or ``None`` if it must be built anew."""
+        _, label = self.table(name).last_write()
+        return Position(*map(int, label.split("."))) if label else None
+
+    def ledger(
+        self, name: str = "vote_ledger", since: Position | None = None, at: Position | None = None
+    ) -> DataFrame:
+        """One of the ``LEDGERS`` as it is now or ``at`` a position, or just its gain ``since`` another."""
+        bounds = {"after": since, "through": at}
+        given = {bound: getattr(position, name) for bound, position in bounds.items() if position}
+        return self.table(name).read_appends(LEDGERS[name], **given)
 
     def unseen(self, attempts: DataFrame) -> DataFrame:
         """The attempts that have no decision yet."""
-        return unmatched(attempts, self.ledger(), ["attempt_id"])
+        not_in_bitmaps = self.ledger(since=self.reflected_by("judged_ids"))
+        return unmatched(self._judged_ids.unseen(attempts), not_in_bitmaps, ["attempt_id"])
 
     def listed(self, books: DataFrame) -> DataFrame:
         """The books that have not been deleted."""
         return unmatched(books, self.ledger("deleted_books"), ["book_id"])
 
-    def open_decisions(self) -> DataFrame:
-        """The decisions in the voting rounds that have not been closed."""
-        return unmatched(self.ledger(), self.ledger("closed_rounds"), BY_ROUND)
+    def in_open_rounds(self, rows: DataFrame, at: Position | None = None) -> DataFrame:
+        """The rows in open voting rounds. Scans skip the others' folders, unless there are very many."""
+        at = at or self.position()
+        closed = self.ledger("closed_rounds", at=at).select("round_no")
+        if at.closed_rounds not in self._closed_rounds:
+            self._closed_rounds[at.closed_rounds] = [
+                number for (number,) in closed.take(MAX_INLINE_VALUES + 1)
+            ]
+        if len(named := self._closed_rounds[at.closed_rounds]) > MAX_INLINE_VALUES:
+            return unmatched(rows, closed, BY_ROUND)
+        return rows.where(F.isnull("round_no") | ~F.col("round_no").isin(named))
+
+    def latest_round(self) -> int | None:
+        """The highest voting round with a decision. No job closes that one."""
+        return self.in_open_rounds(self.ledger()).agg(F.max("round_no")).first()[0]
+
+    def _cascades(self, since: Position | None = None, at: Position | None = None) -> DataFrame:
+        """The books that were deleted together with their votes."""
+        return self.ledger("deleted_books", since, at).where("cascade").select("book_id")
 
-    def live_votes(self) -> DataFrame:
+    def _new_votes(self, since: Position | None, at: Position | None = None) -> DataFrame:
+        return self.ledger(since=since, at=at).where(is_accepted()).select(*LOG_COLUMNS)
+
+    def _surviving(self, rows: DataFrame, since: Position | None, at: Position | None = None) -> DataFrame:
+        return unmatched(self.in_open_rounds(rows, at), self._cascades(since, at), ["book_id"])
+
+    def live_votes_at(self, position: Position) -> DataFrame:
+        """The live votes as they stood at an earlier position, from the ledgers."""
+        return self._surviving(self._new_votes(None, position), None, position)
+
+    def unsettled_votes(self, voters: DataFrame | None = None) -> DataFrame:
+        """The votes in open voting rounds, of all or these ``voters``, that the log has or is yet to get.
+
+        Deletions that the log does not reflect yet have not been applied.
+        """
+        since = self.reflected_by("vote_log")
+        votes = self._new_votes(since)
+        votes = self.in_open_rounds(votes.unionByName(self.table("vote_log").read()) if since else votes)
+        if voters is None or not self.table("vote_ledger").exists():
+            return votes
+        return matched(votes, broadcast_if_small(voters.select(*VOTER).distinct()), VOTER)
+
+    def live_votes(self, voters: DataFrame | None = None) -> DataFrame:
         """The accepted votes that have been neither cleared by a closing nor deleted with their book."""
-        accepted = self.open_decisions().where(is_accepted()).select(*LOG_COLUMNS)
-        return unmatched(accepted, self.ledger("deleted_books").where("cascade"), ["book_id"])
+        deleted = self._cascades(since=self.reflected_by("vote_log"))
+        return unmatched(self.unsettled_votes(voters), deleted, ["book_id"])
 
-    def _decide_unseen(self, election: Election) -> DataFrame:
+    def _decide(self, election: Election, unseen: DataFrame) -> DataFrame:
         """Live votes use quota, and a closed voting round takes no more."""
-        used = tally(self.live_votes(), VOTER).withColumnRenamed("votes", "used")
-        pending = election.of(self.unseen(election.attempts), self.listed(election.books))
+        used = tally(self.live_votes(voters=unseen), VOTER).withColumnRenamed("votes", "used")
+        pending = election.of(unseen, self.listed(election.books))
         decisions = pending.decisions(used, closed_rounds=self.ledger("closed_rounds"))
         return decisions.withColumn("votes_left", F.when(is_accepted(), F.col("votes_left")))
 
     def judge(self, election: Election) -> None:
         """Enter a decision for each of the election's attempts that has none."""
-        if not (self.table("vote_ledger").exists() and self.unseen(election.attempts).isEmpty()):
-            self.table("vote_ledger").append(self._decide_unseen(election), BY_ROUND)
+        unseen = self.unseen(election.attempts)
+        if not (self.table("vote_ledger").exists() and unseen.isEmpty()):
+            self.table("vote_ledger").append(self._decide(election, unseen), BY_ROUND)
 
     def counted_votes(self, election: Election) -> DataFrame:
         """The votes of all voting rounds as they would stand after an intake, without storing anything."""
         if not self.table("vote_ledger").exists():
             return election.accepted_votes()
-        accepted = self.ledger().unionByName(self._decide_unseen(election)).where(is_accepted())
-        return unmatched(accepted, self.ledger("deleted_books").where("cascade"), ["book_id"])
+        decisions = self.ledger().unionByName(self._decide(election, self.unseen(election.attempts)))
+        return unmatched(decisions.where(is_accepted()), self._cascades(), ["book_id"])
 
     def record(self, name: str, rows: DataFrame, partition_by: list[str] | None = None) -> None:
         """Add rows, if there are any, to a ledger or the archive."""
@@ -118,13 +204,17 @@ class VoteStore:
         archive: bool = True,
         closed_at: datetime | None = None,
     ) -> None:
-        """Close voting rounds for good, after adding to ``vote_archive`` the ``cleared`` votes it lacks."""
+        """Close voting rounds for good, after adding to ``vote_archive`` the ``cleared`` votes it lacks.
+
+        A voting round that is closed already is left as it is.
+        """
+        rounds = self.in_open_rounds(rounds)
         if rounds.isEmpty():
             return
         cleared = save_step(matched(cleared, rounds, BY_ROUND))
         if archive:
             stamped = cleared.select(*LOG_COLUMNS, instant(closed_at or datetime.now(UTC)).alias("closed_at"))
-            archived = self.table("vote_archive").read_or_empty(stamped.schema)
+            archived = self.in_open_rounds(self.table("vote_archive").read_or_empty(stamped.schema))
             self.record("vote_archive", unmatched(stamped, archived, ["attempt_id"]), BY_ROUND)
         summary = closing_summary(rounds, cleared, books)
         self.record("closed_rounds", summary.withColumn("archived", F.col("archived") & archive))
@@ -136,15 +226,47 @@ class VoteStore:
             archive.replace(cascade_delete(books, "book_id", kept=archive.read())["kept"], BY_ROUND)
 
     def publish(self) -> None:
-        """Bring ``vote_log`` and ``vote_counters`` into line with the ledgers, unless they are already.
+        """Bring the derived tables up to the ledgers. Those that are there already are not touched."""
+        now = self.position()
+        upkeep = {
+            "judged_ids": self._note_ids, "vote_log": self._keep_log, "vote_counters": self._keep_counters
+        }
+        for name, advance in upkeep.items():
+            if (since := self.reflected_by(name)) != now:
+                advance(since, now)
+
+    def _note_ids(self, since: Position | None, now: Position) -> None:
+        if (since or Position()).vote_ledger != now.vote_ledger:
+            self._judged_ids.add(self.ledger(since=since), now.label)
+
+    def _keep_log(self, since: Position | None, now: Position) -> None:
+        """A closing leaves little of the log, so it starts a new snapshot. All else is written as changes."""
+        log = self.table("vote_log")
+        if not since or since.closed_rounds != now.closed_rounds:
+            log.replace(self.live_votes(), BY_ROUND, label=now.label)
+            return
+        removed = matched(log.read(), self._cascades(since), ["book_id"])
+        changes = _with_removals(self._surviving(self._new_votes(since), since), removed)
+        log.upsert(changes, ["round_no", "attempt_id"], now.label, "gone", BY_ROUND)
+
+    def _keep_counters(self, since: Position | None, now: Position) -> None:
+        """Add the new votes to their counters, and drop those of deleted books and closed voting rounds.
 
         A book that was added has a counter in the latest voting round even before its first vote.
         """
-        self.table("vote_log").replace_if_changed(self.live_votes(), BY_ROUND)
-        counted = tally(self.table("vote_log").read(), CANDIDATE)
-        if self.table("added_books").exists():
-            (latest,) = self.ledger().agg(F.max("round_no")).first()
-            added = self.listed(self.ledger("added_books"))
-            zeros = added.select(F.lit(latest).cast("int"), "book_id", F.lit(0))
-            counted = counted.union(zeros).groupBy(*CANDIDATE).agg(F.sum("votes").alias("votes"))
-        self.table("vote_counters").replace_if_changed(counted, BY_ROUND)
+        counters = self.table("vote_counters")
+        gains = save_step(tally(self._surviving(self._new_votes(since), since), CANDIDATE))
+        stored = self.in_open_rounds(counters.read()) if since else gains.limit(0)
+        removed = matched(stored.where("votes > 0"), self._cascades(since), ["book_id"])
+        if now.added_books:
+            zero = F.lit(self.latest_round()).cast("int"), "book_id", F.lit(0)
+            zeros = self.listed(self.ledger("added_books")).select(*zero).toDF(*gains.columns)
+            gains = gains.union(unmatched(zeros, stored, CANDIDATE, match_nulls=True))
+            removed = removed.union(unmatched(stored.where("votes = 0"), zeros, CANDIDATE, match_nulls=True))
+        if not since or since.closed_rounds != now.closed_rounds:
+            kept = unmatched(stored, removed, CANDIDATE, match_nulls=True)
+            counters.replace(_summed(gains.unionByName(kept)), BY_ROUND, label=now.label)
+            return
+        touched = counters.read(only=broadcast_if_small(gains.select(*CANDIDATE)))
+        changes = _with_removals(_summed(gains.unionByName(touched)), removed)
+        counters.upsert(changes, CANDIDATE, now.label, "gone", BY_ROUND)

@@ -8,7 +8,18 @@ import pytest
 
 from tallyloom.plans import catalog, votes
 from tallyloom.sources.stored import StoredTable
-from tests.helpers import START, at, books, files_under, members, records, rows, stored, write_tables
+from tests.helpers import (
+    START,
+    at,
+    books,
+    crashing_at,
+    files_under,
+    members,
+    records,
+    rows,
+    stored,
+    write_tables,
+)
 
 ATTEMPTS = [
     (1, 1, 1, "a"),
@@ -93,10 +104,9 @@ def test_results_job(spark, source, output):
     ]
 
 
-def test_closing_archives_each_vote_once(spark, source, output, monkeypatch):
+def test_closing_archives_each_vote_once(spark, source, output):
     hold_election(source)
-    with monkeypatch.context() as patch, pytest.raises(TypeError):
-        patch.setattr(StoredTable, "replace_if_changed", None)
+    with crashing_at("vote_log"), pytest.raises(OSError, match="made-up crash"):
         votes.run_vote_round_close(spark, source, output, closed_at=START)
     votes.run_vote_round_close(spark, source, output)
     archived = stored(spark, output, "vote_archive", "attempt_id closed_at")
