@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.operators.skew import broadcast_if_small
-from tallyloom.session import constant_table, materialize, scratch_folder
+from tallyloom.session import constant_table, materialize, save_step, scratch_folder, scratch_scope
 from tallyloom.sources import files
 from tallyloom.sources.schemas import SCHEMAS
+from tallyloom.sources.seen_ids import SeenIds
 from tallyloom.sources.stored import StoredTable
 from tallyloom.sources.tables import Folders, folder_list
 from tallyloom.tasks.copies import distinct_within_batches
@@ -33,6 +34,8 @@ class Pace(NamedTuple):
 
 
 CATCH_UP = Pace()
+# What a job does with a batch, given a label for its writes.
+Store = Callable[[DataFrame, str], None]
 
 
 def read_arrivals(spark: SparkSession, source: Folders, log: str, pace: Pace) -> DataFrame:
@@ -56,47 +59,47 @@ def first_deliveries(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     return stream.mapInArrow(distinct_within_batches, stream.schema).dropDuplicates(list(keys))
 
 
-def report_overtaken(batch: DataFrame, order: str, output: str, name: str, label: str) -> None:
-    """Enter in ``<name>_overtaken`` the new ids that are below one of an earlier batch, and log a warning.
+def list_overtaken(batch: DataFrame, order: str, highest: int | None, table: StoredTable, label: str) -> None:
+    """Enter in a table the new ids below the ``highest`` of earlier batches, and log a warning.
 
     Such rows are still judged, but after rows that follow them in the log, which can change the outcome.
     """
+    late = batch.select(F.col(order).alias("id"), F.lit(highest).cast("bigint").alias("judged_after"))
+    late = late.where("id < judged_after")
+    if highest is not None and (count := late.count()):
+        logger.warning("%s: %d rows arrived after the id %d had been judged", label, count, highest)
+        table.append(late, label=label)
+
+
+def report_overtaken(batch: DataFrame, order: str, output: str, name: str, label: str) -> None:
+    """Keep the highest id in ``<name>_mark``, and ``list_overtaken`` ids in ``<name>_overtaken``."""
     mark, overtaken = (
         StoredTable(batch.sparkSession, output, f"{name}_{end}") for end in ("mark", "overtaken")
     )
     if mark.has(label):
         return
-    ids = batch.select(F.col(order).alias("id"))
-    if mark.exists():
-        (highest,) = mark.read().first()
-        late = ids.withColumn("judged_after", F.lit(highest).cast("bigint")).where("id < judged_after")
-        if count := late.count():
-            logger.warning("%s: %d rows arrived after the id %d had been judged", label, count, highest)
-            overtaken.append(late, label=label)
-        ids = ids.union(mark.read())
-    mark.replace(ids.agg(F.max("id").alias("id")), label=label)
-
-
-def follow(
-    stream: DataFrame, store: Callable[[DataFrame, str], None], output: str, name: str, pace: Pace
-) -> None:
-    """Run a stream, calling ``store`` with each batch of new or changed rows and a label for its writes.
+    earlier = mark.read_or_empty("id bigint")
+    list_overtaken(batch, order, earlier.first().id if mark.exists() else None, overtaken, label)
+    mark.replace(earlier.union(batch.select(order)).agg(F.max("id").alias("id")), label=label)
 
-    After a stop Spark hands over the last batch again under the same label, and a stored table skips a
-    label that it already has. A batch is computed before ``store`` sees it, so that the stream's state is
-    updated exactly once however often, or whether, ``store`` reads it.
-    """
 
+def checkpoint_of(output: str, name: str) -> str:
+    """Where the stream of this name keeps its progress and its state."""
+    return f"{output}/_checkpoints/{name}"
+
+
+def _run(stream: DataFrame, store: Store, output: str, name: str, pace: Pace) -> None:
     def hand_over(batch: DataFrame, batch_id: int) -> None:
-        # A stateful stream's own session has adaptive execution, and with it skew joins, switched off.
+        # A stream's own session may have adaptive execution, and with it skew joins, switched off.
         # A union belongs to the session of its first part, so this brings the batch back to the caller's.
         no_rows = constant_table(stream.sparkSession, [], batch.schema)
-        store(no_rows.unionByName(materialize(batch)), f"{name}.{batch_id}")
+        with scratch_scope(stream.sparkSession):
+            store(no_rows.unionByName(batch), f"{name}.{batch_id}")
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     query = (
         stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{output}/_checkpoints/{name}")
+        .option("checkpointLocation", checkpoint_of(output, name))
         .foreachBatch(hand_over)
         .trigger(**trigger)
         .start()
@@ -107,6 +110,33 @@ def follow(
         query.stop()
 
 
+def follow(stream: DataFrame, store: Store, output: str, name: str, pace: Pace) -> None:
+    """Run a stream, calling ``store`` with each batch of new or changed rows and a label for its writes.
+
+    After a stop Spark hands over the last batch again under the same label, and a stored table skips a
+    label that it already has. A batch is computed before ``store`` sees it, so that the stream's state is
+    updated exactly once however often, or whether, ``store`` reads it.
+    """
+    _run(stream, lambda batch, label: store(save_step(batch), label), output, name, pace)
+
+
+def follow_new_ids(
+    stream: DataFrame, seen: SeenIds, store: Store, output: str, name: str, pace: Pace
+) -> None:
+    """Like ``follow`` for a stream without state, but ``store`` gets each row only when its id is new.
+
+    The ids are committed last, so a batch that is redone brings the same rows again.
+    """
+
+    def store_new(batch: DataFrame, label: str) -> None:
+        if not seen.table.has(label):
+            rows = save_step(seen.unseen(batch).distinct())
+            store(rows, label)
+            seen.add(rows, label)
+
+    _run(stream, store_new, output, name, pace)
+
+
 def state_for(
     batch: DataFrame, table: StoredTable, keys: Sequence[str], prune_by: str | None = None
 ) -> DataFrame | None:

@@ -1,21 +1,25 @@
 """Password-reset codes as their events arrive: throttling requests, and judging redemptions.
 
-The code that each account holds is kept in a table rather than in per-key stream state. A stateful
-function would get all of an account's batch in one task, and an account under attack is exactly the one
-whose batch is huge; ``replay_codes`` splits it.
+The code that an account holds is kept in Spark's state store, so a batch reads and writes only the accounts
+that it names. But a stateful function gets all of a key's batch in one task, and an account under attack is
+exactly the one whose batch is huge. So events are first dealt into lanes, where such an account stands out.
+Its events pass the state by and are judged in slices by ``replay_codes``, and its code moves for good to a
+small table of busy accounts.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
 
-from tallyloom.operators.replay import final_codes, replay_codes
+from tallyloom.operators.replay import CODE, EVENT, final_codes, replay_codes
 from tallyloom.plans.members.reset_codes import COOLDOWN, LIFECYCLE, CodePolicy
-from tallyloom.session import materialize
+from tallyloom.session import GROUP_ROWS, materialize, row_limit, shuffle_tasks
 from tallyloom.sources.stored import StoredTable
 from tallyloom.sources.tables import Folders
 from tallyloom.streaming.arrivals import (
     CATCH_UP,
     Pace,
+    checkpoint_of,
     final_table,
     first_deliveries,
     follow,
@@ -23,35 +27,93 @@ from tallyloom.streaming.arrivals import (
     report_overtaken,
     state_for,
 )
+from tallyloom.tasks.code_state import STATE, assign_lanes, judge_account
+from tallyloom.tasks.codes import HELD, REQUEST, CodeRules
 
 RESEND_DECISIONS = "request_id bigint, account string, accepted boolean, wait_seconds bigint"
 REDEMPTIONS = "request_id bigint, account string, outcome string, issued_by bigint, attempts_left int"
-
-
-def _enforce(
-    policy: CodePolicy, requests: DataFrame, output: str, log_name: str, state_name: str, pace: Pace
-) -> None:
-    """Judge arriving requests, appending the policy's report to one table and keeping codes in another."""
-    log = StoredTable(requests.sparkSession, output, log_name)
-    codes = StoredTable(requests.sparkSession, output, state_name)
-
-    def store(events: DataFrame, label: str) -> None:
-        report_overtaken(events, "event_id", output, log_name, label)
-        judged = materialize(replay_codes(events, policy.rules, state_for(events, codes, ["account"])))
+EVENTS = "account string, event_id bigint, kind int, at bigint, failures int"
+# A lane is counted in so many shares of the accounts, each of which a task holds in memory.
+SHARES_PER_LANE = 8
+# However many lanes there are, so many events in one of them do not make an account busy.
+FEW_EVENTS = 8
+
+
+def judge_by_state(events: DataFrame, rules: CodeRules) -> DataFrame:
+    """A stream of distinct events with their verdicts. Those of busy accounts have no ``outcome`` yet.
+
+    An account that is busy in no lane has at most about ``GROUP_ROWS`` events in the batch.
+    """
+    lanes = shuffle_tasks(events)
+    limit = max(row_limit(events, GROUP_ROWS) // lanes, FEW_EVENTS)
+    dealt = {
+        "lane": 1 + F.pmod(F.xxhash64("event_id"), F.lit(lanes)),
+        "share": F.pmod(F.xxhash64("account"), F.lit(SHARES_PER_LANE)),
+    }
+    return (
+        events.withColumns(dealt)
+        .groupBy(*dealt)
+        .applyInArrow(lambda some: assign_lanes(some, limit), f"{EVENTS}, lane bigint, is_busy boolean")
+        .groupBy("account", "lane")
+        .applyInPandasWithState(
+            lambda key, parts, state: judge_account(key, parts, state, rules),
+            f"{EVENTS}, issued_by bigint, outcome string, wait_seconds bigint, attempts_left int",
+            STATE,
+            "update",
+            GroupStateTimeout.NoTimeout,
+        )
+    )
+
+
+def _busy_codes(spark: SparkSession, output: str, log_name: str) -> StoredTable:
+    return StoredTable(spark, output, f"{log_name}_busy_codes")
+
+
+def _replay_busy(unjudged: DataFrame, rules: CodeRules, codes: StoredTable) -> DataFrame:
+    """Judge the events of busy accounts, from the codes in the table and those just handed over."""
+    events = unjudged.where(F.col("kind") != HELD).select("account", *EVENT)
+    code = F.struct("event_id", "at", "failures").cast(CODE)
+    held = unjudged.where(F.col("kind") == HELD).select("account", code.alias("code"))
+    stored = state_for(events, codes, ["account"])
+    return materialize(replay_codes(events, rules, held if stored is None else held.unionByName(stored)))
+
+
+def _enforce(policy: CodePolicy, requests: DataFrame, output: str, log_name: str, pace: Pace) -> None:
+    """Judge arriving requests, and append the policy's report to a table."""
+    spark = requests.sparkSession
+    log, codes = StoredTable(spark, output, log_name), _busy_codes(spark, output, log_name)
+
+    def store(batch: DataFrame, label: str) -> None:
+        report_overtaken(batch.where(F.col("kind") != HELD), "event_id", output, log_name, label)
+        judged = batch.where(F.isnotnull("outcome")).withColumn("is_request", F.col("kind") == REQUEST)
+        if (unjudged := batch.where(F.isnull("outcome"))).isEmpty():
+            log.append(policy.report(judged), label=label)
+            return
+        replayed = _replay_busy(unjudged, policy.rules, codes)
         # The log is committed before the codes, so a batch that is redone starts from the same codes.
-        log.append(policy.report(judged), label=label)
-        changes = final_codes(judged).withColumn("cleared", F.isnull("code"))
+        log.append(policy.report(judged).union(policy.report(replayed)), label=label)
+        changes = final_codes(replayed).withColumn("cleared", F.isnull("code"))
         codes.upsert(changes, ["account"], label, deleted="cleared")
 
-    follow(first_deliveries(policy.events(requests), ["event_id"]), store, output, log_name, pace)
+    events = first_deliveries(policy.events(requests), ["event_id"])
+    follow(judge_by_state(events, policy.rules), store, output, log_name, pace)
+
+
+def held_codes(spark: SparkSession, output: str, log_name: str) -> DataFrame:
+    """Each ``account`` that holds a ``code`` after the last batch of the stream that writes this log."""
+    state = spark.read.format("statestore").load(checkpoint_of(output, log_name))
+    code = F.col("value.groupState").dropFields("is_handed_over")
+    kept = state.where("NOT value.groupState.is_handed_over").select("key.account", code.alias("code"))
+    return kept.unionByName(_busy_codes(spark, output, log_name).read_or_empty(kept.schema))
 
 
 def run_stream_resend_cooldown(
     spark: SparkSession, source: Folders, output: str, pace: Pace = CATCH_UP
 ) -> None:
-    """Append each decision to ``resend_decisions``, and keep each account's last code in ``cooldowns``."""
-    requests = read_arrivals(spark, source, "member_requests", pace)
-    _enforce(COOLDOWN, requests, output, "resend_decisions", "cooldowns", pace)
+    """Append each decision to ``resend_decisions``. ``held_codes`` tells each account's last code."""
+    _enforce(
+        COOLDOWN, read_arrivals(spark, source, "member_requests", pace), output, "resend_decisions", pace
+    )
 
 
 def stream_resend_cooldown(spark: SparkSession, source: Folders) -> DataFrame:
@@ -62,9 +124,8 @@ def stream_resend_cooldown(spark: SparkSession, source: Folders) -> DataFrame:
 def run_stream_code_lifecycle(
     spark: SparkSession, source: Folders, output: str, pace: Pace = CATCH_UP
 ) -> None:
-    """Append each outcome to ``redemptions``, and keep the codes and their failures in ``live_codes``."""
-    requests = read_arrivals(spark, source, "member_requests", pace)
-    _enforce(LIFECYCLE, requests, output, "redemptions", "live_codes", pace)
+    """Append each outcome to ``redemptions``. ``held_codes`` tells the live codes and their failures."""
+    _enforce(LIFECYCLE, read_arrivals(spark, source, "member_requests", pace), output, "redemptions", pace)
 
 
 def stream_code_lifecycle(spark: SparkSession, source: Folders) -> DataFrame:

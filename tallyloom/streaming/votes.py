@@ -1,7 +1,8 @@
 """Vote attempts as they arrive: running counts, quota decisions and hourly traffic.
 
-A copy of an attempt may come at any time, so the streams remember every id and set no watermark. The
-catalog and the members are joined batch by batch, where Spark can split a hot key.
+A copy of an attempt may come at any time, so the streams remember every id and set no watermark. The tally
+and the quota keep the ids as bitmaps. The catalog and the members are joined batch by batch, where Spark can
+split a hot key.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,8 @@ from tallyloom.functions.times import hour_start
 from tallyloom.operators.columns import stack
 from tallyloom.operators.joins import matched, referential_check
 from tallyloom.plans.votes.ballots import ACCEPTED, CANDIDATE, QUOTA, UNAUTHORIZED, VOTER, Election
-from tallyloom.session import materialize
+from tallyloom.session import save_step
+from tallyloom.sources.seen_ids import SeenIds
 from tallyloom.sources.stored import StoredTable
 from tallyloom.sources.tables import Folders, read_table
 from tallyloom.streaming.arrivals import (
@@ -20,8 +22,9 @@ from tallyloom.streaming.arrivals import (
     final_table,
     first_deliveries,
     follow,
+    follow_new_ids,
+    list_overtaken,
     read_arrivals,
-    report_overtaken,
     state_for,
 )
 
@@ -33,17 +36,20 @@ HOURS = "hour_start timestamp_ntz, attempts bigint, anonymous bigint, unknown_bo
 def run_stream_vote_tally(spark: SparkSession, source: Folders, output: str, pace: Pace = CATCH_UP) -> None:
     """Keep the counter table ``live_tally`` up to date."""
     table = StoredTable(spark, output, "live_tally")
-    attempts = read_arrivals(spark, source, "vote_attempts", pace).drop("member_id")
-    counts = (
-        first_deliveries(attempts.where(F.isnotnull("book_id")), ["attempt_id"])
-        .groupBy(*CANDIDATE)
-        .agg(F.count("*").alias("votes"), F.max("voted_at").alias("last_vote_at"))
-    )
+    seen = SeenIds(StoredTable(spark, output, "live_tally_ids"), "attempt_id")
+
+    def summed(counts: DataFrame) -> DataFrame:
+        return counts.groupBy(*CANDIDATE).agg(F.sum("votes"), F.max("last_vote_at")).toDF(*counts.columns)
 
-    def store(changed: DataFrame, label: str) -> None:
-        table.upsert(matched(changed, read_table(spark, source, "books"), ["book_id"]), CANDIDATE, label)
+    def store(attempts: DataFrame, label: str) -> None:
+        single = attempts.selectExpr(*CANDIDATE, "1L AS votes", "voted_at AS last_vote_at")
+        counts = matched(summed(single), read_table(spark, source, "books"), ["book_id"])
+        if (earlier := state_for(attempts, table, CANDIDATE, prune_by="round_no")) is not None:
+            counts = summed(counts.unionByName(earlier))
+        table.upsert(counts, CANDIDATE, label, partition_by=["round_no"])
 
-    follow(counts, store, output, "vote_tally", pace)
+    arrivals = read_arrivals(spark, source, "vote_attempts", pace).drop("member_id")
+    follow_new_ids(arrivals, seen, store, output, "vote_tally", pace)
 
 
 def stream_vote_tally(spark: SparkSession, source: Folders) -> DataFrame:
@@ -61,13 +67,15 @@ def run_stream_vote_quota(
     same counts.
     """
     log, used = StoredTable(spark, output, "vote_decisions"), StoredTable(spark, output, "quota_used")
+    seen = SeenIds(StoredTable(spark, output, "vote_decisions_ids"), "attempt_id")
+    overtaken = StoredTable(spark, output, "vote_decisions_overtaken")
 
     def store(attempts: DataFrame, label: str) -> None:
-        report_overtaken(attempts, "attempt_id", output, "vote_decisions", label)
+        list_overtaken(attempts, "attempt_id", seen.highest(), overtaken, label)
         members, books = read_table(spark, source, "members"), read_table(spark, source, "books")
         election = Election(attempts, members, books, quota)
         used_so_far = state_for(attempts, used, VOTER, prune_by="round_no")
-        decisions = materialize(election.decisions(used_so_far, drop_copies=False).drop("book_id"))
+        decisions = save_step(election.decisions(used_so_far, drop_copies=False).drop("book_id"))
         if_member = F.when(F.col("outcome") != UNAUTHORIZED, F.col("votes_left"))
         log.append(decisions.withColumn("votes_left", if_member), label=label)
         voters = decisions.where(F.col("outcome") == ACCEPTED).groupBy(*VOTER)
@@ -75,7 +83,7 @@ def run_stream_vote_quota(
         used.upsert(counts, VOTER, label, partition_by=["round_no"])
 
     arrivals = read_arrivals(spark, source, "vote_attempts", pace).drop("voted_at")
-    follow(first_deliveries(arrivals, ["attempt_id"]), store, output, "vote_quota", pace)
+    follow_new_ids(arrivals, seen, store, output, "vote_quota", pace)
 
 
 def stream_vote_quota(spark: SparkSession, source: Folders) -> DataFrame:

@@ -33,8 +33,8 @@ STREAMS = {
     "stream_vote_tally": ("vote_attempts", "live_tally", "live_tally"),
     "stream_vote_quota": ("vote_attempts", "vote_decisions", "quota_used"),
     "stream_hourly_votes": ("vote_attempts", "hourly_votes", "hourly_votes"),
-    "stream_resend_cooldown": ("member_requests", "resend_decisions", "cooldowns"),
-    "stream_code_lifecycle": ("member_requests", "redemptions", "live_codes"),
+    "stream_resend_cooldown": ("member_requests", "resend_decisions", "resend_decisions"),
+    "stream_code_lifecycle": ("member_requests", "redemptions", "redemptions"),
     "stream_funnel_progress": ("site_events", "funnel_positions", "funnel_positions"),
     "stream_catalog_changes": ("book_requests", "live_books", "live_books"),
 }
