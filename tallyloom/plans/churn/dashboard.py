@@ -107,8 +107,8 @@ def churn_dashboard_document(spark: SparkSession, source: Folders) -> DataFrame:
 
 
 def run_churn_dashboard_build(spark: SparkSession, source: Folders, output: str) -> dict:
-    """Turn the export, as Parquet or headered CSV, into the UTF-8 JSON document ``churn_dashboard``."""
+    """Turn the export, as Parquet or headered CSV, into ``dashboard.json`` in ``churn_dashboard``."""
     dashboard = StoredTable(spark, output, "churn_dashboard")
     lines = bundle_lines(*dashboard_panels(read_table(spark, source, "subscribers")))
-    dashboard.replace(lines, file_format="text")
+    dashboard.replace_with_file(lines, "dashboard.json")
     return {"folder": dashboard.folders()[0]}

@@ -45,4 +45,4 @@ def book_file_scan(spark: SparkSession, source: Folders) -> DataFrame:
 
     The files are those in the folder ``book_list``, or else the saved files of that kind.
     """
-    return scan_book_lists(read_saved_files(spark, source, "book_list"))
+    return scan_book_lists(read_saved_files(spark, source, "book_list", in_pieces=True))

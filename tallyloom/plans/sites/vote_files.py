@@ -36,7 +36,7 @@ def flatten_user_votes(files: DataFrame) -> DataFrame:
 
 def user_votes_flatten(spark: SparkSession, source: Folders) -> DataFrame:
     """The votes in files keyed by user, one per row; a missing time becomes that of the file's saving."""
-    return flatten_user_votes(read_saved_files(spark, source, "user_votes")).drop("site_id")
+    return flatten_user_votes(read_saved_files(spark, source, "user_votes", in_pieces=True)).drop("site_id")
 
 
 def count_orphans(vote_files: DataFrame, book_lists: DataFrame, clamp: bool = True) -> DataFrame:
@@ -97,11 +97,11 @@ def archived_votes(archives: DataFrame) -> DataFrame:
 
 def vote_history_load(spark: SparkSession, source: Folders) -> DataFrame:
     """Every record in the archives of past voting rounds as a flat row; mistyped values become null."""
-    return archived_votes(parse_archives(read_saved_files(spark, source, "vote_history")))
+    return archived_votes(parse_archives(read_saved_files(spark, source, "vote_history", in_pieces=True)))
 
 
 def run_vote_history_load(spark: SparkSession, source: Folders, output: str) -> None:
     """Store the records as ``history_records``, and list in ``unreadable_archives`` what gave none."""
-    archives = materialize(parse_archives(read_saved_files(spark, source, "vote_history")))
+    archives = materialize(parse_archives(read_saved_files(spark, source, "vote_history", in_pieces=True)))
     unreadable = archives.where(F.isnotnull("problem")).select("file_id", "archive_no", "problem")
     publish(output, history_records=archived_votes(archives), unreadable_archives=unreadable)

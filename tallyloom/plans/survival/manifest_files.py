@@ -18,7 +18,7 @@ _PARSERS = {"long": parse_integer, "integer": parse_integer, "double": parse_num
 def typed_records(files: DataFrame) -> DataFrame:
     """Each record's raw ``fields``, its values by position, and its ``problem`` if it has one."""
     schema = StructType.fromDDL(SCHEMAS["passengers"])
-    records = csv_records(files.select("file_id", "payload"), "payload")
+    records = csv_records(files.drop("site_id", "saved_at", "save_no"), "payload")
     records = records.withColumn("_cells", F.when(F.size("fields") == len(schema), F.col("fields")))
 
     values, rejected = {}, []
@@ -36,7 +36,7 @@ def passenger_csv_load(spark: SparkSession, source: Folders) -> DataFrame:
 
     With ``field_count`` all twelve values are null; with ``bad_number`` only the unreadable ones are.
     """
-    return typed_records(read_saved_files(spark, source, "passenger_csv")).drop("fields")
+    return typed_records(read_saved_files(spark, source, "passenger_csv", in_pieces=True)).drop("fields")
 
 
 def run_passenger_csv_load(spark: SparkSession, source: Folders, output: str) -> None:
@@ -44,7 +44,7 @@ def run_passenger_csv_load(spark: SparkSession, source: Folders, output: str) ->
 
     The files are those in the folder ``passenger_csv``, or else the saved files of that kind.
     """
-    records = materialize(typed_records(read_saved_files(spark, source, "passenger_csv")))
+    records = materialize(typed_records(read_saved_files(spark, source, "passenger_csv", in_pieces=True)))
     is_good = F.isnull("problem")
     publish(
         output,

@@ -1,43 +1,112 @@
-"""CSV, as headered files and as text held in a column."""
+"""CSV, as headered files and as text held in a column.
+
+A line break inside quotes does not end a record, and a task that starts in the middle of a file cannot tell
+which kind it sees. Such files, and very long texts, are therefore read in pieces, with a prefix scan of the
+quotes.
+"""
 
 import re
-from collections.abc import Collection, Mapping, Sequence
-from functools import reduce
+from collections.abc import Collection, Mapping
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyloom.functions.text import all_groups, non_empty, strip
+from tallyloom.operators.columns import compute_once
 from tallyloom.operators.ordering import running_total
-
-# A record runs to the next line end outside quotes, and a field to the next comma outside quotes.
-_RECORD = r'((?:[^"\r\n]++|"[^"]*+"?|\r(?!\n))++)'
+from tallyloom.session import save_step
+from tallyloom.sources.pieces import PIECE, earlier_pieces, file_pieces, split_off_long, whole_runs
+
+# A quote opens only at the start of a field, and lasts until the next that is not doubled.
+_QUOTED = r'"(?:[^"]++|"")*+'
+_STRAY_QUOTE = r'(?<=[^,\r\n])"'
+_ENDS_UNQUOTED = rf'\A(?:[^"]++|{_STRAY_QUOTE}|{_QUOTED}")*+\z'
+# A record runs to the next line end outside quotes. In files a lone carriage return is one too.
+_FILE_RECORD = rf'((?:[^"\r\n]++|{_STRAY_QUOTE}|{_QUOTED}"?)++)'
+_RECORD = rf'((?:[^"\r\n]++|{_STRAY_QUOTE}|{_QUOTED}"?|\r(?!\n))++)'
+_UP_TO_LINE_END = rf'\A(?:[^"\n]++|{_STRAY_QUOTE}|{_QUOTED}")*+\n'
 _FIELD = r'((?:"[^"]*+"|[^,])*+),'
-# With more unsplittable files than this there are tasks enough, and every file is read by one.
+# With more files than this to be read in pieces, all files are.
 MAX_NAMED_FILES = 10_000
+POSITION = ("_file", "_split", "_place")
 
 
 def _plain(header: str) -> str:
     return re.sub(r"[\W_]", "", header).lower()
 
 
-def _files_with_quoted_line_breaks(spark: SparkSession, path: str) -> DataFrame:
-    """The files in which a line ends inside quotes. Only the others can be split among tasks."""
-    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
-    return spark.read.text(path).where(quotes % 2 == 1).select("_metadata.file_path").distinct()
+def _record_runs(pieces: DataFrame, text: str) -> DataFrame:
+    """The pieces cut again, each after its first line end outside quotes.
 
-
-def _scans(spark: SparkSession, path: str, infer_types: bool) -> list[DataFrame]:
-    """One scan or two, which together read every file once, and split all the files that can be split."""
-    reader = spark.read.options(header=True, escape='"', enforceSchema=False)
-    unsplittable = [name for (name,) in _files_with_quoted_line_breaks(spark, path).take(MAX_NAMED_FILES + 1)]
-    scan = reader.csv(path, inferSchema=infer_types, multiLine=bool(unsplittable))
-    if not 0 < len(unsplittable) <= MAX_NAMED_FILES:
-        return [scan]
-    is_unsplittable = F.col("_metadata.file_path").isin(unsplittable)
-    by_lines = reader.csv(path, scan.schema, multiLine=False)
-    return [scan.where(is_unsplittable), by_lines.where(~is_unsplittable)]
+    A piece with an odd number of quotes ``flips`` the state, and others keep it. Only one with stray quotes
+    can end alike however it began, and so ``settles`` the state anew.
+    """
+    reopened = F.concat(F.lit('"'), text)
+    ends = (~own.rlike(_ENDS_UNQUOTED) for own in (F.col(text), reopened))
+    summaries = pieces.select(*PIECE, *ends).toDF(*PIECE, "opens", "stays_open")
+    flips = F.zeroifnull(F.sum(F.expr("int(opens AND NOT stays_open)")).over(earlier_pieces()))
+    settles = F.when(F.col("opens") == F.col("stays_open"), F.col("opens").cast("int") + F.col("flips"))
+    quotes = (F.zeroifnull(F.last(settles, ignorenulls=True).over(earlier_pieces())) + F.col("flips")) % 2
+    states = save_step(summaries.withColumn("flips", flips).select(*PIECE, quotes.cast("int").alias("_open")))
+    head = F.regexp_extract(F.concat(F.repeat(F.lit('"'), "_open"), text), _UP_TO_LINE_END, 0)
+    cut = F.octet_length(non_empty(head)) - F.col("_open")
+    return whole_runs(pieces, text, pieces.join(states, PIECE).select(*PIECE, cut.alias("_cut")))
+
+
+def _numbered_records(pieces: DataFrame, text: str, record: str) -> DataFrame:
+    """Replace the pieces' text with a row for each ``_record``, and its ``record_no`` from 0."""
+    runs = save_step(_record_runs(pieces, text).withColumn(text, all_groups(text, record)).drop("_is_last"))
+    sizes = runs.select(*PIECE, F.size(text).alias("size"))
+    before = sizes.select(*PIECE, F.zeroifnull(F.sum("size").over(earlier_pieces())).alias("_before"))
+    records = runs.join(save_step(before), PIECE).select(
+        "*", F.posexplode(text).alias("record_no", "_record")
+    )
+    return records.withColumn("record_no", F.expr("record_no + _before")).drop(text, "_before")
+
+
+def _scan_in_pieces(lines: DataFrame, names: list[str]) -> DataFrame:
+    """The ``POSITION`` and ``_record`` of each row of a text scan, whose headers must have these names."""
+    pieces = save_step(
+        file_pieces(lines, "\n").withColumn("text", F.make_valid_utf8(F.col("text").cast("string")))
+    )
+    paths = lines.where("_metadata.file_block_start = 0").select(F.col("_metadata.file_path").alias("_file"))
+    paths = save_step(paths.distinct().withColumn("_document", F.xxhash64("_file")))
+    records = _numbered_records(pieces, "text", _FILE_RECORD).join(paths, "_document")
+    # Spark adds the column's number to a name that is empty or repeated.
+    fits = F.zip_with(
+        _fields("_record"), F.lit(names), lambda own, name: F.lower(name).startswith(F.lower(own))
+    )
+    is_other = (F.size(_fields("_record")) != len(names)) | F.array_contains(fits, False)
+    if other := records.where("record_no = 0").where(is_other).select("_file").first():
+        raise ValueError(f"{other[0]} does not have the header {', '.join(names)}")
+    return records.where("record_no > 0").selectExpr(
+        "_file", "_piece AS _split", "record_no AS _place", "_record"
+    )
+
+
+def _scan(spark: SparkSession, path: str, infer_types: bool) -> DataFrame:
+    """Every file's rows with their ``POSITION``. Files with a quoted line break are read in pieces."""
+    reader, file = spark.read.options(header=True, escape='"', enforceSchema=False), F.col(
+        "_metadata.file_path"
+    )
+    tangled = spark.read.text(path).where(~F.col("value").rlike(_ENDS_UNQUOTED)).select(file).distinct()
+    named = [name for (name,) in tangled.take(MAX_NAMED_FILES + 1)]
+    is_tangled = file.isin(named) if len(named) <= MAX_NAMED_FILES else F.lit(True)
+    position = dict(
+        zip(POSITION, [file, F.col("_metadata.file_block_start"), F.monotonically_increasing_id()])
+    )
+    if not named:
+        return reader.csv(path, inferSchema=infer_types).withColumns(position)
+    schema, lines = reader.csv(path, multiLine=True).schema, spark.read.text(path, lineSep="\n")
+    records = _scan_in_pieces(lines if infer_types else lines.where(is_tangled), schema.names)
+    if infer_types:
+        texts = records.select("_record").rdd.map(itemgetter(0))
+        return spark.read.csv(texts, escape='"', inferSchema=True).toDF(*schema.names)
+    cells = compute_once(records, "cells", F.from_csv("_record", schema.toDDL(), {"escape": '"'}))
+    by_lines = reader.csv(path, schema, multiLine=False).where(~is_tangled).withColumns(position)
+    return by_lines.union(cells.select("cells.*", *POSITION))
 
 
 def csv_scan(
@@ -55,13 +124,13 @@ def csv_scan(
     it is ``optional`` or is ``line_number``, which then numbers the rows by file name and place in the
     file. Empty cells are null, and a cell that does not fit its type is an error.
     """
-    scans = _scans(spark, path, infer_types=schema is None)
-    raw = reduce(DataFrame.union, scans)
+    raw = _scan(spark, path, infer_types=schema is None)
     if schema is None:
-        return raw
-    found = {_plain(header): header for header in raw.columns}
+        return raw.drop(*POSITION)
+    found = {_plain(header): header for header in raw.drop(*POSITION).columns}
     if line_number and _plain(line_number) not in found:
-        raw, found[_plain(line_number)] = _number_lines(scans, line_number), line_number
+        raw = running_total(raw, line_number, order="_place", blocks=[F.col("_file"), F.col("_split")])
+        found[_plain(line_number)] = line_number
     columns = []
     for field in StructType.fromDDL(schema):
         header = found.get(_plain(field.name)) or found.get(_plain((headers or {}).get(field.name, "")))
@@ -73,29 +142,25 @@ def csv_scan(
     return raw.select(*columns)
 
 
-def _number_lines(scans: Sequence[DataFrame], name: str) -> DataFrame:
-    """Number rows by file, then split of the file, then place in the split, which one task reads in order."""
-    position = {
-        "_file": F.col("_metadata.file_path"),
-        "_split": F.col("_metadata.file_block_start"),
-        "_place": F.monotonically_increasing_id(),
-    }
-    placed = reduce(DataFrame.union, (scan.withColumns(position) for scan in scans))
-    return running_total(placed, name, order="_place", blocks=[F.col("_file"), F.col("_split")])
-
-
 def _unquote(field: Column) -> Column:
     inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(~field.isin("", '""'), F.when(field.startswith('"'), inner).otherwise(field))
 
 
+def _fields(record: str) -> Column:
+    return F.transform(all_groups(F.concat(record, F.lit(",")), _FIELD), _unquote)
+
+
 def csv_records(df: DataFrame, text: str) -> DataFrame:
     """Replace a column of CSV text with a row for each record after the header.
 
     Adds ``record_no``, from 1, and ``fields``, in which empty fields are null. Quoted fields may hold
-    commas, line breaks and doubled quotes. Empty lines are skipped.
+    commas, line breaks and doubled quotes. Empty lines are skipped. A very long text is parsed by many tasks.
     """
-    others = [name for name in df.columns if name != text]
-    records = df.select(*others, F.posexplode(all_groups(text, _RECORD)).alias("record_no", "_record"))
-    fields = F.transform(all_groups(F.concat("_record", F.lit(",")), _FIELD), _unquote)
-    return records.where(F.col("record_no") > 0).select(*others, "record_no", fields.alias("fields"))
+    whole, pieces = split_off_long(df, text, "\n")
+    others = whole.drop(text).columns
+    records = whole.select(*others, F.posexplode(all_groups(text, _RECORD)).alias("record_no", "_record"))
+    if pieces is not None:
+        numbered = _numbered_records(pieces, text, _RECORD).withColumn("record_no", F.expr("int(record_no)"))
+        records = records.unionByName(numbered.drop(*PIECE))
+    return records.where("record_no > 0").select(*others, "record_no", _fields("_record").alias("fields"))

@@ -4,6 +4,7 @@ The functions that read take the text from the column ``payload``, and a schema
 ``tallyloom.functions.json_values``.
 """
 
+import json
 from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
@@ -16,8 +17,10 @@ from tallyloom.functions import ColumnOrName, as_column
 from tallyloom.functions.categories import first_failure
 from tallyloom.functions.json_values import as_number, try_parse
 from tallyloom.operators.columns import compute_once, explode_numbered
-from tallyloom.operators.ordering import gather
-from tallyloom.session import constant_table
+from tallyloom.operators.ordering import collect_in_order, gather, latest_n
+from tallyloom.session import constant_table, materialize, save_step
+from tallyloom.sources.json_runs import json_runs
+from tallyloom.sources.pieces import PIECE, earlier_pieces, split_off_long
 from tallyloom.tasks.strict_json import read_texts
 
 
@@ -44,13 +47,32 @@ def parse_documents(df: DataFrame, schema: str, text: ColumnOrName = "payload")
     return parsed.withColumns({"is_json": is_read, "document": F.get("document", 0)})
 
 
+def _parse_runs(pieces: DataFrame, schema: str) -> DataFrame:
+    """Like ``parse_documents``, but a row for each run, with the count of elements ``_before`` it.
+
+    A document that is not JSON of the declared shape has just one row.
+    """
+    runs = materialize(parse_documents(json_runs(pieces), schema).drop("payload"))
+    sizes = runs.select(*PIECE, "is_json", F.size("document").alias("size"))
+    before = F.zeroifnull(F.sum("size").over(earlier_pieces())).cast("int").alias("_before")
+    is_json = F.every("is_json").over(Window.partitionBy("_document")).alias("is_json")
+    placed = runs.drop("is_json").join(save_step(sizes.select(*PIECE, before, is_json)), PIECE)
+    usable = placed.withColumn("document", F.when(F.col("is_json"), F.col("document")))
+    return usable.where(F.isnotnull("document") | (F.col("_piece") < 0))
+
+
 def json_array_scan(df: DataFrame, entry_schema: str, keep_problems: bool = False) -> DataFrame:
     """One row for each element of each payload's array: the ``entry`` and its ``entry_no``, from 1.
 
     A null payload is the empty array. With ``keep_problems``, any other payload that is no array gives
-    one row with ``entry_no`` 0 and ``problem`` set to ``malformed`` or ``not_array``.
+    one row with ``entry_no`` 0 and ``problem`` set to ``malformed`` or ``not_array``. A very long array is
+    parsed by many tasks, with the same result.
     """
-    arrays = parse_documents(df.where(F.isnotnull("payload")), f"array<{entry_schema}>")
+    whole, pieces = split_off_long(df.where(F.isnotnull("payload")), "payload", ",")
+    schema = f"array<{entry_schema}>"
+    arrays = parse_documents(whole, schema).drop("payload").withColumn("_before", F.lit(0))
+    if pieces is not None:
+        arrays = arrays.unionByName(_parse_runs(pieces, schema).drop(*PIECE))
     if keep_problems:
         problem = first_failure({"malformed": F.col("is_json"), "not_array": F.isnotnull("document")})
         entries_or_blank = F.coalesce("document", F.array(F.lit(None)))
@@ -58,21 +80,24 @@ def json_array_scan(df: DataFrame, entry_schema: str, keep_problems: bool = Fals
         rows = rows.withColumn("entry_no", F.when(F.isnull("problem"), F.col("entry_no")).otherwise(0))
     else:
         rows = explode_numbered(arrays, "document", "entry_no", "entry")
-    return rows.drop("payload", "is_json", "document")
+    return rows.withColumn("entry_no", F.expr("entry_no + _before")).drop("is_json", "document", "_before")
 
 
 def keyed_json_flatten(df: DataFrame, array: str, entry_schema: str, required: str) -> DataFrame:
     """Flatten payloads shaped like ``{key: {array: [entry, ...]}}`` into one row per entry.
 
     Only entries that have the member ``required`` are kept. Adds ``key``, ``entry``, ``entry_no`` (from 1,
-    among those kept) and ``total``, the number kept for the key.
+    among those kept) and ``total``, the number kept for the key. A very long object is parsed by many tasks.
     """
-    records = (
-        parse_documents(df, f"map<string, struct<{array}: array<{entry_schema}>>>")
-        .select(*df.drop("payload").columns, F.explode("document").alias("key", "_record"))
-        .withColumn("_kept", F.filter(f"_record.{array}", lambda entry: F.isnotnull(entry[required])))
-        .withColumn("total", F.size("_kept"))
-    )
+    whole, pieces = split_off_long(df, "payload", ",")
+    schema = f"map<string, struct<{array}: array<{entry_schema}>>>"
+    columns = *whole.drop("payload").columns, F.explode("document").alias("key", "_record")
+    records = parse_documents(whole, schema).select(*columns)
+    if pieces is not None:
+        in_runs = _parse_runs(pieces, schema).select(*PIECE, *columns)
+        records = records.union(latest_n(in_runs, ["key", "_document"], ["_piece"]).drop(*PIECE))
+    kept = F.filter(f"_record.{array}", lambda entry: F.isnotnull(entry[required]))
+    records = records.withColumn("_kept", kept).withColumn("total", F.size("_kept"))
     return explode_numbered(records, "_kept", "entry_no", "entry").drop("_record", "_kept")
 
 
@@ -105,22 +130,12 @@ def _as_json(value: Column) -> Column:
     return F.to_json(value, {"ignoreNullFields": "false"})
 
 
-def metrics_bundle(overview: DataFrame, sections: Mapping[str, DataFrame]) -> DataFrame:
-    """One JSON ``document`` with the single row of ``overview`` and an array of each section's sorted rows.
+def _sorted_lines(overview: DataFrame, sections: Mapping[str, DataFrame]) -> DataFrame:
+    """A ``line`` for each row and for the text between sections, sorted in ranges and given a ``place``.
 
-    The document is one value. Where it could outgrow a task's memory, write its ``bundle_lines`` instead.
+    Lines of the same ``part`` still need commas between them.
     """
-    rows = F.sort_array(F.collect_list(F.struct("*")))
-    arrays = (section.agg(rows).scalar().alias(name) for name, section in sections.items())
-    return overview.select(_as_json(F.struct(F.struct("*").alias("overview"), *arrays)).alias("document"))
-
-
-def bundle_lines(overview: DataFrame, sections: Mapping[str, DataFrame]) -> DataFrame:
-    """The document of ``metrics_bundle`` with a ``line`` for each row, in order, to be written as one file.
-
-    The sort and the write spill and stream, so a section may have any number of rows.
-    """
-    openings = [f',"{name}":[' for name in sections]
+    openings = [f",{json.dumps(name, ensure_ascii=False)}:[" for name in sections]
     closings = ["", *("]" for _ in sections)]
     framing = ['{"overview":', *map(str.__add__, closings, [*openings, "}"])]
     numbered = ((2 * number, line) for number, line in enumerate(framing))
@@ -128,5 +143,32 @@ def bundle_lines(overview: DataFrame, sections: Mapping[str, DataFrame]) -> Data
     for number, rows in enumerate([overview, *sections.values()]):
         own = rows.select(F.lit(2 * number + 1), _as_json(F.struct("*")), F.struct("*"))
         lines = lines.unionByName(own.toDF("part", "line", f"row_{number}"), allowMissingColumns=True)
-    continues = F.lag("part").over(Window.orderBy(*lines.drop("line").columns)) == F.col("part")
-    return lines.select(F.concat_ws("", F.when(continues, ","), "line").alias("line"))
+    in_order = lines.orderBy(*lines.drop("line").columns)
+    return in_order.select("part", "line", F.monotonically_increasing_id().alias("place"))
+
+
+def metrics_bundle(overview: DataFrame, sections: Mapping[str, DataFrame]) -> DataFrame:
+    """One JSON ``document`` with the single row of ``overview`` and an array of each section's sorted rows.
+
+    Each task sorts a range of rows into one stretch of text, so only whole stretches are put together. The
+    document is one value. Where it could outgrow a task's memory, write its ``bundle_lines`` instead.
+    """
+
+    def joined(separator: str) -> tuple[Column, Column]:
+        text = F.array_join(collect_in_order("line", "place"), separator)
+        return text.alias("line"), F.min("place").alias("place")
+
+    lines = _sorted_lines(overview, sections).withColumn("task", F.spark_partition_id())
+    parts = lines.groupBy("part", "task").agg(*joined(",")).groupBy("part").agg(*joined(","))
+    return parts.agg(*joined("")).select(F.col("line").alias("document"))
+
+
+def bundle_lines(overview: DataFrame, sections: Mapping[str, DataFrame]) -> DataFrame:
+    """The document of ``metrics_bundle`` with a ``line`` for each row, in order from partition to partition.
+
+    Many tasks sort and write the lines, so a section may have any number of rows. Their files make the
+    document when they are joined end to end, as ``StoredTable.replace_with_file`` does.
+    """
+    lines = materialize(_sorted_lines(overview, sections))
+    firsts = [place for _, place in lines.groupBy("part").min("place").collect()]
+    return lines.select(F.concat_ws("", F.when(~F.col("place").isin(firsts), ","), "line").alias("line"))

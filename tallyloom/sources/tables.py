@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from tallyloom.functions.text import or_empty, regex_feature
 from tallyloom.functions.times import from_micros
 from tallyloom.operators.skew import spread
-from tallyloom.session import materialize
+from tallyloom.session import materialize, save_step
 from tallyloom.sources import files
 from tallyloom.sources.csv_files import csv_scan
+from tallyloom.sources.pieces import PIECE, file_pieces, long_bytes
 from tallyloom.sources.schemas import CSV_HEADERS, CSV_LINE_NUMBERS, OPTIONAL_IN_CSV, SCHEMAS
 from tallyloom.sources.stored import StoredTable
 
@@ -63,15 +64,16 @@ def read_requests(
     return (requests.select("request_id", *columns) if columns else requests).distinct()
 
 
-def read_saved_files(spark: SparkSession, folders: Folders, kind: str) -> DataFrame:
+def read_saved_files(spark: SparkSession, folders: Folders, kind: str, in_pieces: bool = False) -> DataFrame:
     """The saved documents of a kind: ``file_id``, ``site_id``, ``saved_at``, ``payload`` and ``save_no``.
 
     They are whole files in a subfolder named after the kind or, failing that, rows of ``stored_files``. The
-    id is unique, and of a site's files that with the greatest ``save_no`` is the newest.
+    id is unique, and of a site's files that with the greatest ``save_no`` is the newest. Callers that
+    can parse a document ``in_pieces`` get very long files that way, so that no task reads one whole.
     """
     for folder in folder_list(folders):
         if files.is_folder(spark, path := f"{folder}/{kind}"):
-            return read_documents(spark, path, "csv" if kind.endswith("csv") else "json")
+            return read_documents(spark, path, "csv" if kind.endswith("csv") else "json", in_pieces)
     saved = read_table(spark, folders, "stored_files").where(F.col("file_kind") == kind)
     return spread(saved, "file_id").drop("file_kind").withColumn("save_no", F.col("file_id"))
 
@@ -82,19 +84,41 @@ def _id_of(name: Column, suffix: str = "") -> Column:
     return F.coalesce(regex_feature(name, rf"\A{PLAIN_NUMBER}\Q{suffix}\E\z").cast("bigint"), hashed)
 
 
-def read_documents(spark: SparkSession, folder: str, extension: str = "json") -> DataFrame:
-    """Read each file in ``folder`` or in ``folder/<site>`` whole, as one saved document.
+def _long_files_in_pieces(contents: DataFrame, folder: str, separator: str) -> DataFrame:
+    """Replace each very long file's row with a row for each piece of its ``content``."""
+    is_long, size = F.col("length") > long_bytes(contents), F.col("_metadata.file_size")
+    long_files = contents.where(is_long).drop("content").withColumn("_document", F.xxhash64("uri"))
+    if long_files.isEmpty():
+        return contents
+    lines = contents.sparkSession.read.text(folder, lineSep=separator, recursiveFileLookup=True)
+    pieces = save_step(file_pieces(lines.where(size > long_bytes(contents)), separator))
+    read = pieces.groupBy("_document").agg(F.sum(F.length("text")).alias("read")).join(
+        long_files, "_document"
+    )
+    endings = read.where("read < length").select("_document", 2 * F.col("length"), F.lit(separator.encode()))
+    whole = pieces.union(save_step(endings)).withColumnRenamed("text", "content").join(
+        long_files, "_document"
+    )
+    return contents.where(~is_long).unionByName(whole, allowMissingColumns=True)
+
+
+def read_documents(
+    spark: SparkSession, folder: str, extension: str = "json", in_pieces: bool = False
+) -> DataFrame:
+    """Read each file in ``folder`` or in ``folder/<site>`` as one saved document.
 
     A file's id comes from its whole path in the folder, and a site's from its name. A file outside the site
     folders is a site of its own. Files that are named by a number are saved in that order, and others in the
     order of their modification times.
     """
     scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    contents = scan.select(F.col("_metadata.file_path").alias("uri"), "modificationTime", "content")
+    contents = scan.select(F.col("_metadata.file_path").alias("uri"), "modificationTime", "length", "content")
     depth = files.uri(spark, folder).split(":", 1)[1].strip("/").count("/") + 1
     name = regex_feature("uri", rf"\A[^:]+:/+(?:[^/]+/){{{depth}}}(.+)")
     # The scan skips files of no bytes, but an empty document is a fault that must be reported.
     empty = files.listed_by(scan).select(name.alias("name")).subtract(contents.select(name))
+    if in_pieces:
+        contents = _long_files_in_pieces(contents, folder, "," if extension == "json" else "\n")
     documents = contents.withColumn("name", name).unionByName(empty, allowMissingColumns=True)
 
     site, modified = regex_feature("name", "^([^/]+)/"), F.unix_micros("modificationTime")
@@ -106,4 +130,5 @@ def read_documents(spark: SparkSession, folder: str, extension: str = "json") ->
         from_micros(modified).alias("saved_at"),
         or_empty(F.make_valid_utf8(F.col("content").cast("string"))).alias("payload"),
         F.coalesce(file_number, modified, F.lit(0)).alias("save_no"),
+        *(column for column in PIECE if column in documents.columns),
     )

@@ -26,7 +26,7 @@ EXPORT = [
 def build_dashboard(spark, source, output, lines) -> dict:
     Path(source, "subscribers.csv").write_text("\n".join([HEADER, *lines]), encoding="utf-8")
     folder = churn.run_churn_dashboard_build(spark, source, output)["folder"].removeprefix("file:")
-    (document,) = Path(folder).glob("part-*")
+    (document,) = Path(folder).glob("[!_.]*")
     return json.loads(document.read_text(encoding="utf-8"))
 
 
@@ -70,7 +70,7 @@ def test_the_dashboard_lists_every_payment_method(spark, source, output):
     methods = [f"card {number:05d}" for number in range(10_001)]
     write_tables(source, subscribers=records("line_no payment_method", *enumerate(methods)))
     folder = churn.run_churn_dashboard_build(spark, source, output)["folder"].removeprefix("file:")
-    (document,) = Path(folder).glob("part-*")
+    (document,) = Path(folder).glob("[!_.]*")
     assert [row["label"] for row in json.loads(document.read_text())["payment_method"]] == methods
 
 

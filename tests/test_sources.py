@@ -11,7 +11,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tallyloom.session import materialize, shared_folder
+from tallyloom.session import PIECE_BYTES, materialize, save_step, scratch_scope, shared_folder
 from tallyloom.sources import csv_files
 from tallyloom.sources import stored as stored_module
 from tallyloom.sources.csv_files import csv_records, csv_scan
@@ -51,19 +51,17 @@ def test_csv_lines_are_numbered_across_files_and_splits(spark, tmp_path):
     assert numbered == [(value, value) for value in range(1, 301)]
 
 
-@pytest.mark.parametrize(("named_files", "is_split"), [(2, True), (1, False)])
-def test_quoted_line_breaks_keep_only_their_own_files_whole(
-    spark, tmp_path, monkeypatch, named_files, is_split
-):
+@pytest.mark.parametrize("named_files", [2, 1])
+def test_files_with_and_without_quoted_line_breaks_are_split(spark, tmp_path, monkeypatch, named_files):
     monkeypatch.setattr(csv_files, "MAX_NAMED_FILES", named_files)
     cells = {"1 é%.csv": ["a\nb"] * 40, "2.csv": list(map(str, range(300))), "3.csv": ["c\n\nd", "e"]}
     for name, values in cells.items():
         (tmp_path / name).write_text("value\n" + "".join(f'"{value}"\n' for value in values))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000", PIECE_BYTES: "100"}):
         numbered = rows(csv_scan(spark, str(tmp_path), "line bigint, value string", line_number="line"))
         loads = rows(csv_scan(spark, str(tmp_path)).groupBy(F.spark_partition_id()).count(), "count")
     assert numbered == list(enumerate(sum(cells.values(), []), start=1))
-    assert (max(loads) < (300,)) == is_split
+    assert max(loads) < (300,)
 
 
 def test_csv_text_in_a_column(spark):
@@ -179,6 +177,25 @@ def test_a_bundle_and_its_lines_hold_every_row_in_order(spark):
     assert json.loads(streamed) == expected
 
 
+def test_a_section_of_a_million_rows_is_sorted_by_many_tasks_into_one_file(spark, output):
+    numbers = spark.range(1_000_000).select((F.col("id") * 7_919 % 500_000).alias("n"))
+    lines = bundle_lines(spark.range(1), {'"é"': numbers, "none": spark.range(0)})
+    assert max(rows(lines.groupBy(F.spark_partition_id()).count(), "count")) < (400_000,)
+    StoredTable(spark, output, "report").replace_with_file(lines, "report.json")
+    (written,) = Path(output).rglob("report.json")
+    expected = {"overview": {"id": 0}, '"é"': [{"n": n // 2} for n in range(1_000_000)], "none": []}
+    assert json.loads(written.read_text(encoding="utf-8")) == expected
+
+
+def test_a_scope_removes_just_the_steps_made_within_it(spark):
+    outer = save_step(spark.range(3))
+    with scratch_scope(spark):
+        inner = [Path(name.removeprefix("file:")) for name in save_step(outer).inputFiles()]
+        assert all(map(Path.exists, inner))
+    assert not any(map(Path.exists, inner))
+    assert outer.count() == 3
+
+
 def test_lineage_is_cut_in_the_configured_folder(spark):
     folder = spark.conf.get("spark.checkpoint.dir")
     before = files_under(folder)
