@@ -6,20 +6,23 @@ values, or clash with one that does, and joins settle those. Each further pass s
 ranges and walks them, range by range in parallel, settling every claim that does not depend on an earlier
 range. The first range is always settled whole, so there is no limit on the passes and none is needed.
 
-A chain that runs through a great many ranges would take a pass for each. It is settled by pointer jumping
-instead, in a logarithmic number of steps.
+Clashes that run through many ranges would take a pass for each. So while many are open, passes take turns
+with two other methods: summaries of the ranges, which settle any narrow tangle at once, and pointer jumping,
+which settles trees of sole rivals in a logarithmic number of steps.
 """
 
 import logging
 import math
 from collections.abc import Mapping, Sequence
 from functools import partial, reduce
+from itertools import cycle
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions import all_of
 from tallyloom.functions.categories import derive_tier
+from tallyloom.operators.claim_summaries import settle_by_summaries
 from tallyloom.operators.joins import lookup, matched, referential_check, unmatched
 from tallyloom.operators.ordering import first_n, gather
 from tallyloom.session import materialize, save_step
@@ -28,7 +31,8 @@ from tallyloom.tasks.claims import settle_claims
 log = logging.getLogger(__name__)
 
 CHUNK_ROWS = 1_000_000
-# Pointer jumping costs about as much as this many passes.
+# Summaries and pointer jumping cost about as much as so many plain passes.
+RANGES_WORTH_SUMMARIES = 2
 RANGES_WORTH_JUMPING = 8
 
 
@@ -95,7 +99,7 @@ def granted_claims(
     comes_first = all_of(F.col(value) == F.col(order) for value in values)
     named = _by_first_claimant(claims.select(order, *values), order, values)
     verdicts = named.withColumn("granted", F.when(comes_first, True))
-    granted, has_just_jumped, saved = [], False, None
+    granted, methods, saved = [], cycle(["summaries", "jumping", "ranges"]), None
     while True:
         verdicts = materialize(verdicts)
         granted.append(verdicts.where(F.col("granted")))
@@ -106,8 +110,11 @@ def granted_claims(
         if not (ranges := math.ceil(undecided.count() / chunk_rows)):
             return reduce(DataFrame.unionByName, granted).select(order)
         log.info("Pass %d leaves %d ranges of claims open", len(granted), ranges)
-        has_just_jumped = ranges > RANGES_WORTH_JUMPING and not has_just_jumped
-        if has_just_jumped:
+        method = next(methods)
+        if method == "summaries" and ranges > RANGES_WORTH_SUMMARIES:
+            named = _by_first_claimant(undecided, order, values)
+            verdicts = settle_by_summaries(named, order, values, chunk_rows)
+        elif method == "jumping" and ranges > RANGES_WORTH_JUMPING:
             verdicts = _settle_chains(undecided, order, values)
         else:
             verdicts = _settle_ranges(undecided, order, values, chunk_rows, ranges)

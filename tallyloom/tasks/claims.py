@@ -1,11 +1,22 @@
 """First-come-first-served decisions for one run of consecutive claims."""
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
+from itertools import chain, compress, groupby
+from operator import itemgetter, or_
 
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from tallyloom.tasks.chunks import chunks
 
+# A range that inherits more values than this has too many cases to be summarised.
+MAX_INPUTS = 10
+SUMMARY = pa.struct(dict.fromkeys(["range", "field", "value", "input"], pa.int64()) | {"taken": pa.binary()})
+
+# The number of a field, and the id that stands for one of its values.
+Value = tuple[int, int]
+
 
 def _verdicts(start: int, claims: Iterable[tuple[int, ...]]) -> Iterator[bool | None]:
     taken, in_doubt = set(), set()
@@ -31,3 +42,77 @@ def settle_claims(claims: Iterable[pa.RecordBatch], chunk_rows: int) -> Iterator
         ids, *values = (column.to_numpy().tolist() for column in chunk.columns)
         granted = pa.array(_verdicts(ids[0], zip(*values)), pa.bool_())
         yield from chunk.append_column("granted", granted).to_batches()
+
+
+def _walk_all_cases(claims: pa.Table) -> tuple[list[Value], dict[Value, int], list[int]] | None:
+    """A sorted range's inherited values, the cases in which each value ends up taken, and each claim granted.
+
+    Bit ``n`` of a case says whether the ``n``-th inherited value is taken. A set of cases is one number with
+    a bit for each, so all are walked at once. With too many inherited values there is no result.
+    """
+    inputs = sorted(_flagged(claims, "inherited"))
+    if len(inputs) > MAX_INPUTS:
+        return None
+    cases = range(2 ** len(inputs))
+    taken = {value: sum(1 << case for case in cases if case >> bit & 1) for bit, value in enumerate(inputs)}
+    granted = []
+    for values in _values(claims):
+        granted.append((2 ** len(cases) - 1) & ~reduce(or_, (taken.get(value, 0) for value in values)))
+        for value in values:
+            taken[value] = taken.get(value, 0) | granted[-1]
+    return inputs, taken, granted
+
+
+def _id_and_values(claims: pa.Table) -> pa.Table:
+    return claims.select(range(claims.column_names.index("range")))
+
+
+def _values(claims: pa.Table) -> Iterator[list[Value]]:
+    columns = (column.to_numpy().tolist() for column in _id_and_values(claims).columns[1:])
+    return (list(enumerate(row)) for row in zip(*columns))
+
+
+def _flagged(claims: pa.Table, flag: str) -> set[Value]:
+    flags = pc.list_flatten(claims[flag]).to_numpy().tolist()
+    return set(compress(chain.from_iterable(_values(claims)), flags))
+
+
+def summarise_range(claims: pa.Table) -> pa.Table:
+    """Each value that a range inherits as an ``input`` or passes on, with the cases where it is ``taken``."""
+    inputs, taken, _ = _walk_all_cases(claims.sort_by(claims.column_names[0])) or ([], None, None)
+    rows = [
+        (
+            claims["range"][0].as_py(),
+            *value,
+            inputs.index(value) if value in inputs else None,
+            taken and taken[value].to_bytes(2 ** len(inputs) // 8 + 1),
+        )
+        for value in {*inputs, *_flagged(claims, "passed_on")}
+    ]
+    return pa.Table.from_struct_array(pa.array(rows, SUMMARY))
+
+
+def chain_ranges(summaries: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The true ``case`` of each ``range`` whose inherited values are all known, from summaries in order."""
+    is_taken, cases = {}, {}
+    rows = chain.from_iterable(batch.to_pylist() for batch in summaries)
+    for number, own in groupby(rows, itemgetter("range")):
+        own = {(row["field"], row["value"]): row for row in own}
+        inputs = {row["input"]: is_taken[value] for value, row in own.items() if row["input"] is not None}
+        if None not in inputs.values() and all(row["taken"] for row in own.values()):
+            cases[number] = sum(bit << place for place, bit in inputs.items())
+        for value, row in own.items():
+            is_taken[value] = int.from_bytes(row["taken"]) >> cases[number] & 1 if number in cases else None
+    yield pa.record_batch(
+        [pa.array(part, pa.int64()) for part in (list(cases), cases.values())], ["range", "case"]
+    )
+
+
+def judge_range(claims: pa.Table) -> pa.Table:
+    """Add ``granted`` to a range's claims, unless it inherits values and its ``case`` is unknown."""
+    claims, case = claims.sort_by(claims.column_names[0]), claims["case"][0].as_py()
+    if case is None and pc.any(pc.list_flatten(claims["inherited"])).as_py():
+        verdicts = pa.nulls(len(claims), pa.bool_())
+    else:
+        verdicts = pa.array([bool(cases >> (case or 0) & 1) for cases in _walk_all_cases(claims)[-1]])
+    return _id_and_values(claims).append_column("granted", verdicts)
