@@ -23,8 +23,10 @@ from tallyloom.session import constant_table, materialize, save_step
 
 HOLDOUT_EVERY = 5
 NUMBER_BANDS = 6
-# So many of a feature's commonest values are fitted jointly. Every rarer one gets its weight afterwards.
+# So many of a feature's commonest values go to the solver, and the weights of the others stay in tables. Both
+# parts are refitted in turn under one penalty until no weight moves by the tolerance, which gives one model.
 JOINT_VALUES = 32
+TOLERANCE = 1e-6
 # The ridge penalty weighs as much as this many rows: it tames rare values and fades as the data grows.
 PRIOR_ROWS = 10.0
 MIN_PENALTY = 1e-6
@@ -94,41 +96,70 @@ class Classifier:
             # Nothing tells the labels apart, so everyone gets the overall odds, kept finite.
             return cls(features, {}, math.log((positives + 1e-9) / (rows - positives + 1e-9)))
 
-        indicators = F.array(*((F.col(feature) == value).cast("double") for feature, value in values))
         penalty = max(PRIOR_ROWS / rows, MIN_PENALTY)
-        regression = GeneralizedLinearRegression(family="binomial", weightCol="count", regParam=penalty)
-        examples = cases.select("label", "count", array_to_vector(indicators).alias("features"))
+        model = cls({name: F.col(name) for name in features}, {}, 0.0)._refit_joint(cases, values, penalty)
+        unsettled = many_valued = [feature for feature, _, rank in ranked if rank > JOINT_VALUES]
+        while unsettled:
+            moves = []
+            for feature in many_valued:
+                model, move = model._refit_rare(cases, feature, penalty)
+                moves.append(move)
+            model, unsettled = model._refit_joint(cases, values, penalty), max(moves) > TOLERANCE
+        return replace(model, features=features)
+
+    def _refit_joint(
+        self, cases: DataFrame, values: Sequence[tuple[str, str]], penalty: float
+    ) -> "Classifier":
+        """The best intercept and weights for these features and values, given those of the rare ones."""
+        indicators = F.array(*((F.col(feature) == value).cast("double") for feature, value in values))
+        regression = GeneralizedLinearRegression(
+            family="binomial", weightCol="count", offsetCol="log_odds", regParam=penalty
+        )
+        given = replace(self, weights={}, intercept=0.0)._with_log_odds(cases)
+        examples = given.select("label", "count", "log_odds", array_to_vector(indicators).alias("features"))
         model = regression.fit(examples.persist())
         examples.unpersist()
         weights = {}
         for (feature, value), weight in zip(values, model.coefficients.toArray().tolist(), strict=True):
             weights.setdefault(feature, {})[value] = weight
-        fitted = cls(features, weights, model.intercept)
-        for feature in (feature for feature, _, rank in ranked if rank > JOINT_VALUES):
-            rare = fitted._fit_rare_values(cases, feature)
-            fitted = replace(fitted, rare_weights={**fitted.rare_weights, feature: rare})
-        return fitted
-
-    def _fit_rare_values(self, cases: DataFrame, feature: str) -> DataFrame:
-        """The weight that moves each rare value's expected rate to its smoothed train rate."""
-        rare = cases.where(~F.col(feature).isin(*self.weights[feature]))
-        scored = replace(self, features={name: F.col(name) for name in self.features}).score(rare)
-        rows, positives = F.sum("count"), F.sum(F.col("count") * F.col("label"))
-        expected = (F.sum(F.col("count") * F.col("probability")) + MIN_PENALTY) / (rows + 2 * MIN_PENALTY)
-        smoothed = (positives + PRIOR_ROWS * expected) / (rows + PRIOR_ROWS)
-        weight = F.log(smoothed / (1 - smoothed)) - F.log(expected / (1 - expected))
-        return save_step(scored.groupBy(F.col(feature).alias("value")).agg(weight.alias("weight")))
-
-    def score(self, df: DataFrame) -> DataFrame:
-        """Add the ``probability`` of label 1, which is never null. An unseen value has the weight 0."""
+        return replace(self, weights=weights, intercept=model.intercept)
+
+    def _refit_rare(self, cases: DataFrame, feature: str, penalty: float) -> tuple["Classifier", float]:
+        """Take a Newton step for each rare value of a feature. Also returns the farthest that one has moved.
+
+        The intercept then takes over the mean of the feature's weights, which the penalty wants to be 0.
+        """
+        p, count, joint = 1 / (1 + F.exp(-F.col("log_odds"))), F.col("count"), self.weights[feature]
+        own = F.col(f"_weight_{feature}") if feature in self.rare_weights else F.lit(0.0)
+        sums = F.sum(count * (F.col("label") - p)), F.sum(count * p * (1 - p)), F.zeroifnull(F.first(own))
+        by_value = self._with_log_odds(cases).groupBy(feature).agg(*sums)
+        by_value = save_step(by_value.toDF("value", "slope", "curvature", "old"))
+        # The solver takes its penalty relative to the total curvature.
+        ridge = penalty * by_value.agg(F.sum("curvature")).first()[0]
+        step = (F.col("slope") - ridge * F.col("old")) / (F.col("curvature") + ridge)
+        rare, weight = by_value.where(~F.col("value").isin(*joint)), F.col("old") + F.tanh(step)
+        total, values, move = rare.agg(F.sum(weight), F.count("*"), F.max(F.abs(step))).first()
+        mean = (total + sum(joint.values())) / (values + len(joint))
+        centred = {
+            "weights": {**self.weights, feature: {value: old - mean for value, old in joint.items()}},
+            "rare_weights": {
+                **self.rare_weights, feature: rare.select("value", (weight - mean).alias("weight"))
+            },
+        }
+        return replace(self, intercept=self.intercept + mean, **centred), max(move, abs(mean))
+
+    def _with_log_odds(self, df: DataFrame) -> DataFrame:
         terms = [recode(self.features[name], weights, 0.0) for name, weights in self.weights.items()]
-        rows = df
         for name, rare in self.rare_weights.items():
             weights = rare.toDF("_value", f"_weight_{name}")
-            rows = lookup(rows.withColumn("_value", self.features[name]), weights, ["_value"])
+            df = lookup(df.withColumn("_value", self.features[name]), weights, ["_value"])
             terms.append(F.zeroifnull(f"_weight_{name}"))
-        log_odds = sum(terms, F.lit(self.intercept))
-        return rows.select(*df.columns, _rounded(1 / (1 + F.exp(-log_odds))).alias("probability"))
+        return df.withColumn("log_odds", sum(terms, F.lit(self.intercept)))
+
+    def score(self, df: DataFrame) -> DataFrame:
+        """Add the ``probability`` of label 1, which is never null. An unseen value has the weight 0."""
+        probability = _rounded(1 / (1 + F.exp(-F.col("log_odds"))))
+        return self._with_log_odds(df).select(*df.columns, probability.alias("probability"))
 
     def weight_table(self, spark: SparkSession) -> DataFrame:
         """The ``weight`` of each ``feature`` and ``value``, for reading what the model has learnt."""

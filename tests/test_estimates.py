@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tallyloom.operators import classifier
 from tallyloom.operators.sketches import heavy_hitters
 from tallyloom.plans import churn, survival, votes
 from tests.helpers import at, records, rows, run_sql, stored, write_tables
@@ -200,3 +201,19 @@ def test_models_score_rows_that_they_could_learn_nothing_about(spark, source, ou
     assert stored(spark, output, "survival_predictions", "predicted") == [(1,)] * 3
     quality = stored(spark, output, "survival_model_quality")
     assert quality == [("baseline", 1, None, 1), ("model", 1, None, 1)]
+
+
+def test_how_many_values_are_fitted_jointly_does_not_show_in_the_probabilities(spark, monkeypatch):
+    cases = spark.range(4_000).selectExpr(
+        "id", "string(int(sqrt(id)) div 3) AS town", "double(id % 3) AS plan"
+    )
+    label = F.expr("int(pmod(xxhash64(id), 100) < 10 + 20 * int(plan) + 7 * (int(town) % 6))")
+    labelled = classifier.with_split(cases, "id", label)
+
+    def probabilities() -> list[float]:
+        model = classifier.Classifier.fit(labelled, ["town"], ["plan"])
+        return [probability for _, probability in rows(model.score(labelled), "id probability")]
+
+    jointly = probabilities()
+    monkeypatch.setattr(classifier, "JOINT_VALUES", 8)
+    assert probabilities() == pytest.approx(jointly, abs=2e-6)
