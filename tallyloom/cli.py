@@ -10,12 +10,12 @@ from pyspark.sql import SparkSession
 
 from tallyloom.plans.catalog.browse import Facets, Search
 from tallyloom.registry import JOBS, QUERIES
-from tallyloom.session import build_session
+from tallyloom.session import build_session, scratch_scope
 from tallyloom.sources.stored import StoredTable, publish
 from tallyloom.streaming.arrivals import CATCH_UP, Pace
 
 CELL_WIDTH = 60
-PLAIN_OPTIONS = ("quota", "quota_first", "cascade", "clamp", "archive", "as_files", "stride", "lookback")
+PLAIN_OPTIONS = "quota quota_first cascade clamp archive as_files stride lookback ignore_case".split()
 
 
 def _add_job_options(command: argparse.ArgumentParser) -> None:
@@ -25,6 +25,7 @@ def _add_job_options(command: argparse.ArgumentParser) -> None:
     add("--quota-first", action="store_true", help="check the quota before the catalog")
     add("--keep-orphans", dest="cascade", action="store_false", help="delete books but not their votes")
     add("--no-clamp", dest="clamp", action="store_false", help="show an exceeded quota as a negative rest")
+    add("--match-case", dest="ignore_case", action="store_false", help="let case matter in usernames")
     add("--search", dest="phrase", help="a phrase to look for in the library")
     add("--item-type", help="the item type to search or filter the library by")
     add("--module", help="the course module to filter the library by")
@@ -96,9 +97,10 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tallyloom").setLevel(logging.INFO)
     spark = spark or build_session()
-    if args.command == "run":
-        _run(spark, args)
-    elif args.command == "show":
-        QUERIES[args.name](spark, args.input, **_job_options(args)).show(args.rows, truncate=CELL_WIDTH)
-    else:
-        StoredTable(spark, args.output, args.table).read().show(args.rows, truncate=CELL_WIDTH)
+    with scratch_scope(spark):
+        if args.command == "run":
+            _run(spark, args)
+        elif args.command == "show":
+            QUERIES[args.name](spark, args.input, **_job_options(args)).show(args.rows, truncate=CELL_WIDTH)
+        else:
+            StoredTable(spark, args.output, args.table).read().show(args.rows, truncate=CELL_WIDTH)

@@ -2,6 +2,7 @@
 
 from tallyloom.plans.enrichment.backfill import book_info_backfill, run_book_info_backfill
 from tallyloom.plans.enrichment.covers import cover_manifest
+from tallyloom.plans.enrichment.history import catalog_version_history, run_catalog_version_history
 from tallyloom.plans.enrichment.hits import portal_search_hits, provider_hits
 from tallyloom.plans.enrichment.metadata import best_metadata_matches, merged_book_metadata
 from tallyloom.plans.enrichment.onboarding import book_onboarding, run_book_onboarding
@@ -19,6 +20,7 @@ __all__ = [
     "book_info_backfill",
     "book_onboarding",
     "book_page_suggestions",
+    "catalog_version_history",
     "cover_manifest",
     "cover_refresh",
     "merged_book_metadata",
@@ -31,5 +33,6 @@ __all__ = [
     "run_book_info_backfill",
     "run_book_onboarding",
     "run_book_page_suggestions",
+    "run_catalog_version_history",
     "run_cover_refresh",
 ]

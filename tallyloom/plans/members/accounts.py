@@ -38,8 +38,11 @@ def owners_of_names(members: DataFrame) -> DataFrame:
     return members.groupBy(F.lower("username").alias("name_key")).agg(F.min("member_id").alias("member_id"))
 
 
-def with_new_members(members: DataFrame, requests: DataFrame, role: str) -> DataFrame:
-    """The member table plus an account for each request's ``username`` and ``email``, with fresh ids."""
+def with_new_members(members: DataFrame, requests: DataFrame, role: str, *more: str) -> DataFrame:
+    """The member table plus an account for each request's ``username`` and ``email``, with fresh ids.
+
+    The requests' columns named in ``more`` are kept too.
+    """
     accounts = assign_ids(members, requests, "request_id", "member_id").select(
         "member_id",
         "username",
@@ -47,6 +50,7 @@ def with_new_members(members: DataFrame, requests: DataFrame, role: str) -> Data
         F.lit(role).alias("member_role"),
         F.lit(NO_PASSWORD).alias("password_hash"),
         F.col("requested_at").alias("created_at"),
+        *more,
     )
     return members.unionByName(accounts, allowMissingColumns=True)
 

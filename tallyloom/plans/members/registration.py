@@ -43,9 +43,9 @@ def judge_sign_ups(sign_ups: DataFrame, members: DataFrame, ignore_case: bool =
     return checked.where(F.isnotnull("outcome")).unionByName(decided)
 
 
-def member_registration(spark: SparkSession, source: Folders) -> DataFrame:
+def member_registration(spark: SparkSession, source: Folders, ignore_case: bool = True) -> DataFrame:
     """Every sign-up, accepted if it is valid and no member or earlier acceptance has its name or email."""
-    judged = judge_sign_ups(_read_sign_ups(spark, source), read_table(spark, source, "members"))
+    judged = judge_sign_ups(_read_sign_ups(spark, source), read_table(spark, source, "members"), ignore_case)
     return judged.drop("requested_at")
 
 
@@ -55,7 +55,9 @@ def _with_accepted(members: DataFrame, decisions: DataFrame) -> DataFrame:
     return with_new_members(members, unmatched(accepted, members, ["username"]), USER)
 
 
-def run_member_registration(spark: SparkSession, source: Folders, output: str) -> None:
+def run_member_registration(
+    spark: SparkSession, source: Folders, output: str, ignore_case: bool = True
+) -> None:
     """Store ``refused_sign_ups`` with their reason, and a snapshot of ``members`` with the others added.
 
     Each decision is first entered in the ledger ``sign_ups`` and is final, so a rerun adds nobody twice and
@@ -66,7 +68,8 @@ def run_member_registration(spark: SparkSession, source: Folders, output: str) -
     unseen = unmatched(_read_sign_ups(spark, source), earlier, ["request_id"])
     if not (ledger.exists() and unseen.isEmpty()):
         accepted = earlier.where(F.col("outcome") == ACCEPTED)
-        ledger.append(judge_sign_ups(unseen, members.unionByName(accepted, allowMissingColumns=True)))
+        holders = members.unionByName(accepted, allowMissingColumns=True)
+        ledger.append(judge_sign_ups(unseen, holders, ignore_case))
     refused = ledger.read().where(F.col("outcome") != ACCEPTED).withColumnRenamed("outcome", "reason")
     StoredTable(spark, output, "refused_sign_ups").replace_if_changed(refused)
     StoredTable(spark, output, "members").replace_if_changed(_with_accepted(members, ledger.read()))

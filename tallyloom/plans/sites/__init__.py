@@ -1,6 +1,7 @@
 """Loading, auditing and migrating the JSON files that many small voting sites have saved."""
 
 from tallyloom.plans.sites.catalog_files import book_file_scan
+from tallyloom.plans.sites.consolidation import run_site_store_consolidation, site_store_consolidation
 from tallyloom.plans.sites.tokens import reset_token_prune
 from tallyloom.plans.sites.vote_files import (
     orphan_vote_audit,
@@ -14,8 +15,10 @@ __all__ = [
     "book_file_scan",
     "orphan_vote_audit",
     "reset_token_prune",
+    "run_site_store_consolidation",
     "run_vote_history_load",
     "run_vote_store_startup",
+    "site_store_consolidation",
     "user_votes_flatten",
     "vote_counter_audit",
     "vote_history_load",

@@ -27,10 +27,10 @@ BAD_STATUSES = ("bad_books", "bad_votes")
 
 
 def _listed_books(book_lists: DataFrame) -> DataFrame:
-    """Each site's ``book_ids``, which are null if its list is invalid. A missing file is an empty list."""
+    """Each site's ``books``, and their ``book_ids`` unless the list is invalid. A missing file is empty."""
     lists = parse_documents(book_lists.fillna({"payload": "[]"}), f"array<{SAVED_BOOK}>")
     book_ids = F.when(F.forall("document", is_whole_book), F.col("document.id"))
-    return lists.select("site_id", book_ids.alias("book_ids"))
+    return lists.select("site_id", F.col("document").alias("books"), book_ids.alias("book_ids"))
 
 
 def _object_or_empty(member: Column) -> Column:
@@ -60,7 +60,7 @@ def _checked_stores(stores: DataFrame) -> DataFrame:
 
 
 def schema_migrate(book_lists: DataFrame, stores: DataFrame) -> DataFrame:
-    """One row per site with a book list: its ``status`` and, if good, its ``counters`` and ``user_votes``.
+    """Each site with a book list: its ``status`` and, if good, ``books``, ``counters`` and ``user_votes``.
 
     The counters are sorted by book, and every listed book has one. Both inputs have one file per site.
     """
@@ -75,6 +75,7 @@ def schema_migrate(book_lists: DataFrame, stores: DataFrame) -> DataFrame:
     return sites.select(
         "site_id",
         status.alias("status"),
+        "books",
         F.when(~status.isin(*BAD_STATUSES), counters).alias("counters"),
         F.coalesce("user_votes", F.create_map()).alias("user_votes"),
     )
@@ -105,7 +106,7 @@ def run_vote_store_startup(spark: SparkSession, source: Folders, output: str) ->
     kinds; they are only read. Only the stores that have changed are written, so a site that turns bad or
     sends no files keeps the store that it had.
     """
-    sites = materialize(_started_sites(spark, source))
+    sites = materialize(_started_sites(spark, source).drop("books"))
     is_bad = F.col("status").isin(*BAD_STATUSES)
     book_votes = F.map_from_entries("counters").alias("bookVotes")
     store = F.struct(book_votes, F.col("user_votes").alias("userVotes"))

@@ -45,3 +45,11 @@ def test_a_search_or_filter_of_ones_own(spark, source, output, capsys):
     assert capsys.readouterr().out.count("Sea") == 1
     main(["run", "library_facet_filter", "--input", source, "--output", output, "--lang", "en"], spark)
     assert stored(spark, output, "library_facet_filter", "place book_id") == [(1, "a"), (2, "c")]
+
+
+def test_case_may_matter_in_sign_ups(spark, source, output):
+    # The names and emails are made up for the test.
+    sign_ups = records("request_id login_name email", (1, "Ann", "a@x.example"), (2, "ann", "b@x.example"))
+    write_tables(source, members=[], member_requests=[row | {"request_kind": "register"} for row in sign_ups])
+    main(["run", "member_registration", "--input", source, "--output", output, "--match-case"], spark)
+    assert stored(spark, output, "members", "username") == [("Ann",), ("ann",)]

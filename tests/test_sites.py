@@ -4,7 +4,7 @@ import json
 from pathlib import Path
 
 from tallyloom.plans import sites
-from tests.helpers import at, files_under, rows, saved, stored, write_tables
+from tests.helpers import at, files_under, records, rows, saved, stored, write_tables
 
 
 def book(book_id) -> dict:
@@ -162,3 +162,30 @@ def test_sites_may_number_their_files_alike_and_a_bad_one_keeps_its_store(spark,
     assert stored(spark, output, "bad_sites") == [(1, "bad_books")]
     counters = [json.loads(payload)["bookVotes"] for _, payload in stored(spark, output, "vote_stores")]
     assert counters == [{"a": 0}, {"b": 0}]
+
+
+def test_works_are_recognised_across_sites_and_a_newer_save_replaces_its_rows(spark, source, output):
+    def listed(*entries: tuple) -> list[dict]:
+        return records("id title author", *entries, description="", coverUrl="")
+
+    lists = listed(("a", "War & Peace", "Leo"), ("a", "Other", "X"), ("b", "?", "X")), listed(
+        ("z", "ＷＡＲ and peace", "leo")
+    )
+    votes = {"u": records("bookId", ("a",), ("a",), ("gone",), votedAt="")}
+    stores = saved(
+        "vote_store", {"bookVotes": {"a": 2, "gone": 4}, "userVotes": votes}, {"z": 5}, first_id=10
+    )
+    write_tables(source, stored_files=saved("book_list", *lists, "[") + stores)
+    sites.run_site_store_consolidation(spark, source, output)
+    columns = "place site_id book_id title sites votes voters"
+    assert stored(spark, output, "works", columns) == [
+        (1, 1, "a", "War & Peace", 2, 7, 1), (2, 1, "b", "?", 1, 0, 0)
+    ]
+    assert stored(spark, output, "bad_sites") == [(3, "bad_books")]
+    assert stored(spark, output, "unlisted_counters", "book_id votes") == [("gone", 4)]
+    assert stored(spark, output, "unlisted_votes", "user_key vote_no") == [("u", 3)]
+
+    write_tables(source, stored_files=saved("book_list", listed(("c", "New", "Y")), first_id=20))
+    sites.run_site_store_consolidation(spark, source, output)
+    assert stored(spark, output, "works", "place book_id votes") == [(1, "z", 5), (2, "c", 0)]
+    assert not stored(spark, output, "site_votes")
