@@ -5,14 +5,15 @@ those. The Viterbi algorithm then finds the best labelling of all words when eve
 a stray word stays in its sentence's language and a quoted passage gets its own.
 """
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.categories import recode
+from tallyloom.llm.joins import balanced_lookup
+from tallyloom.llm.tasks.batches import offsets_of
 from tallyloom.llm.tasks.scripts import SCRIPTS
 from tallyloom.llm.tasks.word_scores import (
     GRAMS,
@@ -24,10 +25,10 @@ from tallyloom.llm.tasks.word_scores import (
     label_texts,
 )
 from tallyloom.operators.columns import compute_once
+from tallyloom.session import save_step
 
 SAMPLE_PER_LANGUAGE = 5_000
-# The model has 256 KB for each language, and travels with the tasks.
-MAX_LANGUAGES = 400
+MAX_SAMPLE = 200_000
 SWITCH_PENALTY = 12.0
 # A language uses a script that has this share of its letters.
 MIN_SCRIPT_SHARE = 0.01
@@ -36,46 +37,52 @@ SMOOTHING = 0.002
 LOTS = 2**40
 
 
-def _sample(labelled: DataFrame, per_language: int, max_languages: int) -> DataFrame:
+def _sample(labelled: DataFrame, per_language: int, max_sample: int) -> DataFrame:
     """The ``lang`` and ``text`` of about so many documents of each language, or of all if it has fewer."""
+    if "lang" not in labelled.columns:
+        labelled = labelled.withColumn("lang", F.lit(None))
     rows = labelled.select(*(F.col(name).cast("string") for name in ("doc_id", "lang", "text")))
-    sizes = dict(rows.dropna(subset="lang").groupBy("lang").count().take(max_languages + 1))
-    if len(sizes) > max_languages:
-        raise ValueError(f"The column lang has more than {max_languages} values")
+    rows = rows.dropna(subset="lang")
+    sizes, wanted = save_step(rows.groupBy("lang").count()), F.least("count", F.lit(per_language))
+    (total,) = sizes.agg(F.greatest(F.sum(wanted), F.lit(max_sample))).first()
     lot = F.pmod(F.xxhash64(F.coalesce("doc_id", "text")), F.lit(LOTS)) / LOTS
-    is_drawn = lot * recode("lang", sizes) < per_language if sizes else F.lit(False)
-    return rows.where(is_drawn).drop("doc_id")
+    is_drawn = lot * F.col("count") < wanted * (max_sample / total)
+    return balanced_lookup(rows, sizes, "lang", ["doc_id"]).where(is_drawn).select("lang", "text")
 
 
 def fit_language_model(
-    labelled: DataFrame, sample_per_language: int = SAMPLE_PER_LANGUAGE, max_languages: int = MAX_LANGUAGES
+    labelled: DataFrame, sample_per_language: int = SAMPLE_PER_LANGUAGE, max_sample: int = MAX_SAMPLE
 ) -> LanguageModel:
-    """Learn from the ``text`` and ``lang`` of rows that have both, and a letter.
+    """Learn from the ``text`` and ``lang`` of rows that have both, and a letter. Labels are not limited.
 
-    A language with more than ``sample_per_language`` documents is learnt from a sample of that expected
-    size, drawn by a hash of ``doc_id``. More than ``max_languages`` labels are an error. With nothing to
-    learn from, the model knows only ``und``.
+    A language with more than ``sample_per_language`` documents is learnt from a sample of that expected size,
+    drawn by a hash of ``doc_id``. If that makes more than ``max_sample`` in all, every language's sample
+    shrinks in proportion. With nothing to learn from, or no column ``lang``, the model knows only ``und``.
     """
     found = (
-        _sample(labelled, sample_per_language, max_languages)
+        _sample(labelled, sample_per_language, max_sample)
         .mapInArrow(count_features, "lang string, feature bigint, n bigint")
         .groupBy("lang", "feature")
-        .agg(F.sum("n").alias("n"))
+        .agg(F.sum("n").cast("float").alias("n"))
         .groupBy("lang")
-        .agg(F.collect_list(F.struct("feature", "n")).alias("counts"))
+        .agg(F.collect_list(F.struct(F.col("feature").cast("int").alias("feature"), "n")).alias("counts"))
         .toArrow()
         .sort_by("lang")
     )
-    if not found.num_rows:
-        return LanguageModel([UNDETERMINED], np.zeros((GRAMS, 1), np.int16), np.zeros((SCRIPTS, 1), bool))
-    counts = np.zeros((GRAMS + SCRIPTS, len(found)), np.float32)
-    for language, own in enumerate(found["counts"]):
-        counts[own.values.field("feature").to_numpy(), language] = own.values.field("n").to_numpy()
-    rates, scripts = (part / part.sum(axis=0) for part in np.split(counts, [GRAMS]))
-    smoothed = rates + SMOOTHING * (rates.mean(axis=1, keepdims=True) + 1 / GRAMS)
+    languages, counts = found["lang"].to_pylist() or [UNDETERMINED], found["counts"].combine_chunks()
+    owner = counts.value_parent_indices().to_numpy().astype(np.int32)
+    feature, n = (column.to_numpy() for column in counts.flatten().flatten())
+    is_gram, letters = feature < GRAMS, np.zeros((SCRIPTS, len(languages)))
+    letters[feature[~is_gram] - GRAMS, owner[~is_gram]] = n[~is_gram]
+    uses = letters >= MIN_SCRIPT_SHARE * np.maximum(letters.sum(axis=0), 1)
+
+    by_gram = np.flatnonzero(is_gram)[np.argsort(feature[is_gram], kind="stable")]
+    owner, gram, n = owner[by_gram], feature[by_gram], n[by_gram]
+    rates = n / np.bincount(owner, n)[owner]
+    unseen_rate = SMOOTHING * (np.bincount(gram, rates)[gram] / len(languages) + 1 / GRAMS)
     # Each letter is in n-grams of every length, so their evidence is averaged rather than added.
-    points = np.rint(np.log(smoothed) * POINTS_PER_NAT / LONGEST_GRAM).astype(np.int16)
-    return LanguageModel(found["lang"].to_pylist(), points, scripts >= MIN_SCRIPT_SHARE)
+    points = np.rint(np.log1p(rates / unseen_rate) * POINTS_PER_NAT / LONGEST_GRAM).astype(np.int16)
+    return LanguageModel(languages, offsets_of(np.bincount(gram, minlength=GRAMS)), owner, points, uses)
 
 
 def _prediction(model: LanguageModel, switch_penalty: float) -> Column:
@@ -106,16 +113,21 @@ def identify_languages(
     language with the most letters; on a tie, the first by name. ``score`` is its share of the letters,
     lowered where a span is uncertain or in a script that no language uses. ``switch_penalty`` is in nats.
 
-    A text that is null or has no letter is ``und``, with score 0 and no span. Every row gives a row, also one
-    that is repeated or has a null id. Other columns are ignored, and an empty table gives no rows.
+    A text that is null or has no letter is ``und``, with score 0 and no span. A very long one is scored in
+    stretches, with the same result. Every row gives a row, also one that is repeated or has a null id. Other
+    columns are ignored, and an empty table gives no rows.
     """
     return _with_prediction(docs, model, switch_penalty).select("row.doc_id", "prediction.*")
 
 
 def drop_unidentified(
-    docs: DataFrame, model: LanguageModel, min_score: float = 0.3, switch_penalty: float = SWITCH_PENALTY
+    docs: DataFrame,
+    model: LanguageModel,
+    min_score: float = 0.3,
+    switch_penalty: float = SWITCH_PENALTY,
+    languages: Collection[str] | None = None,
 ) -> DataFrame:
-    """The rows that score at least ``min_score``, with all their columns whatever their names.
+    """The rows that score at least ``min_score``, in these ``languages`` or any, with all their columns.
 
     The default keeps a clear text in up to three known languages. A model that has learnt nothing cannot
     judge, and drops only the texts without a letter.
@@ -123,4 +135,6 @@ def drop_unidentified(
     if model.languages == [UNDETERMINED]:
         min_score = 0.0
     is_identified = (F.size("prediction.spans") > 0) & (F.col("prediction.score") >= min_score)
+    if languages is not None:
+        is_identified &= F.col("prediction.lang_pred").isin(list(languages))
     return _with_prediction(docs, model, switch_penalty).where(is_identified).select("row.*")

@@ -1,11 +1,13 @@
 """The best labelling of words when every change of label costs the same penalty."""
 
+from collections.abc import Iterable
+
 import numpy as np
 
 LANE_WORDS = 128
 
 
-def _lags(scores: np.ndarray, penalties: np.ndarray) -> np.ndarray:
+def _lags(scores: np.ndarray, penalties: np.ndarray, before: np.ndarray | int) -> np.ndarray:
     """For each word and label, how far the best path that ends there is behind the best path of all.
 
     The words are cut into lanes, which advance side by side from a guess. A lane is run again while the lane
@@ -16,7 +18,7 @@ def _lags(scores: np.ndarray, penalties: np.ndarray) -> np.ndarray:
     scores = np.pad(scores, ((0, padding), (0, 0))).reshape(-1, LANE_WORDS, labels).transpose(1, 2, 0)
     floors = -np.pad(penalties, (0, padding)).reshape(-1, LANE_WORDS).T
     lags, guesses = np.empty(scores.shape, scores.dtype), np.zeros(scores.shape[1:], scores.dtype)
-    unsure = np.arange(scores.shape[2])
+    guesses[:, 0], unsure = before, np.arange(scores.shape[2])
     while len(unsure):
         lag, steps = guesses[:, unsure], scores.take(unsure, axis=2)
         for step, floor in zip(steps, floors.take(unsure, axis=1)):
@@ -29,23 +31,33 @@ def _lags(scores: np.ndarray, penalties: np.ndarray) -> np.ndarray:
     return lags.transpose(2, 0, 1).reshape(-1, labels)[:words]
 
 
-def best_spans(scores: np.ndarray, first_words: np.ndarray, penalty: int) -> tuple[np.ndarray, np.ndarray]:
+def best_spans(
+    stretches: Iterable[np.ndarray], opens: np.ndarray, penalty: int
+) -> tuple[np.ndarray, np.ndarray]:
     """The first word and the label of each span on the best paths through several texts laid end to end.
 
-    ``scores`` has an integer for each word and label. Of equal paths, that with the later spans longer and
-    of lower labels wins.
+    The ``stretches`` have an integer for each word and label, and ``opens`` marks each text's first word.
+    Only each word's best label and the start of its span are kept from a stretch, so memory does not grow
+    with words times labels. Of equal paths, that with the later spans longer and of lower labels wins.
     """
-    opens = np.zeros(len(scores), bool)
-    opens[first_words] = True
-    lags = _lags(scores, np.where(opens, 0, penalty).astype(scores.dtype))
-    is_entered = opens[:, None] | (np.roll(lags, 1, axis=0) < -penalty)
-    entered_at = np.maximum.accumulate(is_entered * np.arange(len(scores), dtype=np.int32)[:, None])
-    label_from = np.full(len(scores), -1)
+    best_label, span_start = np.zeros((2, len(opens)), np.int32)
+    done = last_lags = last_entries = 0
+    for scores in stretches:
+        words = np.arange(done, done := done + len(scores), dtype=np.int32)
+        lags = _lags(scores, np.where(opens[words], 0, penalty).astype(scores.dtype), last_lags)
+        before = np.roll(lags, 1, axis=0)
+        before[0] = last_lags
+        entries = (opens[words, None] | (before < -penalty)) * words[:, None]
+        entries[0] = np.maximum(entries[0], last_entries)
+        entries = np.maximum.accumulate(entries)
+        best_label[words] = lags.argmax(axis=1)
+        span_start[words] = entries[words - words[0], best_label[words]]
+        last_lags, last_entries = lags[-1].copy(), entries[-1].copy()
+    label_from = np.full(len(opens), -1, np.int32)
     last_words = np.flatnonzero(np.roll(opens, -1))
     while len(last_words):
-        labels = lags[last_words].argmax(axis=1)
-        starts = entered_at[last_words, labels]
-        label_from[starts] = labels
+        starts = span_start[last_words]
+        label_from[starts] = best_label[last_words]
         last_words = starts[~opens[starts]] - 1
     starts = np.flatnonzero(label_from >= 0)
     return starts, label_from[starts]

@@ -1,13 +1,14 @@
 """Counting the letter n-grams of words, and scoring words and spans by them."""
 
 from collections.abc import Iterable, Iterator
-from typing import NamedTuple
+from dataclasses import dataclass
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tallyloom.llm.tasks.batches import as_lists, run_starts, text_slices
+from tallyloom.llm.tasks.batches import as_lists, text_slices, unroll
 from tallyloom.llm.tasks.scripts import SCRIPTS, WordCutter, Words
 from tallyloom.llm.tasks.viterbi import best_spans
 
@@ -24,13 +25,39 @@ BYTES_AT_ONCE = 1024 * 1024
 SCORES_AT_ONCE = 4 * BYTES_AT_ONCE
 
 
-class LanguageModel(NamedTuple):
-    """The ``points`` of each hashed n-gram in each language, and which scripts each language ``uses``."""
+@dataclass
+class LanguageModel:
+    """Which scripts each language ``uses``, and its ``points`` for each hashed n-gram seen in it.
+
+    Those of n-gram ``g`` are ``points[starts[g] : starts[g + 1]]``, for the languages in ``owners``. All
+    others are 0, so a label with few texts takes little room.
+    """
 
     languages: list[str]
+    starts: np.ndarray
+    owners: np.ndarray
     points: np.ndarray
     uses: np.ndarray
 
+    def _table_of(self, grams: np.ndarray) -> np.ndarray:
+        row, place = unroll(self.starts[grams + 1] - self.starts[grams])
+        table, entries = np.zeros(
+            (len(grams), len(self.languages)), np.int16
+        ), self.starts[grams][row] + place
+        table[row, self.owners[entries]] = self.points[entries]
+        return table
+
+    @cached_property
+    def _whole_table(self) -> np.ndarray:
+        return self._table_of(np.arange(GRAMS))
+
+    def points_of(self, grams: np.ndarray) -> np.ndarray:
+        """The points of each of these n-grams in each language. A small table is unpacked only once."""
+        if GRAMS * len(self.languages) <= SCORES_AT_ONCE:
+            return self._whole_table.take(grams, axis=0)
+        distinct, places = np.unique(grams, return_inverse=True)
+        return self._table_of(distinct).take(places, axis=0)
+
 
 def _grams(spelling: np.ndarray) -> Iterator[np.ndarray]:
     """For each length, the hash of the n-gram that ends at each character. None reaches into another word."""
@@ -55,28 +82,61 @@ def count_features(docs: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"lang": pa.repeat(lang, len(seen)), "feature": seen, "n": counts[seen]})
 
 
-def word_scores(model: LanguageModel, words: Words, penalty: int) -> np.ndarray:
-    """How far each language is behind the best on each word.
+def _word_points(model: LanguageModel, spelling: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The points of the words that begin at ``starts``, added up a stretch of letters at a time."""
+    sums, step = np.zeros((len(starts), len(model.languages)), np.int64), _stretch(model)
+    padded = np.pad(spelling, (LONGEST_GRAM, 0))
+    for at in range(0, len(spelling), step):
+        grams = _grams(padded[at : at + step + LONGEST_GRAM])
+        points = sum(model.points_of(own[LONGEST_GRAM:]) for own in grams)
+        words = slice(np.searchsorted(starts, at, "right") - 1, np.searchsorted(starts, at + step))
+        sums[words] += np.add.reduceat(points, np.maximum(starts[words] - at, 0), dtype=np.int32)
+    return sums
+
+
+def _stretch(model: LanguageModel) -> int:
+    """How many letters, or words, are scored at a time. Their points cannot overflow 32 bits."""
+    return min(SCORES_AT_ONCE // len(model.languages) + 1, 2**18)
+
+
+def word_scores(model: LanguageModel, words: Words, some: slice, penalty: int) -> np.ndarray:
+    """How far each language is behind the best on each of ``some`` words.
 
     A language that does not use the word's script loses more than switching away and back would cost. A word
     in a script that no language uses is no evidence at all.
     """
-    points = sum(model.points.take(grams, axis=0) for grams in _grams(words.spelling))
+    starts, scripts = words.spelt_from[some], words.script[some]
+    end = next(iter(words.spelt_from[some.stop :]), None)
     is_known = model.uses.any(axis=1, keepdims=True)
-    scores = np.add.reduceat(points, words.spelt_from, dtype=np.int32) * is_known[words.script]
-    is_candidate = (model.uses | ~is_known).take(words.script, axis=0)
-    best = np.where(is_candidate, scores, np.iinfo(np.int32).min).max(axis=1, keepdims=True)
-    return np.where(is_candidate, np.maximum(scores - best, -MAX_WORD_POINTS), -2 * penalty - 1)
+    scores = _word_points(model, words.spelling[starts[0] : end], starts - starts[0]) * is_known[scripts]
+    is_candidate = (model.uses | ~is_known).take(scripts, axis=0)
+    behind = np.maximum(scores - (scores * is_candidate).max(axis=1, keepdims=True), -MAX_WORD_POINTS)
+    return np.where(is_candidate, behind, -2 * penalty - 1).astype(np.int32)
+
+
+def _certainties(stretches: Iterable[np.ndarray], starts: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """The probability of each span's label by the scores of all its words."""
+    certainty, done, carried = np.zeros(len(starts)), 0, 0
+    for scores in stretches:
+        spans = slice(np.searchsorted(starts, done, "right") - 1, np.searchsorted(starts, done + len(scores)))
+        evidence = np.add.reduceat(scores, np.maximum(starts[spans] - done, 0), dtype=np.int64)
+        evidence[0] += carried * (starts[spans.start] < done)
+        odds = np.exp((evidence - evidence.max(axis=1, keepdims=True)) / POINTS_PER_NAT)
+        certainty[spans] = odds[np.arange(len(odds)), labels[spans]] / odds.sum(axis=1)
+        done, carried = done + len(scores), evidence[-1]
+    return certainty
 
 
 def _label(model: LanguageModel, words: Words, texts: int, penalty: int) -> pa.StructArray:
-    scores = word_scores(model, words, penalty)
-    starts, labels = best_spans(scores, run_starts(words.text), penalty)
-    text, last_words = words.text[starts], np.append(starts, len(scores))[1:] - 1
+    @lru_cache(maxsize=1)
+    def scores_from(first: int) -> np.ndarray:
+        return word_scores(model, words, slice(first, first + firsts.step), penalty)
+
+    firsts = range(0, len(words.text), _stretch(model))
+    starts, labels = best_spans(map(scores_from, firsts), np.diff(words.text, prepend=-1) > 0, penalty)
+    text, last_words = words.text[starts], np.append(starts, len(words.text))[1:] - 1
 
-    evidence = np.add.reduceat(scores, starts, dtype=np.int64) / POINTS_PER_NAT
-    odds = np.exp(evidence - evidence.max(axis=1, keepdims=True))
-    certainty = odds[np.arange(len(starts)), labels] / odds.sum(axis=1)
+    certainty = _certainties(map(scores_from, firsts), starts, labels)
     familiar = np.add.reduceat(words.letters * model.uses.any(axis=1)[words.script], starts)
     letters, support = np.zeros((2, texts, len(model.languages)))
     np.add.at(letters, (text, labels), np.add.reduceat(words.letters, starts))
@@ -98,5 +158,5 @@ def _label(model: LanguageModel, words: Words, texts: int, penalty: int) -> pa.S
 def label_texts(batches: Iterable[pa.Array], model: LanguageModel, penalty: int) -> Iterator[pa.Array]:
     """The ``lang_pred``, ``score`` and ``spans`` of each text."""
     cutter = WordCutter()
-    for texts in text_slices(batches, min(SCORES_AT_ONCE // len(model.languages), BYTES_AT_ONCE)):
+    for texts in text_slices(batches, min(SCORES_AT_ONCE // len(model.languages) + 1, BYTES_AT_ONCE)):
         yield _label(model, cutter.cut(texts), len(texts), penalty)

@@ -1,7 +1,10 @@
 """Viterbi against the textbook recurrence, spans against known mixtures, and accuracy on held-out rows."""
 
+import re
+import tracemalloc
 import zlib
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -10,11 +13,12 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm.language import drop_unidentified, fit_language_model, identify_languages
 from tallyloom.llm.queries import document_languages
+from tallyloom.llm.tasks import word_scores
 from tallyloom.llm.tasks.scripts import WordCutter
 from tallyloom.llm.tasks.viterbi import best_spans
 from tallyloom.session import constant_table
 from tests.helpers import rows, run_sql
-from tests.llm.samples import ODD_DOCUMENTS, SYLLABLES, documents, prose, with_clashing_columns
+from tests.llm.samples import ODD_DOCUMENTS, SYLLABLES, documents, prose, with_clashing_columns, write_corpus
 
 
 def labelled(spark, made):
@@ -29,10 +33,12 @@ def model(spark):
 
 
 @pytest.mark.parametrize("penalty", [0, 7, 400])
-def test_viterbi_finds_the_best_score(penalty):
+def test_viterbi_finds_the_best_score_in_stretches(penalty):
     scores = np.random.default_rng(penalty).integers(-5, 1, (3_000, 3), np.int32)
     first_words = np.array([0, 1, 2, 128, 129, 700])
-    starts, labels = best_spans(scores, first_words, penalty)
+    starts, labels = best_spans(
+        np.split(scores, [1, 129, 1_000]), np.isin(range(3_000), first_words), penalty
+    )
     path = np.repeat(labels, np.diff(starts, append=len(scores)))
     for own_scores, own_path in zip(np.split(scores, first_words[1:]), np.split(path, first_words[1:])):
         best = np.zeros(3)
@@ -85,9 +91,60 @@ def test_without_labels_nothing_is_identified_and_texts_with_letters_stay(spark)
     assert rows(drop_unidentified(docs, model), "doc_id") == [(1,)]
 
 
-def test_too_many_labels_are_refused(spark):
-    with pytest.raises(ValueError, match="more than 1"):
-        fit_language_model(labelled(spark, [(1, "a", "a"), (2, "b", "b")]), max_languages=1)
+def test_hundreds_of_labels_give_a_prediction_for_every_row(spark):
+    docs = labelled(spark, [(number, prose(number, 20), f"label {number}") for number in range(600)])
+    model = fit_language_model(docs)
+    assert len(model.languages) == 600 and model.points.nbytes < 2**20
+    assert len(
+        [lang for (lang,) in rows(identify_languages(docs, model), "lang_pred") if lang != "und"]
+    ) == 600
+    assert 30 < len(fit_language_model(docs, max_sample=60).languages) < 90
+
+
+def label(model, texts: list[str]) -> list[dict]:
+    return pa.concat_arrays(list(word_scores.label_texts([pa.array(texts)], model, 3_072))).to_pylist()
+
+
+def test_stretches_change_no_span_and_bound_the_memory(model, monkeypatch):
+    texts = [" ".join(prose(n, 10 + n, lang) for n in range(9) for lang in SYLLABLES), "ab" * 900 + " стовы"]
+    at_once = label(model, texts)
+    with monkeypatch.context() as patch:
+        patch.setattr(word_scores, "SCORES_AT_ONCE", 99)
+        assert label(model, texts) == at_once
+    hundred = replace(model, languages=model.languages * 20, uses=np.tile(model.uses, 20))
+    tracemalloc.start()
+    label(hundred, [prose(1, 1_000) * 200])
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 250 * 2**20
+
+
+def plain_prediction(model, text: str) -> str:
+    """The language with the most letters on the best path, by the textbook recurrence over single words."""
+    paths = [(0, Counter())] * len(model.languages)
+    for word in re.findall(r"[^\W\d_]+", text.lower()):
+        grams = word_scores._grams(np.array([*map(ord, word), 0], np.uint32))
+        points = sum(model.points_of(own).sum(axis=0) for own in grams)
+        gains = np.maximum(points - points.max(), -word_scores.MAX_WORD_POINTS)
+        best_score, best_letters = max(paths, key=lambda path: path[0])
+        origins = (max(path, (best_score - 3_072, best_letters), key=lambda path: path[0]) for path in paths)
+        paths = [
+            (score + gain, letters + Counter({lang: len(word)}))
+            for (score, letters), gain, lang in zip(origins, gains, model.languages)
+        ]
+    _, letters = max(paths, key=lambda path: path[0])
+    return max(sorted(letters), key=letters.get)
+
+
+def test_the_query_agrees_with_plain_scoring(spark, tmp_path):
+    latin = ["en", "de", "fi"]
+    made = [
+        (n, f"{prose(n, 30, latin[n % 3])} {prose(n, n % 45, latin[n // 3 % 3])}", latin[n % 3])
+        for n in range(90)
+    ]
+    model = fit_language_model(labelled(spark, [row for row in made if zlib.crc32(b"%d" % row[0]) % 5]))
+    found = document_languages(spark, write_corpus(tmp_path, documents=labelled(spark, made)))
+    assert rows(found, "doc_id lang_pred") == [(n, plain_prediction(model, text)) for n, text, _ in made]
 
 
 def test_held_out_accuracy_without_the_held_out_labels(spark, data_dir, source):
