@@ -1,16 +1,17 @@
 """Sequence packing by shortest-pack-first over the length histogram (Krell and others, 2021).
 
 Only the histogram of piece lengths is packed, so the plan is as small for a billion documents as for a few
-thousand. A piece then finds its place in the plan by its rank among the pieces of its length.
+thousand. A piece then finds its place in the plan by its rank among the pieces of its length. Where the
+lengths are so awkward that the plan would be much padding, they are cut further and planned again.
 """
 
 import heapq
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.llm.inputs import read_tokenizer
@@ -21,6 +22,8 @@ from tallyloom.session import constant_table, save_step
 
 TOKENIZER = "byte_bpe_50k.json"
 MAX_LENGTH = 1_024
+# Documents are kept whole unless more than this share of the sequences would be padding.
+MAX_PADDING = 0.03
 RANGE_COLUMNS = ("length", "first_rank", "ranks", "first_sequence", "first_offset", "per_sequence")
 
 
@@ -54,6 +57,35 @@ def shortest_pack_first(histogram: Mapping[int, int], max_length: int) -> list[P
     return sorted(patterns, reverse=True)
 
 
+def gap_filling_cuts(
+    histogram: Mapping[int, int], max_length: int, max_padding: float
+) -> dict[int, list[int]]:
+    """Into which parts to cut the pieces of some lengths, so that their plan has little padding.
+
+    The longest piece of a wasteful pattern gives up what it has beyond an even share of a sequence, such as
+    600 beyond 512. Even shares fill sequences among themselves, and the rests go into gaps.
+    """
+
+    def evened(length: int) -> list[int]:
+        share = max_length // (max_length // (length + 1) + 1)
+        return [share, length - share] if share < length else [length]
+
+    parts = {length: [length] for length in histogram}
+    while True:
+        counts = Counter()
+        for length, own in parts.items():
+            for part in own:
+                counts[part] += histogram[length]
+        patterns = shortest_pack_first(counts, max_length)
+        padding = sum((max_length - own.filled) * own.count for own in patterns)
+        wasteful = (own for own in patterns if own.filled < (1 - max_padding) * max_length)
+        awkward = {next((n for n in own.lengths if len(evened(n)) > 1), 0) for own in wasteful} - {0}
+        if not awkward or padding < max_length * max(max_padding * sum(own.count for own in patterns), 1):
+            return {length: own for length, own in parts.items() if len(own) > 1}
+        for length, own in parts.items():
+            parts[length] = [new for part in own for new in (evened(part) if part in awkward else [part])]
+
+
 def _rank_ranges(patterns: list[Pattern]) -> Iterator[tuple[int, ...]]:
     """A row of ``RANGE_COLUMNS`` for each of a pattern's lengths, of which ``sqrt(2 * max_length)`` fit."""
     next_rank, first_sequence = Counter(), 0
@@ -67,9 +99,13 @@ def _rank_ranges(patterns: list[Pattern]) -> Iterator[tuple[int, ...]]:
 
 
 def cut_pieces(
-    docs: DataFrame, tokenizer_file: str = TOKENIZER, max_length: int = MAX_LENGTH, end_id: int = 0
+    docs: DataFrame,
+    tokenizer_file: str = TOKENIZER,
+    max_length: int = MAX_LENGTH,
+    end_id: int = 0,
+    cuts: Mapping[int, list[int]] | None = None,
 ) -> DataFrame:
-    """Tokenise each document, add ``end_id``, and cut it only where it is longer than a sequence.
+    """Tokenise each document, add ``end_id``, and cut it where it is longer than a sequence, and by ``cuts``.
 
     A piece has ``doc_id``, ``start``, ``length``, ``ids`` (little-endian unsigned 32-bit numbers, as bytes)
     and ``doc_tokens``. A null or empty text is ``end_id`` alone. Every row is a document, also one that is
@@ -78,7 +114,7 @@ def cut_pieces(
     tokenizer = docs.sparkSession.sparkContext.broadcast({"definition": read_tokenizer(tokenizer_file)})
     texts = docs.select("doc_id", F.col("text").cast("string"))
     return texts.mapInArrow(
-        partial(cut_documents, tokenizer=tokenizer, max_length=max_length, end_id=end_id),
+        partial(cut_documents, tokenizer=tokenizer, max_length=max_length, end_id=end_id, cuts=cuts or {}),
         f"doc_id {texts.dtypes[0][1]}, start bigint, length bigint, ids binary, doc_tokens bigint",
     )
 
@@ -90,12 +126,20 @@ def pack_pieces(pieces: DataFrame, max_length: int = MAX_LENGTH) -> DataFrame:
     except that the two new ones replace any of the same name. Pieces of equal length are ordered by a hash
     of their columns, repeated ones get a place each, and an empty table gives no rows.
     """
+    return _place(*_measure(pieces, max_length), max_length)
+
+
+def _measure(pieces: DataFrame, max_length: int) -> tuple[DataFrame, dict[int, int]]:
     wrapped = pieces.select(F.col("length").cast("bigint"), row_hash(pieces), F.struct("*"))
     rows = save_step(wrapped.toDF("length", "lot", "piece"))
     valid_length = F.when(F.col("length").between(1, max_length), F.col("length"))
     histogram = dict(rows.groupBy(valid_length).count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length from 1 to {max_length}")
+    return rows, histogram
+
+
+def _place(rows: DataFrame, histogram: Mapping[int, int], max_length: int) -> DataFrame:
     ranges = _rank_ranges(shortest_pack_first(histogram, max_length))
     plan = constant_table(rows.sparkSession, ranges, ", ".join(f"{name} bigint" for name in RANGE_COLUMNS))
     placed = join_by_rank(rows, "length", "lot", histogram, plan)
@@ -107,6 +151,30 @@ def pack_pieces(pieces: DataFrame, max_length: int = MAX_LENGTH) -> DataFrame:
     return placed.select(piece.alias("piece")).select("piece.*")
 
 
+def pack_documents(
+    docs: DataFrame,
+    tokenizer_file: str = TOKENIZER,
+    max_length: int = MAX_LENGTH,
+    end_id: int = 0,
+    max_padding: float = MAX_PADDING,
+    digest: Callable[[str], Column] = F.col,
+) -> DataFrame:
+    """``cut_pieces`` and ``pack_pieces`` in one, with further cuts that keep padding low for any lengths.
+
+    Those take a second pass over the texts, which most corpora do not need. A ``digest`` such as ``F.crc32``
+    takes the place of each piece's ``ids``, which are then neither stored nor shuffled.
+    """
+
+    def measure(cuts: Mapping[int, list[int]]) -> tuple[DataFrame, dict[int, int]]:
+        pieces = cut_pieces(docs, tokenizer_file, max_length, end_id, cuts)
+        return _measure(pieces.withColumn("ids", digest("ids")), max_length)
+
+    rows, histogram = measure({})
+    if cuts := gap_filling_cuts(histogram, max_length, max_padding):
+        rows, histogram = measure(cuts)
+    return _place(rows, histogram, max_length)
+
+
 def assemble_sequences(packed: DataFrame, max_length: int = MAX_LENGTH, pad_id: int = 0) -> DataFrame:
     """One row per sequence: its ``ids``, its ``tokens`` before padding, and where its ``pieces`` lie.
 

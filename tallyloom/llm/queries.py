@@ -12,7 +12,7 @@ from tallyloom.llm.lexical_search import ranked_search
 from tallyloom.llm.license_signatures import SIGNATURES
 from tallyloom.llm.licenses import scan_licenses
 from tallyloom.llm.minhash import minhash_components
-from tallyloom.llm.packing import cut_pieces, pack_pieces
+from tallyloom.llm.packing import pack_documents
 from tallyloom.llm.quality import judge_quality
 from tallyloom.llm.sharding import assign_shards
 from tallyloom.llm.simhash import near_duplicate_groups
@@ -41,16 +41,18 @@ def _documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's SimHash, the smallest id among its near duplicates, and whether it is the one kept."""
+    """Each document's SimHash, the smallest id among its near duplicates, and whether it is the one kept.
+
+    ``rows`` says how often a document occurs with the same id and text.
+    """
     groups = near_duplicate_groups(_documents(spark, folder), shingle_words=3, max_distance=2)
     in_hexadecimal = F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
-    return groups.select("doc_id", in_hexadecimal.alias("fingerprint"), "component_id", "kept")
+    return groups.select("doc_id", in_hexadecimal.alias("fingerprint"), "component_id", "kept", "rows")
 
 
 def packing_manifest(docs: DataFrame) -> DataFrame:
     """Where each piece of the documents lies in sequences of 1,024 tokens, with a checksum of its ids."""
-    pieces = cut_pieces(docs).withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
-    return pack_pieces(pieces)
+    return pack_documents(docs, digest=F.crc32).withColumnRenamed("ids", "ids_crc32")
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:

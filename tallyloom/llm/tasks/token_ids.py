@@ -127,9 +127,14 @@ class WordEncoder:
 
 
 def cut_documents(
-    docs: Iterable[pa.RecordBatch], tokenizer: Broadcast, max_length: int, end_id: int
+    docs: Iterable[pa.RecordBatch],
+    tokenizer: Broadcast,
+    max_length: int,
+    end_id: int,
+    cuts: dict[int, list[int]],
 ) -> Iterator[pa.RecordBatch]:
-    """Each document's ids and ``end_id``, as pieces of ``max_length`` and then one of the rest."""
+    """Each document's ids and ``end_id``, as pieces of ``max_length`` and a rest, divided by ``cuts``."""
+    parts_by_length = pa.array([cuts.get(length, [length]) for length in range(max_length + 1)])
     # A worker keeps a broadcast value between tasks, and with it the words that its encoder has seen.
     if "encoder" not in tokenizer.value:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -141,12 +146,13 @@ def cut_documents(
             ids = np.insert(ids, np.cumsum(counts), end_id).astype(ID_TYPE, copy=False)
             totals = counts.astype(np.int64) + 1
             doc, number = unroll(-(-totals // max_length))
-            lengths = np.minimum(totals[doc] - number * max_length, max_length)
+            parts = parts_by_length.take(np.minimum(totals[doc] - number * max_length, max_length))
+            doc, lengths = np.repeat(doc, parts.value_lengths()), parts.flatten().to_numpy()
             buffers = [None, pa.py_buffer(offsets_of(lengths) * ID_TYPE.itemsize), pa.py_buffer(ids)]
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"][rows].take(doc),
-                    "start": number * max_length,
+                    "start": offsets_of(lengths)[:-1] - offsets_of(totals)[doc],
                     "length": lengths,
                     "ids": pa.Array.from_buffers(pa.large_binary(), len(doc), buffers).cast(pa.binary()),
                     "doc_tokens": totals[doc],

@@ -6,17 +6,31 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tallyloom.llm.inputs import read_tokenizer
-from tallyloom.llm.packing import TOKENIZER, assemble_sequences, cut_pieces, pack_pieces, shortest_pack_first
+from tallyloom.llm.packing import (
+    TOKENIZER,
+    assemble_sequences,
+    cut_pieces,
+    gap_filling_cuts,
+    pack_pieces,
+    shortest_pack_first,
+)
 from tallyloom.llm.queries import packed_sequences
 from tallyloom.llm.tasks import token_ids
 from tallyloom.session import constant_table
 from tests.helpers import rows, run_sql
-from tests.llm.samples import ODD_DOCUMENTS, documents, prose, rows_with_tasks, with_clashing_columns
+from tests.llm.samples import (
+    ODD_DOCUMENTS,
+    documents,
+    prose,
+    rows_with_tasks,
+    with_clashing_columns,
+    write_corpus,
+)
 
 FRAGMENTS = [*"ab .,'\n\t1é漢😀\xa0\u3000\u2009\x85\x1c", "  ", "'s", "'ll", " the", "<|endoftext|>"]
 
@@ -90,13 +104,34 @@ def test_a_piece_that_fits_no_sequence_is_refused(spark):
         pack_pieces(constant_table(spark, [(1, 0, 9)], "doc_id int, start int, length int"), 8)
 
 
-def test_the_sample_documents(spark, data_dir, ids_of):
-    docs = run_sql(data_dir / "sf0.01", "SELECT doc_id, text FROM documents").to_pylist()
+@settings(deadline=None, database=None)
+@given(st.dictionaries(st.integers(1, 1_024), st.integers(10**5, 10**9), min_size=1, max_size=6))
+@example({513: 400})
+@example({600: 400})
+@example({700: 400})
+def test_any_lengths_can_be_cut_to_fill_their_sequences(histogram):
+    cuts, parts = gap_filling_cuts(histogram, 1_024, 0.03), Counter()
+    for length, count in histogram.items():
+        for part in cuts.get(length, [length]):
+            parts[part] += count
+    assert all(sum(own) == length for length, own in cuts.items())
+    sequences = sum(own.count for own in shortest_pack_first(parts, 1_024))
+    assert sum(length * count for length, count in histogram.items()) >= 0.95 * 1_024 * sequences
+
+
+@pytest.fixture(params=["sample", "just over half a sequence each"])
+def corpus(request, spark, data_dir, tmp_path):
+    if request.param == "sample":
+        return data_dir / "sf0.01"
+    texts = (f"{number}" + " cat dog" * (260 + number % 40) for number in range(400))
+    return write_corpus(tmp_path, documents=documents(spark, enumerate(texts)))
+
+
+def test_every_id_lies_in_one_piece_of_full_sequences(spark, corpus, ids_of):
+    docs = run_sql(corpus, "SELECT doc_id, text FROM documents").to_pylist()
     ids = {doc["doc_id"]: ids_of(doc["text"]) for doc in docs}
     covered, places = Counter(), defaultdict(list)
-    for doc_id, start, length, crc, tokens, sequence, offset in rows(
-        packed_sequences(spark, data_dir / "sf0.01")
-    ):
+    for doc_id, start, length, crc, tokens, sequence, offset in rows(packed_sequences(spark, corpus)):
         assert (start, tokens) == (covered[doc_id], len(ids[doc_id]))
         assert crc == zlib.crc32(np.array(ids[doc_id][start : start + length], "<u4"))
         covered[doc_id] += length
