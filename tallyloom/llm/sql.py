@@ -5,29 +5,30 @@ WITH rules(verdict, host, path) AS (
     VALUES ('allow', 'org', '/'), ('block', 'example.org', '/es/'), ('block', 'example.org', '/en/1'),
            ('allow', 'com', '/fr/'), ('block', 'com', '/de/')
 ), urls AS (
-    SELECT page_id,
+    SELECT page_id, url, count(*) AS copies,
            translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
                      'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
            regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
-    FROM pages
+    FROM pages GROUP BY page_id, url
 )
-SELECT page_id, u.host, u.path, r.host || r.path AS rule, coalesce(r.verdict, 'allow') AS verdict
+SELECT page_id, u.host, u.path, r.host || r.path AS rule, coalesce(r.verdict, 'allow') AS verdict,
+       copies AS rows
 FROM urls u
 LEFT JOIN rules r ON ends_with('.' || u.host, '.' || r.host) AND starts_with(u.path, r.path)
-QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(r.host || r.path) DESC) = 1
+QUALIFY row_number() OVER (PARTITION BY page_id, url ORDER BY length(r.host || r.path) DESC) = 1
 """
 
 NEAREST_VECTORS = """
-WITH vectors AS (
-    SELECT vec_id, [floor(1024 * x::DOUBLE) FOR x IN embedding] AS vector
+WITH vectors AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_no, vec_id, [floor(1024 * x::DOUBLE) FOR x IN embedding] AS vector
     FROM embeddings
     WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
 ), scores AS (
-    SELECT q.vec_id AS query_id, v.vec_id, list_inner_product(q.vector, v.vector)::BIGINT AS score
-    FROM vectors q JOIN vectors v ON q.vec_id <> v.vec_id
+    SELECT q.row_no, q.vec_id AS query_id, v.vec_id, list_inner_product(q.vector, v.vector)::BIGINT AS score
+    FROM vectors q JOIN vectors v ON q.row_no <> v.row_no
     WHERE q.vec_id % 100 = 0
 )
-SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INTEGER AS rank,
+SELECT query_id, (row_number() OVER (PARTITION BY row_no ORDER BY score DESC, vec_id))::INTEGER AS rank,
        vec_id, score
 FROM scores
 QUALIFY rank <= 10

@@ -1,16 +1,19 @@
-"""Bounds on inner products from grid cells, and their refinement, for one block of vectors and of queries."""
+"""Bounds on inner products from grid cells, for a task's vectors and a block of queries, and exact scores."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 
-from tallyloom.llm.tasks.batches import as_lists, unroll
+from tallyloom.llm.tasks.batches import run_starts, unroll
 
 QUERIES_AT_ONCE = 128
 # Bounds are widened by this share of the magnitudes, far more than floating-point sums can be off.
 ROUNDING = 1e-9
 SCORE_RANGE = np.iinfo(np.int64)
+# With more candidates than this left after pruning, a task passes them on and starts afresh.
+CANDIDATES_HELD = 2_000_000
 
 
 def _matrix(vectors: pa.Array, dimensions: int) -> np.ndarray:
@@ -30,59 +33,63 @@ def approximate(vectors: pa.Array, marks: np.ndarray) -> pa.Array:
     return pa.array(map(bytes, cells), pa.binary())
 
 
-def _bounds(queries: pa.Table, block: pa.Table, marks: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """Each query's vector, with the least and the most that it can score with each row but its own."""
-    cells = np.frombuffer(b"".join(block["cells"].to_pylist()), np.uint8).reshape(len(block), len(marks))
+def _boxes(batch: pa.RecordBatch, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The centre of each vector's cell, and how far it reaches in each dimension."""
+    cells = np.frombuffer(b"".join(batch["cells"].to_pylist()), np.uint8).reshape(len(batch), len(marks))
     low, high = (edges[np.arange(len(marks)), cells] for edges in (marks[:, :-1], marks[:, 1:]))
-    centres, radii = (low + high) / 2, (high - low) / 2 + ROUNDING * (abs(low) + abs(high))
-    ids = block["vec_id"].to_numpy()
-    for some in queries.combine_chunks().to_batches(QUERIES_AT_ONCE):
-        vectors = _matrix(some["vector"], len(marks))
-        middle, spread = vectors.astype(float) @ centres.T, abs(vectors.astype(float)) @ radii.T
-        middle[some["query_id"].to_numpy()[:, None] == ids] = -np.inf
-        yield from zip(vectors, np.clip(middle - spread, None, SCORE_RANGE.max), middle + spread)
-
-
-def scan_cells(queries: pa.Table, block: pa.Table, marks: np.ndarray, k: int) -> pa.Table:
-    """For each query, the ``k`` best scores that the block is ``sure`` to reach, and its ``ceiling``."""
-    sure, ceilings = [np.empty(0)], []
-    for _, least, most in _bounds(queries, block, marks):
-        sure.append(np.partition(least, -k)[-k:].copy() if len(least) > k else least)
-        ceilings.append(most.max(initial=-np.inf))
-    return pa.table(
-        {
-            "query_id": queries["query_id"],
-            "block": queries["block"],
-            "sure": as_lists(np.concatenate(sure), list(map(len, sure[1:]))),
-            "ceiling": pa.array(ceilings, pa.float64()),
-        }
-    )
-
-
-def _exact_scores(rows: np.ndarray, query: np.ndarray) -> np.ndarray:
-    if (abs(rows.astype(float)) @ abs(query.astype(float))).max() < SCORE_RANGE.max / 2:
-        return rows @ query
-    unbounded = rows.astype(object) @ query.astype(object)
-    return np.clip(unbounded, SCORE_RANGE.min, SCORE_RANGE.max).astype(np.int64)
-
-
-def refine(queries: pa.Table, block: pa.Table, marks: np.ndarray, k: int) -> pa.Table:
-    """Each query's ``k`` best rows of the block among those that could reach its ``floor``.
-
-    Exact vectors are read most promising first, until the next one's bound is below the ``k``-th score.
-    """
-    ids, exact = block["vec_id"].to_numpy(), block["vector"].combine_chunks()
-    found = [np.empty((0, 3), np.int64)]
-    for query_id, floor, (query, _, most) in zip(
-        queries["query_id"].to_pylist(), queries["floor"].to_pylist(), _bounds(queries, block, marks)
-    ):
-        most = np.maximum(most, SCORE_RANGE.min)
-        waiting = np.flatnonzero((most >= floor) & (ids != query_id))
-        waiting, best, step = waiting[np.argsort(-most[waiting])], found[0], k
-        while len(waiting) and (len(best) < k or most[waiting[0]] >= best[-1, 2]):
-            rows, waiting, step = waiting[:step], waiting[step:], 2 * step
-            scores = _exact_scores(_matrix(exact.take(rows), len(marks)), query)
-            best = np.vstack([best, np.column_stack([np.full(len(rows), query_id), ids[rows], scores])])
-            best = best[np.lexsort([best[:, 1], ~best[:, 2]])[:k]]
-        found.append(best)
-    return pa.table(dict(zip(("query_id", "vec_id", "score"), np.vstack(found).T)))
+    return (low + high) / 2, (high - low) / 2 + ROUNDING * (abs(low) + abs(high))
+
+
+def _prune(found: list[pa.Table], floors: np.ndarray, k: int) -> pa.Table:
+    """Raise each query's floor to its ``k``-th surest score, and drop what can at best lose a tie."""
+    order = [("query", "ascending"), ("least", "descending"), ("first_id", "ascending")]
+    table = pa.concat_tables(found).sort_by(order)
+    query, least, most, ids = (table[name].to_numpy() for name in ("query", "least", "most", "first_id"))
+    is_kth = unroll(np.diff(run_starts(query), append=len(query)))[1] == k - 1
+    sure, last_ids = np.full(len(floors), -np.inf), np.full(len(floors), SCORE_RANGE.max)
+    sure[query[is_kth]], last_ids[query[is_kth]] = least[is_kth], ids[is_kth]
+    np.maximum(floors, sure, out=floors)
+    return table.filter((most >= floors[query]) & ((most > sure[query]) | (ids <= last_ids[query])))
+
+
+def scan_cells(
+    entries: Iterable[pa.RecordBatch], queries: Broadcast, marks: np.ndarray, k: int
+) -> Iterator[pa.RecordBatch]:
+    """Each ``entry`` that could be among a ``query``'s best ``k`` here, with its ``least`` and ``most``."""
+
+    def named(table: pa.Table) -> list[pa.RecordBatch]:
+        return table.set_column(
+            0, "query", queries.value["query"].take(table["query"])
+        ).drop("first_id").to_batches()
+
+    sought = _matrix(queries.value["sought"].combine_chunks(), len(marks)).astype(float)
+    floors, found = np.full(len(sought), -np.inf), []
+    for batch in entries:
+        centres, radii = _boxes(batch, marks)
+        for first in range(0, len(sought), QUERIES_AT_ONCE):
+            some, floor = sought[first : first + QUERIES_AT_ONCE], floors[first : first + QUERIES_AT_ONCE]
+            middle, spread = some @ centres.T, abs(some) @ radii.T
+            least, most = (
+                np.clip(own, SCORE_RANGE.min, SCORE_RANGE.max) for own in (middle - spread, middle + spread)
+            )
+            if len(batch) >= k and np.isinf(floor).any():
+                np.maximum(floor, np.partition(least, -k)[:, -k], out=floor)
+            query, row = np.nonzero(most >= floor[:, None])
+            bounds = {"least": least[query, row], "most": most[query, row]}
+            ids = {name: batch[name].take(row) for name in ("entry", "first_id")}
+            found.append(pa.table({"query": first + query, **ids, **bounds}))
+            if sum(map(len, found)) > 2 * min(CANDIDATES_HELD, 8 * k * len(sought)):
+                found = [_prune(found, floors, k)]
+                if len(found[0]) > CANDIDATES_HELD:
+                    yield from named(found.pop())
+    if found:
+        yield from named(_prune(found, floors, k))
+
+
+def exact_scores(vectors: pa.Array, sought: pa.Array) -> pa.Array:
+    """The inner product of each pair of vectors, or the nearest that fits 64 bits."""
+    dimensions = vectors.value_lengths().to_numpy().max(initial=0)
+    left, right = _matrix(vectors, dimensions), _matrix(sought, dimensions)
+    if abs(left.astype(float) * right).sum(axis=1).max(initial=0) >= SCORE_RANGE.max / 2:
+        left, right = left.astype(object), right.astype(object)
+    return pa.array(np.clip((left * right).sum(axis=1), SCORE_RANGE.min, SCORE_RANGE.max).astype(np.int64))

@@ -76,14 +76,14 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, prefix_
     one without a host or a known verdict is ignored.
 
     A URL that is null or has no ``://`` has an empty host and path, and no rule. Long URLs count whole. Rows
-    that repeat both id and URL give one row, and a null id is an id like any other. Other columns are
-    ignored, and an empty table gives no rows.
+    that repeat both id and URL give one row, which counts them in ``rows``. A null id is an id like any
+    other. Other columns are ignored, and an empty table gives no rows.
     """
     rules = _usable(rules)
     listed = rules.select(F.concat("host", "path").alias("rule"), F.length("host").alias("depth"), "verdict")
-    urls = _with_parts(pages.select("page_id", "url"))
+    urls = _with_parts(pages.groupBy("page_id", "url").agg(F.count("*").alias("rows")))
     urls = urls.withColumns({"labels": _labels("host"), "chars": F.length("path")})
-    probes = urls.select("page_id", "url", F.explode_outer(_expressions(rules)).alias("expression"))
+    probes = urls.select("page_id", "url", "rows", F.explode_outer(_expressions(rules)).alias("expression"))
     hits = balanced_lookup(
         _with_hashes(probes, "expression", "digest", prefix_bytes),
         _with_hashes(listed, "rule", "rule_digest", prefix_bytes),
@@ -92,9 +92,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, prefix_
     )
     precedence = F.struct(F.length("rule"), F.col("verdict") == BLOCK, "depth", "rule", "verdict")
     confirmed = F.when(F.col("digest") == F.col("rule_digest"), precedence)
-    decided = _with_parts(hits.groupBy("page_id", "url").agg(F.max(confirmed).alias("best")))
+    best, rows = F.max(confirmed).alias("best"), F.max("rows").alias("rows")
+    decided = _with_parts(hits.groupBy("page_id", "url").agg(best, rows))
     verdict = F.coalesce("best.verdict", F.lit(default))
-    return decided.select("page_id", "url", "host", "path", "best.rule", verdict.alias("verdict"))
+    return decided.select("page_id", "url", "host", "path", "best.rule", verdict.alias("verdict"), "rows")
 
 
 def drop_blocked(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:

@@ -3,87 +3,74 @@
 Every dimension is cut into equally full cells, and a vector is approximated by its cell numbers. These bound
 its score with any query from both sides; the highest possible score is the lowest possible distance.
 
-The first phase meets blocks of queries with blocks of approximations, without touching an exact vector. It
-gives each query a floor: a score that ``k`` rows are sure to reach. The second sends a query only to the
-blocks that could reach its floor, and reads exact vectors there in the order of their bounds until the
-``k``-th result is certain. A query leaves at most ``k`` values per block, however many vectors tie.
+The first phase scans the cells where they lie, once for each block of queries, and touches no exact vector. A
+task keeps a running floor for each query, a score that enough rows are sure to reach, and passes on only the
+vectors that could reach it. The second phase fetches those by id, in the order of their bounds, until the
+``k``-th result is certain. Equal vectors are indexed once, however many rows have them.
 """
 
 from dataclasses import dataclass
-from math import ceil
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, PandasCogroupedOps
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyloom.llm.joins import shuffle_tasks
-from tallyloom.llm.tasks.approximations import approximate, refine, scan_cells
-from tallyloom.operators.ordering import first_n
+from tallyloom.llm.tasks.approximations import approximate, exact_scores, scan_cells
+from tallyloom.operators.joins import lookup, matched
+from tallyloom.operators.ordering import first_n, running_total
 from tallyloom.session import save_step
 
-# A block of vectors or of queries has about this many components.
-BLOCK_COMPONENTS = 512 * 1024
-MAX_BLOCK_ROWS = 16_384
+# A block of queries is broadcast, and has at most this many components and rows.
+BLOCK_COMPONENTS = 2 * 1024 * 1024
+MAX_BLOCK_ROWS = 32_768
+# Each turn of the second phase fetches so many times more vectors for a query than the one before.
+FETCH_GROWTH = 8
 
 
 def integer_vectors(embeddings: DataFrame, scale: int = 1_024) -> DataFrame:
-    """Each ``vec_id`` with its ``vector``: ``floor(scale * x)`` for every component of its ``embedding``.
+    """Each row's ``vec_id`` and ``vector``: ``floor(scale * x)`` for every component of its ``embedding``.
 
-    Rows take no part if their id or embedding is null, or a component null or not finite. A component beyond
-    64 bits becomes the nearest that fits. A repeated id counts once, with its greatest vector. Other columns
-    are ignored.
+    Rows take no part if their embedding is null, or a component null or not finite. A component beyond 64
+    bits becomes the nearest that fits. Rows with a repeated or null id all stay. Other columns are ignored.
     """
     components = F.col("embedding").cast("array<double>")
-    is_usable = F.isnotnull("vec_id") & F.forall(components, lambda x: F.abs(x) < float("inf"))
+    usable = embeddings.where(F.forall(components, lambda x: F.abs(x) < float("inf")))
     vector = F.transform(components, lambda x: F.floor(x * scale))
-    usable = embeddings.where(is_usable).select(F.col("vec_id").cast("bigint"), vector.alias("vector"))
-    return usable.groupBy("vec_id").agg(F.max("vector").alias("vector"))
-
-
-def _one_of(column: str, parts: Column | int) -> Column:
-    return F.pmod(F.xxhash64(column), F.lit(parts))
-
-
-def _each_of(parts: Column | int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(parts).cast("bigint") - 1))
-
-
-def _meet(queries: DataFrame, vectors: DataFrame) -> PandasCogroupedOps:
-    """Both sides grouped by ``block`` and ``turn``. The tasks are fixed, since few bytes mean much work."""
-    left, right = (
-        side.repartition(shuffle_tasks(side), "block", "turn").groupBy("block", "turn")
-        for side in (queries, vectors)
-    )
-    return left.cogroup(right)
+    return usable.select(F.col("vec_id").cast("bigint"), vector.alias("vector"))
 
 
 @dataclass(frozen=True)
 class ApproximationFile:
     """An index of integer vectors, in the shared folder. It can answer any number of searches."""
 
-    # ``block``, ``vec_id``, ``cells`` and ``vector``. Parquet keeps the cells apart from the exact vectors.
+    # Each distinct ``vector`` with its ``key``, a number ``entry``, its ``first_id`` and its ``cells``.
+    # Parquet keeps the cells apart from the exact vectors.
+    entries: DataFrame
+    # The ``key`` and ``vec_id`` of every row.
     rows: DataFrame
     # For each dimension, the edges of its cells.
     marks: np.ndarray
-    blocks: int
     block_rows: int
 
     @classmethod
-    def build(cls, vectors: DataFrame, bits: int = 6, block_rows: int | None = None) -> "ApproximationFile":
+    def build(cls, vectors: DataFrame, bits: int = 8, block_rows: int | None = None) -> "ApproximationFile":
         """Index every row of ``integer_vectors`` with ``2 ** bits`` cells a dimension, fitted to all rows.
 
-        ``bits`` and ``block_rows`` decide how much is read and how the work is divided, never a result.
+        ``bits`` and the ``block_rows`` of queries decide how much is read and how often, never a result.
         """
         if not 1 <= bits <= 8:
             raise ValueError("A cell number must have 1 to 8 bits")
-        vectors = save_step(vectors)
-        total, value = vectors.count(), F.col("value").cast("double")
-        inner = F.percentile_approx(value, [cell / 2**bits for cell in range(1, 2**bits)], 4 * 2**bits)
+        rows = save_step(vectors.withColumn("key", F.unhex(F.sha1(F.col("vector").cast("string")))))
+        first_id = F.coalesce(F.min("vec_id"), F.lit(2**63 - 1)).alias("first_id")
+        distinct = save_step(rows.groupBy("key").agg(F.first("vector").alias("vector"), first_id))
+        total, value = distinct.count(), F.col("value").cast("double")
+        inner = F.percentile_approx(value, [cell / 2**bits for cell in range(1, 2**bits)], 2 * 2**bits)
         # A vector that lacks a dimension has 0 there.
         padding = F.when(F.count("*") < total, 0.0)
         low, high = F.least(F.min(value), padding), F.greatest(F.max(value), padding)
-        dimensions = vectors.select(F.posexplode("vector").alias("dimension", "value")).groupBy("dimension")
+        dimensions = distinct.select(F.posexplode("vector").alias("dimension", "value")).groupBy("dimension")
         edges = sorted(dimensions.agg(F.concat(F.array(low), inner, F.array(high))).collect())
         marks = np.array([own for _, own in edges]).reshape(len(edges), 2**bits + 1)
 
@@ -91,43 +78,77 @@ class ApproximationFile:
         def cells_of(batch: pa.Array) -> pa.Array:
             return approximate(batch, marks)
 
-        block_rows = block_rows or min(ceil(BLOCK_COMPONENTS / max(len(marks), 1)), MAX_BLOCK_ROWS)
-        blocks = max(ceil(total / block_rows), 1)
-        rows = vectors.withColumns({"block": _one_of("vec_id", blocks), "cells": cells_of("vector")})
-        return cls(save_step(rows), marks, blocks, block_rows)
-
-    def _promising_blocks(self, queries: DataFrame, k: int) -> DataFrame:
-        """Each ``query_id`` with its ``floor``, once for every ``block`` that could reach it."""
-        marks, turns = self.marks, max(ceil(queries.count() / self.block_rows), 1)
-        asking = queries.withColumns({"turn": _one_of("query_id", turns), "block": _each_of(self.blocks)})
-        serving = self.rows.drop("vector").withColumn("turn", _each_of(turns))
-        bounds = _meet(asking, serving).applyInArrow(
-            lambda some, block: scan_cells(some, block, marks, k),
-            "query_id bigint, block bigint, sure array<double>, ceiling double",
+        entries = distinct.withColumns(
+            {"entry": F.monotonically_increasing_id(), "cells": cells_of("vector")}
+        )
+        block_rows = block_rows or min(BLOCK_COMPONENTS // (len(marks) + 1) + 1, MAX_BLOCK_ROWS)
+        return cls(save_step(entries, replaces=distinct), rows.drop("vector"), marks, block_rows)
+
+    def _candidates(self, queries: DataFrame, k: int) -> DataFrame:
+        """The entries that could be among each ``query``'s best ``k``, with their ``place`` by ``most``."""
+        cells, found = self.entries.select("entry", "first_id", "cells"), []
+        for first in range(1, max(queries.count(), 1) + 1, self.block_rows):
+            block = queries.where(F.col("query").between(first, first + self.block_rows - 1))
+            shared = queries.sparkSession.sparkContext.broadcast(block.select("query", "sought").toArrow())
+            scan = partial(scan_cells, queries=shared, marks=self.marks, k=k)
+            found.append(cells.mapInArrow(scan, "query bigint, entry bigint, least double, most double"))
+        by_query = Window.partitionBy("query")
+        surest_first = by_query.orderBy(F.desc("least")).rowsBetween(
+            Window.unboundedPreceding, Window.currentRow
+        )
+        return save_step(
+            reduce(DataFrame.union, found)
+            .withColumn("floor", F.nth_value("least", k).over(surest_first))
+            .where("floor IS NULL OR most >= floor")
+            .withColumn("place", F.row_number().over(by_query.orderBy(F.desc("most"), "entry")))
+            .select("query", "entry", "most", "place")
         )
-        scanned = save_step(bounds)
-        sure = scanned.select("query_id", F.explode("sure").alias("floor"))
-        floors = first_n(sure, ["query_id"], [F.desc("floor")], k, "rank").where(F.col("rank") == k)
-        blocks = scanned.join(floors, "query_id", "left").fillna(float("-inf"), ["floor"])
-        reaches = F.greatest("ceiling", F.lit(-(2.0**63))) >= F.col("floor")
-        return save_step(blocks.where(reaches).select("query_id", "block", "floor"), replaces=scanned)
+
+    def _fetch(self, wanted: DataFrame, queries: DataFrame) -> DataFrame:
+        """The exact ``score`` of each wanted ``query`` and ``entry``."""
+
+        @F.arrow_udf("bigint")
+        def inner_product(vectors: pa.Array, sought: pa.Array) -> pa.Array:
+            return exact_scores(vectors, sought)
+
+        pairs = lookup(wanted, self.entries.drop("cells"), ["entry"], "inner").join(queries, "query")
+        score, is_same = inner_product("vector", "sought"), F.col("vector") == F.col("sought")
+        return pairs.select(
+            "query", "query_id", "key", "first_id", score.alias("score"), is_same.alias("is_same")
+        )
+
+    def _best_entries(self, queries: DataFrame, k: int) -> DataFrame:
+        waiting, best, through = self._candidates(queries, k), None, 2 * k
+        while True:
+            scored = self._fetch(waiting.where(F.col("place") <= through), queries)
+            scored = scored if best is None else scored.union(best.drop("rank"))
+            best = save_step(first_n(scored, ["query"], [F.desc("score"), "first_id"], k, "rank"))
+            floors = best.where(F.col("rank") == k).select("query", "score")
+            waiting = waiting.where(F.col("place") > through).join(floors, "query").where("most >= score")
+            if waiting.isEmpty():
+                return best
+            waiting, through = save_step(waiting.drop("score")), through * FETCH_GROWTH
 
     def top_k(self, queries: DataFrame, k: int = 10) -> DataFrame:
-        """The ``k`` highest inner products of each of these ``integer_vectors``, or all if there are fewer.
+        """The ``k`` highest inner products of each row of ``integer_vectors``, or all if there are fewer.
 
-        The columns are ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``. The row with the query's own
-        id is left out, and ties go to the smaller id. Missing dimensions are 0, and a score beyond 64 bits
-        becomes the nearest that fits. With no queries or an empty index there are no rows.
+        The columns are ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``. One row with the query's id
+        and vector is left out as its own; other rows that share either are candidates. Ties go to the smaller
+        id, and a null id comes last. Missing dimensions are 0, and a score beyond 64 bits becomes the nearest
+        that fits. With no queries or an empty index there are no rows.
         """
-        marks, queries = self.marks, save_step(queries.select(F.col("vec_id").alias("query_id"), "vector"))
-        wanted = self._promising_blocks(queries, k)
-        # A block that many queries want meets them in several turns.
-        demand = wanted.groupBy("block").agg(F.ceil(F.count("*") / self.block_rows).alias("turns"))
-        asking = wanted.join(demand, "block").join(queries, "query_id")
-        asking = asking.withColumn("turn", _one_of("query_id", F.col("turns")))
-        serving = self.rows.join(demand, "block").withColumn("turn", _each_of(F.col("turns")))
-        best = _meet(asking.drop("turns"), serving.drop("turns")).applyInArrow(
-            lambda some, block: refine(some, block, marks, k), "query_id bigint, vec_id bigint, score bigint"
+        asked = queries.selectExpr(
+            "vec_id AS query_id", "vector AS sought", "monotonically_increasing_id() AS row"
+        )
+        best = self._best_entries(
+            save_step(running_total(save_step(asked), "query", "row").drop("row")), k + 1
+        )
+        by_id = F.asc_nulls_last("vec_id")
+        is_first_copy = F.rank().over(Window.partitionBy("key").orderBy(by_id)) == F.col("place")
+        holders = first_n(
+            matched(self.rows, best.select("key").distinct(), ["key"]), ["key"], [by_id], k + 1, "place"
         )
-        ranked = first_n(best, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
+        hits = lookup(best, holders.withColumn("is_first_copy", is_first_copy), ["key"], "inner")
+        others = hits.where("NOT (is_same AND is_first_copy AND vec_id <=> query_id)")
+        ranked = first_n(others, ["query"], [F.desc("score"), by_id], k, "rank")
         return ranked.select("query_id", "rank", "vec_id", "score")

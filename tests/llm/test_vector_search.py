@@ -1,14 +1,13 @@
 """The search against scoring every pair."""
 
 import math
+from collections import Counter
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from tallyloom.llm.queries import nearest_vectors
 from tallyloom.llm.sql import NEAREST_VECTORS
-from tallyloom.llm.tasks import approximations
 from tallyloom.llm.vector_search import ApproximationFile, integer_vectors
 from tallyloom.session import constant_table
 from tests.helpers import assert_same_table, rows, run_sql
@@ -19,27 +18,26 @@ def within_64_bits(number: int) -> int:
     return max(min(number, 2**63 - 1), -(2**63))
 
 
-def brute_force(embeddings, k: int) -> list[tuple]:
-    vectors, found = {}, []
-    for vec_id, own in embeddings:
-        if None not in (vec_id, own) and all(x is not None and math.isfinite(x) for x in own):
-            vectors[vec_id] = max(
-                vectors.get(vec_id, []), [within_64_bits(math.floor(1024 * x)) for x in own]
-            )
-    for query_id, query in sorted(vectors.items()):
-        others = ((vec_id, own) for vec_id, own in vectors.items() if vec_id != query_id)
+def brute_force(embeddings, k: int) -> Counter:
+    vectors = [
+        (vec_id, [within_64_bits(math.floor(1024 * x)) for x in own])
+        for vec_id, own in embeddings
+        if own is not None and all(x is not None and math.isfinite(x) for x in own)
+    ]
+    found = Counter()
+    for row, (query_id, query) in enumerate(vectors):
         scored = sorted(
-            (-within_64_bits(sum(map(int.__mul__, query, own))), vec_id) for vec_id, own in others
+            (-within_64_bits(sum(map(int.__mul__, query, own))), vec_id is None, vec_id)
+            for vec_id, own in vectors[:row] + vectors[row + 1 :]
         )
-        found += [
-            (query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(scored[:k], start=1)
-        ]
+        found.update((query_id, rank, own[2], -own[0]) for rank, own in enumerate(scored[:k], start=1))
     return found
 
 
-def search_all(spark, embeddings, k: int, **layout) -> list[tuple]:
+def search_all(spark, embeddings, k: int, **layout) -> Counter:
     table = with_clashing_columns(constant_table(spark, embeddings, "vec_id bigint, embedding array<double>"))
-    return rows(ApproximationFile.build(integer_vectors(table), **layout).top_k(integer_vectors(table), k))
+    vectors = integer_vectors(table)
+    return Counter(rows(ApproximationFile.build(vectors, **layout).top_k(vectors, k)))
 
 
 def test_the_sample_embeddings(spark, data_dir):
@@ -81,17 +79,24 @@ def test_odd_rows(spark, k):
     assert search_all(spark, embeddings, k, block_rows=2) == brute_force(embeddings, k)
 
 
-def test_few_exact_vectors_are_read(monkeypatch):
-    matrix = np.random.default_rng(0).integers(-500, 500, (5_000, 32))
-    marks = np.quantile(matrix, np.linspace(0, 1, 65), axis=0).T
-    vectors, read = pa.array(matrix.tolist()), []
-    block = pa.table(
-        {"vec_id": range(5_000), "cells": approximations.approximate(vectors, marks), "vector": vectors}
-    )
-    monkeypatch.setattr(
-        approximations, "_exact_scores", lambda some, query: read.extend(some) or some @ query
+def test_few_exact_vectors_are_fetched_even_among_copies_and_ties(spark, monkeypatch):
+    matrix = np.random.default_rng(0).integers(-500, 500, (6_000, 32))
+    matrix[1:2_000] = matrix[1]
+    matrix[0] = 0
+    vectors = constant_table(spark, enumerate(matrix.tolist()), "vec_id bigint, vector array<bigint>")
+    fetched, fetch = Counter(), ApproximationFile._fetch
+
+    def counting(index, wanted, queries):
+        fetched.update(rows(wanted, "query"))
+        return fetch(index, wanted, queries)
+
+    monkeypatch.setattr(ApproximationFile, "_fetch", counting)
+    found = rows(
+        ApproximationFile.build(vectors).top_k(vectors.where("vec_id % 200 = 0")), "query_id rank vec_id"
     )
-    queries = pa.table({"query_id": [-1], "floor": [-math.inf], "vector": vectors[:1]})
-    best = approximations.refine(queries, block, marks, 10)
-    assert best["vec_id"].to_pylist() == np.argsort(-(matrix @ matrix[0]))[:10].tolist()
-    assert len(read) < 100
+    best = {
+        n: [own for own in np.argsort(-matrix @ matrix[n], kind="stable") if own != n]
+        for n in range(0, 6_000, 200)
+    }
+    assert found == [(n, rank + 1, ids[rank]) for n, ids in best.items() for rank in range(10)]
+    assert fetched.total() < 25 * len(best)
