@@ -5,8 +5,9 @@ transfer matrix: the best score from every state at its first cut to every state
 product of matrices is associative, so they are multiplied in blocks and then across blocks, which settles
 the state at every cut. Each chunk then traces its own path between its two states.
 
-With a BPE model the ids are exactly those that the model gives for the whole text at once. With a unigram
-model they score as well as those, and differ only where two encodings tie.
+The ids are those that the model gives for the whole text at once. Of unigram encodings that tie, the scan
+takes the model's own choice: that with the longer piece where they last differ. The model sums scores in
+single precision, so on a long text it can itself confuse two encodings whose scores differ by less than that.
 """
 
 from collections.abc import Callable, Iterator
@@ -21,7 +22,6 @@ from pyspark.sql.types import DataType
 from tallyloom.functions import ColumnOrName, as_column
 from tallyloom.functions.text import or_empty
 from tallyloom.llm.inputs import read_tokenizer
-from tallyloom.llm.joins import shuffle_tasks
 from tallyloom.llm.tasks.piece_model import (
     PieceModel,
     decode_ids,
@@ -31,11 +31,12 @@ from tallyloom.llm.tasks.piece_model import (
 )
 from tallyloom.llm.words import text_key
 from tallyloom.operators.ordering import collect_in_order
+from tallyloom.session import shuffle_tasks
 
 MODEL = "piece_bpe_32k.model"
 CHUNK_CHARS = 16_384
 BLOCK_CHUNKS = 256
-TRANSITIONS = "array<struct<entry: int, exit: int, score: double>>"
+TRANSITIONS = "array<struct<entry: int, exit: int, score: double, precedence: int>>"
 
 
 def _chunk_function(definition: bytes, method: Callable, result: str) -> Callable[..., Column]:
@@ -49,7 +50,10 @@ def _chunk_function(definition: bytes, method: Callable, result: str) -> Callabl
 
 
 def _path(entry: Column, leaving: Column, score: Column, states: Column) -> Column:
-    """An entry of a sparse matrix, with the ``states`` after each chunk on the way that gives its score."""
+    """An entry of a sparse matrix, with the ``states`` after each chunk on the way that gives its score.
+
+    They are listed from the last chunk back, so that of paths which tie the greater list wins.
+    """
     return F.struct(entry.alias("entry"), leaving.alias("exit"), score.alias("score"), states.alias("states"))
 
 
@@ -60,7 +64,7 @@ def max_plus_product(first: Column, second: Column) -> Column:
         return F.transform(
             F.filter(second, lambda tail: tail.entry == head.exit),
             lambda tail: _path(
-                head.entry, tail.exit, head.score + tail.score, F.concat(head.states, tail.states)
+                head.entry, tail.exit, head.score + tail.score, F.concat(tail.states, head.states)
             ),
         )
 
@@ -85,7 +89,8 @@ def _boundary_states(chunks: DataFrame, definition: bytes, block_chunks: int) ->
     """The ``entry`` and ``exit`` of each chunk on the best path through its document."""
     transitions = _chunk_function(definition, PieceModel.transitions, TRANSITIONS)("before", "ends", "after")
     matrix = F.transform(
-        "transitions", lambda step: _path(step.entry, step.exit, step.score, F.array(step.exit))
+        "transitions",
+        lambda step: _path(step.entry, step.exit, step.score, F.array(F.array(step.precedence, step.exit))),
     )
     matrices = (
         chunks.drop("body")
@@ -95,7 +100,8 @@ def _boundary_states(chunks: DataFrame, definition: bytes, block_chunks: int) ->
         .select("document", "chunk", matrix.alias("matrix"))
     )
     whole = _multiply(_multiply(matrices, F.floor(F.col("chunk") / block_chunks)), F.lit(0))
-    best = whole.select("document", F.col("matrix")[0].states.alias("states"))
+    exits = F.transform(F.reverse(F.col("matrix")[0].states), lambda step: step[1])
+    best = whole.select("document", exits.alias("states"))
     cuts = F.transform(
         "states", lambda state, chunk: F.struct(chunk, F.zeroifnull(F.get("states", chunk - 1)), state)
     )
@@ -103,6 +109,7 @@ def _boundary_states(chunks: DataFrame, definition: bytes, block_chunks: int) ->
 
 
 def _encode_in_chunks(giants: DataFrame, definition: bytes, chunk_chars: int, block_chunks: int) -> DataFrame:
+    """The copies of a repeated row are counted before the shuffle, and encoded once."""
     chunks = giants.mapInArrow(
         partial(split_documents, definition=definition, chunk_chars=chunk_chars),
         f"document {giants.dtypes[0][1]}, chunk bigint, "
@@ -111,15 +118,15 @@ def _encode_in_chunks(giants: DataFrame, definition: bytes, chunk_chars: int, bl
     backtrace = _chunk_function(definition, PieceModel.backtrace, "array<int>")
     states = _boundary_states(chunks, definition, block_chunks)
     traced = (
-        chunks.join(states.hint("shuffle_hash"), ["document", "chunk"])
+        chunks.groupBy("document", "chunk")
+        .agg(*(F.first(name).alias(name) for name in ("before", "body", "after")), F.count("*").alias("rows"))
+        .join(states.hint("shuffle_hash"), ["document", "chunk"])
         .withColumn("ids", backtrace("before", "body", "after", "entry", "exit"))
         .repartition("document")
         .groupBy("document")
-        .agg(collect_in_order("ids", "chunk").alias("parts"), F.count_if(F.col("chunk") == 0).alias("rows"))
+        .agg(collect_in_order("ids", "chunk").alias("parts"), F.max("rows").alias("rows"))
     )
-    # A repeated row has brought each of its chunks several times.
-    parts = F.filter("parts", lambda _, place: place % F.col("rows") == 0)
-    once = traced.select("document", F.flatten(parts).alias("ids"), F.size(parts).alias("chunks"), "rows")
+    once = traced.select("document", F.flatten("parts").alias("ids"), F.size("parts").alias("chunks"), "rows")
     return once.withColumn("rows", F.explode(F.sequence(F.lit(1), "rows"))).drop("rows")
 
 

@@ -85,7 +85,10 @@ class PieceModel:
         return 1 if self.part.is_byte(piece) else len(self.part.id_to_piece(piece))
 
     def transitions(self, before: str, body: str, after: str) -> list[dict]:
-        """The finite entries of a chunk's transfer matrix: its best ``score`` from ``entry`` to ``exit``."""
+        """The finite entries of a chunk's transfer matrix: its best ``score`` from ``entry`` to ``exit``.
+
+        A path with a longer piece than another where they last differ has the higher ``precedence``.
+        """
         text, left, right = before + body + after, len(before), len(before) + len(body)
         entries, exits, found = self._states(text, left), self._states(text, right), []
         for start in {left - back for back, _ in entries}:
@@ -94,10 +97,13 @@ class PieceModel:
                 first = self._width(ids[0]) if self.is_bpe and before else 0
                 last = self._width(ids[-1]) if self.is_bpe and after else 0
                 entry, leaving = (left - start, first), (right - end + last, last)
-                if entry in entries and leaving in exits:
+                holds_cut = not ids or start + self._width(ids[0]) > left
+                if entry in entries and leaving in exits and holds_cut:
                     states = [back * STATE_BASE + overlap for back, overlap in (entry, leaving)]
-                    found.append(dict(zip(("entry", "exit"), states), score=sum(self.part.get_score(ids))))
-        return found
+                    widths = [] if self.is_bpe else list(map(self._width, reversed(ids)))
+                    found.append((widths, *states, sum(self.part.get_score(ids))))
+        steps = (dict(zip(("entry", "exit", "score"), step[1:])) for step in sorted(found))
+        return [step | {"precedence": place} for place, step in enumerate(steps)]
 
     def backtrace(self, before: str, body: str, after: str, entry: int, leaving: int) -> np.ndarray:
         """The ids of a chunk's path between two states. The piece at its end is left to the next chunk."""

@@ -11,7 +11,7 @@ from tallyloom.llm.inputs import read_tokenizer
 from tallyloom.llm.queries import sentencepiece_round_trip
 from tallyloom.llm.sentence_pieces import MODEL, decode, encode, max_plus_product
 from tallyloom.session import constant_table
-from tests.helpers import rows, run_sql
+from tests.helpers import plan_of, rows, run_sql
 from tests.llm.samples import ODD_DOCUMENTS, documents, prose, with_clashing_columns
 
 # Texts in which the piece at a cut depends on what stands far before or after it.
@@ -43,13 +43,19 @@ def test_cuts_anywhere_give_the_ids_of_the_whole_text(spark, model, chunk_chars)
     assert all(chunks > 3 for _, _, chunks in encoded)
 
 
-def test_a_unigram_model_gets_its_best_score(spark, tmp_path):
+def test_a_unigram_model_breaks_ties_alike_in_chunks_and_whole(spark, tmp_path):
     (file := tmp_path / "unigram.model").write_bytes(read_tokenizer(MODEL) + OF_TYPE_UNIGRAM)
     unigram = SentencePieceProcessor(model_file=str(file))
-    texts = ["a" * 203, "ab" * 120, prose(1, 100).replace(" ", ""), prose(2, 100)]
-    for doc_id, ids in rows(encode(documents(spark, enumerate(texts)), str(file), 17, 3), "doc_id ids"):
-        assert unigram.decode(ids) == texts[doc_id]
-        assert sum(unigram.get_score(ids)) == sum(unigram.get_score(unigram.encode(texts[doc_id])))
+    tied = [sign * length for sign in "a=-l0." for length in range(200, 204)]
+    texts = [*tied, "ab" * 120, prose(1, 100).replace(" ", ""), prose(2, 100)]
+    encoded = rows(encode(documents(spark, enumerate(texts)), str(file), 17, 3), "doc_id ids")
+    assert [ids for _, ids in encoded] == unigram.encode(texts)
+
+
+def test_a_flood_of_one_long_text_is_combined_before_the_shuffle(spark, model):
+    encoded = encode(documents(spark, [(1, prose(1, 300))] * 300), chunk_chars=200)
+    assert rows(encoded, "ids") == [(model.encode(prose(1, 300)),)] * 300
+    assert "partial_first(body" in plan_of(encoded)
 
 
 def test_odd_rows_round_trip(crowded, model):
@@ -77,7 +83,7 @@ def test_the_product_is_associative_and_keeps_the_best_path(spark):
     assert from_left == from_right and len(from_left) == 9
     for first, last, score, states in from_left:
         paths = (
-            (scores[0][first, x] + middle + scores[2][y, last], [x, y, last])
+            (scores[0][first, x] + middle + scores[2][y, last], [last, y, x])
             for (x, y), middle in scores[1].items()
         )
         assert (score, states) == max(paths)
