@@ -1,27 +1,40 @@
 """From raw documents to packed training sequences: language ID, quality rules, near-dedup and packing.
 
-Each stage takes a session, all the documents that the stage before it kept, and the folder of the tables.
-The three filters return rows as they came, with all their columns, and an empty table stays empty.
+Each stage takes a session, all the documents that the stage before it kept, and the folder of the tables. The
+three filters return rows as they came, with all their columns, and an empty table stays empty. Every stage
+takes a very long text whole: none judges by a prefix, and packing cuts it into as many pieces as it needs.
 """
 
+from collections.abc import Callable, Collection, Iterable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.llm.inputs import on_all_cores, read_corpus
-from tallyloom.llm.language import drop_unidentified, fit_language_model
+from tallyloom.llm.language import LanguageModel, drop_unidentified, fit_language_model
+from tallyloom.llm.packing import assemble_sequences, pack_documents
 from tallyloom.llm.quality import drop_low_quality
 from tallyloom.llm.queries import packing_manifest
+from tallyloom.llm.sharding import assign_shards, write_shards
 from tallyloom.llm.simhash import drop_near_duplicates
-from tallyloom.session import save_step
+from tallyloom.session import save_step, scratch_scope
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the rows that have a ``lang``, and drop the texts that are in none of them.
+def keep_known_languages(
+    spark: SparkSession,
+    docs: DataFrame,
+    sf_dir: str,
+    model: LanguageModel | None = None,
+    languages: Collection[str] | None = None,
+) -> DataFrame:
+    """Drop the texts that are in none of these ``languages``, by default all that the ``model`` knows.
 
-    Null texts and those without a letter go. A row with a null ``lang`` or id is judged like any other, and
-    repeated rows stay or go together.
+    Without a model one is learnt from the rows that have a ``lang``; if there are none, or no such column,
+    any text with a letter stays. Null texts and those without a letter go. A row with a null ``lang`` or id
+    is judged like any other, and repeated rows stay or go together.
     """
     docs = on_all_cores(docs)
-    return drop_unidentified(docs, fit_language_model(docs))
+    return drop_unidentified(docs, model or fit_language_model(docs), languages=languages)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,12 +60,35 @@ STAGES = [
 ]
 
 
+def _apply(stages: Iterable[Callable[..., DataFrame]], spark: SparkSession, sf_dir: str) -> DataFrame:
+    docs = read_corpus(spark, sf_dir, "documents")
+    for stage in stages:
+        docs = save_step(stage(spark, docs, sf_dir), replaces=docs)
+    return docs
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written to the shared folder and read again.
 
     A stage's table is removed once the next has been written, so at most two copies of the corpus lie there.
     """
-    docs = read_corpus(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = save_step(stage(spark, docs, sf_dir), replaces=docs)
-    return docs
+    return _apply((stage for _, stage in STAGES), spark, sf_dir)
+
+
+def write_sequences(
+    spark: SparkSession,
+    sf_dir: str,
+    output: str,
+    shards: int,
+    model: LanguageModel | None = None,
+    languages: Collection[str] | None = None,
+) -> None:
+    """Filter ``documents`` as ``run`` does, and write the token sequences themselves in evenly filled shards.
+
+    With a ``model`` from ``fit_language_model`` this needs no labels, as for a raw crawl.
+    """
+    by_language = partial(keep_known_languages, model=model, languages=languages)
+    with scratch_scope(spark):
+        docs = _apply([by_language, keep_good_quality, keep_one_per_group], spark, sf_dir)
+        sequences = save_step(assemble_sequences(pack_documents(on_all_cores(docs))), replaces=docs)
+        write_shards(assign_shards(sequences, shards, key="sequence_id"), output)
