@@ -18,14 +18,13 @@ from pyspark.sql import functions as F
 from tallyloom.functions import ColumnOrName, as_column
 from tallyloom.functions.numbers import exact, quotient
 from tallyloom.functions.text import or_empty
-from tallyloom.llm.joins import shuffle_tasks
 from tallyloom.llm.tasks.quadtree import CELL, LEVELS, build_tree, correct_pairs, count_terms
 from tallyloom.llm.words import text_bytes
 from tallyloom.operators.columns import stack
 from tallyloom.operators.joins import lookup, zero_fill_join
 from tallyloom.operators.ordering import first_n
 from tallyloom.operators.skew import salted_join
-from tallyloom.session import save_step
+from tallyloom.session import save_step, shuffle_tasks
 
 # Runs of ASCII letters and all characters beyond ASCII.
 TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"

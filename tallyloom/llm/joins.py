@@ -11,17 +11,12 @@ from pyspark.sql import functions as F
 from tallyloom.llm.words import text_key
 from tallyloom.operators.ordering import running_total
 from tallyloom.operators.skew import HotKeys, fits_broadcast
-from tallyloom.session import GROUP_ROWS, constant_table, row_limit, save_step
+from tallyloom.session import GROUP_ROWS, constant_table, row_limit, save_step, shuffle_tasks
 
 # Fewer rows than this are not worth a task of their own.
 LEAST_BLOCK_ROWS = 128
 
 
-def shuffle_tasks(df: DataFrame) -> int:
-    """Into how many partitions the session of ``df`` shuffles."""
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def balanced_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str]) -> DataFrame:
     """A left join to a ``table`` with a few rows per key. Both sides may be read twice.
 

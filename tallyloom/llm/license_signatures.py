@@ -29,26 +29,21 @@ CC_LINK = "creativecommons org licenses"
 OSI_LINK = "opensource org licenses?"
 GNU_LINK = "gnu org (?:licenses|copyleft) (?:old licenses )?"
 
-# Machine-readable tags.
+# The identifiers in machine-readable tags. Those of the GNU licenses may say whether later versions apply.
+GNU_IDS = ("agpl-3.0", "gpl-2.0", "gpl-3.0", "lgpl-2.1", "lgpl-3.0")
+SPDX_IDS = [
+    *"0bsd apache-2.0 bsd-2-clause bsd-3-clause bsl-1.0 cc0-1.0 epl-2.0".split(),
+    *"isc mit mit-0 mpl-2.0 unlicense zlib".split(),
+    *(name + versions for name in GNU_IDS for versions in ("", "-only", "-or-later")),
+]
+SPDX_WORDS = {name: name.replace("-", " ").replace(".", " ") for name in SPDX_IDS}
+EXCEPTION = r"(?: with (?:\S+ ){1,3}(?:exception|note)(?: \d \d)?)?"
+OPERAND = rf"(?:{'|'.join(SPDX_WORDS.values())}|licenseref(?: \S+){{1,3}}){EXCEPTION}"
+
+# A tag's first license, and each later operand of its expression. Only the group ``own`` is detected.
 TAGS = [
-    ("0bsd", "spdx", f"{SPDX} 0bsd"),
-    ("agpl-3.0", "spdx", f"{SPDX} agpl 3 0"),
-    ("apache-2.0", "spdx", f"{SPDX} apache 2 0"),
-    ("bsd-2-clause", "spdx", f"{SPDX} bsd 2 clause"),
-    ("bsd-3-clause", "spdx", f"{SPDX} bsd 3 clause"),
-    ("bsl-1.0", "spdx", f"{SPDX} bsl 1 0"),
-    ("cc0-1.0", "spdx", f"{SPDX} cc0 1 0"),
-    ("epl-2.0", "spdx", f"{SPDX} epl 2 0"),
-    ("gpl-2.0", "spdx", f"{SPDX} gpl 2 0"),
-    ("gpl-3.0", "spdx", f"{SPDX} gpl 3 0"),
-    ("isc", "spdx", f"{SPDX} isc"),
-    ("lgpl-2.1", "spdx", f"{SPDX} lgpl 2 1"),
-    ("lgpl-3.0", "spdx", f"{SPDX} lgpl 3 0"),
-    ("mit", "spdx", f"{SPDX} mit"),
-    ("mit-0", "spdx", f"{SPDX} mit 0"),
-    ("mpl-2.0", "spdx", f"{SPDX} mpl 2 0"),
-    ("unlicense", "spdx", f"{SPDX} unlicense"),
-    ("zlib", "spdx", f"{SPDX} zlib"),
+    *((name, "spdx", f"{SPDX} {words}") for name, words in SPDX_WORDS.items()),
+    *((name, "spdx", f"{SPDX} (?:{OPERAND} (?:or|and) )+(?P<own>{own})") for name, own in SPDX_WORDS.items()),
 ]
 
 # Sentences that are characteristic of a license's own text.

@@ -14,12 +14,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.llm.joins import balanced_lookup, one_row_each, shuffle_tasks
+from tallyloom.llm.joins import balanced_lookup, one_row_each
 from tallyloom.llm.set_links import BLOCK_SHINGLES, SET_COLUMNS, neighbourhoods, verified_links
 from tallyloom.llm.tasks.shingle_sets import Banding, shingle_texts, sketch_texts
 from tallyloom.llm.words import WORD, text_bytes, text_key
 from tallyloom.operators.components import connected_components
-from tallyloom.session import save_step
+from tallyloom.session import save_step, shuffle_tasks
 
 DEFAULT_BANDING = Banding()
 

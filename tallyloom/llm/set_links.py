@@ -16,10 +16,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.llm.joins import balanced_lookup, shuffle_tasks
+from tallyloom.llm.joins import balanced_lookup
 from tallyloom.llm.tasks.shingle_sets import link_tile, rarest_shingles, repeated_shingles
 from tallyloom.operators.components import connected_components
-from tallyloom.session import save_step
+from tallyloom.session import save_step, shuffle_tasks
 
 # A block of sets has about this many shingles, with each set counted as larger by ``SET_OVERHEAD``.
 BLOCK_SHINGLES = 1024 * 1024

@@ -50,7 +50,8 @@ class Matcher:
             if number not in self.compiled:
                 self.compiled[number] = re.compile(f" (?:{pattern})(?= )".encode())
             for match in self.compiled[number].finditer(folded):
-                start, end = np.searchsorted(spaces, match.span()).tolist()
+                own = match.span(match.re.groupindex.get("own", 0))
+                start, end = (np.searchsorted(spaces, own, "right") - 1).tolist()
                 found.append(dict(start=start, end=end, signature=number, label=label, confidence=confidence))
         suppress(found)
         return sorted(found, key=lambda d: (d["start"], d["signature"]))

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tallyloom.functions import ColumnOrName
 from tallyloom.functions import ColumnOrName
 from tallyloom.functions.text import or_empty
 from tallyloom.llm.joins import balanced_lookup, shuffle_tasks
@@ -52,14 +53,34 @@ def _captures(pages: DataFrame) -> DataFrame:
     captures = pages.select(
         F.col("page_id").cast("bigint"), url.alias("url"), or_empty("html").cast("binary").alias("payload")
     ).withColumn("content", F.sha2("payload", 256))
-    name = F.sha2(F.concat_ws(" ", "content", "url", "page_id"), 256)
-    uuid = F.regexp_replace(name, "(.{8})(.{4})(.{3})(.{3})(.{12}).*", "<urn:uuid:$1-$2-8$3-8$4-$5>")
-    return captures.withColumn("record_id", uuid)
+    return captures.withColumns(
+        {"record_id": _uuid("content", "url", "page_id"), "size": F.length("payload")}
+    )
 
 
-def _revisits(captures: DataFrame) -> DataFrame:
-    """The ``original_id`` and ``original_url`` for each ``record_id`` whose payload an earlier page has."""
+def _uuid(*parts: ColumnOrName) -> Column:
+    name = F.sha2(F.concat_ws(" ", *parts), 256)
+    return F.regexp_replace(name, "(.{8})(.{4})(.{3})(.{3})(.{12}).*", "<urn:uuid:$1-$2-8$3-8$4-$5>")
+
+
+def _with_unique_ids(captures: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The captures with an id of its own for each copy of a repeated row, and the same without payloads.
+
+    Only their position tells copies apart, so they are written to the shared folder with their new ids.
+    """
     names = save_step(captures.drop("payload"))
+    repeated = save_step(names.groupBy("record_id").count().where("count > 1").select("record_id"))
+    if repeated.isEmpty():
+        return captures, names
+    repeated = F.broadcast(repeated) if fits_broadcast(repeated) else repeated
+    copies = captures.join(repeated, "record_id", "left_semi")
+    copies = save_step(copies.withColumn("record_id", _uuid("record_id", F.monotonically_increasing_id())))
+    singles, single_names = (rows.join(repeated, "record_id", "left_anti") for rows in (captures, names))
+    return singles.union(copies), single_names.union(copies.drop("payload"))
+
+
+def _revisits(names: DataFrame) -> DataFrame:
+    """The ``original_id`` and ``original_url`` for each ``record_id`` whose payload an earlier page has."""
     first = F.min(F.struct(F.isnull("page_id"), "page_id", "record_id", "url"))
     originals = save_step(
         names.groupBy("content")
@@ -96,11 +117,11 @@ def write_archive(
 
     A null html is an empty payload, and a record longer than a frame has a frame to itself. A null or empty
     URL is written as ``about:blank``, and ASCII white space in one is percent-encoded. A null id sorts last,
-    and equal ids are ordered by record id. A repeated row is written each time, under one record id. Other
+    and equal ids are ordered by record id. Each copy of a repeated row gets a record id of its own. Other
     columns are ignored, and an empty table gives an empty index and no bundle.
     """
-    captures = _captures(pages)
-    revisits = _revisits(captures.where(F.length("payload") >= min_revisit_bytes))
+    captures, names = _with_unique_ids(_captures(pages))
+    revisits = _revisits(names.where(F.col("size") >= min_revisit_bytes))
     marked = captures.join(
         F.broadcast(revisits) if fits_broadcast(revisits) else revisits, "record_id", "left"
     )

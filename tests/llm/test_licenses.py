@@ -8,7 +8,7 @@ from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 
 from tallyloom.llm.license_signatures import SIGNATURES, Signature
-from tallyloom.llm.licenses import scan_licenses
+from tallyloom.llm.licenses import WORD, scan_licenses
 from tallyloom.llm.queries import license_findings
 from tallyloom.llm.tasks.signature_matches import Matcher
 from tests.helpers import rows, run_sql
@@ -36,6 +36,13 @@ NOTICES = {
     "a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 license": ["cc-by-nc-nd-4.0"],
     "see https://creativecommons.org/licenses/by-sa/3.0/": ["cc-by-sa"],
     "// SPDX-License-Identifier: MIT-0": ["mit-0"],
+    "SPDX-License-Identifier: Apache-2.0 OR MIT": ["apache-2.0", "mit"],
+    "SPDX-License-Identifier: GPL-2.0-or-later": ["gpl-2.0-or-later"],
+    "SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note OR MIT-0) AND LGPL-2.1-or-later": [
+        "gpl-2.0-only",
+        "lgpl-2.1-or-later",
+        "mit-0",
+    ],
     "Permission is hereby granted, free of charge, to any person\n * obtaining a copy of this software": [
         "mit"
     ],
@@ -102,6 +109,40 @@ def test_odd_rows(spark, source):
     assert ("gpl", "gpl,lgpl") in {row[-2:] for row in found}
 
 
+def ungated_findings(text: str) -> tuple[str, float]:
+    """The labels and the score from running every signature, and comparing every two matches."""
+    folded = f" {' '.join(re.findall(WORD, text.encode().lower().decode()))} "
+    matches = sorted(
+        (
+            -rule.confidence,
+            -match[own].strip().count(" "),
+            number,
+            match.end(own) - len(match[own].strip()),
+            match.end(own),
+        )
+        for number, rule in enumerate(SIGNATURES)
+        for match in re.finditer(f" (?:{rule.pattern})(?= )", folded)
+        for own in [match.re.groupindex.get("own", 0)]
+    )
+    standing = []
+    for weakness, _, number, start, end in matches:
+        touching = [
+            (other, first, last) for other, _, first, last in standing if first < end and start < last
+        ]
+        if not any(other < weakness or first <= start < end <= last for other, first, last in touching):
+            standing.append((weakness, SIGNATURES[number].label, start, end))
+    labels = {own[1] for own in standing} | set(filter(None, plain_mentions(text)[-1].split(",")))
+    return ",".join(sorted(labels)), -min(own[0] for own in standing) if standing else 0
+
+
+def test_labels_and_scores_equal_those_of_an_ungated_scan(spark, data_dir, source):
+    texts = run_sql(data_dir / "sf0.001", "SELECT text FROM documents")["text"].to_pylist()
+    texts += [*NOTICES, *map(" ".join, zip(NOTICES, reversed(NOTICES)))]
+    documents(spark, enumerate(texts)).write.parquet(f"{source}/documents.parquet")
+    expected = [(number, *ungated_findings(text)) for number, text in enumerate(texts)]
+    assert rows(license_findings(spark, source), "doc_id labels score") == expected
+
+
 def test_the_sample_documents(spark, data_dir):
     docs = run_sql(data_dir / "sf0.01", "SELECT doc_id, text FROM documents ORDER BY doc_id").to_pylist()
     found = rows(license_findings(spark, str(data_dir / "sf0.01")), f"{BASE} labels")

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tallyloom.llm import queries
 from tallyloom.llm.joins import balanced_lookup, join_by_rank, one_row_each, row_hash, without_documents
+from tallyloom.llm.language import fit_language_model
 from tallyloom.llm.quality import quality_signals
 from tallyloom.llm.words import text_key
 from tallyloom.operators.skew import fits_broadcast
 from tallyloom.session import constant_table, save_step
 from tests.helpers import lose_shuffle_files, plan_of, rows, settings
-from tests.llm.samples import ODD_DOCUMENTS, prose, with_clashing_columns
+from tests.llm.samples import ODD_DOCUMENTS, prose, with_clashing_columns, write_corpus
 
 QUERIES = [
     queries.simhash_groups,
@@ -54,6 +55,17 @@ def test_each_stage_drops_what_it_should_and_keeps_the_columns(spark):
     assert packed.keys() == distinct.keys()
 
 
+def test_a_raw_crawl_becomes_shards_of_the_wanted_language(spark, tmp_path, output):
+    made = [(n, prose(n, 150, lang), lang) for n, lang in enumerate(["en", "de"] * 12)]
+    labelled = constant_table(spark, made, "doc_id bigint, text string, lang string")
+    assert corpus_pipeline.keep_known_languages(spark, labelled.drop("lang"), "").count() == len(made)
+    crawl = write_corpus(tmp_path, documents=labelled.drop("lang"))
+    corpus_pipeline.write_sequences(spark, crawl, output, 2, fit_language_model(labelled), ["de"])
+    sequences = spark.read.parquet(output)
+    assert set(rows(sequences.select(F.explode("pieces.doc_id")))) == set(zip(range(1, len(made), 2)))
+    assert set(rows(sequences, "shard")) == {(0,), (1,)}
+
+
 @pytest.fixture(scope="module")
 def empty_tables(spark, data_dir, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("empty")

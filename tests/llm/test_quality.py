@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyloom.llm import quality
+from tallyloom.llm import label_model, quality
 from tallyloom.llm.label_model import BAD, GOOD, LabelModel
 from tallyloom.llm.queries import quality_verdicts
 from tallyloom.session import constant_table
@@ -111,3 +111,31 @@ def test_the_sample_documents_against_their_labels(spark, data_dir):
     assert [row[:-1] for row in judged] == [(doc["doc_id"], *base_signals(doc["text"])) for doc in docs]
     open_cases = [(kept, doc["quality"]) for (*_, failed, kept), doc in zip(judged, docs) if not failed]
     assert np.mean([kept == label for kept, label in open_cases if label is not None]) > 0.99
+
+
+def plain_posteriors(votes: np.ndarray) -> np.ndarray:
+    """Expectation-maximisation with a row for every document, by products of probabilities."""
+    assumed = label_model.ASSUMED_SHARE * len(votes) + label_model.ASSUMED_DOCUMENTS
+    good = bad = np.zeros(len(votes))
+    for _ in range(500):
+        share = (good.sum() + 0.8 * assumed) / (good.sum() + bad.sum() + assumed)
+        on_good = (good @ (votes == GOOD) + 0.995 * 0.8 * assumed) / (good @ abs(votes) + 0.8 * assumed)
+        on_bad = (bad @ (votes == BAD) + 0.25 * 0.2 * assumed) / (bad @ abs(votes) + 0.2 * assumed)
+        if_good, if_bad = (
+            np.select([votes == GOOD, votes == BAD], [praise, 1 - praise], 1).prod(axis=1)
+            for praise in (np.minimum(on_good, 0.997), 1 - on_bad)
+        )
+        good = share * if_good / (share * if_good + (1 - share) * if_bad)
+        bad = 1 - good
+    return good
+
+
+def test_the_query_agrees_with_plain_estimation_and_a_noisy_rule_is_distrusted(spark, data_dir):
+    docs = spark.read.parquet(str(data_dir / "sf0.01" / "documents.parquet"))
+    noisy = quality.judge_quality(docs, quality.RULES | {"noise": ("n_words % 3 > 0", "n_words % 3 = 0")})
+    _, votes, with_noise, kept_with_noise = map(np.array, zip(*rows(noisy, "doc_id votes quality kept")))
+    verdicts = rows(quality_verdicts(spark, str(data_dir / "sf0.01")), "doc_id quality kept")
+    _, without_noise, kept = map(np.array, zip(*verdicts))
+    assert with_noise == pytest.approx(plain_posteriors(votes), abs=1e-6)
+    assert without_noise == pytest.approx(plain_posteriors(votes[:, :-1]), abs=1e-6)
+    assert np.mean(kept & (votes[:, -1] == BAD)) > 0.2 and np.mean(kept_with_noise != kept) < 0.01

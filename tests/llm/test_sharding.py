@@ -10,9 +10,18 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from xxhash import xxh64_intdigest
 
 from tallyloom.llm.queries import document_shards
-from tallyloom.llm.sharding import assign_shards, capacities, ring_nodes, walk_ring, write_shards
+from tallyloom.llm.sharding import (
+    RING_POINTS,
+    VIRTUAL_NODES,
+    assign_shards,
+    capacities,
+    ring_nodes,
+    walk_ring,
+    write_shards,
+)
 from tests.helpers import rows
 from tests.llm.samples import ODD_DOCUMENTS, documents, rows_with_tasks, with_clashing_columns
 
@@ -93,3 +102,19 @@ def test_written_shards_hold_their_slots_in_order(spark, output):
 def test_there_must_be_a_shard(spark):
     with pytest.raises(ValueError, match="positive"):
         assign_shards(spark.range(1), 0, "id")
+
+
+def test_the_query_agrees_with_walking_the_ring_key_by_key(spark, data_dir):
+    found = rows(document_shards(spark, str(data_dir / "sf0.01")), "doc_id shard")
+    point_of = {doc_id: xxh64_intdigest(str(doc_id).encode(), 42) % RING_POINTS for doc_id, _ in found}
+    nodes, room, expected = ring_nodes(24, VIRTUAL_NODES), capacities(len(found), 24, 0), Counter()
+    waiting = [(bisect_left(nodes, (point / RING_POINTS,)), point) for point in point_of.values()]
+    while waiting:
+        knocking, waiting = sorted(waiting, key=lambda key: (nodes[key[0] % len(nodes)][2], key[1])), []
+        for node, point in knocking:
+            if room[shard := nodes[node % len(nodes)][1]]:
+                room[shard] -= 1
+                expected[point, shard] += 1
+            else:
+                waiting.append((node + 1, point))
+    assert Counter((point_of[doc_id], shard) for doc_id, shard in found) == expected

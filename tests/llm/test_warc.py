@@ -47,8 +47,8 @@ def expected_records(made) -> Counter:
     first, expected = {}, Counter()
     for page_id, _, html in sorted(made, key=lambda page: (page[0] is None, page[0])):
         payload = (html or "").encode()
-        original = first.setdefault(payload, page_id)
-        kind = ("response", None) if original == page_id else ("revisit", original)
+        kind = ("revisit", first[payload]) if payload in first else ("response", None)
+        first.setdefault(payload, page_id)
         expected[page_id, len(payload), digest(payload), *kind] += 1
     return expected
 
@@ -90,7 +90,8 @@ def test_bundles_are_plain_warc_to_any_decompressor(spark, output):
             assert re.fullmatch(r"<urn:uuid:\w{8}(-\w{4}){3}-\w{12}>", fields["WARC-Record-ID"])
             kinds[fields["WARC-Type"], "WARC-Profile" in fields] += 1
             rest = rest[size + 4 :]
-    assert len(bundles) > 1 and kinds == {("response", False): 8, ("revisit", True): 102}
+    assert len(bundles) > 1 and kinds == {("response", False): 7, ("revisit", True): 103}
+    assert len(set(rows(read_index(spark, output), "record_id"))) == len(ODD_PAGES)
 
 
 def test_one_record_needs_only_its_frame_and_damage_is_noticed(spark, output):
