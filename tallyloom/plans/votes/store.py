@@ -262,7 +262,8 @@ class VoteStore:
             zero = F.lit(self.latest_round()).cast("int"), "book_id", F.lit(0)
             zeros = self.listed(self.ledger("added_books")).select(*zero).toDF(*gains.columns)
             gains = gains.union(unmatched(zeros, stored, CANDIDATE, match_nulls=True))
-            removed = removed.union(unmatched(stored.where("votes = 0"), zeros, CANDIDATE, match_nulls=True))
+            outdated = unmatched(stored.where("votes = 0"), zeros.union(gains), CANDIDATE, match_nulls=True)
+            removed = removed.union(outdated)
         if not since or since.closed_rounds != now.closed_rounds:
             kept = unmatched(stored, removed, CANDIDATE, match_nulls=True)
             counters.replace(_summed(gains.unionByName(kept)), BY_ROUND, label=now.label)

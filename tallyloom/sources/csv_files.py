@@ -74,9 +74,9 @@ def _scan_in_pieces(lines: DataFrame, names: list[str]) -> DataFrame:
     paths = lines.where("_metadata.file_block_start = 0").select(F.col("_metadata.file_path").alias("_file"))
     paths = save_step(paths.distinct().withColumn("_document", F.xxhash64("_file")))
     records = _numbered_records(pieces, "text", _FILE_RECORD).join(paths, "_document")
-    # Spark adds the column's number to a name that is empty or repeated.
+    # Spark may keep a byte order mark in a name, and adds a number to one that is empty or repeated.
     fits = F.zip_with(
-        _fields("_record"), F.lit(names), lambda own, name: F.lower(name).startswith(F.lower(own))
+        _fields("_record"), F.lit(names), lambda own, name: F.lower(name).contains(F.lower(own))
     )
     is_other = (F.size(_fields("_record")) != len(names)) | F.array_contains(fits, False)
     if other := records.where("record_no = 0").where(is_other).select("_file").first():

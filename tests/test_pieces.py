@@ -107,7 +107,7 @@ def test_a_large_csv_file_with_quoted_line_breaks(spark, tmp_path):
     draw = random.Random(1)
     cells = ["plain", "a,b", 'say "hi"', "two\nlines", '"\n\n"', "é" * 30, "long\n" * 900]
     table = [(number, *draw.choices(cells, [99] * 6 + [1], k=2)) for number in range(1, 3_001)]
-    with open(tmp_path / "big.csv", "w", newline="", encoding="utf-8") as file:
+    with open(tmp_path / "big.csv", "w", newline="", encoding="utf-8-sig") as file:
         file.write('n,left,right\n0,5" disk,"stray\nquote before"\n')
         csv.writer(file).writerows(table)
     with settings(spark, SMALL_SPLITS):
