@@ -28,6 +28,9 @@ QUERIES = [
     queries.document_shards,
     queries.document_languages,
     queries.license_findings,
+    queries.benchmark_search,
+    queries.minhash_groups,
+    queries.source_divergence,
     corpus_pipeline.run,
 ]
 
@@ -69,7 +72,7 @@ def test_a_raw_crawl_becomes_shards_of_the_wanted_language(spark, tmp_path, outp
 @pytest.fixture(scope="module")
 def empty_tables(spark, data_dir, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("empty")
-    for name in ("documents.parquet", "pages.parquet", "embeddings.parquet"):
+    for name in ("documents.parquet", "pages.parquet", "embeddings.parquet", "benchmark.parquet"):
         spark.read.parquet(str(data_dir / "sf0.001" / name)).limit(0).write.parquet(str(folder / name))
     return str(folder)
 
