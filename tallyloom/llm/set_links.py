@@ -21,8 +21,10 @@ from tallyloom.llm.tasks.shingle_sets import link_tile, rarest_shingles, repeate
 from tallyloom.operators.components import connected_components
 from tallyloom.session import save_step, shuffle_tasks
 
-# A block of sets has about this many shingles, with each set counted as larger by ``SET_OVERHEAD``.
+# A block of sets has at most about this many shingles, with each set counted as larger by ``SET_OVERHEAD``.
 BLOCK_SHINGLES = 1024 * 1024
+# Blocks are smaller where that gives every task one, but fewer shingles than this are not worth a task.
+LEAST_BLOCK_SHINGLES = 48 * 1024
 SET_OVERHEAD = 256
 # So many shingles are broadcast as the common ones. Any order of the shingles gives the same links.
 COMMON_SHINGLES = 500_000
@@ -131,6 +133,8 @@ def verified_links(sets: DataFrame, percent: int, block_shingles: int = BLOCK_SH
     ``sets`` has the ``SET_COLUMNS`` and the ``group`` from ``neighbourhoods``. A tile gives fewer links than
     it has sets. ``block_shingles`` decides how the work is divided, never what is connected.
     """
+    (even_share,) = sets.agg(F.zeroifnull(_blocks(shuffle_tasks(sets)))).first()
+    block_shingles = min(block_shingles, max(even_share, LEAST_BLOCK_SHINGLES))
     links, crowded = _settle_small(sets, percent, block_shingles)
     if crowded is None:
         return links
