@@ -56,6 +56,12 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     return df if small is None else F.broadcast(small)
 
 
+def computed_once(df: DataFrame) -> DataFrame:
+    """Narrow rows that are read several times: a constant for broadcast if few, and else a saved step."""
+    small = small_copy(df)
+    return save_step(df) if small is None else F.broadcast(small)
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The keys of a table that have too many rows for one task. It is false if there are none."""

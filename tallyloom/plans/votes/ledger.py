@@ -5,13 +5,15 @@ live votes. The first attempt in a later voting round closes all before it. Both
 the attempt ids, after which every voter can be judged apart from all others.
 """
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.categories import derive_tier
 from tallyloom.functions.times import to_micros
 from tallyloom.operators.intervals import NEVER, admit_to_places
-from tallyloom.operators.joins import lookup
+from tallyloom.operators.joins import MAX_INLINE_VALUES, lookup
 from tallyloom.operators.ordering import first_n, gather, least_after
 from tallyloom.plans.votes.ballots import (
     ACCEPTED,
@@ -22,8 +24,8 @@ from tallyloom.plans.votes.ballots import (
     VOTER,
     Election,
 )
-from tallyloom.plans.votes.store import BY_ROUND, Position, VoteStore, is_accepted
-from tallyloom.session import save_step
+from tallyloom.plans.votes.store import BY_ROUND, LEDGERS, Position, VoteStore, is_accepted
+from tallyloom.session import constant_table, save_step
 from tallyloom.sources.tables import Folders, read_table
 
 # A stretch of time with more deletions than this tells its attempts apart by their own times.
@@ -44,8 +46,6 @@ def _rounded_down(attempts: DataFrame, deletions: DataFrame) -> DataFrame:
     Time is cut into as many stretches as there are deletions, so few distinct times are left to be shuffled.
     """
     first, last, count = deletions.agg(F.min("at"), F.max("at"), F.count("*")).first()
-    if not count:
-        return attempts.limit(0)
     width = (last - first) // count + 1
     stretch = (F.least("at", F.lit(last)) - F.pmod(F.least("at", F.lit(last)), F.lit(width))).alias("stretch")
     earliest = first_n(deletions.select(stretch, "at"), ["stretch"], ["at"], DELETIONS_PER_STRETCH + 1)
@@ -59,6 +59,8 @@ def _rounded_down(attempts: DataFrame, deletions: DataFrame) -> DataFrame:
 def place_deletions(requests: DataFrame, election: Election, cascade: bool = True) -> DataFrame:
     """A row of ``deleted_books`` for each listed book that is to go. What no attempt reaches goes last."""
     doomed = save_step(doomed_books(requests, election.books).withColumn("at", to_micros("requested_at")))
+    if doomed.isEmpty():
+        return constant_table(doomed.sparkSession, [], LEDGERS["deleted_books"])
     attempts = election.attempts.select(to_micros("voted_at").alias("at"), "attempt_id")
     ids = F.min("attempt_id").alias("attempt_id"), F.max("attempt_id").alias("last_id")
     moments = save_step(_rounded_down(attempts, doomed).groupBy("at").agg(*ids))
@@ -73,8 +75,11 @@ def place_deletions(requests: DataFrame, election: Election, cascade: bool = Tru
 
 def place_closings(attempts: DataFrame) -> DataFrame:
     """Each voting round but the latest, with the attempt that it is ``closed_before``."""
-    openings = save_step(attempts.groupBy("round_no").agg(F.min("attempt_id").alias("closed_before")))
-    return save_step(least_after(openings, [], "round_no", "closed_before").dropna())
+    openings = attempts.groupBy("round_no").agg(F.min("attempt_id").alias("closed_before"))
+    if len(few := sorted(openings.take(MAX_INLINE_VALUES + 1), reverse=True)) > MAX_INLINE_VALUES:
+        return save_step(least_after(save_step(openings), [], "round_no", "closed_before").dropna())
+    closings = zip((row.round_no for row in few[1:]), accumulate((row.closed_before for row in few), min))
+    return constant_table(attempts.sparkSession, closings, openings.schema)
 
 
 def _with_deletions(df: DataFrame, deletions: DataFrame) -> DataFrame:

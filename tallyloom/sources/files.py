@@ -1,13 +1,22 @@
 """The few file operations that DataFrames do not offer, on any file system that Spark can read."""
 
 from contextlib import closing
+from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 
+@lru_cache(maxsize=1)
+def _hadoop(context: SparkContext):
+    """Hadoop's class of paths and its settings. Looking them up costs more than most file operations."""
+    return context._jvm.org.apache.hadoop.fs.Path, context._jsc.hadoopConfiguration()
+
+
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    path_class, settings = _hadoop(spark.sparkContext)
+    location = path_class(path)
+    return location.getFileSystem(settings), location
 
 
 def uri(spark: SparkSession, path: str) -> str:

@@ -4,8 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.operators.id_sets import WORD_BITS, difference, greatest_id, id_set, merged, rows_in
-from tallyloom.operators.skew import broadcast_if_small
-from tallyloom.session import save_step
+from tallyloom.operators.skew import computed_once
 from tallyloom.sources.stored import MAX_PENDING_UPSERTS, StoredTable
 
 # A stored row has the words of 2 ** RANGE_BITS neighbouring ids.
@@ -38,12 +37,12 @@ class SeenIds:
         """
         if not self.table.exists():
             return rows
-        offered = save_step(id_set(rows, self.id_column))
+        offered = computed_once(id_set(rows, self.id_column))
         known = self.table.read(within=self._is_near(offered)).select(F.inline("words"))
-        new = save_step(difference(offered, known), replaces=offered)
+        new = computed_once(difference(offered, known))
         (first_id,) = new.agg(F.shiftleft(F.min("word"), WORD_BITS)).first()
         from_first = rows.where(F.col(self.id_column) >= F.lit(first_id))
-        return rows_in(from_first, self.id_column, broadcast_if_small(new))
+        return rows_in(from_first, self.id_column, new)
 
     def highest(self) -> int | None:
         """The greatest id that has been added, if any."""

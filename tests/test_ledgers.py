@@ -107,7 +107,9 @@ def test_the_sample_votes(spark, data_dir):
 
 
 @pytest.mark.parametrize("options", [{"quota_first": True}, {"cascade": False}])
-def test_a_busy_voter_spends_freed_quota_again(crowded, source, options):
+def test_a_busy_voter_spends_freed_quota_again(crowded, source, monkeypatch, options):
+    for limit in ("MAX_INLINE_VALUES", "DELETIONS_PER_STRETCH"):
+        monkeypatch.setattr(f"tallyloom.plans.votes.ledger.{limit}", 0)
     write_tables(source, **(tables := busy_election()))
     replayed = vote_ledger_replay(crowded, source, **options)
     assert rows(replayed, "attempt_id outcome votes_left fate") == BallotBox(tables, **options).replay(tables)
