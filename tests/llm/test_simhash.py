@@ -140,4 +140,4 @@ def test_the_sample_documents(spark, data_dir):
     expected = [
         (n, f"{bits % 2**64:016x}", first, n == first) for n, bits, first in expected_groups(zip(*docs))
     ]
-    assert rows(simhash_groups(spark, str(data_dir / "sf0.01"))) == sorted(expected)
+    assert rows(simhash_groups(spark, str(data_dir / "sf0.01"))) == sorted((*row, 1) for row in expected)
