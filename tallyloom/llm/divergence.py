@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions import ColumnOrName, as_column
-from tallyloom.functions.numbers import exact, quotient
+from tallyloom.functions.numbers import quotient
 from tallyloom.functions.text import or_empty
 from tallyloom.llm.tasks.quadtree import CELL, LEVELS, build_tree, correct_pairs, count_terms
 from tallyloom.llm.words import text_bytes
@@ -28,7 +28,8 @@ from tallyloom.session import save_step, shuffle_tasks
 
 # Runs of ASCII letters and all characters beyond ASCII.
 TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
-SCALE = 10**9
+# A share is in billionths: so many digits to this base.
+SHARE_DIGITS, SHARE_BASE = 3, 1_000
 GROUP = ["lang", "source"]
 
 
@@ -58,8 +59,12 @@ def _gap(p: ColumnOrName, q: ColumnOrName) -> Column:
 
 
 def _share(count: ColumnOrName, total: str, smoothing: int) -> Column:
-    smoothed = exact(as_column(count) + smoothing) * SCALE
-    return 1 + F.zeroifnull(quotient(smoothed, F.col(total) + smoothing * F.col("terms")))
+    """By long division, which is exact within 64 bits for totals up to 9 * 10**15."""
+    share, rest, whole = F.lit(0), as_column(count) + smoothing, F.col(total) + smoothing * F.col("terms")
+    for _ in range(SHARE_DIGITS):
+        share = share * SHARE_BASE + quotient(rest * SHARE_BASE, whole)
+        rest = F.try_mod(rest * SHARE_BASE, whole)
+    return 1 + F.zeroifnull(share)
 
 
 def _placed(df: DataFrame, name: str, parts: Column, part: str, place: str) -> DataFrame:
@@ -87,6 +92,8 @@ def count_matrix(docs: DataFrame, min_docs: int, smoothing: int, tile: Tile = DE
     columns = _placed(lookup(kept, langs, ["lang"]), "term", strips, "strip", "column").select(
         "lang", "term", "strip", "column", _share("total", "overall", smoothing).alias("lang_share")
     )
+    # Until the columns are written Spark overestimates them, and would rather broadcast the counts.
+    columns = save_step(columns, replaces=kept)
     cells = save_step(lookup(counts.drop("docs"), columns, ["term", "lang"], "inner"), replaces=counts)
 
     groups = docs.select(*labels).distinct()
@@ -94,7 +101,7 @@ def count_matrix(docs: DataFrame, min_docs: int, smoothing: int, tile: Tile = DE
     bands = groups.groupBy("lang").agg(F.ceil(F.count("*") / tile.sources).alias("bands"))
     groups = lookup(zero_fill_join(groups, sizes, GROUP), zero_fill_join(bands, langs, ["lang"]), ["lang"])
     groups = _placed(groups, "source", F.col("bands"), "band", "row")
-    groups = save_step(groups.withColumn("zero", _share(F.lit(0), "total", smoothing)), replaces=kept)
+    groups = save_step(groups.withColumn("zero", _share(F.lit(0), "total", smoothing)), replaces=columns)
     shares = lookup(cells, groups, GROUP).withColumn("share", _share("count", "total", smoothing))
     return CountMatrix(groups, shares)
 

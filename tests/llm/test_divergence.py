@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tallyloom.llm.divergence import Tile, audit_sources
+from tallyloom.llm.divergence import Tile, _share, audit_sources
 from tallyloom.llm.queries import source_divergence
 from tallyloom.llm.sql import SOURCE_DIVERGENCE
 from tallyloom.llm.tasks.quadtree import LEVELS, Tree, build_tree, shared_leaves
@@ -88,5 +88,15 @@ def test_values_worked_out_by_hand(spark):
     ]
 
 
+def test_shares_are_exact_for_the_counts_of_petabytes(spark):
+    draw = random.Random(3)
+    totals = [draw.randrange(9 * 10**digits) for digits in range(16) for _ in range(20)]
+    cases = sorted((count, total, 7) for total in totals for count in (0, draw.randint(0, total), total))
+    table = constant_table(spark, cases, "count bigint, total bigint, terms bigint")
+    assert rows(table.withColumn("share", _share("count", "total", 2))) == [
+        (count, total, terms, 1 + 10**9 * (count + 2) // (total + 2 * terms)) for count, total, terms in cases
+    ]
+
+
 def test_an_empty_table(spark):
     assert audit_sources(labelled(spark, [])).isEmpty()
