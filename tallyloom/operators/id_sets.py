@@ -2,10 +2,12 @@
 
 A set has a row for each ``word`` of 64 neighbouring ids that holds any, with a bit for each id in ``bits``.
 Words are combined before a shuffle, so neither a long run of ids nor a flood of one id moves row by row. Ids
-that lie far apart cost a row each, and never more.
+that lie far apart cost a row each, and never more. With ``keys``, a table holds one set for each key.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.operators.joins import lookup
@@ -24,23 +26,66 @@ def bit_of(id_column: str) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
 
 
-def merged(words: DataFrame) -> DataFrame:
+def _without(bits: Column, others: Column) -> Column:
+    return bits.bitwiseAND(F.bitwise_not(F.zeroifnull(others)))
+
+
+def merged(words: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """The union of sets whose rows have been put together."""
-    return words.groupBy("word").agg(F.bit_or("bits").alias("bits"))
+    return words.groupBy(*keys, "word").agg(F.bit_or("bits").alias("bits"))
 
 
-def id_set(df: DataFrame, id_column: str) -> DataFrame:
-    """The ids in a column that is never null."""
-    return merged(df.select(word_of(id_column).alias("word"), bit_of(id_column).alias("bits")))
+def id_set(df: DataFrame, id_column: str, keys: Sequence[str] = ()) -> DataFrame:
+    """The ids in a column. Null is no id."""
+    words = df.select(*keys, word_of(id_column).alias("word"), bit_of(id_column).alias("bits"))
+    return merged(words.where(F.isnotnull("word")), keys)
 
 
 def difference(ids: DataFrame, others: DataFrame) -> DataFrame:
     """The ``ids`` that are not among the ``others``, in which a word may have several rows."""
     both = ids.unionByName(others.withColumnRenamed("bits", "known"), allowMissingColumns=True)
-    left = F.bit_or("bits").bitwiseAND(F.bitwise_not(F.zeroifnull(F.bit_or("known"))))
+    left = _without(F.bit_or("bits"), F.bit_or("known"))
     return both.groupBy("word").agg(left.alias("bits")).where(F.col("bits") != 0)
 
 
+def grown_words(known: DataFrame | None, ids: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """The words that change when ``ids`` join the ``known`` ones: all their ``bits``, and the ids ``gained``.
+
+    Adding up the gains keeps an exact distinct count current, without a look at any other word.
+    """
+    if known is None:
+        return ids.withColumn("gained", F.bit_count("bits"))
+    both = ids.unionByName(known.withColumn("known", F.col("bits")), allowMissingColumns=True)
+    gained = F.bit_count(_without(F.bit_or("bits"), F.bit_or("known")))
+    words = both.groupBy(*keys, "word").agg(F.bit_or("bits").alias("bits"), gained.alias("gained"))
+    return words.where(F.col("gained") > 0)
+
+
+def turnover(sets: DataFrame, period: str) -> DataFrame:
+    """How the ids of each whole-numbered ``period`` relate to those of the periods before it.
+
+    Of the ``active`` ids, the ``first_time`` ones were in no earlier period, the ``retained`` ones in the one
+    numbered just before, and the ``won_back`` ones only in others. The ``departing`` ones are missing from the
+    one numbered just after. A window sees one word, so no more rows than there are periods.
+    """
+    number, bits = F.col(period).cast("bigint"), F.col("bits")
+    in_order = Window.partitionBy("word").orderBy(period)
+    ever = F.bit_or(bits).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    before, after = (
+        F.when(F.lag(number, step).over(in_order) == number - step, F.lag(bits, step).over(in_order))
+        for step in (1, -1)
+    )
+    parts = {
+        "active": bits,
+        "first_time": _without(bits, ever),
+        "retained": bits.bitwiseAND(before),
+        "won_back": _without(bits.bitwiseAND(ever), before),
+        "departing": _without(bits, after),
+    }
+    counted = sets.withColumns({name: F.zeroifnull(F.bit_count(own)) for name, own in parts.items()})
+    return counted.groupBy(period).agg(*(F.sum(name).alias(name) for name in parts))
+
+
 def greatest_id(word: Column) -> Column:
     """The greatest id in a struct of ``word`` and ``bits``."""
     return F.shiftleft(word["word"], WORD_BITS) + (F.length(F.bin(word["bits"])) - 1)

@@ -12,7 +12,12 @@ from tallyloom.plans.votes.results import (
     vote_leaders,
     vote_results_board,
 )
-from tallyloom.plans.votes.traffic import approx_distinct_voters, approx_hot_books, vote_flood_alerts
+from tallyloom.plans.votes.traffic import (
+    approx_distinct_voters,
+    approx_hot_books,
+    vote_flood_alerts,
+    voter_turnover,
+)
 from tallyloom.plans.votes.voters import member_quota_usage, member_vote_documents, run_member_vote_documents
 
 __all__ = [
@@ -36,4 +41,5 @@ __all__ = [
     "vote_ledger_replay",
     "vote_results_board",
     "vote_round_close",
+    "voter_turnover",
 ]

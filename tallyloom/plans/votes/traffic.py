@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.functions.numbers import percent
 from tallyloom.functions.times import date_of
+from tallyloom.operators.id_sets import id_set, turnover
 from tallyloom.operators.sketches import approx_distinct, heavy_hitters
 from tallyloom.sources.tables import Folders, read_table
 
@@ -19,6 +21,15 @@ def approx_distinct_voters(spark: SparkSession, source: Folders) -> DataFrame:
     return estimates.withColumnRenamed("estimate", "voters")
 
 
+def voter_turnover(spark: SparkSession, source: Folders) -> DataFrame:
+    """Exactly how many members tried to vote in each voting round, and how many came anew, stayed or left.
+
+    Everyone in the latest voting round counts as ``departing`` until the next one has begun.
+    """
+    voters = id_set(read_table(spark, source, "vote_attempts"), "member_id", ["round_no"])
+    return turnover(voters, "round_no").withColumn("departing_pct", percent("departing", "active"))
+
+
 def approx_hot_books(spark: SparkSession, source: Folders) -> DataFrame:
     """The book ids that draw at least 1% of a voting round's traffic, with estimated counts."""
     attempts = read_table(spark, source, "vote_attempts")

@@ -1,15 +1,14 @@
 """Vote attempts as they arrive: running counts, quota decisions and hourly traffic.
 
-A copy of an attempt may come at any time, so the streams remember every id and set no watermark. The tally
-and the quota keep the ids as bitmaps. The catalog and the members are joined batch by batch, where Spark can
-split a hot key.
+A copy of an attempt may come at any time, so the streams remember every id, in bitmaps, and set no
+watermark. The catalog and the members are joined batch by batch, where Spark can split a hot key.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.times import hour_start
-from tallyloom.operators.columns import stack
+from tallyloom.operators.id_sets import grown_words, id_set
 from tallyloom.operators.joins import matched, referential_check
 from tallyloom.plans.votes.ballots import ACCEPTED, CANDIDATE, QUOTA, UNAUTHORIZED, VOTER, Election
 from tallyloom.session import save_step
@@ -20,8 +19,6 @@ from tallyloom.streaming.arrivals import (
     CATCH_UP,
     Pace,
     final_table,
-    first_deliveries,
-    follow,
     follow_new_ids,
     list_overtaken,
     read_arrivals,
@@ -31,6 +28,8 @@ from tallyloom.streaming.arrivals import (
 TALLY = "round_no int, book_id string, votes bigint, last_vote_at timestamp_ntz"
 DECISIONS = "attempt_id bigint, round_no int, member_id bigint, outcome string, votes_left int"
 HOURS = "hour_start timestamp_ntz, attempts bigint, anonymous bigint, unknown_book bigint, senders bigint"
+HOUR = ["hour_start"]
+SENDER_WORD = [*HOUR, "word"]
 
 
 def run_stream_vote_tally(spark: SparkSession, source: Folders, output: str, pace: Pace = CATCH_UP) -> None:
@@ -91,48 +90,39 @@ def stream_vote_quota(spark: SparkSession, source: Folders) -> DataFrame:
     return final_table(spark, source, run_stream_vote_quota, "vote_decisions", DECISIONS)
 
 
-def _first_sightings(attempts: DataFrame) -> DataFrame:
-    """Each attempt when it first arrives, and each member, with a null attempt, when first seen in an hour.
-
-    One deduplication serves both, and turns the exact count of senders into a plain sum.
-    """
-    of_attempt = {"attempt_id": F.col("attempt_id"), "book_id": F.col("book_id")}
-    of_member = dict.fromkeys(of_attempt, F.lit(None))
-    sightings = (
-        attempts.withColumn("hour_start", hour_start("voted_at"))
-        .select("hour_start", "member_id", stack([of_attempt, of_member]))
-        .where(F.isnotnull("attempt_id") | F.isnotnull("member_id"))
-    )
-    return first_deliveries(sightings, ["hour_start", "member_id", "attempt_id"])
-
-
-def _hourly_counts(sightings: DataFrame, books: DataFrame) -> DataFrame:
-    is_attempt = F.isnotnull("attempt_id")
-    return (
-        referential_check(sightings, books, ["book_id"], "is_book")
-        .groupBy("hour_start")
-        .agg(
-            F.count_if(is_attempt).alias("attempts"),
-            F.count_if(is_attempt & F.isnull("member_id")).alias("anonymous"),
-            F.count_if(is_attempt & ~F.col("is_book")).alias("unknown_book"),
-            F.count_if(~is_attempt).alias("senders"),
-        )
+def _hourly_counts(attempts: DataFrame, books: DataFrame) -> DataFrame:
+    checked = referential_check(attempts, books, ["book_id"], "is_book")
+    return checked.groupBy(*HOUR).agg(
+        F.count("*").alias("attempts"),
+        F.count_if(F.isnull("member_id")).alias("anonymous"),
+        F.count_if(~F.col("is_book")).alias("unknown_book"),
     )
 
 
 def run_stream_hourly_votes(spark: SparkSession, source: Folders, output: str, pace: Pace = CATCH_UP) -> None:
-    """Add each batch to the hours that it touches in ``hourly_votes``, however long ago they were."""
-    table = StoredTable(spark, output, "hourly_votes")
-
-    def store(sightings: DataFrame, label: str) -> None:
-        hours = _hourly_counts(sightings, read_table(spark, source, "books"))
-        if (earlier := state_for(sightings, table, ["hour_start"], prune_by="hour_start")) is not None:
-            sums = (F.sum(name).alias(name) for name in hours.drop("hour_start").columns)
-            hours = hours.unionByName(earlier).groupBy("hour_start").agg(*sums)
-        table.upsert(hours, ["hour_start"], label)
-
-    sightings = _first_sightings(read_arrivals(spark, source, "vote_attempts", pace))
-    follow(sightings, store, output, "hourly_votes", pace)
+    """Add each batch to the hours that it touches in ``hourly_votes``, however long ago they were.
+
+    ``hourly_senders`` has a bitmap of each hour's members, so their exact number grows by the bits that a
+    batch sets. The hours are committed first, so a batch that is redone sets the same bits.
+    """
+    table, senders = StoredTable(spark, output, "hourly_votes"), StoredTable(spark, output, "hourly_senders")
+    seen = SeenIds(StoredTable(spark, output, "hourly_votes_ids"), "attempt_id")
+
+    def store(attempts: DataFrame, label: str) -> None:
+        offered = save_step(id_set(attempts, "member_id", HOUR))
+        grown = grown_words(state_for(offered, senders, SENDER_WORD, prune_by="hour_start"), offered, HOUR)
+        parts = _hourly_counts(attempts, read_table(spark, source, "books")).unionByName(
+            grown.select(*HOUR, F.col("gained").alias("senders")), allowMissingColumns=True
+        )
+        if (earlier := state_for(attempts, table, HOUR, prune_by="hour_start")) is not None:
+            parts = parts.unionByName(earlier)
+        sums = (F.zeroifnull(F.sum(name)).alias(name) for name in parts.drop(*HOUR).columns)
+        table.upsert(parts.groupBy(*HOUR).agg(*sums), HOUR, label)
+        senders.upsert(grown.drop("gained"), SENDER_WORD, label)
+
+    arrivals = read_arrivals(spark, source, "vote_attempts", pace)
+    by_hour = arrivals.select("attempt_id", "member_id", "book_id", hour_start("voted_at").alias("hour_start"))
+    follow_new_ids(by_hour, seen, store, output, "hourly_votes", pace)
 
 
 def stream_hourly_votes(spark: SparkSession, source: Folders) -> DataFrame:

@@ -8,13 +8,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyloom import streaming
+from tallyloom.operators.id_sets import id_set, turnover
 from tallyloom.plans import members
 from tallyloom.session import GROUP_ROWS, constant_table
 from tallyloom.sources import seen_ids
 from tallyloom.sources.seen_ids import SeenIds
 from tallyloom.sources.stored import StoredTable
 from tallyloom.streaming.codes import held_codes
-from tests.helpers import at, crashing_at, plan_of, records, rows, settings, stored, write_rows
+from tests.helpers import (
+    at,
+    books,
+    crashing_at,
+    plan_of,
+    records,
+    rows,
+    settings,
+    stored,
+    write_rows,
+    write_tables,
+)
 
 FEW_TASKS = {"spark.sql.shuffle.partitions": "2"}
 
@@ -55,7 +67,41 @@ def test_a_million_ids_take_a_few_rows_and_old_ones_are_not_shuffled(spark, outp
     assert "hashpartitioning" not in plan_of(unseen)
 
 
-@pytest.mark.parametrize("job", [streaming.run_stream_vote_tally, streaming.run_stream_vote_quota])
+def test_turnover_equals_that_of_plain_sets(spark):
+    draw, ids = random.Random(3), [-(2**63), *range(-70, 70), 2**63 - 1]
+    sets = {period: set(draw.sample(ids, 60)) for period in (-(2**31), 1, 2, 3, 5, 6, 2**31 - 1)}
+    listed = [(period, number) for period, own in sets.items() for number in [*own, *own, None]]
+
+    def plain(period: int) -> tuple:
+        own, before, after = (sets.get(period + step, set()) for step in (0, -1, 1))
+        ever = set().union(*(sets[other] for other in sets if other < period))
+        return period, *map(len, (own, own - ever, own & before, (own & ever) - before, own - after))
+
+    bitmaps = id_set(constant_table(spark, listed, "period int, id bigint"), "id", ["period"])
+    assert rows(turnover(bitmaps, "period")) == [plain(period) for period in sets]
+
+
+@pytest.mark.parametrize("unlucky", ["hourly_senders", "hourly_votes_ids"])
+def test_an_hours_senders_are_counted_once_and_kept_as_words(spark, source, output, unlucky):
+    def vote(first_id: int, senders: list) -> None:
+        attempts = records("attempt_id member_id", *enumerate(senders, first_id), book_id="a", voted_at=at(0))
+        write_rows(f"{source}/vote_attempts.parquet/{first_id}.parquet", "vote_attempts", attempts)
+
+    write_tables(source, books=books("a"))
+    vote(0, [*range(640), None])
+    streaming.run_stream_hourly_votes(spark, source, output)
+    vote(1_000, [5, 640, 640, -1])
+    with crashing_at(unlucky), pytest.raises(StreamingQueryException):
+        streaming.run_stream_hourly_votes(spark, source, output)
+    streaming.run_stream_hourly_votes(spark, source, output)
+    assert stored(spark, output, "hourly_votes", "attempts anonymous senders") == [(645, 1, 642)]
+    assert stored(spark, output, "hourly_senders", "word") == list(zip(range(-1, 11)))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [streaming.run_stream_vote_tally, streaming.run_stream_vote_quota, streaming.run_stream_hourly_votes],
+)
 def test_the_vote_streams_need_neither_a_row_per_id_nor_python(spark, data_dir, output, queries, job):
     job(spark, str(data_dir / "sf0.01"), output)
     (query,) = queries
