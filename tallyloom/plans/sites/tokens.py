@@ -38,5 +38,5 @@ def retention_prune(tokens: DataFrame, now: Column, keep_used: Column) -> DataFr
 
 def reset_token_prune(spark: SparkSession, source: Folders) -> DataFrame:
     """The tokens that each file should still have held when it was saved: unexpired, or used within a day."""
-    tokens = parse_tokens(read_saved_files(spark, source, "reset_tokens"))
+    tokens = parse_tokens(read_saved_files(spark, source, "reset_tokens", in_pieces=True))
     return retention_prune(tokens, F.col("saved_at"), days(KEEP_USED_DAYS)).drop("saved_at", "is_unused")

@@ -13,13 +13,13 @@ from tallyloom.functions.json_values import as_integer, as_type, as_whole_number
 from tallyloom.operators.joins import unmatched
 from tallyloom.plans.sites.catalog_files import SAVED_BOOK, is_whole_book, newest_per_site
 from tallyloom.session import materialize
-from tallyloom.sources.json_documents import parse_documents
+from tallyloom.sources.json_documents import parse_documents, sectioned_json_scan
 from tallyloom.sources.stored import StoredTable
 from tallyloom.sources.tables import Folders, read_saved_files
 
 ANY_OBJECT = "map<string, variant>"
 LOGGED_VOTES = "array<struct<bookId: string, votedAt: string>>"
-CURRENT_STORE = f"struct<bookVotes: {ANY_OBJECT}, userVotes: map<string, {LOGGED_VOTES}>>"
+SECTIONS = {"bookVotes": "variant", "userVotes": LOGGED_VOTES}
 
 # The greatest count that a JavaScript server holds exactly.
 MAX_COUNT = 2**53
@@ -127,15 +127,14 @@ def _mention(book_id: Column, stored: Column, logged: int) -> Column:
 
 def counter_mismatches(stores: DataFrame) -> DataFrame:
     """Each file's books whose ``stored_votes``, null if no integer, differ from their ``logged_votes``."""
-    counters = F.map_entries("document.bookVotes")
-    votes = F.flatten(F.array_compact(F.map_values("document.userVotes")))
-    # This is null, and so gives no rows, for a file that lacks either part.
+    counters = F.map_entries("bookVotes")
+    votes = F.flatten(F.array_compact(F.map_values("userVotes")))
     mentions = F.concat(
         F.transform(counters, lambda counter: _mention(counter["key"], as_integer(counter["value"]), 0)),
         F.transform(votes, lambda vote: _mention(vote["bookId"], F.lit(0), 1)),
     )
     return (
-        parse_documents(stores, CURRENT_STORE)
+        sectioned_json_scan(stores, SECTIONS)
         .select("site_id", "file_id", F.inline(mentions))
         .where(F.isnotnull("book_id"))
         .groupBy("site_id", "file_id", "book_id")
@@ -152,4 +151,4 @@ def vote_counter_audit(spark: SparkSession, source: Folders) -> DataFrame:
 
     Files in the older layout log no votes, so they are skipped.
     """
-    return counter_mismatches(read_saved_files(spark, source, "vote_store")).drop("site_id")
+    return counter_mismatches(read_saved_files(spark, source, "vote_store", in_pieces=True)).drop("site_id")

@@ -57,7 +57,7 @@ def _record_runs(pieces: DataFrame, text: str) -> DataFrame:
 
 def _numbered_records(pieces: DataFrame, text: str, record: str) -> DataFrame:
     """Replace the pieces' text with a row for each ``_record``, and its ``record_no`` from 0."""
-    runs = save_step(_record_runs(pieces, text).withColumn(text, all_groups(text, record)).drop("_is_last"))
+    runs = save_step(_record_runs(pieces, text).withColumn(text, all_groups(text, record)))
     sizes = runs.select(*PIECE, F.size(text).alias("size"))
     before = sizes.select(*PIECE, F.zeroifnull(F.sum("size").over(earlier_pieces())).alias("_before"))
     records = runs.join(save_step(before), PIECE).select(

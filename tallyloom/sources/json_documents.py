@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, DataType
 
-from tallyloom.functions import ColumnOrName, as_column
+from tallyloom.functions import ColumnOrName, as_column, none_null
 from tallyloom.functions.categories import first_failure
-from tallyloom.functions.json_values import as_number, try_parse
+from tallyloom.functions.json_values import as_number, as_type, try_parse
 from tallyloom.operators.columns import compute_once, explode_numbered
 from tallyloom.operators.ordering import collect_in_order, gather, latest_n
 from tallyloom.session import constant_table, materialize, save_step
-from tallyloom.sources.json_runs import json_runs
+from tallyloom.sources.json_runs import CUT_KEY, json_runs
 from tallyloom.sources.pieces import PIECE, earlier_pieces, split_off_long
 from tallyloom.tasks.strict_json import read_texts
 
@@ -47,12 +47,12 @@ def parse_documents(df: DataFrame, schema: str, text: ColumnOrName = "payload")
     return parsed.withColumns({"is_json": is_read, "document": F.get("document", 0)})
 
 
-def _parse_runs(pieces: DataFrame, schema: str) -> DataFrame:
+def _parse_runs(pieces: DataFrame, schema: str, within_members: bool = False) -> DataFrame:
     """Like ``parse_documents``, but a row for each run, with the count of elements ``_before`` it.
 
     A document that is not JSON of the declared shape has just one row.
     """
-    runs = materialize(parse_documents(json_runs(pieces), schema).drop("payload"))
+    runs = materialize(parse_documents(json_runs(pieces, within_members), schema).drop("payload"))
     sizes = runs.select(*PIECE, "is_json", F.size("document").alias("size"))
     before = F.zeroifnull(F.sum("size").over(earlier_pieces())).cast("int").alias("_before")
     is_json = F.every("is_json").over(Window.partitionBy("_document")).alias("is_json")
@@ -101,6 +101,61 @@ def keyed_json_flatten(df: DataFrame, array: str, entry_schema: str, required: s
     return explode_numbered(records, "_kept", "entry_no", "entry").drop("_record", "_kept")
 
 
+def _section_names(parts: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The ``_section`` that each run's member ``_name`` belongs to, in documents that have all the sections.
+
+    A part after a cut continues the member that was last left open. Of a repeated section the last counts.
+    """
+    is_continued, is_open = F.col("_name") == CUT_KEY, F.map_contains_key("_members", CUT_KEY)
+    heads = parts.where(F.col("_name").isin(CUT_KEY, *names) | is_open)
+    whole, start = Window.partitionBy("_document"), F.struct("_piece", "_name")
+    earlier = whole.orderBy("_piece").rangeBetween(Window.unboundedPreceding, -1)
+    left_open = F.max(F.when(F.col("is_open") & ~is_continued, start)).over(earlier)
+    return (
+        heads.select(*PIECE, "_name", is_open.alias("is_open"), F.isnotnull("_members").alias("is_object"))
+        .withColumn("start", F.when(is_continued, left_open).otherwise(start))
+        .withColumn("_section", F.col("start._name"))
+        .withColumn("last_start", F.max("start").over(Window.partitionBy("_document", "_section")))
+        .where(F.expr("start = last_start AND is_object") & F.col("_section").isin(*names))
+        .withColumn("sections", F.size(F.collect_set("_section").over(whole)))
+        .where(F.col("sections") == len(names))
+        .select(*PIECE, "_name", "_section")
+    )
+
+
+def _sections_in_runs(pieces: DataFrame, sections: Mapping[str, str]) -> DataFrame:
+    """A row for each run, with those members of each section whose key no later run repeats."""
+    others = pieces.drop("payload", *PIECE).columns
+    runs = _parse_runs(pieces, "map<string, map<string, variant>>", within_members=True)
+    parts = runs.select(*others, *PIECE, F.explode("document").alias("_name", "_members"))
+    members = (
+        parts.join(save_step(_section_names(parts, list(sections))), [*PIECE, "_name"])
+        .select(*others, *PIECE, "_section", F.explode("_members").alias("_key", "_value"))
+        .where(F.col("_key") != CUT_KEY)
+    )
+
+    def gathered(name: str) -> Column:
+        entry = F.when(F.col("_section") == name, F.struct("_key", as_type("_value", sections[name])))
+        return F.map_from_entries(F.collect_list(entry)).alias(name)
+
+    by_run = latest_n(members, ["_key", "_section", "_document"], ["_piece"]).groupBy(*PIECE)
+    return by_run.agg(*(F.first(name).alias(name) for name in others), *map(gathered, sections)).drop(*PIECE)
+
+
+def sectioned_json_scan(df: DataFrame, sections: Mapping[str, str]) -> DataFrame:
+    """Replace payloads shaped like ``{section: {key: value}}`` with a map for each of the ``sections``.
+
+    ``sections`` gives the schema of each one's values. A payload gives no row unless it has them all as
+    objects. A very long one is cut even within a section and parsed by many tasks. It gives several rows,
+    which between them have each key once.
+    """
+    whole, pieces = split_off_long(df, "payload", ",")
+    fields = ", ".join(f"{name}: map<string, {schema}>" for name, schema in sections.items())
+    parsed = parse_documents(whole, f"struct<{fields}>").select(*whole.drop("payload").columns, "document.*")
+    complete = parsed.where(none_null(sections))
+    return complete if pieces is None else complete.unionByName(_sections_in_runs(pieces, sections))
+
+
 def versioned_json_scan(df: DataFrame, members: Mapping[str, str], version: int) -> DataFrame:
     """Add the ``document`` with these members and their schemas, and its ``problem`` if it is not usable.
 

@@ -1,15 +1,19 @@
 """Cutting one very long JSON array or object into short ones, by a prefix scan of bracket depth."""
 
+import uuid
+
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.text import regex_feature
 from tallyloom.session import save_step
 from tallyloom.sources.pieces import PIECE, earlier_pieces, whole_runs
-from tallyloom.tasks.pieces import first_top_comma, nesting_change
+from tallyloom.tasks.pieces import first_cut, nesting_change
 
 JSON_SPACE = r" \t\r\n"
+# A key that no document can know.
+CUT_KEY = uuid.uuid4().hex
 
 
 def _states(pieces: DataFrame) -> DataFrame:
@@ -32,26 +36,47 @@ def _states(pieces: DataFrame) -> DataFrame:
     )
 
 
-def json_runs(pieces: DataFrame) -> DataFrame:
+def _cuts(placed: DataFrame, within_members: bool) -> DataFrame:
+    """Each piece's ``_cut``, if it has one, and whether that ``_is_inner``."""
+    arrow_type = pa.struct({"_cut": pa.int32(), "_is_inner": pa.bool_()})
+
+    @F.arrow_udf("_cut int, _is_inner boolean")
+    def cut_at(texts: pa.Array, in_string: pa.Array, depth: pa.Array, may_enter: pa.Array) -> pa.Array:
+        rows = zip(texts, in_string, depth, may_enter)
+        return pa.array([first_cut(*(value.as_py() for value in row)) for row in rows], arrow_type)
+
+    cut = cut_at(F.col("payload").cast("binary"), "_in_string", "_depth", F.col("_is_object") & within_members)
+    return save_step(placed.withColumn("cut", cut).select(*PIECE, "_is_object", "cut.*"))
+
+
+def _brackets(cuts: DataFrame) -> DataFrame:
+    """For each run the ``_opener`` that stands in for its first comma, and the ``_closer`` that it lacks."""
+    firsts = cuts.select("_document", F.lit(-1).alias("_piece"), "_is_object").distinct()
+    starts = cuts.where(F.isnotnull("_cut")).unionByName(firsts, allowMissingColumns=True)
+    ends_inside = F.lead("_is_inner").over(Window.partitionBy("_document").orderBy("_piece"))
+
+    def bracket(is_inner: Column, inner: str, curly: str, square: str) -> Column:
+        return F.when(is_inner, inner).when(~is_inner, F.when(F.col("_is_object"), curly).otherwise(square))
+
+    opener = bracket(F.col("_is_inner"), f'{{"{CUT_KEY}":{{', "{", "[")
+    closer = bracket(ends_inside, f',"{CUT_KEY}":0}}}}', "}", "]")
+    return starts.select(*PIECE, opener.alias("_opener"), closer.alias("_closer"))
+
+
+def json_runs(pieces: DataFrame, within_members: bool = False) -> DataFrame:
     """Runs of whole elements, each with brackets of its own in place of the commas at which it was cut.
 
     A document is valid exactly if all its runs are, and then their elements in order are its elements.
-    """
 
-    @F.arrow_udf("int")
-    def cut_at(texts: pa.Array, in_string: pa.Array, depth: pa.Array) -> pa.Array:
-        rows = zip(texts, in_string, depth)
-        return pa.array([first_top_comma(*(value.as_py() for value in row)) for row in rows], pa.int32())
-
-    placed, text = pieces.join(save_step(_states(pieces)), PIECE), F.col("payload")
-    cuts = placed.select(*PIECE, cut_at(text.cast("binary"), "_in_string", "_depth").alias("_cut"))
-    runs = whole_runs(placed.drop("_in_string", "_depth"), "payload", cuts)
-    opener, closer = (F.when(F.col("_is_object"), curly).otherwise(square) for curly, square in ("{[", "}]"))
-    is_first, is_last = F.col("_piece") < 0, F.col("_is_last")
-    opened = F.when(is_first, text).otherwise(F.concat(opener, F.substr(text, F.lit(2))))
-    runs = runs.withColumn("payload", F.concat_ws("", opened, F.when(~is_last, closer)))
+    An object may also be cut ``within_members`` that are objects themselves. The part of a member before such
+    a cut then ends with the key ``CUT_KEY``, and the part after it has ``CUT_KEY`` for its name.
+    """
+    text, opener, closer = F.col("payload"), F.col("_opener"), F.col("_closer")
+    cuts = _cuts(pieces.join(save_step(_states(pieces)), PIECE), within_members)
+    opened = F.coalesce(F.concat(opener, F.substr(text, F.lit(2))), text)
+    runs = whole_runs(pieces, "payload", cuts).join(_brackets(cuts), PIECE)
+    runs = runs.withColumn("payload", F.concat_ws("", opened, closer))
     # Nothing beside a comma is an error, which the new brackets would turn into a valid empty array.
-    lacks_element = ~(is_first & is_last) & text.rlike(rf"\A[{JSON_SPACE}]*+[\[{{][{JSON_SPACE}]*+[\]}}]")
-    return runs.withColumn("payload", F.when(lacks_element, "").otherwise(text)).drop(
-        "_is_object", "_is_last"
-    )
+    is_empty = text.rlike(rf"\A[{JSON_SPACE}]*+[\[{{][{JSON_SPACE}]*+[\]}}]")
+    checked = F.when(F.isnotnull(F.coalesce(opener, closer)) & is_empty, "").otherwise(text)
+    return runs.withColumn("payload", checked).drop("_opener", "_closer")

@@ -69,15 +69,11 @@ def split_off_long(df: DataFrame, text: str, separator: str) -> tuple[DataFrame,
 def whole_runs(pieces: DataFrame, text: str, cuts: DataFrame) -> DataFrame:
     """Cut the pieces again, each after ``_cut`` bytes unless that is null, and join what lies between cuts.
 
-    A run goes by the ``_piece`` that it starts in, or by -1 if it starts the document. One of them
-    ``_is_last``.
+    A run goes by the ``_piece`` that it starts in, or by -1 if it starts the document.
     """
     with_cut = F.when(F.isnotnull("_cut"), F.col("_piece"))
-    run_before, last_run = (
-        F.coalesce(F.max(with_cut).over(window), F.lit(-1))
-        for window in (earlier_pieces(), Window.partitionBy("_document"))
-    )
-    placed = save_step(cuts.select(*PIECE, "_cut", run_before.alias("_before"), last_run.alias("_last")))
+    run_before = F.coalesce(F.max(with_cut).over(earlier_pieces()), F.lit(-1))
+    placed = save_step(cuts.select(*PIECE, "_cut", run_before.alias("_before")))
     data, others = F.col(text).cast("binary"), pieces.drop(text, *PIECE).columns
     sides = [
         {"_run": F.col("_before"), text: F.coalesce(F.substr(data, F.lit(1), "_cut"), data)},
@@ -85,14 +81,13 @@ def whole_runs(pieces: DataFrame, text: str, cuts: DataFrame) -> DataFrame:
     ]
     return (
         pieces.join(placed, PIECE)
-        .select(*others, *PIECE, "_last", stack(sides))
+        .select(*others, *PIECE, stack(sides))
         .where(F.isnotnull(text))
         .repartition(shuffle_tasks(pieces), "_document", "_run")
         .groupBy("_document", "_run")
         .agg(
             *(F.first(name).alias(name) for name in others),
             F.array_join(collect_in_order(F.col(text).cast("string"), "_piece"), "").alias(text),
-            (F.max("_last") == F.col("_run")).alias("_is_last"),
         )
         .withColumnRenamed("_run", "_piece")
     )

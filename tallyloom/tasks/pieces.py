@@ -1,5 +1,6 @@
 """Gathering lines into pieces of text, and finding the brackets and commas of a piece of JSON."""
 
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -7,6 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 STEPS = np.array([(byte in b"[{") - (byte in b"]}") for byte in range(256)], np.int8)
+COMMA_AND_KEY = re.compile(rb',\s*+"(?:[^"\\]++|\\.)*+"\s*+:', re.DOTALL)
 
 
 def join_lines(lines: Iterable[pa.RecordBatch], separator: bytes, size: int) -> Iterator[pa.RecordBatch]:
@@ -47,9 +49,25 @@ def nesting_change(text: bytes) -> dict:
     }
 
 
-def first_top_comma(text: bytes, in_string: bool, depth: int) -> int | None:
-    """The offset of the first comma that parts two elements of the outermost array or object."""
+def _commas(text: bytes, in_string: bool, deeper: int) -> Iterator[int]:
+    """The offsets of the commas outside strings that lie so much ``deeper`` than the start of the text."""
     data, is_flipped = _structure(text)
     is_outside = is_flipped == in_string
-    is_top = np.cumsum(STEPS[data] * is_outside) == 1 - depth
-    return next(map(int, np.flatnonzero((data == ord(",")) & is_outside & is_top)), None)
+    is_level = np.cumsum(STEPS[data] * is_outside) == deeper
+    return map(int, np.flatnonzero((data == ord(",")) & is_outside & is_level))
+
+
+def first_top_comma(text: bytes, in_string: bool, depth: int) -> int | None:
+    """The offset of the first comma that parts two elements of the outermost array or object."""
+    return next(_commas(text, in_string, 1 - depth), None)
+
+
+def first_cut(text: bytes, in_string: bool, depth: int, within_members: bool) -> dict:
+    """Where to ``_cut`` a piece: at its first top comma, or failing that, if allowed, one level further in.
+
+    Such a cut ``_is_inner``. It is made only before a key, so only in an object.
+    """
+    if (top := first_top_comma(text, in_string, depth)) is not None or not within_members:
+        return {"_cut": top, "_is_inner": False}
+    before_keys = (comma for comma in _commas(text, in_string, 2 - depth) if COMMA_AND_KEY.match(text, comma))
+    return {"_cut": next(before_keys, None), "_is_inner": True}

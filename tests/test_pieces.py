@@ -6,6 +6,7 @@ The broken documents are made up for the tests.
 import csv
 import json
 import random
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -16,10 +17,10 @@ from pyspark.sql import functions as F
 from tallyloom.plans import sites, survival
 from tallyloom.session import PIECE_BYTES, constant_table
 from tallyloom.sources.csv_files import csv_records, csv_scan
-from tallyloom.sources.json_documents import json_array_scan, keyed_json_flatten
+from tallyloom.sources.json_documents import json_array_scan, keyed_json_flatten, sectioned_json_scan
 from tallyloom.sources.json_runs import json_runs
 from tallyloom.sources.tables import read_saved_files
-from tallyloom.tasks.pieces import first_top_comma, nesting_change
+from tallyloom.tasks.pieces import first_cut, first_top_comma, nesting_change
 from tests.helpers import rows, settings
 
 TINY_PIECES = {PIECE_BYTES: "2"}
@@ -103,6 +104,61 @@ def test_a_giant_json_file_is_read_and_parsed_by_many_tasks(spark, source):
     assert max(loads) < (len(listed) / 3,)
 
 
+@given(st.dictionaries(TRICKY, VALUES, min_size=2, max_size=3), st.lists(VALUES, max_size=3))
+def test_a_member_is_cut_only_if_it_is_an_object(members, elements):
+    text = json.dumps({"a": members}, ensure_ascii=False).encode()
+    cut = first_cut(text, False, 0, within_members=True)["_cut"]
+    assert json.loads(text[:cut] + b"}}")["a"] | json.loads(b'{"a":{' + text[cut + 1 :])["a"] == members
+    assert first_cut(text, False, 0, within_members=False)["_cut"] is None
+    assert first_cut(json.dumps({"a": elements}).encode(), False, 0, within_members=True)["_cut"] is None
+
+
+@pytest.mark.parametrize("piece_bytes", ["2", "100000"])
+def test_sections_have_the_members_that_a_plain_parser_finds(spark, piece_bytes):
+    some = '{"k": "1", "a,\\"}": "中", "n": {"k": [1, 2], "m": 3}, "k": "2", "z": ":"}'
+    more = '{"p": "3", "q": "4", "r": "5", "s": "6"}'
+    both = f'"x": {some}, "y": {more}'
+    endings = [f', "x": {more}', f', "other": {some}', ', "x": 7', ', "y": {}', f', "y": [{SOUND}]', ",", ""]
+    texts = [
+        *(f"{{{both}{ending}}}" for ending in endings),
+        f'{{"x": null, "other": {some}, {both}}}',
+        f'{{{both}, "z": ["a": 1, "b": 2, "c": 3]}}',
+        f"{{{both[:-1]},}}}}",
+        f"{{{both[:-1]}]}}",
+        f"{{{both}",
+        f'{{"x": {some}}}',
+        f"[{some}, {more}]",
+        None,
+    ]
+
+    def plain(number: int, text: str | None) -> list[tuple]:
+        try:
+            members = [(name, *member) for name in "xy" for member in json.loads(text)[name].items()]
+        except (ValueError, TypeError, KeyError, AttributeError):
+            return []
+        return [(number, name, key, value if isinstance(value, str) else None) for name, key, value in members]
+
+    with settings(spark, {PIECE_BYTES: piece_bytes}):
+        scanned = sectioned_json_scan(payloads(spark, texts), {"x": "string", "y": "string"}).collect()
+    found = [(row.id, name, *member) for row in scanned for name in "xy" for member in row[name].items()]
+    expected = [member for payload in rows(payloads(spark, texts)) for member in plain(*payload)]
+    assert Counter(found) == Counter(expected)
+
+
+def test_a_giant_vote_store_is_audited_by_many_tasks(spark, source):
+    logged = {f"user {number}": [{"bookId": f"b{number % 500}"}] * 2 for number in range(2_000)}
+    counters = {f"b{number}": 8 for number in range(1, 500)} | {"b7": 9, "b499": "8"}
+    Path(source, "vote_store").mkdir()
+    store = json.dumps({"bookVotes": counters, "userVotes": logged})
+    Path(source, "vote_store", "1.json").write_text(store)
+    with settings(spark, SMALL_SPLITS):
+        audit = rows(sites.vote_counter_audit(spark, source))
+        runs = json_runs(read_saved_files(spark, source, "vote_store", in_pieces=True), within_members=True)
+        (longest,) = runs.agg(F.max(F.length("payload"))).first()
+    assert audit == [(1, "b0", 0, 8), (1, "b499", None, 8), (1, "b7", 9, 8)]
+    assert longest < len(store) / 20
+
+
 def test_a_large_csv_file_with_quoted_line_breaks(spark, tmp_path):
     draw = random.Random(1)
     cells = ["plain", "a,b", 'say "hi"', "two\nlines", '"\n\n"', "é" * 30, "long\n" * 900]
