@@ -65,8 +65,8 @@ def turnover(sets: DataFrame, period: str) -> DataFrame:
     """How the ids of each whole-numbered ``period`` relate to those of the periods before it.
 
     Of the ``active`` ids, the ``first_time`` ones were in no earlier period, the ``retained`` ones in the one
-    numbered just before, and the ``won_back`` ones only in others. The ``departing`` ones are missing from the
-    one numbered just after. A window sees one word, so no more rows than there are periods.
+    numbered just before, and the ``won_back`` ones only in others. The ``departing`` ones are missing from
+    the one numbered just after. A window sees one word, so no more rows than there are periods.
     """
     number, bits = F.col(period).cast("bigint"), F.col("bits")
     in_order = Window.partitionBy("word").orderBy(period)

@@ -45,7 +45,8 @@ def _cuts(placed: DataFrame, within_members: bool) -> DataFrame:
         rows = zip(texts, in_string, depth, may_enter)
         return pa.array([first_cut(*(value.as_py() for value in row)) for row in rows], arrow_type)
 
-    cut = cut_at(F.col("payload").cast("binary"), "_in_string", "_depth", F.col("_is_object") & within_members)
+    text, may_enter = F.col("payload").cast("binary"), F.col("_is_object") & within_members
+    cut = cut_at(text, "_in_string", "_depth", may_enter)
     return save_step(placed.withColumn("cut", cut).select(*PIECE, "_is_object", "cut.*"))
 
 

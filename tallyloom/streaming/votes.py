@@ -121,7 +121,7 @@ def run_stream_hourly_votes(spark: SparkSession, source: Folders, output: str, p
         senders.upsert(grown.drop("gained"), SENDER_WORD, label)
 
     arrivals = read_arrivals(spark, source, "vote_attempts", pace)
-    by_hour = arrivals.select("attempt_id", "member_id", "book_id", hour_start("voted_at").alias("hour_start"))
+    by_hour = arrivals.withColumn("hour_start", hour_start("voted_at")).drop("round_no", "voted_at")
     follow_new_ids(by_hour, seen, store, output, "hourly_votes", pace)
 
 

@@ -136,7 +136,7 @@ def test_sections_have_the_members_that_a_plain_parser_finds(spark, piece_bytes)
             members = [(name, *member) for name in "xy" for member in json.loads(text)[name].items()]
         except (ValueError, TypeError, KeyError, AttributeError):
             return []
-        return [(number, name, key, value if isinstance(value, str) else None) for name, key, value in members]
+        return [(number, name, key, own if isinstance(own, str) else None) for name, key, own in members]
 
     with settings(spark, {PIECE_BYTES: piece_bytes}):
         scanned = sectioned_json_scan(payloads(spark, texts), {"x": "string", "y": "string"}).collect()
