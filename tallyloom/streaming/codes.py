@@ -33,6 +33,7 @@ from tallyloom.tasks.codes import HELD, REQUEST, CodeRules
 RESEND_DECISIONS = "request_id bigint, account string, accepted boolean, wait_seconds bigint"
 REDEMPTIONS = "request_id bigint, account string, outcome string, issued_by bigint, attempts_left int"
 EVENTS = "account string, event_id bigint, kind int, at bigint, failures int"
+ROUTED_EVENTS = "account string, lane bigint, event array<bigint>"
 # A lane is counted in so many shares of the accounts, each of which a task holds in memory.
 SHARES_PER_LANE = 8
 # However many lanes there are, so many events in one of them do not make an account busy.
@@ -53,7 +54,7 @@ def judge_by_state(events: DataFrame, rules: CodeRules) -> DataFrame:
     return (
         events.withColumns(dealt)
         .groupBy(*dealt)
-        .applyInArrow(lambda some: assign_lanes(some, limit), f"{EVENTS}, lane bigint, is_busy boolean")
+        .applyInArrow(lambda some: assign_lanes(some, limit), ROUTED_EVENTS)
         .groupBy("account", "lane")
         .applyInPandasWithState(
             lambda key, parts, state: judge_account(key, parts, state, rules),

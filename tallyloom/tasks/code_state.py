@@ -13,14 +13,16 @@ from tallyloom.tasks.codes import HELD, CodeRules
 HOME_LANE = 0
 STATE = "issued_by bigint, issued_at bigint, failures int, is_handed_over boolean"
 EVENT_COLUMNS = ["event_id", "kind", "at", "failures"]
-JUDGED_COLUMNS = ["account", *EVENT_COLUMNS, "issued_by", "outcome", "wait_seconds", "attempts_left"]
-NO_VERDICT = (None, None, None, None)
+VERDICT_COLUMNS = ["issued_by", "outcome", "wait_seconds", "attempts_left"]
+JUDGED_COLUMNS = pd.Index(["account", *EVENT_COLUMNS, *VERDICT_COLUMNS])
+NO_VERDICT = (None,) * len(VERDICT_COLUMNS)
 
 
 def assign_lanes(events: pa.Table, limit: int) -> pa.Table:
-    """Send the events of one ``lane`` home, unless their account ``is_busy`` with more than ``limit`` there.
+    """Send the events of one ``lane`` home, unless their account is busy with more than ``limit`` there.
 
-    Of a busy account only the first event goes home, to tell the state about it.
+    Of a busy account only the first event goes home, to tell the state about it. Spark converts every column
+    anew for every key, so an ``event`` is one array: its numbers, and last whether its account is busy.
     """
     events = events.sort_by("event_id")
     accounts = events["account"].combine_chunks().dictionary_encode().indices.to_numpy()
@@ -28,17 +30,19 @@ def assign_lanes(events: pa.Table, limit: int) -> pa.Table:
     is_busy = sizes[accounts] > limit
     lanes = np.where(is_busy, events["lane"].to_numpy(), HOME_LANE)
     lanes[firsts] = HOME_LANE
-    routed = events.select(["account", *EVENT_COLUMNS]).append_column("lane", pa.array(lanes))
-    return routed.append_column("is_busy", pa.array(is_busy))
+    numbers = np.column_stack([*(events[name].to_numpy() for name in EVENT_COLUMNS), is_busy])
+    packed = pa.FixedSizeListArray.from_arrays(numbers.ravel(), numbers.shape[1]).cast(pa.list_(pa.int64()))
+    return pa.table({"account": events["account"], "lane": lanes, "event": packed})
 
 
 def _frame(account: str, rows: Iterable[tuple]) -> pd.DataFrame:
     """As objects, so that ids beside nulls do not become fractions."""
-    return pd.DataFrame(np.array([(account, *row) for row in rows], object), columns=JUDGED_COLUMNS)
+    cells = np.array([(account, *row) for row in rows], object)
+    return pd.DataFrame(cells, columns=JUDGED_COLUMNS, dtype=object)
 
 
-def _events(part: pd.DataFrame) -> Iterator[tuple]:
-    return zip(*(part[name].tolist() for name in EVENT_COLUMNS))
+def _events(part: pd.DataFrame) -> list[tuple]:
+    return [tuple(event.tolist()) for event in part["event"].to_numpy()]
 
 
 def judge_account(
@@ -50,13 +54,13 @@ def judge_account(
     """
     account, lane = key
     if lane != HOME_LANE:
-        yield from (_frame(account, (event + NO_VERDICT for event in _events(part))) for part in parts)
+        yield from (_frame(account, (event[:-1] + NO_VERDICT for event in _events(part))) for part in parts)
         return
-    parts = list(parts)
-    events = sorted(event for part in parts for event in _events(part))
+    flagged = sorted(event for part in parts for event in _events(part))
+    events, is_busy = [event[:-1] for event in flagged], any(event[-1] for event in flagged)
     is_handed_over = state.exists and state.get[-1]
     code = state.get[:-1] if state.exists and not is_handed_over else None
-    if is_handed_over or any(part["is_busy"].to_numpy().any() for part in parts):
+    if is_handed_over or is_busy:
         held = [(code[0], HELD, *code[1:])] if code else []
         state.update((None, None, None, True))
         yield _frame(account, (event + NO_VERDICT for event in held + events))
