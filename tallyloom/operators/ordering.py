@@ -7,12 +7,13 @@ the default settings no window sees more than 2**16 rows or 2**24 blocks, howeve
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyloom.functions import ColumnOrName, as_column
-from tallyloom.operators.joins import lookup
+from tallyloom.operators.joins import MAX_INLINE_VALUES, lookup
 from tallyloom.operators.skew import HotKeys
 from tallyloom.session import GROUP_ROWS, row_limit
 
@@ -163,6 +164,25 @@ def _max_so_far(
     return df.withColumns({name: F.max(name).over(so_far) for name in values}).where(F.isnotnull(order))
 
 
+def high_water_mark(df: DataFrame, value: str, order: str, max_inline: int = MAX_INLINE_VALUES) -> DataFrame:
+    """The ``running_max`` over a whole table of an integer that takes few values, such as a day's number.
+
+    The mark can rise only where a value first occurs. Up to ``max_inline`` such places become a literal
+    array, in which each row finds its own by bisection, so no row is shuffled. More are left to the windows
+    of ``running_max``, with the same result. ``df`` is read twice.
+    """
+    firsts = df.where(F.isnotnull(value)).groupBy(value).agg(F.min(order).alias(order))
+    if len(few := sorted(firsts.select(order, value).take(max_inline + 1))) > max_inline:
+        return running_max(df, [value], order)
+    places = F.lit([place for place, _ in few]).cast("array<bigint>")
+    marks = F.lit(list(accumulate((own for _, own in few), max))).cast("array<bigint>")
+    rows, passed = df.withColumn("_passed", F.lit(-1)), F.col("_passed")
+    for stride in (2**bit for bit in reversed(range(len(few).bit_length()))):
+        is_reached = F.get(places, passed + stride) <= F.col(order)
+        rows = rows.withColumn("_passed", passed + F.when(is_reached, stride).otherwise(0))
+    return rows.withColumn(value, F.get(marks, passed).cast(df.schema[value].dataType)).drop("_passed")
+
+
 def least_after(df: DataFrame, keys: Sequence[str], position: str, value: str, bits: int = 64) -> DataFrame:
     """For each key and distinct integer ``position``, the least ``value`` at any greater position.
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.times import date_of
 from tallyloom.operators.columns import stack
 from tallyloom.operators.joins import matched, zero_fill_join
-from tallyloom.operators.ordering import running_max
+from tallyloom.operators.ordering import high_water_mark
 from tallyloom.operators.ranking import tally
 from tallyloom.operators.skew import broadcast_if_small
 from tallyloom.plans.votes.ballots import CANDIDATE, QUOTA, Election
@@ -36,8 +36,8 @@ def counter_changes(
 
     All of a book's votes in a voting round share one fate, so they are counted before it is looked up.
     """
-    dated = running_max(decisions.withColumn("load_date", date_of("voted_at")), ["load_date"], "attempt_id")
-    dated = dated.withColumn("load_date", F.greatest("load_date", F.lit(last_load)))
+    days = high_water_mark(decisions.withColumn("day", F.unix_date(date_of("voted_at"))), "day", "attempt_id")
+    dated = days.withColumn("load_date", F.greatest(F.date_from_unix_date("day"), F.lit(last_load)))
     cast_for = F.when(is_accepted(), F.col("book_id")).alias("book_id")
     by_load = save_step(
         dated.groupBy("load_date", "round_no", cast_for).agg(

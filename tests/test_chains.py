@@ -8,10 +8,10 @@ import pytest
 
 from tallyloom.operators.claims import granted_claims
 from tallyloom.operators.intervals import NEVER, admit_to_places, least_covering
-from tallyloom.operators.ordering import running_max
+from tallyloom.operators.ordering import high_water_mark, running_max
 from tallyloom.operators.serials import ids_in_turn
 from tallyloom.session import GROUP_ROWS, constant_table, materialize, save_step
-from tests.helpers import rows, settings
+from tests.helpers import plan_of, rows, settings
 
 
 def counted(monkeypatch, target: str, function) -> Mock:
@@ -130,3 +130,16 @@ def test_a_deleted_id_returns_when_it_was_the_highest(spark, existing):
             constant_table(spark, zip(existing), "id string"), additions, deletions, "moment", "id", "b-"
         )
         assert rows(found) == added
+
+
+@pytest.mark.parametrize(("values", "max_inline"), [(0, 9), (1, 9), (8, 8), (63, 99), (9, 8)])
+def test_a_high_water_mark_equals_a_walk_and_shuffles_only_among_many_values(spark, values, max_inline):
+    draw, ids = random.Random(values), [-(2**63), *range(-150, 150), 2**63 - 1]
+    drifting = sorted((number % values for number in range(240) if values), key=lambda v: draw.gauss(v, 3))
+    value_of = dict(zip([*sorted(draw.sample(ids[1:-1], 239)), ids[-1]], drifting))
+    df = constant_table(spark, [(number, value_of.get(number)) for number in ids], "id bigint, value int")
+    marks = accumulate((value_of.get(number, -1) for number in ids), max)
+    found = high_water_mark(save_step(df), "value", "id", max_inline)
+    assert found.dtypes == df.dtypes
+    assert rows(found) == [(number, mark if mark >= 0 else None) for number, mark in zip(ids, marks)]
+    assert ("Exchange" in plan_of(found)) == (values > max_inline)
