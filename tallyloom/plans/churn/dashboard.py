@@ -87,12 +87,12 @@ def dashboard_panels(subscribers: DataFrame) -> tuple[DataFrame, dict[str, DataF
     shown = materialize(with_labels(rates, labels))
     segments, tenure = _one_decimal(_segment_rates(shown)), _one_decimal(metrics.tenure_panel(shown))
     numbers = save_step(parse_charges(subscribers).select(*metrics.CORRELATED))
-    fills = medians(numbers, ["total_charges"])
+    monthly_box, fills = metrics.charge_box_and_fills(numbers)
     sections = {
         **{name: _part(segments, "factor", name) for name in SEGMENTS},
         "ranking": metrics.ranking_panel(top_rates(rates, list(risk_factors()), metrics.RANKED_FACTORS)),
         **{f"tenure_{name}": _part(tenure, "scheme", name) for name in metrics.TENURE_SCHEMES},
-        "monthly_box": _one_decimal(metrics.charge_box_panel(numbers)),
+        "monthly_box": _one_decimal(monthly_box),
         "correlations": metrics.correlation_panel(fill_nulls(numbers, fills)),
         "preview": metrics.preview_panel(subscribers, fills),
     }

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.categories import Bins
 from tallyloom.functions.numbers import percent
 from tallyloom.operators.clean import fill_nulls, medians
+from tallyloom.operators.columns import stack
 from tallyloom.operators.profile import (
     binned_rate,
     box_stats,
@@ -59,11 +60,28 @@ def tenure_panel(rates: DataFrame) -> DataFrame:
     )
 
 
+def _for_both_groups(boxes: DataFrame) -> DataFrame:
+    both_groups = constant_table(boxes.sparkSession, [(True,), (False,)], "churned boolean")
+    return both_groups.join(boxes, "churned", "left").fillna({"n": 0})
+
+
 def charge_box_panel(subscribers: DataFrame) -> DataFrame:
     """A box of monthly charges for those who churned and one for those who stayed, even if empty."""
     boxes = box_stats(subscribers.withColumn("churned", has_churned()), "monthly_charges", ["churned"])
-    both_groups = constant_table(subscribers.sparkSession, [(True,), (False,)], "churned boolean")
-    return both_groups.join(boxes, "churned", "left").fillna({"n": 0})
+    return _for_both_groups(boxes)
+
+
+def charge_box_and_fills(parsed: DataFrame) -> tuple[DataFrame, dict[str, float]]:
+    """The ``charge_box_panel`` and the median that fills ``total_charges``, from the same scans.
+
+    The total charges of all subscribers are a third group, in which ``churned`` is null.
+    """
+    monthly = {"churned": has_churned(), "charge": F.col("monthly_charges")}
+    total = {"churned": F.lit(None).cast("boolean"), "charge": F.col("total_charges")}
+    boxes = box_stats(parsed.select(stack([monthly, total])), "charge", ["churned"])
+    found = boxes.collect()
+    fills = {"total_charges": box.median for box in found if box.churned is None}
+    return _for_both_groups(constant_table(parsed.sparkSession, found, boxes.schema)), fills
 
 
 def correlation_panel(cleaned: DataFrame) -> DataFrame:

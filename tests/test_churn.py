@@ -6,9 +6,12 @@ from pathlib import Path
 import pytest
 
 from tallyloom.plans import churn
+from tallyloom.plans.churn.metrics import charge_box_and_fills
+from tallyloom.plans.churn.subscribers import parse_charges
 from tallyloom.sources.stored import StoredTable
+from tallyloom.sources.tables import read_table
 from tallyloom.sql_statements import statements
-from tests.helpers import records, rows, run_sql, stored, write_tables
+from tests.helpers import assert_same_table, records, rows, run_sql, stored, write_tables
 
 HEADER = (
     "customerID,gender,SeniorCitizen,Partner,Dependents,tenure,PhoneService,InternetService,OnlineSecurity,"
@@ -66,6 +69,15 @@ def test_the_document_holds_the_panels_that_sql_gives(spark, data_dir):
         assert dashboard[section] == run_sql(sample, sql).to_pylist()
 
 
+def test_the_box_and_the_median_from_shared_scans_are_those_that_sql_gives(either_session, data_dir):
+    sample = data_dir / "sf0.01"
+    box, fills = charge_box_and_fills(parse_charges(read_table(either_session, str(sample), "subscribers")))
+    assert_same_table(box.toArrow(), run_sql(sample, statements()["churn_charge_box"]))
+    cleaned = statements()["subscriber_charges_clean"]
+    filled = f"SELECT DISTINCT total_charges FROM ({cleaned}) WHERE was_filled"
+    assert [pytest.approx(fills)] == run_sql(sample, filled).to_pylist()
+
+
 def test_the_dashboard_lists_every_payment_method(spark, source, output):
     methods = [f"card {number:05d}" for number in range(10_001)]
     write_tables(source, subscribers=records("line_no payment_method", *enumerate(methods)))
