@@ -102,7 +102,8 @@ def _search_block(docs: DataFrame, postings: pa.Table, id_type: str, k: int, sco
     )
     relative_length = quotient(exact(F.col("n") * scoring.length_share) * documents, F.lit(length))
     classes = bag_classes(bags.withColumn("m", 100 - scoring.length_share + relative_length), k)
-    block = docs.sparkSession.sparkContext.broadcast(index)
+    # A broadcast pickles classes by name, which an executor without this library cannot look up.
+    block = docs.sparkSession.sparkContext.broadcast(tuple(index))
     return classes.mapInArrow(
         partial(best_classes, block=block, k=k, saturation=scoring.saturation),
         f"item_id {id_type}, score bigint, members {dict(classes.dtypes)['members']}",

@@ -66,7 +66,7 @@ def best_classes(
     classes: Iterable[pa.RecordBatch], block: Broadcast, k: int, saturation: int
 ) -> Iterator[pa.RecordBatch]:
     """The ``k`` best of a task's classes for each item, which hold the item's ``k`` best documents there."""
-    index: ItemIndex = block.value
+    index = ItemIndex(*block.value)
     best, floors, fan_out = [], np.ones(len(index.item_ids), np.int64), np.diff(index.starts)
     for batch in classes:
         owner, terms = pc.list_parent_indices(batch["terms"]).to_numpy(), batch["terms"].flatten().to_numpy()

@@ -1,7 +1,9 @@
 """Ranked search against SQL that scores every document for every item."""
 
 import math
+import pickle
 import random
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
@@ -72,6 +74,13 @@ def test_texts_that_differ_outside_the_vocabulary_are_one_class(spark):
     assert "3, Partial" in plan_of(classes)
 
 
+def test_executors_can_read_the_broadcasts_without_the_library(spark, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "broadcast", sent := Mock(wraps=spark.sparkContext.broadcast))
+    ranked_search(documents(spark, [(1, "cat"), (2, "dog")]), items(spark, [(9, "cat")]))
+    assert sent.called
+    assert b"tallyloom" not in pickle.dumps([call.args for call in sent.call_args_list])
+
+
 def test_empty_tables(spark):
     docs, asked = documents(spark, ODD_DOCUMENTS[:5]), items(spark, ODD_ITEMS)
     assert ranked_search(docs.limit(0), asked).isEmpty()
