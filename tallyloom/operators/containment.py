fuzzy_title_links: drop positions where no title can start before the shuffle

Symptom: Once the anchors are too many to broadcast, fuzzy_title_links shuffles and sorts every position of every title once per anchor width; ten times the rows took the shuffle from 1.2 to 107.6 MB.
Evidence: On 110,500 input rows, 3.3 million position rows made 86 MB of that shuffle and led to only 19,196 candidates. They were sorted by a boolean first, which tells no rows apart.
Fix: Look up each position's character in a small table of the anchors' initials and widths, which only the alphabet can make grow, and shuffle just the widths found there. The joins now sort by the text first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 448 -> 436 s, shuffle 1.68 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 303 -> 203 MB; at 6 GB of input CPU 1289 -> 806 s, shuffle 9.98 -> 4.99 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 26 -> 9 s, peak JVM execution memory of a task 638 -> 203 MB; with hot keys, at 1 GB of input CPU 547 -> 384 s, shuffle 1.68 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 303 -> 203 MB.

@@ -6,6 +6,9 @@ starting there could have; the substrings of just those lengths are then looked
 Both lookups have one row per key, so a common opening never pairs every needle with every haystack, and
 no match is missed, however short.
 
+Positions far outnumber texts, and nearly all of them match nothing. So before they are shuffled, each is
+checked against the characters that anchors open with, a table that only the alphabet can make grow.
+
 A short haystack travels with each of its positions. For a long one that would take the square of its
 length, so its positions carry only a handle and a window of the text around them.
 """
@@ -16,7 +19,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.categories import derive_tier
 from tallyloom.functions.matching import author_keys, authors_match, match_confidence, match_key
 from tallyloom.operators.joins import lookup, matched
-from tallyloom.operators.skew import fits_broadcast, salted_join
+from tallyloom.operators.skew import fits_broadcast, salted_join, small_copy
 from tallyloom.session import materialize
 
 # A text with more characters than this is long.
@@ -30,42 +33,60 @@ def _handle(text: Column) -> Column:
     return F.when(F.length(text) <= LONG, text).otherwise(F.rpad(F.sha2(text, 256), LONG + 1, "."))
 
 
+def _anchor_width(needle: str) -> Column:
+    return derive_tier({width: F.length(needle) >= width for width in ANCHOR_LENGTHS})
+
+
 def _anchors(needles: DataFrame) -> DataFrame:
     """Each ``anchor`` with the distinct ``lengths`` of the needles that open with it."""
-    length = F.length("text")
-    anchor = F.left("text", derive_tier({width: length >= width for width in ANCHOR_LENGTHS}))
-    return needles.groupBy("on_left", anchor.alias("anchor")).agg(F.collect_set(length).alias("lengths"))
+    anchor = F.left("text", _anchor_width("text")).alias("anchor")
+    return needles.groupBy("on_left", anchor).agg(F.collect_set(F.length("text")).alias("lengths"))
+
 
+def _initials(needles: DataFrame) -> DataFrame | None:
+    """Each ``initial`` with the ``widths`` of the anchors that open with it, if they fit a broadcast."""
+    initial, widths = F.left("text", F.lit(1)).alias("initial"), F.collect_set(_anchor_width("text"))
+    return small_copy(needles.groupBy("on_left", initial).agg(widths.alias("widths")))
 
-def _positions(texts: DataFrame) -> DataFrame:
+
+def _positions(texts: DataFrame, initials: DataFrame | None) -> DataFrame:
     """Every position in every text as a haystack, once for each ``anchor`` that could be found there.
 
     A position is a ``start`` within the ``window`` at some ``offset``. Windows overlap by half, so each
     holds every short needle that starts in its first half. A short haystack is its own window.
+    Without ``initials``, anchors of every width are tried everywhere.
     """
-    size, offset, width = F.col("size"), F.col("offset"), F.col("width")
-    last_start = F.least(size - offset - width + 1, F.lit(LONG))
-    return (
+    size, offset, start, width = F.col("size"), F.col("offset"), F.col("start"), F.col("width")
+    window = F.coalesce("window", "haystack")
+    starts = (
         texts.withColumns({"haystack": _handle(F.col("text")), "size": F.length("text")})
         .withColumn("offset", F.explode(F.sequence(F.lit(0), size - 1, F.lit(LONG))))
         .withColumn("window", F.when(size > LONG, F.substr("text", offset + 1, F.lit(2 * LONG))))
         .select((~F.col("on_left")).alias("on_left"), "haystack", size, offset, "window")
-        .withColumn("width", F.explode(F.lit(list(ANCHOR_LENGTHS))))
-        .where(last_start >= 1)
-        .withColumn("start", F.explode(F.sequence(F.lit(1), last_start)))
-        .withColumn("anchor", F.substr(F.coalesce("window", "haystack"), "start", width))
+        .withColumn("start", F.explode(F.sequence(F.lit(1), F.least(size - offset, F.lit(LONG)))))
+    )
+    if initials is None:
+        starts = starts.withColumn("widths", F.lit(list(ANCHOR_LENGTHS)))
+    else:
+        starts = starts.withColumn("initial", F.substr(window, start, F.lit(1)))
+        starts = lookup(starts, F.broadcast(initials), ["initial", "on_left"])
+    return (
+        starts.withColumn("width", F.explode(F.coalesce("widths", F.array())))
+        .where(offset + start + width - 1 <= size)
+        .withColumn("anchor", F.substr(window, start, width))
     )
 
 
-def _candidates(texts: DataFrame, long_texts: DataFrame) -> DataFrame:
+def _candidates(texts: DataFrame, long_texts: DataFrame, initials: DataFrame | None) -> DataFrame:
     """The substrings, as ``text``, that open with an anchor of the other side and have a fitting length."""
     first, length = F.col("offset") + F.col("start"), F.col("length")
     in_window = F.substr(F.coalesce("window", "haystack"), "start", length)
     substring = F.when(length <= LONG, in_window).otherwise(F.substr("long_text", first, length))
     # Spark takes the positions to be as small as the texts, and in an inner join might broadcast them.
     # So the join is an outer one, and a position without an anchor ends by having no lengths.
+    # The anchor is the first key because a sort is quick only where its first key tells rows apart.
     spans = (
-        lookup(_positions(texts), _anchors(texts), ["on_left", "anchor"])
+        lookup(_positions(texts, initials), _anchors(texts), ["anchor", "on_left"])
         .withColumn("length", F.explode(F.coalesce("lengths", F.array())))
         .where(first + length - 1 <= F.col("size"))
     )
@@ -81,12 +102,14 @@ def overlapping_texts(left: DataFrame, right: DataFrame) -> DataFrame:
     on_left, text = F.col("on_left"), F.col("text")
     left = left.toDF("text").withColumn("on_left", F.lit(True))
     right = right.toDF("text").withColumn("on_left", F.lit(False))
-    texts = left.unionByName(right).where(text != "").distinct()
+    listed = left.unionByName(right).where(text != "")
+    texts = listed.distinct()
     by_handle = texts.select(_handle(text).alias("haystack"), text.alias("long_text"))
     long_texts = materialize(by_handle.where(F.length("long_text") > LONG).distinct())
     long_texts = F.broadcast(long_texts) if fits_broadcast(long_texts) else long_texts
 
-    found = matched(_candidates(texts, long_texts), texts, ["on_left", "text"]).distinct()
+    candidates = _candidates(texts, long_texts, _initials(listed))
+    found = matched(candidates, texts, ["text", "on_left"]).distinct()
     haystack = F.coalesce("long_text", "haystack")
     # Equal texts are found in both directions, and kept from one.
     pairs = lookup(found, long_texts, ["haystack"]).where(on_left | (text != haystack))

@@ -82,6 +82,18 @@ def test_three_ways_to_find_a_book(spark, source):
     ]
 
 
+def test_titles_of_any_length_link_and_blank_ones_never_do(either_session, source):
+    titles = ["I", "It", "Iris", "Invisible Man", "中", "?", "", None]
+    listed = records("book_id pos title", *((f"b{n}", n, title) for n, title in enumerate(titles)))
+    wishes = [(1, "Iris: it"), (1, "Iris: it"), (2, "An invisible man, 中"), (3, "s"), (4, "!"), (5, None)]
+    sought = records("request_id title", *wishes, request_kind="add")
+    write_tables(source, books=listed, book_requests=sought)
+    links = {1: ["b0", "b1", "b2"], 2: ["b0", "b3", "b4"], 3: ["b2", "b3"]}
+    assert rows(catalog.fuzzy_title_links(either_session, source), "request_id book_id") == [
+        (request, book) for request, found in links.items() for book in found
+    ]
+
+
 def test_clusters_follow_aliases_but_not_across_authors(spark, source):
     chain = [(f"link{n}", 500 - n, f"Name {n}", "Ann Lee", [f"NAME-{n + 1}"]) for n in range(200)]
     others = [

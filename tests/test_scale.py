@@ -1,6 +1,7 @@
 """That work is really divided as the operators say: no task gets a hot key whole, and scans are narrow."""
 
 import json
+import re
 
 import pytest
 from pyspark.sql import DataFrame
@@ -146,6 +147,18 @@ def test_the_positions_in_texts_are_on_no_side_that_could_be_broadcast(spark):
     assert "Inner" not in plan_of(overlapping_texts(texts, texts))
 
 
+def test_positions_where_no_text_can_start_are_not_shuffled(spark, capsys):
+    numbers = spark.range(1_000, 1_500)
+    haystacks = numbers.select(F.format_string("x%d the rest of a long title", "id"))
+    needles = numbers.select(F.format_string("%d the rest", "id"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        pairs = overlapping_texts(needles, haystacks)
+        assert len(pairs.collect()) == 500
+    pairs.explain("formatted")
+    shuffled = re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", capsys.readouterr().out)
+    assert max(map(float, shuffled)) <= 1_000
+
+
 def test_a_loop_of_self_joins_keeps_a_true_size_estimate(spark):
     pointers = spark.range(9).withColumn("next", F.col("id"))
     for _ in range(4):
