@@ -14,7 +14,7 @@ from tallyloom.session import GROUP_ROWS, constant_table
 from tallyloom.sources import seen_ids
 from tallyloom.sources.seen_ids import SeenIds
 from tallyloom.sources.stored import StoredTable
-from tallyloom.streaming.codes import held_codes
+from tallyloom.streaming.codes import GROUPS_PER_TASK, held_codes
 from tests.helpers import (
     at,
     books,
@@ -151,3 +151,34 @@ def test_a_small_batch_touches_only_its_own_accounts(spark, source, output, quer
     assert not StoredTable(spark, output, "resend_decisions_busy_codes").exists()
     codes = held_codes(spark, output, "resend_decisions")
     assert rows(codes.agg(F.count("*"), F.min("code.issued_by"))) == [(1_000, 1)]
+
+
+def test_many_accounts_share_few_state_keys_whatever_the_partitions_after_a_restart(
+    spark, source, output, queries
+):
+    for tasks, first, second in [(2, 0, 0), (3, 1_000, 40)]:
+        arrive(source, *((first + n, "code_request", f"user{n}", at(second), None) for n in range(1_000)))
+        with settings(spark, {"spark.sql.shuffle.partitions": str(tasks)}):
+            streaming.run_stream_resend_cooldown(spark, source, output)
+        assert queries[-1].lastProgress.stateOperators[0].numRowsUpdated <= 2 * GROUPS_PER_TASK
+    waits = stored(spark, output, "resend_decisions", "wait_seconds")
+    assert waits == [(0,)] * 1_000 + [(20,)] * 1_000
+
+
+def test_accounts_that_share_a_state_key_keep_their_own_codes(spark, source, output, monkeypatch):
+    monkeypatch.setattr("tallyloom.streaming.codes.GROUPS_PER_TASK", 1)
+    asked = [(n, "code_request", name, at(0), None) for n, name in enumerate(["ann", "bo", " ", None])]
+    wrong, right = (4, "code_redeem", " Ann", at(1), None), (5, "code_redeem", "bo", at(1), True)
+    last = [(number, "code_redeem", name, at(2), True) for number, name in enumerate(["ann", "bo", ""], 6)]
+    steps = [(asked, ["ann", "bo"]), ([wrong, wrong, right], ["ann"]), ([*last, wrong], [])]
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        for batch, holders in steps:
+            arrive(source, *batch)
+            streaming.run_stream_code_lifecycle(spark, source, output)
+            assert rows(held_codes(spark, output, "redemptions"), "account") == list(zip(holders))
+    assert stored(spark, output, "redemptions") == [
+        (4, "ann", "invalid", 0, 2),
+        (5, "bo", "used", 1, None),
+        (6, "ann", "used", 0, None),
+        (7, "bo", "not_found", None, None),
+    ]
