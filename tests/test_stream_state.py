@@ -182,3 +182,20 @@ def test_accounts_that_share_a_state_key_keep_their_own_codes(spark, source, out
         (6, "ann", "used", 0, None),
         (7, "bo", "not_found", None, None),
     ]
+
+
+def test_redemptions_of_many_accounts_take_few_state_keys_beside_a_busy_one(spark, source, output, queries):
+    draw, names = random.Random(4), [*(f"user{n}" for n in range(1_000)), *["ann"] * 200, "", None]
+
+    def traffic(number: int) -> tuple:
+        kind, is_right = draw.choice(["code_request", "code_redeem"]), draw.choice([True, False, False, None])
+        return number, kind, draw.choice(names), at(number / 4), is_right
+
+    with settings(spark, FEW_TASKS | {GROUP_ROWS: "200"}):
+        for first in (0, 3_000):
+            requests = [traffic(number) for number in range(first, first + 3_000)]
+            arrive(source, *requests, *requests[::7])
+            streaming.run_stream_code_lifecycle(spark, source, output)
+            assert queries[-1].lastProgress.stateOperators[0].numRowsUpdated <= 2 * GROUPS_PER_TASK
+    assert stored(spark, output, "redemptions") == rows(members.code_lifecycle(spark, source))
+    assert StoredTable(spark, output, "redemptions_busy_codes").exists()
