fuzzy_title_links: look up initials only when titles are many

Symptom: On small inputs the table of initials raised the memory of fuzzy_title_links and saved nothing.
Evidence: On 11,050 input rows every join is broadcast already, so the initials were one more broadcast in the same stage: most memory in a task went from 51 to 68 MB, with the same shuffle.
Fix: Skip the initials when the titles are few enough to broadcast. A test compares each choice with a plain search of all pairs, with null, empty, repeated and long texts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 448 -> 436 s, shuffle 1.68 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 303 -> 203 MB; at 6 GB of input CPU 1289 -> 806 s, shuffle 9.98 -> 4.99 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 26 -> 9 s, peak JVM execution memory of a task 638 -> 203 MB; with hot keys, at 1 GB of input CPU 547 -> 384 s, shuffle 1.68 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 303 -> 203 MB.

@@ -6,8 +6,8 @@ starting there could have; the substrings of just those lengths are then looked
 Both lookups have one row per key, so a common opening never pairs every needle with every haystack, and
 no match is missed, however short.
 
-Positions far outnumber texts, and nearly all of them match nothing. So before they are shuffled, each is
-checked against the characters that anchors open with, a table that only the alphabet can make grow.
+Positions far outnumber texts, and nearly all of them match nothing. So where texts are many, each position is
+first checked against the characters that anchors open with, a table that only the alphabet can make grow.
 
 A short haystack travels with each of its positions. For a long one that would take the square of its
 length, so its positions carry only a handle and a window of the text around them.
@@ -108,8 +108,9 @@ def overlapping_texts(left: DataFrame, right: DataFrame) -> DataFrame:
     long_texts = materialize(by_handle.where(F.length("long_text") > LONG).distinct())
     long_texts = F.broadcast(long_texts) if fits_broadcast(long_texts) else long_texts
 
-    candidates = _candidates(texts, long_texts, _initials(listed))
-    found = matched(candidates, texts, ["text", "on_left"]).distinct()
+    # The anchors of few texts can be broadcast themselves, so their initials would only take up memory.
+    initials = None if fits_broadcast(listed) else _initials(listed)
+    found = matched(_candidates(texts, long_texts, initials), texts, ["text", "on_left"]).distinct()
     haystack = F.coalesce("long_text", "haystack")
     # Equal texts are found in both directions, and kept from one.
     pairs = lookup(found, long_texts, ["haystack"]).where(on_left | (text != haystack))

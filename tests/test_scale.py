@@ -1,6 +1,7 @@
 """That work is really divided as the operators say: no task gets a hot key whole, and scans are narrow."""
 
 import json
+import random
 import re
 
 import pytest
@@ -16,7 +17,7 @@ from tallyloom.operators.ranking import leaderboard
 from tallyloom.operators.replay import slice_summaries
 from tallyloom.operators.skew import HotKeys, broadcast_if_small, salted_join, spread
 from tallyloom.plans import churn, learners, members, votes
-from tallyloom.session import GROUP_ROWS, save_step
+from tallyloom.session import BROADCAST_ROWS, GROUP_ROWS, save_step
 from tallyloom.streaming.arrivals import CATCH_UP, first_deliveries, follow
 from tallyloom.tasks.codes import REQUEST, CodeRules
 from tests.helpers import plan_of, rows, settings
@@ -151,7 +152,7 @@ def test_positions_where_no_text_can_start_are_not_shuffled(spark, capsys):
     numbers = spark.range(1_000, 1_500)
     haystacks = numbers.select(F.format_string("x%d the rest of a long title", "id"))
     needles = numbers.select(F.format_string("%d the rest", "id"))
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with settings(spark, {BROADCAST_ROWS: "100", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         pairs = overlapping_texts(needles, haystacks)
         assert len(pairs.collect()) == 500
     pairs.explain("formatted")
@@ -159,6 +160,18 @@ def test_positions_where_no_text_can_start_are_not_shuffled(spark, capsys):
     assert max(map(float, shuffled)) <= 1_000
 
 
+@pytest.mark.parametrize(("limit", "uses_initials"), [(1_000, False), (20, True), (2, False)])
+def test_initials_are_used_for_many_texts_of_a_small_alphabet_and_lose_no_pair(spark, limit, uses_initials):
+    draw = random.Random(5)
+    whole = "".join(draw.choices("abc中𠀀", k=700))
+    parts = [whole[start : start + draw.choice([0, 1, 3, 4, 8, 20, 128, 300])] for start in range(0, 700, 5)]
+    left, right = [whole, None, *parts[::2], *parts[:9]], [None, *parts[1::2]]
+    with settings(spark, {BROADCAST_ROWS: str(limit)}):
+        pairs = overlapping_texts(*(spark.createDataFrame(side, "string") for side in (left, right)))
+    assert ("initial" in plan_of(pairs)) == uses_initials
+    assert rows(pairs) == sorted({(a, b) for a in left for b in right if a and b and (a in b or b in a)})
+
+
 def test_a_loop_of_self_joins_keeps_a_true_size_estimate(spark):
     pointers = spark.range(9).withColumn("next", F.col("id"))
     for _ in range(4):
